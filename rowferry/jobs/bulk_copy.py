@@ -26,7 +26,8 @@ def copy_through_stage(
 
     A text equal to the null marker arrives as null; the report counts those. The staged files are always purged.
     """
-    timer, schema = LoadTimer(target.name, "copy", chunk_size), target.schema
+    timer = LoadTimer(target.name, "copy", chunk_size)
+    schema = target.schema if target.exists() else rows.schema
     dialect = {**FAITHFUL_CSV, "nullValue": null_marker, "header": "true"}
     with staging_folder(target.spark) as stage, target.transaction():
         files = f"{stage}/files"

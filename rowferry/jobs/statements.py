@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import EXIT_OK, UsageError, exit_code
 from rowferry.functions.sql_text import guard_action, guard_reason, typed_literal
-from rowferry.jobs.table_changes import apply_change, changed_table, first_word
+from rowferry.jobs.table_changes import apply_change, changed_table, first_word, returns_rows
 from rowferry.reporting import log
 from rowferry.session import isolated_session
 from rowferry.sources.connections import Store
@@ -26,9 +26,6 @@ from rowferry.workspace import materialise
 type Params = Sequence[Any] | Mapping[str, Any]
 type Script = Sequence[tuple[str, Sequence[str]]]
 
-# First words of statements that return rows.
-_QUERY_WORDS = ("select", "with", "values", "table", "from", "show", "describe", "desc", "explain")
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -55,19 +52,21 @@ def run_statement(store: Store, sql: str, params: Params = ()) -> Outcome:
         raise UsageError("the statement is blank")
     _guard(store, sql, bool(params))
     params = dict(params) if isinstance(params, Mapping) else list(params)
-    is_query = first_word(sql) in _QUERY_WORDS
+    is_query = returns_rows(sql)
     if isinstance(store, Database) and not is_query:
         return Outcome(affected=store.execute(sql, params=params))
 
     store = _with_views(store, sql)
     if is_query:
         return Outcome(rows=store.spark.sql(sql, params))
-    return Outcome(affected=apply_change(store.table(changed_table(sql)), sql, params))
+    named = changed_table(sql)
+    stored = next((name for name in store.table_names() if name.lower() == named.lower()), named)
+    return Outcome(affected=apply_change(store.table(stored), sql, params))
 
 
 def query(store: Store, sql: str, params: Params = ()) -> DataFrame:
     """The rows of a statement that must be a query."""
-    if sql.strip() and first_word(sql) not in _QUERY_WORDS:
+    if sql.strip() and not returns_rows(sql):
         raise UsageError("the statement returns no rows")
     return run_statement(store, sql, params).rows
 
@@ -136,5 +135,6 @@ def _with_views(store: Store, sql: str) -> Store:
     mentioned = set(re.findall(r"\w+", sql.lower()))
     for name in store.table_names():
         if name.lower() in mentioned or first_word(sql) == "show":
-            store.table(name).read().createTempView(f"`{name}`")
+            # Spark would let a statement write to the files under a view of a bare scan, but not under a filter.
+            store.table(name).read().where(F.lit(True)).createTempView(f"`{name}`")
     return store

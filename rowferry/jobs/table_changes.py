@@ -17,6 +17,9 @@ from rowferry.reporting import log
 from rowferry.sources.table import Table
 
 _COMMENT_OR_STRING = re.compile(r"""(--[^\n]*|/\*.*?\*/)|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""", re.DOTALL)
+# First words of statements that return rows.
+_QUERY_WORDS = ("select", "with", "values", "table", "from", "show", "describe", "desc", "explain")
+_WRITING = re.compile(r"\b(INSERT\s+(INTO|OVERWRITE)|DELETE\s+FROM|MERGE\s+(INTO|WITH)|UPDATE\s+\w+\s+SET)\b", re.IGNORECASE)
 _WHERE = r"(?:\bWHERE\b(?P<condition>.+?))?[\s;]*"
 _FORMS = {
     "insert": r"\s*INSERT\s+INTO\s+(?P<table>\w+)\s*(?P<columns>\(_+\))?\s*(?P<query>\b(?:VALUES|SELECT|WITH)\b.+)",
@@ -31,6 +34,12 @@ def first_word(sql: str) -> str:
     return word[0].lower() if word else ""
 
 
+def returns_rows(sql: str) -> bool:
+    """Whether a statement only reads. One that starts with WITH or FROM may still go on to write."""
+    word = first_word(sql)
+    return word in _QUERY_WORDS and not (word in ("with", "from") and _WRITING.search(_outline(sql)))
+
+
 def changed_table(sql: str) -> str:
     return _clauses(sql)["table"].strip("`")
 

@@ -8,7 +8,7 @@ import json
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -61,7 +61,7 @@ class RecoveryModel(Model):
             return cls(None, base_rate)
         hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**14, binary=True)
         learner = LogisticRegression(weightCol="count", regParam=0.02, maxIter=20, tol=1e-4)
-        return cls(PipelineModel([hasher, learner.fit(hasher.transform(cases))]), base_rate)
+        return cls(_fit(hasher, learner, cases), base_rate)
 
     def predict(self, errors: DataFrame) -> DataFrame:
         """Add `recovery_chance`."""
@@ -93,7 +93,7 @@ class DurationModel(Model):
             return cls(None, float(median_ms or 0))
         hasher = FeatureHasher(inputCols=list(_chunk_features()), outputCol="features", numFeatures=512)
         learner = LinearRegression(solver="normal", regParam=0.002)
-        return cls(PipelineModel([hasher, learner.fit(hasher.transform(timed))]), float(median_ms))
+        return cls(_fit(hasher, learner, timed), float(median_ms))
 
     def predict(self, chunks: DataFrame) -> DataFrame:
         """Add `predicted_ms`, finite and never negative."""
@@ -113,6 +113,13 @@ class DurationModel(Model):
         }
 
 
+def _fit(hasher: Transformer, learner: Estimator, cases: DataFrame) -> PipelineModel:
+    fitted = learner.fit(hasher.transform(cases))
+    # The training summary refers to the session, which cannot be sent to tasks once it has observed a write.
+    fitted._java_obj.setSummary(cases.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([hasher, fitted])
+
+
 def _error_terms() -> Column:
     backend = canonical_backend(F.col("backend"))
     facts = {

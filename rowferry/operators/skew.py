@@ -1,5 +1,6 @@
 """Finding hot keys, and joining in spite of them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 # A key is hot for a join from this share of the rows on, so at most 1,000 keys are.
 _HOT_SHARE = 0.001
+# Salts are hashed to partitions, so it takes many per partition to fill them evenly.
+_SALTS_PER_PARTITION = 32
 # What one task reads from files by default.
 _SPLIT_BYTES = 128 * 1024 * 1024
 
@@ -26,7 +29,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 
 def frequent_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
-    """The non-null keys estimated to hold at least `share` of the keyed rows: `key_value`, `estimated_rows`.
+    """The non-null keys that seem to hold at least `share` of the keyed rows: `key_value`, `estimated_rows`, `share`.
 
     One pass with a mergeable sketch of fixed size. Estimates are off by less than a fifth of `share`.
     """
@@ -37,8 +40,8 @@ def frequent_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
         .where(F.col("key").isNotNull())
         .agg(top.alias("top"), F.count("*").alias("total"))
         .select(F.inline("top"), "total")
-        .where(F.col("count") >= F.col("total") * share)
-        .select(F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
+        .selectExpr("item AS key_value", "count AS estimated_rows", "count / total AS share")
+        .where(F.col("share") >= share)
     )
 
 
@@ -46,7 +49,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str
     """Join `rows` to a table that is unique on `keys`, even if one key (or null) holds most of the rows.
 
     If either side is under the session's broadcast threshold, a plain join cannot suffer from skew. Otherwise the
-    rows of each hot key are dealt over all shuffle partitions by `identity`, a column that tells them apart, and
+    rows of each hot key are salted, in proportion to its share, by `identity`, a column that tells them apart, and
     the table's one row for that key is repeated to meet them. Salts are hashes, so a retried task repeats them.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
@@ -55,11 +58,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str
         return rows.join(table, list(keys), how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes = [hot.key_value for hot in frequent_keys(rows, key_hash, _HOT_SHARE).collect()]
-    if not hot_hashes:
+    all_salts = _SALTS_PER_PARTITION * settings.numShufflePartitions()
+    hot = {key.key_value: math.ceil(key.share * all_salts) for key in frequent_keys(rows, key_hash, _HOT_SHARE).collect()}
+    if not hot:
         return rows.join(table, list(keys), how)
 
-    is_hot, salts = key_hash.isin(hot_hashes), settings.numShufflePartitions()
-    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(identity), F.lit(salts))).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salts_by_hash = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
+    salts = F.when(key_hash.isin(list(hot)), salts_by_hash[key_hash]).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(identity), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

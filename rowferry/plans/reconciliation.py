@@ -114,7 +114,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.0075) -
         frequent_keys(read_input(spark, data_dir, feed), F.col(key), share).select(F.lit(feed).alias("feed"), "*")
         for feed, key in (("app_events", "user_id"), ("order_changes", "order_id"))
     )
-    return events.union(changes)
+    return events.union(changes).drop("share")
 
 
 def _both_sides(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:

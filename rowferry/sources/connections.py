@@ -7,6 +7,7 @@ import json
 import os
 import re
 from collections.abc import Mapping
+from contextlib import suppress
 from pathlib import Path
 from typing import Any, Self
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import UsageError
 from rowferry.functions.connection_rules import BACKEND_ALIASES, POOL_DEFAULTS, REQUIRED_SETTINGS
+from rowferry.functions.masking import MASK, SENSITIVE_WORDS
 from rowferry.functions.sql_text import DEFAULT_GUARD_MODE
 from rowferry.operators.fleet import VARIABLE_PREFIX, list_connections
 from rowferry.operators.validation import check_deployments, rollout_gate
@@ -52,6 +54,7 @@ class Connections:
         self._spark, self._config, self._environment = spark, config, environment
         self._profile = profile or environment.get(f"{VARIABLE_PREFIX}PROFILE")
         self._required = dict.fromkeys(["parquet", *dialect_names()], ("database",)) | REQUIRED_SETTINGS
+        self._secrets: set[str] = set()
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, profile: str | None = None) -> Self:
@@ -76,6 +79,7 @@ class Connections:
     def open(self, name: str, **overrides: Any) -> Store:
         """The store behind a connection. `overrides` beat the environment, which beats the file."""
         record = self._resolve(name, overrides)
+        self._remember_secrets(record)
         backend = BACKEND_ALIASES.get(record.backend.lower(), record.backend.lower())
         guard = record.sql_guard or DEFAULT_GUARD_MODE
         if backend == "parquet":
@@ -84,6 +88,19 @@ class Connections:
             return TableFolder(self._spark, f"abfss://{record.database_name}@{record.host}.dfs.core.windows.net", guard)
         return Database(self._spark, _endpoint(record), sql_guard=guard)
 
+    def redact(self, text: str) -> str:
+        """Mask the passwords and sensitive options of the connections opened so far, for text that will be shown."""
+        for secret in sorted(filter(None, self._secrets), key=len, reverse=True):
+            text = text.replace(secret, MASK)
+        return text
+
+    def _remember_secrets(self, record: Row) -> None:
+        options = (setting for setting in record.settings if setting.path.startswith("/options/") and setting.kind == "string")
+        self._secrets.update(option.value for option in options if any(word in option.path.lower() for word in SENSITIVE_WORDS))
+        self._secrets.update(record.secrets.values())
+        with suppress(UsageError):
+            self._secrets.add(look_up_secret(record.secret or "literal:"))
+
     def _resolve(self, name: str, overrides: Mapping[str, Any]) -> Row:
         # An empty entry lets the environment or the overrides define a connection that the file does not have.
         shared = self._config.get("connections")

@@ -47,7 +47,8 @@ class Dialect:
     """One kind of database, reached through the DB-API `module` that is imported only where a connection opens.
 
     `bulk_load` is the statement by which the database itself reads a CSV file from shared storage, if it can.
-    `passing_errors` matches the text of errors that may go away by themselves.
+    `passing_errors` matches the text of errors that may go away by themselves. `file_reader_arguments` let several
+    processes read one database file at once.
     """
 
     name: str
@@ -62,7 +63,7 @@ class Dialect:
     one_row_source: str = ""
     types: Mapping[str, str] = field(default_factory=dict)
     argument_names: Mapping[str, str] = field(default_factory=dict)
-    reader_arguments: Mapping[str, object] = field(default_factory=dict)
+    file_reader_arguments: Mapping[str, object] = field(default_factory=dict)
     use_schema: str | None = None
     bulk_load: str | None = None
     bulk_null_marker: str = "\\N"
@@ -108,7 +109,7 @@ class Dialect:
             action = each(updated, "{0} = VALUES({0})") or each(keys[:1], "{0} = {0}")
             return f"{self.insert(table, columns)} ON DUPLICATE KEY UPDATE {action}"
         row = ", ".join(f"{mark} AS {self.quote(name)}" for mark, name in zip(self.marks(len(columns)), columns))
-        on_match = f" WHEN MATCHED THEN UPDATE SET {each(updated, 'kept.{0} = sent.{0}')}" if updated else ""
+        on_match = f" WHEN MATCHED THEN UPDATE SET {each(updated, '{0} = sent.{0}')}" if updated else ""
         return (
             f"MERGE INTO {self.quote(table)} kept USING (SELECT {row}{self.one_row_source}) sent"
             f" ON ({each(keys, 'kept.{0} = sent.{0}', ' AND ')}){on_match}"
@@ -197,7 +198,7 @@ DUCKDB = register_dialect(
         tables_query=_STANDARD_TABLES.format(schema="current_schema()"),
         passing_errors=r"Could not set lock",
         argument_names={"database": "database"},
-        reader_arguments={"read_only": True},
+        file_reader_arguments={"read_only": True},
         use_schema="USE {schema}",
         bulk_load=(
             "COPY {table} ({columns}) FROM {file} (FORMAT csv, AUTO_DETECT false, HEADER false, QUOTE '\"',"

@@ -36,7 +36,9 @@ class Endpoint:
             client = importlib.import_module(self.dialect.module)
         except ImportError as error:
             raise UsageError(f"{self.dialect.name} needs the Python module {self.dialect.module}") from error
-        arguments = {**self.arguments, **(self.dialect.reader_arguments if reading else {})}
+        arguments = dict(self.arguments)
+        if reading and self.dialect.file_reader_arguments and Path(arguments["database"]).exists():
+            arguments |= self.dialect.file_reader_arguments
         if self.secret and "password" in self.dialect.argument_names:
             arguments[self.dialect.argument_names["password"]] = look_up_secret(self.secret)
         with closing(client.connect(**arguments)) as connection, closing(connection.cursor()) as cursor:

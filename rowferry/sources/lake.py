@@ -74,6 +74,15 @@ def read_objects(listing: DataFrame, root: str) -> DataFrame:
     return listing.mapInArrow(read, StructType([*listing.schema, StructField("content", BinaryType())]))
 
 
+def read_folder(spark: SparkSession, path: str, prefix: str = "", suffix: str = "") -> DataFrame:
+    """The objects under a folder whose paths start and end so, or the one file that `path` names."""
+    folder = Folder(spark, path)
+    if folder.is_file():
+        root, name = posixpath.split(folder.uri)
+        return read_objects(list_objects(spark, root, name, fan_out_levels=1).where(F.col("path") == name), root)
+    return read_objects(matching(list_objects(spark, path, prefix), suffix=suffix), path)
+
+
 def write_objects(objects: DataFrame, root: str, overwrite: bool = True) -> int:
     """Write each object's `content`, byte for byte, to its `path` under `root`; return how many there were.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rowferry.errors import UsageError, require_positive
-from rowferry.functions.csv_text import NULL_MARKER, csv_line, marker_collisions
+from rowferry.functions.csv_text import NULL_MARKER, csv_line, marker_collisions, split_fields
 from rowferry.operators.batches import with_batch_no
 from rowferry.operators.columns import column, require_distinct
 from rowferry.operators.ordering import number_pieces
@@ -47,13 +47,20 @@ def read_csv(
 
     A field equal to `null_marker` is null, quoted or not. For files of mixed dialects, see `csv_objects`.
     """
-    reader = spark.read.options(sep=delimiter, encoding=encoding, escape='"', multiLine=True, nullValue="\0")
-    if column_names:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in column_names]))
-    rows = reader.csv(literal_path(path), header=not column_names, enforceSchema=bool(column_names))
-    if not rows.columns:
+    dialect = {"sep": delimiter, "encoding": encoding, "escape": '"', "multiLine": True, "header": not column_names}
+    names = list(column_names) or spark.read.options(**dialect).csv(literal_path(path)).columns
+    if not names:
         raise UsageError(f"{path} has no header, and no column names were given")
-    return rows.withColumns({name: F.nullif(column(name), F.lit(null_marker)) for name in rows.columns})
+    schema = StructType([StructField(name, StringType()) for name in (*names, "_uneven")])
+    reader = spark.read.schema(schema).options(**dialect, columnNameOfCorruptRecord="_uneven", enforceSchema=False)
+
+    # Spark gives null for an empty field as well as for one that a short record lacks. It keeps the text of such a
+    # record, though, provided that all columns are read.
+    has_null = F.greatest(F.lit(False), *(column(name).isNull() for name in names))
+    width = F.when(has_null, F.array_size(split_fields(F.col("_uneven"), F.lit(delimiter))))
+    fields = (F.coalesce(column(name), F.when(F.coalesce(width > at, F.lit(True)), "")) for at, name in enumerate(names))
+    values = (F.nullif(field, F.lit(null_marker)).alias(name) for field, name in zip(fields, names))
+    return reader.csv(literal_path(path)).select(*values)
 
 
 def export_rows(rows: DataFrame, folder: str, file_format: str, limit: int | None = None) -> int:

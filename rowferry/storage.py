@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 from rowferry.errors import LoadError, UsageError
@@ -13,6 +14,8 @@ from rowferry.errors import LoadError, UsageError
 # Writer options for folders whose completeness is recorded elsewhere.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_CHECKSUMMED = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 class Folder:
     """A folder on shared storage. Names given to its methods are relative to it."""
@@ -22,6 +25,9 @@ class Folder:
         location = self._path_class(str(path))
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._system.makeQualified(location).toString()
+        if self.uri.startswith("file:") and is_instance_of(spark.sparkContext._gateway, self._system, _CHECKSUMMED):
+            # Without this, Hadoop puts a checksum file beside every marker, where it would pass for late data.
+            self._system = self._system.getRawFileSystem()
 
     def path(self, name: str) -> str:
         return f"{self.uri}/{name}" if name else self.uri
@@ -29,11 +35,15 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._location(name))
 
+    def is_file(self, name: str = "") -> bool:
+        return self._system.isFile(self._location(name))
+
     def names(self, name: str = "") -> list[str]:
-        """The sorted entries of a subfolder; none if it does not exist."""
+        """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
         if not self.exists(name):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._location(name)))
+        entries = (status.getPath().getName() for status in self._system.listStatus(self._location(name)))
+        return sorted(entry for entry in entries if not entry.startswith("."))
 
     def make(self, name: str = "") -> None:
         self._system.mkdirs(self._location(name))

@@ -25,7 +25,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def as_tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
