@@ -22,7 +22,7 @@ def first_name_where(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()), F.lit(None).cast("string"))
 
 
-def last_index(items: Column, item: str) -> Column:
+def last_index(items: Column, item: Column | str) -> Column:
     """The index, from 0, at which `item` last occurs, or null."""
     return F.array_size(items) - F.nullif(F.array_position(F.reverse(items), item).cast("int"), F.lit(0))
 
@@ -38,9 +38,11 @@ def value_of(pairs: Column, name: str) -> Column:
 
 def pairs_to_map(pairs: Column) -> Column:
     """The pairs as a map, never null. Pairs with a null name or value are ignored."""
-    complete = F.filter(pairs, lambda pair: pair["name"].isNotNull() & pair["value"].isNotNull())
-    latest = bind(
-        F.reverse(F.coalesce(complete, F.array())),
-        lambda newest: F.filter(newest, lambda pair, at: F.array_position(newest["name"], pair["name"]) == at + 1),
-    )
-    return F.map_from_entries(F.reverse(latest))
+
+    def latest_of_each(complete: Column) -> Column:
+        names = complete["name"]
+        is_last = F.filter(complete, lambda pair, at: last_index(names, pair["name"]) == at)
+        return F.when(F.array_size(F.array_distinct(names)) == F.array_size(complete), complete).otherwise(is_last)
+
+    given = F.filter(pairs, lambda pair: pair["name"].isNotNull() & pair["value"].isNotNull())
+    return F.map_from_entries(bind(F.coalesce(given, F.array()), latest_of_each))

@@ -2,13 +2,15 @@
 
 A settings array holds one entry per value that is not an object, and one per empty object. `path` is the value's
 JSON Pointer with a closing slash, so that "lies at or beneath" is a prefix test. `value` is the string itself, null
-for null, and otherwise compact JSON.
+for null, and otherwise compact JSON. `layer` tells where the value was set.
 
 Only the flattening is Python: Spark's JSON functions cannot descend to any depth, and they respell numbers.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -16,7 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-_SETTINGS = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string()), ("value", pa.string())]))
+from rowferry.functions.collections import bind
+
+_SETTINGS = pa.list_(pa.struct([(name, pa.string()) for name in ("path", "kind", "value", "layer")]))
 _NAMED_SETTINGS = pa.map_(pa.string(), _SETTINGS)
 _SECTION = [("defaults", _SETTINGS), ("connections", _NAMED_SETTINGS)]
 _FILE = pa.struct(
@@ -24,29 +28,36 @@ _FILE = pa.struct(
 )
 # Numbers are parsed into the bytes of their spelling, which keeps `1.0` apart from `1` and from `"1.0"`.
 _KINDS = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean", type(None): "null"}
+# JSON can spell half of a surrogate pair, which UTF-8 cannot hold. The group matches the escapes that are sound.
+_ESCAPE = re.compile(r"(\\\\|\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w)|\\u[dD][89a-fA-F][0-9a-fA-F]{2}")
 
 
-def parse_settings(text: Column) -> Column:
-    """The settings array of a JSON object; null for any other text."""
-    return _from_object(text, _SETTINGS, lambda root: list(_leaves(root, "/")))
+def parse_settings(text: Column, layer: str, under: str) -> Column:
+    """The settings array of a JSON object that stands at the path `under`; null for any other text."""
+    return _from_object(text, _SETTINGS, lambda root: _leaves(root, under, layer))
 
 
-def parse_named_settings(text: Column) -> Column:
+def parse_named_settings(text: Column, layer: str) -> Column:
     """A map from each member of a JSON object to its settings array; null for any other text."""
-    return _from_object(text, _NAMED_SETTINGS, lambda root: _named(root, _block))
+    return _from_object(text, _NAMED_SETTINGS, lambda root: _named(root, partial(_block, layer=layer)))
 
 
 def parse_config_file(text: Column) -> Column:
     """A configuration file's defaults, connections and profiles; null unless it is a JSON object."""
 
-    def section(block: Any) -> dict:
+    def section(block: Any, defaults_layer: str = "profile_defaults", entry_layer: str = "profile") -> dict:
         block = block if isinstance(block, dict) else {}
-        return {"defaults": _block(block.get("defaults")), "connections": _named(block.get("connections"), _block)}
+        return {
+            "defaults": _block(block.get("defaults"), defaults_layer),
+            "connections": _named(block.get("connections"), partial(_block, layer=entry_layer)),
+        }
 
     def file(root: dict) -> dict:
         default = root.get("default_profile")
-        default = _encodable(default) if isinstance(default, str) else None
-        return section(root) | {"default_profile": default, "profiles": _named(root.get("profiles"), section)}
+        return section(root, "defaults", "shared") | {
+            "default_profile": default if isinstance(default, str) else None,
+            "profiles": _named(root.get("profiles"), section),
+        }
 
     return _from_object(text, _FILE, file)
 
@@ -54,23 +65,34 @@ def parse_config_file(text: Column) -> Column:
 def strings_containing(text: Column, part: str) -> Column:
     """The string values of a JSON object that contain `part`, inside arrays too; null for any other text."""
 
-    def strings(root: dict) -> list:
-        return [leaf for leaf in _leaves(root, "/", open_arrays=True) if leaf[1] == "string" and part in leaf[2]]
+    def search(value: Any, path: str) -> Iterator[tuple]:
+        for name, member in value.items() if isinstance(value, dict) else enumerate(value):
+            if isinstance(member, dict | list):
+                yield from search(member, _child_path(path, str(name)))
+            elif isinstance(member, str) and part in member:
+                yield _child_path(path, str(name)), "string", member, None
 
-    return _from_object(text, _SETTINGS, strings)
+    return _from_object(text, _SETTINGS, lambda root: list(search(root, "/")))
 
 
 def merge_settings(lower: Column, higher: Column) -> Column:
-    """Lay `higher` over `lower`: objects merge key by key, and any other value replaces all that lies beneath it."""
+    """Lay `higher` over `lower`: objects merge key by key, and any other value replaces all that lies beneath it.
+
+    A null array is an empty layer.
+    """
 
     def replaces(new: Column, old: Column) -> Column:
-        return new["path"].startswith(old["path"]) | (old["path"].startswith(new["path"]) & (new["kind"] != "object"))
+        return new["path"].startswith(old) | (old.startswith(new["path"]) & (new["kind"] != "object"))
+
+    def laid_over(top: Column) -> Column:
+        showing = F.filter(F.coalesce(lower, F.array()), lambda old: ~F.exists(top, lambda new: replaces(new, old["path"])))
+        return F.concat(showing, top)
 
-    return F.concat(F.filter(lower, lambda old: ~F.exists(higher, lambda new: replaces(new, old))), higher)
+    return bind(F.coalesce(higher, F.array()), laid_over)
 
 
-def text_setting(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), F.lit("string").alias("kind"), value.alias("value"))
+def text_setting(path: Column, value: Column, layer: str) -> Column:
+    return F.struct(path.alias("path"), F.lit("string").alias("kind"), value.alias("value"), F.lit(layer).alias("layer"))
 
 
 def json_pointer(path: Column) -> Column:
@@ -78,15 +100,17 @@ def json_pointer(path: Column) -> Column:
 
 
 def _from_object(text: Column, result: pa.DataType, convert: Callable[[dict], Any]) -> Column:
-    def parse(document: str | None) -> Any:
-        try:
-            root = json.loads(document or "", parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
-            return convert(root) if isinstance(root, dict) else None
-        except (ValueError, RecursionError):
-            return None
-
     def parse_json(documents: pa.Array) -> pa.Array:
-        return pa.array([parse(document) for document in documents.to_pylist()], result)
+        decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+
+        def parse(document: str) -> Any:
+            try:
+                root = decoder.decode(_ESCAPE.sub(lambda found: found[1] or "?", document))
+                return convert(root) if isinstance(root, dict) else None
+            except (ValueError, RecursionError):
+                return None
+
+        return pa.array([parse(document) if document else None for document in documents.to_pylist()], result)
 
     # Marked as nondeterministic only so that the optimiser does not repeat the parse inside later filters.
     return F.arrow_udf(parse_json, from_arrow_type(result)).asNondeterministic()(text)
@@ -97,24 +121,22 @@ def _refuse(constant: str) -> None:
 
 
 def _named(block: Any, convert: Callable[[Any], Any]) -> list:
-    members = block if isinstance(block, dict) else {}
-    return list({_encodable(name): convert(entry) for name, entry in members.items()}.items())
+    return [(name, convert(entry)) for name, entry in block.items()] if isinstance(block, dict) else []
 
 
-def _block(block: Any) -> list:
-    return list(_leaves(block, "/")) if isinstance(block, dict) and block else []
+def _block(block: Any, layer: str) -> list:
+    return _leaves(block, "/", layer) if isinstance(block, dict) and block else []
 
 
-def _leaves(value: Any, path: str, open_arrays: bool = False) -> Iterator[tuple[str, str, str | None]]:
+def _leaves(value: Any, path: str, layer: str) -> list[tuple]:
     if isinstance(value, dict) and value:
-        for name, member in value.items():
-            yield from _leaves(member, f"{path}{name.replace('~', '~0').replace('/', '~1')}/", open_arrays)
-    elif isinstance(value, list) and open_arrays:
-        for index, element in enumerate(value):
-            yield from _leaves(element, f"{path}{index}/", open_arrays)
-    else:
-        text = value if isinstance(value, str | None) else _compact(value)
-        yield _encodable(path), _KINDS[type(value)], text and _encodable(text)
+        return [leaf for name, member in value.items() for leaf in _leaves(member, _child_path(path, name), layer)]
+    kind = _KINDS[type(value)]
+    return [(path, kind, value if kind in ("string", "null") else _compact(value), layer)]
+
+
+def _child_path(path: str, name: str) -> str:
+    return f"{path}{name.replace('~', '~0').replace('/', '~1')}/"
 
 
 def _compact(value: Any) -> str:
@@ -122,9 +144,6 @@ def _compact(value: Any) -> str:
         return "{" + ",".join(f"{_compact(name)}:{_compact(member)}" for name, member in value.items()) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(_compact, value)) + "]"
+    if isinstance(value, bool):
+        return "true" if value else "false"
     return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
-
-
-def _encodable(text: str) -> str:
-    """JSON can spell half of a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode(errors="replace").decode()

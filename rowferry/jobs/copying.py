@@ -13,7 +13,7 @@ from rowferry.operators.batches import batch_of, with_batch_no
 from rowferry.operators.columns import broken_constraint, column, require_distinct
 from rowferry.operators.ordering import COUNTER, with_running_totals
 from rowferry.operators.reconcile import compare_rows, compare_tables
-from rowferry.operators.upsert import upsert
+from rowferry.operators.upsert import ONE_PER_KEY, upsert
 from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer, log
 from rowferry.session import run_together
 from rowferry.sources.connections import Store, Target
@@ -118,7 +118,7 @@ def copy_resumably(
 
 
 def copy_changes(source: DataFrame, target: Table, keys: Sequence[str], changed_at: str, set_once: Sequence[str] = ()) -> DataFrame:
-    """Upsert the source rows changed at or after the target's high-water mark, and return those rows.
+    """Upsert the rows of a source, unique on `keys`, changed at or after the target's high-water mark, and return those rows.
 
     Rows of the mark's own instant are copied again, as some may not have arrived. The mark is the target's latest
     `changed_at`, so it moves exactly when the rows are published. `set_once` columns are written on insert only.
@@ -130,7 +130,7 @@ def copy_changes(source: DataFrame, target: Table, keys: Sequence[str], changed_
             mark_type = source.schema[changed_at].dataType.simpleString()
             since = f"SELECT * FROM {{source}} WHERE IDENTIFIER(:column) >= CAST(:mark AS {mark_type})"
             source = target.spark.sql(since, {"column": changed_at, "mark": mark}, source=source)
-        target.upsert(source, keys, [changed_at], [name for name in source.columns if name not in set_once])
+        target.upsert(source, keys, ONE_PER_KEY, [name for name in source.columns if name not in set_once])
     return source
 
 
@@ -196,7 +196,7 @@ def repair(
         )
         written, deleted = plan.where(F.col("new").isNotNull()).select(*keys, "new.*"), plan.where(action == "deleted")
         target.merge(
-            plan.where(action.isin(*counts)), keys, lambda rows: upsert(rows.join(deleted, keys, "left_anti"), written, keys, keys)
+            plan.where(action.isin(*counts)), keys, lambda rows: upsert(rows.join(deleted, keys, "left_anti"), written, keys, ONE_PER_KEY)
         )
         repaired = target.read().join(plan.where(action == "rejected"), keys, "left_anti")
         differing = compare_rows(accepted, repaired, keys, tolerances).where(verdict != "equal")

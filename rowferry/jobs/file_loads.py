@@ -15,7 +15,7 @@ from rowferry.errors import LoadError, UsageError
 from rowferry.jobs.loading import as_one_unit
 from rowferry.operators.columns import all_present, default_of, primary_key, require_keys
 from rowferry.operators.skew import lookup, spread
-from rowferry.operators.upsert import absent_rows, last_per_key
+from rowferry.operators.upsert import ONE_PER_KEY, absent_rows, last_per_key
 from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer
 from rowferry.session import run_together
 from rowferry.sources.connections import Target
@@ -52,7 +52,9 @@ def load_csv(
     if upsert_keys:
         require_keys(upsert_keys, schema.names)
     records, figures = materialise_measured(
-        typed_records(options.fill(spread(objects, "path")), schema), invalid=F.count("reason")
+        typed_records(options.fill(spread(objects, "path")), schema),
+        invalid=F.count("reason"),
+        valid=F.count_if(F.col("record_no").isNotNull() & F.col("reason").isNull()),
     )
     rejected = refused_records(records)
     if max_rejected is not None and figures["invalid"] > max_rejected:
@@ -71,12 +73,12 @@ def load_csv(
             new = valid.drop("_given")
 
         if upsert_keys and not truncate:
-            write = partial(target.upsert, new, upsert_keys, [_ORDER])
+            write = partial(target.upsert, new.drop(_ORDER), upsert_keys, ONE_PER_KEY)
         else:
             write = partial(target.replace if truncate else target.append, new.drop(_ORDER))
         removed = old.count() if truncate else 0
-        _, refused, offered = run_together(objects.sparkSession, write, partial(quarantine.replace, rejected), valid.count)
-    return timer.finish(offered + figures["invalid"] - refused, rejected=refused, removed=removed)
+        _, refused = run_together(objects.sparkSession, write, partial(quarantine.replace, rejected))
+    return timer.finish(figures["valid"] + figures["invalid"] - refused, rejected=refused, removed=removed)
 
 
 def load_staged_files(objects: DataFrame, targets: Mapping[str, Table], quarantine: Table) -> DataFrame:

@@ -14,7 +14,7 @@ from rowferry.operators.columns import all_present, broken_constraint, nulls_for
 from rowferry.operators.ordering import with_running_totals
 from rowferry.operators.parameter_sets import delete_older, deletions_per_set, update_many
 from rowferry.operators.unique_keys import upsert_on_any_key
-from rowferry.operators.upsert import absent_rows, last_per_key, merge_actions, plan_columns
+from rowferry.operators.upsert import ONE_PER_KEY, Order, absent_rows, last_per_key, merge_actions, plan_columns
 from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer, log_progress, watch_progress
 from rowferry.session import run_together
 from rowferry.sources.connections import Target
@@ -62,7 +62,7 @@ def upsert_feed(
     changes: DataFrame,
     target: Target,
     keys: Sequence[str],
-    order_by: Sequence[str],
+    order_by: Order,
     update_columns: Sequence[str] | None = None,
     quarantine: Table | None = None,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
@@ -95,7 +95,7 @@ def upsert_feed_on_any_key(
     return timer.finish(written, rejected=rejected)
 
 
-def insert_absent(changes: DataFrame, target: Table, keys: Sequence[str], order_by: Sequence[str]) -> LoadReport:
+def insert_absent(changes: DataFrame, target: Table, keys: Sequence[str], order_by: Order) -> LoadReport:
     """Append the first change of each key that the table lacks. No existing file is touched."""
     timer = LoadTimer(target.name, "insert-if-absent")
     with target.transaction():
@@ -119,7 +119,7 @@ def merge_through_stage(
     with target.transaction():
         net = last_per_key(stage.read(), keys, [change_id], staged_rows=F.count("*"))
         log = materialise(merge_actions(target.read(), net, keys))
-        target.upsert(log.where(F.col("action") != "unchanged").select(*changes.columns), keys, [change_id])
+        target.upsert(log.where(F.col("action") != "unchanged").select(*written), keys, ONE_PER_KEY)
     timer.finish(staged, rejected=rejected)
     return log.select(*written, "staged_rows", "action")
 
@@ -144,7 +144,7 @@ def delete_by_sets(
     require_keys(keys, sets.columns)
     with target.transaction():
         before = target.read()
-        credits = deletions_per_set(before, sets, keys, time, cutoff, set_id)
+        credits = deletions_per_set(before, sets, keys, time, cutoff, set_id, row_id)
         left, (per_set, figures) = run_together(
             target.spark,
             lambda: target.replace(delete_older(before, sets, keys, time, cutoff, row_id)),

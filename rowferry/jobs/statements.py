@@ -48,20 +48,7 @@ def typed_params(spark: SparkSession, literals: Sequence[str]) -> list[Any]:
 
 def run_statement(store: Store, sql: str, params: Params = ()) -> Outcome:
     """Run one statement. Parameters are bound apart from its text: a sequence to `?`, a mapping to `:name`."""
-    if not sql.strip():
-        raise UsageError("the statement is blank")
-    _guard(store, sql, bool(params))
-    params = dict(params) if isinstance(params, Mapping) else list(params)
-    is_query = returns_rows(sql)
-    if isinstance(store, Database) and not is_query:
-        return Outcome(affected=store.execute(sql, params=params))
-
-    store = _with_views(store, sql)
-    if is_query:
-        return Outcome(rows=store.spark.sql(sql, params))
-    named = changed_table(sql)
-    stored = next((name for name in store.table_names() if name.lower() == named.lower()), named)
-    return Outcome(affected=apply_change(store.table(stored), sql, params))
+    return _run(_in_own_session(store), sql, params)
 
 
 def query(store: Store, sql: str, params: Params = ()) -> DataFrame:
@@ -97,21 +84,56 @@ def run_script(store: Store, statements: Script) -> DataFrame:
     Every statement gives its `statement_no`, `exit_code`, and `affected_rows` or `error`. A query gives these once
     per result row, which is in `row` as JSON, or once without a row if it found none.
     """
-    summaries, results = [], []
+    if not statements:
+        raise UsageError("the script holds no statement")
+    spark, store, results = store.spark, _in_own_session(store), []
+    no_row = spark.sql("SELECT CAST(NULL AS STRING) AS row")
     for number, (sql, literals) in enumerate(statements, 1):
+        rows, code, affected, failure = no_row, EXIT_OK, None, None
         try:
-            outcome = run_statement(store, sql, typed_params(store.spark, literals))
+            outcome = _run(store, sql, typed_params(spark, literals))
+            affected = outcome.affected
             if outcome.rows is not None:
-                row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-                results.append(materialise(outcome.rows.select(F.lit(number).alias("statement_no"), row.alias("row"))))
-            summaries.append((number, EXIT_OK, outcome.affected, None))
+                as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
+                found, figures = materialise_measured(outcome.rows.select(as_json))
+                rows = found if figures["rows"] else no_row
         except Exception as error:
-            log.warning("statement %d failed: %s", number, type(error).__name__)
-            summaries.append((number, exit_code(error), None, type(error).__name__))
-    summary = store.spark.createDataFrame(summaries, "statement_no int, exit_code int, affected_rows bigint, error string")
-    rows = reduce(DataFrame.union, results, summary.select("statement_no", F.lit("").alias("row")).limit(0))
-    unanswered = summary.join(rows.select("statement_no").distinct(), "statement_no", "left_anti")
-    return summary.join(rows, "statement_no").unionByName(unanswered, allowMissingColumns=True)
+            code, failure = exit_code(error), type(error).__name__
+            log.info("statement %d failed with %s", number, failure)
+        results.append(
+            rows.select(
+                F.lit(number).alias("statement_no"),
+                F.lit(code).alias("exit_code"),
+                F.lit(affected).cast("bigint").alias("affected_rows"),
+                F.lit(failure).cast("string").alias("error"),
+                "row",
+            )
+        )
+    # Starting from a frame of the caller's session makes the result belong to that session.
+    return reduce(DataFrame.union, results, spark.createDataFrame([], results[0].schema).limit(0))
+
+
+def _in_own_session(store: Store) -> Store:
+    return replace(store, spark=isolated_session(store.spark))
+
+
+def _run(store: Store, sql: str, params: Params) -> Outcome:
+    if not sql.strip():
+        raise UsageError("the statement is blank")
+    _guard(store, sql, bool(params))
+    params = dict(params) if isinstance(params, Mapping) else list(params)
+    if isinstance(store, Database) and not returns_rows(sql):
+        return Outcome(affected=store.execute(sql, params=params))
+
+    names = {name.lower(): name for name in store.table_names()}
+    mentioned = names if first_word(sql) == "show" else set(re.findall(r"\w+", sql.lower()))
+    for name in (names[word] for word in mentioned if word in names):
+        # Spark would let a statement write to the files under a view of a bare scan, but not under a filter.
+        store.table(name).read().where(F.lit(True)).createOrReplaceTempView(f"`{name}`")
+    if returns_rows(sql):
+        return Outcome(rows=store.spark.sql(sql, params))
+    changed = changed_table(sql)
+    return Outcome(affected=apply_change(store.table(names.get(changed.lower(), changed)), sql, params))
 
 
 def _evaluate(spark: SparkSession, *constants: Column) -> Row:
@@ -127,14 +149,3 @@ def _guard(store: Store, sql: str, has_params: bool) -> None:
         raise UsageError(complaint)
     if action == "warn":
         log.warning("%s", complaint)
-
-
-def _with_views(store: Store, sql: str) -> Store:
-    """The store in a session of its own, in which the tables that the statement mentions are views."""
-    store = replace(store, spark=isolated_session(store.spark))
-    mentioned = set(re.findall(r"\w+", sql.lower()))
-    for name in store.table_names():
-        if name.lower() in mentioned or first_word(sql) == "show":
-            # Spark would let a statement write to the files under a view of a bare scan, but not under a filter.
-            store.table(name).read().where(F.lit(True)).createTempView(f"`{name}`")
-    return store

@@ -66,33 +66,28 @@ def resolve_connections(deployments: DataFrame, with_code: bool = True) -> DataF
     grouping matters: a null in the shared entry that the profile's entry replaces hides no defaults. A deployment
     without connections, or with a `problem`, keeps one row whose `connection_name` is null.
     """
-    file, active, name = F.col("file"), F.col("_active"), F.col("connection_name")
+    file, active = F.col("file"), F.col("file.profiles")[F.col("profile")]
     entries = F.map_zip_with(
         file["connections"],
         F.coalesce(active["connections"], F.create_map()),
-        lambda _, shared, own: merge_settings(_layer(shared, "shared"), _layer(own, "profile")),
+        lambda _, shared, own: merge_settings(shared, own),
     )
-    connections = (
-        open_files(deployments.withColumn("_code", parse_named_settings(F.col("overrides_json"))) if with_code else deployments)
-        .withColumn("_active", file["profiles"][F.col("profile")])
-        .withColumns(
-            {
-                "_defaults": merge_settings(
-                    _layer(file["defaults"], "defaults"), _layer(active["defaults"], "profile_defaults")
-                ),
-                "variables": pairs_to_map(F.col("env_vars")),
-            }
-        )
-        .select("*", F.explode_outer(F.when(F.col("problem").isNull(), entries)).alias("connection_name", "_entry"))
+    opened = open_files(deployments).withColumns(
+        {"_defaults": merge_settings(file["defaults"], active["defaults"]), "variables": pairs_to_map(F.col("env_vars"))}
     )
-    settings = merge_settings(merge_settings(F.col("_defaults"), F.col("_entry")), F.col("_environment"))
+    settings = merge_settings(merge_settings(F.col("_defaults"), F.col("_entry")), _environment_layer())
     if with_code:
-        # Code leaves a setting alone by passing null for it.
-        given = F.filter(F.col("_code")[name], lambda s: (s["kind"] != "null") | s["path"].like("/%/%/"))
-        connections = connections.withColumn("_code", _layer(given, "code"))
-        settings = merge_settings(settings, F.col("_code"))
-    return _with_environment(connections).select(
-        *deployments.columns, "problem", "variables", "connection_name", settings.alias("settings")
+        opened = opened.withColumn("_code", parse_named_settings(F.col("overrides_json"), "code"))
+        # Code leaves a top-level setting alone by passing null for it.
+        given = F.col("_code")[F.col("connection_name")]
+        settings = merge_settings(settings, F.filter(given, lambda one: (one["kind"] != "null") | one["path"].like("/%/%/")))
+    loadable_entries = F.explode_outer(F.when(F.col("problem").isNull(), entries)).alias("connection_name", "_entry")
+    return _with_own_variables(opened.select("*", loadable_entries)).select(
+        *deployments.columns,
+        "problem",
+        "variables",
+        "connection_name",
+        F.when(F.col("connection_name").isNotNull(), settings).alias("settings"),
     )
 
 
@@ -156,43 +151,36 @@ def expand_files(deployments: DataFrame) -> DataFrame:
     ).where(F.col("placeholders") > 0)
 
 
-def _layer(settings: Column, name: str) -> Column:
-    return F.transform(F.coalesce(settings, F.array()), lambda setting: setting.withField("layer", F.lit(name)))
-
-
-def _with_environment(connections: DataFrame) -> DataFrame:
-    """Add `_environment`, the settings given by variables named `DB_<connection>_<field>`."""
+def _with_own_variables(connections: DataFrame) -> DataFrame:
+    """Add `_fields`, the variables named `DB_<connection>_<field>` by field, and the `_options` in one of them."""
     token = F.upper(F.btrim(F.regexp_replace("connection_name", "[^A-Za-z0-9]+", "_"), F.lit("_")))
-    prefix, variables = F.col("_prefix"), F.col("variables")
-
-    def variable(field: Column) -> Column:
-        return variables[F.concat(prefix, field)]
-
-    def plain(path: Column) -> Column:
-        # A password stays in its variable: the setting only refers to it.
-        password = F.when(
-            (path == "/secret/") & variable(F.lit("PASSWORD")).isNotNull(),
-            F.concat(F.lit("env:"), prefix, F.lit("PASSWORD")),
-        )
-        return text_setting(path, F.coalesce(variable(F.upper(F.translate(F.btrim(path, F.lit("/")), "/", "_"))), password))
-
-    def single_option(entry: Column) -> Column:
-        key = F.lower(F.substr(entry["key"], F.length(prefix) + len("OPTION_") + 1))
-        member = F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-        names_option = entry["key"].startswith(F.concat(prefix, F.lit("OPTION_"))) & (key != "")
-        path = F.when(names_option, F.concat(F.lit("/"), member, F.lit("/")))
-        return F.struct(path.alias("name"), entry["value"].alias("value"))
-
-    singles = F.map_entries(pairs_to_map(F.transform(F.map_entries(variables), single_option)))
-    options = merge_settings(
-        F.coalesce("_options", F.array()), F.transform(singles, lambda entry: text_setting(entry["key"], entry["value"]))
-    )
-    layer = F.concat(
-        F.filter(F.transform(F.lit(list(PLAIN_PATHS)), plain), lambda setting: setting["value"].isNotNull()),
-        F.transform(options, lambda setting: setting.withField("path", F.concat(F.lit("/options"), setting["path"]))),
-    )
+    prefix = F.col("_prefix")
+    own = F.map_filter("variables", lambda name, _: name.startswith(prefix))
     return (
         connections.withColumn("_prefix", F.concat(F.lit(VARIABLE_PREFIX), token, F.lit("_")))
-        .withColumn("_options", parse_settings(variable(F.lit("OPTIONS"))))
-        .withColumn("_environment", _layer(layer, "environment"))
+        .withColumn("_fields", F.transform_keys(own, lambda name, _: F.substr(name, F.length(prefix) + 1)))
+        .withColumn("_options", parse_settings(F.col("_fields")["OPTIONS"], "environment", under="/options/"))
     )
+
+
+def _environment_layer() -> Column:
+    fields = F.col("_fields")
+    spellings = (f"'{path.strip('/').replace('/', '_').upper()}', '{path}'" for path in PLAIN_PATHS)
+    plain_paths = F.expr(f"map({', '.join(spellings)})")
+
+    def path_and_value(entry: Column) -> Column:
+        field = entry["key"]
+        option = F.lower(F.substr(field, F.lit(len("OPTION_") + 1)))
+        escaped = F.replace(F.replace(option, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        path = (
+            F.when(field.rlike("(?s)^OPTION_."), F.concat(F.lit("/options/"), escaped, F.lit("/")))
+            .when((field == "PASSWORD") & fields["SECRET"].isNull(), "/secret/")
+            .otherwise(plain_paths[field])
+        )
+        # A password stays in its variable: the setting only refers to it.
+        value = F.when(field == "PASSWORD", F.concat(F.lit("env:"), "_prefix", field)).otherwise(entry["value"])
+        return F.struct(path.alias("name"), value.alias("value"))
+
+    values = F.map_entries(pairs_to_map(F.transform(F.map_entries(fields), path_and_value)))
+    single = F.transform(values, lambda entry: text_setting(entry["key"], entry["value"], "environment"))
+    return merge_settings(F.col("_options"), single)

@@ -5,6 +5,7 @@ values need no special care, and no message text is stored with a model. Fitting
 """
 
 import json
+import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -54,8 +55,7 @@ class RecoveryModel(Model):
         """Fit a logistic regression to the errors whose `recovered` is known. Like errors train as one weighted row."""
         labelled = errors.where(F.col("recovered").isNotNull())
         cases = labelled.groupBy(_error_terms().alias("terms"), F.col("recovered").cast("double").alias("label")).count()
-        share = F.sum(F.col("label") * F.col("count")) / F.sum("count")
-        cases, figures = materialise_measured(cases, share=share)
+        cases, figures = materialise_measured(cases, share=_weighted_mean_label())
         base_rate = figures["share"] or 0.0
         if base_rate in (0.0, 1.0):
             return cls(None, base_rate)
@@ -82,18 +82,26 @@ class RecoveryModel(Model):
 
 
 class DurationModel(Model):
-    """How long a chunk takes. The baseline is the median duration."""
+    """How long a chunk takes. The baseline is the geometric mean of all durations."""
 
     @classmethod
     def fit(cls, chunks: DataFrame) -> Self:
-        """Fit log duration to the timed chunks in one pass: a factor per table, and per method a curve over size."""
-        timed = chunks.where(F.col("elapsed_ms") >= 0).withColumns({**_chunk_features(), "label": F.log1p("elapsed_ms")})
-        median_ms, varies = timed.agg(F.percentile_approx("elapsed_ms", 0.5), F.min("label") < F.max("label")).first()
-        if not varies:
-            return cls(None, float(median_ms or 0))
+        """Fit log duration to the timed chunks: a factor per table, and per method a curve over size.
+
+        Like chunks train as one weighted row, which gives the same least-squares fit.
+        """
+        timed = chunks.where(F.col("elapsed_ms") >= 0).groupBy("target_table", "load_method", "chunk_rows")
+        cases, figures = materialise_measured(
+            timed.agg(F.avg(F.log1p("elapsed_ms")).alias("label"), F.count("*").alias("count")),
+            mean=_weighted_mean_label(),
+            varies=F.max("label") - F.min("label") > 10**-_DECIMALS,
+        )
+        typical_ms = round(math.expm1(figures["mean"] or 0.0), 2)
+        if not figures["varies"]:
+            return cls(None, typical_ms)
         hasher = FeatureHasher(inputCols=list(_chunk_features()), outputCol="features", numFeatures=512)
-        learner = LinearRegression(solver="normal", regParam=0.002)
-        return cls(_fit(hasher, learner, timed), float(median_ms))
+        learner = LinearRegression(weightCol="count", solver="normal", regParam=0.002)
+        return cls(_fit(hasher, learner, cases.withColumns(_chunk_features())), typical_ms)
 
     def predict(self, chunks: DataFrame) -> DataFrame:
         """Add `predicted_ms`, finite and never negative."""
@@ -120,6 +128,10 @@ def _fit(hasher: Transformer, learner: Estimator, cases: DataFrame) -> PipelineM
     return PipelineModel([hasher, fitted])
 
 
+def _weighted_mean_label() -> Column:
+    return F.sum(F.col("label") * F.col("count")) / F.sum("count")
+
+
 def _error_terms() -> Column:
     backend = canonical_backend(F.col("backend"))
     facts = {

@@ -99,14 +99,15 @@ def first_failures(checked: DataFrame, key: str, carry: Sequence[str] = ()) -> D
     # Spark keeps only two rows per key on each side of this window's shuffle.
     occurrence = F.row_number().over(Window.partitionBy("load_id", key).orderBy("row_no"))
     repeats = checked.withColumn("_occurrence", occurrence).where(F.col("_occurrence") == 2)
-    faulty = checked.where(F.col("fault").isNotNull())
-    forms = checked.groupBy("load_id", "is_mapping").agg(
+    kinds = checked.groupBy("load_id", "is_mapping", "fault").agg(
         F.count("*").alias("rows"), *(F.min_by(name, "row_no").alias(name) for name in ("row_no", *carry))
     )
-    mixed = F.when(F.count("*") > 1, F.max(failure(0, F.lit("mixed"))))
-    loads = forms.groupBy("load_id").agg(F.sum("rows").alias("rows"), mixed.alias("failure"))
+    mapping, sequence = (F.min(F.when(F.col("is_mapping") == form, failure(0, F.lit("mixed")))) for form in (True, False))
+    mixed = F.when(mapping.isNotNull() & sequence.isNotNull(), F.greatest(mapping, sequence))
+    faulty = F.min(F.when(F.col("fault").isNotNull(), failure(1, F.col("fault"))))
     return (
-        loads.union(faulty.select("load_id", F.lit(0), failure(1, F.col("fault"))))
+        kinds.groupBy("load_id")
+        .agg(F.sum("rows").alias("rows"), F.least(mixed, faulty).alias("failure"))
         .union(repeats.select("load_id", F.lit(0), failure(2, F.lit("duplicate"))))
         .groupBy("load_id")
         .agg(F.sum("rows").alias("rows_offered"), F.min("failure").alias("failure"))

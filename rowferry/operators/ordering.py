@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowferry.operators.skew import is_small
 from rowferry.workspace import materialise
 
 # Block widths in bits, from the finest level up. A window spans at most 2**width distinct keys, and the top window
@@ -45,20 +46,7 @@ def with_preceding(
     windowed per block of neighbouring keys, and each block is handed the aggregate of the blocks before it, which
     is worked out the same way one level up. So the key's bits bound every window, whatever the size of a group.
     """
-    block = f"_block{len(blocks)}"
-    scope = [*within, block] if blocks else list(within)
-    carried = dict.fromkeys(measures, F.lit(None))
-    result = rows
-    if blocks:
-        result = rows.withColumn(block, F.shiftright(F.col(key).cast("bigint"), blocks[0]))
-        partials = result.groupBy(*scope).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-        upper = {f"{block}_{name}": replace(m, value=F.col(name)) for name, m in measures.items()}
-        result = result.join(with_preceding(partials, block, upper, within, blocks[1:]).drop(*measures), scope, "left")
-        carried = {name: F.col(f"{block}_{name}") for name in measures}
-
-    earlier = Window.partitionBy(*scope).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    added = [m.combine(carried[name], m.aggregate(m.value).over(earlier)).alias(name) for name, m in measures.items()]
-    return result.select(*rows.columns, *added)
+    return _with_preceding(rows, key, measures, within, blocks[:1] if len(blocks) > 1 and is_small(rows) else blocks)
 
 
 def with_running_totals(
@@ -88,3 +76,22 @@ def number_pieces(rows: DataFrame, piece: str, serial: str) -> DataFrame:
     shifts = sizes.select(piece, (end - F.col("size") - F.col("first") + 1).alias("_shift"))
     numbered = rows.join(shifts, piece).withColumn("position", F.col(serial) + F.col("_shift"))
     return numbered.drop(piece, serial, "_shift")
+
+
+def _with_preceding(
+    rows: DataFrame, key: str, measures: Mapping[str, Measure], within: Sequence[str], blocks: Sequence[int]
+) -> DataFrame:
+    block = f"_block{len(blocks)}"
+    scope = [*within, block] if blocks else list(within)
+    carried = dict.fromkeys(measures, F.lit(None))
+    result = rows
+    if blocks:
+        result = rows.withColumn(block, F.shiftright(F.col(key).cast("bigint"), blocks[0]))
+        partials = result.groupBy(*scope).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
+        upper = {f"{block}_{name}": replace(m, value=F.col(name)) for name, m in measures.items()}
+        result = result.join(_with_preceding(partials, block, upper, within, blocks[1:]).drop(*measures), scope, "left")
+        carried = {name: F.col(f"{block}_{name}") for name in measures}
+
+    earlier = Window.partitionBy(*scope).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    added = [m.combine(carried[name], m.aggregate(m.value).over(earlier)).alias(name) for name, m in measures.items()]
+    return result.select(*rows.columns, *added)

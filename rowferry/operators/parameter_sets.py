@@ -52,25 +52,22 @@ def delete_older(
 
 
 def deletions_per_set(
-    target: DataFrame, sets: DataFrame, keys: Sequence[str], time: str, cutoff: str, set_id: str
+    target: DataFrame, sets: DataFrame, keys: Sequence[str], time: str, cutoff: str, set_id: str, row_id: str
 ) -> DataFrame:
     """How many rows each set of `delete_older` removes, as `rows_deleted`, when they run in `set_id` order.
 
     A row falls to the lowest set among those with a later cutoff. So rows and sets are laid on one time line per
-    key, latest first, and the lowest set so far is carried along it.
+    key, latest first, and the lowest set so far is carried along it. All rows older than the cutoff of their key's
+    lowest set fall to that set, so they enter the line as a single moment.
     """
-
-    def moments(frame: DataFrame, at: str, owner: Column, rows: int) -> DataFrame:
-        return frame.where(all_present([*keys, at])).select(
-            *keys, (-epoch_micros(F.col(at))).alias("_age"), owner.alias("_set"), F.lit(rows).alias("_rows")
-        )
-
-    line = (
-        moments(sets, cutoff, F.col(set_id), 0)
-        .unionByName(moments(target, time, F.lit(None), 1))
-        .groupBy(*keys, "_age")
-        .agg(F.min("_set").alias("_set"), F.sum("_rows").alias("_rows"))
+    keyed, age = all_present(keys), F.col("_age")
+    cutoffs = sets.where(keyed & F.col(cutoff).isNotNull()).select(
+        *keys, (-epoch_micros(F.col(cutoff))).alias("_age"), F.col(set_id).alias("_set"), F.lit(0).alias("_rows")
     )
+    lowest = cutoffs.groupBy(*keys).agg(F.min_by(age, "_set").alias("_lowest_age"))
+    exposed = lookup(target.where(keyed & F.col(time).isNotNull()), lowest, keys, row_id, "inner")
+    moments = exposed.select(*keys, F.least(-epoch_micros(F.col(time)), F.col("_lowest_age") + 1), F.lit(None), F.lit(1))
+    line = cutoffs.union(moments).groupBy(*keys, age).agg(F.min("_set").alias("_set"), F.sum("_rows").alias("_rows"))
     owned = with_preceding(line, "_age", {set_id: least_of(F.col("_set"))}, keys, MICROSECONDS)
     credited = owned.where(F.col(set_id).isNotNull()).select(set_id, "_rows")
     every_set = sets.select(set_id, F.lit(0).alias("_rows"))

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 _HOT_SHARE = 0.001
 # Salts are hashed to partitions, so it takes many per partition to fill them evenly.
 _SALTS_PER_PARTITION = 32
-# What one task reads from files by default.
-_SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,13 +17,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def is_small(rows: DataFrame) -> bool:
+    """Whether a frame is under the session's broadcast threshold, so that any one task can hold it."""
+    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share an input that is too small to give every core a split, ahead of costly row-level work.
 
     Large inputs are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SPLIT_BYTES else rows
+    fills_all_cores = estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes()
+    return rows if fills_all_cores else rows.repartition(cores, *keys)
 
 
 def frequent_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
@@ -52,13 +56,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str
     rows of each hot key are salted, in proportion to its share, by `identity`, a column that tells them apart, and
     the table's one row for that key is repeated to meet them. Salts are hashes, so a retried task repeats them.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    threshold = settings.autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= threshold or estimated_bytes(rows) <= threshold:
+    if is_small(table) or is_small(rows):
         return rows.join(table, list(keys), how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    all_salts = _SALTS_PER_PARTITION * settings.numShufflePartitions()
+    all_salts = _SALTS_PER_PARTITION * _sql_settings(rows).numShufflePartitions()
     hot = {key.key_value: math.ceil(key.share * all_salts) for key in frequent_keys(rows, key_hash, _HOT_SHARE).collect()}
     if not hot:
         return rows.join(table, list(keys), how)
@@ -68,3 +70,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str
     dealt = rows.withColumn("_salt", F.pmod(F.hash(identity), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

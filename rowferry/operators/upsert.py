@@ -1,8 +1,8 @@
 """Upserts with the result that a database gives when it applies the changes one by one.
 
-A frame has no order, so `order_by` names the columns that put the changes in one. Keys match by SQL equality: a
-change with a null in any key column matches nothing and is always inserted. The target holds each complete key at
-most once.
+A frame has no order, so `order_by` names the columns that put the changes in one, or is `ONE_PER_KEY` for a feed
+that is known not to repeat a key. Keys match by SQL equality: a change with a null in any key column matches
+nothing and is always inserted. The target holds each complete key at most once.
 
 The feed is reduced to one row per key by an aggregate that combines before the shuffle, so a hot key reaches the
 join as a single row. The target is always the streamed side, and is not shuffled if the reduced feed is small.
@@ -14,7 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import UsageError
-from rowferry.operators.columns import all_present, default_of, require_among, require_keys
+from rowferry.operators.columns import all_present, default_of, primary_key, require_among, require_keys
+
+ONE_PER_KEY = None
+
+type Order = Sequence[str] | None
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **figures: Column) -> DataFrame:
@@ -22,15 +26,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     return net_changes(rows, keys, order_by, rows.columns, **figures)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **figures: Column) -> DataFrame:
-    """The first row of each key, with any further aggregates over the key's rows."""
-    return net_changes(rows, keys, order_by, (), **figures)
-
-
 def net_changes(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], updated: Sequence[str], **figures: Column
+    rows: DataFrame, keys: Sequence[str], order_by: Order, updated: Sequence[str], **figures: Column
 ) -> DataFrame:
     """One row per key: the `updated` columns from its last row and the others from its first."""
+    if order_by is ONE_PER_KEY and not figures:
+        return rows
     if not order_by:
         raise UsageError("order_by must name the columns that tell which change of a key comes last")
     values = [name for name in rows.columns if name not in keys]
@@ -48,10 +49,11 @@ def plan_columns(
     table: Sequence[str],
     offered: Sequence[str],
     keys: Sequence[str],
-    order_by: Sequence[str],
+    order_by: Order,
     update_columns: Sequence[str] | None,
 ) -> tuple[list[str], list[str]]:
     """Check an upsert's arguments, and return the columns that an insert and an update write."""
+    order_by = order_by or ()
     require_among("order columns", order_by, offered)
     require_among("written columns", [name for name in offered if name not in order_by], table)
     written = [name for name in table if name in offered]
@@ -65,13 +67,15 @@ def upsert(
     target: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[str],
+    order_by: Order,
     update_columns: Sequence[str] | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """The target after each change has updated the row with its key, or inserted one.
 
     An update writes `update_columns`: by default every column the changes have, and with an empty list none.
-    Columns that the changes lack keep their value on update and take their default on insert.
+    Columns that the changes lack keep their value on update and take their default on insert. If `version` names
+    an updated column, a stored row is only updated by a change with a higher value in it.
     """
     keys, names = list(keys), target.columns
     written, updated = plan_columns(names, changes.columns, keys, order_by, update_columns)
@@ -79,22 +83,26 @@ def upsert(
     net = net_changes(changes.where(keyed), keys, order_by, updated).select(*written)
     existing = target.where(keyed)
 
-    if len(keys) + len(updated) == len(names):
+    if len(keys) + len(updated) == len(names) and not version:
         kept, added = existing.join(net, keys, "left_anti"), net
     else:
         matched = existing.join(net.select(*keys, F.struct(*updated).alias("_new")), keys, "left")
+        if version:
+            is_newer = F.col(version).isNull() | (F.col(version) < F.col("_new")[version])
+            matched = matched.withColumn("_new", F.when(is_newer, F.col("_new")))
         kept, added = overwrite(matched, "_new", updated), net.join(existing, keys, "left_anti")
 
     inserted = added.unionByName(changes.where(~keyed).select(*written))
     defaults = {field.name: default_of(field) for field in target.schema if field.name not in written}
-    return kept.select(*names).unionByName(target.where(~keyed)).unionByName(inserted.withColumns(defaults))
+    merged = kept.select(*names).unionByName(inserted.withColumns(defaults))
+    return merged if set(keys) <= set(primary_key(target.schema)) else merged.unionByName(target.where(~keyed))
 
 
-def absent_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def absent_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
     """The changes that "insert unless the key is present" would add, ready to be appended."""
     require_keys(keys, changes.columns)
     keyed = all_present(keys)
-    first = first_per_key(changes.where(keyed), keys, order_by)
+    first = net_changes(changes.where(keyed), keys, order_by, updated=())
     new = first.join(target.where(keyed), list(keys), "left_anti")
     return new.select(*changes.columns).unionByName(changes.where(~keyed))
 

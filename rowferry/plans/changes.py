@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowferry.errors import LoadError, verify_equal
 from rowferry.jobs.loading import delete_by_sets, insert_absent, update_by_sets
 from rowferry.jobs.table_changes import apply_change
+from rowferry.operators.upsert import ONE_PER_KEY
 from rowferry.plans.run import CHANGE_ORDER, ORDER_COLUMNS, ORDER_KEY, ORDER_VALUES, Run, in_currency_units
 from rowferry.reporting import log
 
@@ -80,7 +81,7 @@ def orders_transaction(
     source = in_currency_units(run.read("source_orders")).select("order_id", *ORDER_VALUES)
     try:
         with orders.transaction():
-            insert_absent(source, orders, ORDER_KEY, ORDER_KEY)
+            insert_absent(source, orders, ORDER_KEY, ONE_PER_KEY)
             check(orders.read())
     except LoadError as refusal:
         log.info("rolled back: %s", refusal)

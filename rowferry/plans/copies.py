@@ -10,6 +10,7 @@ from rowferry.functions.numbers import money_total, nan_to_null
 from rowferry.jobs.copying import Cleaning, copy_changes, copy_in_batches, copy_resumably, copy_table, copy_tables
 from rowferry.operators.columns import all_present, define
 from rowferry.operators.reconcile import compare_tables
+from rowferry.operators.upsert import ONE_PER_KEY
 from rowferry.plans.run import CHANGE_ORDER, ORDER_COLUMNS, ORDER_KEY, Run, in_currency_units
 from rowferry.sources.table import Table, TableFolder
 
@@ -63,7 +64,7 @@ def copy_rerun_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def copy_once() -> DataFrame:
         with target.transaction():
-            target.upsert(_clean(in_currency_units(run.read("source_orders")).where(usable)), ORDER_KEY, ORDER_KEY)
+            target.upsert(_clean(in_currency_units(run.read("source_orders")).where(usable)), ORDER_KEY, ONE_PER_KEY)
             target.upsert(_clean(run.read("order_changes").where(usable), "change_id"), ORDER_KEY, CHANGE_ORDER)
         return target.read()
 

@@ -1,12 +1,13 @@
 """Reading: bound queries, batched scans, lookups, exports and a caller's own statements."""
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.numbers import sum_of_numbers
 from rowferry.jobs.statements import Params, Script, export_query, run_script
-from rowferry.operators.batches import batches_with_copies, map_batches, on_pandas
+from rowferry.operators.batches import batches_with_copies, map_batches
 from rowferry.operators.ordering import COUNTER, with_running_totals
 from rowferry.operators.parameter_sets import lookup_many
 from rowferry.plans.run import Run, read_input
@@ -98,10 +99,10 @@ FROM batches WINDOW so_far AS (ORDER BY batch_no)"""
 
 
 def batch_function_apply(spark: SparkSession, data_dir: str, batch_size: int = 1000) -> DataFrame:
-    """Hand each batch of events to a pandas function, here one that gives every kind's share and median value."""
+    """Hand each batch of events to a function, here one that gives every kind's share and median value."""
     events = read_input(spark, data_dir, "app_events").select("event_id", "kind", "value")
     returned = "kind string, row_count bigint, batch_share double, median_value double"
-    return map_batches(events, "event_id", batch_size, on_pandas(_kinds_in_batch), returned)
+    return map_batches(events, "event_id", batch_size, _kinds_in_batch, returned)
 
 
 BATCH_FUNCTION_APPLY_SQL = """
@@ -168,14 +169,14 @@ def _largest_first() -> Column:
     return F.struct(amount.isNull(), F.bitwise_not(amount), "order_id")
 
 
-def _kinds_in_batch(batch: pd.DataFrame) -> pd.DataFrame:
-    values = batch.groupby("kind", dropna=False, sort=False)["value"]
-    sizes = values.size()
-    return pd.DataFrame(
+def _kinds_in_batch(batch: pa.Table) -> pa.Table:
+    kinds = batch.group_by("kind", use_threads=False).aggregate([("value", "list")])
+    values = [of_kind.values.to_numpy(zero_copy_only=False) for of_kind in kinds["value_list"]]
+    return pa.table(
         {
-            "kind": sizes.index.astype("string"),
-            "row_count": sizes.to_numpy(),
-            "batch_share": sizes.to_numpy() / len(batch),
-            "median_value": values.median().to_numpy(),
+            "kind": kinds["kind"],
+            "row_count": [len(of_kind) for of_kind in values],
+            "batch_share": [len(of_kind) / batch.num_rows for of_kind in values],
+            "median_value": [None if np.isnan(of_kind).all() else np.nanmedian(of_kind) for of_kind in values],
         }
     )

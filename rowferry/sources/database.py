@@ -18,7 +18,7 @@ from rowferry.errors import UsageError, require_positive
 from rowferry.functions.csv_text import csv_line
 from rowferry.functions.sql_text import DEFAULT_GUARD_MODE
 from rowferry.operators.columns import align, all_present, column, define, nulls_for_nan, primary_key, require_among
-from rowferry.operators.upsert import net_changes, plan_columns
+from rowferry.operators.upsert import Order, net_changes, plan_columns
 from rowferry.reporting import DEFAULT_CHUNK_SIZE
 from rowferry.sources.dialects import Dialect, catalog_field, literal
 from rowferry.sources.endpoint import Endpoint
@@ -141,7 +141,7 @@ class DatabaseTable:
         self,
         changes: DataFrame,
         keys: Sequence[str],
-        order_by: Sequence[str],
+        order_by: Order,
         update_columns: Sequence[str] | None = None,
     ) -> Sent:
         """Upsert inside the database, with the result of `rowferry.operators.upsert.upsert`.
@@ -192,15 +192,16 @@ class DatabaseTable:
     def _ranges(self, key: str, where: str, params: Sequence[Any]) -> list[tuple[str, Sequence[Any]]]:
         """Conditions, with the values they bind, of which every row meets exactly one."""
         key, count = self.dialect.quote(key), self.database.endpoint.max_connections
-        tiles = (
-            f"SELECT {key} AS range_key, ntile({count}) OVER (ORDER BY {key}) AS range_no"
-            f" FROM {self.quoted_name} WHERE ({where}) AND {key} IS NOT NULL"
-        )
-        found = self.database.ask(f"SELECT max(range_key) FROM ({tiles}) tiles GROUP BY range_no ORDER BY range_no", params)
-        ends = [end for (end,) in found[:-1]]
+        first, second = self.dialect.marks(2, after=len(params))
+        keyed = f"FROM {self.quoted_name} WHERE ({where}) AND {key} IS NOT NULL"
+        ((total,),) = self.database.ask(f"SELECT count(*) {keyed}", params)
+        last_of_range = f"ORDER BY {key} {self.dialect.one_row_after.format(skipped=total // count)}"
+        ends: list[Any] = []
+        for _ in range(count - 1):
+            beyond = f"AND {key} > {first}" if ends else ""
+            ends += [end for (end,) in self.database.ask(f"SELECT {key} {keyed} {beyond} {last_of_range}", [*params, *ends[-1:]])]
         if not ends:
             return [("1 = 1", ())]
-        first, second = self.dialect.marks(2, after=len(params))
         return [
             (f"{key} IS NULL OR {key} <= {first}", ends[:1]),
             *((f"{key} > {first} AND {key} <= {second}", pair) for pair in pairwise(ends)),

@@ -18,6 +18,7 @@ from rowferry.sources.table import Table
 from rowferry.storage import NO_SUCCESS_MARKER, unique_name
 
 _UNKNOWN_DAY = "unknown"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def day_label(day: Column) -> Column:
@@ -60,13 +61,14 @@ def _day_of(export: Table, path: str) -> str:
 
 def _write_days(export: Table, rows: DataFrame, day: Column) -> list[str]:
     folder, publication = export.folder, unique_name("publication")
-    labelled = rows.withColumn("_day", day_label(day))
+    labelled = rows.withColumn("_day", day.cast("date"))
     # Rebalancing merges small days into one task and splits a day that holds much of the table over many.
     writer = labelled.hint("rebalance", "_day").write.options(**NO_SUCCESS_MARKER)
     writer.partitionBy("_day").parquet(folder.path(publication))
 
     def close(partition: str) -> str:
-        name = "/".join([publication, export.name, *partition.removeprefix("_day=").rsplit("-", 2)])
+        label = partition.removeprefix("_day=").replace(_NULL_PARTITION, _UNKNOWN_DAY)
+        name = "/".join([publication, export.name, *label.rsplit("-", 2)])
         folder.rename(f"{publication}/{partition}", name)
         folder.write_text(f"{name}/{SUCCESS_MARKER}", "")
         return folder.path(name)

@@ -61,6 +61,7 @@ class Dialect:
     quote_mark: str = '"'
     begin: str | None = "BEGIN"
     one_row_source: str = ""
+    one_row_after: str = "LIMIT 1 OFFSET {skipped}"
     types: Mapping[str, str] = field(default_factory=dict)
     argument_names: Mapping[str, str] = field(default_factory=dict)
     file_reader_arguments: Mapping[str, object] = field(default_factory=dict)
@@ -254,6 +255,7 @@ ORACLE = register_dialect(
         passing_errors=r"^\w+: ORA-(00060|03113|03114|12170|12541)\b",
         begin=None,
         one_row_source=" FROM dual",
+        one_row_after="OFFSET {skipped} ROWS FETCH NEXT 1 ROW ONLY",
         types={"bigint": "NUMBER(19)", "string": "VARCHAR2(4000)", "double": "BINARY_DOUBLE"},
         argument_names={**_SERVER_ARGUMENTS, "database": "service_name"},
         use_schema="ALTER SESSION SET CURRENT_SCHEMA = {schema}",

@@ -24,7 +24,9 @@ from pyspark.sql.types import StructType
 from rowferry.errors import UsageError
 from rowferry.functions.sql_text import DEFAULT_GUARD_MODE
 from rowferry.operators.columns import all_present, define, enforce
-from rowferry.operators.upsert import plan_columns, upsert
+from rowferry.operators.skew import is_small
+from rowferry.operators.upsert import Order, plan_columns, upsert
+from rowferry.session import run_together
 from rowferry.storage import NO_SUCCESS_MARKER, Folder, decoded_path, literal_path, unique_name
 from rowferry.workspace import measured_write
 
@@ -106,9 +108,11 @@ class Table:
             return self._write(rows, keep=())
 
     def rewrite(self, select: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> int:
-        """Pass through `change` only the files that hold a row that `select` keeps; return how many rows it kept."""
+        """Pass through `change` the files that hold a row that `select` keeps, and return how many rows it kept."""
         with self.transaction():
             current = self.read()
+            if self._has_few_files(current):
+                return run_together(self.spark, select(current).count, lambda: self.replace(change(current)))[0]
             located = select(current.withColumn("_file", F.col("_metadata.file_path")))
             # One row per file: no more than the listing that Spark already holds to plan the scan.
             hits = {decoded_path(uri): rows for uri, rows in located.groupBy("_file").count().collect()}
@@ -118,25 +122,30 @@ class Table:
 
     def merge(self, changes: DataFrame, keys: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """`rewrite` the files that hold a key of `changes`."""
-        wanted = changes.select(*keys).where(all_present(keys)).distinct()
+        keyed = all_present(keys)
         with self.transaction():
             current = self.read()
-            if len(current.inputFiles()) <= self.spark.sparkContext.defaultParallelism:
-                # One wave of tasks rewrites them all in the time it would take to search them.
+            if self._has_few_files(current):
                 self.replace(change(current))
             else:
-                self.rewrite(lambda rows: rows.where(all_present(keys)).join(wanted, list(keys), "left_semi"), change)
+                wanted = changes.select(*keys).where(keyed).distinct()
+                self.rewrite(lambda rows: rows.where(keyed).join(wanted, list(keys), "left_semi"), change)
 
     def upsert(
         self,
         changes: DataFrame,
         keys: Sequence[str],
-        order_by: Sequence[str],
+        order_by: Order,
         update_columns: Sequence[str] | None = None,
+        version: str | None = None,
     ) -> None:
         """Apply `rowferry.operators.upsert.upsert` in one step."""
         plan_columns(self.schema.names, changes.columns, keys, order_by, update_columns)
-        self.merge(changes, keys, lambda rows: upsert(rows, changes, keys, order_by, update_columns))
+        self.merge(changes, keys, lambda rows: upsert(rows, changes, keys, order_by, update_columns, version))
+
+    def _has_few_files(self, rows: DataFrame) -> bool:
+        """Whether rewriting all the files takes no longer than finding out which of them need it."""
+        return is_small(rows) or len(rows.inputFiles()) <= self.spark.sparkContext.defaultParallelism
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         if not paths:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.jobs.file_loads import refused_records, valid_records
+from rowferry.operators.skew import spread
 from rowferry.session import run_together
 from rowferry.sources.csv_objects import CsvOptions, typed_records
 from rowferry.sources.table import Table
 from rowferry.storage import literal_path
-from rowferry.streaming.runner import Batch, Follower
+from rowferry.streaming.runner import Batch, Follower, cached
 
 LEDGER_COLUMNS = "path string, readable boolean, rows_loaded bigint, rows_rejected bigint, total double"
 
@@ -31,23 +32,25 @@ def load_landed_files(
     The ledger has a file's loaded and rejected rows and the `total` of the loaded `amount`. It is published last,
     so it never lists rows that are not staged, and a restart completes whichever table a stop left behind.
     """
-    is_record, sound = F.col("record_no").isNotNull(), F.col("reason").isNull()
 
     def handle(batch: Batch) -> None:
-        records = typed_records(batch.rows, staging.schema).persist()
-        entries = records.groupBy("path").agg(
-            F.bool_or(is_record | sound).alias("readable"),
-            F.count_if(is_record & sound).alias("rows_loaded"),
-            F.count_if(is_record & ~sound).alias("rows_rejected"),
-            F.coalesce(F.sum(F.when(is_record & sound, F.col("row")[amount])), F.lit(0.0)).alias("total"),
-        )
-        outputs = ((staging, valid_records(records).select("row.*")), (quarantine, refused_records(records)), (ledger, entries))
-        try:
-            with ledger.transaction():
-                run_together(
-                    ledger.spark, *(partial(batch.apply_once, table, partial(table.append, rows)) for table, rows in outputs)
-                )
-        finally:
-            records.unpersist()
+        with cached(typed_records(spread(batch.rows, "path"), staging.schema)) as records, ledger.transaction():
+            additions = (
+                (staging, valid_records(records).select("row.*")),
+                (quarantine, refused_records(records)),
+                (ledger, _ledger_entries(records, amount)),
+            )
+            steps = (partial(batch.apply_once, table, partial(table.append, rows)) for table, rows in additions)
+            run_together(ledger.spark, *steps)
 
     return follower.start(objects, handle)
+
+
+def _ledger_entries(records: DataFrame, amount: str) -> DataFrame:
+    is_record, sound = F.col("record_no").isNotNull(), F.col("reason").isNull()
+    return records.groupBy("path").agg(
+        F.bool_or(is_record | sound).alias("readable"),
+        F.count_if(is_record & sound).alias("rows_loaded"),
+        F.count_if(is_record & ~sound).alias("rows_rejected"),
+        F.coalesce(F.sum(F.when(is_record & sound, F.col("row")[amount])), F.lit(0.0)).alias("total"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowferry.operators.progress import run_status
 from rowferry.operators.skew import lookup
 from rowferry.sources.table import Table
-from rowferry.streaming.runner import Batch, Follower
+from rowferry.streaming.runner import Batch, Follower, cached
 
 STALL_SECONDS = 300
 STATUS_COLUMNS = (
@@ -32,8 +32,9 @@ def monitor_loads(
         status.merge(runs, ["run_id"], lambda rows: rows.join(runs, "run_id", "left_anti").unionByName(current))
 
     def handle(batch: Batch) -> None:
-        batch.apply_once(history, partial(history.append, batch.rows))
-        batch.apply_once(status, partial(refresh, batch.rows))
+        with cached(batch.rows) as news:
+            batch.apply_once(history, partial(history.append, news))
+            batch.apply_once(status, partial(refresh, news))
 
     lines = log.select("run_id", "chunk_no", "chunk_rows", "logged_at")
     return follower.start(lines.dropDuplicates(["run_id", "chunk_no"]), handle)

@@ -17,6 +17,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -41,6 +42,9 @@ class Batch:
             if table.properties.get(marker, -1) < self.number:
                 change()
                 table.record(**{marker: self.number})
+            else:
+                # The stream's state still has to see the rows, or it would not recognise their repeats.
+                self.rows.write.format("noop").mode("append").save()
 
 
 @dataclass(frozen=True)
@@ -52,19 +56,23 @@ class Follower:
 
     def start(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
         def on_batch(rows: DataFrame, number: int) -> None:
-            rows.persist()
-            try:
-                # Counting takes every partition through the stateful operators, which a skipped batch needs too.
-                if rows.count():
-                    handle(Batch(rows, number, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")))
-            finally:
-                rows.unpersist()
+            handle(Batch(rows, number, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")))
 
         writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.checkpoint)
         with _state_on_disk(stream.sparkSession):
             return (writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)).start()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows at hand while several tables are fed from them."""
+    rows.persist().count()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so those the user has not made are only lent to it."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.columns import all_present
-from rowferry.operators.upsert import last_per_key, plan_columns, upsert
+from rowferry.operators.upsert import plan_columns
 from rowferry.session import run_together
 from rowferry.sources.table import Table
 from rowferry.streaming.runner import Batch, Follower
@@ -34,18 +34,9 @@ def upsert_latest(
     keyed = all_present(keys)
 
     def handle(batch: Batch) -> None:
-        net = last_per_key(batch.rows.where(keyed), keys, [version])
-
-        def merged(rows: DataFrame) -> DataFrame:
-            stored = rows.where(F.col(version).isNotNull()).select(*keys, F.col(version).alias("_stored"))
-            is_newer = F.col("_stored").isNull() | (F.col("_stored") < F.col(version))
-            return upsert(rows, net.join(stored, list(keys), "left").where(is_newer).drop("_stored"), keys, [version])
-
-        run_together(
-            target.spark,
-            partial(batch.apply_once, target, partial(target.merge, net, keys, merged)),
-            partial(batch.apply_once, quarantine, partial(quarantine.append, batch.rows.where(~keyed))),
-        )
+        merge = partial(target.upsert, batch.rows.where(keyed), keys, [version], version=version)
+        reject = partial(quarantine.append, batch.rows.where(~keyed))
+        run_together(target.spark, partial(batch.apply_once, target, merge), partial(batch.apply_once, quarantine, reject))
 
     return follower.start(stream, handle)
 

@@ -35,20 +35,26 @@ def staging_folder(spark: SparkSession) -> AbstractContextManager[str]:
 
 def measured_write(rows: DataFrame, write: Callable[[DataFrame], None], **figures: Column) -> dict[str, Any]:
     """Run `write` and return the row count, as `rows`, and further aggregates gathered in the same pass."""
-    observation = Observation()
-    named = [figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items()]
-    write(rows.observe(observation, *named))
+    observed, observation = _observe(rows, figures)
+    write(observed)
     return observation.get
 
 
-def materialise_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialise`, and also return the figures of `measured_write`."""
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, cutting its lineage, and return a scan of the result."""
     spark = rows.sparkSession
     path = new_path(spark, "step")
-    found = measured_write(rows, lambda frame: frame.write.options(**NO_SUCCESS_MARKER).parquet(path), **figures)
-    return spark.read.schema(rows.schema).parquet(literal_path(path)), found
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, cutting its lineage, and return a scan of the result."""
-    return materialise_measured(rows)[0]
+def materialise_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialise`, and also return the figures of `measured_write`."""
+    observed, observation = _observe(rows, figures)
+    return materialise(observed), observation.get
+
+
+def _observe(rows: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = [figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items()]
+    return rows.observe(observation, *named), observation
