@@ -64,7 +64,9 @@ class Commands:
         """Load a CSV file, or a folder of them, into a table."""
         args = self.args
         options = CsvOptions(args.encoding, args.delimiter, args.null_marker, args.column_name)
-        files, target = read_folder(self.spark, args.files, suffix=".csv"), self._open(args.connection).table(args.table)
+        files, target = read_folder(
+            self.spark, args.files, suffix=".csv"
+        ), self._open(args.connection).table(args.table)
         limits = {"max_rejected": args.max_rejected, "chunk_size": args.chunk_size}
         print(load_csv(files, target, self._quarantine(), options, args.upsert_key, args.truncate, **limits))
 
@@ -74,7 +76,11 @@ class Commands:
         if not isinstance(lake, TableFolder):
             raise UsageError(f"{args.source} is a database, not a lake")
         files = read_folder(self.spark, lake.root, args.prefix, ".jsonl")
-        print(load_json_lines(files, self._open(args.target).table(args.table), self._quarantine(), args.key, args.path_column))
+        print(
+            load_json_lines(
+                files, self._open(args.target).table(args.table), self._quarantine(), args.key, args.path_column
+            )
+        )
 
     def copy(self) -> None:
         """Copy a table: as a verified replacement, or else in bulk, resumably or only what changed."""
@@ -85,7 +91,11 @@ class Commands:
         elif args.resume_by:
             print(copy_resumably(cleaning.apply(source), _parquet_table(target), args.resume_by, args.chunk_size))
         elif args.bulk:
-            print((copy_through_stage if isinstance(target, Table) else copy_into_database)(cleaning.apply(source), target))
+            print(
+                (
+                    copy_through_stage if isinstance(target, Table) else copy_into_database
+                )(cleaning.apply(source), target)
+            )
         else:
             print(copy_table(source, target, cleaning, self._quarantine(), args.chunk_size))
 
@@ -99,10 +109,14 @@ class Commands:
         """List the rows in which a copy differs from its source, or repair the copy."""
         args, (source, target) = self.args, self._source_and_target()
         if args.repair:
-            self._deliver(repair(source, _parquet_table(target), self._quarantine(), args.key).where("action != 'kept'"))
+            self._deliver(
+                repair(source, _parquet_table(target), self._quarantine(), args.key).where("action != 'kept'")
+            )
         else:
             differing = compare_rows(source, target.read(), args.key).where("verdict != 'equal'")
-            self._deliver(differing.select(*args.key, "verdict", F.array_join("changed_columns", ",").alias("changed_columns")))
+            self._deliver(
+                differing.select(*args.key, "verdict", F.array_join("changed_columns", ",").alias("changed_columns"))
+            )
 
     def ping(self) -> None:
         """Check that a connection answers."""
@@ -115,7 +129,7 @@ class Commands:
     def validate(self) -> int:
         """Check every configured connection, as a gate before a rollout."""
         gate = self._configured().validate()
-        print(f"{gate.verdict}: {gate.valid_connections} of {gate.connections} connection(s) valid. {gate.problems}".strip())
+        print(f"{gate.verdict}: {gate.valid_connections} of {gate.connections} connection(s) valid.", gate.problems)
         return gate.exit_code
 
     def run(self) -> None:

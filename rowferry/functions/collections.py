@@ -5,16 +5,23 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PAIRS = "array<struct<name: string, value: string>>"
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row, however often `use` refers to it inside a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def computed_once(value: Column) -> Column:
+    """`value` as a new column that later filters read, where the optimiser would copy the expression into them."""
+    return F.explode(F.array(value))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, as an array in the order given."""
-    flagged = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
-    return F.array_compact(flagged.cast("array<string>"))
+    flagged = F.array(F.lit(""), *(F.when(condition, name).otherwise("") for name, condition in conditions.items()))
+    return F.array_remove(flagged, "")
 
 
 def first_name_where(conditions: Mapping[str, Column]) -> Column:
@@ -40,9 +47,14 @@ def pairs_to_map(pairs: Column) -> Column:
     """The pairs as a map, never null. Pairs with a null name or value are ignored."""
 
     def latest_of_each(complete: Column) -> Column:
-        names = complete["name"]
-        is_last = F.filter(complete, lambda pair, at: last_index(names, pair["name"]) == at)
-        return F.when(F.array_size(F.array_distinct(names)) == F.array_size(complete), complete).otherwise(is_last)
+        names, size = complete["name"], F.array_size(complete)
+        lasts = bind(
+            F.reverse(names),
+            lambda backwards: F.filter(
+                complete, lambda pair, at: F.array_position(backwards, pair["name"]) + at == size
+            ),
+        )
+        return F.when(F.array_size(F.array_distinct(names)) == size, complete).otherwise(lasts)
 
     given = F.filter(pairs, lambda pair: pair["name"].isNotNull() & pair["value"].isNotNull())
     return F.map_from_entries(bind(F.coalesce(given, F.array()), latest_of_each))

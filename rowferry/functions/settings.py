@@ -85,14 +85,18 @@ def merge_settings(lower: Column, higher: Column) -> Column:
         return new["path"].startswith(old) | (old.startswith(new["path"]) & (new["kind"] != "object"))
 
     def laid_over(top: Column) -> Column:
-        showing = F.filter(F.coalesce(lower, F.array()), lambda old: ~F.exists(top, lambda new: replaces(new, old["path"])))
+        showing = F.filter(
+            F.coalesce(lower, F.array()), lambda old: ~F.exists(top, lambda new: replaces(new, old["path"]))
+        )
         return F.concat(showing, top)
 
     return bind(F.coalesce(higher, F.array()), laid_over)
 
 
 def text_setting(path: Column, value: Column, layer: str) -> Column:
-    return F.struct(path.alias("path"), F.lit("string").alias("kind"), value.alias("value"), F.lit(layer).alias("layer"))
+    return F.struct(
+        path.alias("path"), F.lit("string").alias("kind"), value.alias("value"), F.lit(layer).alias("layer")
+    )
 
 
 def json_pointer(path: Column) -> Column:

@@ -36,7 +36,9 @@ def copy_through_stage(
             lambda frame: frame.write.options(**dialect, compression="gzip", maxRecordsPerFile=chunk_size).csv(files),
             collisions=F.sum(marker_collisions([column(name) for name in text_columns(rows)], null_marker)),
         )
-        loaded = target.append(target.spark.read.schema(schema).options(**dialect, mode="FAILFAST").csv(literal_path(files)))
+        loaded = target.append(
+            target.spark.read.schema(schema).options(**dialect, mode="FAILFAST").csv(literal_path(files))
+        )
         verify_equal("rows read from the stage", staged["rows"], loaded)
     return timer.finish(loaded, marker_collisions=staged["collisions"] or 0)
 

@@ -117,11 +117,14 @@ def copy_resumably(
     return timer.finish(target.properties.get("rows_committed", 0) - already, resumed_from=already)
 
 
-def copy_changes(source: DataFrame, target: Table, keys: Sequence[str], changed_at: str, set_once: Sequence[str] = ()) -> DataFrame:
-    """Upsert the rows of a source, unique on `keys`, changed at or after the target's high-water mark, and return those rows.
+def copy_changes(
+    source: DataFrame, target: Table, keys: Sequence[str], changed_at: str, set_once: Sequence[str] = ()
+) -> DataFrame:
+    """Upsert the source rows changed at or after the target's high-water mark, and return those rows.
 
-    Rows of the mark's own instant are copied again, as some may not have arrived. The mark is the target's latest
-    `changed_at`, so it moves exactly when the rows are published. `set_once` columns are written on insert only.
+    The source is unique on `keys`. Rows of the mark's own instant are copied again, as some may not have arrived.
+    The mark is the target's latest `changed_at`, so it moves exactly when the rows are published. `set_once`
+    columns are written on insert only.
     """
     with target.transaction():
         mark = target.read().agg(F.max(changed_at).cast("string")).first()[0]
@@ -188,7 +191,9 @@ def repair(
         .otherwise("updated")
     )
     with target.transaction():
-        compared = compare_rows(source, target.read(), keys, tolerances).select("*", "source.*").withColumn("action", decision)
+        compared = compare_rows(
+            source, target.read(), keys, tolerances
+        ).select("*", "source.*").withColumn("action", decision)
         new_values = F.when(action.isin("inserted", "updated"), F.col("source")).alias("new")
         counts = {name: F.count_if(action == name) for name in ("inserted", "updated", "deleted")}
         (plan, figures), rejected = run_together(
@@ -196,7 +201,9 @@ def repair(
         )
         written, deleted = plan.where(F.col("new").isNotNull()).select(*keys, "new.*"), plan.where(action == "deleted")
         target.merge(
-            plan.where(action.isin(*counts)), keys, lambda rows: upsert(rows.join(deleted, keys, "left_anti"), written, keys, ONE_PER_KEY)
+            plan.where(action.isin(*counts)), keys, lambda rows: upsert(
+                rows.join(deleted, keys, "left_anti"), written, keys, ONE_PER_KEY
+            )
         )
         repaired = target.read().join(plan.where(action == "rejected"), keys, "left_anti")
         differing = compare_rows(accepted, repaired, keys, tolerances).where(verdict != "equal")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from rowferry.errors import LoadError, UsageError
 from rowferry.jobs.loading import as_one_unit
 from rowferry.operators.columns import all_present, default_of, primary_key, require_keys
-from rowferry.operators.skew import lookup, spread
+from rowferry.operators.skew import lookup
 from rowferry.operators.upsert import ONE_PER_KEY, absent_rows, last_per_key
 from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer
 from rowferry.session import run_together
@@ -52,13 +52,15 @@ def load_csv(
     if upsert_keys:
         require_keys(upsert_keys, schema.names)
     records, figures = materialise_measured(
-        typed_records(options.fill(spread(objects, "path")), schema),
+        typed_records(options.fill(objects), schema),
         invalid=F.count("reason"),
         valid=F.count_if(F.col("record_no").isNotNull() & F.col("reason").isNull()),
     )
     rejected = refused_records(records)
     if max_rejected is not None and figures["invalid"] > max_rejected:
-        raise LoadError(f"{quarantine.replace(rejected)} record(s) or file(s) were refused; see {quarantine.folder.uri}")
+        raise LoadError(
+            f"{quarantine.replace(rejected)} record(s) or file(s) were refused; see {quarantine.folder.uri}"
+        )
 
     valid = valid_records(records).select(*_ordered("row.*", "record_no", path_column), F.col("given").alias("_given"))
     with as_one_unit(target):
@@ -90,7 +92,7 @@ def load_staged_files(objects: DataFrame, targets: Mapping[str, Table], quaranti
     if not targets or set(targets) - set(ERROR_POLICIES):
         raise UsageError(f"give a target for at least one of the policies {', '.join(ERROR_POLICIES)}")
     schema = next(iter(targets.values())).schema
-    records = materialise(typed_records(gunzip(CsvOptions().fill(spread(objects, "path"))), schema, exact_width=True))
+    records = materialise(typed_records(gunzip(objects), schema, exact_width=True))
     is_record, refused, bad = F.col("record_no").isNotNull(), F.col("reason").isNotNull(), F.col("bad_records")
     files = records.groupBy("path").agg(
         F.count_if(is_record).alias("records"),
@@ -126,7 +128,7 @@ def load_json_lines(
     timer, schema = LoadTimer(target.name, "upsert"), _without(target.schema, path_column)
     require_keys(keys, schema.names)
     reason = F.col("reason")
-    parsed = read_lines(CsvOptions().fill(spread(objects, "path")), schema)
+    parsed = read_lines(objects, schema)
     lines, figures = materialise_measured(parsed.withColumn("line", F.when(reason.isNotNull(), F.col("line"))))
     valid = lines.where(reason.isNull()).select(*_ordered("row.*", "line_no", path_column))
     refused = lines.where(reason.isNotNull()).select("path", "line_no", "line", "reason")

@@ -17,7 +17,9 @@ def copy_objects(objects: DataFrame, root: str, overwrite: bool = True) -> DataF
     timer, digest = LoadTimer(root, "object-copy"), F.sha2("content", 256)
     written = write_objects(spread(objects, "path"), root, overwrite)
     copies = read_objects(spread(objects.select("path", digest.alias("expected")), "path"), root)
-    measured = copies.select("path", F.length("content").cast("bigint").alias("size"), digest.alias("sha256"), "expected")
+    measured = copies.select(
+        "path", F.length("content").cast("bigint").alias("size"), digest.alias("sha256"), "expected"
+    )
     measured, figures = materialise_measured(measured, intact=F.count_if(F.col("sha256") == F.col("expected")))
     verify_equal(f"intact objects under {root}", written, figures["intact"])
     timer.finish(written)

@@ -73,7 +73,9 @@ def upsert_feed(
     accepted, reject = set_aside(changes, broken_constraint(schema, changes.columns), quarantine)
     with as_one_unit(target):
         sent, applied, rejected = run_together(
-            changes.sparkSession, lambda: target.upsert(accepted, keys, order_by, update_columns), accepted.count, reject
+            changes.sparkSession, lambda: target.upsert(
+                accepted, keys, order_by, update_columns
+            ), accepted.count, reject
         )
     return timer.finish(applied, sent and sent.chunks, rejected=rejected)
 

@@ -16,7 +16,12 @@ from rowferry.workspace import materialise
 
 
 def load_chunk_by_chunk(
-    rows: DataFrame, target: Table, outcomes: Table, columns: Sequence[str], key: str, chunk_size: int = DEFAULT_CHUNK_SIZE
+    rows: DataFrame,
+    target: Table,
+    outcomes: Table,
+    columns: Sequence[str],
+    key: str,
+    chunk_size: int = DEFAULT_CHUNK_SIZE,
 ) -> LoadReport:
     """Write of each load the chunks ahead of its first bad row, tagged by load and chunk.
 
@@ -24,7 +29,9 @@ def load_chunk_by_chunk(
     chunks, and the `failed_row_no` with its `reason`.
     """
     timer = LoadTimer(target.name, "insert", chunk_size)
-    numbered = materialise(with_running_totals(check_rows(rows, columns), "row_no", {"position": F.lit(1)}, ["load_id"]))
+    numbered = materialise(
+        with_running_totals(check_rows(rows, columns), "row_no", {"position": F.lit(1)}, ["load_id"])
+    )
     committed = F.coalesce((batch_of(F.col("failure.position"), chunk_size) - 1) * chunk_size, "rows_offered")
     with outcomes.transaction():
         outcomes.replace(
@@ -39,11 +46,15 @@ def load_chunk_by_chunk(
         )
         limited = lookup(numbered, outcomes.read().select("load_id", "rows_committed"), ["load_id"], "row_no")
         chunk_no = batch_of(F.col("position"), chunk_size).alias("chunk_no")
-        written = target.append(limited.where("position <= rows_committed").select("load_id", chunk_no, "row_no", *columns))
+        written = target.append(
+            limited.where("position <= rows_committed").select("load_id", chunk_no, "row_no", *columns)
+        )
     return timer.finish(written)
 
 
-def load_whole_or_not_at_all(rows: DataFrame, target: Table, refusals: Table, columns: Sequence[str], key: str) -> LoadReport:
+def load_whole_or_not_at_all(
+    rows: DataFrame, target: Table, refusals: Table, columns: Sequence[str], key: str
+) -> LoadReport:
     """Publish in one step the loads without a bad row, and list the others in `refusals` with their first fault."""
     timer, checked = LoadTimer(target.name, "insert"), check_rows(rows, columns)
     failed = first_failures(checked, key).where(F.col("failure").isNotNull())

@@ -21,7 +21,7 @@ from rowferry.session import isolated_session
 from rowferry.sources.connections import Store
 from rowferry.sources.database import Database
 from rowferry.sources.text_files import export_rows, read_export
-from rowferry.workspace import materialise
+from rowferry.workspace import materialise_measured
 
 type Params = Sequence[Any] | Mapping[str, Any]
 type Script = Sequence[tuple[str, Sequence[str]]]
@@ -143,7 +143,7 @@ def _evaluate(spark: SparkSession, *constants: Column) -> Row:
 
 def _guard(store: Store, sql: str, has_params: bool) -> None:
     suspicion = guard_reason(F.lit(sql), F.lit(has_params))
-    reason, action = _evaluate(store.spark, suspicion, guard_action(suspicion, F.lit(store.sql_guard)))
+    reason, action = _evaluate(store.spark, suspicion, guard_action(suspicion, F.lit(store.sql_guard).cast("string")))
     complaint = f"the statement seems to be built by string formatting ({reason}); bind its values as parameters"
     if action == "block":
         raise UsageError(complaint)

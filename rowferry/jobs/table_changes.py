@@ -19,7 +19,9 @@ from rowferry.sources.table import Table
 _COMMENT_OR_STRING = re.compile(r"""(--[^\n]*|/\*.*?\*/)|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""", re.DOTALL)
 # First words of statements that return rows.
 _QUERY_WORDS = ("select", "with", "values", "table", "from", "show", "describe", "desc", "explain")
-_WRITING = re.compile(r"\b(INSERT\s+(INTO|OVERWRITE)|DELETE\s+FROM|MERGE\s+(INTO|WITH)|UPDATE\s+\w+\s+SET)\b", re.IGNORECASE)
+_WRITING = re.compile(
+    r"\b(INSERT\s+(INTO|OVERWRITE)|DELETE\s+FROM|MERGE\s+(INTO|WITH)|UPDATE\s+\w+\s+SET)\b", re.IGNORECASE
+)
 _WHERE = r"(?:\bWHERE\b(?P<condition>.+?))?[\s;]*"
 _FORMS = {
     "insert": r"\s*INSERT\s+INTO\s+(?P<table>\w+)\s*(?P<columns>\(_+\))?\s*(?P<query>\b(?:VALUES|SELECT|WITH)\b.+)",

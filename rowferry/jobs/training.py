@@ -11,7 +11,9 @@ from rowferry.storage import Folder
 from rowferry.workspace import materialise_measured
 
 
-def train_and_score(kind: type[RecoveryModel | DurationModel], past: DataFrame, later: DataFrame, path: str) -> DataFrame:
+def train_and_score(
+    kind: type[RecoveryModel | DurationModel], past: DataFrame, later: DataFrame, path: str
+) -> DataFrame:
     """Fit a model to `past`, and return `later` with its predictions.
 
     The model is saved in the new folder `path`, beside `quality.json`, which tells how it did on `later`.

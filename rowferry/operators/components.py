@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.arrow import to_tuples
 from rowferry.operators.skew import lookup
 from rowferry.workspace import materialise, materialise_measured
 
@@ -58,9 +59,8 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node = parent[node]
         return node
 
-    for batch in batches:
-        for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
-            parent[root(right)] = root(left)
+    for left, right in to_tuples(batches):
+        parent[root(right)] = root(left)
     nodes = list(parent)
     columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
     yield pa.record_batch(columns, names=["node", "component"])

@@ -8,7 +8,7 @@ work is done where that row is read, without joins.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.collections import first_name_where, pairs_to_map
+from rowferry.functions.collections import PAIRS, first_name_where, pairs_to_map
 from rowferry.functions.connection_rules import POOL_DEFAULTS, RETRY_DEFAULTS
 from rowferry.functions.masking import hide_inline_secret
 from rowferry.functions.placeholders import count_unresolved, expand, placeholder_references
@@ -22,6 +22,8 @@ from rowferry.functions.settings import (
     text_setting,
 )
 
+DEPLOYMENT_COLUMNS = f"""deployment_id bigint, profile string, config_json string, overrides_json string,
+    env_vars {PAIRS}, secrets {PAIRS}"""
 VARIABLE_PREFIX = "DB_"
 TOP_LEVEL_SETTINGS = ("backend", "host", "port", "database", "schema", "user", "secret", "sql_guard")
 PLAIN_PATHS = (
@@ -73,16 +75,24 @@ def resolve_connections(deployments: DataFrame, with_code: bool = True) -> DataF
         lambda _, shared, own: merge_settings(shared, own),
     )
     opened = open_files(deployments).withColumns(
-        {"_defaults": merge_settings(file["defaults"], active["defaults"]), "variables": pairs_to_map(F.col("env_vars"))}
+        {
+            "_defaults": merge_settings(file["defaults"], active["defaults"]),
+            "variables": pairs_to_map(F.col("env_vars")),
+        }
     )
     settings = merge_settings(merge_settings(F.col("_defaults"), F.col("_entry")), _environment_layer())
+    loadable_entries = F.explode_outer(F.when(F.col("problem").isNull(), entries)).alias("connection_name", "_entry")
     if with_code:
-        opened = opened.withColumn("_code", parse_named_settings(F.col("overrides_json"), "code"))
         # Code leaves a top-level setting alone by passing null for it.
-        given = F.col("_code")[F.col("connection_name")]
-        settings = merge_settings(settings, F.filter(given, lambda one: (one["kind"] != "null") | one["path"].like("/%/%/")))
-    loadable_entries = F.explode_outer(F.when(F.col("problem").isNull(), entries)).alias("connection_name", "_entry")
-    return _with_own_variables(opened.select("*", loadable_entries)).select(
+        given = F.filter(
+            F.col("_code")[F.col("connection_name")], lambda one: (one["kind"] != "null") | one["path"].like("/%/%/")
+        )
+        opened = opened.withColumn("_code", parse_named_settings(F.col("overrides_json"), "code"))
+        connections = opened.select("*", loadable_entries).withColumn("_code", given)
+        settings = merge_settings(settings, F.col("_code"))
+    else:
+        connections = opened.select("*", loadable_entries)
+    return _with_own_variables(connections).select(
         *deployments.columns,
         "problem",
         "variables",
@@ -118,7 +128,9 @@ def list_connections(deployments: DataFrame) -> DataFrame:
     listed = resolved.withColumn("settings", expand_file_values(wanted, F.col("variables")))
     values = F.map_from_arrays("settings.path", "settings.value")
     shown = [F.coalesce(values[path], F.lit("")).alias(name) for path, name in paths.items()]
-    return listed.select("deployment_id", "connection_name", *shown).withColumn("secret", hide_inline_secret(F.col("secret")))
+    return listed.select("deployment_id", "connection_name", *shown).withColumn(
+        "secret", hide_inline_secret(F.col("secret"))
+    )
 
 
 def with_templates(deployments: DataFrame) -> DataFrame:
@@ -130,7 +142,9 @@ def with_templates(deployments: DataFrame) -> DataFrame:
     prepared = deployments.withColumn("templates", strings_containing(F.col("config_json"), "${")).withColumns(
         {"variables": pairs_to_map(F.col("env_vars")), "secrets": pairs_to_map(secrets)}
     )
-    missing = F.aggregate("templates", F.lit(0), lambda n, text: n + count_unresolved(text["value"], variables, secrets))
+    missing = F.aggregate(
+        "templates", F.lit(0), lambda n, text: n + count_unresolved(text["value"], variables, secrets)
+    )
     return prepared.withColumn("unresolvable", missing)
 
 

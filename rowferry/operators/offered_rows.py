@@ -29,7 +29,9 @@ def name_sequences(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     _require_columns(columns)
     valid = _width() == len(columns)
     values = [F.when(valid, F.get("positional_values", at)).alias(name) for at, name in enumerate(columns)]
-    return rows.where(~_is_mapping()).select("load_id", "row_no", _width().alias("width"), valid.alias("valid"), *values)
+    return rows.where(~_is_mapping()).select(
+        "load_id", "row_no", _width().alias("width"), valid.alias("valid"), *values
+    )
 
 
 def infer_columns(rows: DataFrame) -> DataFrame:
@@ -76,7 +78,9 @@ def check_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     _require_columns(columns)
     values = [
-        F.when(_is_mapping(), value_of(F.col("named_values"), name)).otherwise(F.get("positional_values", at)).alias(name)
+        F.when(
+            _is_mapping(), value_of(F.col("named_values"), name)
+        ).otherwise(F.get("positional_values", at)).alias(name)
         for at, name in enumerate(columns)
     ]
     misshapen = first_name_where(
@@ -102,7 +106,9 @@ def first_failures(checked: DataFrame, key: str, carry: Sequence[str] = ()) -> D
     kinds = checked.groupBy("load_id", "is_mapping", "fault").agg(
         F.count("*").alias("rows"), *(F.min_by(name, "row_no").alias(name) for name in ("row_no", *carry))
     )
-    mapping, sequence = (F.min(F.when(F.col("is_mapping") == form, failure(0, F.lit("mixed")))) for form in (True, False))
+    mapping, sequence = (
+        F.min(F.when(F.col("is_mapping") == form, failure(0, F.lit("mixed")))) for form in (True, False)
+    )
     mixed = F.when(mapping.isNotNull() & sequence.isNotNull(), F.greatest(mapping, sequence))
     faulty = F.min(F.when(F.col("fault").isNotNull(), failure(1, F.col("fault"))))
     return (

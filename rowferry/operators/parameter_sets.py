@@ -66,7 +66,9 @@ def deletions_per_set(
     )
     lowest = cutoffs.groupBy(*keys).agg(F.min_by(age, "_set").alias("_lowest_age"))
     exposed = lookup(target.where(keyed & F.col(time).isNotNull()), lowest, keys, row_id, "inner")
-    moments = exposed.select(*keys, F.least(-epoch_micros(F.col(time)), F.col("_lowest_age") + 1), F.lit(None), F.lit(1))
+    moments = exposed.select(
+        *keys, F.least(-epoch_micros(F.col(time)), F.col("_lowest_age") + 1), F.lit(None), F.lit(1)
+    )
     line = cutoffs.union(moments).groupBy(*keys, age).agg(F.min("_set").alias("_set"), F.sum("_rows").alias("_rows"))
     owned = with_preceding(line, "_age", {set_id: least_of(F.col("_set"))}, keys, MICROSECONDS)
     credited = owned.where(F.col(set_id).isNotNull()).select(set_id, "_rows")

@@ -49,7 +49,9 @@ def compare_sample(
 def compare_totals(source: DataFrame, target: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
     """Row counts and totals of both tables per group, null being a group, and whether they agree to the cent."""
     sides = {"source": source, "target": target}
-    both = DataFrame.unionByName(*(rows.select(*groups, amount, F.lit(side).alias("_side")) for side, rows in sides.items()))
+    both = DataFrame.unionByName(
+        *(rows.select(*groups, amount, F.lit(side).alias("_side")) for side, rows in sides.items())
+    )
     counts = [F.count_if(F.col("_side") == side).alias(f"{side}_rows") for side in sides]
     totals = [
         F.coalesce(money_total(F.when(F.col("_side") == side, F.col(amount))), F.lit(0.0)).alias(f"{side}_total")
@@ -101,7 +103,9 @@ def compare_tables(source: DataFrame, target: DataFrame) -> TableComparison:
     )
     # The hash skips nulls, so it is told where they stand.
     row_hash = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(20,0)")
-    source_rows, target_rows, imbalance = both.agg(F.count_if(sign > 0), F.count_if(sign < 0), F.sum(row_hash * sign)).first()
+    source_rows, target_rows, imbalance = both.agg(
+        F.count_if(sign > 0), F.count_if(sign < 0), F.sum(row_hash * sign)
+    ).first()
     if source_rows == target_rows and not imbalance:
         return TableComparison(source_rows, target_rows, 0)
     surplus = both.groupBy(*values).agg(F.abs(F.sum(sign)).alias("_surplus"))

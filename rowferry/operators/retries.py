@@ -53,7 +53,9 @@ def schedules(connections: DataFrame) -> DataFrame:
     growth_minus_one = F.when(growth > 1.001, F.pow(growth, grown) - 1).otherwise(F.expm1(grown * F.log(growth)))
     waited = initial * F.when(growth > 1, growth_minus_one / (growth - 1)).otherwise(grown) + cap * (retry_no - grown)
     return (
-        spans.withColumn("retry_no", F.explode(F.sequence("_span", F.least(F.col("_span") + _RETRIES_PER_SPAN - 1, most))))
+        spans.withColumn(
+            "retry_no", F.explode(F.sequence("_span", F.least(F.col("_span") + _RETRIES_PER_SPAN - 1, most)))
+        )
         .withColumns({"delay_seconds": _backoff(retry_no), "waited_seconds": waited})
         .where(~_over_limit(F.col("waited_seconds")))
         .select("connection_id", retry_no.cast("int"), "delay_seconds", "waited_seconds")

@@ -26,7 +26,9 @@ def redact_log(log: DataFrame, row_id: str, text: str, connections: DataFrame, d
     """Each distinct log row's `text` with its own deployment's secrets masked, and whether that `redacted` any."""
     joined = _with_secrets(log, row_id, text, connections, deployments)
     masked = joined.withColumn("_masked", mask_secrets(F.col(text), F.col("_secrets")))
-    return masked.select(row_id, F.col("_masked").alias(text), (~F.col(text).eqNullSafe(F.col("_masked"))).alias("redacted"))
+    return masked.select(
+        row_id, F.col("_masked").alias(text), (~F.col(text).eqNullSafe(F.col("_masked"))).alias("redacted")
+    )
 
 
 def statement_snippets(

@@ -6,10 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.collections import computed_once
+
 # A key is hot for a join from this share of the rows on, so at most 1,000 keys are.
 _HOT_SHARE = 0.001
 # Salts are hashed to partitions, so it takes many per partition to fill them evenly.
 _SALTS_PER_PARTITION = 32
+_ITEMS_PER_SLICE = 5000
+_LARGEST_VALUE_BYTES = 2**31
+# Spark stands in for a size that it does not know with the largest number it has, scaled by later projections.
+_UNKNOWN_BYTES = 2**55
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,14 +28,37 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share an input that is too small to give every core a split, ahead of costly row-level work.
+def spread(rows: DataFrame, *keys: str, split_bytes: int | None = None) -> DataFrame:
+    """Share out an input that is too small to give every core a split, ahead of costly row-level work.
 
-    Large inputs are returned as they are, without a shuffle.
+    An input that is known to be larger is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    fills_all_cores = estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes()
-    return rows if fills_all_cores else rows.repartition(cores, *keys)
+    cores, settings, size = rows.sparkSession.sparkContext.defaultParallelism, _sql_settings(
+        rows
+    ), estimated_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return rows.repartition(max(cores, settings.numShufflePartitions()), *keys)
+    return rows if size >= cores * (
+        split_bytes or settings.filesMaxPartitionBytes()
+    ) else rows.repartition(cores, *keys)
+
+
+def explode_evenly(rows: DataFrame, items: Column, identity: str, kept: Sequence[Column | str]) -> DataFrame:
+    """The `kept` columns with each of a row's `items` as `item` and its `item_no` from 1; nulls if there are none.
+
+    The items are shared out in slices first, so one row that holds much of the input, such as a very large file,
+    does not leave all the work on them to one task.
+    """
+    start, whole = F.col("_start"), F.col("_items")
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size(whole), F.lit(1)), F.lit(_ITEMS_PER_SLICE))
+    slices = F.transform(
+        starts, lambda at: F.struct(at.alias("_start"), F.slice(whole, at, _ITEMS_PER_SLICE).alias("_slice"))
+    )
+    sliced = rows.select(*kept, computed_once(items).alias("_items")).select("*", F.inline(slices)).drop("_items")
+    exploded = spread(sliced, identity, "_start", split_bytes=_LARGEST_VALUE_BYTES).select(
+        "*", F.posexplode_outer("_slice").alias("_offset", "item")
+    )
+    return exploded.withColumn("item_no", (start + F.col("_offset")).cast("bigint")).drop("_start", "_slice", "_offset")
 
 
 def frequent_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
@@ -61,7 +90,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     all_salts = _SALTS_PER_PARTITION * _sql_settings(rows).numShufflePartitions()
-    hot = {key.key_value: math.ceil(key.share * all_salts) for key in frequent_keys(rows, key_hash, _HOT_SHARE).collect()}
+    hot = {
+        key.key_value: math.ceil(key.share * all_salts) for key in frequent_keys(rows, key_hash, _HOT_SHARE).collect()
+    }
     if not hot:
         return rows.join(table, list(keys), how)
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from rowferry.functions.collections import computed_once
 from rowferry.functions.connection_rules import canonical_backend
 from rowferry.workspace import materialise
 
@@ -35,7 +36,7 @@ def classify(errors: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PE
     )
     for number, page in enumerate(_pages(rules, rules_per_pass)):
         judged = (materialise(judged) if number else judged).withColumn(
-            "_verdict", F.coalesce("_verdict", _first_match(page))
+            "_verdict", computed_once(F.coalesce("_verdict", _first_match(page)))
         )
     verdict = F.col("_verdict")
     return judged.withColumns(

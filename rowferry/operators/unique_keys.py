@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from rowferry.arrow import to_tuples
 from rowferry.operators.columns import all_present, default_of
 from rowferry.operators.components import EDGES_PER_TASK, connected_components
 from rowferry.operators.parameter_sets import update_many
@@ -101,9 +102,11 @@ def _first_come(claims: DataFrame, claims_per_task: int) -> DataFrame:
             last = _settle(contested.coalesce(1).sortWithinPartitions("turn"))
             return reduce(DataFrame.union, winners, last.where("won").select("turn"))
 
-        links = contested.select("turn", F.explode(F.array("key_opens", "alternate_opens"))).toDF("left", "right")
-        tangles = materialise(connected_components(links, claims_per_task)).toDF("turn", "tangle")
-        ranged = contested.join(tangles, "turn").repartitionByRange(tasks, "tangle", "turn")
+        if "tangle" not in contested.columns:
+            links = contested.select("turn", F.explode(F.array("key_opens", "alternate_opens"))).toDF("left", "right")
+            tangles = connected_components(links, claims_per_task).toDF("turn", "tangle")
+            contested = materialise(contested.join(tangles, "turn"))
+        ranged = contested.repartitionByRange(tasks, "tangle", "turn")
         settled = materialise(_settle(ranged.sortWithinPartitions("tangle", "turn")))
         won, claims = settled.where("won"), settled.where(F.col("won").isNull()).drop("won")
         winners.append(won.select("turn"))
@@ -122,21 +125,26 @@ def _with_rivals(claims: DataFrame) -> DataFrame:
 
 def _settle(ordered: DataFrame) -> DataFrame:
     """Decide each partition's claims in order. `won` is null where that hangs on a claim in another partition."""
-    names = ["turn", "key", "alternate"]
+    names = ordered.drop("key_opens", "alternate_opens", "contested").columns
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Whether a key is taken; None or absent where this partition cannot know.
-        taken: dict[tuple, bool | None] = {}
+        # Whether each key and alternate is taken; None or absent where this partition cannot know.
+        keys: dict[object, bool | None] = {}
+        alternates: dict[object, bool | None] = {}
         for batch in batches:
             outcomes = []
-            for claim in batch.to_pylist():
-                wanted = [(unique, claim[unique]) for unique in ("key", "alternate") if claim[unique] is not None]
-                taken.update((want, False) for want in wanted if claim[f"{want[0]}_opens"] == claim["turn"])
-                states = [taken.get(want) for want in wanted]
-                won = False if True in states else None if None in states else True
-                if won is not False:
-                    taken.update(dict.fromkeys(wanted, won))
-                outcomes.append(won)
+            fields = batch.select(["turn", "key", "key_opens", "alternate", "alternate_opens"])
+            for turn, key, key_opens, alternate, alternate_opens in to_tuples([fields]):
+                if turn == key_opens:
+                    keys[key] = False
+                if turn == alternate_opens or alternate is None:
+                    alternates[alternate] = False
+                taken = keys.get(key), alternates.get(alternate)
+                if True in taken:
+                    outcomes.append(False)
+                else:
+                    outcomes.append(None if None in taken else True)
+                    keys[key] = alternates[alternate] = outcomes[-1]
             yield batch.select(names).append_column("won", pa.array(outcomes, pa.bool_()))
 
     return ordered.mapInArrow(settle, StructType([*ordered.select(*names).schema, StructField("won", BooleanType())]))

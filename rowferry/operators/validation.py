@@ -38,7 +38,9 @@ def check_deployments(deployments: DataFrame, required: Mapping[str, tuple[str,
     Rows are those of `resolve_connections`. Unknown keys and values of the wrong type count as broken too.
     """
     resolved = resolve_connections(with_templates(deployments).drop("variables", "templates"))
-    expanded = resolved.withColumn("settings", expand_file_values(F.col("settings"), F.col("variables"), F.col("secrets")))
+    expanded = resolved.withColumn(
+        "settings", expand_file_values(F.col("settings"), F.col("variables"), F.col("secrets"))
+    )
     values = F.col("_values")
 
     def typed(path: str) -> Column:

@@ -48,7 +48,9 @@ def delete_many_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     run, keys = Run(spark, data_dir), ["customer", "region"]
     sets = run.read("order_changes").where("status = 'cancelled'").select("change_id", *keys, "changed_at").distinct()
     warehouse = run.copy_of("warehouse_orders")
-    return delete_by_sets(sets, warehouse, keys, time="created_at", cutoff="changed_at", set_id="change_id", row_id="order_id")
+    return delete_by_sets(
+        sets, warehouse, keys, time="created_at", cutoff="changed_at", set_id="change_id", row_id="order_id"
+    )
 
 
 DELETE_MANY_BY_KEY_SQL = """

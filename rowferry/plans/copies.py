@@ -140,7 +140,9 @@ FROM {name} AS copied(id)"""
 
 def _clean(orders: DataFrame, *more_columns: str) -> DataFrame:
     is_cancelled = F.col("status").eqNullSafe("cancelled").cast("int").alias("is_cancelled")
-    return orders.select("order_id", F.upper("customer").alias("customer"), "region", "amount", is_cancelled, *more_columns)
+    return orders.select(
+        "order_id", F.upper("customer").alias("customer"), "region", "amount", is_cancelled, *more_columns
+    )
 
 
 def _clean_table(run: Run) -> Table:

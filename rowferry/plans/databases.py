@@ -14,6 +14,7 @@ from rowferry.jobs.loading import upsert_feed
 from rowferry.operators.columns import define
 from rowferry.operators.skew import lookup
 from rowferry.plans.run import CHANGE_ORDER, ORDER_COLUMNS, ORDER_KEY, ORDER_VALUES, Run
+from rowferry.reporting import DEFAULT_CHUNK_SIZE
 from rowferry.sources.database import Database, DatabaseTable
 from rowferry.sources.dialects import DUCKDB, SQLITE, Dialect
 from rowferry.sources.endpoint import Endpoint
@@ -29,7 +30,7 @@ _SCRATCH_SQLITE = ("PRAGMA busy_timeout = 3600000", "PRAGMA synchronous = OFF")
 def database_partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a database with the orders, and read back those with a positive amount in parallel key ranges."""
     run = Run(spark, data_dir)
-    orders = _stand_in(run, SQLITE, _COPIED_COLUMNS)
+    orders = _orders_table(run, SQLITE, _COPIED_COLUMNS)
     orders.append(run.read("source_orders").select(*orders.schema.names))
     return orders.read("amount_cents > ?", [0])
 
@@ -59,7 +60,7 @@ DATABASE_NATIVE_COPY_SQL = _REGION_TOTALS.format("copy")
 def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a database with the warehouse's orders, and upsert the change feed inside it in batches."""
     run = Run(spark, data_dir)
-    orders = _stand_in(run, SQLITE, ORDER_COLUMNS)
+    orders = _orders_table(run, SQLITE, ORDER_COLUMNS)
     orders.append(run.read("warehouse_orders").select("order_id", *ORDER_VALUES))
     changes = run.read("order_changes").select("change_id", "order_id", *ORDER_VALUES)
     upsert_feed(changes, orders, ORDER_KEY, CHANGE_ORDER, quarantine=run.table("quarantine"))
@@ -91,15 +92,20 @@ SELECT c_custkey, c_name, CASE WHEN NOT isnan(c_acctbal) THEN c_acctbal END AS c
 FROM customer LEFT JOIN nation ON n_nationkey = c_nationkey"""
 
 
-def _stand_in(run: Run, dialect: Dialect, columns: str) -> DatabaseTable:
+def stand_in_database(run: Run, dialect: Dialect, chunk_size: int = DEFAULT_CHUNK_SIZE) -> Database:
+    """A new file-based database in the run's folder."""
     file = Path(mounted_path(run.path(f"stand_in.{dialect.name}")))
     file.parent.mkdir(parents=True, exist_ok=True)
     endpoint = Endpoint(dialect, {"database": str(file)}, setup=_SCRATCH_SQLITE if dialect is SQLITE else ())
-    return Database(run.spark, endpoint).table("orders").create(define(columns, ORDER_KEY))
+    return Database(run.spark, endpoint, chunk_size)
+
+
+def _orders_table(run: Run, dialect: Dialect, columns: str) -> DatabaseTable:
+    return stand_in_database(run, dialect).table("orders").create(define(columns, ORDER_KEY))
 
 
 def _copy_and_total(run: Run, dialect: Dialect) -> DataFrame:
-    orders = _stand_in(run, dialect, _COPIED_COLUMNS)
+    orders = _orders_table(run, dialect, _COPIED_COLUMNS)
     report = copy_into_database(run.read("source_orders").select(*orders.schema.names), orders)
     return (
         orders.read()

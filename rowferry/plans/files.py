@@ -12,7 +12,7 @@ from rowferry.operators.columns import define
 from rowferry.operators.skew import spread
 from rowferry.plans.run import ORDER_COLUMNS, ORDER_KEY, STRICT_ORDER_COLUMNS, Run, read_input
 from rowferry.sources.csv_objects import check_files, read_records, unreadable_files
-from rowferry.sources.lake import matching
+from rowferry.sources.lake import matching, read_folder
 
 _ID_FORMAT = {"order_id": "[0-9]{1,18}"}
 
@@ -23,21 +23,21 @@ def landed_order_definition(*more_columns: str, key: Sequence[str] = ORDER_KEY)
 
 
 def landed_files(objects: DataFrame) -> DataFrame:
-    return matching(objects, "landing/", ".csv")
+    return _files(objects, "landing/", ".csv")
 
 
-def csv_read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every landed record as strings in its file's own dialect, and list the unreadable files."""
+def csv_read_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Read the landed files, or those in `folder`, as strings in their own dialects, and list the unreadable ones."""
     run = Run(spark, data_dir)
-    files = landed_files(run.read("lake_objects"))
+    files = read_folder(spark, folder, suffix=".csv") if folder else landed_files(run.read("lake_objects"))
     run.table("unreadable_files").replace(unreadable_files(files))
-    records = read_records(spread(files, "path"), ["order_id", "customer", "region", "amount", "status", "depot"])
+    records = read_records(files, ["order_id", "customer", "region", "amount", "status", "depot"])
     return records.where(F.col("record_no").isNotNull()).select("path", "record_no", "fields.*")
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell before a load whether each landed file is readable, has the needed columns and even records."""
-    files = spread(landed_files(read_input(spark, data_dir, "lake_objects")), "path")
+    files = landed_files(read_input(spark, data_dir, "lake_objects"))
     return check_files(files, ["order_id", "customer", "region", "amount"])
 
 
@@ -62,7 +62,7 @@ def copy_staged_files_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     keyless = define(ORDER_COLUMNS.replace("bigint", "bigint not null"), formats=_ID_FORMAT)
     targets = {policy: run.table(f"orders_on_{policy}", keyless) for policy in ERROR_POLICIES}
-    return load_staged_files(matching(run.read("lake_objects"), "stage/", ".csv.gz"), targets, run.table("quarantine"))
+    return load_staged_files(_files(run.read("lake_objects"), "stage/", ".csv.gz"), targets, run.table("quarantine"))
 
 
 def lake_events_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +70,15 @@ def lake_events_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     columns = "event_id bigint, kind string, user_id bigint, value double, payload string, source_path string"
     events = run.table("events", define(columns, ["event_id"]))
-    files = matching(run.read("lake_objects"), "events/", ".jsonl")
+    files = _files(run.read("lake_objects"), "events/", ".jsonl")
     load_json_lines(files, events, run.table("quarantine"), ["event_id"], path_column="source_path")
     return events.read()
 
 
+def _files(objects: DataFrame, prefix: str, suffix: str) -> DataFrame:
+    return spread(matching(objects, prefix, suffix), "path")
+
+
 def _load_landed(run: Run, definition: StructType, **how: Any) -> DataFrame:
     warehouse = run.copy_of("warehouse_orders", definition)
     load_csv(landed_files(run.read("lake_objects")), warehouse, run.table("quarantine"), **how)

@@ -10,7 +10,9 @@ from rowferry.sources.day_folders import publications, publish_days, read_days
 from rowferry.sources.lake import delivery_states, manifest, matching, read_text
 
 
-def lake_manifest(spark: SparkSession, data_dir: str, prefix: str = "events/2026/", limit: int | None = None) -> DataFrame:
+def lake_manifest(
+    spark: SparkSession, data_dir: str, prefix: str = "events/2026/", limit: int | None = None
+) -> DataFrame:
     """List the objects under a prefix in path order, with their size and properties."""
     listed = manifest(_listing(spark, data_dir), prefix, limit)
     return listed.select("path", "position", "size", "last_modified", "content_type", "etag")

@@ -27,8 +27,8 @@ WITH runs AS (
     FROM (SELECT DISTINCT * FROM load_chunks) GROUP BY 1)
 SELECT * EXCLUDE (ms), ms / 1000 AS seconds, if(ms > 0, rows_written / (ms / 1000), 0) AS rows_per_second,
     format('{:,} row(s) into {} in {} chunk(s), {}s, {:,} rows/s [{}]', rows_written, target_table, chunks,
-        round(ms * 0.001, 2)::VARCHAR, if(ms > 0, sign(rows_written) * ((abs(rows_written) * 2000 + ms) // (2 * ms)), 0),
-        load_method) AS summary
+        round(ms * 0.001, 2)::VARCHAR,
+        if(ms > 0, sign(rows_written) * ((abs(rows_written) * 2000 + ms) // (2 * ms)), 0), load_method) AS summary
 FROM runs"""
 
 
@@ -67,7 +67,9 @@ def approx_load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_chunk_duration(spark: SparkSession, data_dir: str, cutoff: str = "2026-02-01") -> DataFrame:
     """Learn from the chunks logged before a date how long each later one takes."""
     run = Run(spark, data_dir)
-    chunks = distinct_chunks(run.read("load_chunks"), "target_table", "load_method", "chunk_rows", "elapsed_ms", "logged_at")
+    chunks = distinct_chunks(
+        run.read("load_chunks"), "target_table", "load_method", "chunk_rows", "elapsed_ms", "logged_at"
+    )
     is_past = F.col("logged_at") < F.lit(cutoff).cast("timestamp_ntz")
     scored = train_and_score(DurationModel, chunks.where(is_past), chunks.where(~is_past), run.path("model"))
     return scored.select("run_id", "chunk_no", "predicted_ms")

@@ -38,7 +38,11 @@ def bulk_load_then_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = run.table("orders", define(columns, ORDER_KEY))
 
     def measured(phase: str, report: LoadReport) -> DataFrame:
-        figures = {"rows_written": report.rows_written, "rows_rejected": report.counts["rejected"], "chunks": report.chunks}
+        figures = {
+            "rows_written": report.rows_written,
+            "rows_rejected": report.counts["rejected"],
+            "chunks": report.chunks,
+        }
         return orders.read().agg(
             F.lit(phase).alias("phase"),
             *(F.lit(figure).cast("bigint").alias(name) for name, figure in figures.items()),

@@ -142,7 +142,10 @@ FROM source_orders WHERE status = 'shipped' AND amount_cents > 0 QUALIFY positio
 
 # An operator's session. The statement that pastes in a literal is one that the SQL guard has to stop.
 MAINTENANCE_SCRIPT = (
-    ("SELECT kind, count(*) AS events FROM app_events WHERE value > ? AND NOT isnan(value) GROUP BY kind", ["float:50"]),
+    (
+        "SELECT kind, count(*) AS events FROM app_events WHERE value > ? AND NOT isnan(value) GROUP BY kind",
+        ["float:50"],
+    ),
     ("UPDATE warehouse_orders SET status = ? WHERE status = ?", ["open", "new"]),
     ("DELETE FROM warehouse_orders WHERE region = 'EMEA'", []),
     ("DELETE FROM warehouse_orders WHERE amount <= ?", ["int:0"]),

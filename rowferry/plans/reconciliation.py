@@ -24,13 +24,16 @@ paired AS (
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that are missing from the warehouse, extra in it, or changed, and in which columns."""
-    differing = compare_rows(*_both_sides(spark, data_dir, *ORDER_VALUES), ORDER_KEY, _TOLERANCES).where("verdict != 'equal'")
+    differing = compare_rows(
+        *_both_sides(spark, data_dir, *ORDER_VALUES), ORDER_KEY, _TOLERANCES
+    ).where("verdict != 'equal'")
     return differing.select("order_id", "verdict", F.array_join("changed_columns", ",").alias("changed_columns"))
 
 
 RECONCILE_ROWS_SQL = f"""
 WITH {_PAIRED_ORDERS}
-SELECT order_id, CASE WHEN NOT in_warehouse THEN 'missing' WHEN NOT in_source THEN 'extra' ELSE 'changed' END AS verdict,
+SELECT order_id,
+    CASE WHEN NOT in_warehouse THEN 'missing' WHEN NOT in_source THEN 'extra' ELSE 'changed' END AS verdict,
     CASE WHEN verdict = 'changed' THEN differences END AS changed_columns
 FROM paired WHERE differences <> ''"""
 
@@ -44,7 +47,9 @@ def sampled_copy_check(spark: SparkSession, data_dir: str, rate: float = 0.05, s
 def reconcile_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare row counts and totals of source and warehouse per day and region."""
     day = F.col("created_at").cast("date")
-    sides = (side.withColumn("created_on", day) for side in _both_sides(spark, data_dir, "created_at", "region", "amount"))
+    sides = (
+        side.withColumn("created_on", day) for side in _both_sides(spark, data_dir, "created_at", "region", "amount")
+    )
     totals = compare_totals(*sides, ["created_on", "region"], "amount")
     return totals.withColumnsRenamed({"target_rows": "warehouse_rows", "target_total": "warehouse_total"})
 
@@ -119,4 +124,6 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.0075) -
 
 def _both_sides(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     source = in_currency_units(read_input(spark, data_dir, "source_orders"))
-    return source.select("order_id", *columns), read_input(spark, data_dir, "warehouse_orders").select("order_id", *columns)
+    return source.select("order_id", *columns), read_input(
+        spark, data_dir, "warehouse_orders"
+    ).select("order_id", *columns)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowferry.functions.collections import PAIRS
 from rowferry.operators.columns import define
-from rowferry.sources.connections import DEPLOYMENT_COLUMNS
+from rowferry.operators.fleet import DEPLOYMENT_COLUMNS
 from rowferry.sources.table import Table, TableFolder
 from rowferry.storage import literal_path
 from rowferry.workspace import new_path
 
-_PAIRS = "array<struct<name: string, value: string>>"
 INPUT_COLUMNS = {
     "source_orders": """order_id bigint, customer string, region string, amount_cents bigint, status string,
         note string, created_at timestamp_ntz, updated_at timestamp_ntz""",
@@ -22,7 +22,7 @@ INPUT_COLUMNS = {
         event_time timestamp_ntz, received_at timestamp_ntz""",
     "lake_objects": """path string, last_modified timestamp_ntz, content_type string, etag string, content binary,
         encoding string, delimiter string, null_marker string, column_names array<string>""",
-    "load_rows": f"load_id bigint, row_no bigint, named_values {_PAIRS}, positional_values array<string>",
+    "load_rows": f"load_id bigint, row_no bigint, named_values {PAIRS}, positional_values array<string>",
     "load_chunks": """run_id bigint, chunk_no int, connection_id bigint, target_table string, load_method string,
         chunk_rows int, elapsed_ms int, logged_at timestamp_ntz""",
     "statement_log": """statement_id bigint, connection_id bigint, sql_text string, params array<string>,
@@ -34,7 +34,7 @@ INPUT_COLUMNS = {
         token string, retryable boolean""",
     "connection_records": f"""connection_id bigint, deployment_id bigint, connection_name string, backend string,
         host string, port int, database_name string, schema_name string, user_name string, secret string,
-        options {_PAIRS},
+        options {PAIRS},
         pool struct<min_size: int, max_size: int, timeout: double, recycle: double, pre_ping: boolean>,
         retry struct<max_attempts: int, initial_backoff: double, max_backoff: double, multiplier: double,
             max_elapsed: double, jitter: string>,
@@ -72,7 +72,9 @@ class Run:
 
     def copy_of(self, name: str, columns: StructType | str | None = None) -> Table:
         """A table that starts with an input table's rows. `columns` may leave some out, or add ones that start null."""
-        return self.outputs.table(name).create(_definition(columns or INPUT_COLUMNS[name]), [_path(self.inputs.root, name)])
+        return self.outputs.table(name).create(
+            _definition(columns or INPUT_COLUMNS[name]), [_path(self.inputs.root, name)]
+        )
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

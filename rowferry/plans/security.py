@@ -73,7 +73,9 @@ FROM flattened LEFT JOIN known USING (connection_id)"""
 
 def redact_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scrub each deployment's secret values from its error messages before the log is shared."""
-    errors, connections, deployments = read_inputs(spark, data_dir, "driver_errors", "connection_records", "deployments")
+    errors, connections, deployments = read_inputs(
+        spark, data_dir, "driver_errors", "connection_records", "deployments"
+    )
     return redact_log(errors, "error_id", "message", connections, deployments)
 
 

@@ -34,7 +34,9 @@ def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     warehouse = run.copy_of("warehouse_orders", define(f"{ORDER_COLUMNS}, last_change_id bigint", ORDER_KEY))
     arriving = run.read("order_changes").select("order_id", *ORDER_VALUES, F.col("change_id").alias("last_change_id"))
-    job = partial(upsert_latest, target=warehouse, quarantine=run.table("quarantine"), keys=ORDER_KEY, version="last_change_id")
+    job = partial(
+        upsert_latest, target=warehouse, quarantine=run.table("quarantine"), keys=ORDER_KEY, version="last_change_id"
+    )
     replay(arriving, run.path("stream"), job)
     return warehouse.read()
 
@@ -49,7 +51,9 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV file once as it lands, and return the ledger of files."""
     run = Run(spark, data_dir)
     staging, ledger = run.table("staging", landed_order_definition(key=())), run.table("ledger", LEDGER_COLUMNS)
-    job = partial(load_landed_files, staging=staging, quarantine=run.table("quarantine"), ledger=ledger, amount="amount")
+    job = partial(
+        load_landed_files, staging=staging, quarantine=run.table("quarantine"), ledger=ledger, amount="amount"
+    )
     replay(landed_files(run.read("lake_objects")), run.path("stream"), job)
     return ledger.read()
 
@@ -66,7 +70,9 @@ def stream_kind_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(nan_to_null("value")).alias("valued"),
         )
 
-    job = partial(keep_totals, totals=totals, row_id="event_id", summarise=summarise, sums=["events", "value_sum", "valued"])
+    job = partial(
+        keep_totals, totals=totals, row_id="event_id", summarise=summarise, sums=["events", "value_sum", "valued"]
+    )
     replay(run.read("app_events").select("event_id", "kind", "value", "event_time"), run.path("stream"), job)
     return totals.read().withColumn("mean_value", F.try_divide("value_sum", "valued")).drop("valued")
 
@@ -98,8 +104,14 @@ def stream_retry_storms(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     sums = ["errors", "retryable_errors", "failed_retries"]
-    job = partial(keep_totals, totals=windows, row_id="error_id", summarise=summarise, sums=sums, maxima=["max_attempt"])
-    replay(run.read("driver_errors").drop("statement_id", "connection_id", "elapsed_ms", "recovered"), run.path("stream"), job)
+    job = partial(
+        keep_totals, totals=windows, row_id="error_id", summarise=summarise, sums=sums, maxima=["max_attempt"]
+    )
+    replay(
+        run.read("driver_errors").drop("statement_id", "connection_id", "elapsed_ms", "recovered"),
+        run.path("stream"),
+        job,
+    )
     return windows.read()
 
 
@@ -114,14 +126,16 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow loads through their progress lines, and tell a slow load from one that hung."""
     run = Run(spark, data_dir)
     status = run.table("status", define(STATUS_COLUMNS, ["run_id"]))
-    replay(run.read("load_chunks"), run.path("stream"), partial(monitor_loads, history=run.table("history"), status=status))
+    replay(
+        run.read("load_chunks"), run.path("stream"), partial(monitor_loads, history=run.table("history"), status=status)
+    )
     return status.read()
 
 
 STREAM_LOAD_MONITOR_SQL = """
 WITH gaps AS (
-    SELECT *, (epoch_us(logged_at) - epoch_us(lag(logged_at) OVER (PARTITION BY run_id ORDER BY logged_at))) / 1e6 AS gap
-    FROM (SELECT DISTINCT * FROM load_chunks))
+    SELECT *, (epoch_us(logged_at) - epoch_us(lag(logged_at) OVER in_run)) / 1e6 AS gap
+    FROM (SELECT DISTINCT * FROM load_chunks) WINDOW in_run AS (PARTITION BY run_id ORDER BY logged_at))
 SELECT run_id, count(*) AS chunks, sum(chunk_rows)::BIGINT AS rows_written, max(chunk_no) AS last_chunk_no,
     max(logged_at) AS last_logged_at, coalesce(max(gap), 0) AS longest_silence_seconds,
     count(*) FILTER (gap > 300) AS stalls

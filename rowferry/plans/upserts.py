@@ -79,7 +79,9 @@ def staged_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the feed, merge it into the warehouse in one step, and log what happened to each order."""
     run = Run(spark, data_dir)
     warehouse = run.copy_of("warehouse_orders", define(ORDER_COLUMNS, ORDER_KEY))
-    return merge_through_stage(_changes(run), run.table("stage"), warehouse, run.table("quarantine"), ORDER_KEY, "change_id")
+    return merge_through_stage(
+        _changes(run), run.table("stage"), warehouse, run.table("quarantine"), ORDER_KEY, "change_id"
+    )
 
 
 STAGED_MERGE_SQL = """

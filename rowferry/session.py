@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +30,16 @@ def isolated_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def numbered_tasks(spark: SparkSession, count: int) -> DataFrame:
+    """One partition for each `id` below `count`, from which tasks go and fetch rows of their own.
+
+    Unlike `spark.range`, it has no size estimate, so what is fetched is never taken to be small enough to broadcast.
+    """
+    return spark.createDataFrame(
+        spark.sparkContext.parallelize([(number,) for number in range(count)], count), "id bigint"
+    )
+
+
 def run_together[T](spark: SparkSession, *actions: Callable[[], T], at_once: int = 8) -> list[T]:
     """Run independent actions concurrently, so that one's last tasks do not leave the cluster idle.
 

@@ -19,7 +19,7 @@ from rowferry.errors import UsageError
 from rowferry.functions.connection_rules import BACKEND_ALIASES, POOL_DEFAULTS, REQUIRED_SETTINGS
 from rowferry.functions.masking import MASK, SENSITIVE_WORDS
 from rowferry.functions.sql_text import DEFAULT_GUARD_MODE
-from rowferry.operators.fleet import VARIABLE_PREFIX, list_connections
+from rowferry.operators.fleet import DEPLOYMENT_COLUMNS, VARIABLE_PREFIX, list_connections
 from rowferry.operators.validation import check_deployments, rollout_gate
 from rowferry.sources.database import Database, DatabaseTable
 from rowferry.sources.dialects import dialect_named, dialect_names
@@ -29,10 +29,6 @@ from rowferry.sources.table import Table, TableFolder
 type Store = TableFolder | Database
 type Target = Table | DatabaseTable
 
-_PAIRS = "array<struct<name: string, value: string>>"
-DEPLOYMENT_COLUMNS = (
-    f"deployment_id bigint, profile string, config_json string, overrides_json string, env_vars {_PAIRS}, secrets {_PAIRS}"
-)
 # Options of a SQLite connection that are set by statement once it is open.
 _SQLITE_PRAGMAS = ("busy_timeout", "foreign_keys", "journal_mode", "synchronous")
 
@@ -95,8 +91,12 @@ class Connections:
         return text
 
     def _remember_secrets(self, record: Row) -> None:
-        options = (setting for setting in record.settings if setting.path.startswith("/options/") and setting.kind == "string")
-        self._secrets.update(option.value for option in options if any(word in option.path.lower() for word in SENSITIVE_WORDS))
+        options = (
+            setting for setting in record.settings if setting.path.startswith("/options/") and setting.kind == "string"
+        )
+        self._secrets.update(
+            option.value for option in options if any(word in option.path.lower() for word in SENSITIVE_WORDS)
+        )
         self._secrets.update(record.secrets.values())
         with suppress(UsageError):
             self._secrets.add(look_up_secret(record.secret or "literal:"))

@@ -18,7 +18,9 @@ from rowferry.errors import UsageError
 from rowferry.functions.collections import first_name_where, last_index
 from rowferry.functions.csv_text import ENCODINGS, decode_text, is_delimiter, split_fields, split_records, unquote
 from rowferry.operators.columns import default_of
+from rowferry.operators.skew import explode_evenly
 
+_ANYTHING_BUT_LINE_ENDS = r"[^\r\n]|\r(?!\n)"
 _PLAIN_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
 
 
@@ -65,43 +67,9 @@ def gunzip(objects: DataFrame) -> DataFrame:
     return objects.withColumn("content", F.arrow_udf(unpack_all, BinaryType())("content"))
 
 
-def open_files(objects: DataFrame) -> DataFrame:
-    """Add each file's column `names` and raw `records`, or else why it is `unreadable`.
-
-    That is 'undecodable', 'bad_delimiter' or 'no_header', whichever applies first.
-    """
-    delimiter, lines, declared = F.col("delimiter"), F.col("_lines"), F.array_size("column_names") > 0
-    header = F.transform(split_fields(F.get(lines, 0), delimiter), unquote)
-    unreadable = first_name_where(
-        {
-            "undecodable": F.col("_text").isNull(),
-            "bad_delimiter": ~is_delimiter(delimiter),
-            "no_header": ~declared.eqNullSafe(True) & ~F.col("_text").rlike(r"[^\r\n]|\r(?!\n)"),
-        }
-    )
-    return (
-        objects.withColumns(
-            {
-                "_text": decode_text(F.col("content"), F.col("encoding")),
-                "delimiter": F.coalesce(delimiter, F.lit(",")),
-                "null_marker": F.coalesce("null_marker", F.lit("")),
-            }
-        )
-        .withColumn("_lines", F.when(is_delimiter(delimiter), split_records(F.col("_text"), delimiter)))
-        .withColumns(
-            {
-                "names": F.when(declared, F.col("column_names")).otherwise(header),
-                "records": F.when(declared, lines).otherwise(F.slice(lines, 2, F.array_size(lines))),
-            }
-        )
-        .withColumn("unreadable", unreadable)
-        .drop("content", "_text", "_lines")
-    )
-
-
 def unreadable_files(objects: DataFrame) -> DataFrame:
-    """The `path` of each file that gives no records because it is `unreadable`."""
-    return open_files(objects).select("path", "unreadable").where(F.col("unreadable").isNotNull())
+    """The `path` of each file that is `unreadable`: 'undecodable', 'bad_delimiter' or 'no_header'."""
+    return _decoded(objects).select("path", "unreadable").where(F.col("unreadable").isNotNull())
 
 
 def read_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -111,23 +79,30 @@ def read_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     `surplus_fields`, negative if it is short. The struct `fields` holds the named columns, null where the record
     lacks one or has the null marker in it; the struct `given` tells which of them the file has.
     """
-    places = F.struct(*(last_index(F.col("names"), name).alias(name) for name in columns))
-    files = open_files(objects).withColumns({"_places": places, "_width": F.array_size("names")})
+    delimiter, lines, names, places = map(F.col, ("delimiter", "_lines", "_names", "_places"))
+    header = F.transform(split_fields(F.get(lines, 0), delimiter), unquote)
+    files = (
+        _decoded(objects)
+        .withColumn("_lines", F.when(is_delimiter(delimiter), split_records(F.col("_text"), delimiter)))
+        .withColumn("_names", F.when(_has_declared_names(), F.col("column_names")).otherwise(header))
+        .withColumn("_places", F.struct(*(last_index(names, name).alias(name) for name in columns)))
+    )
     kept = ("path", "last_modified", "unreadable")
-    split = files.select(
-        *kept, "delimiter", "null_marker", "_places", "_width", F.posexplode_outer("records").alias("_index", "record")
-    ).withColumn("_fields", split_fields(F.col("record"), F.col("delimiter")))
+    body = F.when(_has_declared_names(), lines).otherwise(F.slice(lines, 2, F.array_size(lines)))
+    records = explode_evenly(
+        files, body, "path", [*kept, delimiter, "null_marker", places, F.array_size(names).alias("_width")]
+    )
 
     def value(name: str) -> Column:
-        return F.nullif(unquote(F.get("_fields", F.col("_places")[name])), "null_marker").alias(name)
+        return F.nullif(unquote(F.get("_fields", places[name])), "null_marker").alias(name)
 
-    return split.select(
+    return records.withColumn("_fields", split_fields(F.col("item"), delimiter)).select(
         *kept,
-        (F.col("_index").cast("bigint") + 1).alias("record_no"),
-        "record",
+        F.col("item_no").alias("record_no"),
+        F.col("item").alias("record"),
         (F.array_size("_fields") - F.col("_width")).alias("surplus_fields"),
         F.struct(*map(value, columns)).alias("fields"),
-        F.struct(*(F.col("_places")[name].isNotNull().alias(name) for name in columns)).alias("given"),
+        F.struct(*(places[name].isNotNull().alias(name) for name in columns)).alias("given"),
     )
 
 
@@ -171,3 +146,20 @@ def typed_records(objects: DataFrame, schema: StructType, exact_width: bool = Fa
     records = read_records(objects, schema.names).withColumn("row", F.struct(*values)).withColumn("reason", reason)
     refused_text = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
     return records.select("path", "last_modified", "record_no", "row", "given", "reason", refused_text)
+
+
+def _has_declared_names() -> Column:
+    return F.array_size("column_names") > 0
+
+
+def _decoded(objects: DataFrame) -> DataFrame:
+    text = F.col("_text")
+    unreadable = first_name_where(
+        {
+            "undecodable": text.isNull(),
+            "bad_delimiter": ~is_delimiter(F.col("delimiter")),
+            "no_header": ~_has_declared_names() & ~text.rlike(_ANYTHING_BUT_LINE_ENDS),
+        }
+    )
+    decoded = CsvOptions().fill(objects).withColumn("_text", decode_text(F.col("content"), F.col("encoding")))
+    return decoded.withColumn("unreadable", unreadable)

@@ -1,10 +1,10 @@
 """Tables of a SQL database, read and written by Spark tasks over a bounded number of connections."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import batched, pairwise
+from dataclasses import dataclass
+from functools import cache, partial
+from itertools import batched, chain, groupby, pairwise
 from typing import Any, NamedTuple, Self
 
 import pyarrow as pa
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rowferry.arrow import to_tuples
 from rowferry.errors import UsageError, require_positive
 from rowferry.functions.csv_text import csv_line
 from rowferry.functions.sql_text import DEFAULT_GUARD_MODE
 from rowferry.operators.columns import align, all_present, column, define, nulls_for_nan, primary_key, require_among
 from rowferry.operators.upsert import Order, net_changes, plan_columns
 from rowferry.reporting import DEFAULT_CHUNK_SIZE
+from rowferry.session import numbered_tasks
 from rowferry.sources.dialects import Dialect, catalog_field, literal
 from rowferry.sources.endpoint import Endpoint
 from rowferry.storage import Folder, is_mounted, mounted_path, unique_name
@@ -127,7 +129,7 @@ class DatabaseTable:
                     for fetched in endpoint.dialect.fetch(cursor, *queries[number], fetch_size):
                         yield to_record_batch(fetched, wire)
 
-        return align(self.database.spark.range(len(queries), numPartitions=len(queries)).mapInArrow(scan, wire), schema)
+        return align(numbered_tasks(self.database.spark, len(queries)).mapInArrow(scan, wire), schema)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows by column name and return their number. A new table takes its definition from them."""
@@ -135,7 +137,7 @@ class DatabaseTable:
 
     def insert_batches(self, rows: DataFrame) -> Sent:
         self._prepare_for(rows)
-        return self._send(rows, self.dialect.insert(self.name, rows.columns))
+        return self._send(rows, partial(self.dialect.insert, self.name, rows.columns))
 
     def upsert(
         self,
@@ -151,7 +153,7 @@ class DatabaseTable:
         written, updated = plan_columns(self.schema.names, changes.columns, keys, order_by, update_columns)
         keyed = all_present(keys)
         net = net_changes(changes.where(keyed), keys, order_by, updated).unionByName(changes.where(~keyed))
-        return self._send(net.select(*written), self.dialect.upsert(self.name, written, keys, updated))
+        return self._send(net.select(*written), partial(self.dialect.upsert, self.name, written, keys, updated))
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the table's whole content in one commit, by way of a staging table. Returns their number."""
@@ -180,7 +182,9 @@ class DatabaseTable:
                 return Sent(0, 0)
             paths = [files.path(name) for name in files.names() if name.startswith("part-")]
             load = partial(dialect.bulk_load.format, table=self.quoted_name, columns=dialect.names(rows.columns))
-            self.database.execute(*(load(file=literal(mounted_path(path) if is_mounted(path) else path)) for path in paths))
+            self.database.execute(
+                *(load(file=literal(mounted_path(path) if is_mounted(path) else path)) for path in paths)
+            )
         return Sent(staged, len(paths))
 
     def _prepare_for(self, rows: DataFrame) -> None:
@@ -199,7 +203,10 @@ class DatabaseTable:
         ends: list[Any] = []
         for _ in range(count - 1):
             beyond = f"AND {key} > {first}" if ends else ""
-            ends += [end for (end,) in self.database.ask(f"SELECT {key} {keyed} {beyond} {last_of_range}", [*params, *ends[-1:]])]
+            ends += [
+                end
+                for (end,) in self.database.ask(f"SELECT {key} {keyed} {beyond} {last_of_range}", [*params, *ends[-1:]])
+            ]
         if not ends:
             return [("1 = 1", ())]
         return [
@@ -208,38 +215,45 @@ class DatabaseTable:
             (f"{key} > {first}", ends[-1:]),
         ]
 
-    def _send(self, rows: DataFrame, statement: str) -> Sent:
-        """Run `statement` exactly once for every row.
+    def _send(self, rows: DataFrame, statement: Callable[[int], str]) -> Sent:
+        """Write every row exactly once. `statement` gives the SQL that writes a number of rows at a time.
 
         Rows are hashed and sorted by their whole content, so a retried task forms the same batches again. Each
         batch commits together with a receipt, and one whose receipt exists is skipped.
         """
         endpoint, size = self.database.endpoint, self.database.chunk_size
         content = [column(name) for name in rows.columns]
-        dealt = bindable(rows, self.dialect).repartition(endpoint.max_connections, *content).sortWithinPartitions(*content)
-        with self.database.temporary_table(define("task_no bigint, batch_no bigint", ["task_no", "batch_no"])) as receipts:
+        dealt = bindable(rows, self.dialect).repartition(
+            endpoint.max_connections, *content
+        ).sortWithinPartitions(*content)
+        with self.database.temporary_table(
+            define("task_no bigint, batch_no bigint", ["task_no", "batch_no"])
+        ) as receipts:
             sent = dealt.mapInArrow(partial(send_batches, endpoint, statement, receipts.name, size), "size bigint")
             return Sent(*sent.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first())
 
 
 def send_batches(
-    endpoint: Endpoint, statement: str, receipts: str, size: int, batches: Iterator[pa.RecordBatch]
+    endpoint: Endpoint, statement: Callable[[int], str], receipts: str, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Commit one task's rows in batches over one connection, reopened after a passing failure; yield their sizes."""
     dialect, task_no = endpoint.dialect, TaskContext.get().partitionId()
     tests = (f"{dialect.quote(name)} = {mark}" for name, mark in zip(("task_no", "batch_no"), dialect.marks(2)))
     find_receipt = f"SELECT 1 FROM {dialect.quote(receipts)} WHERE {' AND '.join(tests)}"
-    cursor, sizes = None, []
+    statement, cursor, sizes = cache(statement), None, []
 
     def commit(receipt: tuple[int, int], chunk: Sequence[tuple]) -> None:
         nonlocal cursor
+        groups = groupby(batched(chunk, max(1, dialect.values_per_statement // len(chunk[0]))), len)
+        calls = [(statement(rows), [tuple(chain(*group)) for group in alike]) for rows, alike in groups]
         try:
             cursor = cursor or connection.enter_context(endpoint.cursor())
             with endpoint.transaction(cursor):
                 cursor.execute(find_receipt, receipt)
                 if not cursor.fetchall():
                     cursor.execute(dialect.insert(receipts, ["task_no", "batch_no"]), receipt)
-                    cursor.executemany(statement, list(chunk))
+                    for sql, parameter_sets in calls:
+                        cursor.executemany(sql, parameter_sets)
         except Exception:
             cursor = None
             connection.close()
@@ -259,11 +273,6 @@ def bindable(rows: DataFrame, dialect: Dialect) -> DataFrame:
     return nulls_for_nan(rows).withColumns(texts)
 
 
-def to_tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(values.to_pylist() for values in batch.columns))
-
-
 def wire_schema(schema: T.StructType) -> T.StructType:
     """The types in which a table's values are fetched."""
     return T.StructType(

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import batched, cycle
 from typing import Any
 
 from pyspark.sql import types as T
@@ -48,7 +49,8 @@ class Dialect:
 
     `bulk_load` is the statement by which the database itself reads a CSV file from shared storage, if it can.
     `passing_errors` matches the text of errors that may go away by themselves. `file_reader_arguments` let several
-    processes read one database file at once.
+    processes read one database file at once. Where the client does not pack a batch into one call by itself, a
+    statement carries as many rows as fit in `values_per_statement`.
     """
 
     name: str
@@ -58,6 +60,7 @@ class Dialect:
     columns_query: str
     tables_query: str
     passing_errors: str
+    values_per_statement: int = 1
     quote_mark: str = '"'
     begin: str | None = "BEGIN"
     one_row_source: str = ""
@@ -94,25 +97,31 @@ class Dialect:
             parts.append(f"PRIMARY KEY ({self.names(keys)})")
         return f"CREATE TABLE {self.quote(table)} ({', '.join(parts)})"
 
-    def insert(self, table: str, columns: Sequence[str]) -> str:
-        return f"INSERT INTO {self.quote(table)} ({self.names(columns)}) VALUES ({', '.join(self.marks(len(columns)))})"
+    def insert(self, table: str, columns: Sequence[str], rows: int = 1) -> str:
+        values = ", ".join(f"({', '.join(self.marks(len(columns), row * len(columns)))})" for row in range(rows))
+        return f"INSERT INTO {self.quote(table)} ({self.names(columns)}) VALUES {values}"
 
-    def upsert(self, table: str, columns: Sequence[str], keys: Sequence[str], updated: Sequence[str]) -> str:
-        """A statement that binds each of `columns` once. With nothing `updated`, it only inserts absent rows."""
+    def upsert(
+        self, table: str, columns: Sequence[str], keys: Sequence[str], updated: Sequence[str], rows: int = 1
+    ) -> str:
+        """A statement that binds `columns` once per row. With nothing `updated`, it only inserts absent rows."""
 
         def each(names: Sequence[str], template: str, separator: str = ", ") -> str:
             return separator.join(template.format(self.quote(name)) for name in names)
 
         if self.upsert_style == "on_conflict":
             action = f"UPDATE SET {each(updated, '{0} = excluded.{0}')}" if updated else "NOTHING"
-            return f"{self.insert(table, columns)} ON CONFLICT ({self.names(keys)}) DO {action}"
+            return f"{self.insert(table, columns, rows)} ON CONFLICT ({self.names(keys)}) DO {action}"
         if self.upsert_style == "on_duplicate_key":
             action = each(updated, "{0} = VALUES({0})") or each(keys[:1], "{0} = {0}")
-            return f"{self.insert(table, columns)} ON DUPLICATE KEY UPDATE {action}"
-        row = ", ".join(f"{mark} AS {self.quote(name)}" for mark, name in zip(self.marks(len(columns)), columns))
+            return f"{self.insert(table, columns, rows)} ON DUPLICATE KEY UPDATE {action}"
+        named = (f"{mark} AS {self.quote(name)}" for mark, name in zip(self.marks(rows * len(columns)), cycle(columns)))
+        sent = " UNION ALL ".join(
+            f"SELECT {', '.join(row)}{self.one_row_source}" for row in batched(named, len(columns))
+        )
         on_match = f" WHEN MATCHED THEN UPDATE SET {each(updated, '{0} = sent.{0}')}" if updated else ""
         return (
-            f"MERGE INTO {self.quote(table)} kept USING (SELECT {row}{self.one_row_source}) sent"
+            f"MERGE INTO {self.quote(table)} kept USING ({sent}) sent"
             f" ON ({each(keys, 'kept.{0} = sent.{0}', ' AND ')}){on_match}"
             f" WHEN NOT MATCHED THEN INSERT ({self.names(columns)}) VALUES ({self.names(columns, 'sent.')})"
         )
@@ -183,6 +192,7 @@ SQLITE = register_dialect(
         columns_query='SELECT name, type, "notnull", dflt_value, pk FROM pragma_table_info(?)',
         tables_query="SELECT name FROM sqlite_master WHERE type IN ('table', 'view')",
         passing_errors=r"^OperationalError: database .*(locked|busy)",
+        values_per_statement=999,
         begin="BEGIN IMMEDIATE",
         types={"bigint": "INTEGER"},
         argument_names={"database": "database"},
@@ -198,6 +208,7 @@ DUCKDB = register_dialect(
         columns_query=_STANDARD_COLUMNS.format(key_flag=_KEY_FLAG, schema="current_schema()", mark="?"),
         tables_query=_STANDARD_TABLES.format(schema="current_schema()"),
         passing_errors=r"Could not set lock",
+        values_per_statement=10_000,
         argument_names={"database": "database"},
         file_reader_arguments={"read_only": True},
         use_schema="USE {schema}",
@@ -216,6 +227,7 @@ POSTGRES = register_dialect(
         columns_query=_STANDARD_COLUMNS.format(key_flag=_KEY_FLAG, schema="current_schema()", mark="%s"),
         tables_query=_STANDARD_TABLES.format(schema="current_schema()"),
         passing_errors=r"^(OperationalError|InterfaceError|AdminShutdown|CannotConnectNow|LockNotAvailable):",
+        values_per_statement=1000,
         begin=None,
         types={"binary": "BYTEA", "timestamp": "TIMESTAMPTZ"},
         argument_names={**_SERVER_ARGUMENTS, "database": "dbname"},

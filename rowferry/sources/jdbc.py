@@ -25,7 +25,9 @@ def scan_table(
     """
     require_positive("fetch size", fetch_size)
     shared = {**(options or {}), "url": url}
-    ends = spark.read.format("jdbc").load(query=f"SELECT min({key}) AS lowest, max({key}) AS highest FROM {table}", **shared)
+    ends = spark.read.format("jdbc").load(
+        query=f"SELECT min({key}) AS lowest, max({key}) AS highest FROM {table}", **shared
+    )
     lowest, highest = (int(end or 0) for end in ends.first())
     return spark.read.format("jdbc").load(
         dbtable=table,

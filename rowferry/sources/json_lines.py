@@ -6,20 +6,21 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegralType, NumericType,
 
 from rowferry.functions.collections import first_name_where
 from rowferry.functions.csv_text import decode_text
+from rowferry.operators.skew import explode_evenly
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
 
 def read_lines(objects: DataFrame, schema: StructType) -> DataFrame:
-    """One row per non-empty `line`, with `path`, `last_modified`, `line_no`, the `row` as a struct and any `reason` to refuse it.
+    """One row per non-empty `line`, with its object's `path` and `last_modified`, `line_no` and the `row` as a struct.
 
-    A line is sound if it is exactly one JSON object whose members have the declared types, and that has those that
-    may not be null. Other members are ignored. An undecodable object gives one row without a line.
+    `reason` is null if the line is exactly one JSON object whose members have the declared types, and that has
+    those that may not be null. Other members are ignored. An undecodable object gives one row without a line.
     """
     line, parsed = F.col("line"), F.col("_parsed")
-    text = decode_text(F.col("content"), F.col("encoding"))
-    lines = objects.select("path", "last_modified", F.posexplode_outer(F.split(text, "\n")).alias("_index", "line"))
+    text = decode_text(F.col("content"), F.col("encoding") if "encoding" in objects.columns else F.lit("utf-8"))
+    lines = explode_evenly(objects, F.split(text, "\n"), "path", ["path", "last_modified"])
 
     # Spark's parser ignores whatever follows the first value. Parsing the line as the first of two array elements,
     # the second sealed with the line's own hash, proves that the line ended where its object did.
@@ -27,7 +28,10 @@ def read_lines(objects: DataFrame, schema: StructType) -> DataFrame:
     members = StructType([StructField(name, VariantType()) for name in (*schema.names, _SEAL)])
     record = F.get(parsed, 0)
     complete = (F.array_size(parsed) == 2) & (F.get(parsed, 1)[_SEAL].try_cast("bigint") == F.xxhash64(line))
-    problems = {"undecodable": line.isNull(), "not a JSON object": record.isNull() | ~F.coalesce(complete, F.lit(False))}
+    problems = {
+        "undecodable": line.isNull(),
+        "not a JSON object": record.isNull() | ~F.coalesce(complete, F.lit(False)),
+    }
 
     values = []
     for field in schema:
@@ -37,11 +41,12 @@ def read_lines(objects: DataFrame, schema: StructType) -> DataFrame:
         problems[f"bad {field.name}"] = F.col("row")[field.name].isNull() & (~absent if field.nullable else F.lit(True))
 
     return (
-        lines.where(~line.eqNullSafe(""))
+        lines.withColumnsRenamed({"item": "line", "item_no": "line_no"})
+        .where(~line.eqNullSafe(""))
         .withColumn("_parsed", F.from_json(sealed, ArrayType(members), _STRICT))
         .withColumn("row", F.struct(*values))
-        .withColumns({"line_no": F.col("_index") + 1, "reason": first_name_where(problems)})
-        .drop("_index", "_parsed")
+        .withColumn("reason", first_name_where(problems))
+        .drop("_parsed")
     )
 
 

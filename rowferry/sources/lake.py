@@ -18,7 +18,8 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from rowferry.errors import LoadError, UsageError, require_positive
 from rowferry.functions.csv_text import decode_text
 from rowferry.operators.ordering import number_rows
-from rowferry.operators.skew import lookup
+from rowferry.operators.skew import lookup, spread
+from rowferry.session import numbered_tasks
 from rowferry.storage import Folder, is_mounted, mounted_path
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -48,10 +49,12 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "", fan_out_level
 
         return open_folders
 
-    entries = spark.range(1, numPartitions=1).select(F.lit(posixpath.dirname(prefix)).alias("path"), F.lit(True).alias("is_folder"))
+    entries = numbered_tasks(spark, 1).select(
+        F.lit(posixpath.dirname(prefix)).alias("path"), F.lit(True).alias("is_folder")
+    )
     for level in range(fan_out_levels + 1):
         opened = entries.mapInArrow(opener(recursive=level == fan_out_levels), from_arrow_schema(_ENTRY, True))
-        entries = opened.repartition(_task_count(spark), "path")
+        entries = spread(opened, "path")
     return entries.drop("is_folder")
 
 
@@ -165,10 +168,6 @@ def read_text(objects: DataFrame) -> DataFrame:
     )
 
 
-def _task_count(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
     if is_mounted(uri):
         return fs.LocalFileSystem(), mounted_path(uri)

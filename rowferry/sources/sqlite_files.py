@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from rowferry.arrow import to_tuples
 from rowferry.errors import LoadError, UsageError, require_positive
 from rowferry.operators.columns import define
-from rowferry.sources.database import bindable, to_record_batch, to_tuples, wire_schema
+from rowferry.sources.database import bindable, to_record_batch, wire_schema
 from rowferry.sources.dialects import SQLITE, catalog_field
 from rowferry.sources.endpoint import Endpoint
 from rowferry.storage import mounted_path

@@ -89,7 +89,7 @@ class Table:
             self._pending = None
 
     def create(self, schema: StructType, paths: Sequence[str] = ()) -> Self:
-        """Start the table afresh: empty, or as a copy that shares the Parquet files at `paths` without changing them."""
+        """Start the table afresh: empty, or as a copy that only ever reads the Parquet files at `paths`."""
         self._change(schema=schema, paths=tuple(paths), properties={})
         return self
 
@@ -149,13 +149,17 @@ class Table:
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema)).limit(0)
+            return self.spark.range(0).select(
+                *(F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema)
+            ).limit(0)
         return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
 
     def _write(self, rows: DataFrame, keep: Sequence[str]) -> int:
         schema = self.schema if self.exists() else define(rows.schema.toNullable())
         path = self.folder.path(f"data/{unique_name('rows')}")
-        figures = measured_write(enforce(rows, schema), lambda frame: frame.write.options(**NO_SUCCESS_MARKER).parquet(path))
+        figures = measured_write(
+            enforce(rows, schema), lambda frame: frame.write.options(**NO_SUCCESS_MARKER).parquet(path)
+        )
         self._change(schema=schema, paths=(*keep, path) if figures["rows"] else tuple(keep))
         return figures["rows"]
 
@@ -192,7 +196,9 @@ class Table:
     def _publish(self, version: Version) -> None:
         schema = None if version.schema is None else version.schema.jsonValue()
         draft = f"versions/{unique_name('_draft')}"
-        self.folder.write_text(draft, json.dumps({"schema": schema, "paths": version.paths, "properties": version.properties}))
+        self.folder.write_text(
+            draft, json.dumps({"schema": schema, "paths": version.paths, "properties": version.properties})
+        )
         self.folder.rename(draft, _version_file(version.number))
         self._published = version
 

@@ -58,7 +58,9 @@ def read_csv(
     # record, though, provided that all columns are read.
     has_null = F.greatest(F.lit(False), *(column(name).isNull() for name in names))
     width = F.when(has_null, F.array_size(split_fields(F.col("_uneven"), F.lit(delimiter))))
-    fields = (F.coalesce(column(name), F.when(F.coalesce(width > at, F.lit(True)), "")) for at, name in enumerate(names))
+    fields = (
+        F.coalesce(column(name), F.when(F.coalesce(width > at, F.lit(True)), "")) for at, name in enumerate(names)
+    )
     values = (F.nullif(field, F.lit(null_marker)).alias(name) for field, name in zip(fields, names))
     return reader.csv(literal_path(path)).select(*values)
 
@@ -100,7 +102,7 @@ def text_columns(rows: DataFrame) -> list[str]:
 def encode_for_copy(
     rows: DataFrame, key: str, chunk_size: int = BULK_CHUNK_SIZE, null_marker: str = NULL_MARKER
 ) -> DataFrame:
-    """Each row's `key`, its `chunk_no` in key order, its CSV `line`, and whether a text in it is `ambiguous` with null."""
+    """Each row's `key`, `chunk_no` in key order and CSV `line`, and whether a text in it is `ambiguous` with null."""
     collisions = marker_collisions([column(name) for name in text_columns(rows)], null_marker)
     line = csv_line([column(name) for name in rows.columns], null_marker)
     encoded = rows.select(key, line.alias("line"), (collisions > 0).alias("ambiguous"))

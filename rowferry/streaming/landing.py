@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.jobs.file_loads import refused_records, valid_records
-from rowferry.operators.skew import spread
 from rowferry.session import run_together
 from rowferry.sources.csv_objects import CsvOptions, typed_records
 from rowferry.sources.table import Table
@@ -20,7 +19,9 @@ LEDGER_COLUMNS = "path string, readable boolean, rows_loaded bigint, rows_reject
 def watch_csv_files(spark: SparkSession, folder: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """The non-empty `*.csv` files that arrive at any depth under `folder`, as a stream of objects."""
     reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(literal_path(folder))
+    files = reader.schema(
+        "path string, modificationTime timestamp, length bigint, content binary"
+    ).load(literal_path(folder))
     return options.fill(files.select("path", F.col("modificationTime").alias("last_modified"), "content"))
 
 
@@ -34,7 +35,7 @@ def load_landed_files(
     """
 
     def handle(batch: Batch) -> None:
-        with cached(typed_records(spread(batch.rows, "path"), staging.schema)) as records, ledger.transaction():
+        with cached(typed_records(batch.rows, staging.schema)) as records, ledger.transaction():
             additions = (
                 (staging, valid_records(records).select("row.*")),
                 (quarantine, refused_records(records)),

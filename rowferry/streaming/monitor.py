@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowferry.operators.progress import run_status
 from rowferry.operators.skew import lookup
 from rowferry.sources.table import Table
-from rowferry.streaming.runner import Batch, Follower, cached
+from rowferry.streaming.runner import Batch, Follower, cached, without_repeats
 
 STALL_SECONDS = 300
 STATUS_COLUMNS = (
@@ -37,4 +37,4 @@ def monitor_loads(
             batch.apply_once(status, partial(refresh, news))
 
     lines = log.select("run_id", "chunk_no", "chunk_rows", "logged_at")
-    return follower.start(lines.dropDuplicates(["run_id", "chunk_no"]), handle)
+    return follower.start(without_repeats(lines, ["run_id", "chunk_no"]), handle)

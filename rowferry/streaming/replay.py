@@ -11,7 +11,9 @@ from rowferry.storage import NO_SUCCESS_MARKER, Folder
 from rowferry.streaming.runner import Follower, watch_folder
 
 
-def replay(rows: DataFrame, path: str, job: Callable[[DataFrame, Follower], StreamingQuery], deliveries: int = 3) -> None:
+def replay(
+    rows: DataFrame, path: str, job: Callable[[DataFrame, Follower], StreamingQuery], deliveries: int = 3
+) -> None:
     """Deliver all rows, unchanged and in no particular order, as files to an inbox under the new folder `path`.
 
     After each delivery the job is started from its stored progress, and stops when it has caught up.

@@ -1,9 +1,11 @@
 """Watching a folder, and applying each micro-batch to tables exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -27,6 +29,23 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, max
     return reader.parquet(literal_path(folder))
 
 
+def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, however late a repeat of it comes.
+
+    Spark sends every repeat to the one task that holds its key's state, so most are dropped before that shuffle.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(
+                numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy()
+            )
+
+    keys = list(keys)
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(keys)
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch. After a stop, Spark hands over the unfinished one again under the same number."""
@@ -60,7 +79,9 @@ class Follower:
 
         writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.checkpoint)
         with _state_on_disk(stream.sparkSession):
-            return (writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)).start()
+            return (
+                writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+            ).start()
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from rowferry.operators.columns import all_present
 from rowferry.operators.upsert import plan_columns
 from rowferry.session import run_together
 from rowferry.sources.table import Table
-from rowferry.streaming.runner import Batch, Follower
+from rowferry.streaming.runner import Batch, Follower, without_repeats
 
 
 def copy_once(stream: DataFrame, follower: Follower, target: Table, keys: Sequence[str]) -> StreamingQuery:
@@ -20,7 +20,7 @@ def copy_once(stream: DataFrame, follower: Follower, target: Table, keys: Sequen
     def handle(batch: Batch) -> None:
         batch.apply_once(target, partial(target.append, batch.rows))
 
-    return follower.start(stream.dropDuplicates(list(keys)), handle)
+    return follower.start(without_repeats(stream, keys), handle)
 
 
 def upsert_latest(
@@ -36,7 +36,9 @@ def upsert_latest(
     def handle(batch: Batch) -> None:
         merge = partial(target.upsert, batch.rows.where(keyed), keys, [version], version=version)
         reject = partial(quarantine.append, batch.rows.where(~keyed))
-        run_together(target.spark, partial(batch.apply_once, target, merge), partial(batch.apply_once, quarantine, reject))
+        run_together(
+            target.spark, partial(batch.apply_once, target, merge), partial(batch.apply_once, quarantine, reject)
+        )
 
     return follower.start(stream, handle)
 
@@ -65,4 +67,4 @@ def keep_totals(
     def handle(batch: Batch) -> None:
         batch.apply_once(totals, partial(fold, batch.rows))
 
-    return follower.start(stream.dropDuplicates([row_id]), handle)
+    return follower.start(without_repeats(stream, [row_id]), handle)

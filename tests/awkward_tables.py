@@ -13,7 +13,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TEXTS = [None, "", " ", "plain", "plain ", "Größe", "\\N", "a,b", 'say "hi"', "two\nlines", "cr\rlf\r\n", "back\\", "😀", "NaN"]
+TEXTS = [
+    None, "", " ", "plain", "plain ", "Größe", "\\N", "a,b", 'say "hi"', "two\nlines", "cr\rlf\r\n", "back\\", "😀",
+    "NaN",
+]
 REGIONS = ["EMEA", "EMEA", "EMEA", "APAC", "APAC", "emea", " EMEA", "", "\\N"]
 STATUSES = ["new", "open", "shipped", "shipped", "cancelled", "cancelled", "Cancelled", ""]
 CUSTOMERS = ["hot"] * 8 + TEXTS[1:]
@@ -35,7 +38,9 @@ def write(schemas_from: str, folder: Path) -> str:
         odd = {field.name: math.nan for field in table.schema if pa.types.is_floating(field.type)}
         extra = [{**odd, table.column_names[0]: 900}, {table.column_names[0]: 901}]
         repeats = table.slice(0, 3 if name in ("lineitem", "events") else 0)
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(extra, table.schema), repeats]), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([table, pa.Table.from_pylist(extra, table.schema), repeats]), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -105,7 +110,10 @@ def _warehouse_orders(rng):
 
 
 def _order_changes(rng):
-    keys = [(_or_null(rng, ORDER_IDS + [7] * 30), _or_null(rng, [f"{kind}{n}" for kind in "RN" for n in range(40)])) for _ in range(200)]
+    keys = [
+        (_or_null(rng, ORDER_IDS + [7] * 30), _or_null(rng, [f"{kind}{n}" for kind in "RN" for n in range(40)]))
+        for _ in range(200)
+    ]
     chain = [(9000 + (step + 1) // 2, f"C{step // 2}") for step in range(60)]
     change_ids = sorted(rng.sample(range(-(2**45), 2**45), 130) + list(range(130)))
     rows = [
@@ -148,7 +156,11 @@ def _csv_text(rng, names, delimiter, header):
     }
 
     def field(name):
-        text = rng.choice(cells.get(name, ["Müller", "open", "EMEA", "x"] * 4 + ["", "\\N", "NULL", " a ", 'q"q', "a\rb", "l\nb", "a;b,c|d"]))
+        text = rng.choice(
+            cells.get(
+                name, ["Müller", "open", "EMEA", "x"] * 4 + ["", "\\N", "NULL", " a ", 'q"q', "a\rb", "l\nb", "a;b,c|d"]
+            )
+        )
         needs_quotes = delimiter in text or "\n" in text
         return '"' + text.replace('"', '""') + '"' if needs_quotes or rng.random() < 0.2 else text
 
@@ -163,10 +175,19 @@ def _csv_text(rng, names, delimiter, header):
 def _lake_objects(rng):
     objects = {}
     for number in range(50):
-        names = rng.choice([ORDER_NAMES] * 3 + [ORDER_NAMES[:4], ORDER_NAMES[::-1], ["region", "depot", *ORDER_NAMES], ORDER_NAMES[1:]])
-        delimiter, encoding = rng.choice([None, ";", "\t", "|", "^", "]", "\\", "§"]), rng.choice([None, "utf-8", "iso-8859-1"])
+        names = rng.choice(
+            [ORDER_NAMES] * 3 + [ORDER_NAMES[:4], ORDER_NAMES[::-1], ["region", "depot", *ORDER_NAMES], ORDER_NAMES[1:]]
+        )
+        delimiter, encoding = rng.choice(
+            [None, ";", "\t", "|", "^", "]", "\\", "§"]
+        ), rng.choice([None, "utf-8", "iso-8859-1"])
         declared = rng.choice([None, [], names])
-        options = {"delimiter": delimiter, "encoding": encoding, "column_names": declared, "null_marker": rng.choice([None, "\\N", "NULL"])}
+        options = {
+            "delimiter": delimiter,
+            "encoding": encoding,
+            "column_names": declared,
+            "null_marker": rng.choice([None, "\\N", "NULL"]),
+        }
         content = _csv_text(rng, names, delimiter or ",", not declared).encode(encoding or "utf-8", "replace")
         objects[f"landing/d{number % 5}/orders {number}.csv"] = {"content": content, **options}
         objects[f"stage/d{number % 3}/{number}.csv.gz"] = {"content": gzip.compress(content, mtime=0), **options}
@@ -191,23 +212,36 @@ def _lake_objects(rng):
     for name, content in {"cut": gzip.compress(header * 9)[:-5], "plain": header, "empty": b""}.items():
         objects[f"stage/broken/{name}.csv.gz"] = {"content": content, "column_names": ORDER_NAMES}
 
-    tails = ["", ',"kind":null', ',"kind":"ü\\n"', ',"kind":3', ',"user_id":7', ',"user_id":"7"', ',"user_id":7.0', ',"value":2', ',"value":1e400',
-             ',"value":NaN', ',"value":"1"', ',"value":true', ',"payload":{}', ',"payload":""', ',"Kind":1', ',"kind":1,"kind":"b"', ',"x":{"a":1,"a":2}',
-             ',"_seal":1', ","]
-    wrong = ["", " ", "null", "[]", "{}", '[{"event_id":1}]', '{"event_id":1', '{"event_id":1} x', '{"event_id":1}]', '{"event_id":1},{"event_id":2}',
-             "{'event_id':1}", '{"event_id":1e2}', '{"event_id":9223372036854775808}', '{"event_id":01}', '﻿{"event_id":1}']
+    tails = [
+        "", ',"kind":null', ',"kind":"ü\\n"', ',"kind":3', ',"user_id":7', ',"user_id":"7"', ',"user_id":7.0',
+        ',"value":2', ',"value":1e400', ',"value":NaN', ',"value":"1"', ',"value":true', ',"payload":{}',
+        ',"payload":""', ',"Kind":1', ',"kind":1,"kind":"b"', ',"x":{"a":1,"a":2}', ',"_seal":1', ",",
+    ]
+    wrong = [
+        "", " ", "null", "[]", "{}", '[{"event_id":1}]', '{"event_id":1', '{"event_id":1} x', '{"event_id":1}]',
+        '{"event_id":1},{"event_id":2}', "{'event_id':1}", '{"event_id":1e2}', '{"event_id":9223372036854775808}',
+        '{"event_id":01}', '\ufeff{"event_id":1}',
+    ]
     for number in range(8):
         sound = [f'{{"event_id":{rng.choice(ORDER_IDS)}{tail}}}{rng.choice(["", " ", chr(13)])}' for tail in tails]
-        objects[f"events/2026/{number % 2}/{number}.jsonl"] = {"content": "\n".join(rng.sample(sound + wrong, 25)).encode()}
+        objects[f"events/2026/{number % 2}/{number}.jsonl"] = {
+            "content": "\n".join(rng.sample(sound + wrong, 25)).encode()
+        }
     objects["events/2026/bad.jsonl"] = {"content": b'{"event_id":1,"kind":"\xfc"}'}
 
     for number, content in enumerate([b"", b"\xef\xbb\xbfa\r\n", "😀ü".encode(), b"\xfc", b"\xed\xa0\x80", b"\xc0\x80"]):
         for encoding in (None, "iso-8859-1", "utf-16"):
             objects[f"reports/{number}-{encoding}.txt"] = {"content": content, "encoding": encoding}
-    for path in ("_SUCCESS", "top.txt", "landing/d0/_SUCCESS", "landing/d1/_SUCCESS", "only/_SUCCESS", "events/2026/.hidden",
-                 "events/2026/￿", "events/2026/😀", "Events/2026/x", "odd/[a]*%20:b", "odd/x_SUCCESS"):
+    empty_files = [
+        "_SUCCESS", "top.txt", "landing/d0/_SUCCESS", "landing/d1/_SUCCESS", "only/_SUCCESS", "events/2026/.hidden",
+        "events/2026/\uffff", "events/2026/😀", "Events/2026/x", "odd/[a]*%20:b", "odd/x_SUCCESS",
+    ]
+    for path in empty_files:
         objects[path] = {"content": b""}
-    return [{"path": path, "last_modified": _moment(rng, nullable=False), "etag": "e", **rest} for path, rest in objects.items()]
+    return [
+        {"path": path, "last_modified": _moment(rng, nullable=False), "etag": "e", **rest}
+        for path, rest in objects.items()
+    ]
 
 
 def _load_rows(rng):
@@ -216,7 +250,9 @@ def _load_rows(rng):
         as_mapping, row_no = rng.random() < 0.6, rng.choice([-5, 0, 2**40])
         for place in range(size):
             row_no += rng.choice([1, 1, 3, 70_000])
-            fault = rng.choice(["mixed", "short", "long", "null", "duplicate", "bare"]) if rng.random() < 0.7 / size else None
+            fault = rng.choice(
+                ["mixed", "short", "long", "null", "duplicate", "bare"]
+            ) if rng.random() < 0.7 / size else None
             values = [str(0 if fault == "duplicate" else place), "c", None if fault == "null" else "", "1.5", "more"]
             items = list(zip(ORDER_NAMES, values))[: {"short": 3, "long": 5, "bare": 0}.get(fault, 4)]
             row = {"load_id": load_id, "row_no": row_no}
@@ -247,12 +283,16 @@ def _load_chunks(rng):
 
 
 def _statement_log(rng):
-    starts = ["select", "SELECT 1 from t", " \n Create", "create(", "SET", "settle", " drop", "-- drop", ""]
-    parts = ["a = 'x'", "a='", "a <>  ( 'x'", "b LiKe'x'", "ilike ''", "xin ('a')", "éin 'a'", "in (('a'))", "{}", "{näme_1}", "{a b}", "= ?",
-             "x" * 150, "\r\n\t", "😀" * 80, *SECRETS]
-    literals = [None, "null", "NULL", "", "007", "str:null", "str:", "int:7", "int: -8 ", "int:+9", "int:", "int:1.0", "int:٣", "int:7\n",
-                "int:9223372036854775808", "int:-9223372036854775808", "INT:7", " int:7", "float:1.", "float:.5e-3", "float: +2 ", "float:.",
-                "float:1e", "float:nan", "float:1f", "bool: YES ", "bool:on", "bool:y", "bool:", "a:b"]
+    starts = ["select", "SELECT 1 from t", " \n\u2003Create", "create(", "SET", "settle", "\xa0drop", "-- drop", ""]
+    parts = [
+        "a = 'x'", "a='", "a <> \u2003( 'x'", "b LiKe'x'", "ilike ''", "xin ('a')", "éin 'a'", "in (('a'))", "{}",
+        "{näme_1}", "{a b}", "= ?", "x" * 150, "\r\n\t", "😀" * 80, *SECRETS,
+    ]
+    literals = [
+        None, "null", "NULL", "", "007", "str:null", "str:", "int:7", "int: -8 ", "int:+9", "int:", "int:1.0", "int:٣",
+        "int:7\n", "int:9223372036854775808", "int:-9223372036854775808", "INT:7", " int:7", "float:1.", "float:.5e-3",
+        "float: +2 ", "float:.", "float:1e", "float:nan", "float:1f", "bool: YES ", "bool:on", "bool:y", "bool:", "a:b",
+    ]
     rows = [
         {
             "statement_id": statement_id,
@@ -277,7 +317,9 @@ def _driver_errors(rng):
             "error_type": rng.choice(["ValueError", "OPERATIONALERROR", "Odd", ""]),
             "error_code": _or_null(rng, ["1", "10", "", "429"]),
             "sql_state": _or_null(rng, ["08006", "40p01", "23505", "0"]),
-            "message": _or_null(rng, [" ".join(rng.sample(["Timeout", "it's 100% {odd}\\", "DÉJÀ", "${x}", "lost", *SECRETS], 3))]),
+            "message": _or_null(
+                rng, [" ".join(rng.sample(["Timeout", "it's 100% {odd}\\", "DÉJÀ", "${x}", "lost", *SECRETS], 3))]
+            ),
             "occurred_at": _moment(rng, nullable=False),
             "recovered": _or_null(rng, [True, False]),
         }
@@ -303,7 +345,12 @@ def _error_rules(rng):
     ]
     names = ("backend", "tested_field", "comparison", "token")
     return [
-        {"rule_id": 10 * number - 20, "stage": f"stage '{number}'", "retryable": number % 4 > 0, **dict(zip(names, rule))}
+        {
+            "rule_id": 10 * number - 20,
+            "stage": f"stage '{number}'",
+            "retryable": number % 4 > 0,
+            **dict(zip(names, rule)),
+        }
         for number, rule in enumerate(rules)
     ]
 
@@ -318,12 +365,28 @@ def _connection_records(rng):
             "connection_id": connection_id,
             "deployment_id": rng.choice([1, 1, rng.randrange(90)]),
             "connection_name": _or_null(rng, ["main", "main", "", "  ", "\t"]),
-            "backend": _or_null(rng, ["sqlite", "PostgreSQL", "mariadb", "oracle", "snowflake", "azure_blob", "db2", " mysql"]),
+            "backend": _or_null(
+                rng, ["sqlite", "PostgreSQL", "mariadb", "oracle", "snowflake", "azure_blob", "db2", " mysql"]
+            ),
             **{name: _or_null(rng, ["x", "x", "", " "]) for name in ("host", "database_name", "user_name")},
             "port": _or_null(rng, [1, 5432, 65_535, 65_536, 0]),
             "secret": _or_null(rng, ["env:A", "ENV:A", "Literal:s3cr3t", "literal:", "bare", "ssm:s3cr3t", ":x", ""]),
-            "options": _or_null(rng, [_pairs(rng, [(name, rng.choice([None, "u:s3cr3t-next@a.*b"])) for name in rng.sample(option_names, 2)])]),
-            "pool": block({"min_size": [-1, 0, 6], "max_size": [-1, 0, 9], "timeout": [0.0, 1.0, math.nan], "recycle": [-1.0, -0.0, math.nan]}),
+            "options": _or_null(
+                rng,
+                [
+                    _pairs(
+                        rng, [(name, rng.choice([None, "u:s3cr3t-next@a.*b"])) for name in rng.sample(option_names, 2)]
+                    )
+                ],
+            ),
+            "pool": block(
+                {
+                    "min_size": [-1, 0, 6],
+                    "max_size": [-1, 0, 9],
+                    "timeout": [0.0, 1.0, math.nan],
+                    "recycle": [-1.0, -0.0, math.nan],
+                }
+            ),
             "retry": block(
                 {
                     "max_attempts": [0, 1, 2, 12, 12, 1500],
@@ -342,32 +405,65 @@ def _connection_records(rng):
 
 
 def _deployments(rng):
-    templates = ["${env:A}", "${env: A }/${env:EMPTY:-x}", "${env:NONE:-a:-b}", "${env:NONE}", "${env:NESTED}", "${vault:k}${file:/none}",
-                 "${ssm:k}", "${env:A", "${env:${env:A}}", "$${env:A:-}$", "${env:INLINE}", "Literal:x", "plain", "ü\n"]
+    templates = [
+        "${env:A}", "${env: A }/${env:EMPTY:-x}", "${env:NONE:-a:-b}", "${env:NONE}", "${env:NESTED}",
+        "${vault:k}${file:/none}", "${ssm:k}", "${env:A", "${env:${env:A}}", "$${env:A:-}$", "${env:INLINE}",
+        "Literal:x", "plain", "ü\n",
+    ]
 
     def value(depth):
         if depth and rng.random() < 0.5:
-            return {name: value(depth - 1) for name in rng.sample(["max_size", "timeout", "a/b~c", "", "sslmode"], rng.randrange(3))}
+            return {
+                name: value(depth - 1)
+                for name in rng.sample(["max_size", "timeout", "a/b~c", "", "sslmode"], rng.randrange(3))
+            }
         return rng.choice([None, 5, 1.0, True, [], [1.50, {"k": "${env:A}"}, "ü"], *rng.sample(templates, 3)])
 
     def entry():
-        chosen = {name: value(0) for name in rng.sample(["backend", "host", "database", "schema", "user", "secret", "port"], 3)}
+        chosen = {
+            name: value(0)
+            for name in rng.sample(["backend", "host", "database", "schema", "user", "secret", "port"], 3)
+        }
         chosen |= {name: value(3) for name in rng.sample(["pool", "options", "host"], rng.randrange(3))}
         return rng.choice([chosen] * 8 + [None, 3, {}])
 
     def entries():
-        return rng.choice([{name: entry() for name in rng.sample(["main", "main-pool", " dépôt ", "a/b", ""], 3)}] * 8 + [None, [], {}])
+        return rng.choice(
+            [
+                {name: entry() for name in rng.sample(["main", "main-pool", " dépôt ", "a/b", ""], 3)}
+            ] * 8 + [None, [], {}]
+        )
 
     def section():
         return {"defaults": entry(), "connections": entries()}
 
-    variables = [("A", "old"), ("A", "$1\\"), ("EMPTY", ""), ("NESTED", "${env:A}"), ("INLINE", "literal:x"), ("DB_MAIN_HOST", "${env:A}"),
-                 ("DB_MAIN_host", "no"), ("DB_MAIN_POOL_MAX_SIZE", "3"), ("DB_MAIN_POOL_USER", "u"), ("DB_MAIN_PASSWORD", ""), ("DB_MAIN_SECRET", ""),
-                 ("DB_D_P_T_PASSWORD", "s3cr3t"), ("DB__USER", "nameless"), ("DB_MAIN_OPTIONS", '{"sslmode": {"a": 1e2}, "timeout": null}'),
-                 ("DB_A_B_OPTIONS", "{oops"), ("DB_MAIN_OPTION_SSLMODE", "on"), ("DB_MAIN_OPTION_SslMode", "off"), ("DB_A_B_OPTION_A/B~C", "v")]
+    variables = [
+        ("A", "old"),
+        ("A", "$1\\"),
+        ("EMPTY", ""),
+        ("NESTED", "${env:A}"),
+        ("INLINE", "literal:x"),
+        ("DB_MAIN_HOST", "${env:A}"),
+        ("DB_MAIN_host", "no"),
+        ( "DB_MAIN_POOL_MAX_SIZE", "3", ),
+        ("DB_MAIN_POOL_USER", "u"),
+        ("DB_MAIN_PASSWORD", ""),
+        ("DB_MAIN_SECRET", ""),
+        ("DB_D_P_T_PASSWORD", "s3cr3t"),
+        ("DB__USER", "nameless"),
+        ("DB__OPTIONS", "{}"),
+        ( "DB_MAIN_OPTIONS", '{"sslmode": {"a": 1e2}, "timeout": null}', ),
+        ("DB_A_B_OPTIONS", "{oops"),
+        ("DB_MAIN_OPTION_SSLMODE", "on"),
+        ( "DB_MAIN_OPTION_SslMode", "off", ),
+        ("DB_A_B_OPTION_A/B~C", "v"),
+    ]
     rows = []
     for deployment_id in range(80):
-        file = section() | {"default_profile": rng.choice(["dev", "dev", "", None, 4]), "profiles": rng.choice([{"dev": section(), "prod": None}] * 4 + [{}, 7])}
+        file = section() | {
+            "default_profile": rng.choice(["dev", "dev", "", None, 4]),
+            "profiles": rng.choice([{"dev": section(), "prod": None}] * 4 + [{}, 7]),
+        }
         text = json.dumps(file).replace("1.5", "1.50")
         rows.append(
             {
@@ -376,7 +472,18 @@ def _deployments(rng):
                 "config_json": rng.choice([text] * 20 + [None, "", "[]", "{}", text[:-9], text + "x", '{"a": NaN}']),
                 "overrides_json": rng.choice([None, "{oops", json.dumps(entries()), json.dumps(entries())]),
                 "env_vars": _or_null(rng, [_pairs(rng, [item for item in variables if rng.random() < 0.6])]),
-                "secrets": _or_null(rng, [_pairs(rng, [(rng.choice(["vault:k", f"vault:{n}"]), secret) for n, secret in enumerate(rng.sample(SECRETS, 6))])]),
+                "secrets": _or_null(
+                    rng,
+                    [
+                        _pairs(
+                            rng,
+                            [
+                                (rng.choice(["vault:k", f"vault:{n}"]), secret)
+                                for n, secret in enumerate(rng.sample(SECRETS, 6))
+                            ],
+                        )
+                    ],
+                ),
             }
         )
     return rows

@@ -1,8 +1,10 @@
 """Comparing results, and reaching the test tables."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,12 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def as_tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
@@ -36,7 +44,9 @@ def as_tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return [tuple(row) for row in rows]
 
 
-def assert_same_rows(found: DataFrame | pa.Table | Iterable[Sequence], expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_same_rows(
+    found: DataFrame | pa.Table | Iterable[Sequence], expected: DataFrame | pa.Table | Iterable[Sequence]
+) -> None:
     """Equal as multisets of rows, with floating-point numbers equal but for rounding."""
     found, expected = (sorted(as_tuples(rows), key=_sort_key) for rows in (found, expected))
     for ours, theirs in zip(found, expected):

@@ -19,7 +19,11 @@ connections:
 profiles:
   dev:
     connections:
-      shop: {backend: sqlite, database: "${env:MADE_UP_ROOT}/shop.db", secret: "literal:made_up", options: {busy_timeout: 60000}}
+      shop:
+        backend: sqlite
+        database: ${env:MADE_UP_ROOT}/shop.db
+        secret: literal:made_up
+        options: {busy_timeout: 60000}
   broken:
     connections:
       shop: {backend: postgres, port: 0}
@@ -48,7 +52,10 @@ def people_in(tmp_path):
 
 def test_a_csv_file_is_upserted_into_a_database(cli, tmp_path, capsys):
     (tmp_path / "new.txt").write_bytes("name;id\nzoë;1\ncy;3\n-;4\n".encode("iso-8859-1"))
-    load = ["load", "shop", "people", tmp_path / "new.txt", "--delimiter", ";", "--encoding", "iso-8859-1", "--null-marker", "-"]
+    load = [
+        "load", "shop", "people", tmp_path / "new.txt", "--delimiter", ";", "--encoding", "iso-8859-1", "--null-marker",
+        "-",
+    ]
     assert cli(*load, "--max-rejected", 0) == 1
     assert cli(*load, "--upsert-key", "id") == 0
     assert "2 row(s) into people" in capsys.readouterr().out
@@ -56,7 +63,20 @@ def test_a_csv_file_is_upserted_into_a_database(cli, tmp_path, capsys):
 
 
 def test_a_table_is_copied_between_named_stores_and_repaired(cli, lake, capsys):
-    assert cli("copy", "shop", "lake", "people", "--where", "id = 1", "--select", "id", "--select", "upper(name) AS name", "--select", "team") == 0
+    assert cli(
+        "copy",
+        "shop",
+        "lake",
+        "people",
+        "--where",
+        "id = 1",
+        "--select",
+        "id",
+        "--select",
+        "upper(name) AS name",
+        "--select",
+        "team",
+    ) == 0
     assert_same_rows(lake.table("people").read(), [(1, "ADA", "red")])
     assert cli("reconcile", "shop", "lake", "people", "--key", "id") == 0
     assert "missing" in capsys.readouterr().out
@@ -75,8 +95,23 @@ def test_statements_change_and_export_a_database(cli, tmp_path, capsys):
     assert cli("query", "shop", "--sql", "UPDATE people SET name = ? WHERE id = ?", "-p", "007", "-p", "int:2") == 0
     assert "1 row(s) affected" in capsys.readouterr().out
     (tmp_path / "top.sql").write_text("SELECT * FROM people WHERE id > ? ORDER BY id DESC")
-    assert cli("query", "shop", "--file", tmp_path / "top.sql", "-p", "int:0", "--out", tmp_path / "out", "--format", "json", "--limit", 1) == 0
-    assert [json.loads(path.read_text()) for path in tmp_path.glob("out/part-*")] == [{"id": 2, "name": "007", "team": None}]
+    assert cli(
+        "query",
+        "shop",
+        "--file",
+        tmp_path / "top.sql",
+        "-p",
+        "int:0",
+        "--out",
+        tmp_path / "out",
+        "--format",
+        "json",
+        "--limit",
+        1,
+    ) == 0
+    assert [json.loads(path.read_text()) for path in tmp_path.glob("out/part-*")] == [
+        {"id": 2, "name": "007", "team": None}
+    ]
 
 
 def test_tables_are_created_and_copied_as_a_set(cli, lake, tmp_path):
@@ -111,8 +146,19 @@ def test_a_ready_made_job_runs_by_name(cli, data_dirs, capsys):
 
 
 def test_the_environment_alone_can_define_a_connection_and_code_beats_it(spark):
-    fields = {"BACKEND": "postgresql", "HOST": "db.invalid", "DATABASE": "d", "SCHEMA": "s", "PASSWORD": "made-up", "OPTION_SSLMODE": "require"}
+    fields = {
+        "BACKEND": "postgresql",
+        "HOST": "db.invalid",
+        "DATABASE": "d",
+        "SCHEMA": "s",
+        "PASSWORD": "made-up",
+        "OPTION_SSLMODE": "require",
+    }
     connections = Connections(spark, {}, environment={f"DB_MAIN_DB_{field}": value for field, value in fields.items()})
     endpoint = connections.open("main-db", host="replica.invalid", pool={"max_size": 9}).endpoint
     assert endpoint.arguments == {"host": "replica.invalid", "dbname": "d", "sslmode": "require"}
-    assert (endpoint.secret, endpoint.max_connections, endpoint.setup) == ("env:DB_MAIN_DB_PASSWORD", 9, ['SET search_path TO "s"'])
+    assert (endpoint.secret, endpoint.max_connections, endpoint.setup) == (
+        "env:DB_MAIN_DB_PASSWORD",
+        9,
+        ['SET search_path TO "s"'],
+    )

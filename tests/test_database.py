@@ -21,17 +21,21 @@ from rowferry.sources.endpoint import Endpoint, look_up_secret
 from rowferry.sources.registry import SourceRegistry
 from rowferry.sources.sqlite_files import SqliteFiles, write_sqlite_files
 from tests.awkward_tables import TEXTS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def open_database(spark, tmp_path, dialect=SQLITE, **settings):
     setup = ["PRAGMA busy_timeout = 60000"] if dialect.name == "sqlite" else []
-    return Database(spark, Endpoint(dialect, {"database": str(tmp_path / "test.db")}, setup=setup, **settings), chunk_size=7)
+    return Database(
+        spark, Endpoint(dialect, {"database": str(tmp_path / "test.db")}, setup=setup, **settings), chunk_size=7
+    )
 
 
 @pytest.fixture
 def texts(spark):
-    return spark.createDataFrame(list(enumerate([*TEXTS, "NULL", "'; DROP TABLE t; --"])), "id bigint, `odd \"name\"` string")
+    return spark.createDataFrame(
+        list(enumerate([*TEXTS, "NULL", "'; DROP TABLE t; --"])), "id bigint, `odd \"name\"` string"
+    )
 
 
 @pytest.mark.parametrize("dialect, method", [(SQLITE, "copy-fallback"), (DUCKDB, "copy")])
@@ -46,7 +50,10 @@ def test_a_bulk_copy_keeps_every_text_and_names_its_method(spark, tmp_path, text
 @pytest.mark.parametrize("dialect", [SQLITE, DUCKDB])
 def test_other_types_survive_the_trip(spark, tmp_path, dialect):
     columns = "id bigint, flag boolean, day date, at timestamp_ntz, price decimal(10,2), raw binary"
-    rows = spark.createDataFrame([(1, True, date(2026, 3, 8), datetime(2026, 3, 8, 2, 30, 0, 1), Decimal("1.50"), b"\x00"), (2, *[None] * 5)], columns)
+    rows = spark.createDataFrame(
+        [(1, True, date(2026, 3, 8), datetime(2026, 3, 8, 2, 30, 0, 1), Decimal("1.50"), b"\x00"), (2, *[None] * 5)],
+        columns,
+    )
     table = open_database(spark, tmp_path, dialect, max_connections=1).table("t")
     table.append(rows)
     assert table.read().dtypes == rows.dtypes
@@ -107,7 +114,12 @@ def test_a_failed_replacement_keeps_the_old_rows(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "error, attempts",
-    [(sqlite3.OperationalError("database is locked"), 4), (ConnectionResetError(), 4), (sqlite3.IntegrityError("locked"), 1), (ValueError(), 1)],
+    [
+        (sqlite3.OperationalError("database is locked"), 4),
+        (ConnectionResetError(), 4),
+        (sqlite3.IntegrityError("locked"), 1),
+        (ValueError(), 1),
+    ],
 )
 def test_only_passing_failures_are_retried(monkeypatch, error, attempts):
     waits = []
@@ -139,13 +151,20 @@ def test_upsert_statements_run(spark, tmp_path, dialect, updated, expected):
     database = open_database(spark, tmp_path, dialect, max_connections=1)
     table = database.table("t").create(define("id bigint, name string, status string", ["id"], {"status": "it's new"}))
     database.execute("INSERT INTO t VALUES (1, 'old', 'open')")
-    table.upsert(spark.sql("VALUES (1L, 'last', 2), (1L, 'first', 1), (2L, 'b', 3) AS t(id, name, turn)"), ["id"], ["turn"], updated)
+    table.upsert(
+        spark.sql("VALUES (1L, 'last', 2), (1L, 'first', 1), (2L, 'b', 3) AS t(id, name, turn)"),
+        ["id"],
+        ["turn"],
+        updated,
+    )
     assert_same_rows(table.read(), [(1, expected, "open"), (2, "b", "it's new")])
     assert table.schema == define("id bigint, name string, status string", ["id"], {"status": "it's new"})
 
 
 def test_server_dialects_word_their_statements():
-    assert MYSQL.upsert("t", "ab", "a", "b") == "INSERT INTO `t` (`a`, `b`) VALUES (%s, %s) ON DUPLICATE KEY UPDATE `b` = VALUES(`b`)"
+    assert MYSQL.upsert(
+        "t", "ab", "a", "b"
+    ) == "INSERT INTO `t` (`a`, `b`) VALUES (%s, %s) ON DUPLICATE KEY UPDATE `b` = VALUES(`b`)"
     assert MYSQL.upsert("t", "ab", "a", "").endswith("UPDATE `a` = `a`")
     assert POSTGRES.upsert("t", "ab", "a", "").endswith('VALUES (%s, %s) ON CONFLICT ("a") DO NOTHING')
     assert 'USING (SELECT :1 AS "a", :2 AS "b" FROM dual)' in ORACLE.upsert("t", "ab", "a", "b")
@@ -156,7 +175,9 @@ def test_server_dialects_word_their_statements():
 
 
 def test_a_missing_client_module_is_named():
-    with pytest.raises(UsageError, match="no_such_client"), Endpoint(replace(POSTGRES, module="no_such_client"), {}).cursor():
+    with pytest.raises(UsageError, match="no_such_client"), Endpoint(
+        replace(POSTGRES, module="no_such_client"), {}
+    ).cursor():
         pass
 
 
@@ -164,7 +185,9 @@ def test_secrets_are_looked_up_and_never_shown(tmp_path, monkeypatch):
     # The password is made up.
     monkeypatch.setenv("MADE_UP_PHRASE", "made-up")
     (tmp_path / "phrase").write_text("made-up\n")
-    assert {look_up_secret(reference) for reference in ("env:MADE_UP_PHRASE", f"file:{tmp_path}/phrase", "Literal:made-up")} == {"made-up"}
+    assert {
+        look_up_secret(reference) for reference in ("env:MADE_UP_PHRASE", f"file:{tmp_path}/phrase", "Literal:made-up")
+    } == {"made-up"}
     assert "made-up" not in repr(Endpoint(POSTGRES, {"token": "made-up"}, "literal:made-up"))
     with pytest.raises(UsageError):
         look_up_secret("env:MADE_UP_AND_UNSET")
@@ -189,5 +212,5 @@ def test_jdbc_reads_ranges_and_pushes_filters_down(spark, tmp_path):
     jdbc.append_rows(rows, url, "ORDERS", chunk_size=10)
     found = jdbc.scan_table(spark, url, "ORDERS", "ID").where("AMOUNT > 9")
     assert_same_rows(found, rows.where("AMOUNT > 9"))
-    plan = found._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(found)
     assert "numPartitions=5" in plan and "GreaterThan(AMOUNT" in plan

@@ -25,7 +25,9 @@ def test_scan_bounds_split_uneven_ids_evenly(spark, data_dir):
 
 
 def test_the_profile_is_exact_but_for_distinct_counts(spark, data_dir):
-    orders, profiles = table_rows(data_dir, "source_orders"), reconciliation.approx_source_profile(spark, data_dir).collect()
+    orders, profiles = table_rows(
+        data_dir, "source_orders"
+    ), reconciliation.approx_source_profile(spark, data_dir).collect()
     assert len(profiles) == 8
     for profile in profiles:
         values = [row[profile.column_name] for row in orders if row[profile.column_name] is not None]
@@ -50,7 +52,9 @@ def test_hot_keys_are_all_found_and_no_cold_one_is(spark, data_dir):
 
 def test_hot_keys_are_found_among_more_keys_than_the_sketch_holds(spark):
     key = F.expr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END")
-    assert {row.key_value for row in frequent_keys(spark.range(400_000, numPartitions=5), key, 0.0075).collect()} == {-1, -3}
+    assert {
+        row.key_value for row in frequent_keys(spark.range(400_000, numPartitions=5), key, 0.0075).collect()
+    } == {-1, -3}
 
 
 def test_throughput_quantiles_lie_at_their_ranks(spark, data_dir):
@@ -60,7 +64,9 @@ def test_throughput_quantiles_lie_at_their_ranks(spark, data_dir):
             size_class = max(10**power for power in range(10) if 10**power <= chunk["chunk_rows"])
             rates[chunk["load_method"], size_class].append(1000 * chunk["chunk_rows"] / chunk["elapsed_ms"])
     groups = load_history.approx_load_throughput(spark, data_dir).collect()
-    assert {(group.load_method, group.size_class): group.chunks for group in groups} == {key: len(found) for key, found in rates.items()}
+    assert {(group.load_method, group.size_class): group.chunks for group in groups} == {
+        key: len(found) for key, found in rates.items()
+    }
     for group in groups:
         ordered = sorted(rates[group.load_method, group.size_class])
         for share, value in ((0.05, group.p05), (0.5, group.p50), (0.95, group.p95)):

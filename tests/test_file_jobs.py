@@ -15,7 +15,11 @@ ID, AMOUNT = re.compile("[0-9]{1,18}"), re.compile(r"-?[0-9]+(\.[0-9]+)?")
 
 
 def objects(data_dir, prefix, suffix):
-    found = [row for row in table_rows(data_dir, "lake_objects") if row["path"].startswith(prefix) and row["path"].endswith(suffix)]
+    found = [
+        row
+        for row in table_rows(data_dir, "lake_objects")
+        if row["path"].startswith(prefix) and row["path"].endswith(suffix)
+    ]
     return sorted(found, key=lambda row: (row["last_modified"], row["path"]))
 
 
@@ -59,7 +63,9 @@ def read_csv(item):
     if not (names := item["column_names"] or next(lines, None)):
         return "no_header", [], []
     marker = item["null_marker"] or ""
-    padded = ((len(line), [None if field == marker else field for field in line] + [None] * len(names)) for line in lines)
+    padded = (
+        (len(line), [None if field == marker else field for field in line] + [None] * len(names)) for line in lines
+    )
     return None, names, [(width, dict(zip(names, values))) for width, values in padded]
 
 
@@ -78,7 +84,9 @@ def landed_orders(data_dir):
 
 
 def warehouse(data_dir):
-    return {row["order_id"]: tuple(row[name] for name in ORDER_NAMES) for row in table_rows(data_dir, "warehouse_orders")}
+    return {
+        row["order_id"]: tuple(row[name] for name in ORDER_NAMES) for row in table_rows(data_dir, "warehouse_orders")
+    }
 
 
 def test_records_are_read_in_each_files_dialect(spark, data_dir):
@@ -175,6 +183,12 @@ def test_the_last_valid_json_line_of_an_event_wins(spark, data_dir):
 def test_text_is_decoded_strictly(spark, data_dir):
     texts = [(item, text_of(item)) for item in objects(data_dir, "", ".txt")]
     expected = [
-        (item["path"], len(item["content"]), text is not None, None if text is None else len(text), text) for item, text in texts
+        (
+            item["path"],
+            len(item["content"]),
+            text is not None,
+            None if text is None else len(text),
+            text,
+        ) for item, text in texts
     ]
     assert_same_rows(lake.lake_read_text(spark, data_dir), expected)

@@ -10,11 +10,10 @@ from functools import reduce
 
 import pytest
 
-from rowferry.operators.fleet import PLAIN_PATHS, unloadable
+from rowferry.operators.fleet import DEPLOYMENT_COLUMNS, PLAIN_PATHS, unloadable
 from rowferry.operators.validation import rollout_gate
 from rowferry.plans import configuration
 from rowferry.plans.run import read_input
-from rowferry.sources.connections import DEPLOYMENT_COLUMNS
 from tests.support import assert_same_rows, table_rows
 
 PLACEHOLDER = re.compile(r"\$\{(env|file|vault|keyvault):([^}]*)\}")
@@ -47,7 +46,9 @@ def as_dict(pairs):
 
 
 def tagged(value, layer):
-    return {name: tagged(member, layer) for name, member in value.items()} if isinstance(value, dict) else (value, layer)
+    return {
+        name: tagged(member, layer) for name, member in value.items()
+    } if isinstance(value, dict) else (value, layer)
 
 
 def merged(left, right):
@@ -75,7 +76,7 @@ def environment_layer(name, variables):
     prefix = f"DB_{'_'.join(re.findall('[A-Za-z0-9]+', name)).upper()}_"
     own = {variable.removeprefix(prefix): value for variable, value in variables.items() if variable.startswith(prefix)}
     parts = [{"secret": f"env:{prefix}PASSWORD"}] if "PASSWORD" in own else []
-    if options := block(parse(own.get("OPTIONS"))):
+    if isinstance(options := parse(own.get("OPTIONS")), dict):
         parts.append({"options": options})
     parts += [{"options": {field[7:].lower(): value}} for field, value in own.items() if re.match("OPTION_.", field)]
     for steps in (path.strip("/").split("/") for path in PLAIN_PATHS):
@@ -100,9 +101,14 @@ def connections(data_dir, with_code):
         if (profile := active_profile(deployment)) is None:
             continue
         file, code = parse(deployment["config_json"]), parse(deployment["overrides_json"]) if with_code else {}
-        defaults = merged(tagged(block(file, "defaults"), "defaults"), tagged(block(profile, "defaults"), "profile_defaults"))
+        defaults = merged(
+            tagged(block(file, "defaults"), "defaults"), tagged(block(profile, "defaults"), "profile_defaults")
+        )
         for name in block(file, "connections") | block(profile, "connections"):
-            entry = merged(tagged(block(file, "connections", name), "shared"), tagged(block(profile, "connections", name), "profile"))
+            entry = merged(
+                tagged(block(file, "connections", name), "shared"),
+                tagged(block(profile, "connections", name), "profile"),
+            )
             environment = tagged(environment_layer(name, as_dict(deployment["env_vars"])), "environment")
             given = tagged({key: value for key, value in block(code, name).items() if value is not None}, "code")
             yield deployment, name, reduce(merged, [defaults, entry, environment, given])
@@ -114,7 +120,9 @@ def expanded(text, variables, secrets):
 
     def value(found):
         name, has_fallback, fallback = found[2].partition(":-")
-        known = variables.get(name.strip(), fallback if has_fallback else None) if found[1] == "env" else secrets.get(found[0][2:-1])
+        known = variables.get(
+            name.strip(), fallback if has_fallback else None
+        ) if found[1] == "env" else secrets.get(found[0][2:-1])
         resolved.append(known is not None)
         return found[0] if known is None else known
 
@@ -134,12 +142,23 @@ def test_listing_expands_variables_and_hides_inline_secrets(spark, data_dir):
     def listed(deployment, setting):
         if not isinstance(setting, tuple) or not isinstance(setting[0], str):
             return ""
-        return setting[0] if setting[1] == "environment" else expanded(setting[0], as_dict(deployment["env_vars"]), {})[0]
+        return setting[0] if setting[1] == "environment" else expanded(
+            setting[0], as_dict(deployment["env_vars"]), {}
+        )[0]
 
     expected = []
     for deployment, name, settings in connections(data_dir, with_code=False):
-        *target, secret = (listed(deployment, settings.get(key)) for key in ("backend", "host", "database", "schema", "user", "secret"))
-        expected.append((deployment["deployment_id"], name, *target, "literal:***" if secret.lower().startswith("literal:") else secret))
+        *target, secret = (
+            listed(deployment, settings.get(key)) for key in ("backend", "host", "database", "schema", "user", "secret")
+        )
+        expected.append(
+            (
+                deployment["deployment_id"],
+                name,
+                *target,
+                "literal:***" if secret.lower().startswith("literal:") else secret,
+            )
+        )
     assert_same_rows(configuration.config_list_connections(spark, data_dir), expected)
 
 
@@ -197,7 +216,11 @@ def gate_cases(spark):
 
 
 def test_the_gate_names_every_broken_setting(gate_cases):
-    expected = [case[1:] for case in GATE_CASES] + [("no_connections", ""), ("not_a_json_object", ""), ("undefined_profile", "")]
+    expected = [case[1:] for case in GATE_CASES] + [
+        ("no_connections", ""),
+        ("not_a_json_object", ""),
+        ("undefined_profile", ""),
+    ]
     gates = sorted(rollout_gate(gate_cases).collect())
     assert [(gate.verdict, gate.problems) for gate in gates] == expected
     assert [gate.exit_code for gate in gates] == [0 if verdict == "ok" else 2 for verdict, _ in expected]

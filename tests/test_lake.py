@@ -40,7 +40,10 @@ def test_a_listing_includes_empty_and_hidden_files_at_any_depth(spark, lake, pre
 
 
 def test_a_limited_manifest_holds_the_first_paths(spark, lake):
-    assert_same_rows(manifest(list_objects(spark, lake), "a", 2).select("position", "path"), [(1, "a/_SUCCESS"), (2, "a/b/c/d/.deep")])
+    assert_same_rows(
+        manifest(list_objects(spark, lake), "a", 2).select("position", "path"),
+        [(1, "a/_SUCCESS"), (2, "a/b/c/d/.deep")],
+    )
 
 
 def test_objects_are_copied_byte_for_byte_and_overwritten_only_if_allowed(spark, lake, tmp_path):
@@ -94,7 +97,9 @@ def test_plain_csv_is_streamed_as_strings(spark, tmp_path, marker, empty, spelle
 
 @pytest.fixture
 def people(spark, store):
-    table = store.table("people").create(define("id bigint, name string not null, team string", ["id"], {"team": "none"}))
+    table = store.table("people").create(
+        define("id bigint, name string not null, team string", ["id"], {"team": "none"})
+    )
     table.append(spark.sql("SELECT 1L AS id, 'old' AS name, 'red' AS team"))
     return table
 
@@ -112,7 +117,13 @@ def test_every_record_is_written_or_quarantined_with_a_reason(store, people, lan
     assert_same_rows(people.read(), [(1, "old", "red"), (2, "bo", "none")])
     assert_same_rows(
         store.table("refused").read().select("path", "record_no", "reason"),
-        [("a.csv", 1, "duplicate key"), ("a.csv", 3, "duplicate key"), ("a.csv", 4, "bad id"), ("a.csv", 5, "null name"), ("z.csv", None, "undecodable")],
+        [
+            ("a.csv", 1, "duplicate key"),
+            ("a.csv", 3, "duplicate key"),
+            ("a.csv", 4, "bad id"),
+            ("a.csv", 5, "null name"),
+            ("z.csv", None, "undecodable"),
+        ],
     )
 
 

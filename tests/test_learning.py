@@ -18,7 +18,9 @@ ERROR_COLUMNS = "error_id bigint, error_type string, message string, recovered b
 
 def test_recovery_chances_beat_the_training_share(spark):
     folder = data_folder("sf0.01")
-    labelled = {row["error_id"]: row for row in table_rows(folder, "driver_errors") if row["recovered"] is not None}.values()
+    labelled = {
+        row["error_id"]: row for row in table_rows(folder, "driver_errors") if row["recovered"] is not None
+    }.values()
     share = statistics.mean(row["recovered"] for row in labelled if row["occurred_at"] < CUTOFF)
     later = [row for row in labelled if row["occurred_at"] >= CUTOFF]
     scored = failures.learn_error_recovery(spark, folder).collect()
@@ -30,7 +32,11 @@ def test_recovery_chances_beat_the_training_share(spark):
 
 def test_durations_beat_the_training_median(spark):
     folder = data_folder("sf0.01")
-    chunks = {(row["run_id"], row["chunk_no"]): row for row in table_rows(folder, "load_chunks") if row["elapsed_ms"] is not None}
+    chunks = {
+        (row["run_id"], row["chunk_no"]): row
+        for row in table_rows(folder, "load_chunks")
+        if row["elapsed_ms"] is not None
+    }
     median = statistics.median(row["elapsed_ms"] for row in chunks.values() if row["logged_at"] < CUTOFF)
     later = {key: math.log1p(row["elapsed_ms"]) for key, row in chunks.items() if row["logged_at"] >= CUTOFF}
     predicted = {(run, chunk): ms for run, chunk, ms in as_tuples(load_history.learn_chunk_duration(spark, folder))}
@@ -45,7 +51,9 @@ def test_every_later_row_gets_a_usable_prediction(spark, data_dir):
     assert all(0 <= row.recovery_chance <= 1 and row.retry_advised == (row.recovery_chance >= 0.5) for row in chances)
 
     durations = as_tuples(load_history.learn_chunk_duration(spark, data_dir))
-    later = {(row["run_id"], row["chunk_no"]) for row in table_rows(data_dir, "load_chunks") if row["logged_at"] >= CUTOFF}
+    later = {
+        (row["run_id"], row["chunk_no"]) for row in table_rows(data_dir, "load_chunks") if row["logged_at"] >= CUTOFF
+    }
     assert sorted(row[:2] for row in durations) == sorted(later)
     assert all(0 <= ms < math.inf for _, _, ms in durations)
 
@@ -80,8 +88,12 @@ def test_like_messages_form_one_family(spark):
         ("monthly quota is spent, ticket {0} password=made-up-{0}", 9, False),
         ("Warteschlange läuft über ({0})", 5, None),
     ]
-    messages = [(text.format(number), recovered) for text, count, recovered in kinds for number in range(count)] + [(None, True)]
-    errors = spark.createDataFrame([(number, "Odd", *message) for number, message in enumerate(messages)], ERROR_COLUMNS)
+    messages = [
+        (text.format(number), recovered) for text, count, recovered in kinds for number in range(count)
+    ] + [(None, True)]
+    errors = spark.createDataFrame(
+        [(number, "Odd", *message) for number, message in enumerate(messages)], ERROR_COLUMNS
+    )
     assert_same_rows(
         error_families(errors).select("family_id", "template", "errors", "suggested_token", "suggested_retryable"),
         [

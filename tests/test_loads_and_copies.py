@@ -40,7 +40,9 @@ def test_fifty_thousand_orders_total_to_the_cent(spark, store):
 
 
 def test_a_report_reads_as_one_line():
-    assert str(LoadReport("t", "copy", 50_000, 10, 2.0)) == "50,000 row(s) into t in 10 chunk(s), 2.00s, 25,000 rows/s [copy]"
+    assert str(
+        LoadReport("t", "copy", 50_000, 10, 2.0)
+    ) == "50,000 row(s) into t in 10 chunk(s), 2.00s, 25,000 rows/s [copy]"
     assert LoadReport("t", "copy", 5, 1, 0.0).rows_per_second == 0
 
 
@@ -50,9 +52,13 @@ def test_an_empty_load_succeeds(spark, store):
 
 
 def test_missing_values_of_a_pandas_frame_arrive_as_null(spark, store):
-    frame = pd.DataFrame({"text": ["NaN", None], "value": [float("nan"), 1.5], "at": [pd.NaT, pd.Timestamp("2026-01-01")]})
+    frame = pd.DataFrame(
+        {"text": ["NaN", None], "value": [float("nan"), 1.5], "at": [pd.NaT, pd.Timestamp("2026-01-01")]}
+    )
     load_frame(spark.createDataFrame(frame), store.table("t"))
-    assert_same_rows(store.table("t").read().selectExpr("text", "value", "at IS NULL"), [("NaN", None, True), (None, 1.5, False)])
+    assert_same_rows(
+        store.table("t").read().selectExpr("text", "value", "at IS NULL"), [("NaN", None, True), (None, 1.5, False)]
+    )
 
 
 def test_rows_that_break_a_constraint_are_quarantined_with_a_reason(spark, store, strict):
@@ -137,13 +143,20 @@ def test_a_second_repair_changes_nothing(spark, store, strict):
     source = spark.sql("VALUES (1L, 'a'), (2L, 'b'), (4L, NULL), (5L, 'e') AS t(id, name)")
     first = repair(source, strict, store.table("refused"), ["id"])
     assert_same_rows(first, [(1, "kept"), (2, "updated"), (3, "deleted"), (4, "rejected"), (5, "inserted")])
-    assert {row.action for row in repair(source, strict, store.table("refused"), ["id"]).collect()} == {"kept", "rejected"}
+    assert {
+        row.action for row in repair(source, strict, store.table("refused"), ["id"]).collect()
+    } == {"kept", "rejected"}
 
 
 def test_a_staged_copy_reports_collisions_and_commits_all_or_nothing(spark, store, strict):
     rows = spark.createDataFrame([(1, "a"), (2, "\\N"), (3, "")], "id bigint, name string")
     report = copy_through_stage(rows, store.table("lenient"), chunk_size=2)
-    assert (report.method, report.rows_written, report.chunks, report.counts) == ("copy", 3, 2, {"marker_collisions": 1})
+    assert (report.method, report.rows_written, report.chunks, report.counts) == (
+        "copy",
+        3,
+        2,
+        {"marker_collisions": 1},
+    )
     with pytest.raises(PySparkException, match="name may not be null"):
         copy_through_stage(rows, strict)
     assert strict.read().count() == 0
@@ -159,7 +172,9 @@ def offered(spark):
 def test_exactly_the_committed_chunks_are_written(store, offered):
     load_chunk_by_chunk(offered, store.table("t"), store.table("outcomes"), ["id"], "id", chunk_size=2)
     assert_same_rows(store.table("outcomes").read(), [(1, 5, 5, 3, None, None), (2, 5, 2, 1, 3, "duplicate")])
-    assert_same_rows(store.table("t").read().groupBy("load_id", "chunk_no").count(), [(1, 1, 2), (1, 2, 2), (1, 3, 1), (2, 1, 2)])
+    assert_same_rows(
+        store.table("t").read().groupBy("load_id", "chunk_no").count(), [(1, 1, 2), (1, 2, 2), (1, 3, 1), (2, 1, 2)]
+    )
 
 
 def test_refused_loads_are_listed_with_a_reason(store, offered):

@@ -22,7 +22,9 @@ def test_preceding_aggregates_cross_blocks_at_every_level(spark, cells):
         earlier = [v for (g, k), v in cells.items() if g == group and k < key and v is not None]
         expected.append((group, key, value, sum(earlier), min(earlier, default=None)))
     rows = spark.createDataFrame([row[:3] for row in expected], "g string, k bigint, v int")
-    assert_same_rows(with_preceding(rows, "k", {"total": total_of(F.col("v")), "least": least_of(F.col("v"))}, ["g"]), expected)
+    assert_same_rows(
+        with_preceding(rows, "k", {"total": total_of(F.col("v")), "least": least_of(F.col("v"))}, ["g"]), expected
+    )
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -50,7 +52,9 @@ def test_a_function_sees_each_whole_batch_in_order(spark):
 
 def test_pandas_functions_get_exact_integers_beside_nulls(spark):
     rows = spark.createDataFrame([(1, None), (2, 2**53 + 1)], "id bigint, big bigint")
-    assert_same_rows(map_batches(rows, "id", 5, on_pandas(lambda frame: frame), rows.schema), [(1, 1, None), (1, 2, 2**53 + 1)])
+    assert_same_rows(
+        map_batches(rows, "id", 5, on_pandas(lambda frame: frame), rows.schema), [(1, 1, None), (1, 2, 2**53 + 1)]
+    )
 
 
 @pytest.mark.parametrize("cut", [with_batch_no, batches_with_copies])

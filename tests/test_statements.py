@@ -69,7 +69,11 @@ def test_other_statements_are_refused(store, items, sql):
 
 def test_queries_bind_by_position_and_by_name(spark, store, items):
     assert first_row(store, "SELECT * FROM items WHERE qty >= ? ORDER BY qty DESC", [0]).id == 4
-    assert scalar(store, "WITH found AS (SELECT * FROM items WHERE name = :name) SELECT count(*) FROM found", {"name": "a' OR 'a'='a"}) == 0
+    assert scalar(
+        store,
+        "WITH found AS (SELECT * FROM items WHERE name = :name) SELECT count(*) FROM found",
+        {"name": "a' OR 'a'='a"},
+    ) == 0
     assert scalar(store, "SELECT id FROM items WHERE id = ?", [99]) is None
     assert [row.col_name for row in query(store, "DESCRIBE items").collect()] == ["id", "name", "qty"]
     assert not spark.catalog.tableExists("items")
@@ -117,4 +121,6 @@ def test_a_script_gives_rows_counts_and_exit_codes(spark, data_dir):
         5: (0, inserted),
         6: (0, None),
     }
-    assert sum(json.loads(row.row)["orders"] for row in results if row.statement_no == 6 and row.row) == count(kept) + inserted
+    assert sum(
+        json.loads(row.row)["orders"] for row in results if row.statement_no == 6 and row.row
+    ) == count(kept) + inserted

@@ -57,7 +57,9 @@ def test_a_late_lower_version_overwrites_nothing(store, deliver, run_with_a_cras
     target = store.table("t").create(define(columns, ["id"]))
     for rows in ([(1, None, 5), (2, "b", 1), (None, "keyless", 2)], [(1, "late", 4), (2, "newer", 3)]):
         stream = deliver(rows, columns)
-        run_with_a_crash(lambda follower: upsert_latest(stream, follower, target, store.table("refused"), ["id"], "version"))
+        run_with_a_crash(
+            lambda follower: upsert_latest(stream, follower, target, store.table("refused"), ["id"], "version")
+        )
     assert_same_rows(target.read(), [(1, None, 5), (2, "newer", 3)])
     assert_same_rows(store.table("refused").read(), [(None, "keyless", 2)])
 
@@ -90,6 +92,8 @@ def test_ledger_and_staging_agree_on_files_from_a_real_folder(spark, store, tmp_
     for name in ("first.csv", "same again.csv"):
         (tmp_path / "landing" / name).write_text("id,amount\n1,2.5\n1,2.5\nx,1\n")
         stream = watch_csv_files(spark, str(tmp_path / "landing"))
-        run_with_a_crash(lambda follower: load_landed_files(stream, follower, staging, store.table("refused"), ledger, "amount"))
+        run_with_a_crash(
+            lambda follower: load_landed_files(stream, follower, staging, store.table("refused"), ledger, "amount")
+        )
     assert_same_rows(ledger.read().drop("path"), [(True, 2, 1, 5.0)] * 2)
     assert (staging.read().count(), store.table("refused").read().count()) == (4, 2)

@@ -15,7 +15,9 @@ from tests.support import assert_same_rows
 
 @pytest.fixture
 def people(store):
-    return store.table("people").create(define("id bigint, name string not null, team string", ["id"], {"team": "none"}))
+    return store.table("people").create(
+        define("id bigint, name string not null, team string", ["id"], {"team": "none"})
+    )
 
 
 def test_rows_are_appended_by_name_with_defaults(spark, store, people):

@@ -7,13 +7,20 @@ from rowferry.operators.triage import classify
 from rowferry.plans.run import read_inputs
 from tests.support import assert_same_rows
 
-CONNECTION_COLUMNS = """connection_id bigint, retry struct<max_attempts: int, initial_backoff: double, max_backoff: double,
-    multiplier: double, max_elapsed: double, jitter: string>"""
+CONNECTION_COLUMNS = """connection_id bigint, retry struct<max_attempts: int, initial_backoff: double,
+    max_backoff: double, multiplier: double, max_elapsed: double, jitter: string>"""
 
 
 @pytest.mark.parametrize(
     "attempts, limit, waits",
-    [(6, 0.0, [1, 2, 4, 8, 8]), (2**31 - 1, 10.0, [1, 2, 4]), (9, 7.0, [1, 2, 4]), (9, 0.5, []), (1, 0.0, []), (25_001, 0.0, [1, 2, 4] + [8] * 24_997)],
+    [
+        (6, 0.0, [1, 2, 4, 8, 8]),
+        (2**31 - 1, 10.0, [1, 2, 4]),
+        (9, 7.0, [1, 2, 4]),
+        (9, 0.5, []),
+        (1, 0.0, []),
+        (25_001, 0.0, [1, 2, 4] + [8] * 24_997),
+    ],
     ids=["capped", "endless attempts", "exactly at the limit", "no time", "no retries", "very long"],
 )
 def test_a_schedule_ends_at_its_attempt_or_time_limit(spark, attempts, limit, waits):

@@ -18,7 +18,9 @@ from rowferry.sources.dialects import SQLITE
 from tests.support import assert_same_rows, table_rows
 
 COLUMNS = "a int, b string, x string, y string"
-ROWS = st.tuples(st.none() | st.integers(0, 4), st.sampled_from([None, "", "k"]), *[st.none() | st.text("pq", max_size=3)] * 2)
+ROWS = st.tuples(
+    st.none() | st.integers(0, 4), st.sampled_from([None, "", "k"]), *[st.none() | st.text("pq", max_size=3)] * 2
+)
 
 
 @pytest.mark.parametrize("updated", [None, ["x"], []])
@@ -65,7 +67,9 @@ def test_upsert_on_any_key_equals_applying_each_change(spark, data_dir):
         return [[row[name] for name in ("order_id", "order_ref", "amount", "status")] for row in rows]
 
     changes = {row["change_id"]: row for row in table_rows(data_dir, "order_changes") if row["order_id"] is not None}
-    expected = apply_on_any_key(values(table_rows(data_dir, "warehouse_orders")), values(map(changes.get, sorted(changes))))
+    expected = apply_on_any_key(
+        values(table_rows(data_dir, "warehouse_orders")), values(map(changes.get, sorted(changes)))
+    )
     assert_same_rows(upserts.upsert_any_unique_key(spark, data_dir), expected)
 
 
@@ -74,12 +78,16 @@ def test_chains_longer_than_a_task_may_hold_are_settled_exactly(spark, configure
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rng = random.Random(broadcast_limit)
     chain = [(100 + (step + 1) // 2, f"chain {step // 2}") for step in range(90)]
-    crowd = [(rng.choice([1, rng.randrange(40)]), rng.choice([None, "hot", f"r{rng.randrange(40)}"])) for _ in range(90)]
+    crowd = [
+        (rng.choice([1, rng.randrange(40)]), rng.choice([None, "hot", f"r{rng.randrange(40)}"])) for _ in range(90)
+    ]
     changes = [(*keys, turn) for turn, keys in enumerate(claim for pair in zip(chain, crowd) for claim in pair)]
     columns = "id bigint, ref string, turn bigint"
     feed = spark.createDataFrame(changes, columns).selectExpr("*", "turn AS change_id")
     stored = [(0, "r0", -1)]
-    merged = upsert_on_any_key(spark.createDataFrame(stored, columns), feed, "id", "ref", "change_id", ["turn"], claims_per_task=50)
+    merged = upsert_on_any_key(
+        spark.createDataFrame(stored, columns), feed, "id", "ref", "change_id", ["turn"], claims_per_task=50
+    )
     assert_same_rows(merged, apply_on_any_key(stored, changes))
 
 
