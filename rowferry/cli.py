@@ -47,7 +47,7 @@ class Commands:
         """Run one statement; show or export its rows, or tell how many it affected."""
         args = self.args
         sql = Path(args.file).read_text(encoding="utf-8") if args.file else args.sql
-        outcome = run_statement(self._open(args.connection), sql, typed_params(self.spark, args.param))
+        outcome = run_statement(self._open(args.connection), sql, typed_params(self.spark, args.param), args.returns)
         if outcome.rows is None:
             print(f"{outcome.affected} row(s) affected")
         else:
@@ -64,9 +64,8 @@ class Commands:
         """Load a CSV file, or a folder of them, into a table."""
         args = self.args
         options = CsvOptions(args.encoding, args.delimiter, args.null_marker, args.column_name)
-        files, target = read_folder(
-            self.spark, args.files, suffix=".csv"
-        ), self._open(args.connection).table(args.table)
+        files = read_folder(self.spark, args.files, suffix=".csv")
+        target = self._open(args.connection).table(args.table)
         limits = {"max_rejected": args.max_rejected, "chunk_size": args.chunk_size}
         print(load_csv(files, target, self._quarantine(), options, args.upsert_key, args.truncate, **limits))
 
@@ -149,7 +148,8 @@ class Commands:
 
     def _source_and_target(self) -> tuple[DataFrame, Target]:
         args = self.args
-        return self._open(args.source).table(args.table).read(), self._open(args.target).table(args.into or args.table)
+        source, target = self._open(args.source), self._open(args.target)
+        return source.table(args.table).snapshot(), target.table(args.into or args.table)
 
     def _quarantine(self) -> Table:
         quarantine = Table(self.spark, self.args.quarantine or new_path(self.spark, "quarantine"))
@@ -191,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
     statement = sub.add_mutually_exclusive_group(required=True)
     statement.add_argument("--sql", help="the statement")
     statement.add_argument("--file", help="a file that holds the statement")
+    sub.add_argument("--returns", metavar="COLUMNS", help="let the database run the query, which gives these columns")
     repeatable(sub, "-p", "--param", help="a value to bind: text, null, int:7, float:1.5 or bool:yes")
 
     sub = command(Commands.create, "connection", "table")

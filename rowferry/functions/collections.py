@@ -48,13 +48,11 @@ def pairs_to_map(pairs: Column) -> Column:
 
     def latest_of_each(complete: Column) -> Column:
         names, size = complete["name"], F.array_size(complete)
-        lasts = bind(
-            F.reverse(names),
-            lambda backwards: F.filter(
-                complete, lambda pair, at: F.array_position(backwards, pair["name"]) + at == size
-            ),
-        )
-        return F.when(F.array_size(F.array_distinct(names)) == size, complete).otherwise(lasts)
+
+        def lasts(backwards: Column) -> Column:
+            return F.filter(complete, lambda pair, at: F.array_position(backwards, pair["name"]) + at == size)
+
+        return F.when(F.array_size(F.array_distinct(names)) == size, complete).otherwise(bind(F.reverse(names), lasts))
 
     given = F.filter(pairs, lambda pair: pair["name"].isNotNull() & pair["value"].isNotNull())
     return F.map_from_entries(bind(F.coalesce(given, F.array()), latest_of_each))

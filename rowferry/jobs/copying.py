@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from rowferry.errors import UsageError, require_positive, verify_equal
 from rowferry.jobs.loading import as_one_unit, load, set_aside
 from rowferry.operators.batches import batch_of, with_batch_no
-from rowferry.operators.columns import broken_constraint, column, require_distinct
+from rowferry.operators.columns import broken_constraint, column, define, require_distinct
 from rowferry.operators.ordering import COUNTER, with_running_totals
 from rowferry.operators.reconcile import compare_rows, compare_tables
 from rowferry.operators.upsert import ONE_PER_KEY, upsert
 from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer, log
 from rowferry.session import run_together
 from rowferry.sources.connections import Store, Target
+from rowferry.sources.database import Database
 from rowferry.sources.table import Table, TableFolder
 from rowferry.workspace import materialise_measured
 
+_TABLES_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -127,6 +130,8 @@ def copy_changes(
     columns are written on insert only.
     """
     with target.transaction():
+        if not target.exists():
+            target.create(define(source.schema.toNullable(), keys))
         mark = target.read().agg(F.max(changed_at).cast("string")).first()[0]
         log.info("copying into %s what changed since %s", target.name, mark)
         if mark is not None:
@@ -150,7 +155,7 @@ def copy_tables(source: Store, target: Store, names: Sequence[str], journal: Tab
     def copy(name: str) -> DataFrame:
         copied, entry = target.table(name), journal.table(name)
         if "verified" not in entry.properties:
-            timer, rows = LoadTimer(name, "copy"), source.table(name).read()
+            timer, rows = LoadTimer(name, "copy"), source.table(name).snapshot()
             with as_one_unit(copied):
                 copied.replace(rows)
                 comparison = compare_tables(rows, copied.read())
@@ -158,7 +163,7 @@ def copy_tables(source: Store, target: Store, names: Sequence[str], journal: Tab
             entry.record(verified=asdict(comparison))
             timer.finish(comparison.target_rows)
         verified, first = entry.properties["verified"], column(copied.schema.names[0])
-        return copied.read().agg(
+        return copied.snapshot().agg(
             F.lit(name).alias("table_name"),
             F.lit(verified["source_rows"]).cast("bigint").alias("source_rows"),
             F.count("*").alias("target_rows"),
@@ -168,7 +173,10 @@ def copy_tables(source: Store, target: Store, names: Sequence[str], journal: Tab
             F.lit(verified["differing_rows"]).cast("bigint").alias("differing_rows"),
         )
 
-    return reduce(DataFrame.union, run_together(source.spark, *(partial(copy, name) for name in names)))
+    # One table at a time already uses all the connections that a database allows.
+    at_once = 1 if isinstance(source, Database) or isinstance(target, Database) else _TABLES_AT_ONCE
+    copies = run_together(source.spark, *(partial(copy, name) for name in names), at_once=at_once)
+    return reduce(DataFrame.union, copies)
 
 
 def repair(
@@ -180,36 +188,37 @@ def repair(
     'inserted', 'kept' or 'updated'. Columns that the source lacks are left alone.
     """
     timer, keys, action = LoadTimer(target.name, "repair"), list(keys), F.col("action")
-    reason = broken_constraint(target.schema, source.columns)
-    accepted, reject = set_aside(source, reason, quarantine)
+    accepted, reject = set_aside(source, broken_constraint(target.schema, source.columns), quarantine)
+    counts = {name: F.count_if(action == name) for name in ("inserted", "updated", "deleted")}
+    with target.transaction():
+        decide = partial(materialise_measured, _repair_plan(source, target, keys, tolerances), **counts)
+        (plan, figures), rejected = run_together(target.spark, decide, reject)
+
+        def repaired(rows: DataFrame) -> DataFrame:
+            surviving = rows.join(plan.where(action == "deleted"), keys, "left_anti")
+            return upsert(surviving, plan.where(F.col("new").isNotNull()).select(*keys, "new.*"), keys, ONE_PER_KEY)
+
+        target.merge(plan.where(action.isin(*counts)), keys, repaired)
+        checked = target.read().join(plan.where(action == "rejected"), keys, "left_anti")
+        differing = compare_rows(accepted, checked, keys, tolerances).where(F.col("verdict") != "equal")
+        verify_equal(f"rows of {target.name} that still differ", 0, differing.count())
+    timer.finish(figures["inserted"] + figures["updated"], deleted=figures["deleted"], rejected=rejected)
+    return plan.drop("new")
+
+
+def _repair_plan(source: DataFrame, target: Table, keys: list[str], tolerances: dict[str, float] | None) -> DataFrame:
+    """Each key's `action`, and the `new` values where they have to be written."""
     verdict = F.col("verdict")
-    decision = (
+    action = (
         F.when(verdict == "extra", "deleted")
-        .when(reason.isNotNull(), "rejected")
+        .when(broken_constraint(target.schema, source.columns).isNotNull(), "rejected")
         .when(verdict == "missing", "inserted")
         .when(verdict == "equal", "kept")
         .otherwise("updated")
     )
-    with target.transaction():
-        compared = compare_rows(
-            source, target.read(), keys, tolerances
-        ).select("*", "source.*").withColumn("action", decision)
-        new_values = F.when(action.isin("inserted", "updated"), F.col("source")).alias("new")
-        counts = {name: F.count_if(action == name) for name in ("inserted", "updated", "deleted")}
-        (plan, figures), rejected = run_together(
-            target.spark, partial(materialise_measured, compared.select(*keys, action, new_values), **counts), reject
-        )
-        written, deleted = plan.where(F.col("new").isNotNull()).select(*keys, "new.*"), plan.where(action == "deleted")
-        target.merge(
-            plan.where(action.isin(*counts)), keys, lambda rows: upsert(
-                rows.join(deleted, keys, "left_anti"), written, keys, ONE_PER_KEY
-            )
-        )
-        repaired = target.read().join(plan.where(action == "rejected"), keys, "left_anti")
-        differing = compare_rows(accepted, repaired, keys, tolerances).where(verdict != "equal")
-        verify_equal(f"rows of {target.name} that still differ", 0, differing.count())
-    timer.finish(figures["inserted"] + figures["updated"], deleted=figures["deleted"], rejected=rejected)
-    return plan.drop("new")
+    compared = compare_rows(source, target.read(), keys, tolerances).select("*", "source.*")
+    new = F.when(F.col("action").isin("inserted", "updated"), F.col("source"))
+    return compared.withColumn("action", action).select(*keys, "action", new.alias("new"))
 
 
 def _commit_ends(rows: DataFrame, key: str, rows_per_commit: int) -> list[int]:

@@ -58,18 +58,17 @@ def load_csv(
     )
     rejected = refused_records(records)
     if max_rejected is not None and figures["invalid"] > max_rejected:
-        raise LoadError(
-            f"{quarantine.replace(rejected)} record(s) or file(s) were refused; see {quarantine.folder.uri}"
-        )
+        refused = quarantine.replace(rejected)
+        raise LoadError(f"{refused} record(s) or file(s) were refused; see {quarantine.folder.uri}")
 
     valid = valid_records(records).select(*_ordered("row.*", "record_no", path_column), F.col("given").alias("_given"))
     with as_one_unit(target):
-        old = target.read()
+        old = target.snapshot()
         kept = old.limit(0) if truncate else old
         if upsert_keys:
-            new = _settled(_latest_given(valid, kept, schema, upsert_keys), target)
+            new = _latest_given(valid, kept, schema, upsert_keys)
         elif keys := primary_key(schema):
-            new = _settled(absent_rows(kept, valid.drop("_given"), keys, [_ORDER]), target)
+            new = absent_rows(kept, valid.drop("_given"), keys, [_ORDER])
             rejected = rejected.unionByName(_as_duplicates(valid.join(new, _ORDER, "left_anti"), schema))
         else:
             new = valid.drop("_given")
@@ -156,11 +155,6 @@ def _ordered(values: str, place: str, path_column: str | None) -> list[Column]:
     return [F.col(values), order, *([F.col("path").alias(path_column)] if path_column else [])]
 
 
-def _settled(rows: DataFrame, target: Target) -> DataFrame:
-    """Rows derived from a database table are fixed before it changes; a Parquet table's old version stays as it is."""
-    return rows if isinstance(target, Table) else materialise(rows)
-
-
 def _as_duplicates(losers: DataFrame, schema: StructType) -> DataFrame:
     return losers.select(
         F.col(_ORDER)["path"].alias("path"),

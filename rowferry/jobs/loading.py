@@ -6,6 +6,7 @@ the previous run. Without one, such a row fails the load.
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -43,13 +44,17 @@ def load(
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     on_progress: Callable[[int, int], None] = log_progress,
 ) -> LoadReport:
-    """Insert rows by column name, or `replace` the table's content with them. A missing table is created."""
+    """Insert rows by column name, or `replace` the table's content with them. A missing table is created.
+
+    A repeated primary key fails the load.
+    """
     timer, spark = LoadTimer(target.name, "replace" if replace else "insert", chunk_size), rows.sparkSession
     schema = target.schema if target.exists() else rows.schema.toNullable()
     accepted, reject = set_aside(rows, broken_constraint(schema, rows.columns), quarantine)
     write = target.replace if replace else target.append
     with as_one_unit(target), watch_progress(spark, on_progress):
         written, rejected = run_together(spark, lambda: write(accepted), reject)
+        target.verify_key()
     return timer.finish(written, rejected=rejected)
 
 
@@ -72,12 +77,9 @@ def upsert_feed(
     plan_columns(schema.names, changes.columns, keys, order_by, update_columns)
     accepted, reject = set_aside(changes, broken_constraint(schema, changes.columns), quarantine)
     with as_one_unit(target):
-        sent, applied, rejected = run_together(
-            changes.sparkSession, lambda: target.upsert(
-                accepted, keys, order_by, update_columns
-            ), accepted.count, reject
-        )
-    return timer.finish(applied, sent and sent.chunks, rejected=rejected)
+        write = partial(target.upsert, accepted, keys, order_by, update_columns)
+        sent, applied, rejected = run_together(changes.sparkSession, write, accepted.count, reject)
+    return timer.finish(applied, sent.chunks if sent else None, rejected=rejected)
 
 
 def upsert_feed_on_any_key(
@@ -146,11 +148,11 @@ def delete_by_sets(
     require_keys(keys, sets.columns)
     with target.transaction():
         before = target.read()
-        credits = deletions_per_set(before, sets, keys, time, cutoff, set_id, row_id)
+        deletions = deletions_per_set(before, sets, keys, time, cutoff, set_id, row_id)
         left, (per_set, figures) = run_together(
             target.spark,
             lambda: target.replace(delete_older(before, sets, keys, time, cutoff, row_id)),
-            lambda: materialise_measured(credits, deleted=F.sum("rows_deleted")),
+            lambda: materialise_measured(deletions, deleted=F.sum("rows_deleted")),
         )
     deleted = timer.finish(figures["deleted"] or 0, left=left).rows_written
     running = with_running_totals(per_set, set_id, {"gone": F.col("rows_deleted")})

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rowferry.errors import EXIT_OK, UsageError, exit_code
 from rowferry.functions.sql_text import guard_action, guard_reason, typed_literal
 from rowferry.jobs.table_changes import apply_change, changed_table, first_word, returns_rows
+from rowferry.operators.columns import define
 from rowferry.reporting import log
 from rowferry.session import isolated_session
 from rowferry.sources.connections import Store
@@ -46,9 +47,18 @@ def typed_params(spark: SparkSession, literals: Sequence[str]) -> list[Any]:
     return values
 
 
-def run_statement(store: Store, sql: str, params: Params = ()) -> Outcome:
-    """Run one statement. Parameters are bound apart from its text: a sequence to `?`, a mapping to `:name`."""
-    return _run(_in_own_session(store), sql, params)
+def run_statement(store: Store, sql: str, params: Params = (), returns: str | None = None) -> Outcome:
+    """Run one statement. Parameters are bound apart from its text: a sequence to `?`, a mapping to `:name`.
+
+    Given the columns that it `returns`, a query is left to the database, in its own SQL. Its rows are then fetched
+    side by side, and so come in no order.
+    """
+    if returns is None:
+        return _run(_in_own_session(store), sql, params)
+    if not isinstance(store, Database) or not returns_rows(sql) or isinstance(params, Mapping):
+        raise UsageError("only a query with positional parameters can be left to a database")
+    _guard(store, sql, bool(params))
+    return Outcome(rows=store.scan(sql.strip().removesuffix(";") + "\n", params, define(returns)))
 
 
 def query(store: Store, sql: str, params: Params = ()) -> DataFrame:

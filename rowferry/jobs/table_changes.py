@@ -5,14 +5,13 @@ same order, so that parameters bind as they would in the whole statement.
 """
 
 import re
-from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import UsageError
-from rowferry.operators.columns import column, require_among
+from rowferry.operators.columns import column, primary_key, require_among
 from rowferry.reporting import log
 from rowferry.sources.table import Table
 
@@ -49,7 +48,7 @@ def changed_table(sql: str) -> str:
 def apply_change(table: Table, sql: str, params: list[Any] | dict[str, Any]) -> int:
     """Carry out an INSERT, UPDATE or DELETE on `table` in one step, and return the number of affected rows.
 
-    A row for which the condition is unknown is left alone, and only files with affected rows are rewritten.
+    A row for which the condition is unknown is left alone. A change that breaks NOT NULL or the primary key fails.
     """
     clauses = _clauses(sql)
     with table.transaction():
@@ -63,7 +62,9 @@ def _insert(table: Table, clauses: dict[str, str], params: list[Any] | dict[str,
     rows = table.spark.sql(clauses["query"], params)
     if len(rows.columns) != len(names):
         raise UsageError(f"{len(rows.columns)} value(s) do not fit {len(names)} column(s)")
-    return table.append(rows.toDF(*names))
+    inserted = table.append(rows.toDF(*names))
+    table.verify_key()
+    return inserted
 
 
 def _update_or_delete(table: Table, clauses: dict[str, str], params: list[Any] | dict[str, Any]) -> int:
@@ -88,8 +89,10 @@ def _update_or_delete(table: Table, clauses: dict[str, str], params: list[Any] |
     def remaining(rows: DataFrame) -> DataFrame:
         return judged(rows).where(~hit.eqNullSafe(True)).drop("_hit")
 
-    change: Callable[[DataFrame], DataFrame] = updated if assignments else remaining
-    return table.rewrite(lambda rows: judged(rows).where(hit), change)
+    affected = table.rewrite(lambda rows: judged(rows).where(hit), updated if assignments else remaining)
+    if set(assignments) & set(primary_key(table.schema)):
+        table.verify_key()
+    return affected
 
 
 def _clauses(sql: str) -> dict[str, str]:

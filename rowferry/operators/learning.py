@@ -54,9 +54,8 @@ class RecoveryModel(Model):
     def fit(cls, errors: DataFrame) -> Self:
         """Fit a logistic regression to the errors whose `recovered` is known. Like errors train as one weighted row."""
         labelled = errors.where(F.col("recovered").isNotNull())
-        cases = labelled.groupBy(
-            _error_terms().alias("terms"), F.col("recovered").cast("double").alias("label")
-        ).count()
+        label = F.col("recovered").cast("double")
+        cases = labelled.groupBy(_error_terms().alias("terms"), label.alias("label")).count()
         cases, figures = materialise_measured(cases, share=_weighted_mean_label())
         base_rate = figures["share"] or 0.0
         if base_rate in (0.0, 1.0):

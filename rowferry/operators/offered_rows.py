@@ -78,9 +78,9 @@ def check_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     _require_columns(columns)
     values = [
-        F.when(
-            _is_mapping(), value_of(F.col("named_values"), name)
-        ).otherwise(F.get("positional_values", at)).alias(name)
+        F.when(_is_mapping(), value_of(F.col("named_values"), name))
+        .otherwise(F.get("positional_values", at))
+        .alias(name)
         for at, name in enumerate(columns)
     ]
     misshapen = first_name_where(

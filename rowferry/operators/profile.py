@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField
 
 from rowferry.errors import require_positive
 from rowferry.operators.columns import column
+from rowferry.operators.skew import one_split_per_core
 
 # 2**14 registers put the standard error of a distinct count below 1%.
 _DISTINCT_SKETCH_BITS = 14
@@ -18,7 +19,8 @@ def scan_bounds(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """
     require_positive("the number of ranges", ranges)
     shares = [number / ranges for number in range(1, ranges + 1)]
-    ends = rows.agg(F.percentile_approx(key, shares, max(10_000, 100 * ranges)).alias("ends"))
+    quantiles = F.percentile_approx(key, shares, max(10_000, 100 * ranges))
+    ends = one_split_per_core(rows).agg(quantiles.alias("ends"))
     bounds = ends.select(F.posexplode(F.slice("ends", 1, ranges - 1)).alias("index", "upper_key"))
     return bounds.select((F.col("index") + 1).alias("bound_no"), "upper_key")
 
@@ -38,4 +40,5 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("distinct_values"),
         )
 
-    return rows.agg(F.array(*map(profile, rows.schema)).alias("profiles")).select(F.inline("profiles"))
+    profiles = F.array(*map(profile, rows.schema))
+    return one_split_per_core(rows).agg(profiles.alias("profiles")).select(F.inline("profiles"))

@@ -86,9 +86,8 @@ def run_status(chunks: DataFrame, stall_seconds: float) -> DataFrame:
     line by line in one task.
     """
     stall, gap = stall_seconds * 1_000_000, F.col("gap")
-    in_block, in_run = Window.partitionBy(
-        "run_id", "block"
-    ).orderBy("at"), Window.partitionBy("run_id").orderBy("block")
+    in_block = Window.partitionBy("run_id", "block").orderBy("at")
+    in_run = Window.partitionBy("run_id").orderBy("block")
     blocks = (
         chunks.withColumn("at", epoch_micros(F.col("logged_at")))
         .withColumn("block", F.shiftright("at", MICROSECONDS[0]))

@@ -98,14 +98,12 @@ def compare_tables(source: DataFrame, target: DataFrame) -> TableComparison:
     """
     values = [column(name) for name in source.columns]
     sign = F.col("_sign")
-    both = source.select(*values, F.lit(1).alias("_sign")).union(
-        align(target.select(*values), source.schema).select("*", F.lit(-1))
-    )
+    copy = align(target.select(*values), source.schema)
+    both = source.withColumn("_sign", F.lit(1)).union(copy.withColumn("_sign", F.lit(-1)))
     # The hash skips nulls, so it is told where they stand.
     row_hash = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(20,0)")
-    source_rows, target_rows, imbalance = both.agg(
-        F.count_if(sign > 0), F.count_if(sign < 0), F.sum(row_hash * sign)
-    ).first()
+    totals = both.agg(F.count_if(sign > 0), F.count_if(sign < 0), F.sum(row_hash * sign))
+    source_rows, target_rows, imbalance = totals.first()
     if source_rows == target_rows and not imbalance:
         return TableComparison(source_rows, target_rows, 0)
     surplus = both.groupBy(*values).agg(F.abs(F.sum(sign)).alias("_surplus"))

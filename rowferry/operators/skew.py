@@ -33,9 +33,8 @@ def spread(rows: DataFrame, *keys: str, split_bytes: int | None = None) -> DataF
 
     An input that is known to be larger is returned as it is, without a shuffle.
     """
-    cores, settings, size = rows.sparkSession.sparkContext.defaultParallelism, _sql_settings(
-        rows
-    ), estimated_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    settings, size = _sql_settings(rows), estimated_bytes(rows)
     if size >= _UNKNOWN_BYTES:
         return rows.repartition(max(cores, settings.numShufflePartitions()), *keys)
     return rows if size >= cores * (
@@ -43,6 +42,13 @@ def spread(rows: DataFrame, *keys: str, split_bytes: int | None = None) -> DataF
     ) else rows.repartition(cores, *keys)
 
 
+def one_split_per_core(rows: DataFrame) -> DataFrame:
+    """Merge input splits, without a shuffle, ahead of a sketch: one task has to combine a sketch from each of them."""
+    return rows.coalesce(
+        max(rows.sparkSession.sparkContext.defaultParallelism, _sql_settings(rows).numShufflePartitions())
+    )
+
+
 def explode_evenly(rows: DataFrame, items: Column, identity: str, kept: Sequence[Column | str]) -> DataFrame:
     """The `kept` columns with each of a row's `items` as `item` and its `item_no` from 1; nulls if there are none.
 
@@ -69,7 +75,7 @@ def frequent_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
     most = int(1 / share) + 1
     top = F.call_function("approx_top_k", F.col("key"), F.lit(most), F.lit(20 * most))
     return (
-        rows.select(key.alias("key"))
+        one_split_per_core(rows.select(key.alias("key")))
         .where(F.col("key").isNotNull())
         .agg(top.alias("top"), F.count("*").alias("total"))
         .select(F.inline("top"), "total")

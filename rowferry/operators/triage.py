@@ -48,6 +48,27 @@ def classify(errors: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PE
     ).drop("_verdict", *lowered)
 
 
+def rule_scorecard(classified: DataFrame, rules: DataFrame) -> DataFrame:
+    """Hold each rule against what became of the distinct errors that it decided.
+
+    `finding` is 'unused' if it decided none, 'untested' if no outcome is known, 'contradicted' if most known
+    outcomes went against it, and else 'sound'.
+    """
+    outcomes = classified.groupBy("rule_id").agg(
+        F.count("*").alias("errors"),
+        F.count("recovered").alias("labelled"),
+        F.count_if(F.col("recovered") == F.col("retryable")).alias("borne_out"),
+    )
+    finding = (
+        F.when(F.col("errors") == 0, "unused")
+        .when(F.col("labelled") == 0, "untested")
+        .when(F.col("borne_out") * 2 < F.col("labelled"), "contradicted")
+        .otherwise("sound")
+    )
+    scored = rules.select("rule_id", "stage", "retryable").join(outcomes, "rule_id", "left")
+    return scored.fillna(0).withColumn("finding", finding)
+
+
 def _pages(rules: DataFrame, size: int) -> Iterator[Sequence[Row]]:
     usable = rules.where(F.col("tested_field").isin(*_FIELDS) & F.col("comparison").isin(*_COMPARISONS))
     remaining = usable = usable.withColumns({"backend": F.lower("backend"), "token": F.lower("token")})

@@ -7,7 +7,7 @@ from rowferry.jobs.training import train_and_score
 from rowferry.operators.error_families import error_families
 from rowferry.operators.learning import RecoveryModel
 from rowferry.operators.retries import schedules, with_decision, with_jittered_delay
-from rowferry.operators.triage import classify
+from rowferry.operators.triage import classify, rule_scorecard
 from rowferry.plans.run import Run, read_input, read_inputs
 
 CLASSIFIED_ERRORS_SQL = """
@@ -49,6 +49,20 @@ def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 CLASSIFY_ERRORS_SQL = f"SELECT error_id, backend, rule_id, stage, retryable FROM ({CLASSIFIED_ERRORS_SQL})"
 
 
+def error_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the retry rules that never decide anything, and those that the outcomes of reruns contradict."""
+    classified = _classified(spark, data_dir, "rule_id", "retryable", "recovered")
+    return rule_scorecard(classified, read_input(spark, data_dir, "error_rules"))
+
+
+ERROR_RULE_SCORECARD_SQL = f"""
+SELECT r.rule_id, r.stage, r.retryable, count(error_id) AS errors, count(recovered) AS labelled,
+    count(*) FILTER (recovered = r.retryable) AS borne_out,
+    CASE WHEN errors = 0 THEN 'unused' WHEN labelled = 0 THEN 'untested'
+        WHEN borne_out / labelled < 0.5 THEN 'contradicted' ELSE 'sound' END AS finding
+FROM error_rules r LEFT JOIN ({CLASSIFIED_ERRORS_SQL}) c ON c.rule_id = r.rule_id GROUP BY 1, 2, 3"""
+
+
 def retry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waits that each connection's retry policy allows within its attempt and time limits."""
     return schedules(read_input(spark, data_dir, "connection_records"))

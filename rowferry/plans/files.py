@@ -11,7 +11,7 @@ from rowferry.jobs.file_loads import ERROR_POLICIES, load_csv, load_json_lines,
 from rowferry.operators.columns import define
 from rowferry.operators.skew import spread
 from rowferry.plans.run import ORDER_COLUMNS, ORDER_KEY, STRICT_ORDER_COLUMNS, Run, read_input
-from rowferry.sources.csv_objects import check_files, read_records, unreadable_files
+from rowferry.sources.csv_objects import check_files, read_records, refusal_reasons, unreadable_files
 from rowferry.sources.lake import matching, read_folder
 
 _ID_FORMAT = {"order_id": "[0-9]{1,18}"}
@@ -41,6 +41,11 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_files(files, ["order_id", "customer", "region", "amount"])
 
 
+def csv_refusal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a load without writing: per landed file and reason, what the warehouse would refuse, and where first."""
+    return refusal_reasons(landed_files(read_input(spark, data_dir, "lake_objects")), landed_order_definition())
+
+
 def csv_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the landed orders that the warehouse does not have yet."""
     return _load_landed(Run(spark, data_dir), landed_order_definition())

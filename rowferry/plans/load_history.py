@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowferry.jobs.training import train_and_score
 from rowferry.operators.learning import DurationModel
+from rowferry.operators.pools import pool_pressure
 from rowferry.operators.progress import (
     distinct_chunks,
     fallback_slowdown,
@@ -12,7 +13,7 @@ from rowferry.operators.progress import (
     summarise_runs,
     throughput_quantiles,
 )
-from rowferry.plans.run import Run, read_input
+from rowferry.plans.run import Run, read_input, read_inputs
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,25 @@ FROM rates slow LEFT JOIN rates fast ON fast.target_table = slow.target_table AN
 WHERE slow.load_method = 'copy-fallback'"""
 
 
+def connection_pool_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the connections whose loads overlapped enough to use up their pool."""
+    return pool_pressure(*read_inputs(spark, data_dir, "load_chunks", "connection_records"))
+
+
+CONNECTION_POOL_PRESSURE_SQL = """
+WITH spans AS (
+    SELECT DISTINCT *, logged_at - to_milliseconds(elapsed_ms) AS started_at FROM load_chunks WHERE elapsed_ms > 0),
+crowding AS (
+    SELECT a.connection_id, a.started_at, count(*) AS in_use
+    FROM spans a JOIN spans b
+        ON b.connection_id = a.connection_id AND b.started_at <= a.started_at AND a.started_at < b.logged_at
+    GROUP BY a.connection_id, a.started_at, a.run_id, a.chunk_no)
+SELECT connection_id, count(*) AS chunks, max(in_use) AS peak_in_use,
+    first(started_at ORDER BY in_use DESC, started_at) AS peak_at, coalesce(max(pool.max_size), 5) AS max_size,
+    peak_in_use >= max_size AS exhausted
+FROM crowding LEFT JOIN connection_records USING (connection_id) GROUP BY 1"""
+
+
 def approx_load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate slow, typical and fast chunk throughput per load method and chunk size."""
     return throughput_quantiles(read_input(spark, data_dir, "load_chunks"))

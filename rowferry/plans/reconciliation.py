@@ -8,7 +8,15 @@ from rowferry.operators.columns import define
 from rowferry.operators.profile import profile_columns, scan_bounds
 from rowferry.operators.reconcile import HALF_A_CENT, compare_rows, compare_sample, compare_totals, missing_ranges
 from rowferry.operators.skew import frequent_keys
-from rowferry.plans.run import ORDER_KEY, ORDER_VALUES, STRICT_ORDER_COLUMNS, Run, in_currency_units, read_input
+from rowferry.plans.run import (
+    ORDER_KEY,
+    ORDER_VALUES,
+    STRICT_ORDER_COLUMNS,
+    Run,
+    in_currency_units,
+    read_input,
+    read_inputs,
+)
 
 _TOLERANCES = {"amount": HALF_A_CENT}
 _PAIRED_ORDERS = """
@@ -24,9 +32,8 @@ paired AS (
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that are missing from the warehouse, extra in it, or changed, and in which columns."""
-    differing = compare_rows(
-        *_both_sides(spark, data_dir, *ORDER_VALUES), ORDER_KEY, _TOLERANCES
-    ).where("verdict != 'equal'")
+    source, warehouse = _both_sides(spark, data_dir, *ORDER_VALUES)
+    differing = compare_rows(source, warehouse, ORDER_KEY, _TOLERANCES).where("verdict != 'equal'")
     return differing.select("order_id", "verdict", F.array_join("changed_columns", ",").alias("changed_columns"))
 
 
@@ -123,7 +130,5 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.0075) -
 
 
 def _both_sides(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
-    source = in_currency_units(read_input(spark, data_dir, "source_orders"))
-    return source.select("order_id", *columns), read_input(
-        spark, data_dir, "warehouse_orders"
-    ).select("order_id", *columns)
+    source, warehouse = read_inputs(spark, data_dir, "source_orders", "warehouse_orders")
+    return in_currency_units(source).select("order_id", *columns), warehouse.select("order_id", *columns)

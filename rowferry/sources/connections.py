@@ -140,10 +140,10 @@ def _endpoint(record: Row) -> Endpoint:
     setup = []
     if dialect.name == "sqlite":
         setup = [f"PRAGMA {name} = {arguments.pop(name)}" for name in _SQLITE_PRAGMAS if name in arguments]
-    if record.schema_name and dialect.use_schema:
-        setup.append(dialect.use_schema.format(schema=dialect.quote(record.schema_name)))
     retry = {name: value for name, value in record.retry.asDict().items() if value is not None}
-    return Endpoint(dialect, arguments, record.secret, setup, record.pool.max_size or POOL_DEFAULTS["max_size"], retry)
+    max_connections = record.pool.max_size or POOL_DEFAULTS["max_size"]
+    endpoint = Endpoint(dialect, arguments, record.secret, setup, max_connections, retry)
+    return endpoint.in_schema(record.schema_name) if dialect.use_schema else endpoint
 
 
 def _options(settings: list[Row]) -> dict[str, Any]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StructType
 
 from rowferry.errors import UsageError
-from rowferry.functions.collections import first_name_where, last_index
+from rowferry.functions.collections import computed_once, first_name_where, last_index
 from rowferry.functions.csv_text import ENCODINGS, decode_text, is_delimiter, split_fields, split_records, unquote
 from rowferry.operators.columns import default_of
 from rowferry.operators.skew import explode_evenly
@@ -148,6 +148,16 @@ def typed_records(objects: DataFrame, schema: StructType, exact_width: bool = Fa
     return records.select("path", "last_modified", "record_no", "row", "given", "reason", refused_text)
 
 
+def refusal_reasons(objects: DataFrame, schema: StructType) -> DataFrame:
+    """Per file and `reason` of `typed_records`: the `records` that a table would refuse, and the first of them."""
+    reasons = typed_records(objects, schema).select("path", "record_no", computed_once(F.col("reason")).alias("reason"))
+    return (
+        reasons.where(F.col("reason").isNotNull())
+        .groupBy("path", "reason")
+        .agg(F.count("record_no").alias("records"), F.min("record_no").alias("first_record_no"))
+    )
+
+
 def _has_declared_names() -> Column:
     return F.array_size("column_names") > 0
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import batched, chain, groupby, pairwise
 from typing import Any, NamedTuple, Self
@@ -25,10 +25,11 @@ from rowferry.session import numbered_tasks
 from rowferry.sources.dialects import Dialect, catalog_field, literal
 from rowferry.sources.endpoint import Endpoint
 from rowferry.storage import Folder, is_mounted, mounted_path, unique_name
-from rowferry.workspace import measured_write, staging_folder
+from rowferry.workspace import materialise, measured_write, staging_folder
 
 # Values of these types cross the wire as they are; all others, as text that Spark converts.
 _WIRE_TYPES = T.IntegralType | T.DoubleType | T.FloatType | T.BinaryType
+_RECEIPT = ("task_no", "batch_no")
 
 
 class Sent(NamedTuple):
@@ -49,7 +50,9 @@ class Database:
         require_positive("chunk size", self.chunk_size)
 
     def table(self, name: str) -> "DatabaseTable":
-        return DatabaseTable(self, name)
+        """The table `name` or `schema.name`, spelled in the case in which the database stores it."""
+        schema, _, name = name.rpartition(".")
+        return DatabaseTable(replace(self, endpoint=self.endpoint.in_schema(schema)), name)
 
     def table_names(self) -> list[str]:
         return sorted(name for (name,) in self.ask(self.endpoint.dialect.tables_query))
@@ -64,6 +67,29 @@ class Database:
 
         return self.endpoint.with_retries(attempt)
 
+    def scan(self, sql: str, params: Sequence[Any], schema: T.StructType, key: str | None = None) -> DataFrame:
+        """The result of a query in the database's own SQL, fetched in chunks over one connection per range of `key`.
+
+        `schema` names the query's columns. The database cuts the ranges at quantiles of the key, by default the
+        primary key or first column, so that gaps in it leave no connection idle. Each use of the frame reads again.
+        """
+        endpoint, fetch_size, wire = self.endpoint, self.chunk_size, wire_schema(schema)
+        key = key or [*primary_key(schema), *schema.names][0]
+        require_among("the range key", [key], schema.names)
+        source = f"FROM ({sql}) scanned"
+        queries = [
+            (f"SELECT {endpoint.dialect.names(schema.names, 'scanned.')} {source} WHERE {test}", [*params, *ends])
+            for test, ends in self._ranges(source, params, f"scanned.{endpoint.dialect.quote(key)}")
+        ]
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (number,) in to_tuples(batches):
+                with endpoint.cursor(reading=True) as cursor:
+                    for fetched in endpoint.dialect.fetch(cursor, *queries[number], fetch_size):
+                        yield to_record_batch(fetched, wire)
+
+        return align(numbered_tasks(self.spark, len(queries)).mapInArrow(fetch, wire), schema)
+
     def execute(self, *statements: str, params: Sequence[Any] = ()) -> int:
         """Run statements as one transaction, never retried, and return the rows that the last one affected."""
         with self.endpoint.cursor() as cursor, self.endpoint.transaction(cursor):
@@ -80,6 +106,25 @@ class Database:
         finally:
             self.execute(f"DROP TABLE {table.quoted_name}")
 
+    def _ranges(self, source: str, params: Sequence[Any], key: str) -> list[tuple[str, Sequence[Any]]]:
+        """Conditions, with the values they bind, of which every row meets exactly one."""
+        dialect, count = self.endpoint.dialect, self.endpoint.max_connections
+        first, second = dialect.marks(2, after=len(params))
+        ((total,),) = self.ask(f"SELECT count({key}) {source}", params)
+        last_of_range = f"ORDER BY {key} {dialect.one_row_after.format(skipped=total // count)}"
+        ends: list[Any] = []
+        for _ in range(count - 1):
+            ahead = f"{key} > {first}" if ends else f"{key} IS NOT NULL"
+            found = self.ask(f"SELECT {key} {source} WHERE {ahead} {last_of_range}", [*params, *ends[-1:]])
+            ends += [end for (end,) in found]
+        if not ends:
+            return [("1 = 1", ())]
+        return [
+            (f"{key} IS NULL OR {key} <= {first}", ends[:1]),
+            *((f"{key} > {first} AND {key} <= {second}", pair) for pair in pairwise(ends)),
+            (f"{key} > {first}", ends[-1:]),
+        ]
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -111,25 +156,15 @@ class DatabaseTable:
         return self
 
     def read(self, where: str = "1 = 1", params: Sequence[Any] = (), key: str | None = None) -> DataFrame:
-        """The rows that the database finds for `where`, fetched in chunks over one connection per range of `key`.
-
-        The database cuts the ranges at quantiles of the key, by default the primary key or first column, so that
-        gaps in it leave no connection idle. Each use of the frame reads again; `materialise` it to read once.
-        """
-        schema, endpoint, fetch_size = self.schema, self.database.endpoint, self.database.chunk_size
-        key = key or [*primary_key(schema), *schema.names][0]
-        require_among("the range key", [key], schema.names)
-        select = f"SELECT {self.dialect.names(schema.names)} FROM {self.quoted_name} WHERE ({where})"
-        queries = [(f"{select} AND ({test})", [*params, *ends]) for test, ends in self._ranges(key, where, params)]
-        wire = wire_schema(schema)
+        """The rows that the database finds for `where`, read by `Database.scan`."""
+        return self.database.scan(f"SELECT * FROM {self.quoted_name} WHERE {where}", params, self.schema, key)
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                with endpoint.cursor(reading=True) as cursor:
-                    for fetched in endpoint.dialect.fetch(cursor, *queries[number], fetch_size):
-                        yield to_record_batch(fetched, wire)
+    def snapshot(self) -> DataFrame:
+        """The rows for a job that uses them more than once: read a single time, and kept in the shared folder."""
+        return materialise(self.read())
 
-        return align(numbered_tasks(self.database.spark, len(queries)).mapInArrow(scan, wire), schema)
+    def verify_key(self) -> None:
+        """Nothing is left to check, as the database refuses a repeated key by itself."""
 
     def append(self, rows: DataFrame) -> int:
         """Add rows by column name and return their number. A new table takes its definition from them."""
@@ -193,28 +228,6 @@ class DatabaseTable:
         else:
             self.create(define(rows.schema.toNullable()))
 
-    def _ranges(self, key: str, where: str, params: Sequence[Any]) -> list[tuple[str, Sequence[Any]]]:
-        """Conditions, with the values they bind, of which every row meets exactly one."""
-        key, count = self.dialect.quote(key), self.database.endpoint.max_connections
-        first, second = self.dialect.marks(2, after=len(params))
-        keyed = f"FROM {self.quoted_name} WHERE ({where}) AND {key} IS NOT NULL"
-        ((total,),) = self.database.ask(f"SELECT count(*) {keyed}", params)
-        last_of_range = f"ORDER BY {key} {self.dialect.one_row_after.format(skipped=total // count)}"
-        ends: list[Any] = []
-        for _ in range(count - 1):
-            beyond = f"AND {key} > {first}" if ends else ""
-            ends += [
-                end
-                for (end,) in self.database.ask(f"SELECT {key} {keyed} {beyond} {last_of_range}", [*params, *ends[-1:]])
-            ]
-        if not ends:
-            return [("1 = 1", ())]
-        return [
-            (f"{key} IS NULL OR {key} <= {first}", ends[:1]),
-            *((f"{key} > {first} AND {key} <= {second}", pair) for pair in pairwise(ends)),
-            (f"{key} > {first}", ends[-1:]),
-        ]
-
     def _send(self, rows: DataFrame, statement: Callable[[int], str]) -> Sent:
         """Write every row exactly once. `statement` gives the SQL that writes a number of rows at a time.
 
@@ -223,12 +236,9 @@ class DatabaseTable:
         """
         endpoint, size = self.database.endpoint, self.database.chunk_size
         content = [column(name) for name in rows.columns]
-        dealt = bindable(rows, self.dialect).repartition(
-            endpoint.max_connections, *content
-        ).sortWithinPartitions(*content)
-        with self.database.temporary_table(
-            define("task_no bigint, batch_no bigint", ["task_no", "batch_no"])
-        ) as receipts:
+        dealt = bindable(rows, self.dialect).repartition(endpoint.max_connections, *content)
+        dealt = dealt.sortWithinPartitions(*content)
+        with self.database.temporary_table(define("task_no bigint, batch_no bigint", _RECEIPT)) as receipts:
             sent = dealt.mapInArrow(partial(send_batches, endpoint, statement, receipts.name, size), "size bigint")
             return Sent(*sent.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first())
 
@@ -238,7 +248,7 @@ def send_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Commit one task's rows in batches over one connection, reopened after a passing failure; yield their sizes."""
     dialect, task_no = endpoint.dialect, TaskContext.get().partitionId()
-    tests = (f"{dialect.quote(name)} = {mark}" for name, mark in zip(("task_no", "batch_no"), dialect.marks(2)))
+    tests = (f"{dialect.quote(name)} = {mark}" for name, mark in zip(_RECEIPT, dialect.marks(2)))
     find_receipt = f"SELECT 1 FROM {dialect.quote(receipts)} WHERE {' AND '.join(tests)}"
     statement, cursor, sizes = cache(statement), None, []
 
@@ -251,7 +261,7 @@ def send_batches(
             with endpoint.transaction(cursor):
                 cursor.execute(find_receipt, receipt)
                 if not cursor.fetchall():
-                    cursor.execute(dialect.insert(receipts, ["task_no", "batch_no"]), receipt)
+                    cursor.execute(dialect.insert(receipts, _RECEIPT), receipt)
                     for sql, parameter_sets in calls:
                         cursor.executemany(sql, parameter_sets)
         except Exception:

@@ -6,9 +6,9 @@ import random
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
-from typing import Any
+from typing import Any, Self
 
 from rowferry.errors import UsageError
 from rowferry.functions.connection_rules import POOL_DEFAULTS, RETRY_DEFAULTS
@@ -29,6 +29,14 @@ class Endpoint:
     max_connections: int = POOL_DEFAULTS["max_size"]
     retry: Mapping[str, Any] = field(default_factory=dict)
 
+    def in_schema(self, schema: str | None) -> Self:
+        """This endpoint with `schema`, if one is given, as the place where table names are looked up."""
+        if not schema:
+            return self
+        if not self.dialect.use_schema:
+            raise UsageError(f"{self.dialect.name} has no schemas to find {schema!r} among")
+        return replace(self, setup=[*self.setup, self.dialect.use_schema.format(schema=self.dialect.quote(schema))])
+
     @contextmanager
     def cursor(self, reading: bool = False) -> Iterator[Any]:
         """A cursor on a connection of its own. Both are closed however the block ends."""

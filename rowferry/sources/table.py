@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.errors import UsageError
+from rowferry.errors import LoadError, UsageError
 from rowferry.functions.sql_text import DEFAULT_GUARD_MODE
-from rowferry.operators.columns import all_present, define, enforce
+from rowferry.operators.columns import all_present, define, enforce, primary_key
 from rowferry.operators.skew import is_small
 from rowferry.operators.upsert import Order, plan_columns, upsert
 from rowferry.session import run_together
@@ -71,6 +71,19 @@ class Table:
         version = self._existing_version()
         return self._scan(version.schema, version.paths)
 
+    def snapshot(self) -> DataFrame:
+        """The rows for a job that uses them more than once; every version is a snapshot already."""
+        return self.read()
+
+    def verify_key(self) -> None:
+        """Fail if the primary key repeats. Inside a transaction, that keeps the offending rows from being published."""
+        if keys := primary_key(self.schema):
+            repeated = self.read().groupBy(*keys).agg(
+                F.count("*").alias("_rows")
+            ).where(F.col("_rows") > 1).drop("_rows")
+            if example := repeated.first():
+                raise LoadError(f"the primary key of {self.name} would repeat: {example.asDict()}")
+
     @contextmanager
     def transaction(self) -> Iterator[Self]:
         """Publish all changes made in the block as one version, or none of them if it raises.
@@ -149,9 +162,8 @@ class Table:
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return self.spark.range(0).select(
-                *(F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema)
-            ).limit(0)
+            nulls = (F.lit(None).cast(one.dataType).alias(one.name, metadata=one.metadata) for one in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
 
     def _write(self, rows: DataFrame, keep: Sequence[str]) -> int:

@@ -19,9 +19,8 @@ LEDGER_COLUMNS = "path string, readable boolean, rows_loaded bigint, rows_reject
 def watch_csv_files(spark: SparkSession, folder: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """The non-empty `*.csv` files that arrive at any depth under `folder`, as a stream of objects."""
     reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    files = reader.schema(
-        "path string, modificationTime timestamp, length bigint, content binary"
-    ).load(literal_path(folder))
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.schema(columns).load(literal_path(folder))
     return options.fill(files.select("path", F.col("modificationTime").alias("last_modified"), "content"))
 
 

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.progress import run_status
@@ -28,7 +29,9 @@ def monitor_loads(
 
     def refresh(news: DataFrame) -> None:
         runs = news.select("run_id").distinct()
-        current = run_status(lookup(history.read(), runs, ["run_id"], "chunk_no", "left_semi"), stall_seconds)
+        # As run ids grow with time, this range lets the scan skip the files of runs that are long over.
+        lines = history.read().where(F.col("run_id").between(*news.agg(F.min("run_id"), F.max("run_id")).first()))
+        current = run_status(lookup(lines, runs, ["run_id"], "chunk_no", "left_semi"), stall_seconds)
         status.merge(runs, ["run_id"], lambda rows: rows.join(runs, "run_id", "left_anti").unionByName(current))
 
     def handle(batch: Batch) -> None:

@@ -78,10 +78,9 @@ class Follower:
             handle(Batch(rows, number, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")))
 
         writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.checkpoint)
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         with _state_on_disk(stream.sparkSession):
-            return (
-                writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-            ).start()
+            return writer.trigger(**trigger).start()
 
 
 @contextmanager

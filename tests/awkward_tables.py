@@ -23,6 +23,7 @@ CUSTOMERS = ["hot"] * 8 + TEXTS[1:]
 AMOUNTS = [0.0, -1.5, 10.0, 10.01, 50.0, 99.99, 12345.67, math.nan]
 ORDER_IDS = [-(2**63), -70_000, -1, *range(60), 65_535, 65_536, 2**40, 2**40 + 1, 2**53 + 1, 2**63 - 1]
 SECRETS = ["s3cr3t", "s3cr3t-next", "a.*b", "$1\\", "*", "", "two  blanks", "ü"]
+ROW_FAULTS = ["mixed", "short", "long", "null", "duplicate", "bare"]
 ORDER_NAMES = ["order_id", "customer", "region", "amount", "status"]
 
 
@@ -178,9 +179,8 @@ def _lake_objects(rng):
         names = rng.choice(
             [ORDER_NAMES] * 3 + [ORDER_NAMES[:4], ORDER_NAMES[::-1], ["region", "depot", *ORDER_NAMES], ORDER_NAMES[1:]]
         )
-        delimiter, encoding = rng.choice(
-            [None, ";", "\t", "|", "^", "]", "\\", "§"]
-        ), rng.choice([None, "utf-8", "iso-8859-1"])
+        delimiter = rng.choice([None, ";", "\t", "|", "^", "]", "\\", "§"])
+        encoding = rng.choice([None, "utf-8", "iso-8859-1"])
         declared = rng.choice([None, [], names])
         options = {
             "delimiter": delimiter,
@@ -250,9 +250,7 @@ def _load_rows(rng):
         as_mapping, row_no = rng.random() < 0.6, rng.choice([-5, 0, 2**40])
         for place in range(size):
             row_no += rng.choice([1, 1, 3, 70_000])
-            fault = rng.choice(
-                ["mixed", "short", "long", "null", "duplicate", "bare"]
-            ) if rng.random() < 0.7 / size else None
+            fault = rng.choice(ROW_FAULTS) if rng.random() < 0.7 / size else None
             values = [str(0 if fault == "duplicate" else place), "c", None if fault == "null" else "", "1.5", "more"]
             items = list(zip(ORDER_NAMES, values))[: {"short": 3, "long": 5, "bare": 0}.get(fault, 4)]
             row = {"load_id": load_id, "row_no": row_no}

@@ -63,20 +63,8 @@ def test_a_csv_file_is_upserted_into_a_database(cli, tmp_path, capsys):
 
 
 def test_a_table_is_copied_between_named_stores_and_repaired(cli, lake, capsys):
-    assert cli(
-        "copy",
-        "shop",
-        "lake",
-        "people",
-        "--where",
-        "id = 1",
-        "--select",
-        "id",
-        "--select",
-        "upper(name) AS name",
-        "--select",
-        "team",
-    ) == 0
+    columns = ["--select", "id", "--select", "upper(name) AS name", "--select", "team"]
+    assert cli("copy", "shop", "lake", "people", "--where", "id = 1", *columns) == 0
     assert_same_rows(lake.table("people").read(), [(1, "ADA", "red")])
     assert cli("reconcile", "shop", "lake", "people", "--key", "id") == 0
     assert "missing" in capsys.readouterr().out
@@ -95,25 +83,26 @@ def test_statements_change_and_export_a_database(cli, tmp_path, capsys):
     assert cli("query", "shop", "--sql", "UPDATE people SET name = ? WHERE id = ?", "-p", "007", "-p", "int:2") == 0
     assert "1 row(s) affected" in capsys.readouterr().out
     (tmp_path / "top.sql").write_text("SELECT * FROM people WHERE id > ? ORDER BY id DESC")
-    assert cli(
-        "query",
-        "shop",
-        "--file",
-        tmp_path / "top.sql",
-        "-p",
-        "int:0",
-        "--out",
-        tmp_path / "out",
-        "--format",
-        "json",
-        "--limit",
-        1,
-    ) == 0
+    export = ["--out", tmp_path / "out", "--format", "json", "--limit", 1]
+    assert cli("query", "shop", "--file", tmp_path / "top.sql", "-p", "int:0", *export) == 0
     assert [json.loads(path.read_text()) for path in tmp_path.glob("out/part-*")] == [
         {"id": 2, "name": "007", "team": None}
     ]
 
 
+def test_a_query_can_be_left_to_the_database(cli, capsys):
+    sql = "SELECT id, printf('%03d-%s', id, name) AS badge FROM people WHERE name GLOB ?;"
+    assert cli("query", "shop", "--sql", sql, "-p", "a*", "--returns", "id bigint, badge string") == 0
+    shown = capsys.readouterr().out
+    assert "001-ada" in shown and "002" not in shown
+
+
+@pytest.mark.parametrize("method", [["--bulk"], ["--resume-by", "id"], ["--changed-at", "id", "--key", "id"]])
+def test_every_way_of_copying_creates_its_target(cli, lake, method):
+    assert cli("copy", "shop", "lake", "people", "--into", "staff", *method) == 0
+    assert_same_rows(lake.table("staff").read().select("id", "name"), [(1, "ada"), (2, "bo")])
+
+
 def test_tables_are_created_and_copied_as_a_set(cli, lake, tmp_path):
     assert cli("create", "shop", "teams", "name string, size bigint", "--key", "name", "--default", "size=0") == 0
     assert cli("copy-tables", "shop", "lake", "people", "teams", "--journal", tmp_path / "journal") == 0

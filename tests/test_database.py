@@ -60,6 +60,13 @@ def test_other_types_survive_the_trip(spark, tmp_path, dialect):
     assert_same_rows(table.read(), rows)
 
 
+def test_a_table_name_may_carry_a_schema(spark, tmp_path):
+    database = open_database(spark, tmp_path, DUCKDB)
+    database.execute("CREATE SCHEMA reporting")
+    copy_into_database(spark.range(3), database.table("reporting.t"))
+    assert (database.table("reporting.t").read().count(), database.table("t").exists()) == (3, False)
+
+
 def test_a_forbidden_fallback_writes_nothing(spark, tmp_path, texts):
     database = open_database(spark, tmp_path)
     with pytest.raises(UsageError):
@@ -162,9 +169,8 @@ def test_upsert_statements_run(spark, tmp_path, dialect, updated, expected):
 
 
 def test_server_dialects_word_their_statements():
-    assert MYSQL.upsert(
-        "t", "ab", "a", "b"
-    ) == "INSERT INTO `t` (`a`, `b`) VALUES (%s, %s) ON DUPLICATE KEY UPDATE `b` = VALUES(`b`)"
+    insert = "INSERT INTO `t` (`a`, `b`) VALUES (%s, %s)"
+    assert MYSQL.upsert("t", "ab", "a", "b") == f"{insert} ON DUPLICATE KEY UPDATE `b` = VALUES(`b`)"
     assert MYSQL.upsert("t", "ab", "a", "").endswith("UPDATE `a` = `a`")
     assert POSTGRES.upsert("t", "ab", "a", "").endswith('VALUES (%s, %s) ON CONFLICT ("a") DO NOTHING')
     assert 'USING (SELECT :1 AS "a", :2 AS "b" FROM dual)' in ORACLE.upsert("t", "ab", "a", "b")
@@ -175,9 +181,8 @@ def test_server_dialects_word_their_statements():
 
 
 def test_a_missing_client_module_is_named():
-    with pytest.raises(UsageError, match="no_such_client"), Endpoint(
-        replace(POSTGRES, module="no_such_client"), {}
-    ).cursor():
+    endpoint = Endpoint(replace(POSTGRES, module="no_such_client"), {})
+    with pytest.raises(UsageError, match="no_such_client"), endpoint.cursor():
         pass
 
 
@@ -185,9 +190,8 @@ def test_secrets_are_looked_up_and_never_shown(tmp_path, monkeypatch):
     # The password is made up.
     monkeypatch.setenv("MADE_UP_PHRASE", "made-up")
     (tmp_path / "phrase").write_text("made-up\n")
-    assert {
-        look_up_secret(reference) for reference in ("env:MADE_UP_PHRASE", f"file:{tmp_path}/phrase", "Literal:made-up")
-    } == {"made-up"}
+    references = ("env:MADE_UP_PHRASE", f"file:{tmp_path}/phrase", "Literal:made-up")
+    assert set(map(look_up_secret, references)) == {"made-up"}
     assert "made-up" not in repr(Endpoint(POSTGRES, {"token": "made-up"}, "literal:made-up"))
     with pytest.raises(UsageError):
         look_up_secret("env:MADE_UP_AND_UNSET")

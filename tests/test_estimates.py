@@ -25,9 +25,8 @@ def test_scan_bounds_split_uneven_ids_evenly(spark, data_dir):
 
 
 def test_the_profile_is_exact_but_for_distinct_counts(spark, data_dir):
-    orders, profiles = table_rows(
-        data_dir, "source_orders"
-    ), reconciliation.approx_source_profile(spark, data_dir).collect()
+    orders = table_rows(data_dir, "source_orders")
+    profiles = reconciliation.approx_source_profile(spark, data_dir).collect()
     assert len(profiles) == 8
     for profile in profiles:
         values = [row[profile.column_name] for row in orders if row[profile.column_name] is not None]
@@ -52,9 +51,8 @@ def test_hot_keys_are_all_found_and_no_cold_one_is(spark, data_dir):
 
 def test_hot_keys_are_found_among_more_keys_than_the_sketch_holds(spark):
     key = F.expr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END")
-    assert {
-        row.key_value for row in frequent_keys(spark.range(400_000, numPartitions=5), key, 0.0075).collect()
-    } == {-1, -3}
+    found = frequent_keys(spark.range(400_000, numPartitions=5), key, 0.0075)
+    assert {row.key_value for row in found.collect()} == {-1, -3}
 
 
 def test_throughput_quantiles_lie_at_their_ranks(spark, data_dir):

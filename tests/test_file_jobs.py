@@ -109,6 +109,22 @@ def test_files_are_checked(spark, data_dir):
     assert_same_rows(files.csv_file_check(spark, data_dir), expected)
 
 
+def test_refusals_are_counted_by_their_first_reason(spark, data_dir):
+    def reasons(record):
+        for name in ORDER_NAMES:
+            value, pattern = {"status": "new", **record}.get(name), {"order_id": ID, "amount": AMOUNT}.get(name)
+            if value is None or (pattern and not pattern.fullmatch(value)):
+                yield f"null {name}" if value is None else f"bad {name}"
+
+    expected = []
+    for item in objects(data_dir, "landing/", ".csv"):
+        problem, _, records = read_csv(item)
+        found = [next(reasons(record), None) for _, record in records]
+        expected += [(item["path"], why, found.count(why), found.index(why) + 1) for why in set(found) - {None}]
+        expected += [(item["path"], problem, 0, None)] if problem else []
+    assert_same_rows(files.csv_refusal_reasons(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("job, keeps_old_rows", [(files.csv_load_append, True), (files.csv_load_replace, False)])
 def test_the_first_row_of_a_key_stays(spark, data_dir, job, keeps_old_rows):
     table = warehouse(data_dir) if keeps_old_rows else {}
@@ -183,12 +199,7 @@ def test_the_last_valid_json_line_of_an_event_wins(spark, data_dir):
 def test_text_is_decoded_strictly(spark, data_dir):
     texts = [(item, text_of(item)) for item in objects(data_dir, "", ".txt")]
     expected = [
-        (
-            item["path"],
-            len(item["content"]),
-            text is not None,
-            None if text is None else len(text),
-            text,
-        ) for item, text in texts
+        (item["path"], len(item["content"]), text is not None, None if text is None else len(text), text)
+        for item, text in texts
     ]
     assert_same_rows(lake.lake_read_text(spark, data_dir), expected)

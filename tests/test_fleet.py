@@ -46,9 +46,9 @@ def as_dict(pairs):
 
 
 def tagged(value, layer):
-    return {
-        name: tagged(member, layer) for name, member in value.items()
-    } if isinstance(value, dict) else (value, layer)
+    if isinstance(value, dict):
+        return {name: tagged(member, layer) for name, member in value.items()}
+    return value, layer
 
 
 def merged(left, right):
@@ -120,9 +120,8 @@ def expanded(text, variables, secrets):
 
     def value(found):
         name, has_fallback, fallback = found[2].partition(":-")
-        known = variables.get(
-            name.strip(), fallback if has_fallback else None
-        ) if found[1] == "env" else secrets.get(found[0][2:-1])
+        from_variables = variables.get(name.strip(), fallback if has_fallback else None)
+        known = from_variables if found[1] == "env" else secrets.get(found[0][2:-1])
         resolved.append(known is not None)
         return found[0] if known is None else known
 

@@ -18,9 +18,8 @@ ERROR_COLUMNS = "error_id bigint, error_type string, message string, recovered b
 
 def test_recovery_chances_beat_the_training_share(spark):
     folder = data_folder("sf0.01")
-    labelled = {
-        row["error_id"]: row for row in table_rows(folder, "driver_errors") if row["recovered"] is not None
-    }.values()
+    errors = {row["error_id"]: row for row in table_rows(folder, "driver_errors")}
+    labelled = [row for row in errors.values() if row["recovered"] is not None]
     share = statistics.mean(row["recovered"] for row in labelled if row["occurred_at"] < CUTOFF)
     later = [row for row in labelled if row["occurred_at"] >= CUTOFF]
     scored = failures.learn_error_recovery(spark, folder).collect()
@@ -88,9 +87,8 @@ def test_like_messages_form_one_family(spark):
         ("monthly quota is spent, ticket {0} password=made-up-{0}", 9, False),
         ("Warteschlange läuft über ({0})", 5, None),
     ]
-    messages = [
-        (text.format(number), recovered) for text, count, recovered in kinds for number in range(count)
-    ] + [(None, True)]
+    messages = [(text.format(number), recovered) for text, count, recovered in kinds for number in range(count)]
+    messages.append((None, True))
     errors = spark.createDataFrame(
         [(number, "Odd", *message) for number, message in enumerate(messages)], ERROR_COLUMNS
     )

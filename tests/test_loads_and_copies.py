@@ -40,9 +40,8 @@ def test_fifty_thousand_orders_total_to_the_cent(spark, store):
 
 
 def test_a_report_reads_as_one_line():
-    assert str(
-        LoadReport("t", "copy", 50_000, 10, 2.0)
-    ) == "50,000 row(s) into t in 10 chunk(s), 2.00s, 25,000 rows/s [copy]"
+    report = LoadReport("t", "copy", 50_000, 10, 2.0)
+    assert str(report) == "50,000 row(s) into t in 10 chunk(s), 2.00s, 25,000 rows/s [copy]"
     assert LoadReport("t", "copy", 5, 1, 0.0).rows_per_second == 0
 
 
@@ -51,6 +50,14 @@ def test_an_empty_load_succeeds(spark, store):
     assert (report.rows_written, report.chunks, store.table("t").read().count()) == (0, 0, 0)
 
 
+def test_a_load_that_repeats_the_primary_key_is_not_published(spark, strict):
+    rows = spark.sql("SELECT 1L AS id, 'a' AS name")
+    load(rows, strict)
+    with pytest.raises(LoadError, match="primary key"):
+        load(rows, strict)
+    assert strict.read().count() == 1
+
+
 def test_missing_values_of_a_pandas_frame_arrive_as_null(spark, store):
     frame = pd.DataFrame(
         {"text": ["NaN", None], "value": [float("nan"), 1.5], "at": [pd.NaT, pd.Timestamp("2026-01-01")]}
@@ -143,9 +150,8 @@ def test_a_second_repair_changes_nothing(spark, store, strict):
     source = spark.sql("VALUES (1L, 'a'), (2L, 'b'), (4L, NULL), (5L, 'e') AS t(id, name)")
     first = repair(source, strict, store.table("refused"), ["id"])
     assert_same_rows(first, [(1, "kept"), (2, "updated"), (3, "deleted"), (4, "rejected"), (5, "inserted")])
-    assert {
-        row.action for row in repair(source, strict, store.table("refused"), ["id"]).collect()
-    } == {"kept", "rejected"}
+    second = repair(source, strict, store.table("refused"), ["id"])
+    assert {row.action for row in second.collect()} == {"kept", "rejected"}
 
 
 def test_a_staged_copy_reports_collisions_and_commits_all_or_nothing(spark, store, strict):

@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import pytest
 
-from rowferry.errors import UsageError
+from rowferry.errors import LoadError, UsageError
 from rowferry.jobs.statements import export_query, first_row, query, run_statement, scalar, typed_params
 from rowferry.operators.columns import define
 from rowferry.plans import reads
@@ -67,13 +67,27 @@ def test_other_statements_are_refused(store, items, sql):
     assert_same_rows(items.read(), ROWS)
 
 
+@pytest.mark.parametrize("sql", ["INSERT INTO items (id) VALUES (9), (1)", "UPDATE items SET id = 1 WHERE id = 2"])
+def test_a_change_that_repeats_the_primary_key_is_undone(store, items, sql):
+    with pytest.raises(LoadError, match="primary key"):
+        run_statement(store, sql)
+    assert_same_rows(items.read(), ROWS)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_delete_rewrites_only_the_files_it_touches(spark, store):
+    files, table = spark.sparkContext.defaultParallelism + 2, store.table("numbers")
+    table.append(spark.range(files * 10, numPartitions=files))
+    before = set(table.read().inputFiles())
+    assert run_statement(store, "DELETE FROM numbers WHERE id < ?", [3]).affected == 3
+    assert run_statement(store, "DELETE FROM numbers WHERE id < ?", [3]).affected == 0
+    assert (len(before - set(table.read().inputFiles())), table.read().count()) == (1, files * 10 - 3)
+
+
 def test_queries_bind_by_position_and_by_name(spark, store, items):
     assert first_row(store, "SELECT * FROM items WHERE qty >= ? ORDER BY qty DESC", [0]).id == 4
-    assert scalar(
-        store,
-        "WITH found AS (SELECT * FROM items WHERE name = :name) SELECT count(*) FROM found",
-        {"name": "a' OR 'a'='a"},
-    ) == 0
+    by_name = "WITH found AS (SELECT * FROM items WHERE name = :name) SELECT count(*) FROM found"
+    assert scalar(store, by_name, {"name": "a' OR 'a'='a"}) == 0
     assert scalar(store, "SELECT id FROM items WHERE id = ?", [99]) is None
     assert [row.col_name for row in query(store, "DESCRIBE items").collect()] == ["id", "name", "qty"]
     assert not spark.catalog.tableExists("items")
@@ -121,6 +135,5 @@ def test_a_script_gives_rows_counts_and_exit_codes(spark, data_dir):
         5: (0, inserted),
         6: (0, None),
     }
-    assert sum(
-        json.loads(row.row)["orders"] for row in results if row.statement_no == 6 and row.row
-    ) == count(kept) + inserted
+    by_status = [json.loads(row.row) for row in results if row.statement_no == 6 and row.row]
+    assert sum(group["orders"] for group in by_status) == count(kept) + inserted
