@@ -10,7 +10,7 @@ from rowferry.arrow import to_tuples
 from rowferry.operators.skew import lookup
 from rowferry.workspace import materialise, materialise_measured
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 50_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

@@ -11,8 +11,8 @@ from rowferry.workspace import materialise
 
 # Block widths in bits, from the finest level up. A window spans at most 2**width distinct keys, and the top window
 # spans what the widths leave of the key's range.
-ANY_ID = (16, 24)
-COUNTER = (16,)
+ANY_ID = (12, 16, 18)
+COUNTER = (12,)
 MICROSECONDS = (24,)
 
 
@@ -59,23 +59,21 @@ def with_running_totals(
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `position`, from 1 without gaps, in any total order.
+    """Add `position`, from 1 without gaps, in any total order."""
+    return number_as_read(rows.orderBy(*order), F.spark_partition_id())
 
-    The sorted rows are stored before they are counted, as Spark samples new range bounds whenever it plans a sort.
+
+def number_as_read(rows: DataFrame, piece: Column) -> DataFrame:
+    """Add `position` to rows that come in order within each `piece`, such as a partition or a file.
+
+    The rows are stored before they are counted, as Spark may cut them differently each time it computes them.
     """
-    ranged = rows.orderBy(*order).withColumns(
-        {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    )
-    return number_pieces(materialise(ranged), "_range", "_serial")
-
-
-def number_pieces(rows: DataFrame, piece: str, serial: str) -> DataFrame:
-    """Replace an ordered `piece` (a partition or file) and a gapless `serial` within it by one `position`."""
-    sizes = rows.groupBy(piece).agg(F.count("*").alias("size"), F.min(serial).alias("first"))
-    end = F.sum("size").over(Window.orderBy(piece).rowsBetween(Window.unboundedPreceding, 0))
-    shifts = sizes.select(piece, (end - F.col("size") - F.col("first") + 1).alias("_shift"))
-    numbered = rows.join(shifts, piece).withColumn("position", F.col(serial) + F.col("_shift"))
-    return numbered.drop(piece, serial, "_shift")
+    stored = materialise(rows.withColumns({"_piece": piece, "_serial": F.monotonically_increasing_id()}))
+    sizes = stored.groupBy("_piece").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+    end = F.sum("size").over(Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, 0))
+    shifts = sizes.select("_piece", (end - F.col("size") - F.col("first") + 1).alias("_shift"))
+    numbered = stored.join(shifts, "_piece").withColumn("position", F.col("_serial") + F.col("_shift"))
+    return numbered.drop("_piece", "_serial", "_shift")
 
 
 def _with_preceding(

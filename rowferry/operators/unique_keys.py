@@ -19,6 +19,10 @@ from rowferry.operators.parameter_sets import update_many
 from rowferry.operators.skew import lookup
 from rowferry.workspace import materialise, materialise_measured
 
+CLAIMS_PER_TASK = 100_000
+
+_RIVALRY = ("key_opens", "alternate_opens", "contested")
+
 
 def key_conflicts(target: DataFrame, changes: DataFrame, key: str, alternate: str, change_id: str) -> DataFrame:
     """The changes whose alternate key belongs to a row other than the one with their primary key.
@@ -60,7 +64,7 @@ def upsert_on_any_key(
     alternate: str,
     change_id: str,
     update_columns: Sequence[str],
-    claims_per_task: int = EDGES_PER_TASK,
+    claims_per_task: int = CLAIMS_PER_TASK,
 ) -> DataFrame:
     """The target after an upsert that matches on the primary key or, failing that, on the alternate key.
 
@@ -89,29 +93,41 @@ def upsert_on_any_key(
 def _first_come(claims: DataFrame, claims_per_task: int) -> DataFrame:
     """The turns of the claims that find both of their keys free, when each such claim takes both.
 
-    Claims without a rival win at once. The others are sorted by tangle and turn into ranges of about
-    `claims_per_task`, and each task settles what does not hang on an earlier range. That is everything, unless a
-    chain crosses a range border; then the undecided claims go through another pass.
+    Claims without a rival win at once. While the others are more than `claims_per_task`, passes thin them out: each
+    finds winners, and drops all claims on the keys that those took. The first pass takes the claims that are first
+    on both keys, which clears hot keys; later ones follow chains with `_settle_in_ranges`.
     """
-    winners = []
+    winners, is_first_pass = [], True
     while True:
         claims, figures = materialise_measured(_with_rivals(claims), contested=F.count_if("contested"))
-        winners.append(claims.where(~F.col("contested")).select("turn"))
-        contested, tasks = claims.where("contested"), math.ceil(figures["contested"] / claims_per_task)
-        if tasks <= 1:
-            last = _settle(contested.coalesce(1).sortWithinPartitions("turn"))
-            return reduce(DataFrame.union, winners, last.where("won").select("turn"))
-
-        if "tangle" not in contested.columns:
-            links = contested.select("turn", F.explode(F.array("key_opens", "alternate_opens"))).toDF("left", "right")
-            tangles = connected_components(links, claims_per_task).toDF("turn", "tangle")
-            contested = materialise(contested.join(tangles, "turn"))
-        ranged = contested.repartitionByRange(tasks, "tangle", "turn")
-        settled = materialise(_settle(ranged.sortWithinPartitions("tangle", "turn")))
+        winners.append(claims.where(~F.col("contested")))
+        contested = claims.where("contested")
+        if figures["contested"] <= claims_per_task:
+            winners.append(_settle(contested.coalesce(1).sortWithinPartitions("turn")).where("won"))
+            return reduce(DataFrame.union, (won.select("turn") for won in winners))
+
+        if is_first_pass:
+            first_on_both = F.least("key_opens", "alternate_opens") == F.col("turn")
+            settled, is_first_pass = contested.withColumn("won", F.when(first_on_both, True)).drop(*_RIVALRY), False
+        else:
+            settled = _settle_in_ranges(contested, math.ceil(figures["contested"] / claims_per_task))
         won, claims = settled.where("won"), settled.where(F.col("won").isNull()).drop("won")
-        winners.append(won.select("turn"))
+        winners.append(won)
         for unique in ("key", "alternate"):
             claims = lookup(claims, won.select(unique), [unique], "turn", "left_anti")
+        claims = materialise(claims)
+
+
+def _settle_in_ranges(contested: DataFrame, ranges: int) -> DataFrame:
+    """Sort claims by the tangle that they belong to and by turn, and let a task `_settle` each range of them.
+
+    That decides all but the part of a chain that lies beyond a range border.
+    """
+    if "tangle" not in contested.columns:
+        links = contested.select("turn", F.explode(F.array("key_opens", "alternate_opens"))).toDF("left", "right")
+        contested = materialise(contested.join(connected_components(links).toDF("turn", "tangle"), "turn"))
+    ranged = contested.repartitionByRange(ranges, "tangle", "turn")
+    return materialise(_settle(ranged.sortWithinPartitions("tangle", "turn")))
 
 
 def _with_rivals(claims: DataFrame) -> DataFrame:
@@ -125,7 +141,7 @@ def _with_rivals(claims: DataFrame) -> DataFrame:
 
 def _settle(ordered: DataFrame) -> DataFrame:
     """Decide each partition's claims in order. `won` is null where that hangs on a claim in another partition."""
-    names = ordered.drop("key_opens", "alternate_opens", "contested").columns
+    names = ordered.drop(*_RIVALRY).columns
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Whether each key and alternate is taken; None or absent where this partition cannot know.

@@ -10,7 +10,7 @@ from rowferry.errors import UsageError, require_positive
 from rowferry.functions.csv_text import NULL_MARKER, csv_line, marker_collisions, split_fields
 from rowferry.operators.batches import with_batch_no
 from rowferry.operators.columns import column, require_distinct
-from rowferry.operators.ordering import number_pieces
+from rowferry.operators.ordering import number_as_read
 from rowferry.storage import literal_path
 from rowferry.workspace import measured_write
 
@@ -86,13 +86,9 @@ def read_export(spark: SparkSession, folder: str, file_format: str, schema: Stru
     """The rows of an export, each after its `position` from 1."""
     reader = spark.read.schema(schema).options(**_export_options(file_format), mode="FAILFAST")
     name = F.col("_metadata.file_name")
-    located = reader.load(literal_path(folder), format=file_format).withColumns(
-        {
-            "_piece": F.struct(F.length(name), name, F.col("_metadata.file_block_start")),
-            "_serial": F.monotonically_increasing_id(),
-        }
-    )
-    return number_pieces(located, "_piece", "_serial").select("position", *map(column, schema.names))
+    split = F.struct(F.length(name).alias("name_length"), name, F.col("_metadata.file_block_start"))
+    numbered = number_as_read(reader.load(literal_path(folder), format=file_format), split)
+    return numbered.select("position", *map(column, schema.names))
 
 
 def text_columns(rows: DataFrame) -> list[str]:
