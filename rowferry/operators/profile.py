@@ -10,17 +10,20 @@ from rowferry.operators.skew import one_split_per_core
 
 # 2**14 registers put the standard error of a distinct count below 1%.
 _DISTINCT_SKETCH_BITS = 14
+# A quantile sketch of this size misplaces a bound by about 0.04% of the rows.
+_QUANTILE_SKETCH_SIZE = 8192
 
 
 def scan_bounds(rows: DataFrame, key: str, ranges: int) -> DataFrame:
-    """Keys that cut a table into nearly equal ranges: `bound_no`, and `upper_key`, that range's inclusive end.
+    """Integer keys that cut a table into nearly equal ranges: `bound_no`, and `upper_key`, its inclusive end.
 
-    Bounds are quantiles, so gaps in the keys do not matter. Each is off by under 1% of a range.
+    Bounds are quantiles, so gaps in the keys do not matter. Unlike `percentile_approx`, which works in doubles,
+    the sketch keeps all 64 bits of a key.
     """
     require_positive("the number of ranges", ranges)
-    shares = [number / ranges for number in range(1, ranges + 1)]
-    quantiles = F.percentile_approx(key, shares, max(10_000, 100 * ranges))
-    ends = one_split_per_core(rows).agg(quantiles.alias("ends"))
+    shares = F.lit([number / ranges for number in range(1, ranges + 1)])
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(key, _QUANTILE_SKETCH_SIZE), shares)
+    ends = one_split_per_core(rows).agg(F.when(F.count(key) > 0, quantiles).alias("ends"))
     bounds = ends.select(F.posexplode(F.slice("ends", 1, ranges - 1)).alias("index", "upper_key"))
     return bounds.select((F.col("index") + 1).alias("bound_no"), "upper_key")
 

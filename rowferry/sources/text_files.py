@@ -20,10 +20,12 @@ _TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# The second option defaults to the NUL character, which would then vanish from quoted text.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Options under which Spark's CSV writer and reader keep blanks, quotes, backslashes, line ends and microseconds.
 FAITHFUL_CSV = {
     **_TIMES,
-    "escape": '"',
+    **_DOUBLED_QUOTES,
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -47,7 +49,7 @@ def read_csv(
 
     A field equal to `null_marker` is null, quoted or not. For files of mixed dialects, see `csv_objects`.
     """
-    dialect = {"sep": delimiter, "encoding": encoding, "escape": '"', "multiLine": True, "header": not column_names}
+    dialect = {**_DOUBLED_QUOTES, "sep": delimiter, "encoding": encoding, "multiLine": True, "header": not column_names}
     names = list(column_names) or spark.read.options(**dialect).csv(literal_path(path)).columns
     if not names:
         raise UsageError(f"{path} has no header, and no column names were given")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry.errors import UsageError
-from rowferry.operators.profile import profile_columns
+from rowferry.operators.profile import profile_columns, scan_bounds
 from rowferry.operators.reconcile import compare_sample
 from rowferry.operators.skew import frequent_keys
 from rowferry.plans import failures, load_history, reconciliation
@@ -24,6 +24,12 @@ def test_scan_bounds_split_uneven_ids_evenly(spark, data_dir):
         assert abs(bisect_right(ids, upper) - number * len(ids) / 16) <= 0.005 * len(ids) + 1
 
 
+def test_scan_bounds_are_keys_of_the_table_however_large(spark):
+    first = 2**62 + 1
+    for number, upper in scan_bounds(spark.range(first, first + 400_000, 2, numPartitions=7), "id", 16).collect():
+        assert upper % 2 == 1 and abs((upper - first) / 2 - number * 12_500) <= 1000
+
+
 def test_the_profile_is_exact_but_for_distinct_counts(spark, data_dir):
     orders = table_rows(data_dir, "source_orders")
     profiles = reconciliation.approx_source_profile(spark, data_dir).collect()

@@ -2,11 +2,14 @@
 
 import gzip
 import json
+import random
 import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
+from rowferry.functions.csv_text import split_fields, split_records, unquote
 from rowferry.plans import files, lake, streams
 from tests.support import assert_same_rows, table_rows
 
@@ -98,6 +101,15 @@ def test_records_are_read_in_each_files_dialect(spark, data_dir):
     assert_same_rows(files.csv_read_records(spark, data_dir), expected)
 
 
+def test_any_jumble_of_quotes_and_line_ends_splits_alike(spark):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices('ab,,"""\r\n\n \\', k=rng.randrange(30))) for _ in range(3000)]
+    comma = F.lit(",")
+    records = F.transform(split_records(F.col("text"), comma), lambda one: F.transform(split_fields(one, comma), unquote))
+    found = spark.createDataFrame(zip(texts), "text string").select("text", records)
+    assert_same_rows(found, [(text, list(split_csv(text, ","))) for text in texts])
+
+
 def test_files_are_checked(spark, data_dir):
     expected = []
     for item in objects(data_dir, "landing/", ".csv"):
