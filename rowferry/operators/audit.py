@@ -15,7 +15,8 @@ def audit_statements(statements: DataFrame, connections: DataFrame) -> DataFrame
     """Per statement: its connection's `guard_mode`, the `reason` it is flagged for, and the guard's `action`."""
     suspicion = guard_reason(F.col("sql_text"), F.array_size("params") > 0)
     judged = statements.select("statement_id", "connection_id", suspicion.alias("reason")).distinct()
-    guarded = lookup(judged, connections.select("connection_id", "sql_guard"), ["connection_id"], "statement_id")
+    modes = connections.select("connection_id", "sql_guard")
+    guarded = lookup(judged, modes, ["connection_id"], "statement_id", census=statements)
     mode = F.coalesce("sql_guard", F.lit(DEFAULT_GUARD_MODE))
     reason = F.when(mode != "off", F.col("reason"))
     return guarded.select(

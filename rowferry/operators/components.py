@@ -25,9 +25,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while size["rows"] > edges_per_task:
         leaders = materialise(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
+        merged = edges
         for end, other in (("left", "right"), ("right", "left")):
-            edges = lookup(edges, leaders.toDF(end, f"new_{end}"), [end], other)
-        edges, size = materialise_measured(_simple(edges.select("new_left", "new_right").toDF("left", "right")))
+            merged = lookup(merged, leaders.toDF(end, f"new_{end}"), [end], other, census=edges)
+        edges, size = materialise_measured(_simple(merged.select("new_left", "new_right").toDF("left", "right")))
 
     labels = edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
     for leaders in reversed(merges):

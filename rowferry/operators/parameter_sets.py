@@ -13,10 +13,11 @@ from rowferry.operators.columns import all_present
 from rowferry.operators.ordering import MICROSECONDS, least_of, with_preceding
 from rowferry.operators.skew import lookup
 from rowferry.operators.upsert import last_per_key, overwrite, plan_columns
+from rowferry.workspace import materialise
 
 
 def lookup_many(sets: DataFrame, table: DataFrame, keys: Sequence[str], set_id: str, rank: Column) -> DataFrame:
-    """Add to each parameter set its number of `matches` and the `first` of them by ascending `rank`, as a struct."""
+    """Add to each distinct set its number of `matches` and the `first` of them by ascending `rank`, as a struct."""
     answers = (
         table.where(all_present(keys))
         .groupBy(*keys)
@@ -25,7 +26,8 @@ def lookup_many(sets: DataFrame, table: DataFrame, keys: Sequence[str], set_id:
             F.min_by(F.struct(*(name for name in table.columns if name not in keys)), rank).alias("first"),
         )
     )
-    return lookup(sets, answers, keys, set_id).withColumn("matches", F.coalesce("matches", F.lit(0)))
+    answered = lookup(sets.distinct(), answers, keys, set_id, census=sets)
+    return answered.withColumn("matches", F.coalesce("matches", F.lit(0)))
 
 
 def update_many(
@@ -70,7 +72,7 @@ def deletions_per_set(
         *keys, F.least(-epoch_micros(F.col(time)), F.col("_lowest_age") + 1), F.lit(None), F.lit(1)
     )
     line = cutoffs.union(moments).groupBy(*keys, age).agg(F.min("_set").alias("_set"), F.sum("_rows").alias("_rows"))
-    owned = with_preceding(line, "_age", {set_id: least_of(F.col("_set"))}, keys, MICROSECONDS)
+    owned = with_preceding(materialise(line), "_age", {set_id: least_of(F.col("_set"))}, keys, MICROSECONDS)
     credited = owned.where(F.col(set_id).isNotNull()).select(set_id, "_rows")
     every_set = sets.select(set_id, F.lit(0).alias("_rows"))
     return credited.unionByName(every_set).groupBy(set_id).agg(F.sum("_rows").alias("rows_deleted"))

@@ -7,6 +7,7 @@ from rowferry.functions.connection_rules import POOL_DEFAULTS
 from rowferry.functions.numbers import epoch_micros
 from rowferry.operators.ordering import MICROSECONDS, with_running_totals
 from rowferry.operators.progress import distinct_chunks
+from rowferry.workspace import materialise
 
 
 def pool_pressure(log: DataFrame, connections: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def pool_pressure(log: DataFrame, connections: DataFrame) -> DataFrame:
             F.col("logged_at").alias("at"), F.lit(-1).alias("taken")
         )
     )
-    moments = (
+    moments = materialise(
         distinct_chunks(timed, "connection_id", "elapsed_ms", "logged_at")
         .select("connection_id", F.inline(ends))
         .groupBy("connection_id", "at")

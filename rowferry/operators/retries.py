@@ -65,9 +65,10 @@ def schedules(connections: DataFrame) -> DataFrame:
 def with_policy(attempts: DataFrame, connections: DataFrame) -> DataFrame:
     """Add the policy of each failed attempt's connection, and `ceiling_seconds`, its next wait without jitter.
 
-    Attempts are unique on `error_id`. An unknown connection or unsound policy gives all the defaults.
+    Attempts with the same `error_id` are copies and count once. An unknown connection or unsound policy gives all
+    the defaults.
     """
-    joined = lookup(attempts, sound_policies(connections), ["connection_id"], "error_id")
+    joined = lookup(attempts.distinct(), sound_policies(connections), ["connection_id"], "error_id", census=attempts)
     filled = joined.withColumns({name: F.coalesce(name, F.lit(default)) for name, default in RETRY_DEFAULTS.items()})
     return filled.withColumn("ceiling_seconds", _backoff(F.greatest("attempt", F.lit(1))))
 

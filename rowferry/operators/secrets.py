@@ -90,4 +90,4 @@ def _with_secrets(log: DataFrame, row_id: str, text: str, connections: DataFrame
     owners = connections.select("connection_id", "deployment_id")
     known = lookup(owners, _secrets_of(deployments), ["deployment_id"], "connection_id", "inner")
     rows = log.select(row_id, "connection_id", text).distinct()
-    return lookup(rows, known.select("connection_id", "_secrets"), ["connection_id"], row_id)
+    return lookup(rows, known.select("connection_id", "_secrets"), ["connection_id"], row_id, census=log)

@@ -84,21 +84,30 @@ def frequent_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    identity: str,
+    how: str = "left",
+    census: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows` to a table that is unique on `keys`, even if one key (or null) holds most of the rows.
 
     If either side is under the session's broadcast threshold, a plain join cannot suffer from skew. Otherwise the
     rows of each hot key are salted, in proportion to its share, by `identity`, a column that tells them apart, and
     the table's one row for that key is repeated to meet them. Salts are hashes, so a retried task repeats them.
+
+    Finding the hot keys takes a pass over `rows`, or over `census` if that is a cheaper frame with much the same
+    keys, such as the scan that `rows` come from.
     """
     if is_small(table) or is_small(rows):
         return rows.join(table, list(keys), how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     all_salts = _SALTS_PER_PARTITION * _sql_settings(rows).numShufflePartitions()
-    hot = {
-        key.key_value: math.ceil(key.share * all_salts) for key in frequent_keys(rows, key_hash, _HOT_SHARE).collect()
-    }
+    frequent = frequent_keys(rows if census is None else census, key_hash, _HOT_SHARE)
+    hot = {key.key_value: math.ceil(key.share * all_salts) for key in frequent.collect()}
     if not hot:
         return rows.join(table, list(keys), how)
 

@@ -31,9 +31,10 @@ def key_conflicts(target: DataFrame, changes: DataFrame, key: str, alternate: st
     'wrong_row' if only the alternate key does.
     """
     owners = target.select(alternate, F.col(key).alias("ref_match"))
-    claims = lookup(changes.select(change_id, key, alternate).distinct(), owners, [alternate], change_id, "inner")
+    distinct = changes.select(change_id, key, alternate).distinct()
+    claims = lookup(distinct, owners, [alternate], change_id, "inner", census=changes)
     astray = claims.where(~F.col("ref_match").eqNullSafe(F.col(key)))
-    matched = lookup(astray, target.select(key, F.col(key).alias("id_match")), [key], change_id)
+    matched = lookup(astray, target.select(key, F.col(key).alias("id_match")), [key], change_id, census=changes)
     conflict = F.when(F.col("id_match").isNull(), "wrong_row").otherwise("two_rows")
     return matched.select(change_id, key, alternate, "id_match", "ref_match", conflict.alias("conflict"))
 
@@ -45,9 +46,9 @@ def conflict_groups(pairs: DataFrame, key: str, alternate: str, edges_per_task:
     """
     pairs = pairs.select(key, alternate).where(all_present([key, alternate]))
     spans = materialise(pairs.groupBy(alternate).agg(F.min(key).alias("node"), F.max(key).alias("highest")))
-    shared = spans.where(F.col("node") != F.col("highest"))
+    shared = materialise(spans.where(F.col("node") != F.col("highest")))
     # Linking each key to the lowest one of its alternate connects them all without listing their pairs.
-    links = lookup(pairs.distinct(), shared, [alternate], key, "inner").select(key, "node").toDF("left", "right")
+    links = lookup(pairs, shared, [alternate], key, "inner").select(key, "node").toDF("left", "right")
     anchored = spans.groupBy("node").agg(F.count("*").alias("alternates"))
     members = materialise(connected_components(links, edges_per_task).join(anchored, "node", "left"))
     groups = members.groupBy("component").agg(
@@ -73,17 +74,19 @@ def upsert_on_any_key(
     never change, it is enough to find which changes insert: the rest follows from when each row appeared.
     """
     defaults = {field.name: default_of(field) for field in target.schema if field.name not in changes.columns}
-    changes = changes.distinct().withColumns(defaults)
     claims = changes.groupBy(key, alternate).agg(F.min(change_id).alias(change_id))
     for unique in (key, alternate):
-        claims = lookup(claims, target.select(unique), [unique], change_id, "left_anti")
+        claims = lookup(claims, target.select(unique), [unique], change_id, "left_anti", census=changes)
     claims = materialise(claims.select(change_id, key, alternate).toDF("turn", "key", "alternate"))
-    inserted = changes.join(_first_come(claims, claims_per_task).toDF(change_id), change_id, "left_semi")
-    rows = target.unionByName(materialise(inserted).withColumnRenamed(change_id, "_born"), allowMissingColumns=True)
+    turns = materialise(_first_come(claims, claims_per_task).toDF(change_id))
+    inserted = materialise(changes.distinct().join(turns, change_id, "left_semi").withColumns(defaults))
+    rows = target.unionByName(inserted.withColumnRenamed(change_id, "_born"), allowMissingColumns=True)
 
     by_key = rows.select(key, F.col(key).alias("_by_key"), "_born")
     by_alternate = rows.where(F.col(alternate).isNotNull()).select(alternate, F.col(key).alias("_by_alternate"))
-    matched = lookup(lookup(changes, by_key, [key], change_id), by_alternate, [alternate], change_id)
+    matched = changes.distinct()
+    for unique, owners in ((key, by_key), (alternate, by_alternate)):
+        matched = lookup(matched, owners, [unique], change_id, census=changes)
     born, turn = F.col("_born"), F.col(change_id)
     hit = F.coalesce(F.when(born.isNull() | (born < turn), F.col("_by_key")), F.col("_by_alternate"))
     hits = matched.where(~born.eqNullSafe(turn)).select(hit.alias(key), change_id, *update_columns)
@@ -114,7 +117,7 @@ def _first_come(claims: DataFrame, claims_per_task: int) -> DataFrame:
         won, claims = settled.where("won"), settled.where(F.col("won").isNull()).drop("won")
         winners.append(won)
         for unique in ("key", "alternate"):
-            claims = lookup(claims, won.select(unique), [unique], "turn", "left_anti")
+            claims = lookup(claims, won.select(unique), [unique], "turn", "left_anti", census=settled)
         claims = materialise(claims)
 
 
@@ -135,7 +138,7 @@ def _with_rivals(claims: DataFrame) -> DataFrame:
     flagged = claims
     for unique in ("key", "alternate"):
         rivals = claims.groupBy(unique).agg(F.min("turn").alias(f"{unique}_opens"), F.count("*").alias(f"{unique}_n"))
-        flagged = lookup(flagged, rivals, [unique], "turn")
+        flagged = lookup(flagged, rivals, [unique], "turn", census=claims)
     return flagged.withColumn("contested", F.greatest("key_n", "alternate_n") > 1).drop("key_n", "alternate_n")
 
 

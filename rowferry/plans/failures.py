@@ -43,7 +43,7 @@ policies AS (
 
 def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every logged error, by the first rule that matches, whether a retry can help."""
-    return _classified(spark, data_dir, "backend", "rule_id", "stage", "retryable")
+    return _classified(spark, data_dir, "backend", "rule_id", "stage", "retryable").distinct()
 
 
 CLASSIFY_ERRORS_SQL = f"SELECT error_id, backend, rule_id, stage, retryable FROM ({CLASSIFIED_ERRORS_SQL})"
@@ -51,7 +51,7 @@ CLASSIFY_ERRORS_SQL = f"SELECT error_id, backend, rule_id, stage, retryable FROM
 
 def error_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the retry rules that never decide anything, and those that the outcomes of reruns contradict."""
-    classified = _classified(spark, data_dir, "rule_id", "retryable", "recovered")
+    classified = _classified(spark, data_dir, "rule_id", "retryable", "recovered").distinct()
     return rule_scorecard(classified, read_input(spark, data_dir, "error_rules"))
 
 
@@ -80,7 +80,7 @@ FROM waits QUALIFY max_elapsed = 0 OR waited_seconds - max_elapsed <= 1e-9"""
 
 def retry_jitter_delays(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Give every failed attempt a randomly spread wait, so that clients hit by one outage do not retry together."""
-    attempts = read_input(spark, data_dir, "driver_errors").select("error_id", "connection_id", "attempt").distinct()
+    attempts = read_input(spark, data_dir, "driver_errors").select("error_id", "connection_id", "attempt")
     delayed = with_jittered_delay(attempts, read_input(spark, data_dir, "connection_records"), seed)
     return delayed.select("error_id", "jitter", "ceiling_seconds", "delay_seconds")
 
@@ -118,9 +118,9 @@ def learn_error_recovery(spark: SparkSession, data_dir: str, cutoff: str = "2026
 def learn_error_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the errors that no rule matches into families of like messages, each with a suggested rule."""
     classified = _classified(spark, data_dir, "rule_id", "error_type", "message", "recovered")
-    return error_families(classified.where(F.col("rule_id").isNull()))
+    return error_families(classified.where(F.col("rule_id").isNull()).distinct())
 
 
 def _classified(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     errors, rules = read_inputs(spark, data_dir, "driver_errors", "error_rules")
-    return classify(errors, rules).select("error_id", *columns).distinct()
+    return classify(errors, rules).select("error_id", *columns)

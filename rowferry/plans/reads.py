@@ -54,7 +54,7 @@ FROM source_orders"""
 def lookup_many_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every change, how many orders its customer has in its region, and the largest of them."""
     keys = ["customer", "region"]
-    sets = read_input(spark, data_dir, "order_changes").select("change_id", *keys).distinct()
+    sets = read_input(spark, data_dir, "order_changes").select("change_id", *keys)
     orders = read_input(spark, data_dir, "source_orders").select(*keys, "order_id", "amount_cents")
     return lookup_many(sets, orders, keys, "change_id", _largest_first()).select(
         "change_id",
