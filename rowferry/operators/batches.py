@@ -13,8 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rowferry.errors import require_positive
 from rowferry.functions.numbers import divide_whole
 from rowferry.operators.ordering import total_of, with_preceding, with_running_totals
-
-_BATCHES_PER_SPAN = 10_000
+from rowferry.operators.skew import explode_range
 
 
 def batch_of(position: Column, size: int) -> Column:
@@ -42,13 +41,9 @@ def batches_with_copies(rows: DataFrame, key: str, size: int) -> DataFrame:
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     placed = with_preceding(distinct, key, {"_before": total_of(F.col("copies"))})
     start, end, batch_no = F.col("_before"), F.col("_before") + F.col("copies"), F.col("batch_no")
-    first, last = batch_of(start + 1, size), batch_of(end, size)
-    return (
-        placed.withColumn("_span", F.explode(F.sequence(first, last, F.lit(_BATCHES_PER_SPAN))))
-        .withColumn("batch_no", F.explode(F.sequence("_span", F.least(F.col("_span") + _BATCHES_PER_SPAN - 1, last))))
-        .withColumn("copies", F.least(end, batch_no * size) - F.greatest(start, (batch_no - 1) * size))
-        .drop("_before", "_span")
-    )
+    batched = explode_range(placed, "batch_no", batch_of(start + 1, size), batch_of(end, size))
+    copies_inside = F.least(end, batch_no * size) - F.greatest(start, (batch_no - 1) * size)
+    return batched.withColumn("copies", copies_inside).drop("_before")
 
 
 def map_batches(

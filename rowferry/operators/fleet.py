@@ -83,12 +83,8 @@ def resolve_connections(deployments: DataFrame, with_code: bool = True) -> DataF
     settings = merge_settings(merge_settings(F.col("_defaults"), F.col("_entry")), _environment_layer())
     loadable_entries = F.explode_outer(F.when(F.col("problem").isNull(), entries)).alias("connection_name", "_entry")
     if with_code:
-        # Code leaves a top-level setting alone by passing null for it.
-        given = F.filter(
-            F.col("_code")[F.col("connection_name")], lambda one: (one["kind"] != "null") | one["path"].like("/%/%/")
-        )
-        opened = opened.withColumn("_code", parse_named_settings(F.col("overrides_json"), "code"))
-        connections = opened.select("*", loadable_entries).withColumn("_code", given)
+        opened = opened.withColumn("_overrides", parse_named_settings(F.col("overrides_json"), "code"))
+        connections = opened.select("*", loadable_entries).withColumn("_code", _code_layer())
         settings = merge_settings(settings, F.col("_code"))
     else:
         connections = opened.select("*", loadable_entries)
@@ -128,9 +124,8 @@ def list_connections(deployments: DataFrame) -> DataFrame:
     listed = resolved.withColumn("settings", expand_file_values(wanted, F.col("variables")))
     values = F.map_from_arrays("settings.path", "settings.value")
     shown = [F.coalesce(values[path], F.lit("")).alias(name) for path, name in paths.items()]
-    return listed.select("deployment_id", "connection_name", *shown).withColumn(
-        "secret", hide_inline_secret(F.col("secret"))
-    )
+    targets = listed.select("deployment_id", "connection_name", *shown)
+    return targets.withColumn("secret", hide_inline_secret(F.col("secret")))
 
 
 def with_templates(deployments: DataFrame) -> DataFrame:
@@ -177,6 +172,12 @@ def _with_own_variables(connections: DataFrame) -> DataFrame:
     )
 
 
+def _code_layer() -> Column:
+    """The connection's overrides without their top-level nulls, by which code leaves a setting alone."""
+    overrides = F.col("_overrides")[F.col("connection_name")]
+    return F.filter(overrides, lambda setting: (setting["kind"] != "null") | setting["path"].like("/%/%/"))
+
+
 def _environment_layer() -> Column:
     fields = F.col("_fields")
     spellings = (f"'{path.strip('/').replace('/', '_').upper()}', '{path}'" for path in PLAIN_PATHS)

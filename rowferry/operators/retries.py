@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.connection_rules import JITTER_MODES, RETRY_DEFAULTS, with_defaults
 from rowferry.functions.numbers import uniform_draw
-from rowferry.operators.skew import lookup
+from rowferry.operators.skew import explode_range, lookup
 
 # Sums of floating-point waits may pass a time limit by this much without breaking it.
 _SLACK_SECONDS = 1e-9
-_RETRIES_PER_SPAN = 10_000
 
 
 def sound_policies(connections: DataFrame) -> DataFrame:
@@ -37,25 +36,20 @@ def schedules(connections: DataFrame) -> DataFrame:
     retry far past the time limit is ever listed.
     """
     initial, cap, growth, limit = map(F.col, ("initial_backoff", "max_backoff", "multiplier", "max_elapsed"))
-    retry_no, rising, most = F.col("retry_no"), F.col("_rising"), F.col("_most")
+    retry_no, rising = F.col("retry_no"), F.col("_waits_below_cap")
     below_cap = F.when(growth > 1, F.ceil((F.log(cap) - F.log(initial)) / F.log(growth))).otherwise(math.inf)
-    in_time = F.when(limit > 0, F.least((limit + _SLACK_SECONDS) / initial, rising + (limit + _SLACK_SECONDS) / cap))
-    spans = (
-        sound_policies(connections)
-        .where(F.col("max_attempts") > 1)
-        .withColumn("_rising", below_cap)
-        .withColumn("_most", F.least(F.col("max_attempts") - 1, in_time + 1).cast("bigint"))
-        .withColumn("_span", F.explode(F.sequence(F.lit(1), most, F.lit(_RETRIES_PER_SPAN))))
-        .repartition("connection_id", "_span")
-    )
+    policies = sound_policies(connections).where(F.col("max_attempts") > 1).withColumn("_waits_below_cap", below_cap)
+
+    time = limit + _SLACK_SECONDS
+    most_in_time = F.when(limit > 0, F.least(time / initial, rising + time / cap) + 1)
+    most = F.least(F.col("max_attempts") - 1, most_in_time).cast("bigint")
+
     grown = F.least(retry_no, rising)
     # Near a multiplier of 1 the plain formula subtracts almost equal numbers.
     growth_minus_one = F.when(growth > 1.001, F.pow(growth, grown) - 1).otherwise(F.expm1(grown * F.log(growth)))
     waited = initial * F.when(growth > 1, growth_minus_one / (growth - 1)).otherwise(grown) + cap * (retry_no - grown)
     return (
-        spans.withColumn(
-            "retry_no", F.explode(F.sequence("_span", F.least(F.col("_span") + _RETRIES_PER_SPAN - 1, most)))
-        )
+        explode_range(policies, "retry_no", F.lit(1), most, identity="connection_id")
         .withColumns({"delay_seconds": _backoff(retry_no), "waited_seconds": waited})
         .where(~_over_limit(F.col("waited_seconds")))
         .select("connection_id", retry_no.cast("int"), "delay_seconds", "waited_seconds")

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,20 +34,16 @@ def spread(rows: DataFrame, *keys: str, split_bytes: int | None = None) -> DataF
 
     An input that is known to be larger is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    settings, size = _sql_settings(rows), estimated_bytes(rows)
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     if size >= _UNKNOWN_BYTES:
-        return rows.repartition(max(cores, settings.numShufflePartitions()), *keys)
-    return rows if size >= cores * (
-        split_bytes or settings.filesMaxPartitionBytes()
-    ) else rows.repartition(cores, *keys)
+        return rows.repartition(_full_width(rows), *keys)
+    fills_all_cores = size >= cores * (split_bytes or _sql_settings(rows).filesMaxPartitionBytes())
+    return rows if fills_all_cores else rows.repartition(cores, *keys)
 
 
 def one_split_per_core(rows: DataFrame) -> DataFrame:
     """Merge input splits, without a shuffle, ahead of a sketch: one task has to combine a sketch from each of them."""
-    return rows.coalesce(
-        max(rows.sparkSession.sparkContext.defaultParallelism, _sql_settings(rows).numShufflePartitions())
-    )
+    return rows.coalesce(_full_width(rows))
 
 
 def explode_evenly(rows: DataFrame, items: Column, identity: str, kept: Sequence[Column | str]) -> DataFrame:
@@ -61,12 +58,24 @@ def explode_evenly(rows: DataFrame, items: Column, identity: str, kept: Sequence
         starts, lambda at: F.struct(at.alias("_start"), F.slice(whole, at, _ITEMS_PER_SLICE).alias("_slice"))
     )
     sliced = rows.select(*kept, computed_once(items).alias("_items")).select("*", F.inline(slices)).drop("_items")
-    exploded = spread(sliced, identity, "_start", split_bytes=_LARGEST_VALUE_BYTES).select(
-        "*", F.posexplode_outer("_slice").alias("_offset", "item")
-    )
+    shared = spread(sliced, identity, "_start", split_bytes=_LARGEST_VALUE_BYTES)
+    exploded = shared.select("*", F.posexplode_outer("_slice").alias("_offset", "item"))
     return exploded.withColumn("item_no", (start + F.col("_offset")).cast("bigint")).drop("_start", "_slice", "_offset")
 
 
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column, identity: str | None = None) -> DataFrame:
+    """Repeat each row for every integer `name` from `first` to `last`, without ever holding them in one array.
+
+    Given the `identity` of a row, the stretches of a very long range are also shared out between tasks.
+    """
+    start = F.col("_start")
+    stretches = rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(_ITEMS_PER_SLICE))))
+    shared = stretches.repartition(identity, start) if identity else stretches
+    return shared.withColumn(
+        name, F.explode(F.sequence(start, F.least(start + _ITEMS_PER_SLICE - 1, last)))
+    ).drop("_start")
+
+
 def frequent_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
     """The non-null keys that seem to hold at least `share` of the keyed rows: `key_value`, `estimated_rows`, `share`.
 
@@ -118,5 +127,10 @@ def lookup(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _sql_settings(rows: DataFrame):
+def _full_width(rows: DataFrame) -> int:
+    """A number of tasks that keeps the whole cluster busy."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, _sql_settings(rows).numShufflePartitions())
+
+
+def _sql_settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()

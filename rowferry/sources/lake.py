@@ -6,6 +6,7 @@ that start with `_` or `.`, and cannot name the files they write, so tasks reach
 
 import posixpath
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -41,21 +42,17 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "", fan_out_level
         raise UsageError(f"there is nothing at {root}")
     uri = folder.uri
 
-    def opener(recursive: bool):
-        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            entries = (entry for batch in batches for entry in batch.to_pylist())
-            for found in batched(_open_folders(uri, entries, prefix, recursive), _ENTRIES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(found, _ENTRY)
+    def open_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (entry for batch in batches for entry in batch.to_pylist())
+        for found in batched(_open_folders(uri, entries, prefix, recursive), _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(found, _ENTRY)
 
-        return open_folders
-
-    entries = numbered_tasks(spark, 1).select(
-        F.lit(posixpath.dirname(prefix)).alias("path"), F.lit(True).alias("is_folder")
-    )
+    top = F.lit(posixpath.dirname(prefix)).alias("path")
+    listing = numbered_tasks(spark, 1).select(top, F.lit(True).alias("is_folder"))
     for level in range(fan_out_levels + 1):
-        opened = entries.mapInArrow(opener(recursive=level == fan_out_levels), from_arrow_schema(_ENTRY, True))
-        entries = spread(opened, "path")
-    return entries.drop("is_folder")
+        opened = listing.mapInArrow(partial(open_folders, level == fan_out_levels), from_arrow_schema(_ENTRY, True))
+        listing = spread(opened, "path")
+    return listing.drop("is_folder")
 
 
 def read_objects(listing: DataFrame, root: str) -> DataFrame:

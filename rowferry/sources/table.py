@@ -12,7 +12,7 @@ version does not list are left to the storage's retention rules.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
@@ -37,6 +37,8 @@ class Version:
     schema: StructType | None = None
     paths: tuple[str, ...] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
+    # Whether some columns are only in folder names, as a plain dataset's may be.
+    partitioned: bool = False
 
 
 class Table:
@@ -69,7 +71,7 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing this version after later changes."""
         version = self._existing_version()
-        return self._scan(version.schema, version.paths)
+        return self._scan(version.schema, version.paths, version.partitioned)
 
     def snapshot(self) -> DataFrame:
         """The rows for a job that uses them more than once; every version is a snapshot already."""
@@ -103,7 +105,8 @@ class Table:
 
     def create(self, schema: StructType, paths: Sequence[str] = ()) -> Self:
         """Start the table afresh: empty, or as a copy that only ever reads the Parquet files at `paths`."""
-        self._change(schema=schema, paths=tuple(paths), properties={})
+        qualified = tuple(Folder(self.spark, path).uri for path in paths)
+        self._change(schema=schema, paths=qualified, properties={}, partitioned=False)
         return self
 
     def record(self, **properties: Any) -> None:
@@ -113,6 +116,8 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add rows by column name and return their number. A new table takes its definition from them."""
         with self.transaction():
+            if self._pending.partitioned:
+                self.replace(self.read())
             return self._write(rows, keep=self.paths)
 
     def replace(self, rows: DataFrame) -> int:
@@ -124,13 +129,12 @@ class Table:
         """Pass through `change` the files that hold a row that `select` keeps, and return how many rows it kept."""
         with self.transaction():
             current = self.read()
-            if self._has_few_files(current):
+            if self._is_rewritten_whole(current):
                 return run_together(self.spark, select(current).count, lambda: self.replace(change(current)))[0]
             located = select(current.withColumn("_file", F.col("_metadata.file_path")))
             # One row per file: no more than the listing that Spark already holds to plan the scan.
             hits = {decoded_path(uri): rows for uri, rows in located.groupBy("_file").count().collect()}
-            untouched = [path for path in map(decoded_path, current.inputFiles()) if path not in hits]
-            self._write(change(self._scan(self.schema, list(hits))), keep=untouched)
+            self._write(change(self._scan(self.schema, list(hits))), keep=self._paths_without(hits))
             return sum(hits.values())
 
     def merge(self, changes: DataFrame, keys: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
@@ -138,7 +142,7 @@ class Table:
         keyed = all_present(keys)
         with self.transaction():
             current = self.read()
-            if self._has_few_files(current):
+            if self._is_rewritten_whole(current):
                 self.replace(change(current))
             else:
                 wanted = changes.select(*keys).where(keyed).distinct()
@@ -156,15 +160,23 @@ class Table:
         plan_columns(self.schema.names, changes.columns, keys, order_by, update_columns)
         self.merge(changes, keys, lambda rows: upsert(rows, changes, keys, order_by, update_columns, version))
 
-    def _has_few_files(self, rows: DataFrame) -> bool:
-        """Whether rewriting all the files takes no longer than finding out which of them need it."""
-        return is_small(rows) or len(rows.inputFiles()) <= self.spark.sparkContext.defaultParallelism
+    def _is_rewritten_whole(self, rows: DataFrame) -> bool:
+        """Whether the files cannot be told apart, or are so few that searching takes as long as rewriting them."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return self._version().partitioned or is_small(rows) or len(rows.inputFiles()) <= cores
 
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    def _paths_without(self, files: Collection[str]) -> list[str]:
+        """The table's paths less some files. Only a folder that holds one of them is spelled out file by file."""
+        holders = {file[:end] for file in files for end, mark in enumerate(f"{file}/") if mark == "/"}
+        neighbours = self._scan(self.schema, [path for path in self.paths if path in holders]).inputFiles()
+        return [path for path in (*self.paths, *map(decoded_path, neighbours)) if path not in holders]
+
+    def _scan(self, schema: StructType, paths: Sequence[str], partitioned: bool = False) -> DataFrame:
         if not paths:
             nulls = (F.lit(None).cast(one.dataType).alias(one.name, metadata=one.metadata) for one in schema)
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", not partitioned)
+        return reader.parquet(*map(literal_path, paths))
 
     def _write(self, rows: DataFrame, keep: Sequence[str]) -> int:
         schema = self.schema if self.exists() else define(rows.schema.toNullable())
@@ -172,7 +184,7 @@ class Table:
         figures = measured_write(
             enforce(rows, schema), lambda frame: frame.write.options(**NO_SUCCESS_MARKER).parquet(path)
         )
-        self._change(schema=schema, paths=(*keep, path) if figures["rows"] else tuple(keep))
+        self._change(schema=schema, paths=(*keep, path) if figures["rows"] else tuple(keep), partitioned=False)
         return figures["rows"]
 
     def _change(self, **fields: Any) -> None:
@@ -195,22 +207,21 @@ class Table:
         return self._published
 
     def _plain_dataset(self) -> Version:
-        path = f"{self.folder.uri}.parquet"
-        if not Folder(self.spark, path).exists():
+        dataset = Folder(self.spark, f"{self.folder.uri}.parquet")
+        if not dataset.exists():
             return Version()
-        return Version(0, self.spark.read.parquet(literal_path(path)).schema, (path,))
+        schema = self.spark.read.parquet(literal_path(dataset.uri)).schema
+        return Version(0, schema, (dataset.uri,), partitioned=dataset.has_entry_like("*=*"))
 
     def _load(self, number: int) -> Version:
         stored = json.loads(self.folder.read_text(_version_file(number)))
         schema = stored["schema"] and StructType.fromJson(stored["schema"])
-        return Version(number, schema, tuple(stored["paths"]), stored["properties"])
+        return Version(number, schema, tuple(stored["paths"]), stored["properties"], stored["partitioned"])
 
     def _publish(self, version: Version) -> None:
         schema = None if version.schema is None else version.schema.jsonValue()
         draft = f"versions/{unique_name('_draft')}"
-        self.folder.write_text(
-            draft, json.dumps({"schema": schema, "paths": version.paths, "properties": version.properties})
-        )
+        self.folder.write_text(draft, json.dumps({**vars(version), "schema": schema}))
         self.folder.rename(draft, _version_file(version.number))
         self._published = version
 

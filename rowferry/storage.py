@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
-from py4j.java_gateway import is_instance_of
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 from rowferry.errors import LoadError, UsageError
@@ -38,6 +38,9 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._system.isFile(self._location(name))
 
+    def has_entry_like(self, pattern: str) -> bool:
+        return bool(self._system.globStatus(self._path_class(f"{literal_path(self.uri)}/{pattern}")))
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
         if not self.exists(name):
@@ -80,7 +83,7 @@ class Folder:
         finally:
             self._system.delete(self._location(name), True)
 
-    def _location(self, name: str):
+    def _location(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))
 
 

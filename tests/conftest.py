@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, Phase, settings
 from rowferry.session import start_session
 from rowferry.sources.table import TableFolder
 from tests import awkward_tables
-from tests.support import data_folder
+from tests.support import AS_FOR_LARGE_TABLES, data_folder
 
 settings.register_profile(
     "spark",
@@ -74,6 +74,5 @@ def configure(spark):
 
 @pytest.fixture
 def nothing_is_small(configure):
-    """Plan as for large tables: no broadcasts, and no merging of shuffle partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in AS_FOR_LARGE_TABLES.items():
+        configure(name, value)

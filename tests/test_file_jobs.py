@@ -105,7 +105,9 @@ def test_any_jumble_of_quotes_and_line_ends_splits_alike(spark):
     rng = random.Random(1)
     texts = ["".join(rng.choices('ab,,"""\r\n\n \\', k=rng.randrange(30))) for _ in range(3000)]
     comma = F.lit(",")
-    records = F.transform(split_records(F.col("text"), comma), lambda one: F.transform(split_fields(one, comma), unquote))
+    records = F.transform(
+        split_records(F.col("text"), comma), lambda one: F.transform(split_fields(one, comma), unquote)
+    )
     found = spark.createDataFrame(zip(texts), "text string").select("text", records)
     assert_same_rows(found, [(text, list(split_csv(text, ","))) for text in texts])
 

@@ -1,37 +1,59 @@
 """Every job that SQL can state gives that SQL's columns and rows, on given, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rowferry.plans.catalog import ready_made_jobs, reference_sql
-from tests.support import assert_same_rows, run_sql
+from rowferry.session import isolated_session
+from tests.support import AS_FOR_LARGE_TABLES, assert_same_rows, run_sql
 
 STATED = {name: job for name, job in ready_made_jobs().items() if reference_sql(job)}
-JOINING_ON_SKEWED_KEYS = [
+# Jobs whose plans differ once tables are too large to broadcast: they salt joins or sort in ranges and blocks.
+PLANNED_BY_SIZE = [
+    "copy_resume_after_stop",
     "delete_many_by_key",
+    "events_chunked_scan",
     "lake_delivery_check",
+    "lake_manifest",
     "lake_overwrite_days",
     "load_all_or_nothing",
     "load_commit_per_chunk",
     "load_infer_columns",
     "lookup_many_by_key",
+    "query_export_csv",
+    "reconcile_missing_ranges",
     "redact_connections",
     "redact_error_messages",
     "retry_decisions",
     "sql_guard_audit",
+    "stream_load_monitor",
     "unique_key_conflict_groups",
     "upsert_unique_key_conflicts",
 ]
+CASES = [(name, tables, "small") for tables in ("given", "awkward", "empty") for name in STATED]
+CASES += [(name, "awkward", "large") for name in PLANNED_BY_SIZE]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    found, expected = STATED[name](spark, data_dir), run_sql(data_dir, reference_sql(STATED[name]))
-    assert found.columns == expected.column_names
-    assert_same_rows(found, expected)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The coming result of each selected case. One small job leaves most cores idle, so several run at once."""
+    sessions = {"small": spark, "large": isolated_session(spark)}
+    for setting, value in AS_FOR_LARGE_TABLES.items():
+        sessions["large"].conf.set(setting, value)
+
+    def run(name, tables, planned_as):
+        return STATED[name](sessions[planned_as], data_dirs[tables]).toArrow()
 
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize("name", [*JOINING_ON_SKEWED_KEYS, "lake_manifest", "query_export_csv"])
-def test_job_agrees_with_its_sql_when_planned_for_large_tables(spark, data_dirs, name):
-    folder = data_dirs["awkward"]
-    assert_same_rows(STATED[name](spark, folder), run_sql(folder, reference_sql(STATED[name])))
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_agrees_with_its_sql(results, data_dirs, case):
+    name, tables, _ = case
+    found, expected = results[case].result(), run_sql(data_dirs[tables], reference_sql(STATED[name]))
+    assert found.column_names == expected.column_names
+    assert_same_rows(found, expected)

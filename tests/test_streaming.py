@@ -52,6 +52,18 @@ def test_each_key_is_copied_once(spark, store, deliver, run_with_a_crash):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_can_keep_running(store, deliver, tmp_path):
+    follower = Follower(str(tmp_path / "progress"), every="100 milliseconds")
+    running = copy_once(deliver([(1,)], "id bigint"), follower, store.table("t"), ["id"])
+    try:
+        running.processAllAvailable()
+        deliver([(1,), (2,)], "id bigint")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(store.table("t").read(), [(1,), (2,)])
+
+
 def test_a_late_lower_version_overwrites_nothing(store, deliver, run_with_a_crash):
     columns = "id bigint, name string, version bigint"
     target = store.table("t").create(define(columns, ["id"]))

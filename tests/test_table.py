@@ -1,6 +1,7 @@
 """Parquet tables change in single steps."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import LoadError, UsageError
 from rowferry.operators.columns import define
+from rowferry.sources.table import Table
 from rowferry.storage import mounted_path
-from rowferry.workspace import materialise, staging_folder
+from rowferry.workspace import materialise, shared_folder, staging_folder
 from tests.support import assert_same_rows
 
 
@@ -89,6 +91,15 @@ def test_a_plain_dataset_is_read_and_never_changed(spark, store):
     assert sorted(Path(f"{store.root}/numbers.parquet").iterdir()) == stored
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("change", [Table.append, lambda table, rows: table.upsert(rows, ["id"], ["id"])])
+def test_a_partitioned_dataset_keeps_the_columns_in_its_folder_names(spark, store, change):
+    rows = spark.range(40).selectExpr("id", "int(id % 20) AS day")
+    rows.where("id > 0").write.partitionBy("day").parquet(f"{store.root}/numbers.parquet")
+    change(store.table("numbers"), rows.where("id = 0"))
+    assert_same_rows(store.table("numbers").read(), rows)
+
+
 @pytest.mark.parametrize("name", ["absent", "../outside", ""])
 def test_reading_needs_an_existing_table(store, name):
     with pytest.raises(UsageError):
@@ -101,6 +112,12 @@ def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark):
     assert mounted_path(file).startswith(mounted_path(configured))
 
 
+def test_a_cluster_gets_no_machine_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(UsageError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_staging_folder_is_purged_after_a_failure(spark):
     with pytest.raises(LoadError), staging_folder(spark) as stage:
         spark.range(1).write.csv(f"{stage}/files")
