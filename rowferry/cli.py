@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import EXIT_OK, UsageError, exit_code
 from rowferry.jobs.bulk_copy import copy_into_database, copy_through_stage
-from rowferry.jobs.copying import Cleaning, copy_changes, copy_resumably, copy_table, copy_tables, repair
+from rowferry.jobs.copying import (
+    Cleaning,
+    copy_changes,
+    copy_resumably,
+    copy_table,
+    copy_tables,
+    high_water_mark,
+    repair,
+)
 from rowferry.jobs.file_loads import load_csv, load_json_lines
 from rowferry.jobs.statements import run_statement, typed_params
 from rowferry.operators.columns import define
@@ -26,7 +34,7 @@ from rowferry.reporting import DEFAULT_CHUNK_SIZE, log
 from rowferry.session import start_session
 from rowferry.sources.connections import Connections, Store, Target
 from rowferry.sources.csv_objects import CsvOptions
-from rowferry.sources.database import Database
+from rowferry.sources.database import Database, DatabaseTable
 from rowferry.sources.lake import read_folder
 from rowferry.sources.table import Table, TableFolder
 from rowferry.sources.text_files import EXPORT_FORMATS, export_rows
@@ -65,6 +73,8 @@ class Commands:
         args = self.args
         options = CsvOptions(args.encoding, args.delimiter, args.null_marker, args.column_name)
         files = read_folder(self.spark, args.files, suffix=".csv")
+        if files.isEmpty():
+            raise UsageError(f"there is no CSV file in {args.files}")
         target = self._open(args.connection).table(args.table)
         limits = {"max_rejected": args.max_rejected, "chunk_size": args.chunk_size}
         print(load_csv(files, target, self._quarantine(), options, args.upsert_key, args.truncate, **limits))
@@ -75,28 +85,27 @@ class Commands:
         if not isinstance(lake, TableFolder):
             raise UsageError(f"{args.source} is a database, not a lake")
         files = read_folder(self.spark, lake.root, args.prefix, ".jsonl")
-        print(
-            load_json_lines(
-                files, self._open(args.target).table(args.table), self._quarantine(), args.key, args.path_column
-            )
-        )
+        target = self._open(args.target).table(args.table)
+        print(load_json_lines(files, target, self._quarantine(), args.key, args.path_column))
 
     def copy(self) -> None:
         """Copy a table: as a verified replacement, or else in bulk, resumably or only what changed."""
         args, (source, target) = self.args, self._source_and_target()
-        cleaning = Cleaning(args.where and F.expr(args.where), lambda rows: rows.selectExpr(*args.select or "*"))
+        cleaning = Cleaning(F.expr(args.where), lambda rows: rows.selectExpr(*args.select or ["*"]))
         if args.changed_at:
-            copy_changes(cleaning.apply(source), _parquet_table(target), args.key, args.changed_at)
+            mark = high_water_mark(_parquet_table(target), args.changed_at)
+            # A database is asked for the changed rows only; Spark pushes the mark into a Parquet scan by itself.
+            asks_database = isinstance(source, DatabaseTable) and mark is not None and not args.select
+            rows = source.snapshot_from(args.changed_at, mark) if asks_database else source.snapshot()
+            copy_changes(cleaning.apply(rows), target, args.key, args.changed_at)
         elif args.resume_by:
-            print(copy_resumably(cleaning.apply(source), _parquet_table(target), args.resume_by, args.chunk_size))
+            rows = cleaning.apply(source.snapshot())
+            print(copy_resumably(rows, _parquet_table(target), args.resume_by, args.chunk_size))
         elif args.bulk:
-            print(
-                (
-                    copy_through_stage if isinstance(target, Table) else copy_into_database
-                )(cleaning.apply(source), target)
-            )
+            bulk_copy = copy_through_stage if isinstance(target, Table) else copy_into_database
+            print(bulk_copy(cleaning.apply(source.read()), target))
         else:
-            print(copy_table(source, target, cleaning, self._quarantine(), args.chunk_size))
+            print(copy_table(source.snapshot(), target, cleaning, self._quarantine(), args.chunk_size))
 
     def copy_tables(self) -> None:
         """Copy and verify several tables, skipping those that the journal records as finished."""
@@ -108,14 +117,12 @@ class Commands:
         """List the rows in which a copy differs from its source, or repair the copy."""
         args, (source, target) = self.args, self._source_and_target()
         if args.repair:
-            self._deliver(
-                repair(source, _parquet_table(target), self._quarantine(), args.key).where("action != 'kept'")
-            )
+            actions = repair(source.snapshot(), _parquet_table(target), self._quarantine(), args.key)
+            self._deliver(actions.where("action != 'kept'"))
         else:
-            differing = compare_rows(source, target.read(), args.key).where("verdict != 'equal'")
-            self._deliver(
-                differing.select(*args.key, "verdict", F.array_join("changed_columns", ",").alias("changed_columns"))
-            )
+            differing = compare_rows(source.read(), target.read(), args.key).where("verdict != 'equal'")
+            changed_columns = F.array_join("changed_columns", ",").alias("changed_columns")
+            self._deliver(differing.select(*args.key, "verdict", changed_columns))
 
     def ping(self) -> None:
         """Check that a connection answers."""
@@ -146,10 +153,10 @@ class Commands:
         store = self._configured().open(name)
         return replace(store, chunk_size=self.args.chunk_size) if isinstance(store, Database) else store
 
-    def _source_and_target(self) -> tuple[DataFrame, Target]:
+    def _source_and_target(self) -> tuple[Target, Target]:
         args = self.args
         source, target = self._open(args.source), self._open(args.target)
-        return source.table(args.table).snapshot(), target.table(args.into or args.table)
+        return source.table(args.table), target.table(args.into or args.table)
 
     def _quarantine(self) -> Table:
         quarantine = Table(self.spark, self.args.quarantine or new_path(self.spark, "quarantine"))
@@ -215,7 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(Commands.copy, "source", "target", "table")
     sub.add_argument("--into", help="the target table, if it has another name")
-    sub.add_argument("--where", help="keep only rows that meet this Spark SQL condition")
+    sub.add_argument("--where", default="true", help="keep only rows that meet this Spark SQL condition")
     repeatable(sub, "--select", help="a Spark SQL expression for one target column")
     repeatable(sub, "--key", help="a key column, for --changed-at")
     method = sub.add_mutually_exclusive_group()

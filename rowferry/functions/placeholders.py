@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A placeholder of one of the four known schemes; the group is its `scheme:body`.
 _PLACEHOLDER = r"\$\{((?:env|file|vault|keyvault):[^}]*+)\}"
 
 

@@ -12,11 +12,13 @@ UNGUARDED_WORDS = (
 # Spellings that make a `bool:` literal true.
 TRUE_WORDS = ("1", "true", "yes", "on")
 
+# What the guard looks for: an exempt first word, a format field, and a quoted value right after a comparison.
 _SPACE = r"\p{IsWhite_Space}"
 _WORD = r"[\p{L}\p{N}_]"
 _UNGUARDED = rf"(?i)\A{_SPACE}*+(?:{'|'.join(UNGUARDED_WORDS)})(?:{_SPACE}|\z)"
 _FORMAT_FIELD = rf"\{{{_WORD}*+\}}"
 _COMPARED_LITERAL = rf"(?i)(?:[=<>]|(?<!{_WORD})(?:like|ilike|in)){_SPACE}*+\(?{_SPACE}*+'[^']*+'"
+# Typed number literals; the group is the number.
 _INT_LITERAL = r"\Aint: *+([+-]?[0-9]++) *+\z"
 _FLOAT_LITERAL = r"\Afloat: *+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?) *+\z"
 

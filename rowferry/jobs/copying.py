@@ -120,6 +120,11 @@ def copy_resumably(
     return timer.finish(target.properties.get("rows_committed", 0) - already, resumed_from=already)
 
 
+def high_water_mark(target: Table, changed_at: str) -> str | None:
+    """The target's latest `changed_at`, as text so that no time zone can shift it on the way back."""
+    return target.read().agg(F.max(changed_at).cast("string")).first()[0] if target.exists() else None
+
+
 def copy_changes(
     source: DataFrame, target: Table, keys: Sequence[str], changed_at: str, set_once: Sequence[str] = ()
 ) -> DataFrame:
@@ -132,7 +137,7 @@ def copy_changes(
     with target.transaction():
         if not target.exists():
             target.create(define(source.schema.toNullable(), keys))
-        mark = target.read().agg(F.max(changed_at).cast("string")).first()[0]
+        mark = high_water_mark(target, changed_at)
         log.info("copying into %s what changed since %s", target.name, mark)
         if mark is not None:
             mark_type = source.schema[changed_at].dataType.simpleString()

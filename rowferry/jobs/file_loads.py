@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from rowferry.errors import LoadError, UsageError
 from rowferry.jobs.loading import as_one_unit
 from rowferry.operators.columns import all_present, default_of, primary_key, require_keys
-from rowferry.operators.skew import lookup
+from rowferry.operators.skew import lookup, with_true_size
 from rowferry.operators.upsert import ONE_PER_KEY, absent_rows, last_per_key
 from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer
 from rowferry.session import run_together
@@ -93,10 +93,12 @@ def load_staged_files(objects: DataFrame, targets: Mapping[str, Table], quaranti
     schema = next(iter(targets.values())).schema
     records = materialise(typed_records(gunzip(objects), schema, exact_width=True))
     is_record, refused, bad = F.col("record_no").isNotNull(), F.col("reason").isNotNull(), F.col("bad_records")
-    files = records.groupBy("path").agg(
-        F.count_if(is_record).alias("records"),
-        F.count_if(is_record & refused).alias("bad_records"),
-        F.bool_or(~is_record & refused).alias("unreadable"),
+    files = with_true_size(
+        records.groupBy("path").agg(
+            F.count_if(is_record).alias("records"),
+            F.count_if(is_record & refused).alias("bad_records"),
+            F.bool_or(~is_record & refused).alias("unreadable"),
+        )
     )
 
     def load_under(policy: str) -> DataFrame:

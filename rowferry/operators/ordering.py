@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.operators.skew import is_small
+from rowferry.operators.skew import is_small, with_true_size
 from rowferry.workspace import materialise
 
 # Block widths in bits, from the finest level up. A window spans at most 2**width distinct keys, and the top window
@@ -72,8 +72,8 @@ def number_as_read(rows: DataFrame, piece: Column) -> DataFrame:
     sizes = stored.groupBy("_piece").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
     end = F.sum("size").over(Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, 0))
     shifts = sizes.select("_piece", (end - F.col("size") - F.col("first") + 1).alias("_shift"))
-    numbered = stored.join(shifts, "_piece").withColumn("position", F.col("_serial") + F.col("_shift"))
-    return numbered.drop("_piece", "_serial", "_shift")
+    shifted = stored.join(with_true_size(shifts), "_piece")
+    return shifted.withColumn("position", F.col("_serial") + F.col("_shift")).drop("_piece", "_serial", "_shift")
 
 
 def _with_preceding(

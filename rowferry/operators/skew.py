@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.collections import computed_once
+from rowferry.workspace import materialise
 
 # A key is hot for a join from this share of the rows on, so at most 1,000 keys are.
 _HOT_SHARE = 0.001
@@ -29,6 +30,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def with_true_size(summary: DataFrame) -> DataFrame:
+    """Store a small result of a large input, so that a join judges it by its real size and need not shuffle."""
+    return summary if is_small(summary) else materialise(summary)
+
+
 def spread(rows: DataFrame, *keys: str, split_bytes: int | None = None) -> DataFrame:
     """Share out an input that is too small to give every core a split, ahead of costly row-level work.
 

@@ -9,6 +9,7 @@ from rowferry.jobs.loading import load, load_frame, upsert_feed
 from rowferry.jobs.offered_loads import load_chunk_by_chunk, load_whole_or_not_at_all
 from rowferry.operators.columns import define, nulls_for_nan
 from rowferry.operators.offered_rows import infer_columns, name_sequences, project_mappings
+from rowferry.operators.skew import with_true_size
 from rowferry.plans.run import CHANGE_ORDER, ORDER_KEY, Run, in_currency_units, read_input
 from rowferry.reporting import LoadReport
 from rowferry.sources.text_files import encode_for_copy, write_chunk_files
@@ -100,7 +101,7 @@ def staged_copy_load(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = run.table("orders", define(source.schema, ORDER_KEY))
     copy_through_stage(source, orders)
     damaged = with_collisions(source).where("collisions > 0").select("order_id", "collisions")
-    return orders.read().join(damaged, "order_id", "left").fillna({"collisions": 0})
+    return orders.read().join(with_true_size(damaged), "order_id", "left").fillna({"collisions": 0})
 
 
 STAGED_COPY_LOAD_SQL = r"""

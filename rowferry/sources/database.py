@@ -163,6 +163,10 @@ class DatabaseTable:
         """The rows for a job that uses them more than once: read a single time, and kept in the shared folder."""
         return materialise(self.read())
 
+    def snapshot_from(self, name: str, lowest: Any) -> DataFrame:
+        """A `snapshot` of the rows whose column `name` is at least `lowest`."""
+        return materialise(self.read(f"{self.dialect.quote(name)} >= {self.dialect.marks(1)[0]}", [lowest]))
+
     def verify_key(self) -> None:
         """Nothing is left to check, as the database refuses a repeated key by itself."""
 

@@ -97,12 +97,26 @@ def test_a_query_can_be_left_to_the_database(cli, capsys):
     assert "001-ada" in shown and "002" not in shown
 
 
-@pytest.mark.parametrize("method", [["--bulk"], ["--resume-by", "id"], ["--changed-at", "id", "--key", "id"]])
+@pytest.mark.parametrize("method", [["--bulk"], ["--resume-by", "id"]])
 def test_every_way_of_copying_creates_its_target(cli, lake, method):
     assert cli("copy", "shop", "lake", "people", "--into", "staff", *method) == 0
     assert_same_rows(lake.table("staff").read().select("id", "name"), [(1, "ada"), (2, "bo")])
 
 
+def test_an_incremental_copy_leaves_rows_before_the_mark_alone(cli, lake, tmp_path):
+    copy = ["copy", "shop", "lake", "people", "--changed-at", "id", "--key", "id"]
+    assert cli(*copy) == 0
+    with closing(sqlite3.connect(tmp_path / "shop.db", autocommit=True)) as database:
+        database.execute("REPLACE INTO people (id, name) VALUES (1, 'unseen'), (2, 'seen'), (10, 'new')")
+    assert cli(*copy) == 0
+    assert_same_rows(lake.table("people").read().select("id", "name"), [(1, "ada"), (2, "seen"), (10, "new")])
+
+
+def test_a_folder_without_files_does_not_empty_the_table(cli, tmp_path):
+    assert cli("load", "shop", "people", tmp_path, "--truncate") == 2
+    assert len(people_in(tmp_path)) == 2
+
+
 def test_tables_are_created_and_copied_as_a_set(cli, lake, tmp_path):
     assert cli("create", "shop", "teams", "name string, size bigint", "--key", "name", "--default", "size=0") == 0
     assert cli("copy-tables", "shop", "lake", "people", "teams", "--journal", tmp_path / "journal") == 0
