@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from rowferry.errors import LoadError, UsageError
 from rowferry.jobs.loading import as_one_unit
 from rowferry.operators.columns import all_present, default_of, primary_key, require_keys
-from rowferry.operators.skew import lookup, with_true_size
+from rowferry.operators.sizing import with_true_size
+from rowferry.operators.skew import lookup
 from rowferry.operators.upsert import ONE_PER_KEY, absent_rows, last_per_key
 from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer
 from rowferry.session import run_together

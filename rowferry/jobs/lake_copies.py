@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import verify_equal
-from rowferry.operators.skew import lookup, spread
+from rowferry.operators.sizing import spread
+from rowferry.operators.skew import lookup
 from rowferry.reporting import LoadTimer
 from rowferry.sources.day_folders import day_label, overwrite_days
 from rowferry.sources.lake import read_objects, write_objects

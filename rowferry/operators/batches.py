@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rowferry.errors import require_positive
 from rowferry.functions.numbers import divide_whole
 from rowferry.operators.ordering import total_of, with_preceding, with_running_totals
-from rowferry.operators.skew import explode_range
+from rowferry.operators.sizing import explode_range
 
 
 def batch_of(position: Column, size: int) -> Column:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.operators.skew import is_small, with_true_size
+from rowferry.operators.sizing import is_small, with_true_size
 from rowferry.workspace import materialise
 
 # Block widths in bits, from the finest level up. A window spans at most 2**width distinct keys, and the top window

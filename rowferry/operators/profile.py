@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField
 
 from rowferry.errors import require_positive
 from rowferry.operators.columns import column
-from rowferry.operators.skew import one_split_per_core
+from rowferry.operators.sizing import one_split_per_core
 
 # 2**14 registers put the standard error of a distinct count below 1%.
 _DISTINCT_SKETCH_BITS = 14

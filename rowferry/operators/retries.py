@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.connection_rules import JITTER_MODES, RETRY_DEFAULTS, with_defaults
 from rowferry.functions.numbers import uniform_draw
-from rowferry.operators.skew import explode_range, lookup
+from rowferry.operators.sizing import explode_range
+from rowferry.operators.skew import lookup
 
 # Sums of floating-point waits may pass a time limit by this much without breaking it.
 _SLACK_SECONDS = 1e-9

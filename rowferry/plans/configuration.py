@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.operators.fleet import effective_settings, expand_files, list_connections, unloadable
-from rowferry.operators.skew import spread
+from rowferry.operators.sizing import spread
 from rowferry.operators.validation import check_records, rollout_gate
 from rowferry.plans.run import Run, read_input
 from rowferry.reporting import log

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rowferry.jobs.file_loads import ERROR_POLICIES, load_csv, load_json_lines, load_staged_files
 from rowferry.operators.columns import define
-from rowferry.operators.skew import spread
+from rowferry.operators.sizing import spread
 from rowferry.plans.run import ORDER_COLUMNS, ORDER_KEY, STRICT_ORDER_COLUMNS, Run, read_input
 from rowferry.sources.csv_objects import check_files, read_records, refusal_reasons, unreadable_files
 from rowferry.sources.lake import matching, read_folder

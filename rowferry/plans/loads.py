@@ -9,7 +9,7 @@ from rowferry.jobs.loading import load, load_frame, upsert_feed
 from rowferry.jobs.offered_loads import load_chunk_by_chunk, load_whole_or_not_at_all
 from rowferry.operators.columns import define, nulls_for_nan
 from rowferry.operators.offered_rows import infer_columns, name_sequences, project_mappings
-from rowferry.operators.skew import with_true_size
+from rowferry.operators.sizing import with_true_size
 from rowferry.plans.run import CHANGE_ORDER, ORDER_KEY, Run, in_currency_units, read_input
 from rowferry.reporting import LoadReport
 from rowferry.sources.text_files import encode_for_copy, write_chunk_files

@@ -18,7 +18,7 @@ from rowferry.errors import UsageError
 from rowferry.functions.collections import computed_once, first_name_where, last_index
 from rowferry.functions.csv_text import ENCODINGS, decode_text, is_delimiter, split_fields, split_records, unquote
 from rowferry.operators.columns import default_of
-from rowferry.operators.skew import explode_evenly
+from rowferry.operators.sizing import explode_evenly
 
 _ANYTHING_BUT_LINE_ENDS = r"[^\r\n]|\r(?!\n)"
 _PLAIN_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegralType, NumericType,
 
 from rowferry.functions.collections import first_name_where
 from rowferry.functions.csv_text import decode_text
-from rowferry.operators.skew import explode_evenly
+from rowferry.operators.sizing import explode_evenly
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"

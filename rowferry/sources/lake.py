@@ -19,7 +19,8 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from rowferry.errors import LoadError, UsageError, require_positive
 from rowferry.functions.csv_text import decode_text
 from rowferry.operators.ordering import number_rows
-from rowferry.operators.skew import lookup, spread
+from rowferry.operators.sizing import spread
+from rowferry.operators.skew import lookup
 from rowferry.session import numbered_tasks
 from rowferry.storage import Folder, is_mounted, mounted_path
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from rowferry.errors import LoadError, UsageError
 from rowferry.functions.sql_text import DEFAULT_GUARD_MODE
 from rowferry.operators.columns import all_present, define, enforce, primary_key
-from rowferry.operators.skew import is_small
+from rowferry.operators.sizing import is_small
 from rowferry.operators.upsert import Order, plan_columns, upsert
 from rowferry.session import run_together
 from rowferry.storage import NO_SUCCESS_MARKER, Folder, decoded_path, literal_path, unique_name

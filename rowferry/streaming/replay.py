@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.errors import require_positive
+from rowferry.operators.sizing import fitting_partitions
 from rowferry.storage import NO_SUCCESS_MARKER, Folder
 from rowferry.streaming.runner import Follower, watch_folder
 
@@ -21,9 +22,10 @@ def replay(
     require_positive("the number of deliveries", deliveries)
     spark = rows.sparkSession
     folder = Folder(spark, path)
+    follower = Follower(folder.path("progress"), partitions=fitting_partitions(rows))
     dealt = rows.withColumn("_delivery", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(deliveries)))
     dealt.write.options(**NO_SUCCESS_MARKER).partitionBy("_delivery").parquet(folder.path("outbox"))
     for number, delivery in enumerate(folder.names("outbox")):
         folder.rename(f"outbox/{delivery}", f"inbox/delivery-{number}")
         stream = watch_folder(spark, folder.path("inbox"), rows.schema)
-        job(stream, Follower(folder.path("progress"))).awaitTermination()
+        job(stream, follower).awaitTermination()

@@ -1,6 +1,7 @@
 """Watching a folder, and applying each micro-batch to tables exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, max_files: int = 10_000) -> DataFrame:
@@ -68,10 +70,14 @@ class Batch:
 
 @dataclass(frozen=True)
 class Follower:
-    """Where a stream stores its progress, and how it runs: `every` interval, or else until it has caught up."""
+    """Where a stream stores its progress, and how it runs: `every` interval, or else until it has caught up.
+
+    State is split into `partitions`, by default the session's shuffle partitions, for the life of the checkpoint.
+    """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def start(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
         def on_batch(rows: DataFrame, number: int) -> None:
@@ -79,7 +85,8 @@ class Follower:
 
         writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.checkpoint)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_on_disk(stream.sparkSession):
+        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with _lent(stream.sparkSession, _STATE_SETTINGS | sizing):
             return writer.trigger(**trigger).start()
 
 
@@ -94,13 +101,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so those the user has not made are only lent to it."""
-    lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
+def _lent(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so its own need only be in force for that long."""
+    with _STARTING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rowferry.operators.offered_rows import check_rows, first_failures
-from rowferry.operators.skew import explode_evenly, is_small
+from rowferry.operators.sizing import explode_evenly, is_small
 from rowferry.operators.upsert import upsert
 from rowferry.plans.catalog import ready_made_jobs
 from rowferry.plans.run import read_input, read_inputs
