@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.operators.sizing import is_small, with_true_size
+from rowferry.operators.sizing import is_small, measured_side
 from rowferry.workspace import materialise
 
 # Block widths in bits, from the finest level up. A window spans at most 2**width distinct keys, and the top window
@@ -58,21 +58,25 @@ def with_running_totals(
     return before.withColumns({name: m.combine(F.col(name), m.value) for name, m in measures.items()})
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `position`, from 1 without gaps, in any total order."""
-    return number_as_read(rows.orderBy(*order), F.spark_partition_id())
+def number_rows(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Add `position`, from 1 without gaps, in any total order; anew for each value of the non-null `within` columns.
+
+    One range sort does the work, so a group of any size is spread over as many tasks as it fills.
+    """
+    return number_as_read(rows.orderBy(*within, *order), F.spark_partition_id(), within)
 
 
-def number_as_read(rows: DataFrame, piece: Column) -> DataFrame:
+def number_as_read(rows: DataFrame, piece: Column, within: Sequence[str] = ()) -> DataFrame:
     """Add `position` to rows that come in order within each `piece`, such as a partition or a file.
 
     The rows are stored before they are counted, as Spark may cut them differently each time it computes them.
     """
     stored = materialise(rows.withColumns({"_piece": piece, "_serial": F.monotonically_increasing_id()}))
-    sizes = stored.groupBy("_piece").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-    end = F.sum("size").over(Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, 0))
-    shifts = sizes.select("_piece", (end - F.col("size") - F.col("first") + 1).alias("_shift"))
-    shifted = stored.join(with_true_size(shifts), "_piece")
+    scope = [*within, "_piece"]
+    sizes = stored.groupBy(*scope).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
+    end = F.sum("_size").over(Window.partitionBy(*within).orderBy("_piece").rowsBetween(Window.unboundedPreceding, 0))
+    shifts = sizes.select(*scope, (end - F.col("_size") - F.col("_first") + 1).alias("_shift"))
+    shifted = stored.join(shifts if is_small(shifts) else measured_side(shifts), scope)
     return shifted.withColumn("position", F.col("_serial") + F.col("_shift")).drop("_piece", "_serial", "_shift")
 
 

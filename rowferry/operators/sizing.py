@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.collections import computed_once
-from rowferry.workspace import materialise
+from rowferry.workspace import materialise, materialise_measured
 
 _ITEMS_PER_SLICE = 5000
+_BROADCAST_BYTES = 32 * 1024 * 1024
+_BYTES_PER_FIELD = 16
 _INPUT_BYTES_PER_PARTITION = 16 * 1024 * 1024
 _LARGEST_VALUE_BYTES = 2**31
 # Spark stands in for a size that it does not know with the largest number it has, scaled by later projections.
@@ -31,6 +33,16 @@ def with_true_size(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else materialise(summary)
 
 
+def measured_side(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+    """Store one side of a join and measure it. It is broadcast up to 32 MiB, and joined by a shuffle beyond.
+
+    `payload_bytes` is what a row holds in strings and arrays. A session that has broadcasts off never gets one.
+    """
+    stored, size = materialise_measured(rows, payload=F.sum(F.lit(payload_bytes).cast("bigint")))
+    fits = size["rows"] * len(rows.columns) * _BYTES_PER_FIELD + (size["payload"] or 0) <= _BROADCAST_BYTES
+    return F.broadcast(stored) if fits and _sql_settings(rows).autoBroadcastJoinThreshold() >= 0 else stored
+
+
 def spread(rows: DataFrame, *keys: str, split_bytes: int | None = None) -> DataFrame:
     """Share out an input that is too small to give every core a split, ahead of costly row-level work.
 

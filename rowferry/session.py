@@ -1,7 +1,8 @@
 """Starting a session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,17 @@ def isolated_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session until the block ends."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def numbered_tasks(spark: SparkSession, count: int) -> DataFrame:
     """One partition for each `id` below `count`, from which tasks go and fetch rows of their own.
 

@@ -22,7 +22,7 @@ from rowferry.operators.ordering import number_rows
 from rowferry.operators.sizing import spread
 from rowferry.operators.skew import lookup
 from rowferry.session import numbered_tasks
-from rowferry.storage import Folder, is_mounted, mounted_path
+from rowferry.storage import Folder, open_store
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -61,7 +61,7 @@ def read_objects(listing: DataFrame, root: str) -> DataFrame:
     uri = Folder(listing.sparkSession, root).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open_store(uri)
+        system, base = open_store(uri)
         for batch in batches:
             held, held_bytes = [], 0
             for done, path in enumerate(batch["path"].to_pylist(), 1):
@@ -92,13 +92,13 @@ def write_objects(objects: DataFrame, root: str, overwrite: bool = True) -> int:
     uri = Folder(objects.sparkSession, root).uri
 
     def count_existing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open_store(uri)
+        system, base = open_store(uri)
         for batch in batches:
             found = system.get_file_info([_inside(base, path) for path in batch["path"].to_pylist()])
             yield pa.record_batch({"objects": [sum(info.type != fs.FileType.NotFound for info in found)]})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open_store(uri)
+        system, base = open_store(uri)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 target = _inside(base, path)
@@ -166,12 +166,6 @@ def read_text(objects: DataFrame) -> DataFrame:
     )
 
 
-def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    if is_mounted(uri):
-        return fs.LocalFileSystem(), mounted_path(uri)
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _inside(base: str, path: str) -> str:
     if {"", ".", ".."} & set(path.split("/")):
         raise LoadError(f"the object path {path!r} does not name a file inside the target folder")
@@ -180,7 +174,7 @@ def _inside(base: str, path: str) -> str:
 
 def _open_folders(uri: str, entries: Iterator[dict], prefix: str, recursive: bool) -> Iterator[dict]:
     """Pass files on, and put in each folder's place what it holds that can match the prefix."""
-    system, base = _open_store(uri)
+    system, base = open_store(uri)
     for entry in entries:
         if not entry["is_folder"]:
             yield entry

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject, is_instance_of
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from rowferry.errors import LoadError, UsageError
@@ -112,3 +113,10 @@ def mounted_path(path: str) -> str:
     if not is_mounted(path):
         raise UsageError(f"{path} must lie on a file system that is mounted on every node")
     return re.sub(r"^file:(//)?", "", path)
+
+
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a task reaches `uri` without Spark's readers and writers."""
+    if is_mounted(uri):
+        return fs.LocalFileSystem(), mounted_path(uri)
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -1,16 +1,22 @@
 """Scratch space in the cluster's shared checkpoint folder, where results outlive a lost executor."""
 
 import tempfile
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.errors import UsageError
+from rowferry.session import session_setting
 from rowferry.storage import NO_SUCCESS_MARKER, Folder, literal_path, unique_name
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -42,10 +48,7 @@ def measured_write(rows: DataFrame, write: Callable[[DataFrame], None], **figure
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, cutting its lineage, and return a scan of the result."""
-    spark = rows.sparkSession
-    path = new_path(spark, "step")
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return _store(_steps_folder.get(), rows)
 
 
 def materialise_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -54,6 +57,28 @@ def materialise_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame,
     return materialise(observed), observation.get
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Purge whatever `materialise` stores inside the block when it ends, and each step's shuffle files at once.
+
+    The block gets a function that stores a result as `materialise` does outside, so that it outlives the block.
+    """
+    keep = partial(_store, _steps_folder.get())
+    with staging_folder(spark) as folder, session_setting(spark, _RELEASE_SHUFFLES, "true"):
+        outer = _steps_folder.set(folder)
+        try:
+            yield keep
+        finally:
+            _steps_folder.reset(outer)
+
+
+def _store(folder: str | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    path = f"{folder}/{unique_name('step')}" if folder else new_path(spark, "step")
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def _observe(rows: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items()]
