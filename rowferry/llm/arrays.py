@@ -1,6 +1,6 @@
 """NumPy views of Arrow batches, so that tasks work on many texts at once and in bounded memory."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -22,10 +22,12 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int
         yield from pairwise(np.unique([0, *np.searchsorted(ends, marks) + 1, len(weights)]).tolist())
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches, between rows, into slices with about `limit` bytes of `text` at most."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, columns: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches, between rows, into slices with about `limit` bytes in the given string columns at most."""
     for batch in batches:
-        for start, end in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for start, end in slices_by_weight(sum(pc.binary_length(batch[name]).to_numpy() for name in columns), limit):
             yield batch.slice(start, end - start)
 
 

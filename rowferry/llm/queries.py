@@ -1,17 +1,50 @@
 """Ready-made corpus jobs over a folder with the tables `documents`, `labels`, `benchmark` and `embeddings`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.llm.corpus import doc_id, whole_text
+from rowferry.llm.decontamination import contamination_report
 from rowferry.llm.length_buckets import batch_by_length
+from rowferry.llm.licenses import scan_licenses
+from rowferry.llm.line_templates import template_line_report
+from rowferry.llm.near_duplicates import near_duplicate_classes
+from rowferry.llm.neighbours import VectorIndex
+from rowferry.llm.repeated_passages import repeated_passages
 from rowferry.llm.sharding import assign_shards, shard_of
 from rowferry.llm.token_files import read_token_files, write_token_files
 from rowferry.llm.tokens import default_tokenizer, token_counts
+from rowferry.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rowferry.storage import literal_path
 from rowferry.workspace import new_path
 
 SHARDS = 40
+NEIGHBOURS = 20
+QUERY_STRIDE = 20
+FOLDS = 5
+
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH split AS (
+    SELECT side, id, row_number() OVER () AS row_no, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT 'document' AS side, doc_id AS id, text FROM documents UNION ALL SELECT 'item', item_id, text FROM benchmark)
+), lengths AS (
+    SELECT DISTINCT least(len(words), 10) AS size FROM split WHERE side = 'item' AND len(words) > 0
+), windows AS (
+    SELECT side, id, row_no, size, unnest(range(len(words) - size + 1)) AS start,
+        unnest([array_to_string(words[n + 1 : n + size], ' ') FOR n IN range(len(words) - size + 1)]) AS phrase
+    FROM split JOIN lengths ON side = 'document' OR size = least(len(words), 10)
+), hits AS (
+    SELECT d.row_no, i.id::VARCHAR AS item_id, unnest(range(d.start, d.start + d.size)) AS word_no
+    FROM windows d JOIN windows i USING (phrase) WHERE d.side = 'document' AND i.side = 'item'
+)
+SELECT any_value(id) AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT word_no) AS n_hit,
+    count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+    count(word_no) > 0 AS contaminated
+FROM split LEFT JOIN hits USING (row_no) WHERE side = 'document' GROUP BY row_no
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +75,63 @@ def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     grown = shard_of(F.col("record.doc_id"), SHARDS + 1).alias("grown_shard")
     return assign_shards(records, "doc_id", SHARDS).select("record.*", F.lit("key").alias("law"), "shard", "slot", grown)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth `vec_id`, the 20 other embeddings found with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document declares, and where."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether another document of the class precedes it."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("is_duplicate", ~F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines that fit a recurring template, and its text without them."""
+    return template_line_report(read_table(spark, data_dir, "documents"))
+
+
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages of 50 words or more that an earlier document has, and its text without them."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def is_held_out() -> Column:
+    """The fold whose labels are kept back to measure the classifier. A null id is not in it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of `docs` that has learnt from the folder's labels, except the held-out ones."""
+    return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity `score` and `predicted` label, and whether its own label was `held_out`."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words inside ten-word windows of benchmark items, and a digest of those items' ids.
+
+    `n_near_items` counts further items with a window whose words all stand within two places of where they belong.
+    """
+    report = contamination_report(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return report.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.array_size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_size("near_item_ids").cast("bigint").alias("n_near_items"),
+    )

@@ -8,6 +8,8 @@ from rowferry.llm.arrays import GOLDEN, bounds_of, hash_ranges, mix, utf8_buffer
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+# What Arrow takes for white space, as the inside of a character class for Spark's regular expressions.
+WHITE_SPACE = r"\t-\r\x1C-\x20\x85\p{Z}"
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
