@@ -36,7 +36,8 @@ def overlapped(groups: np.ndarray, first: np.ndarray, last: np.ndarray, depth: i
         return points[np.searchsorted(opens, points, "right") - np.searchsorted(closes, points) >= depth]
 
     rises, falls = np.append(deep(opens), 1 << 62), np.append(-(1 << 62), deep(closes))
-    return rises[np.searchsorted(rises, base + first)] - base, falls[np.searchsorted(falls, base + last, "right") - 1] - base
+    low, high = rises[np.searchsorted(rises, base + first)], falls[np.searchsorted(falls, base + last, "right") - 1]
+    return low - base, high - base
 
 
 def merged(groups: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -27,7 +27,9 @@ def texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select(doc_id(), whole_text()), split_bytes=_SMALLEST_SPLIT_BYTES)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, payload_bytes: Column | int = 0, how: str = "left") -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, payload_bytes: Column | int = 0, how: str = "left"
+) -> DataFrame:
     """Join findings by `row_key` to the documents, whose own columns are wrapped in `doc` so that no name clashes."""
     wrapped = docs.select(F.struct("*").alias("doc"), row_key())
     return wrapped.join(measured_side(findings, F.lit(payload_bytes) + 32), "row_key", how)

@@ -75,7 +75,8 @@ class Decoder:
             own = slice(shares[number], shares[number + 1])
             text, origin, parts, done = restored[number], origins[number], [], 0
             for start, end in _stretches(text, word_starts[own] - origin, doubts[own] - origin):
-                parts += [text[done:start], self._decode_cached(text[max(start - ORDER + 1, 0) : start], text[start:end])]
+                before = text[max(start - ORDER + 1, 0) : start]
+                parts += [text[done:start], self._decode_cached(before, text[start:end])]
                 done = end
             restored[number] = "".join([*parts, text[done:]])
         return restored

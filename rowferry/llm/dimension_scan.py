@@ -54,8 +54,9 @@ def scan(
     while start < len(candidates.ids):
         # Steps start small, because nothing can be abandoned until some candidates have set a standard.
         step = slice(start, start := start + min(max(start, k), widest))
+        to_beat = np.maximum(floors, best_scores[:, -1])
         with np.errstate(all="ignore"):
-            cosines = np.maximum(floors, best_scores[:, -1])[:, None] / np.outer(queries.lengths, candidates.lengths[step])
+            cosines = to_beat[:, None] / np.outer(queries.lengths, candidates.lengths[step])
         query, candidate = _survivors(queries, [block[step] for block in candidates.blocks], 2 - 2 * cosines, limits)
         ids = np.broadcast_to(candidates.ids[step], cosines.shape)
         scores = np.full(cosines.shape, -np.inf)

@@ -119,7 +119,9 @@ def _template_passes(spark: SparkSession, notices: Mapping[str, Sequence[str]],
             groups, filled = [*groups, []], 0
         groups[-1].append(F.struct(F.lit(number), F.lit(name), F.lit(wording)))
         filled += most_bands
-    listed = (F.array(*group).cast("array<struct<template_no: int, license: string, text: string>>") for group in groups)
+    listed = (
+        F.array(*group).cast("array<struct<template_no: int, license: string, text: string>>") for group in groups
+    )
     tables = (spark.range(1, numPartitions=1).select(F.inline(templates)) for templates in listed)
     return [table.select("template_no", "license", _words(F.col("text"))) for table in tables]
 

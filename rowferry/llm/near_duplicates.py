@@ -103,7 +103,8 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     tried = materialise(_central_pairs(members))
     links = materialise(_aligned(tried, bodies, method))
     unsettled = _unsettled(members, materialise(connected_components(links)))
-    rest = _rare_kmer_pairs(bodies.join(measured_side(unsettled), "node"), method).join(tried, tried.columns, "left_anti")
+    rest = _rare_kmer_pairs(bodies.join(measured_side(unsettled), "node"), method)
+    rest = rest.join(tried, tried.columns, "left_anti")
     links = links.unionByName(_aligned(materialise(_sharing_a_signature(rest, nodes)), bodies, method))
 
     classed = materialise(_with_class(nodes.drop("signatures"), materialise(connected_components(links))))

@@ -53,7 +53,9 @@ class VectorIndex:
             centroids = _spherical_kmeans(sample, lists) if len(sample) else np.ones((1, dimension))
             rotation, _ = np.linalg.qr(draws.standard_normal((dimension, dimension)))
 
-            listed = materialise(_with_lists(rows, centroids, np.ones(lists), 1, 0).withColumn("list_no", F.get("lists", 0)))
+            listed = materialise(
+                _with_lists(rows, centroids, np.ones(lists), 1, 0).withColumn("list_no", F.get("lists", 0))
+            )
             sizes = _list_counts(listed, lists)
 
             def store(key: tuple, table: pa.Table) -> pa.Table:
@@ -61,7 +63,9 @@ class VectorIndex:
                 columns = piece.ids, piece.originals, piece.lengths
                 cells = dict(zip(("ids", "originals", "lengths"), (values.tobytes() for values in columns)))
                 blocks = [block.tobytes() for block in piece.blocks]
-                return pa.Table.from_pylist([{"list_no": key[0].as_py(), "piece": key[1].as_py(), **cells, "blocks": blocks}])
+                return pa.Table.from_pylist(
+                    [{"list_no": key[0].as_py(), "piece": key[1].as_py(), **cells, "blocks": blocks}]
+                )
 
             cut = listed.withColumn("piece", _part_of(_parts(sizes * dimension, _VALUES_PER_PIECE)))
             schema = "list_no bigint, piece bigint, ids binary, originals binary, lengths binary, blocks array<binary>"
@@ -114,7 +118,9 @@ class VectorIndex:
                 candidates = Vectors(ids, originals.reshape(len(ids), -1), lengths, blocks)
                 query, vec_id, score = scan(queries, candidates, block["floor"].to_numpy(), k, deviations)
                 list_no = np.full(len(query), tile["list_no"].as_py())
-                yield pa.record_batch({"query_id": queries.ids[query], "vec_id": vec_id, "score": score, "list_no": list_no})
+                yield pa.record_batch(
+                    {"query_id": queries.ids[query], "vec_id": vec_id, "score": score, "list_no": list_no}
+                )
 
         dimension = len(self.rotation)
         probing = routed.withColumn("list_no", F.explode("lists"))
@@ -158,7 +164,9 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
 
 
 def _rotated(table: pa.Table, rotation: np.ndarray) -> Vectors:
-    return Vectors.rotate(table["vec_id"].to_numpy(), _matrix(table["vector"], len(rotation)), rotation, _BLOCK_DIMENSIONS)
+    return Vectors.rotate(
+        table["vec_id"].to_numpy(), _matrix(table["vector"], len(rotation)), rotation, _BLOCK_DIMENSIONS
+    )
 
 
 def _spherical_kmeans(sample: np.ndarray, lists: int) -> np.ndarray:

@@ -28,7 +28,9 @@ WITH split AS (
     SELECT side, id, row_number() OVER () AS row_no, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT 'document' AS side, doc_id AS id, text FROM documents UNION ALL SELECT 'item', item_id, text FROM benchmark)
+    FROM (
+        SELECT 'document' AS side, doc_id AS id, text FROM documents
+        UNION ALL SELECT 'item', item_id, text FROM benchmark)
 ), lengths AS (
     SELECT DISTINCT least(len(words), 10) AS size FROM split WHERE side = 'item' AND len(words) > 0
 ), windows AS (
@@ -74,7 +76,9 @@ def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
     )
     grown = shard_of(F.col("record.doc_id"), SHARDS + 1).alias("grown_shard")
-    return assign_shards(records, "doc_id", SHARDS).select("record.*", F.lit("key").alias("law"), "shard", "slot", grown)
+    return assign_shards(records, "doc_id", SHARDS).select(
+        "record.*", F.lit("key").alias("law"), "shard", "slot", grown
+    )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

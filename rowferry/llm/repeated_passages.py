@@ -69,7 +69,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     their own text, but are not compared with each other.
     """
     spans = F.coalesce("spans", F.expr(_NO_SPANS))
-    words = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end_word"] - span["start_word"])
+    words = F.aggregate(
+        spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end_word"] - span["start_word"]
+    )
     return _with_spans(docs.select("doc_id", "text"), search).select(
         F.col("doc.doc_id").cast("bigint").alias("doc_id"),
         words.alias("repeated_words"),
@@ -148,7 +150,7 @@ def _with_source(rows: DataFrame, key: str, fields: tuple[str, ...]) -> DataFram
 
 
 def _interval_join(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """Ranges of starts to verify against a `source_id` at a `shift`; and, with a `signature`, those found everywhere."""
+    """Ranges of starts to verify against a `source_id` at a `shift`; with a `signature`, those found everywhere."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _list_slices(batches, "matches"):
@@ -214,7 +216,9 @@ def _verified(candidates: DataFrame, corpus: DataFrame, search: PassageSearch) -
             yield spans.append_column("end_word", pa.array(origin + ends + 1))
 
     words = _words_of(corpus, candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")))
-    regions = _with_region(candidates, words, search).join(words.drop("row_key").toDF("source_id", "source"), "source_id")
+    regions = _with_region(candidates, words, search).join(
+        words.drop("row_key").toDF("source_id", "source"), "source_id"
+    )
     opposite = F.col("first") + F.col("shift") - slack
     lead = F.greatest(-opposite, F.lit(0))
     size = F.greatest(F.array_size("words") + 2 * slack - lead, F.lit(0))
@@ -236,7 +240,9 @@ def _word_for_word(windows: DataFrame, corpus: DataFrame, search: PassageSearch)
     regions = _with_region(windows, _words_of(corpus, windows), search)
     starts = regions.withColumn("at", F.explode(F.sequence(F.lit(0), F.array_size("words") - search.min_words)))
     passage = F.xxhash64(F.slice("words", F.col("at") + 1, search.min_words)).alias("passage")
-    passages = materialise(starts.select("row_key", "doc_id", passage, (F.col("first") + F.col("at")).alias("start_word")))
+    passages = materialise(
+        starts.select("row_key", "doc_id", passage, (F.col("first") + F.col("at")).alias("start_word"))
+    )
     end = (F.col("start_word") + search.min_words).alias("end_word")
     repeats = _with_source(passages, "passage", ("doc_id",))
     return repeats.select("row_key", "doc_id", F.col("source.doc_id").alias("source_id"), "start_word", end)
@@ -269,7 +275,9 @@ def _united(spans: DataFrame, key: str) -> DataFrame:
     marked = spans.withColumn("opens", F.coalesce(F.col("start_word") > reach, F.lit(True)))
     numbered = marked.withColumn("span_no", F.sum(F.col("opens").cast("int")).over(in_order))
     return numbered.groupBy(key, "span_no").agg(
-        F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("source_id").alias("source_id")
+        F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("source_id").alias(
+            "source_id"
+        )
     )
 
 

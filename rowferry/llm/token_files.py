@@ -62,7 +62,9 @@ def write_token_files(
             ids, bounds = encoder.encode(part["text"])
             sizes = np.diff(bounds) + 1
             for first, end in slices_by_weight(sizes, min(tokens_per_file, _TOKENS_PER_STEP)):
-                closed = np.insert(ids[bounds[first] : bounds[end]], bounds[first + 1 : end + 1] - bounds[first], end_id)
+                closed = np.insert(
+                    ids[bounds[first] : bounds[end]], bounds[first + 1 : end + 1] - bounds[first], end_id
+                )
                 yield part["doc_id"][first:end], sizes[first:end], closed
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +107,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield from TokenFile(file).document_batches(entry["start"])
 
     files = token_manifest(spark, path).select("file_name", "start")
-    return files.repartition(full_width(files)).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return files.repartition(full_width(files)).mapInArrow(
+        read, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    )
 
 
 class TokenFileWriter:
@@ -176,7 +180,9 @@ class TokenFile:
                     "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["id_is_null"].copy()),
                     "start": file_start + bounds[first:end],
                     "n_tokens": sizes[first:end],
-                    "ids": pa.Array.from_buffers(pa.binary(), end - first, [None, pa.py_buffer(cuts), pa.py_buffer(ids)]),
+                    "ids": pa.Array.from_buffers(
+                        pa.binary(), end - first, [None, pa.py_buffer(cuts), pa.py_buffer(ids)]
+                    ),
                 }
             )
 

@@ -163,7 +163,9 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFra
         toxic=F.count_if("toxic"),
         clean=F.count_if(~F.col("toxic")),
     )
-    toxic, clean = (distinct.where(F.col("toxic") == flag).orderBy("text_hash").limit(per_class) for flag in (True, False))
+    toxic, clean = (
+        distinct.where(F.col("toxic") == flag).orderBy("text_hash").limit(per_class) for flag in (True, False)
+    )
     chosen = keyed.join(measured_side(toxic.unionByName(clean)), ["doc_id", "text_hash"])
     return chosen.select("text", "toxic").distinct().repartition(full_width(docs), "text"), population
 
@@ -176,7 +178,9 @@ def _telling_cues(occurrences: DataFrame, toxic_share: float, max_cues: int) ->
     return frequent.orderBy(surprise.desc(), "cue").limit(max_cues).select("cue")
 
 
-def _fit_noisy_or(seen: pa.Table, toxic: int, clean: float, clean_weight: float) -> tuple[np.ndarray, np.ndarray, float]:
+def _fit_noisy_or(
+    seen: pa.Table, toxic: int, clean: float, clean_weight: float
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Cues, weights and leak of greatest penalised likelihood, by expectation maximisation. The problem is convex."""
     seen = seen.sort_by([("cue", "ascending"), ("strength", "ascending")])
     cues, cue = np.unique(seen["cue"].to_numpy(), return_inverse=True)

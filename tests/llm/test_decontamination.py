@@ -9,9 +9,13 @@ from tests.llm.support import corpus, kept_rows, prose, words
 from tests.support import assert_same_rows, data_folder, run_sql
 
 QUESTION = prose(14, "question")
-ITEMS = [(10, QUESTION), (9, QUESTION), (9, QUESTION), (2, "Élan, VITAL!"), (3, None), (4, " ? "), (None, "orphan"), (5, "x")]
+ITEMS = [
+    (10, QUESTION), (9, QUESTION), (9, QUESTION), (2, "Élan, VITAL!"), (3, None), (4, " ? "), (None, "orphan"), (5, "x")
+]
 CLEAN = [(1, None), (2, ""), (3, " ".join(QUESTION.split()[:9])), (4, "élan vital"), (None, "fine"), (6, "same id")]
-LEAKS = [(None, QUESTION), (6, "Élan_vital"), (6, "Élan_vital"), (7, "an ORPHAN x"), (8, f"{prose(100_000, 8)}\n{QUESTION}")]
+LEAKS = [
+    (None, QUESTION), (6, "Élan_vital"), (6, "Élan_vital"), (7, "an ORPHAN x"), (8, f"{prose(100_000, 8)}\n{QUESTION}")
+]
 
 
 def noise(count, longest, seed):
@@ -21,7 +25,9 @@ def noise(count, longest, seed):
 
 
 def assert_matches_sql(spark, folder):
-    assert_same_rows(benchmark_contamination(spark, folder).drop("n_near_items"), run_sql(folder, BENCHMARK_CONTAMINATION_SQL))
+    assert_same_rows(
+        benchmark_contamination(spark, folder).drop("n_near_items"), run_sql(folder, BENCHMARK_CONTAMINATION_SQL)
+    )
 
 
 def test_the_given_documents(spark):
@@ -44,7 +50,9 @@ def test_only_contaminated_rows_are_dropped(spark):
 
 def test_proximity_finds_what_small_edits_hide(spark, tmp_path):
     item = words(10, "item")
-    variants = [item, item[:5] + ["um"] + item[5:], [item[1], item[0], *item[2:]], item[:5] + ["um"] * 3 + item[5:], item[1:]]
+    variants = [
+        item, item[:5] + ["um"] + item[5:], [item[1], item[0], *item[2:]], item[:5] + ["um"] * 3 + item[5:], item[1:]
+    ]
     docs = corpus(spark, [(key, " ".join(["lead"] * 30 + variant)) for key, variant in enumerate(variants)])
     items = corpus(spark, [(7, " ".join(item))], "item_id")
     expected = [(0, 10, ["7"], []), (1, 0, [], ["7"]), (2, 0, [], ["7"]), (3, 0, [], []), (4, 0, [], [])]

@@ -29,7 +29,9 @@ def test_no_choice_of_boundaries_pads_less(histogram, buckets):
 def test_every_token_is_in_one_full_batch_of_its_bucket(spark, nothing_is_small):
     rows = [(number, 7 if number % 3 else number * 37 % 150 + 1) for number in range(900)]
     rows += [(None, 5), (1, 7), (1, 7), (901, 64), (902, 65), (903, 6000), (904, 0), (905, None)]
-    counts = spark.createDataFrame(rows, "doc_id long, n_tokens int").withColumns({"piece": F.lit(9), "bucket": F.lit(9)})
+    counts = spark.createDataFrame(rows, "doc_id long, n_tokens int").withColumns(
+        {"piece": F.lit(9), "bucket": F.lit(9)}
+    )
     found = batch_by_length(counts, max_length=64, buckets=4, token_budget=200).collect()
 
     pieces = [(key, at // 64, at, min(64, size - at)) for key, size in rows for at in range(0, size or 0, 64)]
@@ -40,7 +42,9 @@ def test_every_token_is_in_one_full_batch_of_its_bucket(spark, nothing_is_small)
         assert row.padded_length == boundaries[row.bucket] == min(b for b in boundaries if b >= row.n_tokens)
         batches[row.batch_id, row.padded_length].append(row.slot)
     assert sorted(batch for batch, _ in batches) == list(range(len(batches)))
-    assert all(sorted(slots) == list(range(len(slots))) and len(slots) * size <= 200 for (_, size), slots in batches.items())
+    assert all(
+        sorted(slots) == list(range(len(slots))) and len(slots) * size <= 200 for (_, size), slots in batches.items()
+    )
     assert max(Counter(size for (_, size), slots in batches.items() if len(slots) < 200 // size).values()) == 1
     assert_same_rows(batch_by_length(counts.repartition(3), max_length=64, buckets=4, token_budget=200), found)
 

@@ -23,7 +23,9 @@ def containment(notice, text):
 def test_every_notice_is_found_at_every_offset_and_told_from_its_relatives(spark):
     notices = [(name, notice) for name, given in LICENSE_NOTICES.items() for notice in given]
     cases = [(name, notice, offset) for name, notice in notices for offset in range(7)]
-    rows = [(key, f"{prose(at, key)} {notice.upper()}. {prose(key % 3, -key)}") for key, (_, notice, at) in enumerate(cases)]
+    rows = [
+        (key, f"{prose(at, key)} {notice.upper()}. {prose(key % 3, -key)}") for key, (_, notice, at) in enumerate(cases)
+    ]
     found = {row.doc_id: row for row in scan_licenses(corpus(spark, rows)).collect()}
     for key, (name, notice, at) in enumerate(cases):
         assert found[key].licenses == [name]
@@ -49,7 +51,9 @@ def test_shingles_scattered_over_a_text_are_no_notice(spark):
 
 def test_odd_rows(spark):
     mit = "Released under the MIT License."
-    rows = [(1, None), (2, ""), (3, "all"), (None, mit), (4, mit), (4, mit), (4, "other"), (5, f"{prose(200_000, 5)} {mit}")]
+    rows = [
+        (1, None), (2, ""), (3, "all"), (None, mit), (4, mit), (4, mit), (4, "other"), (5, f"{prose(200_000, 5)} {mit}")
+    ]
     rows.append((6, f"All rights\nreserved. {mit} {mit}"))
     expected = [[], [], [], ["MIT"], ["MIT"], ["MIT"], [], ["MIT"], ["LicenseRef-All-Rights-Reserved", "MIT"]]
     assert_same_rows(scan_licenses(corpus(spark, rows)).drop("matches"), [(r[0], e) for r, e in zip(rows, expected)])
@@ -63,7 +67,10 @@ def test_no_documents_or_no_templates(spark):
 def test_the_given_documents_match_where_a_notice_is_contained(spark):
     folder = data_folder("sf0.01")
     expected = [
-        (row["doc_id"], [name for name, given in LICENSE_NOTICES.items() if any(n.lower() in row["text"].lower() for n in given)])
+        (
+            row["doc_id"],
+            [name for name, given in LICENSE_NOTICES.items() if any(n.lower() in row["text"].lower() for n in given)],
+        )
         for row in table_rows(folder, "documents")
     ]
     assert sum(bool(names) for _, names in expected) > 10

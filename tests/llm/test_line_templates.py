@@ -33,7 +33,9 @@ def brute_force(rows, min_texts):
     counts = Counter(template for lines in parsed.values() for template in set().union(*lines))
     for key, text in rows:
         dropped = [at for at, found in enumerate(parsed[text]) if any(counts[t] >= min_texts for t in found)]
-        yield key, len(parsed[text]), dropped, "\n".join(x for at, x in enumerate(text.split("\n")) if at not in dropped)
+        yield key, len(parsed[text]), dropped, "\n".join(
+            x for at, x in enumerate(text.split("\n")) if at not in dropped
+        )
 
 
 def pages(count):
@@ -44,7 +46,9 @@ def pages(count):
 
 def test_lines_that_never_repeat_go_by_their_template(spark, nothing_is_small):
     docs = corpus(spark, list(pages(30)))
-    assert kept_rows(drop_template_lines(docs)) == sorted([(n, f"{prose(30, n)}\n\n{n} 1.5 17") for n in range(30)], key=repr)
+    assert kept_rows(drop_template_lines(docs)) == sorted(
+        [(n, f"{prose(30, n)}\n\n{n} 1.5 17") for n in range(30)], key=repr
+    )
     assert_same_rows(recurring_templates(docs), [("Posted by <*> from <*> in the forum", 30), ("Page <*> of 99", 30)])
 
 
@@ -66,7 +70,9 @@ def test_odd_rows(spark):
     long = prose(200_000, 1)
     rows = [(1, None), (2, ""), (3, " \n\n"), (None, "menu\nx"), (4, "menu"), (4, "menu"), (4, "y\r\n menu\r\nz")]
     rows.append((5, "menu\n" * 50_000 + long))
-    expected = [(1, 0, [], None), (2, 0, [], ""), (3, 3, [], " \n\n"), (None, 2, [0], "x"), (4, 1, [0], ""), (4, 1, [0], "")]
+    expected = [
+        (1, 0, [], None), (2, 0, [], ""), (3, 3, [], " \n\n"), (None, 2, [0], "x"), (4, 1, [0], ""), (4, 1, [0], "")
+    ]
     expected += [(4, 3, [1], "y\r\nz"), (5, 50_001, list(range(50_000)), long)]
     assert_same_rows(template_line_report(corpus(spark, rows), min_texts=3), expected)
 

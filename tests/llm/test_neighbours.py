@@ -40,7 +40,9 @@ def test_the_given_embeddings_reach_the_recall_with_exact_scores(spark):
 def test_clusters_of_unequal_length_and_a_hot_vector(spark, nothing_is_small):
     draws = np.random.default_rng(1)
     centres = draws.standard_normal((12, 200))
-    matrix = (centres[draws.integers(0, 12, 2400)] + 0.5 * draws.standard_normal((2400, 200))) * draws.uniform(0.5, 2, (2400, 1))
+    matrix = (
+        centres[draws.integers(0, 12, 2400)] + 0.5 * draws.standard_normal((2400, 200))
+    ) * draws.uniform(0.5, 2, (2400, 1))
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     table = frame(spark, list(vectors.items()))
@@ -71,7 +73,9 @@ def test_most_candidates_are_abandoned_before_their_last_block(monkeypatch):
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     usable = {1: [1.0, 0.0], 2: [2.0, 1.0], 3: [2.0, 1.0], 4: [-1.0, 1e-30], 5: [3e30, -3e30]}
     odd = [(6, None), (7, []), (8, [0.0, -0.0]), (9, [1.0, None]), (10, [math.nan, 1.0]), (11, [1.0, -math.inf])]
-    table = frame(spark, [*usable.items(), *odd, (12, [1.0, 2.0, 3.0]), (None, [1.0, 1.0]), (2, [2.0, 1.0]), (3, [1.0, 9.0])])
+    table = frame(
+        spark, [*usable.items(), *odd, (12, [1.0, 2.0, 3.0]), (None, [1.0, 1.0]), (2, [2.0, 1.0]), (3, [1.0, 9.0])]
+    )
     assert_same_rows(VectorIndex.build(table).search(table, 20), brute_force(usable, usable, 20))
 
 

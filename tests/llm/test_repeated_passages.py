@@ -73,13 +73,18 @@ def test_earlier_texts_with_parts_of_a_passage_do_not_hide_its_repeat(spark, not
     for key in range(20):
         passage = words(60, key)
         parts = (passage[:30], passage[15:45], passage[30:], passage, passage)
-        rows += [(100 * at + key, f"{prose(40, (at, key))} {' '.join(part)} {prose(40, [at, key])}") for at, part in enumerate(parts)]
+        rows += [
+            (100 * at + key, f"{prose(40, (at, key))} {' '.join(part)} {prose(40, [at, key])}")
+            for at, part in enumerate(parts)
+        ]
     assert_between_exact_and_similar(repeated_passages(corpus(spark, rows)), rows)
 
 
 def test_odd_rows(spark):
     shared, long, loop = prose(60, "shared"), prose(100_000, "long"), "over and over " * 3000
-    same = [(1, None), (2, ""), (3, "short"), (4, "short"), (None, shared), (5, f"{shared} {shared}"), (8, long), (10, loop)]
+    same = [
+        (1, None), (2, ""), (3, "short"), (4, "short"), (None, shared), (5, f"{shared} {shared}"), (8, long), (10, loop)
+    ]
     changed = [(6, shared), (6, shared), (6, f" A\xa0b\n{shared.upper()}\n\nc"), (9, f"{long} tail"), (11, loop)]
     expected = [*same, (6, ""), (6, ""), (6, " A\xa0b\nc"), (9, "tail"), (11, "")]
     assert kept_rows(remove_repeated_passages(corpus(spark, same + changed))) == sorted(expected, key=repr)

@@ -50,7 +50,9 @@ def test_the_job_measures_bytes_and_grows_into_one_shard(spark, tmp_path):
     corpus(spark, ODD_ROWS).write.parquet(str(tmp_path / "documents.parquet"))
     found = rendezvous_shards(spark, str(tmp_path)).collect()
     encoded = [(key, (text or "").encode()) for key, text in ODD_ROWS]
-    assert_same_rows([row[:4] for row in found], [(key, len(data) + 16, zlib.crc32(data), "key") for key, data in encoded])
+    assert_same_rows(
+        [row[:4] for row in found], [(key, len(data) + 16, zlib.crc32(data), "key") for key, data in encoded]
+    )
     assert all(0 <= row.shard < 40 and row.grown_shard in (row.shard, 40) for row in found)
 
 

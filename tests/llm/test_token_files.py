@@ -56,7 +56,9 @@ def test_a_tokenizer_that_normalises_gets_whole_texts():
 def test_blocks_round_trip_at_every_width(percentile):
     draws = np.random.default_rng(0)
     blocks = [draws.integers(0, 1 << width, BLOCK) >> draws.integers(0, 9, BLOCK) for width in range(33)]
-    values = np.concatenate([*blocks, [2**32 - 1] * BLOCK, [0] * (BLOCK - 1) + [2**32 - 1], [0] + [2**32 - 1] * (BLOCK - 1)])
+    values = np.concatenate(
+        [*blocks, [2**32 - 1] * BLOCK, [0] * (BLOCK - 1) + [2**32 - 1], [0] + [2**32 - 1] * (BLOCK - 1)]
+    )
     data, sizes = encode_blocks(values, percentile)
     assert decode_blocks(data, bounds_of(sizes)[:-1]).tolist() == values.tolist()
 

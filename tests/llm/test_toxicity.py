@@ -51,7 +51,9 @@ def test_plain_text_and_numbers_are_left_alone(model, folder):
     decoder = Decoder(model.character_costs)
     assert decoder.restore(pa.array(["in 2024, 15 of 300 (5%)", "", " \n"])) == ["in 2024, 15 of 300 (5%)", "", " \n"]
     texts = [row["text"] for row in table_rows(folder, "documents")[:300]]
-    written, restored = ([set(text.lower().split()) for text in side] for side in (texts, decoder.restore(pa.array(texts))))
+    written, restored = (
+        [set(text.lower().split()) for text in side] for side in (texts, decoder.restore(pa.array(texts)))
+    )
     assert sum(len(before - after) for before, after in zip(written, restored)) < 0.01 * sum(map(len, written))
 
 
@@ -78,7 +80,10 @@ def test_held_out_labels_change_no_score(spark, folder, model, tmp_path):
 
 def test_disguised_insults_are_caught_though_none_was_in_the_training_data(spark, model):
     draws = random.Random(0)
-    toxic = [(key, f"{prose(30, key)} {' and '.join(draws.sample(list(DISGUISES), 3))} {prose(30, -key)}") for key in range(40)]
+    toxic = [
+        (key, f"{prose(30, key)} {' and '.join(draws.sample(list(DISGUISES), 3))} {prose(30, -key)}")
+        for key in range(40)
+    ]
     clean = [(key, prose(60, key)) for key in range(40, 80)]
     kept = kept_rows(drop_toxic(corpus(spark, toxic + clean), model))
     assert set(clean) <= set(kept) and len(kept) <= 42
@@ -100,5 +105,7 @@ def test_odd_rows(spark, model):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "text"), (2, "text"), (None, "text")]])
 def test_without_usable_toxic_labels_nothing_is_toxic(spark, rows):
-    docs, labels = corpus(spark, rows), spark.createDataFrame([(1, None), (2, 0), (None, 1), (9, 1)], "doc_id long, toxic int")
+    docs, labels = corpus(spark, rows), spark.createDataFrame(
+        [(1, None), (2, 0), (None, 1), (9, 1)], "doc_id long, toxic int"
+    )
     assert kept_rows(drop_toxic(docs, fit_toxicity(docs, labels))) == sorted(rows, key=repr)
