@@ -6,6 +6,7 @@ Exit codes: 0 success, 1 the job failed and a rerun may help, 2 wrong arguments
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -22,20 +23,22 @@ from rowferry.jobs.copying import (
     copy_resumably,
     copy_table,
     copy_tables,
-    high_water_mark,
     repair,
+    synchronise,
 )
-from rowferry.jobs.file_loads import load_csv, load_json_lines
+from rowferry.jobs.database_changes import append_atomically, load_in_order, merge_staged
+from rowferry.jobs.file_loads import FILE_SUFFIXES, load_files
+from rowferry.jobs.loading import load, upsert_feed
 from rowferry.jobs.statements import run_statement, typed_params
 from rowferry.operators.columns import define
 from rowferry.operators.reconcile import compare_rows
+from rowferry.operators.upsert import ONE_PER_KEY
 from rowferry.plans.catalog import ready_made_jobs
-from rowferry.reporting import DEFAULT_CHUNK_SIZE, log
+from rowferry.reporting import DEFAULT_CHUNK_SIZE, log, log_progress
 from rowferry.session import start_session
 from rowferry.sources.connections import Connections, Store, Target
 from rowferry.sources.csv_objects import CsvOptions
 from rowferry.sources.database import Database, DatabaseTable
-from rowferry.sources.lake import read_folder
 from rowferry.sources.table import Table, TableFolder
 from rowferry.sources.text_files import EXPORT_FORMATS, export_rows
 from rowferry.workspace import new_path
@@ -55,7 +58,10 @@ class Commands:
         """Run one statement; show or export its rows, or tell how many it affected."""
         args = self.args
         sql = Path(args.file).read_text(encoding="utf-8") if args.file else args.sql
-        outcome = run_statement(self._open(args.connection), sql, typed_params(self.spark, args.param), args.returns)
+        named = dict(item.partition("=")[::2] for item in args.named)
+        values = typed_params(self.spark, [*named.values()] or args.param)
+        params = dict(zip(named, values)) or values
+        outcome = run_statement(self._open(args.connection), sql, params, args.returns, args.limit)
         if outcome.rows is None:
             print(f"{outcome.affected} row(s) affected")
         else:
@@ -69,43 +75,54 @@ class Commands:
         target.create(define(args.columns, args.key, dict(item.partition("=")[::2] for item in args.default)))
 
     def load(self) -> None:
-        """Load a CSV file, or a folder of them, into a table."""
-        args = self.args
+        """Load a CSV or JSON-lines file of any size, or a folder of them, into a table."""
+        args, target = self.args, self._open(self.args.connection).table(self.args.table)
         options = CsvOptions(args.encoding, args.delimiter, args.null_marker, args.column_name)
-        files = read_folder(self.spark, args.files, suffix=".csv")
-        if files.isEmpty():
-            raise UsageError(f"there is no CSV file in {args.files}")
-        target = self._open(args.connection).table(args.table)
-        limits = {"max_rejected": args.max_rejected, "chunk_size": args.chunk_size}
-        print(load_csv(files, target, self._quarantine(), options, args.upsert_key, args.truncate, **limits))
+        how = {"upsert_keys": args.upsert_key, "truncate": args.truncate, "max_rejected": args.max_rejected}
+        print(load_files(args.files, args.format, target, self._quarantine(), options, **how, **self._chunks()))
 
     def load_lake(self) -> None:
         """Upsert a lake's JSON-lines files into a table."""
         args, lake = self.args, self._open(self.args.source)
         if not isinstance(lake, TableFolder):
             raise UsageError(f"{args.source} is a database, not a lake")
-        files = read_folder(self.spark, lake.root, args.prefix, ".jsonl")
         target = self._open(args.target).table(args.table)
-        print(load_json_lines(files, target, self._quarantine(), args.key, args.path_column))
+        how = {"prefix": args.prefix, "upsert_keys": args.key, "path_column": args.path_column, **self._chunks()}
+        print(load_files(lake.root, "jsonl", target, self._quarantine(), CsvOptions(args.encoding), **how))
 
     def copy(self) -> None:
-        """Copy a table: as a verified replacement, or else in bulk, resumably or only what changed."""
+        """Copy a table: as a verified replacement, or else added, merged, resumably or only what changed."""
         args, (source, target) = self.args, self._source_and_target()
-        cleaning = Cleaning(F.expr(args.where), lambda rows: rows.selectExpr(*args.select or ["*"]))
+        cleaning, into_folder = self._cleaning(), isinstance(target, Table)
         if args.changed_at:
-            mark = high_water_mark(_parquet_table(target), args.changed_at)
-            # A database is asked for the changed rows only; Spark pushes the mark into a Parquet scan by itself.
-            asks_database = isinstance(source, DatabaseTable) and mark is not None and not args.select
-            rows = source.snapshot_from(args.changed_at, mark) if asks_database else source.snapshot()
-            copy_changes(cleaning.apply(rows), target, args.key, args.changed_at)
+            copy_changes(source, target, args.key, args.changed_at, cleaning=cleaning)
+            return
+        if isinstance(source, DatabaseTable):
+            columns = _mentioned(source.schema.names, args.select)
+            stored = source.snapshot(columns, args.where or "1 = 1", on_progress=self._chunks()["on_progress"])
+            cleaning = replace(cleaning, keep=None)
+        else:
+            stored = source.snapshot()
+        rows = cleaning.apply(stored)
+        if args.resume_by and into_folder:
+            how = {"chunks_per_commit": args.chunks_per_commit, "quarantine": self._quarantine(), **self._chunks()}
+            print(copy_resumably(rows, target, args.resume_by, **how))
         elif args.resume_by:
-            rows = cleaning.apply(source.snapshot())
-            print(copy_resumably(rows, _parquet_table(target), args.resume_by, args.chunk_size))
+            print(load_in_order(rows, target, [args.resume_by], target.row_count(), log_progress))
         elif args.bulk:
-            bulk_copy = copy_through_stage if isinstance(target, Table) else copy_into_database
-            print(bulk_copy(cleaning.apply(source.read()), target))
+            print((copy_through_stage if into_folder else copy_into_database)(rows, target))
+        elif args.append:
+            print(load(rows, target, **self._chunks()) if into_folder else append_atomically(rows, target))
+        elif args.merge:
+            print((upsert_feed if into_folder else merge_staged)(rows, target, args.key, ONE_PER_KEY))
         else:
-            print(copy_table(source.snapshot(), target, cleaning, self._quarantine(), args.chunk_size))
+            print(copy_table(stored, target, cleaning, self._quarantine(), **self._chunks()))
+
+    def sync(self) -> None:
+        """Copy what changed since the target's latest value, then repair what drifted."""
+        args, (source, target) = self.args, self._source_and_target()
+        actions = synchronise(source, target, self._quarantine(), args.key, args.changed_at, self._cleaning())
+        self._deliver(actions.where("action != 'kept'"))
 
     def copy_tables(self) -> None:
         """Copy and verify several tables, skipping those that the journal records as finished."""
@@ -117,7 +134,7 @@ class Commands:
         """List the rows in which a copy differs from its source, or repair the copy."""
         args, (source, target) = self.args, self._source_and_target()
         if args.repair:
-            actions = repair(source.snapshot(), _parquet_table(target), self._quarantine(), args.key)
+            actions = repair(source.snapshot(), target, self._quarantine(), args.key)
             self._deliver(actions.where("action != 'kept'"))
         else:
             differing = compare_rows(source.read(), target.read(), args.key).where("verdict != 'equal'")
@@ -158,6 +175,13 @@ class Commands:
         source, target = self._open(args.source), self._open(args.target)
         return source.table(args.table), target.table(args.into or args.table)
 
+    def _cleaning(self) -> Cleaning:
+        args = self.args
+        return Cleaning(F.expr(args.where) if args.where else None, lambda rows: rows.selectExpr(*args.select or ["*"]))
+
+    def _chunks(self) -> dict:
+        return {"chunk_size": self.args.chunk_size, "on_progress": log_progress if self.args.verbose else None}
+
     def _quarantine(self) -> Table:
         quarantine = Table(self.spark, self.args.quarantine or new_path(self.spark, "quarantine"))
         print(f"refused rows go to {quarantine.folder.uri}", file=sys.stderr)
@@ -198,8 +222,10 @@ def build_parser() -> argparse.ArgumentParser:
     statement = sub.add_mutually_exclusive_group(required=True)
     statement.add_argument("--sql", help="the statement")
     statement.add_argument("--file", help="a file that holds the statement")
-    sub.add_argument("--returns", metavar="COLUMNS", help="let the database run the query, which gives these columns")
-    repeatable(sub, "-p", "--param", help="a value to bind: text, null, int:7, float:1.5 or bool:yes")
+    sub.add_argument("--returns", metavar="COLUMNS", help="fetch a database's rows, of these columns, side by side")
+    binding = sub.add_mutually_exclusive_group()
+    repeatable(binding, "-p", "--param", help="a value to bind: text, null, int:7, float:1.5 or bool:yes")
+    repeatable(binding, "-n", "--named", metavar="NAME=VALUE", help="such a value to bind to :NAME")
 
     sub = command(Commands.create, "connection", "table")
     sub.add_argument("columns", help="such as 'id bigint, name string not null'")
@@ -207,6 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
     repeatable(sub, "--default", metavar="COLUMN=VALUE")
 
     sub = command(Commands.load, "connection", "table", "files")
+    sub.add_argument("--format", choices=list(FILE_SUFFIXES), default="csv")
     sub.add_argument("--delimiter", default=",")
     sub.add_argument("--encoding", default="utf-8")
     sub.add_argument("--null-marker", default="")
@@ -216,16 +243,28 @@ def build_parser() -> argparse.ArgumentParser:
     repeatable(sub, "--upsert-key", help="upsert on this column instead of inserting")
 
     sub = command(Commands.load_lake, "source", "target", "table")
+    sub.add_argument("--encoding", default="utf-8")
     sub.add_argument("--prefix", default="", help="take only paths that start so")
     sub.add_argument("--path-column", help="the column that receives each row's file")
     repeatable(sub, "--key", required=True)
 
-    sub = command(Commands.copy, "source", "target", "table")
-    sub.add_argument("--into", help="the target table, if it has another name")
-    sub.add_argument("--where", default="true", help="keep only rows that meet this Spark SQL condition")
-    repeatable(sub, "--select", help="a Spark SQL expression for one target column")
-    repeatable(sub, "--key", help="a key column, for --changed-at")
+    def copying(method: Callable, delivers: bool) -> argparse.ArgumentParser:
+        sub = command(method, "source", "target", "table", delivers=delivers)
+        sub.add_argument("--into", help="the target table, if it has another name")
+        sub.add_argument("--where", help="keep only rows that meet this; a full copy lets its database apply it")
+        repeatable(sub, "--select", help="a Spark SQL expression for one target column")
+        return sub
+
+    sub = copying(Commands.sync, delivers=True)
+    sub.add_argument("--changed-at", required=True, metavar="COLUMN", help="the column that tells when a row changed")
+    repeatable(sub, "--key", required=True)
+
+    sub = copying(Commands.copy, delivers=False)
+    sub.add_argument("--chunks-per-commit", type=int, help="for --resume-by into a folder of tables")
+    repeatable(sub, "--key", help="a key column, for --changed-at and --merge")
     method = sub.add_mutually_exclusive_group()
+    method.add_argument("--append", action="store_true", help="add all rows as one unit")
+    method.add_argument("--merge", action="store_true", help="upsert all rows as one unit")
     method.add_argument("--bulk", action="store_true", help="append through the target's bulk path")
     method.add_argument("--resume-by", metavar="KEY", help="append in the order of this key, from the stored progress")
     method.add_argument("--changed-at", metavar="COLUMN", help="upsert the rows from the target's latest value on")
@@ -261,7 +300,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return exit_code(error)
 
 
-def _parquet_table(target: Target) -> Table:
-    if not isinstance(target, Table):
-        raise UsageError("this way of copying needs a folder of Parquet tables as its target")
-    return target
+def _mentioned(columns: Sequence[str], expressions: Sequence[str]) -> list[str] | None:
+    """The columns that the expressions may use, or None for all."""
+    if not expressions or any(re.search(r"(?i)(^|[.(,])\s*\*", expression) for expression in expressions):
+        return None
+    return [name for name in columns if name.lower() in " ".join(expressions).lower()]

@@ -14,6 +14,14 @@ class LoadError(RuntimeError):
     """The job could not publish its result; the target holds what it had last committed."""
 
 
+class PartialLoadError(LoadError):
+    """A load that commits in chunks has failed; the rows and chunks that it names are in the table and stay."""
+
+    def __init__(self, table: str, rows_written: int, chunks: int, reason: object):
+        super().__init__(f"the load of {table} stopped after {rows_written:,} row(s) in {chunks} chunk(s): {reason}")
+        self.table, self.rows_written, self.chunks = table, rows_written, chunks
+
+
 def exit_code(error: BaseException) -> int:
     """The process exit code that tells a scheduler what kind of failure `error` is."""
     if isinstance(error, KeyboardInterrupt):

@@ -4,7 +4,8 @@ A settings array holds one entry per value that is not an object, and one per em
 JSON Pointer with a closing slash, so that "lies at or beneath" is a prefix test. `value` is the string itself, null
 for null, and otherwise compact JSON. `layer` tells where the value was set.
 
-Only the flattening is Python: Spark's JSON functions cannot descend to any depth, and they respell numbers.
+Only the flattening is Python: Spark's JSON functions cannot descend to any depth, and they respell numbers. It
+walks with a stack. A text nested too deeply even for the JSON parser, thousands of levels, fails the job.
 """
 
 import json
@@ -65,14 +66,11 @@ def parse_config_file(text: Column) -> Column:
 def strings_containing(text: Column, part: str) -> Column:
     """The string values of a JSON object that contain `part`, inside arrays too; null for any other text."""
 
-    def search(value: Any, path: str) -> Iterator[tuple]:
-        for name, member in value.items() if isinstance(value, dict) else enumerate(value):
-            if isinstance(member, dict | list):
-                yield from search(member, _child_path(path, str(name)))
-            elif isinstance(member, str) and part in member:
-                yield _child_path(path, str(name)), "string", member, None
+    def search(root: dict) -> list[tuple]:
+        values = _walk(root, "/", dict | list)
+        return [(path, "string", value, None) for path, value in values if isinstance(value, str) and part in value]
 
-    return _from_object(text, _SETTINGS, lambda root: list(search(root, "/")))
+    return _from_object(text, _SETTINGS, search)
 
 
 def merge_settings(lower: Column, higher: Column) -> Column:
@@ -110,9 +108,9 @@ def _from_object(text: Column, result: pa.DataType, convert: Callable[[dict], An
         def parse(document: str) -> Any:
             try:
                 root = decoder.decode(_ESCAPE.sub(lambda found: found[1] or "?", document))
-                return convert(root) if isinstance(root, dict) else None
-            except (ValueError, RecursionError):
+            except ValueError:
                 return None
+            return convert(root) if isinstance(root, dict) else None
 
         return pa.array([parse(document) if document else None for document in documents.to_pylist()], result)
 
@@ -132,22 +130,39 @@ def _block(block: Any, layer: str) -> list:
     return _leaves(block, "/", layer) if isinstance(block, dict) and block else []
 
 
-def _leaves(value: Any, path: str, layer: str) -> list[tuple]:
-    if isinstance(value, dict) and value:
-        return [leaf for name, member in value.items() for leaf in _leaves(member, _child_path(path, name), layer)]
-    kind = _KINDS[type(value)]
-    return [(path, kind, value if kind in ("string", "null") else _compact(value), layer)]
+def _walk(root: Any, path: str, entered: type) -> Iterator[tuple[str, Any]]:
+    """The path and value of all beneath `root` that is empty or not of an `entered` type, in the text's order."""
+    pending = [(path, root)]
+    while pending:
+        path, value = pending.pop()
+        if isinstance(value, entered) and value:
+            members = value.items() if isinstance(value, dict) else enumerate(value)
+            pending += reversed([(_child_path(path, str(name)), member) for name, member in members])
+        else:
+            yield path, value
+
+
+def _leaves(root: Any, path: str, layer: str) -> list[tuple]:
+    found = ((path, _KINDS[type(value)], value) for path, value in _walk(root, path, dict))
+    return [
+        (path, kind, value if kind in ("string", "null") else _compact(value), layer) for path, kind, value in found
+    ]
 
 
 def _child_path(path: str, name: str) -> str:
     return f"{path}{name.replace('~', '~0').replace('/', '~1')}/"
 
 
-def _compact(value: Any) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(name)}:{_compact(member)}" for name, member in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
+def _compact(root: Any) -> str:
+    """Compact JSON. Punctuation waits on the stack as bytes, which are written as they stand, like numbers."""
+    parts, pending = [], [root]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, dict):
+            members = [piece for name, member in value.items() for piece in (b",", name, b":", member)]
+            pending += reversed([b"{", *members[1:], b"}"])
+        elif isinstance(value, list):
+            pending += reversed([b"[", *[piece for member in value for piece in (b",", member)][1:], b"]"])
+        else:
+            parts.append(value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False))
+    return "".join(parts)

@@ -4,24 +4,28 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowferry.errors import UsageError, require_positive, verify_equal
-from rowferry.jobs.loading import as_one_unit, load, set_aside
+from rowferry.errors import LoadError, PartialLoadError, UsageError, require_positive, verify_equal
+from rowferry.jobs.database_changes import merge_staged, one_commit
+from rowferry.jobs.loading import as_one_unit, load, set_aside, upsert_feed
 from rowferry.operators.batches import batch_of, with_batch_no
-from rowferry.operators.columns import broken_constraint, column, define, require_distinct
+from rowferry.operators.columns import all_present, broken_constraint, column, define, require_distinct
 from rowferry.operators.ordering import COUNTER, with_running_totals
 from rowferry.operators.reconcile import compare_rows, compare_tables
-from rowferry.operators.upsert import ONE_PER_KEY, upsert
-from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer, log
+from rowferry.operators.upsert import ONE_PER_KEY, last_per_key, upsert
+from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer, ProgressCallback, RowProgress, log
 from rowferry.session import run_together
 from rowferry.sources.connections import Store, Target
-from rowferry.sources.database import Database
+from rowferry.sources.database import Database, DatabaseTable
 from rowferry.sources.table import Table, TableFolder
-from rowferry.workspace import materialise_measured
+from rowferry.workspace import materialise, materialise_measured, temporary_steps
 
 _TABLES_AT_ONCE = 8
+# Unless told otherwise, a resumable copy commits at least so often, and at least every so many rows.
+_LEAST_COMMITS = 4
+_MOST_ROWS_PER_COMMIT = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -45,20 +49,53 @@ def copy_table(
     cleaning: Cleaning = Cleaning(),
     quarantine: Table | None = None,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
+    on_progress: ProgressCallback | None = None,
 ) -> LoadReport:
     """Make the target a cleaned copy of the source, so that a rerun adds nothing.
 
     The target is counted against the kept source rows, and a Parquet table is published only if they agree.
     """
-    timer = LoadTimer(target.name, "copy", chunk_size)
-    with as_one_unit(target):
-        loaded, (read, kept) = run_together(
-            source.sparkSession,
-            lambda: load(cleaning.apply(source), target, quarantine, replace=True, chunk_size=chunk_size),
-            source.agg(F.count("*"), F.count_if(cleaning.kept)).first,
+    timer, seen = LoadTimer(target.name, "copy", chunk_size), Observation()
+    watched = source.observe(seen, F.count("*").alias("read"), F.count_if(cleaning.kept).alias("kept"))
+    with as_one_unit(target), temporary_steps(source.sparkSession):
+        # Spark may drop an observation that lies below a shuffle without rows, and a database write has a shuffle.
+        cleaned = cleaning.apply(watched) if isinstance(target, Table) else materialise(cleaning.apply(watched))
+        accepted, _ = set_aside(cleaned, _refusal(target, cleaned), quarantine)
+        _, reject = set_aside(cleaning.apply(source), _refusal(target, cleaned), quarantine)
+        written, rejected = run_together(source.sparkSession, partial(target.replace, accepted), reject)
+        read, kept = seen.get["read"], seen.get["kept"]
+        verify_equal(f"rows in {target.name}", kept - rejected, target.row_count())
+    RowProgress(on_progress, chunk_size).finish(written)
+    return timer.finish(written, read=read, dropped=read - kept, rejected=rejected)
+
+
+def copy_then_upsert(
+    source: DatabaseTable,
+    target: Target,
+    cleaning: Cleaning,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    on_progress: Callable[[str, int, int], None],
+    chunk_size: int = DEFAULT_CHUNK_SIZE,
+) -> tuple[LoadReport, LoadReport]:
+    """Seed a table from a database, and upsert the last change of each key on top; verify the count after both.
+
+    `on_progress` hears of every chunk of the phases 'read', 'insert' and 'upsert', while they run.
+    """
+    with temporary_steps(source.database.spark):
+        before, rows = target.row_count(), cleaning.apply(source.snapshot(on_progress=partial(on_progress, "read")))
+        inserted = load(rows, target, chunk_size=chunk_size, on_progress=partial(on_progress, "insert"))
+        verify_equal(f"rows in {target.name}", before + rows.count(), seeded := target.row_count())
+
+        latest = materialise(last_per_key(changes.where(all_present(keys)), keys, order_by))
+        new = latest.join(target.snapshot(keys), list(keys), "left_anti").count()
+        net = latest.select(*(name for name in latest.columns if name in target.schema.names))
+        upserted = upsert_feed(
+            net, target, keys, ONE_PER_KEY, chunk_size=chunk_size, on_progress=partial(on_progress, "upsert")
         )
-        verify_equal(f"rows in {target.name}", kept - loaded.counts["rejected"], target.read().count())
-    return timer.finish(loaded.rows_written, read=read, dropped=read - kept, **loaded.counts)
+        verify_equal(f"rows in {target.name}", seeded + new, target.row_count())
+    return inserted, upserted
 
 
 def copy_in_batches(source: DataFrame, target: Table, key: str, batch_size: int, keep: Column) -> DataFrame:
@@ -93,58 +130,126 @@ def copy_resumably(
     target: Table,
     key: str,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
-    chunks_per_commit: int = 10_000_000,
-    max_commits: int | None = None,
+    chunks_per_commit: int | None = None,
+    quarantine: Table | None = None,
+    on_progress: ProgressCallback | None = None,
 ) -> LoadReport:
     """Copy in chunks of ascending unique integer `key`, from where the target's stored progress ends.
 
-    Rows are tagged with their `chunk_no` and the `run_no` that wrote them. Each commit publishes whole chunks
-    together with the new progress, so a run that dies, or stops after `max_commits`, loses and repeats nothing.
-    Every commit reads only its own key range of the source.
+    Rows are tagged with their `chunk_no` and the `run_no` that wrote them. Each commit reads only its own key range,
+    and publishes a bounded group of chunks together with the new progress. A group that fails is halved until the
+    one chunk at fault is left, so all before it get in; a `PartialLoadError` then says how many rows those were.
+    Rows with a null key have no place in the order: they go to the `quarantine`, or fail the copy if there is none.
     """
-    timer = LoadTimer(target.name, "resumable-copy", chunk_size)
-    require_positive("chunks per commit", chunks_per_commit)
+    timer, progress = LoadTimer(target.name, "resumable-copy", chunk_size), RowProgress(on_progress, chunk_size)
+    keyless = F.col(key).isNull()
+    if quarantine is None and not source.where(keyless).isEmpty():
+        raise LoadError(f"rows with a null {key} cannot be copied in its order; give a quarantine for them")
+    rejected = {"rejected": set_aside(source, F.when(keyless, f"null {key}"), quarantine)[1]()} if quarantine else {}
     run_no, already = target.properties.get("runs", 0) + 1, target.properties.get("rows_committed", 0)
-    target.record(runs=run_no)
+    target.record(runs=run_no, rows_committed=already)
+
+    def written() -> int:
+        return target.properties["rows_committed"] - already
 
     def remaining() -> DataFrame:
         last_key = target.properties.get("last_key")
-        return source if last_key is None else source.where(F.col(key) > last_key)
+        return source.where(~keyless if last_key is None else F.col(key) > last_key)
 
-    for end in _commit_ends(remaining(), key, chunk_size * chunks_per_commit)[:max_commits]:
+    def commit_up_to(end: int) -> None:
         with target.transaction():
-            committed = target.properties.get("rows_committed", 0)
+            committed = target.properties["rows_committed"]
             numbered = with_running_totals(remaining().where(F.col(key) <= end), key, {"chunk_no": F.lit(1)})
             tags = {"chunk_no": batch_of(F.col("chunk_no") + committed, chunk_size), "run_no": F.lit(run_no)}
             target.record(rows_committed=committed + target.append(numbered.withColumns(tags)), last_key=end)
-    return timer.finish(target.properties.get("rows_committed", 0) - already, resumed_from=already)
-
 
-def high_water_mark(target: Table, changed_at: str) -> str | None:
+    with temporary_steps(target.spark):
+        batches = with_batch_no(remaining().select(key), key, chunk_size).groupBy("batch_no")
+        ends, chunks = materialise_measured(batches.agg(F.max(key).alias("end")))
+        usual = min(-(-chunks["rows"] // _LEAST_COMMITS), _MOST_ROWS_PER_COMMIT // chunk_size)
+        group, done = max(usual, 1) if chunks_per_commit is None else chunks_per_commit, 0
+        require_positive("chunks per commit", group)
+        while size := min(group, chunks["rows"] - done):
+            try:
+                commit_up_to(ends.where(F.col("batch_no") == done + size).first().end)
+            except Exception as error:
+                if size == 1:
+                    raise PartialLoadError(target.name, written(), done, error) from error
+                group = size // 2
+            else:
+                done += size
+                progress.advance_to(written())
+    return timer.finish(progress.finish(written()), resumed_from=already, **rejected)
+
+
+def high_water_mark(target: Target, changed_at: str) -> str | None:
     """The target's latest `changed_at`, as text so that no time zone can shift it on the way back."""
-    return target.read().agg(F.max(changed_at).cast("string")).first()[0] if target.exists() else None
+    if not target.exists():
+        return None
+    if isinstance(target, Table):
+        return target.read().agg(F.max(changed_at).cast("string")).first()[0]
+    (latest,) = target.measure(f"max({target.dialect.quote(changed_at)})")
+    return None if latest is None else str(latest)
+
+
+def changed_since(source: DataFrame | Target, changed_at: str, mark: str | None) -> DataFrame:
+    """The rows changed at or after the mark, or all without one. A database applies the mark itself, as a parameter."""
+    if isinstance(source, DatabaseTable) and mark is not None:
+        since = f"{source.dialect.quote(changed_at)} >= {source.dialect.marks(1)[0]}"
+        return source.snapshot(where=since, params=[mark])
+    rows = source if isinstance(source, DataFrame) else source.snapshot()
+    if mark is None:
+        return rows
+    mark_type = rows.schema[changed_at].dataType.simpleString()
+    since = f"SELECT * FROM {{source}} WHERE IDENTIFIER(:column) >= CAST(:mark AS {mark_type})"
+    return rows.sparkSession.sql(since, {"column": changed_at, "mark": mark}, source=rows)
 
 
 def copy_changes(
-    source: DataFrame, target: Table, keys: Sequence[str], changed_at: str, set_once: Sequence[str] = ()
+    source: DataFrame | Target,
+    target: Target,
+    keys: Sequence[str],
+    changed_at: str,
+    set_once: Sequence[str] = (),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
-    """Upsert the source rows changed at or after the target's high-water mark, and return those rows.
+    """Upsert the source rows changed at or after the target's high-water mark, and return those rows, cleaned.
 
     The source is unique on `keys`. Rows of the mark's own instant are copied again, as some may not have arrived.
-    The mark is the target's latest `changed_at`, so it moves exactly when the rows are published. `set_once`
-    columns are written on insert only.
+    The mark is the target's latest `changed_at`, and all rows arrive in one commit, so it never passes a missing
+    one. `set_once` columns are written on insert only.
     """
-    with target.transaction():
-        if not target.exists():
-            target.create(define(source.schema.toNullable(), keys))
+    with as_one_unit(target):
         mark = high_water_mark(target, changed_at)
         log.info("copying into %s what changed since %s", target.name, mark)
-        if mark is not None:
-            mark_type = source.schema[changed_at].dataType.simpleString()
-            since = f"SELECT * FROM {{source}} WHERE IDENTIFIER(:column) >= CAST(:mark AS {mark_type})"
-            source = target.spark.sql(since, {"column": changed_at, "mark": mark}, source=source)
-        target.upsert(source, keys, ONE_PER_KEY, [name for name in source.columns if name not in set_once])
-    return source
+        changed = cleaning.apply(changed_since(source, changed_at, mark))
+        if not target.exists():
+            target.create(define(changed.schema.toNullable(), keys))
+        updated = [name for name in changed.columns if name not in set_once]
+        if isinstance(target, Table):
+            target.upsert(changed, keys, ONE_PER_KEY, updated)
+        else:
+            merge_staged(changed, target, keys, update_columns=updated)
+    return changed
+
+
+def synchronise(
+    source: Target,
+    target: Target,
+    quarantine: Table,
+    keys: Sequence[str],
+    changed_at: str,
+    cleaning: Cleaning = Cleaning(),
+    tolerances: dict[str, float] | None = None,
+) -> DataFrame:
+    """`copy_changes`, and then `repair` what that cannot see. A difference in `changed_at` alone is no drift.
+
+    Returns each key's `action`: 'copied' by the first step, or else that of the repair.
+    """
+    copied = copy_changes(source, target, keys, changed_at, cleaning=cleaning)
+    copied = copied.select(*keys, F.lit("copied").alias("_first"))
+    repaired = repair(cleaning.apply(source.snapshot()), target, quarantine, keys, tolerances, ignored=[changed_at])
+    return repaired.join(copied, list(keys), "left").select(*keys, F.coalesce("_first", "action").alias("action"))
 
 
 def copy_tables(source: Store, target: Store, names: Sequence[str], journal: TableFolder) -> DataFrame:
@@ -185,51 +290,56 @@ def copy_tables(source: Store, target: Store, names: Sequence[str], journal: Tab
 
 
 def repair(
-    source: DataFrame, target: Table, quarantine: Table, keys: Sequence[str], tolerances: dict[str, float] | None = None
+    source: DataFrame,
+    target: Target,
+    quarantine: Table,
+    keys: Sequence[str],
+    tolerances: dict[str, float] | None = None,
+    ignored: Sequence[str] = (),
 ) -> DataFrame:
     """Insert, update and delete as one unit just what makes the target agree with the source, and verify that.
 
     Returns each key's `action`: 'deleted', 'rejected' (the target may not take the source row, and keeps its own),
-    'inserted', 'kept' or 'updated'. Columns that the source lacks are left alone.
+    'inserted', 'kept' or 'updated'. Columns that the source lacks are left alone, and `ignored` ones are written
+    but not compared.
     """
     timer, keys, action = LoadTimer(target.name, "repair"), list(keys), F.col("action")
-    accepted, reject = set_aside(source, broken_constraint(target.schema, source.columns), quarantine)
+    refusal = _refusal(target, source)
+    accepted, reject = set_aside(source, refusal, quarantine)
     counts = {name: F.count_if(action == name) for name in ("inserted", "updated", "deleted")}
-    with target.transaction():
-        decide = partial(materialise_measured, _repair_plan(source, target, keys, tolerances), **counts)
-        (plan, figures), rejected = run_together(target.spark, decide, reject)
-
-        def repaired(rows: DataFrame) -> DataFrame:
-            surviving = rows.join(plan.where(action == "deleted"), keys, "left_anti")
-            return upsert(surviving, plan.where(F.col("new").isNotNull()).select(*keys, "new.*"), keys, ONE_PER_KEY)
-
-        target.merge(plan.where(action.isin(*counts)), keys, repaired)
-        checked = target.read().join(plan.where(action == "rejected"), keys, "left_anti")
-        differing = compare_rows(accepted, checked, keys, tolerances).where(F.col("verdict") != "equal")
+    compared = [name for name in source.columns if name not in ignored]
+    with as_one_unit(target):
+        verdicts = compare_rows(source, target.snapshot(compared), keys, tolerances, ignored)
+        decide = partial(materialise_measured, _repair_plan(verdicts, refusal, keys), **counts)
+        (plan, figures), rejected = run_together(quarantine.spark, decide, reject)
+        gone, new = plan.where(action == "deleted").select(*keys), plan.where("new IS NOT NULL").select(*keys, "new.*")
+        if isinstance(target, Table):
+            touched = plan.where(action.isin(*counts))
+            target.merge(touched, keys, lambda rows: upsert(rows.join(gone, keys, "left_anti"), new, keys, ONE_PER_KEY))
+        else:
+            with one_commit(target) as unit:
+                unit.delete(gone)
+                unit.merge(new, keys, ONE_PER_KEY)
+        checked = target.snapshot(compared).join(plan.where(action == "rejected"), keys, "left_anti")
+        differing = compare_rows(accepted, checked, keys, tolerances, ignored).where(F.col("verdict") != "equal")
         verify_equal(f"rows of {target.name} that still differ", 0, differing.count())
     timer.finish(figures["inserted"] + figures["updated"], deleted=figures["deleted"], rejected=rejected)
     return plan.drop("new")
 
 
-def _repair_plan(source: DataFrame, target: Table, keys: list[str], tolerances: dict[str, float] | None) -> DataFrame:
+def _refusal(target: Target, rows: DataFrame) -> Column:
+    return broken_constraint(target.schema if target.exists() else rows.schema.toNullable(), rows.columns)
+
+
+def _repair_plan(verdicts: DataFrame, refusal: Column, keys: list[str]) -> DataFrame:
     """Each key's `action`, and the `new` values where they have to be written."""
     verdict = F.col("verdict")
     action = (
         F.when(verdict == "extra", "deleted")
-        .when(broken_constraint(target.schema, source.columns).isNotNull(), "rejected")
+        .when(refusal.isNotNull(), "rejected")
         .when(verdict == "missing", "inserted")
         .when(verdict == "equal", "kept")
         .otherwise("updated")
     )
-    compared = compare_rows(source, target.read(), keys, tolerances).select("*", "source.*")
     new = F.when(F.col("action").isin("inserted", "updated"), F.col("source"))
-    return compared.withColumn("action", action).select(*keys, "action", new.alias("new"))
-
-
-def _commit_ends(rows: DataFrame, key: str, rows_per_commit: int) -> list[int]:
-    """The highest key of each commit, in order."""
-    total, highest = rows.agg(F.count("*"), F.max(key)).first()
-    if total <= rows_per_commit:
-        return [highest] if total else []
-    ends = with_batch_no(rows.select(key), key, rows_per_commit).groupBy("batch_no").agg(F.max(key))
-    return sorted(end for _, end in ends.collect())
+    return verdicts.select("*", "source.*").withColumn("action", action).select(*keys, "action", new.alias("new"))

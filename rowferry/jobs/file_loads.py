@@ -4,72 +4,137 @@ Files are parsed once into the shared folder; the target and the quarantine are
 in the order of their file's modification time, its path, and their place in it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.errors import LoadError, UsageError
-from rowferry.jobs.loading import as_one_unit
+from rowferry.jobs.loading import as_one_unit, reporting_to
 from rowferry.operators.columns import all_present, default_of, primary_key, require_keys
 from rowferry.operators.sizing import with_true_size
 from rowferry.operators.skew import lookup
 from rowferry.operators.upsert import ONE_PER_KEY, absent_rows, last_per_key
-from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer
+from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer, ProgressCallback, RowProgress, log
 from rowferry.session import run_together
 from rowferry.sources.connections import Target
 from rowferry.sources.csv_objects import CsvOptions, gunzip, typed_records
-from rowferry.sources.json_lines import read_lines
+from rowferry.sources.json_lines import typed_lines
+from rowferry.sources.lake import SUCCESS_MARKER
+from rowferry.sources.record_files import Layout, find_files, read_slices
 from rowferry.sources.table import Table
-from rowferry.workspace import materialise, materialise_measured
+from rowferry.workspace import materialise, materialise_measured, temporary_steps
 
 ERROR_POLICIES = ("abort", "continue")
+FILE_SUFFIXES = {"csv": (".csv",), "jsonl": (".jsonl", ".ndjson", ".json")}
 
 _ORDER = "_order"
 
 
-def load_csv(
-    objects: DataFrame,
+def open_files(
+    spark: SparkSession, path: str, file_format: str, options: CsvOptions = CsvOptions(), prefix: str = ""
+) -> tuple[DataFrame, int]:
+    """The slices of one file, or of a folder's files of a format, and the number of other files that were skipped."""
+    if file_format not in FILE_SUFFIXES:
+        raise UsageError(f"the format must be one of {', '.join(FILE_SUFFIXES)}, not {file_format!r}")
+    listing, root = find_files(spark, path, FILE_SUFFIXES[file_format], prefix)
+    name = F.substring_index("path", "/", -1)
+    skipped = F.when(~F.col("wanted") & (name != SUCCESS_MARKER) & ~name.like(".%.crc"), F.col("path"))
+    listing, found = materialise_measured(
+        listing, wanted=F.count_if("wanted"), skipped=F.count(skipped), example=F.min(skipped)
+    )
+    if not found["wanted"]:
+        raise UsageError(f"there is no {file_format} file in {path}")
+    if found["skipped"]:
+        log.warning("skipping %d file(s) that are not %s, such as %s", found["skipped"], file_format, found["example"])
+    layout = options.layout if file_format == "csv" else Layout(options.encoding)
+    return read_slices(listing.where("wanted"), root, layout), found["skipped"]
+
+
+def load_files(
+    path: str,
+    file_format: str,
     target: Target,
     quarantine: Table,
     options: CsvOptions = CsvOptions(),
+    prefix: str = "",
+    **how: Any,
+) -> LoadReport:
+    """Load a 'csv' or 'jsonl' file, or a folder of them, of any size and encoding. `how` goes to `load_records`."""
+    slices, skipped = open_files(quarantine.spark, path, file_format, options, prefix)
+    parse = partial(typed_records, options.fill(slices)) if file_format == "csv" else partial(typed_lines, slices)
+    report = load_records(parse, target, quarantine, **how)
+    return replace(report, counts={**report.counts, "skipped_files": skipped})
+
+
+def load_csv(
+    objects: DataFrame, target: Target, quarantine: Table, options: CsvOptions = CsvOptions(), **how: Any
+) -> LoadReport:
+    """Load CSV objects by column name. `how` goes to `load_records`."""
+    return load_records(partial(typed_records, options.fill(objects)), target, quarantine, **how)
+
+
+def load_json_lines(
+    objects: DataFrame, target: Target, quarantine: Table, keys: Sequence[str], path_column: str | None = None
+) -> LoadReport:
+    """Upsert the lines that fit the target's definition, and quarantine the others with their file."""
+    require_keys(keys, target.schema.names)
+    return load_records(partial(typed_lines, objects), target, quarantine, keys, path_column=path_column)
+
+
+def load_records(
+    parse: Callable[[StructType], DataFrame],
+    target: Target,
+    quarantine: Table,
     upsert_keys: Sequence[str] = (),
     truncate: bool = False,
     path_column: str | None = None,
+    number_column: str | None = None,
     max_rejected: int | None = None,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
+    on_progress: ProgressCallback | None = None,
 ) -> LoadReport:
-    """Load CSV objects into an existing table by column name. Every record is either written or quarantined.
+    """Load the records that `parse` gives for an existing table. Every one is either written or quarantined.
 
     By default records are inserted, and one whose primary key is taken is rejected. With `upsert_keys` they
     overwrite the columns that their file has. With `truncate` the table's old rows go in the same step.
-    `path_column` names a column that receives each record's file. More than `max_rejected` invalid records and
-    unreadable files fail the load before anything is written.
+    `path_column` and `number_column` name columns that receive each record's file and its number there. More than
+    `max_rejected` invalid records and unreadable files fail the load before anything is written.
     """
     timer = LoadTimer(target.name, "upsert" if upsert_keys else "insert", chunk_size)
-    schema = _without(target.schema, path_column)
+    schema = StructType([field for field in target.schema if field.name not in (path_column, number_column)])
     if upsert_keys:
         require_keys(upsert_keys, schema.names)
-    records, figures = materialise_measured(
-        typed_records(options.fill(objects), schema),
-        invalid=F.count("reason"),
-        valid=F.count_if(F.col("record_no").isNotNull() & F.col("reason").isNull()),
-    )
-    rejected = refused_records(records)
-    if max_rejected is not None and figures["invalid"] > max_rejected:
-        refused = quarantine.replace(rejected)
-        raise LoadError(f"{refused} record(s) or file(s) were refused; see {quarantine.folder.uri}")
-
-    valid = valid_records(records).select(*_ordered("row.*", "record_no", path_column), F.col("given").alias("_given"))
-    with as_one_unit(target):
-        old = target.snapshot()
-        kept = old.limit(0) if truncate else old
+    origin = [
+        F.col(source).alias(name) for source, name in (("path", path_column), ("record_no", number_column)) if name
+    ]
+    order = F.struct("last_modified", "path", "record_no").alias(_ORDER)
+    progress = RowProgress(on_progress, chunk_size)
+    target = reporting_to(target, progress)
+
+    with temporary_steps(quarantine.spark), as_one_unit(target):
+        records, figures = materialise_measured(
+            parse(schema),
+            invalid=F.count("reason"),
+            valid=F.count_if(F.col("record_no").isNotNull() & F.col("reason").isNull()),
+        )
+        rejected = refused_records(records)
+        if max_rejected is not None and figures["invalid"] > max_rejected:
+            refused = quarantine.replace(rejected)
+            raise LoadError(f"{refused} record(s) or file(s) were refused; see {quarantine.folder.uri}")
+        valid = valid_records(records).select("row.*", *origin, order, F.col("given").alias("_given"))
+
+        def old(columns: Sequence[str]) -> DataFrame:
+            return valid.select(*columns).limit(0) if truncate else target.snapshot(columns)
+
         if upsert_keys:
-            new = _latest_given(valid, kept, schema, upsert_keys)
+            new = _latest_given(valid, old, schema, upsert_keys)
         elif keys := primary_key(schema):
-            new = absent_rows(kept, valid.drop("_given"), keys, [_ORDER])
+            new = absent_rows(old(keys), valid.drop("_given"), keys, [_ORDER])
             rejected = rejected.unionByName(_as_duplicates(valid.join(new, _ORDER, "left_anti"), schema))
         else:
             new = valid.drop("_given")
@@ -78,9 +143,10 @@ def load_csv(
             write = partial(target.upsert, new.drop(_ORDER), upsert_keys, ONE_PER_KEY)
         else:
             write = partial(target.replace if truncate else target.append, new.drop(_ORDER))
-        removed = old.count() if truncate else 0
-        _, refused = run_together(objects.sparkSession, write, partial(quarantine.replace, rejected))
-    return timer.finish(figures["valid"] + figures["invalid"] - refused, rejected=refused, removed=removed)
+        removed = target.row_count() if truncate else 0
+        _, refused = run_together(quarantine.spark, write, partial(quarantine.replace, rejected))
+    written = progress.finish(figures["valid"] + figures["invalid"] - refused)
+    return timer.finish(written, rejected=refused, removed=removed)
 
 
 def load_staged_files(objects: DataFrame, targets: Mapping[str, Table], quarantine: Table) -> DataFrame:
@@ -123,24 +189,6 @@ def load_staged_files(objects: DataFrame, targets: Mapping[str, Table], quaranti
     return reduce(DataFrame.union, reports)
 
 
-def load_json_lines(
-    objects: DataFrame, target: Target, quarantine: Table, keys: Sequence[str], path_column: str | None = None
-) -> LoadReport:
-    """Upsert the lines that fit the target's definition, and quarantine the others with their file."""
-    timer, schema = LoadTimer(target.name, "upsert"), _without(target.schema, path_column)
-    require_keys(keys, schema.names)
-    reason = F.col("reason")
-    parsed = read_lines(objects, schema)
-    lines, figures = materialise_measured(parsed.withColumn("line", F.when(reason.isNotNull(), F.col("line"))))
-    valid = lines.where(reason.isNull()).select(*_ordered("row.*", "line_no", path_column))
-    refused = lines.where(reason.isNotNull()).select("path", "line_no", "line", "reason")
-    with as_one_unit(target):
-        _, rejected = run_together(
-            objects.sparkSession, partial(target.upsert, valid, keys, [_ORDER]), partial(quarantine.replace, refused)
-        )
-    return timer.finish(figures["rows"] - rejected, rejected=rejected)
-
-
 def valid_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_no").isNotNull() & F.col("reason").isNull())
 
@@ -149,34 +197,29 @@ def refused_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select("path", "record_no", "record", "reason")
 
 
-def _without(schema: StructType, name: str | None) -> StructType:
-    return StructType([field for field in schema if field.name != name])
-
-
-def _ordered(values: str, place: str, path_column: str | None) -> list[Column]:
-    order = F.struct("last_modified", "path", F.col(place).alias("place")).alias(_ORDER)
-    return [F.col(values), order, *([F.col("path").alias(path_column)] if path_column else [])]
-
-
 def _as_duplicates(losers: DataFrame, schema: StructType) -> DataFrame:
     return losers.select(
         F.col(_ORDER)["path"].alias("path"),
-        F.col(_ORDER)["place"].alias("record_no"),
+        F.col(_ORDER)["record_no"].alias("record_no"),
         F.to_json(F.struct(*schema.names)).alias("record"),
         F.lit("duplicate key").alias("reason"),
     )
 
 
-def _latest_given(valid: DataFrame, old: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
+def _latest_given(
+    valid: DataFrame, old: Callable[[Sequence[str]], DataFrame], schema: StructType, keys: Sequence[str]
+) -> DataFrame:
     """One whole row per key: each column from the last record whose file has it, else from the old row or default."""
-    optional = [f for f in schema if f.name not in keys and (f.nullable or "default" in f.metadata)]
+    may_lack = set(valid.schema["_given"].dataType.names) - set(keys)
+    optional = [f for f in schema if f.name in may_lack and (f.nullable or "default" in f.metadata)]
     keyed = all_present(keys)
     latest = {
         f"_given_{f.name}": F.max_by(F.struct(f.name), F.when(F.col("_given")[f.name], F.col(_ORDER))) for f in optional
     }
     net = last_per_key(valid.where(keyed), keys, [_ORDER], **latest)
     if optional:
-        before = old.where(keyed).select(*keys, F.struct(*(f.name for f in optional)).alias("_old"))
+        names = [f.name for f in optional]
+        before = old([*keys, *names]).where(keyed).select(*keys, F.struct(*names).alias("_old"))
         net = net.join(before, list(keys), "left")
     for field, given in zip(optional, map(F.col, latest)):
         value = F.when(given.isNotNull(), given[field.name]).when(F.col("_old").isNotNull(), F.col("_old")[field.name])

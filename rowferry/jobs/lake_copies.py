@@ -7,9 +7,8 @@ from rowferry.errors import verify_equal
 from rowferry.operators.sizing import spread
 from rowferry.operators.skew import lookup
 from rowferry.reporting import LoadTimer
-from rowferry.sources.day_folders import day_label, overwrite_days
+from rowferry.sources.day_folders import DayExport, day_label
 from rowferry.sources.lake import read_objects, write_objects
-from rowferry.sources.table import Table
 from rowferry.workspace import materialise, materialise_measured
 
 
@@ -27,10 +26,10 @@ def copy_objects(objects: DataFrame, root: str, overwrite: bool = True) -> DataF
     return measured.drop("expected")
 
 
-def refresh_days(source: DataFrame, export: Table, day: Column, changed_at: str) -> None:
+def refresh_days(source: DataFrame, export: DayExport, day: Column, changed_at: str) -> None:
     """Overwrite with the source's rows each day on which one changed after the export's latest `changed_at`."""
     mark = export.read().agg(F.max(changed_at)).scalar()
     labelled = source.withColumn("_day", day_label(day))
     changed = labelled.groupBy("_day").agg(F.max(changed_at).alias("_changed"))
     stale = materialise(changed.where(mark.isNull() | (F.col("_changed") > mark)).select("_day"))
-    overwrite_days(export, lookup(labelled, stale, ["_day"], source.columns[0], "left_semi").drop("_day"), day)
+    export.overwrite_days(lookup(labelled, stale, ["_day"], source.columns[0], "left_semi").drop("_day"), day)

@@ -6,21 +6,29 @@ the previous run. Without one, such a row fails the load.
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
+from dataclasses import replace as with_fields
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowferry.operators.columns import all_present, broken_constraint, nulls_for_nan, require_keys
+from rowferry.operators.columns import (
+    all_present,
+    broken_constraint,
+    nulls_for_nan,
+    primary_key,
+    require_keys,
+    with_types_of,
+)
 from rowferry.operators.ordering import with_running_totals
-from rowferry.operators.parameter_sets import delete_older, deletions_per_set, update_many
+from rowferry.operators.parameter_sets import delete_older, deletions_per_set, older_rows, update_many
 from rowferry.operators.unique_keys import upsert_on_any_key
 from rowferry.operators.upsert import ONE_PER_KEY, Order, absent_rows, last_per_key, merge_actions, plan_columns
-from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer, log_progress, watch_progress
+from rowferry.reporting import DEFAULT_CHUNK_SIZE, LoadReport, LoadTimer, ProgressCallback, RowProgress
 from rowferry.session import run_together
 from rowferry.sources.connections import Target
 from rowferry.sources.table import Table
-from rowferry.workspace import materialise, materialise_measured
+from rowferry.workspace import materialise, materialise_measured, temporary_steps
 
 
 def as_one_unit(target: Target) -> AbstractContextManager:
@@ -28,6 +36,13 @@ def as_one_unit(target: Target) -> AbstractContextManager:
     return target.transaction() if isinstance(target, Table) else nullcontext()
 
 
+def reporting_to(target: Target, progress: RowProgress) -> Target:
+    """The target, set to report chunks as it commits them. A Parquet table commits all of them at its end."""
+    if isinstance(target, Table) or not progress.callback:
+        return target
+    return with_fields(target, database=with_fields(target.database, chunk_size=progress.chunk_size), progress=progress)
+
+
 def set_aside(rows: DataFrame, reason: Column, quarantine: Table | None) -> tuple[DataFrame, Callable[[], int]]:
     """Split off the rows with a `reason`: returns the others, and the action that quarantines and counts them."""
     if quarantine is None:
@@ -42,20 +57,20 @@ def load(
     quarantine: Table | None = None,
     replace: bool = False,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
-    on_progress: Callable[[int, int], None] = log_progress,
+    on_progress: ProgressCallback | None = None,
 ) -> LoadReport:
     """Insert rows by column name, or `replace` the table's content with them. A missing table is created.
 
-    A repeated primary key fails the load.
+    A repeated primary key fails the load. `on_progress` hears of each chunk once it is committed.
     """
     timer, spark = LoadTimer(target.name, "replace" if replace else "insert", chunk_size), rows.sparkSession
     schema = target.schema if target.exists() else rows.schema.toNullable()
     accepted, reject = set_aside(rows, broken_constraint(schema, rows.columns), quarantine)
-    write = target.replace if replace else target.append
-    with as_one_unit(target), watch_progress(spark, on_progress):
-        written, rejected = run_together(spark, lambda: write(accepted), reject)
-        target.verify_key()
-    return timer.finish(written, rejected=rejected)
+    progress = RowProgress(on_progress, chunk_size)
+    target = reporting_to(target, progress)
+    with as_one_unit(target):
+        written, rejected = run_together(spark, partial(target.replace if replace else target.append, accepted), reject)
+    return timer.finish(progress.finish(written), rejected=rejected)
 
 
 def load_frame(frame: DataFrame, target: Target, chunk_size: int = DEFAULT_CHUNK_SIZE) -> LoadReport:
@@ -71,15 +86,17 @@ def upsert_feed(
     update_columns: Sequence[str] | None = None,
     quarantine: Table | None = None,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
+    on_progress: ProgressCallback | None = None,
 ) -> LoadReport:
     """Upsert changes as if one by one. Those with a null key are inserted, unless the table forbids that null."""
     timer, schema = LoadTimer(target.name, "upsert", chunk_size), target.schema
     plan_columns(schema.names, changes.columns, keys, order_by, update_columns)
     accepted, reject = set_aside(changes, broken_constraint(schema, changes.columns), quarantine)
+    progress = RowProgress(on_progress, chunk_size)
     with as_one_unit(target):
-        write = partial(target.upsert, accepted, keys, order_by, update_columns)
+        write = partial(reporting_to(target, progress).upsert, accepted, keys, order_by, update_columns)
         sent, applied, rejected = run_together(changes.sparkSession, write, accepted.count, reject)
-    return timer.finish(applied, sent.chunks if sent else None, rejected=rejected)
+    return timer.finish(progress.finish(applied), sent.chunks if sent else None, rejected=rejected)
 
 
 def upsert_feed_on_any_key(
@@ -91,8 +108,10 @@ def upsert_feed_on_any_key(
     keyed, reject = set_aside(changes, F.when(F.col(key).isNull(), f"null {key}"), quarantine)
 
     def merge() -> int:
-        merged = upsert_on_any_key(target.read().drop("hits"), keyed, key, alternate, change_id, updated)
-        return target.replace(merged.select(*target.schema.names))
+        with temporary_steps(target.spark):
+            typed = with_types_of(target.schema, keyed)
+            merged = upsert_on_any_key(target.read().drop("hits"), typed, key, alternate, change_id, updated)
+            return target.replace(merged.select(*target.schema.names), unique_on=[key])
 
     with target.transaction():
         written, rejected = run_together(target.spark, merge, reject)
@@ -104,8 +123,9 @@ def insert_absent(changes: DataFrame, target: Table, keys: Sequence[str], order_
     timer = LoadTimer(target.name, "insert-if-absent")
     with target.transaction():
         written, _ = plan_columns(target.schema.names, changes.columns, keys, order_by, ())
-        new = absent_rows(target.read(), changes, keys, order_by).select(*written)
-        inserted, offered = run_together(target.spark, lambda: target.append(new), changes.count)
+        new = absent_rows(target.read(), with_types_of(target.schema, changes), keys, order_by).select(*written)
+        append = partial(target.append, new, unique_on=keys if order_by else ())
+        inserted, offered = run_together(target.spark, append, changes.count)
     return timer.finish(inserted, skipped=offered - inserted)
 
 
@@ -118,6 +138,7 @@ def merge_through_stage(
     """
     timer = LoadTimer(target.name, "staged-merge")
     written, _ = plan_columns(target.schema.names, changes.columns, keys, [change_id], None)
+    changes = with_types_of(target.schema, changes)
     keyed, reject = set_aside(changes, F.when(~all_present(keys), "null key"), quarantine)
     staged, rejected = run_together(target.spark, lambda: stage.replace(keyed.distinct()), reject)
     with target.transaction():
@@ -131,12 +152,19 @@ def merge_through_stage(
 def update_by_sets(sets: DataFrame, target: Table, keys: Sequence[str], order_by: Sequence[str], count_as: str) -> int:
     """Publish `update_many` in one step, and return the affected rows summed over the sets.
 
-    If the table has a column `count_as`, it keeps how many sets matched each row.
+    Only files that hold a matched row are rewritten. If the table has a column `count_as`, each set that matches a
+    row adds one to it.
     """
     timer, affected = LoadTimer(target.name, "update"), Observation()
-    with target.transaction():
-        updated = update_many(target.read(), sets, keys, order_by, count_as)
-        target.replace(updated.observe(affected, F.sum(count_as).alias("rows")).select(*target.schema.names))
+    sets, names, own_key = with_types_of(target.schema, sets), target.schema.names, primary_key(target.schema)
+
+    def update(rows: DataFrame) -> DataFrame:
+        updated = update_many(rows, sets, keys, order_by, "_hits").observe(affected, F.sum("_hits").alias("rows"))
+        counter = {count_as: F.coalesce(count_as, F.lit(0)) + F.col("_hits")} if count_as in names else {}
+        return updated.withColumns(counter).select(*names)
+
+    changes_key = set(own_key) & (set(sets.columns) - set(keys))
+    target.merge(sets, keys, update, unique_on=() if changes_key else own_key)
     return timer.finish(affected.get["rows"] or 0).rows_written
 
 
@@ -149,11 +177,15 @@ def delete_by_sets(
     with target.transaction():
         before = target.read()
         deletions = deletions_per_set(before, sets, keys, time, cutoff, set_id, row_id)
-        left, (per_set, figures) = run_together(
+        rule = {"sets": sets, "keys": keys, "time": time, "cutoff": cutoff, "row_id": row_id}
+        _, (per_set, figures) = run_together(
             target.spark,
-            lambda: target.replace(delete_older(before, sets, keys, time, cutoff, row_id)),
+            lambda: target.rewrite(
+                partial(older_rows, **rule), partial(delete_older, **rule), primary_key(target.schema)
+            ),
             lambda: materialise_measured(deletions, deleted=F.sum("rows_deleted")),
         )
+        left = target.row_count()
     deleted = timer.finish(figures["deleted"] or 0, left=left).rows_written
     running = with_running_totals(per_set, set_id, {"gone": F.col("rows_deleted")})
     return running.select(set_id, "rows_deleted", (left + deleted - F.col("gone")).alias("rows_left"))

@@ -1,31 +1,44 @@
 """Running a caller's SQL with bound parameters, behind the SQL guard.
 
-Queries are Spark SQL over the store's tables, whatever the store. INSERT, UPDATE and DELETE go to a database as
-they are, and are carried out by `table_changes` on a folder of Parquet tables.
+A database runs every statement itself, in its own SQL. On a folder of Parquet tables, queries are Spark SQL, and
+INSERT, UPDATE and DELETE are carried out by `table_changes`.
 """
 
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.errors import EXIT_OK, UsageError, exit_code
+from rowferry.errors import EXIT_OK, LoadError, UsageError, exit_code
+from rowferry.functions.masking import MASK
 from rowferry.functions.sql_text import guard_action, guard_reason, typed_literal
-from rowferry.jobs.table_changes import apply_change, changed_table, first_word, returns_rows
-from rowferry.operators.columns import define
+from rowferry.jobs.table_changes import apply_change, changed_table, count_marks, first_word, returns_rows
+from rowferry.operators.columns import column, define
+from rowferry.operators.ordering import number_as_read
 from rowferry.reporting import log
 from rowferry.session import isolated_session
 from rowferry.sources.connections import Store
 from rowferry.sources.database import Database
+from rowferry.sources.database_queries import answer
 from rowferry.sources.text_files import export_rows, read_export
-from rowferry.workspace import materialise_measured
 
 type Params = Sequence[Any] | Mapping[str, Any]
-type Script = Sequence[tuple[str, Sequence[str]]]
+
+_QUOTED_VALUE = re.compile(r"'[^']*'")
+
+
+class Statement(NamedTuple):
+    """One step of a script, with typed `literals`. It may have a `guard` mode of its own, and a `limit` on its rows."""
+
+    number: int
+    sql: str | None
+    literals: Sequence[str] | None = None
+    guard: str | None = None
+    limit: int | None = None
 
 
 @dataclass(frozen=True)
@@ -47,30 +60,37 @@ def typed_params(spark: SparkSession, literals: Sequence[str]) -> list[Any]:
     return values
 
 
-def run_statement(store: Store, sql: str, params: Params = (), returns: str | None = None) -> Outcome:
+def run_statement(
+    store: Store,
+    sql: str,
+    params: Params = (),
+    returns: str | None = None,
+    limit: int | None = None,
+    position: str | None = None,
+) -> Outcome:
     """Run one statement. Parameters are bound apart from its text: a sequence to `?`, a mapping to `:name`.
 
-    Given the columns that it `returns`, a query is left to the database, in its own SQL. Its rows are then fetched
-    side by side, and so come in no order.
+    A query's rows, or the first `limit` of them, come in its own order, and are numbered in it if a `position`
+    column is named. Given the columns that it `returns`, a database's rows are instead fetched side by side, unordered.
     """
     if returns is None:
-        return _run(_in_own_session(store), sql, params)
+        return _run(store if isinstance(store, Database) else _in_own_session(store), sql, params, limit, position)
     if not isinstance(store, Database) or not returns_rows(sql) or isinstance(params, Mapping):
-        raise UsageError("only a query with positional parameters can be left to a database")
+        raise UsageError("only a database's query with positional parameters can be fetched side by side")
     _guard(store, sql, bool(params))
     return Outcome(rows=store.scan(sql.strip().removesuffix(";") + "\n", params, define(returns)))
 
 
-def query(store: Store, sql: str, params: Params = ()) -> DataFrame:
+def query(store: Store, sql: str, params: Params = (), limit: int | None = None) -> DataFrame:
     """The rows of a statement that must be a query."""
     if sql.strip() and not returns_rows(sql):
         raise UsageError("the statement returns no rows")
-    return run_statement(store, sql, params).rows
+    return run_statement(store, sql, params, limit=limit).rows
 
 
 def first_row(store: Store, sql: str, params: Params = ()) -> Row | None:
-    """The first row of a query in its own order, or None. Spark keeps only that row, even of a sorted result."""
-    return query(store, sql, params).first()
+    """The first row of a query in its own order, or None. No other row is kept, even of a sorted result."""
+    return query(store, sql, params, limit=1).first()
 
 
 def scalar(store: Store, sql: str, params: Params = ()) -> Any:
@@ -88,52 +108,49 @@ def export_query(
     return read_export(store.spark, folder, file_format, rows.schema)
 
 
-def run_script(store: Store, statements: Script) -> DataFrame:
-    """Run statements with typed parameters in turn, carrying on after failures, and tell what became of each.
+def run_script(store: Store, statements: Sequence[Statement]) -> DataFrame:
+    """Run statements in turn, carrying on after failures, and tell what became of each.
 
-    Every statement gives its `statement_no`, `exit_code`, and `affected_rows` or `error`. A query gives these once
-    per result row, which is in `row` as JSON, or once without a row if it found none.
+    Every statement gives its `statement_no`, `exit_code`, and `affected_rows` or the `error`, with quoted values
+    masked. A query gives these once per result row, which is in `row` as JSON at its `row_no`, or once without a row
+    if it found none.
     """
-    if not statements:
-        raise UsageError("the script holds no statement")
     spark, store, results = store.spark, _in_own_session(store), []
-    no_row = spark.sql("SELECT CAST(NULL AS STRING) AS row")
-    for number, (sql, literals) in enumerate(statements, 1):
+    no_row = spark.sql("SELECT CAST(NULL AS BIGINT) AS row_no, CAST(NULL AS STRING) AS row")
+    for number, sql, literals, guard, limit in statements:
         rows, code, affected, failure = no_row, EXIT_OK, None, None
         try:
-            outcome = _run(store, sql, typed_params(spark, literals))
+            guarded, params = replace(store, sql_guard=guard or store.sql_guard), typed_params(spark, literals or ())
+            outcome = _run(guarded, sql or "", params, limit, "_row_no")
             affected = outcome.affected
-            if outcome.rows is not None:
-                as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
-                found, figures = materialise_measured(outcome.rows.select(as_json))
-                rows = found if figures["rows"] else no_row
+            if outcome.rows is not None and not outcome.rows.isEmpty():
+                values = F.struct(*map(column, outcome.rows.columns[1:]))
+                rows = outcome.rows.select("_row_no", F.to_json(values, {"ignoreNullFields": "false"}))
         except Exception as error:
-            code, failure = exit_code(error), type(error).__name__
+            first_line = str(error).strip().partition("\n")[0]
+            code, failure = exit_code(error), f"{type(error).__name__}: {_QUOTED_VALUE.sub(MASK, first_line)}"
             log.info("statement %d failed with %s", number, failure)
-        results.append(
-            rows.select(
-                F.lit(number).alias("statement_no"),
-                F.lit(code).alias("exit_code"),
-                F.lit(affected).cast("bigint").alias("affected_rows"),
-                F.lit(failure).cast("string").alias("error"),
-                "row",
-            )
-        )
+        results.append(rows.select(*map(F.lit, (number, code, affected, failure)), "*"))
+    columns = "statement_no bigint, exit_code int, affected_rows bigint, error string, row_no bigint, row string"
     # Starting from a frame of the caller's session makes the result belong to that session.
-    return reduce(DataFrame.union, results, spark.createDataFrame([], results[0].schema).limit(0))
+    return reduce(DataFrame.union, results, spark.createDataFrame([], columns).limit(0))
 
 
 def _in_own_session(store: Store) -> Store:
     return replace(store, spark=isolated_session(store.spark))
 
 
-def _run(store: Store, sql: str, params: Params) -> Outcome:
+def _run(store: Store, sql: str, params: Params, limit: int | None, position: str | None) -> Outcome:
     if not sql.strip():
         raise UsageError("the statement is blank")
     _guard(store, sql, bool(params))
     params = dict(params) if isinstance(params, Mapping) else list(params)
-    if isinstance(store, Database) and not returns_rows(sql):
+    if isinstance(store, Database):
+        if returns_rows(sql):
+            return Outcome(rows=answer(store, sql, params, limit, position))
         return Outcome(affected=store.execute(sql, params=params))
+    if isinstance(params, list) and len(params) != count_marks(sql):
+        raise LoadError(f"the statement takes {count_marks(sql)} parameter(s), not {len(params)}")
 
     names = {name.lower(): name for name in store.table_names()}
     mentioned = names if first_word(sql) == "show" else set(re.findall(r"\w+", sql.lower()))
@@ -141,7 +158,12 @@ def _run(store: Store, sql: str, params: Params) -> Outcome:
         # Spark would let a statement write to the files under a view of a bare scan, but not under a filter.
         store.table(name).read().where(F.lit(True)).createOrReplaceTempView(f"`{name}`")
     if returns_rows(sql):
-        return Outcome(rows=store.spark.sql(sql, params))
+        rows = store.spark.sql(sql, params)
+        rows = rows.limit(limit) if limit else rows
+        if position:
+            numbered = number_as_read(rows.select(F.struct("*").alias("row")), F.spark_partition_id())
+            rows = numbered.select(F.col("position").alias(position), "row.*")
+        return Outcome(rows=rows)
     changed = changed_table(sql)
     return Outcome(affected=apply_change(store.table(names.get(changed.lower(), changed)), sql, params))
 

@@ -41,6 +41,11 @@ def returns_rows(sql: str) -> bool:
     return word in _QUERY_WORDS and not (word in ("with", "from") and _WRITING.search(_outline(sql)))
 
 
+def count_marks(sql: str) -> int:
+    """How many positional parameters a statement asks for."""
+    return _COMMENT_OR_STRING.sub(" ", sql).count("?")
+
+
 def changed_table(sql: str) -> str:
     return _clauses(sql)["table"].strip("`")
 
@@ -62,9 +67,7 @@ def _insert(table: Table, clauses: dict[str, str], params: list[Any] | dict[str,
     rows = table.spark.sql(clauses["query"], params)
     if len(rows.columns) != len(names):
         raise UsageError(f"{len(rows.columns)} value(s) do not fit {len(names)} column(s)")
-    inserted = table.append(rows.toDF(*names))
-    table.verify_key()
-    return inserted
+    return table.append(rows.toDF(*names))
 
 
 def _update_or_delete(table: Table, clauses: dict[str, str], params: list[Any] | dict[str, Any]) -> int:
@@ -89,10 +92,9 @@ def _update_or_delete(table: Table, clauses: dict[str, str], params: list[Any] |
     def remaining(rows: DataFrame) -> DataFrame:
         return judged(rows).where(~hit.eqNullSafe(True)).drop("_hit")
 
-    affected = table.rewrite(lambda rows: judged(rows).where(hit), updated if assignments else remaining)
-    if set(assignments) & set(primary_key(table.schema)):
-        table.verify_key()
-    return affected
+    keys = primary_key(table.schema)
+    unique_on = () if set(assignments) & set(keys) else keys
+    return table.rewrite(lambda rows: judged(rows).where(hit), updated if assignments else remaining, unique_on)
 
 
 def _clauses(sql: str) -> dict[str, str]:

@@ -1,27 +1,33 @@
 """Training a model on the past and judging it on what came after."""
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rowferry.operators.learning import DurationModel, RecoveryModel
 from rowferry.reporting import log
 from rowferry.session import run_together
 from rowferry.storage import Folder
-from rowferry.workspace import materialise_measured
+from rowferry.workspace import temporary_steps
 
 
 def train_and_score(
-    kind: type[RecoveryModel | DurationModel], past: DataFrame, later: DataFrame, path: str
+    kind: type[RecoveryModel | DurationModel], past: DataFrame, later: DataFrame, path: str, ids: Sequence[str]
 ) -> DataFrame:
-    """Fit a model to `past`, and return `later` with its predictions.
+    """Fit a model to `past`, and return the `ids` of `later` with its predictions.
 
-    The model is saved in the new folder `path`, beside `quality.json`, which tells how it did on `later`.
+    Nothing else of the rows is kept, as messages may hold secrets. The model is saved in the new folder `path`,
+    beside `quality.json`, which tells how it did on `later`.
     """
-    spark, model = past.sparkSession, kind.fit(past)
-    _, (scored, quality) = run_together(
-        spark, lambda: model.save(spark, path), lambda: materialise_measured(model.predict(later), **model.quality())
-    )
+    spark, judged = past.sparkSession, Observation()
+    with temporary_steps(spark) as keep:
+        model = kind.fit(past)
+        figures = (figure.alias(name) for name, figure in {"rows": F.count("*"), **model.quality()}.items())
+        predictions = model.predict(later).observe(judged, *figures).drop(*set(later.columns) - set(ids))
+        _, scored = run_together(spark, lambda: model.save(spark, path), lambda: keep(predictions))
+    quality = judged.get
     Folder(spark, path).write_text("quality.json", json.dumps(quality))
     log.info("%s saved to %s: %s", kind.__name__, path, quality)
     return scored

@@ -24,10 +24,11 @@ def define(
     key: Sequence[str] = (),
     defaults: Mapping[str, Any] | None = None,
     formats: Mapping[str, str] | None = None,
+    required: Sequence[str] = (),
 ) -> StructType:
     """A table definition from a schema or from DDL such as `id bigint not null, name string`.
 
-    `formats` are patterns that text must wholly match to be loaded into a column.
+    `formats` are patterns that text must wholly match to be loaded into a column; `required` ones are NOT NULL.
     """
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     rules = {"key": dict.fromkeys(key, True), "default": defaults or {}, "format": formats or {}}
@@ -37,7 +38,7 @@ def define(
 
     def defined(field: StructField) -> StructField:
         metadata = {kind: by_column[field.name] for kind, by_column in rules.items() if field.name in by_column}
-        return StructField(field.name, field.dataType, field.nullable and field.name not in key, metadata)
+        return StructField(field.name, field.dataType, field.nullable and field.name not in (*key, *required), metadata)
 
     return StructType([defined(field) for field in schema])
 
@@ -87,6 +88,15 @@ def align(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(value.alias(name) for value, name in zip(values, schema.names)))
 
 
+def with_types_of(schema: StructType, rows: DataFrame) -> DataFrame:
+    """Cast the columns that the table has too to its types. Rows that need no cast are returned as they are."""
+    differing = (
+        name for name, kind in rows.dtypes if name in schema.names and kind != schema[name].dataType.simpleString()
+    )
+    casts = {name: column(name).cast(schema[name].dataType) for name in differing}
+    return rows.withColumns(casts) if casts else rows
+
+
 def broken_constraint(schema: StructType, given: Sequence[str]) -> Column:
     """Why a row with the `given` columns may not enter the table, such as 'null region'; null if it may."""
     forbidden = [field.name for field in schema if not field.nullable and field.name in given]

@@ -94,6 +94,7 @@ def resolve_connections(deployments: DataFrame, with_code: bool = True) -> DataF
         "variables",
         "connection_name",
         F.when(F.col("connection_name").isNotNull(), settings).alias("settings"),
+        (F.col("_fields")["OPTIONS"].isNotNull() & F.col("_options").isNull()).alias("has_malformed_options"),
     )
 
 

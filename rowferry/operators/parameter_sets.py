@@ -48,9 +48,14 @@ def delete_older(
     target: DataFrame, sets: DataFrame, keys: Sequence[str], time: str, cutoff: str, row_id: str
 ) -> DataFrame:
     """The target after `DELETE ... WHERE <keys match> AND time < cutoff` ran for every set."""
-    latest = sets.where(all_present(keys)).groupBy(*keys).agg(F.max(cutoff).alias("_cutoff"))
-    doomed = F.coalesce(F.col(time) < F.col("_cutoff"), F.lit(False))
-    return lookup(target, latest, keys, row_id).where(~doomed).select(*target.columns)
+    return _judged_by_age(target, sets, keys, time, cutoff, row_id).where(~F.col("_older")).select(*target.columns)
+
+
+def older_rows(
+    target: DataFrame, sets: DataFrame, keys: Sequence[str], time: str, cutoff: str, row_id: str
+) -> DataFrame:
+    """The rows that `delete_older` removes."""
+    return _judged_by_age(target, sets, keys, time, cutoff, row_id).where("_older").select(*target.columns)
 
 
 def deletions_per_set(
@@ -76,3 +81,11 @@ def deletions_per_set(
     credited = owned.where(F.col(set_id).isNotNull()).select(set_id, "_rows")
     every_set = sets.select(set_id, F.lit(0).alias("_rows"))
     return credited.unionByName(every_set).groupBy(set_id).agg(F.sum("_rows").alias("rows_deleted"))
+
+
+def _judged_by_age(
+    target: DataFrame, sets: DataFrame, keys: Sequence[str], time: str, cutoff: str, row_id: str
+) -> DataFrame:
+    latest = sets.where(all_present(keys)).groupBy(*keys).agg(F.max(cutoff).alias("_cutoff"))
+    older = F.coalesce(F.col(time) < F.col("_cutoff"), F.lit(False))
+    return lookup(target, latest, keys, row_id).withColumn("_older", older)

@@ -1,6 +1,6 @@
 """Whether a connection's pool is large enough for the loads that share it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.connection_rules import POOL_DEFAULTS
@@ -45,3 +45,28 @@ def pool_pressure(log: DataFrame, connections: DataFrame) -> DataFrame:
         .fillna({"max_size": POOL_DEFAULTS["max_size"]})
         .withColumn("exhausted", F.col("peak_in_use") >= F.col("max_size"))
     )
+
+
+def checkout_report(leases: DataFrame) -> DataFrame:
+    """Per connection: how its requests for a pooled connection ended, and how long callers waited and held on.
+
+    Identical copies of a lease count once. A request that was never served counts only as a timeout, and a wait or
+    hold that comes out negative counts as 0 seconds.
+    """
+
+    def seconds(start: str, end: str) -> Column:
+        micros = epoch_micros(F.col(end)) - epoch_micros(F.col(start))
+        return F.when(micros < 0, 0).otherwise(micros) / 1e6
+
+    wait, hold = seconds("requested_at", "borrowed_at"), seconds("borrowed_at", "returned_at")
+    served, returned = F.col("borrowed_at").isNotNull(), F.col("returned_at").isNotNull()
+    return leases.distinct().groupBy("connection_id").agg(
+        F.count("*").alias("requests"),
+        F.count_if(~served).alias("timeouts"),
+        F.count_if(served & ~returned).alias("unreturned"),
+        F.count_if(served & returned & F.col("discarded")).alias("discarded"),
+        F.count_if(wait > 0).alias("waited"),
+        F.avg(wait).alias("mean_wait_seconds"),
+        F.max(wait).alias("max_wait_seconds"),
+        F.avg(hold).alias("mean_hold_seconds"),
+    )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from rowferry.errors import UsageError
 from rowferry.functions.collections import names_where
@@ -17,15 +18,19 @@ HALF_A_CENT = 0.005
 
 
 def compare_rows(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], tolerances: Mapping[str, float] | None = None
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    tolerances: Mapping[str, float] | None = None,
+    ignored: Sequence[str] = (),
 ) -> DataFrame:
-    """Pair two tables that are unique on `keys`, and compare the source's other columns.
+    """Pair two tables that are unique on `keys`, and compare the source's other columns that are not `ignored`.
 
     One row per key of either table: the `source` and `target` rows as structs, `changed_columns`, and a `verdict`
     of 'missing' (source only), 'extra' (target only), 'changed' or 'equal'. Values compare exactly, null equal only
-    to null. Those with a tolerance agree if they are less than it apart, which null and NaN never are.
+    to null. Numbers with a tolerance agree if they are less than it apart, which NaN never is.
     """
-    return _compare(source, target, keys, tolerances or {}, "full")
+    return _compare(source, target, keys, tolerances or {}, "full", ignored)
 
 
 def compare_sample(
@@ -93,25 +98,37 @@ class TableComparison:
 def compare_tables(source: DataFrame, target: DataFrame) -> TableComparison:
     """Count the rows without a partner on the other side, repeats counted, null equal to null and NaN to NaN.
 
-    Sums of 64-bit row hashes are compared first, which takes one scan and shuffles no rows. Only tables whose sums
-    differ are matched row by row.
+    Rows are compared by their values, at any depth; maps whatever the order of their entries.
     """
-    values = [column(name) for name in source.columns]
-    sign = F.col("_sign")
-    copy = align(target.select(*values), source.schema)
-    both = source.withColumn("_sign", F.lit(1)).union(copy.withColumn("_sign", F.lit(-1)))
-    # The hash skips nulls, so it is told where they stand.
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(20,0)")
-    totals = both.agg(F.count_if(sign > 0), F.count_if(sign < 0), F.sum(row_hash * sign))
-    source_rows, target_rows, imbalance = totals.first()
-    if source_rows == target_rows and not imbalance:
-        return TableComparison(source_rows, target_rows, 0)
-    surplus = both.groupBy(*values).agg(F.abs(F.sum(sign)).alias("_surplus"))
-    return TableComparison(source_rows, target_rows, surplus.agg(F.sum("_surplus")).first()[0])
+    values = [_comparable(column(field.name), field.dataType).alias(f"_{at}") for at, field in enumerate(source.schema)]
+    copy = align(target.select(*map(column, source.columns)), source.schema.toNullable())
+    both = source.select(*values, F.lit(True).alias("is_source")).union(copy.select(*values, F.lit(False)))
+    counted = both.groupBy(*both.columns[:-1]).agg(
+        F.count_if("is_source").alias("source"), F.count_if(~F.col("is_source")).alias("target")
+    )
+    totals = counted.agg(F.sum("source"), F.sum("target"), F.sum(F.abs(F.col("source") - F.col("target"))))
+    return TableComparison(*(total or 0 for total in totals.first()))
+
+
+def _comparable(value: Column, kind: DataType) -> Column:
+    """The value with every map in it turned into its sorted entries."""
+    if "map<" not in kind.simpleString():
+        return value
+    if isinstance(kind, MapType):
+        return F.array_sort(F.map_entries(F.transform_values(value, lambda _, item: _comparable(item, kind.valueType))))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _comparable(item, kind.elementType))
+    fields = (_comparable(value[field.name], field.dataType).alias(field.name) for field in kind)
+    return F.when(value.isNotNull(), F.struct(*fields))
 
 
 def _compare(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], tolerances: Mapping[str, float], how: str
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    tolerances: Mapping[str, float],
+    how: str,
+    ignored: Sequence[str] = (),
 ) -> DataFrame:
     def packed(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(*keys, F.struct(*(name for name in rows.columns if name not in keys)).alias(side))
@@ -119,10 +136,10 @@ def _compare(
     def differs(name: str) -> Column:
         left, right = F.col("source")[name], F.col("target")[name]
         if name in tolerances:
-            return ~F.coalesce(F.abs(left - right) < tolerances[name], F.lit(False))
+            return ~F.coalesce(F.abs(left - right) < tolerances[name], left.isNull() & right.isNull())
         return ~left.eqNullSafe(right)
 
-    checks = {name: differs(name) for name in source.columns if name not in keys}
+    checks = {name: differs(name) for name in source.columns if name not in (*keys, *ignored)}
     verdict = F.when(F.col("target").isNull(), "missing").when(F.col("source").isNull(), "extra")
     for check in checks.values():
         verdict = verdict.when(check, "changed")

@@ -66,7 +66,7 @@ def one_split_per_core(rows: DataFrame) -> DataFrame:
     return rows.coalesce(full_width(rows))
 
 
-def explode_evenly(rows: DataFrame, items: Column, identity: str, kept: Sequence[Column | str]) -> DataFrame:
+def explode_evenly(rows: DataFrame, items: Column, identity: Sequence[str], kept: Sequence[Column | str]) -> DataFrame:
     """The `kept` columns with each of a row's `items` as `item` and its `item_no` from 1; nulls if there are none.
 
     The items are shared out in slices first, so one row that holds much of the input, such as a very large file,
@@ -78,7 +78,7 @@ def explode_evenly(rows: DataFrame, items: Column, identity: str, kept: Sequence
         starts, lambda at: F.struct(at.alias("_start"), F.slice(whole, at, _ITEMS_PER_SLICE).alias("_slice"))
     )
     sliced = rows.select(*kept, computed_once(items).alias("_items")).select("*", F.inline(slices)).drop("_items")
-    shared = spread(sliced, identity, "_start", split_bytes=_LARGEST_VALUE_BYTES)
+    shared = spread(sliced, *identity, "_start", split_bytes=_LARGEST_VALUE_BYTES)
     exploded = shared.select("*", F.posexplode_outer("_slice").alias("_offset", "item"))
     return exploded.withColumn("item_no", (start + F.col("_offset")).cast("bigint")).drop("_start", "_slice", "_offset")
 

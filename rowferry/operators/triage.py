@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.collections import computed_once
 from rowferry.functions.connection_rules import canonical_backend
+from rowferry.functions.retry_rules import DEFAULT_RULES
 from rowferry.workspace import materialise
 
 RULES_PER_PASS = 500
@@ -22,19 +23,19 @@ _COMPARISONS = {"equals": "{} = {}", "prefix": "startswith({}, {})", "contains":
 _VERDICT = "struct<rule_id: bigint, stage: string, retryable: boolean>"
 
 
-def classify(errors: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
+def classify(errors: DataFrame, rules: DataFrame | None = None, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
     """Add the deciding `rule_id`, its `stage` and `retryable`, and make `backend` canonical.
 
     An error that no rule knows has the stage 'unknown' and is not retryable. The rules become one CASE expression,
     so errors are classified where they are read, without a join. Rules are fetched `rules_per_pass` at a time, and
-    a longer rule book takes further passes.
+    a longer rule book takes further passes. Without `rules`, the built-in ones of `retry_rules` apply.
     """
     text = F.concat("error_type", F.lit(": "), F.coalesce("message", F.lit("")))
     lowered = {f"_{field}": F.lower(text if field == "text" else field) for field in _FIELDS}
     judged = errors.withColumns(
         {**lowered, "backend": canonical_backend(F.col("backend")), "_verdict": F.lit(None).cast(_VERDICT)}
     )
-    for number, page in enumerate(_pages(rules, rules_per_pass)):
+    for number, page in enumerate([_built_in_rules()] if rules is None else _pages(rules, rules_per_pass)):
         judged = (materialise(judged) if number else judged).withColumn(
             "_verdict", computed_once(F.coalesce("_verdict", _first_match(page)))
         )
@@ -69,6 +70,11 @@ def rule_scorecard(classified: DataFrame, rules: DataFrame) -> DataFrame:
     return scored.fillna(0).withColumn("finding", finding)
 
 
+def _built_in_rules() -> list[Row]:
+    numbered = enumerate(DEFAULT_RULES, 1)
+    return [Row(rule_id=number, comparison=None, token=rule.pattern, **rule._asdict()) for number, rule in numbered]
+
+
 def _pages(rules: DataFrame, size: int) -> Iterator[Sequence[Row]]:
     usable = rules.where(F.col("tested_field").isin(*_FIELDS) & F.col("comparison").isin(*_COMPARISONS))
     remaining = usable = usable.withColumns({"backend": F.lower("backend"), "token": F.lower("token")})
@@ -81,7 +87,8 @@ def _pages(rules: DataFrame, size: int) -> Iterator[Sequence[Row]]:
 
 def _first_match(rules: Sequence[Row]) -> Column:
     def branch(rule: Row) -> str:
-        test = _COMPARISONS[rule.comparison].format(f"_{rule.tested_field}", _text_literal(rule.token))
+        comparison = _COMPARISONS.get(rule.comparison, "regexp_like({}, {})")
+        test = comparison.format(f"_{rule.tested_field}", _text_literal(rule.token))
         return f"WHEN {test} THEN struct({rule.rule_id:d}L, {_text_literal(rule.stage)}, {rule.retryable})"
 
     cases = []

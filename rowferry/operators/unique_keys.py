@@ -8,16 +8,19 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from rowferry.arrow import to_tuples
+from rowferry.operators.batches import batch_of
 from rowferry.operators.columns import all_present, default_of
 from rowferry.operators.components import EDGES_PER_TASK, connected_components
+from rowferry.operators.ordering import number_rows
 from rowferry.operators.parameter_sets import update_many
 from rowferry.operators.skew import lookup
-from rowferry.workspace import materialise, materialise_measured
+from rowferry.storage import NO_SUCCESS_MARKER, Folder, literal_path
+from rowferry.workspace import materialise, materialise_measured, staging_folder, temporary_steps
 
 CLAIMS_PER_TASK = 100_000
 
@@ -50,7 +53,8 @@ def conflict_groups(pairs: DataFrame, key: str, alternate: str, edges_per_task:
     # Linking each key to the lowest one of its alternate connects them all without listing their pairs.
     links = lookup(pairs, shared, [alternate], key, "inner").select(key, "node").toDF("left", "right")
     anchored = spans.groupBy("node").agg(F.count("*").alias("alternates"))
-    members = materialise(connected_components(links, edges_per_task).join(anchored, "node", "left"))
+    with temporary_steps(pairs.sparkSession) as keep:
+        members = keep(connected_components(links, edges_per_task).join(anchored, "node", "left"))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_keys"), F.sum("alternates").alias("group_alternates")
     )
@@ -98,27 +102,87 @@ def _first_come(claims: DataFrame, claims_per_task: int) -> DataFrame:
 
     Claims without a rival win at once. While the others are more than `claims_per_task`, passes thin them out: each
     finds winners, and drops all claims on the keys that those took. The first pass takes the claims that are first
-    on both keys, which clears hot keys; later ones follow chains with `_settle_in_ranges`.
+    on both keys, which clears hot keys; later ones follow chains with `_settle_in_ranges`. Once such a pass fails to
+    halve them, long chains are all that is left, and `_settle_in_waves` finishes. So the work is linear in the claims.
     """
-    winners, is_first_pass = [], True
+    winners, is_first_pass, before_pass = [], True, math.inf
     while True:
         claims, figures = materialise_measured(_with_rivals(claims), contested=F.count_if("contested"))
         winners.append(claims.where(~F.col("contested")))
         contested = claims.where("contested")
         if figures["contested"] <= claims_per_task:
             winners.append(_settle(contested.coalesce(1).sortWithinPartitions("turn")).where("won"))
-            return reduce(DataFrame.union, (won.select("turn") for won in winners))
+            break
+        if figures["contested"] > before_pass / 2:
+            winners.append(_settle_in_waves(contested, claims_per_task))
+            break
 
         if is_first_pass:
             first_on_both = F.least("key_opens", "alternate_opens") == F.col("turn")
             settled, is_first_pass = contested.withColumn("won", F.when(first_on_both, True)).drop(*_RIVALRY), False
         else:
-            settled = _settle_in_ranges(contested, math.ceil(figures["contested"] / claims_per_task))
+            before_pass = figures["contested"]
+            settled = _settle_in_ranges(contested, math.ceil(before_pass / claims_per_task))
         won, claims = settled.where("won"), settled.where(F.col("won").isNull()).drop("won")
         winners.append(won)
         for unique in ("key", "alternate"):
             claims = lookup(claims, won.select(unique), [unique], "turn", "left_anti", census=settled)
         claims = materialise(claims)
+    return reduce(DataFrame.union, (won.select("turn") for won in winners))
+
+
+def _settle_in_waves(contested: DataFrame, claims_per_task: int) -> DataFrame:
+    """The winning turns. Claims are sorted and stored once; wave n then decides the n-th range of every tangle.
+
+    A taken key is passed on only to the next wave that claims it, so each wave reads its own claims and no others.
+    """
+    spark, uniques = contested.sparkSession, ("key", "alternate")
+    numbered = number_rows(contested.select("tangle", "turn", *uniques), ["turn"], within=["tangle"])
+    claims = linked = materialise(numbered.withColumn("wave", batch_of(F.col("position"), claims_per_task)))
+    for unique in uniques:
+        following = F.lead("wave").over(Window.partitionBy(unique).orderBy("wave")).alias(f"{unique}_next")
+        linked = linked.join(claims.select(unique, "wave").distinct().select("*", following), [unique, "wave"], "left")
+
+    with staging_folder(spark) as path:
+        folder = Folder(spark, path)
+
+        def post(rows: DataFrame, box: str) -> None:
+            writer = rows.hint("rebalance", "wave").write.options(**NO_SUCCESS_MARKER).mode("append")
+            writer.partitionBy("wave").parquet(folder.path(box))
+
+        def fetch(like: DataFrame, box: str, wave: int) -> DataFrame:
+            folder.make(f"{box}/wave={wave}")
+            return spark.read.schema(like.drop("wave").schema).parquet(literal_path(folder.path(f"{box}/wave={wave}")))
+
+        post(linked, "claims")
+        for wave, size in sorted(claims.groupBy("wave").count().collect()):
+            current = fetch(linked, "claims", wave)
+            for unique in uniques:
+                taken = fetch(claims.select(unique), unique, wave).distinct().withColumn(f"{unique}_taken", F.lit(True))
+                current = current.join(taken, unique, "left")
+            ordered = current.repartition(math.ceil(size / claims_per_task), "tangle").sortWithinPartitions("turn")
+            decided = ordered.mapInArrow(
+                _decide_in_order, StructType([*ordered.schema, StructField("won", BooleanType())])
+            )
+            decided.write.parquet(folder.path(f"decided/wave={wave}"))
+            for unique in uniques:
+                taken = fetch(decided, "decided", wave).where(F.col("won") | F.col(f"{unique}_taken"))
+                post(taken.select(unique, F.col(f"{unique}_next").alias("wave")).dropna(), unique)
+        everything = spark.read.schema(decided.schema).option("recursiveFileLookup", True)
+        return materialise(everything.parquet(literal_path(folder.path("decided"))).where("won").select("turn"))
+
+
+def _decide_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `won` to claims that know which of their keys earlier waves have taken."""
+    keys, alternates = set(), set()
+    for batch in batches:
+        outcomes = []
+        for key, alternate, *taken in to_tuples([batch.select(["key", "alternate", "key_taken", "alternate_taken"])]):
+            outcomes.append(not (any(taken) or key in keys or (alternate is not None and alternate in alternates)))
+            if outcomes[-1]:
+                keys.add(key)
+                alternates.add(alternate)
+        yield batch.append_column("won", pa.array(outcomes, pa.bool_()))
 
 
 def _settle_in_ranges(contested: DataFrame, ranges: int) -> DataFrame:

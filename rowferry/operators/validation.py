@@ -6,8 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import EXIT_MISCONFIGURED, EXIT_OK
-from rowferry.functions.collections import first_name_where
-from rowferry.functions.connection_rules import POOL_DEFAULTS, REQUIRED_SETTINGS, RETRY_DEFAULTS, broken_settings
+from rowferry.functions.collections import first_name_where, names_where
+from rowferry.functions.connection_rules import (
+    POOL_DEFAULTS,
+    REQUIRED_SETTINGS,
+    RETRY_DEFAULTS,
+    broken_settings,
+    canonical_backend,
+)
 from rowferry.operators.fleet import (
     PLAIN_PATHS,
     TARGET_COLUMNS,
@@ -35,7 +41,8 @@ def check_records(records: DataFrame) -> DataFrame:
 def check_deployments(deployments: DataFrame, required: Mapping[str, tuple[str, ...]] = REQUIRED_SETTINGS) -> DataFrame:
     """Resolve every connection through all layers and placeholders into a typed record with its `broken` settings.
 
-    Rows are those of `resolve_connections`. Unknown keys and values of the wrong type count as broken too.
+    Rows are those of `resolve_connections`. Unknown keys and values of the wrong type count as broken too, as do an
+    OPTIONS variable that is no JSON object and a lake without an account.
     """
     resolved = resolve_connections(with_templates(deployments).drop("variables", "templates"))
     expanded = resolved.withColumn(
@@ -50,7 +57,11 @@ def check_deployments(deployments: DataFrame, required: Mapping[str, tuple[str,
     record |= {name: typed(f"/{name}/") for name in ("port", "sql_guard")}
     for block, fields in _BLOCKS.items():
         record[block] = F.struct(*(typed(f"/{block}/{name}/").alias(name) for name in fields))
-    record["extra_keys"] = F.transform(F.filter("settings", lambda setting: ~_is_well_formed(setting)), _dotted_name)
+    has_no_account = F.concat_ws("", values["/host/"], values["/options/account/"]) == ""
+    is_lake = canonical_backend(values["/backend/"]) == "adls"
+    lost = {"options": F.col("has_malformed_options"), "account": is_lake & has_no_account}
+    malformed = F.transform(F.filter("settings", lambda setting: ~_is_well_formed(setting)), _dotted_name)
+    record["extra_keys"] = F.concat(malformed, names_where(lost))
     return (
         expanded.withColumn("_values", F.map_from_arrays("settings.path", "settings.value"))
         .withColumns(record)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.fleet import effective_settings, expand_files, list_connections, unloadable
 from rowferry.operators.sizing import spread
+from rowferry.operators.lake_connections import lake_endpoints
 from rowferry.operators.validation import check_records, rollout_gate
 from rowferry.plans.run import Run, read_input
 from rowferry.reporting import log
@@ -74,3 +75,37 @@ SELECT DISTINCT connection_id, setting FROM findings WHERE setting IS NOT NULL""
 
 def _deployments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "deployments"), "deployment_id")
+
+
+def lake_connection_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell where each lake connection points and how it signs in, or why it cannot open, without showing a secret."""
+    return lake_endpoints(*(read_input(spark, data_dir, name) for name in ("connection_records", "deployments")))
+
+
+LAKE_CONNECTION_ENDPOINTS_SQL = """
+WITH lakes AS (
+    SELECT connection_id, nullif(database_name, '') AS container,
+        coalesce(nullif([o.value FOR o IN options IF o.name = 'account'][-1], ''), nullif(host, '')) AS account,
+        coalesce(nullif([o.value FOR o IN options IF o.name = 'endpoint_suffix'][-1], ''),
+            'core.windows.net') AS suffix,
+        nullif(nullif(lower([o.value FOR o IN options IF o.name = 'auth'][-1]), ''), 'default') AS chosen,
+        CASE WHEN contains(secret, ':') THEN lower(split_part(secret, ':', 1))
+            WHEN secret <> '' THEN 'env' END AS scheme,
+        secret[instr(secret, ':') + 1:] AS rest, env_vars, secrets
+    FROM connection_records LEFT JOIN deployments USING (deployment_id) WHERE lower(backend) IN ('adls', 'azure_blob')),
+resolved AS (
+    SELECT *, lower(CASE scheme WHEN 'literal' THEN rest
+            WHEN 'env' THEN [v.value FOR v IN env_vars IF v.name = rest AND v.value IS NOT NULL][-1]
+            ELSE [v.value FOR v IN secrets IF v.name = scheme || ':' || rest AND v.value IS NOT NULL][-1] END) AS found
+    FROM lakes),
+judged AS (
+    SELECT *, CASE WHEN container IS NULL THEN 'no_container' WHEN account IS NULL THEN 'no_account'
+        WHEN scheme IS NOT NULL AND found IS NULL THEN 'unresolved_secret' ELSE 'ok' END AS verdict
+    FROM resolved)
+SELECT connection_id, verdict, if(verdict = 'ok', container, NULL) AS container,
+    CASE WHEN verdict <> 'ok' THEN NULL WHEN account LIKE 'http%' THEN account
+        ELSE 'https://' || account || '.blob.' || suffix END AS endpoint,
+    CASE WHEN verdict <> 'ok' THEN NULL WHEN coalesce(found, '') = '' THEN 'default' WHEN chosen IS NOT NULL THEN chosen
+        WHEN regexp_matches(found, 'accountkey=|defaultendpointsprotocol=') THEN 'connection_string'
+        WHEN regexp_matches(found, '^[?]|sig=') THEN 'sas' ELSE 'key' END AS auth
+FROM judged"""

@@ -5,13 +5,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.errors import verify_equal
+from rowferry.errors import PartialLoadError, verify_equal
 from rowferry.functions.numbers import money_total, nan_to_null
 from rowferry.jobs.copying import Cleaning, copy_changes, copy_in_batches, copy_resumably, copy_table, copy_tables
+from rowferry.operators.batches import with_batch_no
 from rowferry.operators.columns import all_present, define
 from rowferry.operators.reconcile import compare_tables
 from rowferry.operators.upsert import ONE_PER_KEY
 from rowferry.plans.run import CHANGE_ORDER, ORDER_COLUMNS, ORDER_KEY, Run, in_currency_units
+from rowferry.reporting import log
 from rowferry.sources.table import Table, TableFolder
 
 SHARED_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events")
@@ -85,12 +87,18 @@ FROM latest GROUP BY 1"""
 
 
 def copy_resume_after_stop(spark: SparkSession, data_dir: str, chunk_size: int = 1000) -> DataFrame:
-    """Stop a chunked copy halfway, and let a second run finish it from nothing but the stored progress."""
+    """Stop a copy inside the chunk after its middle, and let a second run finish from only the stored progress."""
     run = Run(spark, data_dir)
     source = run.read("source_orders")
     run.table("orders", define(f"{source.schema.toDDL()}, chunk_no bigint, run_no int", ORDER_KEY))
     half = math.ceil(source.count() / chunk_size) // 2
-    copy_resumably(source, run.table("orders"), "order_id", chunk_size, max(half, 1), max_commits=min(half, 1))
+    chunks = with_batch_no(source.select("order_id"), "order_id", chunk_size)
+    (stop_at,) = chunks.where(F.col("batch_no") == half + 1).agg(F.max("order_id")).first()
+    stopping = F.when(F.col("order_id") == stop_at, F.raise_error("the copy was stopped")).otherwise(F.col("status"))
+    try:
+        copy_resumably(source.withColumn("status", stopping), run.table("orders"), "order_id", chunk_size)
+    except PartialLoadError as stop:
+        log.info("run 1 stopped with %d row(s) committed", stop.rows_written)
     copy_resumably(source, run.table("orders"), "order_id", chunk_size)
     return run.table("orders").read().select("order_id", "customer", "amount_cents", "status", "chunk_no", "run_no")
 

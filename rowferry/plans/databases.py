@@ -15,6 +15,7 @@ from rowferry.operators.columns import define
 from rowferry.operators.skew import lookup
 from rowferry.plans.run import CHANGE_ORDER, ORDER_COLUMNS, ORDER_KEY, ORDER_VALUES, Run
 from rowferry.reporting import DEFAULT_CHUNK_SIZE
+from rowferry.sources.connections import Connections
 from rowferry.sources.database import Database, DatabaseTable
 from rowferry.sources.dialects import DUCKDB, SQLITE, Dialect
 from rowferry.sources.endpoint import Endpoint
@@ -24,7 +25,7 @@ from rowferry.storage import mounted_path
 
 _COPIED_COLUMNS = "order_id bigint, customer string, region string, amount_cents bigint"
 # Writers queue for SQLite's one lock, and a database that lasts one run need not survive a power cut.
-_SCRATCH_SQLITE = ("PRAGMA busy_timeout = 3600000", "PRAGMA synchronous = OFF")
+_SCRATCH_SQLITE = {"busy_timeout": 3_600_000, "synchronous": "OFF"}
 
 
 def database_partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +95,31 @@ FROM customer LEFT JOIN nation ON n_nationkey = c_nationkey"""
 
 def stand_in_database(run: Run, dialect: Dialect, chunk_size: int = DEFAULT_CHUNK_SIZE) -> Database:
     """A new file-based database in the run's folder."""
-    file = Path(mounted_path(run.path(f"stand_in.{dialect.name}")))
-    file.parent.mkdir(parents=True, exist_ok=True)
-    endpoint = Endpoint(dialect, {"database": str(file)}, setup=_SCRATCH_SQLITE if dialect is SQLITE else ())
+    setup = [f"PRAGMA {name} = {value}" for name, value in _SCRATCH_SQLITE.items() if dialect is SQLITE]
+    endpoint = Endpoint(dialect, {"database": _new_file(run, f"stand_in.{dialect.name}")}, setup=setup)
     return Database(run.spark, endpoint, chunk_size)
 
 
+def stand_in_connections(run: Run, *names: str) -> Connections:
+    """A configuration that gives each name a new SQLite database in the run's folder."""
+    defaults = {"backend": "sqlite", "options": _SCRATCH_SQLITE}
+    entries = {name: {"database": _new_file(run, f"{name}.sqlite")} for name in names}
+    return Connections(run.spark, {"defaults": defaults, "connections": entries}, environment={})
+
+
+def filled_table(database: Database, name: str, orders: DataFrame) -> DatabaseTable:
+    """A new table, keyed by order id, that holds the given orders."""
+    table = database.table(name).create(define(orders.schema, ORDER_KEY))
+    table.append(orders)
+    return table
+
+
+def _new_file(run: Run, name: str) -> str:
+    file = Path(mounted_path(run.path(name)))
+    file.parent.mkdir(parents=True, exist_ok=True)
+    return str(file)
+
+
 def _orders_table(run: Run, dialect: Dialect, columns: str) -> DatabaseTable:
     return stand_in_database(run, dialect).table("orders").create(define(columns, ORDER_KEY))
 

@@ -49,6 +49,12 @@ def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 CLASSIFY_ERRORS_SQL = f"SELECT error_id, backend, rule_id, stage, retryable FROM ({CLASSIFIED_ERRORS_SQL})"
 
 
+def classify_errors_default_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide for every logged error, by the built-in rules of all backends, whether a retry can help."""
+    classified = classify(read_input(spark, data_dir, "driver_errors"))
+    return classified.select("error_id", "backend", "rule_id", "stage", "retryable").distinct()
+
+
 def error_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the retry rules that never decide anything, and those that the outcomes of reruns contradict."""
     classified = _classified(spark, data_dir, "rule_id", "retryable", "recovered").distinct()
@@ -111,7 +117,8 @@ def learn_error_recovery(spark: SparkSession, data_dir: str, cutoff: str = "2026
     run = Run(spark, data_dir)
     errors = run.read("driver_errors").drop("statement_id", "connection_id", "attempt", "elapsed_ms").distinct()
     is_past = F.col("occurred_at") < F.lit(cutoff).cast("timestamp_ntz")
-    scored = train_and_score(RecoveryModel, errors.where(is_past), errors.where(~is_past), run.path("model"))
+    past, later = errors.where(is_past), errors.where(~is_past)
+    scored = train_and_score(RecoveryModel, past, later, run.path("model"), ["error_id"])
     return scored.select("error_id", "recovery_chance", (F.col("recovery_chance") >= 0.5).alias("retry_advised"))
 
 

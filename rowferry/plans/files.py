@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.jobs.file_loads import ERROR_POLICIES, load_csv, load_json_lines, load_staged_files
+from rowferry.jobs.file_loads import ERROR_POLICIES, load_csv, load_json_lines, load_staged_files, open_files
 from rowferry.operators.columns import define
 from rowferry.operators.sizing import spread
 from rowferry.plans.run import ORDER_COLUMNS, ORDER_KEY, STRICT_ORDER_COLUMNS, Run, read_input
 from rowferry.sources.csv_objects import check_files, read_records, refusal_reasons, unreadable_files
-from rowferry.sources.lake import matching, read_folder
+from rowferry.sources.lake import matching
 
-_ID_FORMAT = {"order_id": "[0-9]{1,18}"}
+# Senders must write ids as bare digits and amounts as plain decimals.
+_ORDER_FORMATS = {"order_id": "[0-9]{1,18}", "amount": r"-?[0-9]+(\.[0-9]+)?"}
 
 
 def landed_order_definition(*more_columns: str, key: Sequence[str] = ORDER_KEY) -> StructType:
     """The warehouse table as landed files must fit it."""
-    return define(", ".join([STRICT_ORDER_COLUMNS, *more_columns]), key, {"status": "new"}, _ID_FORMAT)
+    return define(", ".join([STRICT_ORDER_COLUMNS, *more_columns]), key, {"status": "new"}, _ORDER_FORMATS)
 
 
 def landed_files(objects: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def landed_files(objects: DataFrame) -> DataFrame:
 def csv_read_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the landed files, or those in `folder`, as strings in their own dialects, and list the unreadable ones."""
     run = Run(spark, data_dir)
-    files = read_folder(spark, folder, suffix=".csv") if folder else landed_files(run.read("lake_objects"))
+    files = open_files(spark, folder, "csv")[0] if folder else landed_files(run.read("lake_objects"))
     run.table("unreadable_files").replace(unreadable_files(files))
     records = read_records(files, ["order_id", "customer", "region", "amount", "status", "depot"])
     return records.where(F.col("record_no").isNotNull()).select("path", "record_no", "fields.*")
@@ -65,7 +66,7 @@ def csv_load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_staged_files_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the gzipped staging files under both error policies, and report on every file."""
     run = Run(spark, data_dir)
-    keyless = define(ORDER_COLUMNS.replace("bigint", "bigint not null"), formats=_ID_FORMAT)
+    keyless = define(ORDER_COLUMNS.replace("bigint", "bigint not null"), formats=_ORDER_FORMATS)
     targets = {policy: run.table(f"orders_on_{policy}", keyless) for policy in ERROR_POLICIES}
     return load_staged_files(_files(run.read("lake_objects"), "stage/", ".csv.gz"), targets, run.table("quarantine"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.numbers import money_total, sum_of_numbers
 from rowferry.jobs.lake_copies import copy_objects, refresh_days
 from rowferry.plans.run import Run, in_currency_units, read_input
-from rowferry.sources.day_folders import publications, publish_days, read_days
+from rowferry.sources.day_folders import DayExport
 from rowferry.sources.lake import delivery_states, manifest, matching, read_text
 
 
@@ -60,11 +60,11 @@ SELECT 'curated/' || path AS target_path, octet_length(content) AS size, sha256(
 def table_to_lake_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the events as one folder per day, overwrite them as a rerun would, and measure the folders."""
     run = Run(spark, data_dir)
-    export = run.table("events")
+    export = DayExport(spark, run.path("events"))
     for _ in range(2):
-        publish_days(export, run.read("app_events"), F.col("event_time"))
+        export.publish(run.read("app_events"), F.col("event_time"))
     return (
-        read_days(export)
+        export.read()
         .groupBy("folder")
         .agg(
             F.count("*").alias("row_count"),
@@ -86,13 +86,13 @@ FROM app_events GROUP BY 1"""
 def lake_overwrite_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the warehouse by day, refresh only the days on which the source has since changed, and measure them."""
     run = Run(spark, data_dir)
-    export, day = run.table("orders"), F.col("created_at").cast("date")
-    publish_days(export, run.read("warehouse_orders").drop("order_ref"), day)
-    original = publications(export)
+    export, day = DayExport(spark, run.path("orders")), F.col("created_at").cast("date")
+    export.publish(run.read("warehouse_orders").drop("order_ref"), day)
+    original = [row.publication for row in export.read().select("publication").take(1)]
     refresh_days(in_currency_units(run.read("source_orders")).drop("note"), export, day, "updated_at")
     return (
-        read_days(export)
-        .groupBy(day.alias("created_on"), (~F.col("publication").isin(list(original))).alias("rewritten"))
+        export.read()
+        .groupBy(day.alias("created_on"), (~F.col("publication").isin(original)).alias("rewritten"))
         .agg(F.count("*").alias("orders"), F.coalesce(money_total("amount"), F.lit(0.0)).alias("total"))
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowferry.jobs.training import train_and_score
 from rowferry.operators.learning import DurationModel
-from rowferry.operators.pools import pool_pressure
+from rowferry.operators.pools import checkout_report, pool_pressure
 from rowferry.operators.progress import (
     distinct_chunks,
     fallback_slowdown,
@@ -79,6 +79,22 @@ SELECT connection_id, count(*) AS chunks, max(in_use) AS peak_in_use,
 FROM crowding LEFT JOIN connection_records USING (connection_id) GROUP BY 1"""
 
 
+def pool_checkout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per pool how long callers waited, and how often requests timed out or connections leaked or broke."""
+    return checkout_report(read_input(spark, data_dir, "pool_leases"))
+
+
+POOL_CHECKOUT_REPORT_SQL = """
+WITH leases AS (
+    SELECT DISTINCT *, epoch_us(borrowed_at - least(requested_at, borrowed_at)) / 1e6 AS wait,
+        if(borrowed_at IS NULL, NULL, epoch_us(returned_at - least(borrowed_at, returned_at)) / 1e6) AS hold
+    FROM pool_leases)
+SELECT connection_id, count(*) AS requests, count(*) - count(wait) AS timeouts, count(wait) - count(hold) AS unreturned,
+    count(hold) FILTER (discarded) AS discarded, count(*) FILTER (wait > 0) AS waited, avg(wait) AS mean_wait_seconds,
+    max(wait) AS max_wait_seconds, avg(hold) AS mean_hold_seconds
+FROM leases GROUP BY 1"""
+
+
 def approx_load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate slow, typical and fast chunk throughput per load method and chunk size."""
     return throughput_quantiles(read_input(spark, data_dir, "load_chunks"))
@@ -91,5 +107,5 @@ def learn_chunk_duration(spark: SparkSession, data_dir: str, cutoff: str = "2026
         run.read("load_chunks"), "target_table", "load_method", "chunk_rows", "elapsed_ms", "logged_at"
     )
     is_past = F.col("logged_at") < F.lit(cutoff).cast("timestamp_ntz")
-    scored = train_and_score(DurationModel, chunks.where(is_past), chunks.where(~is_past), run.path("model"))
-    return scored.select("run_id", "chunk_no", "predicted_ms")
+    past, later = chunks.where(is_past), chunks.where(~is_past)
+    return train_and_score(DurationModel, past, later, run.path("model"), ["run_id", "chunk_no"])

@@ -1,19 +1,28 @@
 """Reading: bound queries, batched scans, lookups, exports and a caller's own statements."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.numbers import sum_of_numbers
-from rowferry.jobs.statements import Params, Script, export_query, run_script
+from rowferry.jobs.statements import Params, Statement, export_query, run_script
 from rowferry.operators.batches import batches_with_copies, map_batches
+from rowferry.operators.columns import define
 from rowferry.operators.ordering import COUNTER, with_running_totals
 from rowferry.operators.parameter_sets import lookup_many
-from rowferry.plans.run import Run, read_input
-from rowferry.sources.table import TableFolder
+from rowferry.plans.run import INPUT_COLUMNS, ORDER_KEY, ORDER_VALUES, Run, read_input
 from rowferry.workspace import materialise
 
+# The tables that a caller's script may use: their primary key, NOT NULL columns and defaults.
+_CONSTRAINTS = {
+    "source_orders": (ORDER_KEY, [], {}),
+    "warehouse_orders": (ORDER_KEY, ["order_ref", *ORDER_VALUES], {"status": "new"}),
+    "app_events": ([], ["event_id", "received_at"], {}),
+}
+
 
 def bound_query_totals(spark: SparkSession, data_dir: str, params: Params = ("purchase", 50.0)) -> DataFrame:
     """Count, total and mean of the events of one kind above a value, bound by position or as `kind` and `above`."""
@@ -140,31 +149,19 @@ SELECT row_number() OVER (ORDER BY amount_cents DESC, order_id) AS position, ord
     created_at
 FROM source_orders WHERE status = 'shipped' AND amount_cents > 0 QUALIFY position <= 1000"""
 
-# An operator's session. The statement that pastes in a literal is one that the SQL guard has to stop.
-MAINTENANCE_SCRIPT = (
-    (
-        "SELECT kind, count(*) AS events FROM app_events WHERE value > ? AND NOT isnan(value) GROUP BY kind",
-        ["float:50"],
-    ),
-    ("UPDATE warehouse_orders SET status = ? WHERE status = ?", ["open", "new"]),
-    ("DELETE FROM warehouse_orders WHERE region = 'EMEA'", []),
-    ("DELETE FROM warehouse_orders WHERE amount <= ?", ["int:0"]),
-    (
-        """INSERT INTO warehouse_orders (order_id, customer, region, amount, status)
-        SELECT order_id, customer, region, amount_cents / 100, status
-        FROM source_orders ANTI JOIN warehouse_orders USING (order_id) WHERE amount_cents > ?""",
-        ["int:0"],
-    ),
-    ("SELECT status, count(*) AS orders FROM warehouse_orders GROUP BY status", []),
-)
-
-
-def run_user_statement(spark: SparkSession, data_dir: str, statements: Script = MAINTENANCE_SCRIPT) -> DataFrame:
-    """Run a caller's statements on copies of the order and event tables: rows or affected rows, and an exit code."""
+
+def run_user_statement(spark: SparkSession, data_dir: str, statements: Sequence[Statement] | None = None) -> DataFrame:
+    """Run a caller's script, by default `user_statements`, on copies of the order and event tables.
+
+    The copies keep their keys, NOT NULL columns and defaults. Each statement gives its rows in order or its affected
+    rows, and an exit code.
+    """
     run = Run(spark, data_dir)
-    for name in ("source_orders", "warehouse_orders", "app_events"):
-        run.copy_of(name)
-    return run_script(TableFolder(spark, run.outputs.root, sql_guard="error"), statements)
+    for name, (key, required, defaults) in _CONSTRAINTS.items():
+        run.copy_of(name, define(INPUT_COLUMNS[name], key, defaults, required=required))
+    if statements is None:
+        statements = [Statement(*row) for row in run.read("user_statements").orderBy("statement_no").collect()]
+    return run_script(run.outputs, statements)
 
 
 def _largest_first() -> Column:

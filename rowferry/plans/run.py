@@ -40,6 +40,9 @@ INPUT_COLUMNS = {
             max_elapsed: double, jitter: string>,
         sql_guard string, extra_keys array<string>""",
     "deployments": DEPLOYMENT_COLUMNS,
+    "pool_leases": """lease_id bigint, connection_id bigint, requested_at timestamp_ntz, borrowed_at timestamp_ntz,
+        returned_at timestamp_ntz, discarded boolean""",
+    "user_statements": "statement_no bigint, sql_text string, params array<string>, sql_guard string, row_limit int",
 }
 
 # The warehouse's view of an order, first as loads may leave it and then with its constraints.

@@ -7,14 +7,20 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from rowferry.errors import require_positive
-from rowferry.storage import unique_name
+from rowferry.storage import Folder, open_store
+from rowferry.workspace import staging_folder
 
 log = logging.getLogger("rowferry")
 
 DEFAULT_CHUNK_SIZE = 1000
+_SECONDS_BETWEEN_NEWS = 0.5
+
+# Called with the rows so far and the rows in the latest chunk.
+type ProgressCallback = Callable[[int, int], None]
 
 
 @dataclass(frozen=True)
@@ -56,33 +62,67 @@ class LoadTimer:
         return report
 
 
-def log_progress(done: int, total: int) -> None:
-    log.info("... %d of %d task(s) done", done, total)
-
-
-@contextmanager
-def watch_progress(spark: SparkSession, on_progress: Callable[[int, int], None], every: float = 5.0) -> Iterator[None]:
-    """Tell `on_progress` the finished and known tasks of the block's Spark jobs, periodically and at the end."""
-    context = spark.sparkContext
-    tracker, tag, finished = context.statusTracker(), unique_name("load"), threading.Event()
-
-    def report() -> None:
-        jobs = filter(None, map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag)))
-        stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
-        started = [stage for stage in stages if stage.numActiveTasks or stage.numCompletedTasks]
-        on_progress(sum(stage.numCompletedTasks for stage in started), sum(stage.numTasks for stage in started))
-
-    def watch() -> None:
-        while not finished.wait(every):
-            report()
-
-    watcher = threading.Thread(target=watch, daemon=True)
-    context.addJobTag(tag)
-    watcher.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        watcher.join()
-        context.removeJobTag(tag)
-    report()
+def log_progress(rows_so_far: int, rows_in_chunk: int) -> None:
+    log.info("... %s row(s), %s of them new", f"{rows_so_far:,}", f"{rows_in_chunk:,}")
+
+
+@dataclass
+class Tally:
+    """Where a running task notes how many rows it has done, in a small file of its own; nowhere without a folder."""
+
+    folder: str | None = None
+    noted_at: float = 0.0
+
+    def note(self, rows: int) -> None:
+        if self.folder and time.monotonic() - self.noted_at >= _SECONDS_BETWEEN_NEWS:
+            system, base = open_store(self.folder)
+            with system.open_output_stream(f"{base}/{TaskContext.get().partitionId()}") as stream:
+                stream.write(str(rows).encode())
+            self.noted_at = time.monotonic()
+
+
+class RowProgress:
+    """Tells a caller's callback of every chunk of rows that is done. What the callback raises is logged, no more."""
+
+    def __init__(self, callback: ProgressCallback | None = None, chunk_size: int = DEFAULT_CHUNK_SIZE):
+        self.callback, self.chunk_size, self._told = callback, chunk_size, 0
+
+    def advance_to(self, rows: int) -> None:
+        """Report the whole chunks among so many finished rows that have not been reported yet."""
+        while self.callback and rows - self._told >= self.chunk_size:
+            self._tell(self.chunk_size)
+
+    def finish(self, rows: int) -> int:
+        """Report all that is left of so many rows, of which only the last chunk may be short, and return `rows`."""
+        self.advance_to(rows)
+        if self.callback and rows > self._told:
+            self._tell(rows - self._told)
+        return rows
+
+    @contextmanager
+    def following_tasks(self, spark: SparkSession) -> Iterator[Tally]:
+        """Keep reporting, while the block runs, what its tasks note in the tally."""
+        if not self.callback:
+            yield Tally()
+            return
+        with staging_folder(spark) as path:
+            folder, finished = Folder(spark, path), threading.Event()
+
+            def follow() -> None:
+                while not finished.wait(_SECONDS_BETWEEN_NEWS):
+                    self.advance_to(sum(int(folder.read_text(name) or 0) for name in folder.names()))
+
+            follower = threading.Thread(target=follow, daemon=True)
+            follower.start()
+            try:
+                yield Tally(path)
+            finally:
+                finished.set()
+                follower.join()
+
+    def _tell(self, rows: int) -> None:
+        self._told += rows
+        try:
+            self.callback(self._told, rows)
+        except Exception as error:
+            log.warning("the progress callback failed with %s: %s", type(error).__name__, error)

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from contextlib import suppress
 from pathlib import Path
 from typing import Any, Self
+from urllib.parse import urlsplit
 
 import yaml
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,6 +21,7 @@ from rowferry.functions.connection_rules import BACKEND_ALIASES, POOL_DEFAULTS,
 from rowferry.functions.masking import MASK, SENSITIVE_WORDS
 from rowferry.functions.sql_text import DEFAULT_GUARD_MODE
 from rowferry.operators.fleet import DEPLOYMENT_COLUMNS, VARIABLE_PREFIX, list_connections
+from rowferry.operators.lake_connections import DEFAULT_ENDPOINT_SUFFIX, sign_in_method
 from rowferry.operators.validation import check_deployments, rollout_gate
 from rowferry.sources.database import Database, DatabaseTable
 from rowferry.sources.dialects import dialect_named, dialect_names
@@ -37,7 +39,7 @@ class Connections:
     """The connections of one configuration, under a profile and an environment.
 
     Besides databases, a connection may be a folder of Parquet tables: backend `parquet` with the folder as its
-    `database`, or `adls` with the account as `host` and the container as `database`.
+    `database`, or `adls` with the container as `database` and the account or its URL as `host` or `options.account`.
     """
 
     def __init__(
@@ -81,7 +83,10 @@ class Connections:
         if backend == "parquet":
             return TableFolder(self._spark, record.database_name, guard)
         if backend == "adls":
-            return TableFolder(self._spark, f"abfss://{record.database_name}@{record.host}.dfs.core.windows.net", guard)
+            root, settings = _lake_access(self._spark, record)
+            for setting, value in settings.items():
+                self._spark._jsc.hadoopConfiguration().set(setting, value)
+            return TableFolder(self._spark, root, guard)
         return Database(self._spark, _endpoint(record), sql_guard=guard)
 
     def redact(self, text: str) -> str:
@@ -132,6 +137,32 @@ class Connections:
         return self._spark.createDataFrame([row], DEPLOYMENT_COLUMNS).coalesce(1)
 
 
+def _lake_access(spark: SparkSession, record: Row) -> tuple[str, dict[str, str]]:
+    """A container's address, and the Hadoop settings that sign in to it; none for the cluster's own identity."""
+    options, secret = _options(record.settings), look_up_secret(record.secret) if record.secret else ""
+    account = str(options.get("account") or record.host)
+    host = f"{account}.dfs.{options.get('endpoint_suffix') or DEFAULT_ENDPOINT_SUFFIX}"
+    if "://" in account:
+        host = urlsplit(account).netloc.replace(".blob.", ".dfs.")
+    # Only the marks that tell a secret's form enter the plan, never the secret.
+    form = " ".join(re.findall(r"(?i)^\?|accountkey=|defaultendpointsprotocol=|sig=", secret)) or secret and "opaque"
+    chosen = F.lit(options.get("auth") or "default")
+    (method,) = spark.sql("VALUES (1)").select(sign_in_method(F.lit(form), chosen)).first()
+    if method == "connection_string":
+        parts = {name.lower(): value for name, _, value in (part.partition("=") for part in secret.split(";"))}
+        method = "key" if "accountkey" in parts else "sas"
+        secret = parts.get("accountkey") or parts.get("sharedaccesssignature", "")
+    settings = {
+        "default": {},
+        "key": {"account.auth.type": "SharedKey", "account.key": secret},
+        "sas": {"account.auth.type": "SAS", "sas.fixed.token": secret.removeprefix("?")},
+    }
+    if method not in settings:
+        raise UsageError(f"a lake signs in by default, key, sas or connection_string, not by {method!r}")
+    named = {f"fs.azure.{name}.{host}": value for name, value in settings[method].items()}
+    return f"abfss://{record.database_name}@{host}", named
+
+
 def _endpoint(record: Row) -> Endpoint:
     dialect = dialect_named(record.backend)
     address = {"host": record.host, "port": record.port, "database": record.database_name, "user": record.user_name}

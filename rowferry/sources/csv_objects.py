@@ -1,27 +1,27 @@
 """CSV files of mixed dialects, read as strings with no type guessing.
 
 An object has `path`, `last_modified`, `content` and its sender's read options: `encoding` (null: UTF-8),
-`delimiter` (null: comma), `null_marker` (null: the empty string) and `column_names` (null or empty: the header).
+`delimiter` (null: comma), `null_marker` (null: the empty string) and `column_names` (null or empty: the header). It
+may also be a slice of a larger file, from `record_files`, whose records are numbered on from `records_before`.
 """
 
-import gzip
-import zlib
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StructType
+from pyspark.sql.types import NumericType, StructType
 
 from rowferry.errors import UsageError
 from rowferry.functions.collections import computed_once, first_name_where, last_index
 from rowferry.functions.csv_text import ENCODINGS, decode_text, is_delimiter, split_fields, split_records, unquote
 from rowferry.operators.columns import default_of
 from rowferry.operators.sizing import explode_evenly
+from rowferry.sources.record_files import Layout, records_before, unpack_slices
 
 _ANYTHING_BUT_LINE_ENDS = r"[^\r\n]|\r(?!\n)"
-_PLAIN_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
+_NUMBER = r"[-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?|Infinity)|NaN"
 
 
 @dataclass(frozen=True)
@@ -34,15 +34,18 @@ class CsvOptions:
     column_names: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if self.encoding not in ENCODINGS:
-            raise UsageError(f"the encoding must be one of {', '.join(ENCODINGS)}, not {self.encoding!r}")
-        if len(self.delimiter) != 1:
-            raise UsageError(f"the delimiter must be one character, not {self.delimiter!r}")
+        if len(self.layout.delimiter) != 1 or self.delimiter in '"\r\n':
+            raise UsageError(f"the delimiter must be one character that can separate fields, not {self.delimiter!r}")
+
+    @property
+    def layout(self) -> Layout:
+        return Layout(self.encoding, self.delimiter, has_header=not self.column_names)
 
     def fill(self, objects: DataFrame) -> DataFrame:
         """Give objects these options wherever they have none."""
+        spellings = {codecs.lookup(name).name: name for name in ENCODINGS}
         options = {
-            "encoding": F.lit(self.encoding),
+            "encoding": F.lit(spellings.get(codecs.lookup(self.encoding).name, self.encoding)),
             "delimiter": F.lit(self.delimiter),
             "null_marker": F.lit(self.null_marker),
             "column_names": F.lit(list(self.column_names)).cast("array<string>"),
@@ -53,18 +56,8 @@ class CsvOptions:
 
 
 def gunzip(objects: DataFrame) -> DataFrame:
-    """Unpack each object's `content`. That of a damaged or cut-off archive becomes null, and so undecodable."""
-
-    def unpack(archive: bytes) -> bytes | None:
-        try:
-            return gzip.decompress(archive) if archive else None
-        except (OSError, EOFError, zlib.error):
-            return None
-
-    def unpack_all(archives: pa.Array) -> pa.Array:
-        return pa.array(map(unpack, archives.to_pylist()), pa.binary())
-
-    return objects.withColumn("content", F.arrow_udf(unpack_all, BinaryType())("content"))
+    """Unpack objects into slices. A damaged or cut-off archive gives one without content, which is undecodable."""
+    return unpack_slices(CsvOptions().fill(objects), ENCODINGS)
 
 
 def unreadable_files(objects: DataFrame) -> DataFrame:
@@ -89,16 +82,15 @@ def read_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     kept = ("path", "last_modified", "unreadable")
     body = F.when(_has_declared_names(), lines).otherwise(F.slice(lines, 2, F.array_size(lines)))
-    records = explode_evenly(
-        files, body, "path", [*kept, delimiter, "null_marker", places, F.array_size(names).alias("_width")]
-    )
+    dialect = [delimiter, "null_marker", places, F.array_size(names).alias("_width")]
+    records = explode_evenly(files, body, ["path", "records_before"], [*kept, records_before(objects), *dialect])
 
     def value(name: str) -> Column:
         return F.nullif(unquote(F.get("_fields", places[name])), "null_marker").alias(name)
 
     return records.withColumn("_fields", split_fields(F.col("item"), delimiter)).select(
         *kept,
-        F.col("item_no").alias("record_no"),
+        (F.col("records_before") + F.col("item_no")).alias("record_no"),
         F.col("item").alias("record"),
         (F.array_size("_fields") - F.col("_width")).alias("surplus_fields"),
         F.struct(*map(value, columns)).alias("fields"),
@@ -128,7 +120,7 @@ def check_files(objects: DataFrame, required: Sequence[str]) -> DataFrame:
 def typed_records(objects: DataFrame, schema: StructType, exact_width: bool = False) -> DataFrame:
     """`read_records` for a table: adds the converted `row` as a struct, and the `reason` why the table refuses it.
 
-    A column that a file lacks takes its default. Nothing is trimmed, and numbers are plain decimals unless their
+    A column that a file lacks takes its default. Nothing is trimmed, and numbers may have an exponent unless their
     column has a format of its own. The row of an unreadable file has that as its reason.
     """
     faults = {"wrong width": F.lit(exact_width) & (F.col("surplus_fields") != 0)}
@@ -136,7 +128,7 @@ def typed_records(objects: DataFrame, schema: StructType, exact_width: bool = Fa
     for field in schema:
         text, value = F.col("fields")[field.name], F.col("row")[field.name]
         converted = text.try_cast(field.dataType)
-        if pattern := field.metadata.get("format", isinstance(field.dataType, NumericType) and _PLAIN_DECIMAL):
+        if pattern := field.metadata.get("format", isinstance(field.dataType, NumericType) and _NUMBER):
             converted = F.when(text.rlike(rf"\A(?:{pattern})\z"), converted)
         values.append(F.when(F.col("given")[field.name], converted).otherwise(default_of(field)).alias(field.name))
         faults[f"bad {field.name}"] = text.isNotNull() & value.isNull()

@@ -1,10 +1,12 @@
 """Tables of a SQL database, read and written by Spark tasks over a bounded number of connections."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
-from functools import cache, partial
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import batched, chain, groupby, pairwise
+from numbers import Number
+from pathlib import Path
 from typing import Any, NamedTuple, Self
 
 import pyarrow as pa
@@ -12,24 +14,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowferry.arrow import to_tuples
-from rowferry.errors import UsageError, require_positive
+from rowferry.errors import PartialLoadError, UsageError, require_positive
 from rowferry.functions.csv_text import csv_line
 from rowferry.functions.sql_text import DEFAULT_GUARD_MODE
-from rowferry.operators.columns import align, all_present, column, define, nulls_for_nan, primary_key, require_among
+from rowferry.operators.batches import batch_of
+from rowferry.operators.columns import (
+    align,
+    all_present,
+    column,
+    define,
+    nulls_for_nan,
+    primary_key,
+    require_among,
+    with_types_of,
+)
+from rowferry.operators.ordering import number_as_read
 from rowferry.operators.upsert import Order, net_changes, plan_columns
-from rowferry.reporting import DEFAULT_CHUNK_SIZE
+from rowferry.reporting import DEFAULT_CHUNK_SIZE, ProgressCallback, RowProgress, Tally
 from rowferry.session import numbered_tasks
-from rowferry.sources.dialects import Dialect, catalog_field, literal
+from rowferry.sources.dialects import Dialect, catalog_field
 from rowferry.sources.endpoint import Endpoint
-from rowferry.storage import Folder, is_mounted, mounted_path, unique_name
-from rowferry.workspace import materialise, measured_write, staging_folder
+from rowferry.sources.wire import bindable, to_record_batch, wire_schema
+from rowferry.storage import Folder, mounted_path, unique_name
+from rowferry.workspace import materialise_measured, measured_write, staging_folder, temporary_steps
 
-# Values of these types cross the wire as they are; all others, as text that Spark converts.
-_WIRE_TYPES = T.IntegralType | T.DoubleType | T.FloatType | T.BinaryType
 _RECEIPT = ("task_no", "batch_no")
+_RECEIPT_COLUMNS = "task_no bigint, batch_no bigint, batch_rows bigint"
+
+# Turns a chunk of rows into the step that writes it on a cursor, so that little is left to do while locks are held.
+type ChunkWriter = Callable[[Sequence[tuple]], Callable[[Any], None]]
 
 
 class Sent(NamedTuple):
@@ -67,13 +82,15 @@ class Database:
 
         return self.endpoint.with_retries(attempt)
 
-    def scan(self, sql: str, params: Sequence[Any], schema: T.StructType, key: str | None = None) -> DataFrame:
+    def scan(
+        self, sql: str, params: Sequence[Any], schema: T.StructType, key: str | None = None, tally: Tally | None = None
+    ) -> DataFrame:
         """The result of a query in the database's own SQL, fetched in chunks over one connection per range of `key`.
 
         `schema` names the query's columns. The database cuts the ranges at quantiles of the key, by default the
         primary key or first column, so that gaps in it leave no connection idle. Each use of the frame reads again.
         """
-        endpoint, fetch_size, wire = self.endpoint, self.chunk_size, wire_schema(schema)
+        endpoint, fetch_size, tally = self.endpoint, self.chunk_size, tally or Tally()
         key = key or [*primary_key(schema), *schema.names][0]
         require_among("the range key", [key], schema.names)
         source = f"FROM ({sql}) scanned"
@@ -83,19 +100,29 @@ class Database:
         ]
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            done = 0
             for (number,) in to_tuples(batches):
                 with endpoint.cursor(reading=True) as cursor:
                     for fetched in endpoint.dialect.fetch(cursor, *queries[number], fetch_size):
-                        yield to_record_batch(fetched, wire)
+                        yield to_record_batch(fetched, schema)
+                        tally.note(done := done + len(fetched))
 
-        return align(numbered_tasks(self.spark, len(queries)).mapInArrow(fetch, wire), schema)
+        return align(numbered_tasks(self.spark, len(queries)).mapInArrow(fetch, wire_schema(schema)), schema)
 
-    def execute(self, *statements: str, params: Sequence[Any] = ()) -> int:
+    def execute(self, *statements: str, params: Sequence[Any] | Mapping[str, Any] = ()) -> int:
         """Run statements as one transaction, never retried, and return the rows that the last one affected."""
+        return self.execute_all(statements, params)[-1]
+
+    def execute_all(self, statements: Sequence[str], params: Sequence[Any] | Mapping[str, Any] = ()) -> list[int]:
+        """Like `execute`, with a count for each statement: its affected rows, or the number that it answers with."""
+        counts = []
         with self.endpoint.cursor() as cursor, self.endpoint.transaction(cursor):
             for statement in statements:
                 cursor.execute(statement, *([params] if params else []))
-            return max(cursor.rowcount, 0)
+                answered = cursor.fetchall() if cursor.description and "RETURNING" not in statement.upper() else ()
+                is_number = bool(answered) and isinstance(answered[0][0], Number)
+                counts.append(int(answered[0][0]) if is_number else max(cursor.rowcount, 0))
+        return counts
 
     @contextmanager
     def temporary_table(self, schema: T.StructType) -> Iterator["DatabaseTable"]:
@@ -110,13 +137,10 @@ class Database:
         """Conditions, with the values they bind, of which every row meets exactly one."""
         dialect, count = self.endpoint.dialect, self.endpoint.max_connections
         first, second = dialect.marks(2, after=len(params))
-        ((total,),) = self.ask(f"SELECT count({key}) {source}", params)
-        last_of_range = f"ORDER BY {key} {dialect.one_row_after.format(skipped=total // count)}"
-        ends: list[Any] = []
-        for _ in range(count - 1):
-            ahead = f"{key} > {first}" if ends else f"{key} IS NOT NULL"
-            found = self.ask(f"SELECT {key} {source} WHERE {ahead} {last_of_range}", [*params, *ends[-1:]])
-            ends += [end for (end,) in found]
+        tile = f"ntile({count:d}) OVER (ORDER BY {key})"
+        tiled = f"SELECT {key} AS tiled_key, {tile} AS tile {source} WHERE {key} IS NOT NULL"
+        highest = self.ask(f"SELECT max(tiled_key) FROM ({tiled}) tiled GROUP BY tile ORDER BY tile", params)
+        ends = list(dict.fromkeys(end for (end,) in highest))[:-1]
         if not ends:
             return [("1 = 1", ())]
         return [
@@ -128,10 +152,14 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table in a database. Writes commit batch by batch unless stated otherwise, and store NaN as null."""
+    """A table in a database. Writes commit batch by batch unless stated otherwise, and store NaN as null.
+
+    One that fails raises a `PartialLoadError`, which tells how many rows are in.
+    """
 
     database: Database
     name: str
+    progress: RowProgress = field(default_factory=RowProgress)
 
     @property
     def dialect(self) -> Dialect:
@@ -155,20 +183,41 @@ class DatabaseTable:
         self.database.execute(self.dialect.create_table(self.name, schema))
         return self
 
-    def read(self, where: str = "1 = 1", params: Sequence[Any] = (), key: str | None = None) -> DataFrame:
-        """The rows that the database finds for `where`, read by `Database.scan`."""
-        return self.database.scan(f"SELECT * FROM {self.quoted_name} WHERE {where}", params, self.schema, key)
-
-    def snapshot(self) -> DataFrame:
+    def read(
+        self,
+        where: str = "1 = 1",
+        params: Sequence[Any] = (),
+        key: str | None = None,
+        columns: Sequence[str] | None = None,
+        tally: Tally | None = None,
+    ) -> DataFrame:
+        """The `columns` of the rows that the database finds for `where`, read by `Database.scan`."""
+        schema = self.schema
+        require_among("read columns", columns or (), schema.names)
+        schema = T.StructType([schema[name] for name in columns]) if columns else schema
+        selection = f"SELECT {self.dialect.names(schema.names)} FROM {self.quoted_name} WHERE {where}"
+        return self.database.scan(selection, params, schema, key, tally)
+
+    def snapshot(
+        self,
+        columns: Sequence[str] | None = None,
+        where: str = "1 = 1",
+        params: Sequence[Any] = (),
+        on_progress: ProgressCallback | None = None,
+    ) -> DataFrame:
         """The rows for a job that uses them more than once: read a single time, and kept in the shared folder."""
-        return materialise(self.read())
+        progress = RowProgress(on_progress, self.database.chunk_size)
+        with progress.following_tasks(self.database.spark) as tally:
+            rows, figures = materialise_measured(self.read(where, params, columns=columns, tally=tally))
+        progress.finish(figures["rows"])
+        return rows
 
-    def snapshot_from(self, name: str, lowest: Any) -> DataFrame:
-        """A `snapshot` of the rows whose column `name` is at least `lowest`."""
-        return materialise(self.read(f"{self.dialect.quote(name)} >= {self.dialect.marks(1)[0]}", [lowest]))
+    def measure(self, *aggregates: str) -> tuple:
+        """Aggregates over the whole table, in the database's own SQL and worked out there."""
+        return self.database.ask(f"SELECT {', '.join(aggregates)} FROM {self.quoted_name}")[0]
 
-    def verify_key(self) -> None:
-        """Nothing is left to check, as the database refuses a repeated key by itself."""
+    def row_count(self) -> int:
+        return self.measure("count(*)")[0]
 
     def append(self, rows: DataFrame) -> int:
         """Add rows by column name and return their number. A new table takes its definition from them."""
@@ -176,7 +225,7 @@ class DatabaseTable:
 
     def insert_batches(self, rows: DataFrame) -> Sent:
         self._prepare_for(rows)
-        return self._send(rows, partial(self.dialect.insert, self.name, rows.columns))
+        return self._send(rows, _bound(self.dialect, partial(self.dialect.insert, self.name, rows.columns)))
 
     def upsert(
         self,
@@ -190,41 +239,54 @@ class DatabaseTable:
         Spark first reduces the feed to one row per key, so no two connections wait for the same row.
         """
         written, updated = plan_columns(self.schema.names, changes.columns, keys, order_by, update_columns)
-        keyed = all_present(keys)
+        changes, keyed = with_types_of(self.schema, changes), all_present(keys)
         net = net_changes(changes.where(keyed), keys, order_by, updated).unionByName(changes.where(~keyed))
-        return self._send(net.select(*written), partial(self.dialect.upsert, self.name, written, keys, updated))
+        statement = partial(self.dialect.upsert, self.name, written, keys, updated)
+        return self._send(net.select(*written), _bound(self.dialect, statement))
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the table's whole content in one commit, by way of a staging table. Returns their number."""
         self._prepare_for(rows)
-        names = self.dialect.names(rows.columns)
         with self.database.temporary_table(define(rows.schema.toNullable())) as stage:
             staged = stage.append(rows)
-            self.database.execute(
-                f"DELETE FROM {self.quoted_name}",
-                f"INSERT INTO {self.quoted_name} ({names}) SELECT {names} FROM {stage.quoted_name}",
-            )
+            move = self.dialect.insert_from(self.name, stage.name, rows.columns)
+            self.database.execute(f"DELETE FROM {self.quoted_name}", move)
         return staged
 
     def bulk_load(self, rows: DataFrame, rows_per_file: int) -> Sent:
-        """Have the database's own loader read CSV files that Spark stages in the shared folder, in one commit."""
+        """Have the database's own loader take the rows as CSV, in one commit.
+
+        Tasks feed a server's staging table side by side. An embedded database that only one process may write reads
+        the files that they stage.
+        """
         self._prepare_for(rows)
-        spark, dialect = self.database.spark, self.dialect
-        line = csv_line([column(name) for name in rows.columns], dialect.bulk_null_marker, quote_marker=True)
-        with staging_folder(spark) as stage:
-            files = Folder(spark, f"{stage}/files")
-            staged = measured_write(
-                nulls_for_nan(rows).select(line),
-                lambda lines: lines.write.option("maxRecordsPerFile", rows_per_file).text(files.uri),
-            )["rows"]
-            if not staged:
-                return Sent(0, 0)
-            paths = [files.path(name) for name in files.names() if name.startswith("part-")]
-            load = partial(dialect.bulk_load.format, table=self.quoted_name, columns=dialect.names(rows.columns))
-            self.database.execute(
-                *(load(file=literal(mounted_path(path) if is_mounted(path) else path)) for path in paths)
+        line = csv_line([column(name) for name in rows.columns], self.dialect.bulk_null_marker, quote_marker=True)
+        load = self._load_staged_files if self.dialect.file_reader_arguments else self._load_from_tasks
+        with staging_folder(self.database.spark) as folder:
+            return load(nulls_for_nan(rows).select(line.alias("line")), rows.schema, folder, rows_per_file)
+
+    def _load_staged_files(self, lines: DataFrame, schema: T.StructType, folder: str, rows_per_file: int) -> Sent:
+        endpoint, files = self.database.endpoint, Folder(self.database.spark, f"{folder}/files")
+        staged = measured_write(
+            lines, lambda frame: frame.write.option("maxRecordsPerFile", rows_per_file).text(files.uri)
+        )
+        names = [name for name in files.names() if name.startswith("part-") and staged["rows"]]
+        with endpoint.cursor() as cursor, endpoint.transaction(cursor):
+            for name in names:
+                self.dialect.load_csv(cursor, self.name, schema.names, mounted_path(files.path(name)))
+        return Sent(staged["rows"], len(names))
+
+    def _load_from_tasks(self, lines: DataFrame, schema: T.StructType, folder: str, rows_per_file: int) -> Sent:
+        dialect, endpoint = self.dialect, self.database.endpoint
+        if dialect.bulk_folder_argument:
+            endpoint = replace(
+                endpoint, arguments={**endpoint.arguments, dialect.bulk_folder_argument: mounted_path(folder)}
             )
-        return Sent(staged, len(paths))
+        database = replace(self.database, endpoint=endpoint, chunk_size=rows_per_file)
+        with database.temporary_table(define(schema.toNullable())) as stage:
+            sent = stage._send(lines, _as_csv(dialect, stage.name, schema.names, folder))
+            database.execute(dialect.insert_from(self.name, stage.name, schema.names))
+        return sent
 
     def _prepare_for(self, rows: DataFrame) -> None:
         if self.exists():
@@ -232,42 +294,61 @@ class DatabaseTable:
         else:
             self.create(define(rows.schema.toNullable()))
 
-    def _send(self, rows: DataFrame, statement: Callable[[int], str]) -> Sent:
-        """Write every row exactly once. `statement` gives the SQL that writes a number of rows at a time.
-
-        Rows are hashed and sorted by their whole content, so a retried task forms the same batches again. Each
-        batch commits together with a receipt, and one whose receipt exists is skipped.
+    def _send(self, rows: DataFrame, writer: ChunkWriter) -> Sent:
+        """Write every row exactly once. Each batch commits together with a receipt, and one that has one is skipped."""
+        database = self.database
+        with (
+            temporary_steps(database.spark),
+            self.progress.following_tasks(database.spark) as tally,
+            database.temporary_table(define(_RECEIPT_COLUMNS, _RECEIPT)) as receipts,
+        ):
+            send = partial(send_batches, database.endpoint, writer, receipts.name, database.chunk_size, tally)
+            try:
+                failure = self._dealt(rows).mapInArrow(send, "refusal string").collect()
+                failure = failure and failure[0].refusal
+            except Exception as error:
+                failure = error
+            written, chunks = receipts.measure(f"coalesce(sum({self.dialect.quote('batch_rows')}), 0)", "count(*)")
+        if failure:
+            raise PartialLoadError(self.name, int(written), chunks, failure)
+        return Sent(int(written), chunks)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """A partition for each connection, in an order that a retried task finds again.
+
+        Rows are hashed and sorted by their whole content, which leaves each task a short last batch. For a caller
+        who follows the chunks, rows are numbered instead, so that only the very last one is short.
         """
-        endpoint, size = self.database.endpoint, self.database.chunk_size
-        content = [column(name) for name in rows.columns]
-        dealt = bindable(rows, self.dialect).repartition(endpoint.max_connections, *content)
-        dealt = dealt.sortWithinPartitions(*content)
-        with self.database.temporary_table(define("task_no bigint, batch_no bigint", _RECEIPT)) as receipts:
-            sent = dealt.mapInArrow(partial(send_batches, endpoint, statement, receipts.name, size), "size bigint")
-            return Sent(*sent.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first())
+        values, connections = bindable(rows, self.dialect), self.database.endpoint.max_connections
+        if not self.progress.callback:
+            content = [column(name) for name in rows.columns]
+            return values.repartition(connections, *content).sortWithinPartitions(*content)
+        numbered = number_as_read(values.select(F.struct("*").alias("row")), F.spark_partition_id())
+        chunked = numbered.repartition(connections, batch_of(F.col("position"), self.database.chunk_size))
+        return chunked.sortWithinPartitions("position").select("row.*")
 
 
 def send_batches(
-    endpoint: Endpoint, statement: Callable[[int], str], receipts: str, size: int, batches: Iterator[pa.RecordBatch]
+    endpoint: Endpoint, writer: ChunkWriter, receipts: str, size: int, tally: Tally, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Commit one task's rows in batches over one connection, reopened after a passing failure; yield their sizes."""
+    """Commit one task's rows in batches over one connection, which is reopened after a passing failure.
+
+    A permanent failure would only recur if Spark retried the task, so the task stops and yields it as its `refusal`.
+    """
     dialect, task_no = endpoint.dialect, TaskContext.get().partitionId()
     tests = (f"{dialect.quote(name)} = {mark}" for name, mark in zip(_RECEIPT, dialect.marks(2)))
     find_receipt = f"SELECT 1 FROM {dialect.quote(receipts)} WHERE {' AND '.join(tests)}"
-    statement, cursor, sizes = cache(statement), None, []
+    cursor, done = None, 0
 
-    def commit(receipt: tuple[int, int], chunk: Sequence[tuple]) -> None:
+    def commit(batch_no: int, rows: int, write: Callable[[Any], None]) -> None:
         nonlocal cursor
-        groups = groupby(batched(chunk, max(1, dialect.values_per_statement // len(chunk[0]))), len)
-        calls = [(statement(rows), [tuple(chain(*group)) for group in alike]) for rows, alike in groups]
         try:
             cursor = cursor or connection.enter_context(endpoint.cursor())
             with endpoint.transaction(cursor):
-                cursor.execute(find_receipt, receipt)
+                cursor.execute(find_receipt, (task_no, batch_no))
                 if not cursor.fetchall():
-                    cursor.execute(dialect.insert(receipts, _RECEIPT), receipt)
-                    for sql, parameter_sets in calls:
-                        cursor.executemany(sql, parameter_sets)
+                    cursor.execute(dialect.insert(receipts, [*_RECEIPT, "batch_rows"]), (task_no, batch_no, rows))
+                    write(cursor)
         except Exception:
             cursor = None
             connection.close()
@@ -275,29 +356,43 @@ def send_batches(
 
     with ExitStack() as connection:
         for batch_no, chunk in enumerate(batched(to_tuples(batches), size)):
-            endpoint.with_retries(partial(commit, (task_no, batch_no), chunk))
-            sizes.append(len(chunk))
-    yield pa.record_batch([pa.array(sizes, pa.int64())], names=["size"])
+            try:
+                endpoint.with_retries(partial(commit, batch_no, len(chunk), writer(chunk)))
+            except Exception as error:
+                if dialect.is_passing(error):
+                    raise
+                yield pa.record_batch({"refusal": [f"{type(error).__name__}: {error}"]})
+                return
+            tally.note(done := done + len(chunk))
+
+
+def _bound(dialect: Dialect, statement: Callable[[int], str]) -> ChunkWriter:
+    """Write chunks as bound values. `statement` gives the SQL that writes a number of rows at a time."""
+    worded: dict[int, str] = {}
+
+    def prepare(chunk: Sequence[tuple]) -> Callable[[Any], None]:
+        groups = groupby(batched(chunk, max(1, dialect.values_per_statement // len(chunk[0]))), len)
+        calls = {rows: [tuple(chain(*group)) for group in alike] for rows, alike in groups}
+        worded.update({rows: statement(rows) for rows in calls.keys() - worded.keys()})
+
+        def write(cursor: Any) -> None:
+            for rows, parameter_sets in calls.items():
+                cursor.executemany(worded[rows], parameter_sets)
 
+        return write
 
-def bindable(rows: DataFrame, dialect: Dialect) -> DataFrame:
-    """The rows with values that the dialect's client can bind."""
-    as_text = [f.name for f in rows.schema if not isinstance(f.dataType, _WIRE_TYPES | T.BooleanType)]
-    texts = {name: column(name).cast("string") for name in as_text if dialect.binds_times_as_text}
-    return nulls_for_nan(rows).withColumns(texts)
+    return prepare
 
 
-def wire_schema(schema: T.StructType) -> T.StructType:
-    """The types in which a table's values are fetched."""
-    return T.StructType(
-        [T.StructField(f.name, f.dataType if isinstance(f.dataType, _WIRE_TYPES) else T.StringType()) for f in schema]
-    )
+def _as_csv(dialect: Dialect, table: str, columns: Sequence[str], folder: str) -> ChunkWriter:
+    """Write chunks of CSV lines through the bulk loader: streamed, or as a file in `folder` that the client sends."""
 
+    def prepare(chunk: Sequence[tuple]) -> Callable[[Any], None]:
+        text = "".join(f"{line}\n" for (line,) in chunk)
+        if dialect.streams_csv:
+            return partial(dialect.stream_csv, table=table, columns=columns, text=text)
+        file = Path(mounted_path(folder), f"{unique_name('chunk')}.csv")
+        file.write_bytes(text.encode())
+        return partial(dialect.load_csv, table=table, columns=columns, file=str(file))
 
-def to_record_batch(fetched: Sequence[tuple], wire: T.StructType) -> pa.RecordBatch:
-    schema = to_arrow_schema(wire)
-    columns = [
-        pa.array([None if value is None else str(value) for value in values] if kind == pa.string() else values, kind)
-        for values, kind in zip(zip(*fetched), schema.types)
-    ]
-    return pa.record_batch(columns, schema=schema)
+    return prepare

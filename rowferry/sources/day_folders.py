@@ -1,77 +1,96 @@
 """Publishing a table to the lake as one Parquet folder per day.
 
-Each publication writes `<table root>/<publication>/<name>/YYYY/MM/DD`, with `unknown` for rows without a day, and
-then makes its folders the table's current ones in a single step. Overwriting a day therefore never shows a reader
-a half-written or missing folder, and leaves the files of all other days as they are.
+An export is plain folders, `<export>/YYYY/MM/DD` and `<export>/unknown` for rows without a day, which any reader
+can take once their `_SUCCESS` marker is there. Days are written aside and then swapped into place, so a stopped job
+never leaves a marked folder half-written. Nothing is deleted: replaced days move to `_superseded` beside the
+export, where a retention rule can clear them.
 """
 
+import json
+import posixpath
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowferry.errors import LoadError
+from rowferry.errors import LoadError, UsageError
 from rowferry.operators.columns import align
 from rowferry.session import run_together
 from rowferry.sources.lake import SUCCESS_MARKER
-from rowferry.sources.table import Table
-from rowferry.storage import NO_SUCCESS_MARKER, unique_name
+from rowferry.storage import NO_SUCCESS_MARKER, Folder, literal_path, unique_name
 
 _UNKNOWN_DAY = "unknown"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SCHEMA_FILE = "_schema.json"
 
 
 def day_label(day: Column) -> Column:
     return F.coalesce(day.cast("date").cast("string"), F.lit(_UNKNOWN_DAY))
 
 
-def publish_days(export: Table, rows: DataFrame, day: Column, overwrite: bool = True) -> None:
-    """Make `rows` the whole export. Without `overwrite`, an existing export is an error."""
-    with export.transaction():
-        if export.exists() and not overwrite:
-            raise LoadError(f"{export.folder.uri} has already been published")
-        export.create(rows.schema, _write_days(export, rows, day))
-
-
-def overwrite_days(export: Table, rows: DataFrame, day: Column) -> None:
-    """Replace or create the folders of the days that occur in `rows`, and no others."""
-    with export.transaction():
-        written = _write_days(export, align(rows, export.schema), day)
-        replaced = {_day_of(export, path) for path in written}
-        export.create(export.schema, [path for path in export.paths if _day_of(export, path) not in replaced] + written)
-
-
-def read_days(export: Table) -> DataFrame:
-    """The export's rows, each with the `folder` it lies in and the `publication` that wrote it."""
-    file = F.col("_metadata.file_path") if export.paths else F.lit("")
-    layout = rf"/(publication_[^/]+)/([^/]+/(?:{_UNKNOWN_DAY}|[^/]+/[^/]+/[^/]+))/[^/]+\z"
-    return export.read().withColumns(
-        {"publication": F.regexp_extract(file, layout, 1), "folder": F.regexp_extract(file, layout, 2)}
-    )
-
-
-def publications(export: Table) -> set[str]:
-    """The publications that the export's current folders stem from."""
-    return {path.removeprefix(f"{export.folder.uri}/").partition("/")[0] for path in export.paths}
-
-
-def _day_of(export: Table, path: str) -> str:
-    return path.removeprefix(f"{export.folder.uri}/").partition("/")[2]
-
-
-def _write_days(export: Table, rows: DataFrame, day: Column) -> list[str]:
-    folder, publication = export.folder, unique_name("publication")
-    labelled = rows.withColumn("_day", day.cast("date"))
-    # Rebalancing merges small days into one task and splits a day that holds much of the table over many.
-    writer = labelled.hint("rebalance", "_day").write.options(**NO_SUCCESS_MARKER)
-    writer.partitionBy("_day").parquet(folder.path(publication))
-
-    def close(partition: str) -> str:
-        label = partition.removeprefix("_day=").replace(_NULL_PARTITION, _UNKNOWN_DAY)
-        name = "/".join([publication, export.name, *label.rsplit("-", 2)])
-        folder.rename(f"{publication}/{partition}", name)
-        folder.write_text(f"{name}/{SUCCESS_MARKER}", "")
-        return folder.path(name)
-
-    partitions = [name for name in folder.names(publication) if name.startswith("_day=")]
-    return run_together(export.spark, *(partial(close, partition) for partition in partitions))
+class DayExport:
+    """The export under `root`. It takes one writer at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.folder = spark, Folder(spark, root)
+        parent, self.name = posixpath.split(self.folder.uri)
+        self._parent = Folder(spark, parent)
+
+    def days(self) -> list[str]:
+        """The day folders, relative to the export."""
+        found = [name for name in self.folder.names() if name not in (_UNKNOWN_DAY, _SCHEMA_FILE)]
+        for _ in ("month", "day"):
+            found = [f"{above}/{name}" for above in found for name in self.folder.names(above)]
+        return found + [_UNKNOWN_DAY] * self.folder.exists(_UNKNOWN_DAY)
+
+    def read(self) -> DataFrame:
+        """The rows, each with the `folder` it lies in and the `publication` that wrote its file."""
+        reader = self.spark.read.schema(self._schema()).option("recursiveFileLookup", True)
+        day = F.regexp_extract("_metadata.file_path", rf"/([^/]+/\d\d/\d\d|{_UNKNOWN_DAY})/[^/]+\z", 1)
+        publication = F.regexp_extract("_metadata.file_name", r"part-\d+-([0-9a-f-]{36})", 1)
+        located = {"folder": F.concat(F.lit(f"{self.name}/"), day), "publication": publication}
+        return reader.parquet(literal_path(self.folder.uri)).withColumns(located)
+
+    def publish(self, rows: DataFrame, day: Column, overwrite: bool = True) -> None:
+        """Make `rows` the whole export. Without `overwrite`, existing output is an error."""
+        if self.folder.names() and not overwrite:
+            raise LoadError(f"{self.folder.uri} has already been published")
+        self._swap_in(rows, day, retired=self.days())
+
+    def overwrite_days(self, rows: DataFrame, day: Column) -> None:
+        """Replace or create the folders of the days that occur in `rows`, and touch no others."""
+        self._swap_in(align(rows, self._schema()), day, retired=[])
+
+    def _schema(self) -> StructType:
+        if not self.folder.exists(_SCHEMA_FILE):
+            raise UsageError(f"nothing has been published at {self.folder.uri}")
+        return StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
+
+    def _swap_in(self, rows: DataFrame, day: Column, retired: list[str]) -> None:
+        parent, archive = self._parent, f"_superseded/{unique_name(self.name)}"
+
+        def retire(name: str) -> None:
+            if self.folder.exists(name):
+                parent.rename(f"{self.name}/{name}", f"{archive}/{name}")
+
+        def swap(written: str, name: str) -> None:
+            retire(name)
+            parent.rename(written, f"{self.name}/{name}")
+
+        def close(partition: str) -> str:
+            name = "/".join(partition.removeprefix("_day=").replace(_NULL_PARTITION, _UNKNOWN_DAY).rsplit("-", 2))
+            swap(f"{stage}/days/{partition}", name)
+            self.folder.write_text(f"{name}/{SUCCESS_MARKER}", "")
+            return name
+
+        with parent.temporary("_staging") as path:
+            stage = posixpath.basename(path)
+            # Rebalancing merges small days into one task and splits a day that holds much of the table over many.
+            writer = rows.withColumn("_day", day.cast("date")).hint("rebalance", "_day").write
+            writer.options(**NO_SUCCESS_MARKER).partitionBy("_day").parquet(f"{path}/days")
+            parent.write_text(f"{stage}/{_SCHEMA_FILE}", rows.schema.json())
+            swap(f"{stage}/{_SCHEMA_FILE}", _SCHEMA_FILE)
+            partitions = [name for name in parent.names(f"{stage}/days") if name.startswith("_day=")]
+            written = run_together(self.spark, *(partial(close, partition) for partition in partitions))
+        run_together(self.spark, *(partial(retire, name) for name in set(retired) - set(written)))

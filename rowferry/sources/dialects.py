@@ -1,29 +1,36 @@
-"""What differs between SQL databases: client module, statement wording, catalog queries and passing errors."""
+"""What differs between SQL databases: client module, statement wording, catalog queries and bulk paths."""
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import batched, cycle
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import types as T
 
 from rowferry.errors import UsageError
 from rowferry.functions.connection_rules import BACKEND_ALIASES
+from rowferry.functions.retry_rules import is_retryable
 from rowferry.operators.columns import primary_key
 
-# Catalog queries take one table name and give name, type, NOT NULL, default and primary-key flag per column.
+# Catalog queries take one table name and give per column its name, type, NOT NULL, default and primary-key flag,
+# and its precision and scale where the type does not spell them.
 _KEY_FLAG = """(SELECT count(*) FROM information_schema.key_column_usage k
     JOIN information_schema.table_constraints t ON t.constraint_name = k.constraint_name
         AND t.table_schema = k.table_schema AND t.table_name = k.table_name
     WHERE t.constraint_type = 'PRIMARY KEY' AND k.table_schema = c.table_schema
         AND k.table_name = c.table_name AND k.column_name = c.column_name)"""
-_STANDARD_COLUMNS = """SELECT column_name, data_type, is_nullable = 'NO', column_default, {key_flag}
+_STANDARD_COLUMNS = """SELECT column_name, data_type, is_nullable = 'NO', column_default, {key_flag},
+    numeric_precision, numeric_scale
     FROM information_schema.columns c WHERE table_schema = {schema} AND table_name = {mark} ORDER BY ordinal_position"""
 _STANDARD_TABLES = "SELECT table_name FROM information_schema.tables WHERE table_schema = {schema}"
-_ORACLE_COLUMNS = """SELECT column_name, data_type, decode(nullable, 'N', 1, 0), data_default,
+# An Oracle DATE holds a time of day.
+_ORACLE_COLUMNS = """SELECT column_name, decode(data_type, 'DATE', 'TIMESTAMP', data_type),
+    decode(nullable, 'N', 1, 0), data_default,
     (SELECT count(*) FROM user_cons_columns k JOIN user_constraints t ON t.constraint_name = k.constraint_name
-        WHERE t.constraint_type = 'P' AND k.table_name = c.table_name AND k.column_name = c.column_name)
+        WHERE t.constraint_type = 'P' AND k.table_name = c.table_name AND k.column_name = c.column_name),
+    data_precision, data_scale
     FROM user_tab_columns c WHERE table_name = :1 ORDER BY column_id"""
 
 # Column types by Spark's name for them, where a dialect names no other and Spark's own name will not do.
@@ -39,18 +46,16 @@ _READ_AS = (
     (r"DATE", T.DateType()),
     (r"BLOB|BYTEA|BINARY|RAW", T.BinaryType()),
 )
-# The SQLSTATE classes of connection failures, rolled-back transactions and exhausted resources.
-_PASSING_SQL_STATES = ("08", "40", "53")
 
 
 @dataclass(frozen=True)
 class Dialect:
     """One kind of database, reached through the DB-API `module` that is imported only where a connection opens.
 
-    `bulk_load` is the statement by which the database itself reads a CSV file from shared storage, if it can.
-    `passing_errors` matches the text of errors that may go away by themselves. `file_reader_arguments` let several
-    processes read one database file at once. Where the client does not pack a batch into one call by itself, a
-    statement carries as many rows as fit in `values_per_statement`.
+    `bulk_load` are the statements by which the database takes CSV text, if it can: from a `{file}` that the client
+    opens, or else streamed over the connection. `file_reader_arguments` let several processes read one database file
+    that only one may write. Where the client does not pack a batch into one call by itself, a statement carries as
+    many rows as fit in `values_per_statement`.
     """
 
     name: str
@@ -59,17 +64,16 @@ class Dialect:
     upsert_style: str
     columns_query: str
     tables_query: str
-    passing_errors: str
     values_per_statement: int = 1
     quote_mark: str = '"'
     begin: str | None = "BEGIN"
     one_row_source: str = ""
-    one_row_after: str = "LIMIT 1 OFFSET {skipped}"
     types: Mapping[str, str] = field(default_factory=dict)
     argument_names: Mapping[str, str] = field(default_factory=dict)
     file_reader_arguments: Mapping[str, object] = field(default_factory=dict)
     use_schema: str | None = None
-    bulk_load: str | None = None
+    bulk_load: Sequence[str] = ()
+    bulk_folder_argument: str | None = None
     bulk_null_marker: str = "\\N"
     binds_times_as_text: bool = False
     buffers_results: bool = False
@@ -101,30 +105,70 @@ class Dialect:
         values = ", ".join(f"({', '.join(self.marks(len(columns), row * len(columns)))})" for row in range(rows))
         return f"INSERT INTO {self.quote(table)} ({self.names(columns)}) VALUES {values}"
 
+    def insert_from(self, table: str, stage: str, columns: Sequence[str]) -> str:
+        names = self.names(columns)
+        return f"INSERT INTO {self.quote(table)} ({names}) SELECT {names} FROM {self.quote(stage)}"
+
     def upsert(
         self, table: str, columns: Sequence[str], keys: Sequence[str], updated: Sequence[str], rows: int = 1
     ) -> str:
         """A statement that binds `columns` once per row. With nothing `updated`, it only inserts absent rows."""
-
-        def each(names: Sequence[str], template: str, separator: str = ", ") -> str:
-            return separator.join(template.format(self.quote(name)) for name in names)
-
-        if self.upsert_style == "on_conflict":
-            action = f"UPDATE SET {each(updated, '{0} = excluded.{0}')}" if updated else "NOTHING"
-            return f"{self.insert(table, columns, rows)} ON CONFLICT ({self.names(keys)}) DO {action}"
-        if self.upsert_style == "on_duplicate_key":
-            action = each(updated, "{0} = VALUES({0})") or each(keys[:1], "{0} = {0}")
-            return f"{self.insert(table, columns, rows)} ON DUPLICATE KEY UPDATE {action}"
+        if self.upsert_style != "merge":
+            return f"{self.insert(table, columns, rows)} {self._on_conflict(keys, updated)}"
         named = (f"{mark} AS {self.quote(name)}" for mark, name in zip(self.marks(rows * len(columns)), cycle(columns)))
         sent = " UNION ALL ".join(
             f"SELECT {', '.join(row)}{self.one_row_source}" for row in batched(named, len(columns))
         )
-        on_match = f" WHEN MATCHED THEN UPDATE SET {each(updated, '{0} = sent.{0}')}" if updated else ""
-        return (
-            f"MERGE INTO {self.quote(table)} kept USING ({sent}) sent"
-            f" ON ({each(keys, 'kept.{0} = sent.{0}', ' AND ')}){on_match}"
-            f" WHEN NOT MATCHED THEN INSERT ({self.names(columns)}) VALUES ({self.names(columns, 'sent.')})"
-        )
+        return self._merge(table, f"({sent})", keys, self._each(updated, "{0} = sent.{0}"), columns)
+
+    def merge_from(
+        self, table: str, stage: str, columns: Sequence[str], keys: Sequence[str], updated: Sequence[str]
+    ) -> str:
+        """`upsert` for all the rows of a staging table."""
+        if self.upsert_style == "merge":
+            return self._merge(table, self.quote(stage), keys, self._each(updated, "{0} = sent.{0}"), columns)
+        # Without a WHERE, SQLite would take the ON for that of a join.
+        on_conflict = self._on_conflict(keys, updated, f"{self.quote(table)}.")
+        return f"{self.insert_from(table, stage, columns)} WHERE 1 = 1 {on_conflict}"
+
+    def update_from(
+        self, table: str, stage: str, keys: Sequence[str], updated: Sequence[str], added: Mapping[str, str]
+    ) -> str:
+        """Set columns from the staged row with the same keys; `added` maps others to what they grow by."""
+        merges = self.upsert_style == "merge"
+        kept = "kept" if merges else self.quote(table)
+        same_keys = " AND ".join(f"sent.{key} = {kept}.{key}" for key in map(self.quote, keys))
+
+        def staged(name: str) -> str:
+            value = f"sent.{self.quote(name)}"
+            return value if merges else f"(SELECT {value} FROM {self.quote(stage)} sent WHERE {same_keys})"
+
+        values = {name: staged(name) for name in updated}
+        values |= {name: f"{kept}.{self.quote(name)} + {staged(growth)}" for name, growth in added.items()}
+        assignments = ", ".join(f"{self.quote(name)} = {value}" for name, value in values.items())
+        if merges:
+            return self._merge(table, self.quote(stage), keys, assignments, ())
+        return f"UPDATE {kept} SET {assignments} WHERE {self._keys_in(stage, keys)}"
+
+    def delete_matched(self, table: str, other: str, keys: Sequence[str]) -> str:
+        return f"DELETE FROM {self.quote(table)} WHERE {self._keys_in(other, keys)}"
+
+    def sum_matched(self, table: str, other: str, keys: Sequence[str], summed: str) -> str:
+        return f"SELECT sum({self.quote(summed)}) FROM {self.quote(table)} WHERE {self._keys_in(other, keys)}"
+
+    def load_csv(self, cursor: Any, table: str, columns: Sequence[str], file: str) -> None:
+        """Have the bulk loader take a CSV file that this machine can open."""
+        places = {"file": literal(file), "uri": literal(f"file://{file}"), "name": literal(Path(file).name + ".gz")}
+        for statement in self.bulk_load:
+            cursor.execute(statement.format(table=self.quote(table), columns=self.names(columns), **places))
+
+    def stream_csv(self, cursor: Any, table: str, columns: Sequence[str], text: str) -> None:
+        with cursor.copy(self.bulk_load[0].format(table=self.quote(table), columns=self.names(columns))) as stream:
+            stream.write(text)
+
+    @property
+    def streams_csv(self) -> bool:
+        return any("STDIN" in statement for statement in self.bulk_load)
 
     def fetch(self, cursor: Any, query: str, params: Sequence[Any], size: int) -> Iterator[Sequence[tuple]]:
         """A query's rows in chunks. A client that would buffer the whole result is given a cursor on the server."""
@@ -138,11 +182,27 @@ class Dialect:
 
     def is_passing(self, error: Exception) -> bool:
         """Whether trying again may help. Unknown errors are taken to be permanent."""
-        if isinstance(error, ConnectionError | TimeoutError):
-            return True
-        if str(getattr(error, "sqlstate", None)).startswith(_PASSING_SQL_STATES):
-            return True
-        return re.search(self.passing_errors, f"{type(error).__name__}: {error}") is not None
+        return is_retryable(self.name, error)
+
+    def _each(self, names: Sequence[str], template: str, separator: str = ", ") -> str:
+        return separator.join(template.format(self.quote(name)) for name in names)
+
+    def _keys_in(self, table: str, keys: Sequence[str]) -> str:
+        return f"({self.names(keys)}) IN (SELECT {self.names(keys)} FROM {self.quote(table)})"
+
+    def _on_conflict(self, keys: Sequence[str], updated: Sequence[str], qualifier: str = "") -> str:
+        if self.upsert_style == "on_conflict":
+            action = f"UPDATE SET {self._each(updated, '{0} = excluded.{0}')}" if updated else "NOTHING"
+            return f"ON CONFLICT ({self.names(keys)}) DO {action}"
+        unchanged = f"{self.quote(keys[0])} = {qualifier}{self.quote(keys[0])}"
+        return f"ON DUPLICATE KEY UPDATE {self._each(updated, '{0} = VALUES({0})') or unchanged}"
+
+    def _merge(self, table: str, source: str, keys: Sequence[str], assignments: str, inserted: Sequence[str]) -> str:
+        on_match = f" WHEN MATCHED THEN UPDATE SET {assignments}" if assignments else ""
+        insert = f" WHEN NOT MATCHED THEN INSERT ({self.names(inserted)}) VALUES ({self.names(inserted, 'sent.')})"
+        same_keys = self._each(keys, "kept.{0} = sent.{0}", " AND ")
+        merge = f"MERGE INTO {self.quote(table)} kept USING {source} sent ON ({same_keys})"
+        return merge + on_match + (insert if inserted else "")
 
 
 def literal(value: object) -> str:
@@ -150,11 +210,22 @@ def literal(value: object) -> str:
     return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
 
 
-def catalog_field(name: str, declared: str, not_null: int, default: str | None, is_key: int) -> T.StructField:
+def catalog_field(
+    name: str,
+    declared: str,
+    not_null: int,
+    default: str | None,
+    is_key: int,
+    precision: int | None = None,
+    scale: int | None = None,
+) -> T.StructField:
     """The Spark field for one row of a catalog query. Of defaults, only constants are understood."""
     data_type = next((found for pattern, found in _READ_AS if re.search(pattern, declared.upper())), T.StringType())
-    if isinstance(data_type, T.DecimalType) and (digits := re.search(r"\((\d+), *(\d+)\)", declared)):
-        data_type = T.DecimalType(*map(int, digits.groups()))
+    if spelt := re.search(r"\((\d+)(?:, *(\d+))?\)", declared):
+        precision, scale = int(spelt[1]), int(spelt[2] or 0)
+    if isinstance(data_type, T.DecimalType) and scale is not None:
+        precision = precision or data_type.precision
+        data_type = T.DecimalType(precision, scale) if 0 <= scale <= precision <= 38 else T.StringType()
     metadata = {"key": True} if is_key else {}
     if constant := re.fullmatch(r"'((?:[^']|'')*)'(?:::[\w ]+)?|(-?[\d.]+)", str(default).strip()):
         metadata["default"] = constant[2] or constant[1].replace("''", "'")
@@ -191,7 +262,6 @@ SQLITE = register_dialect(
         upsert_style="on_conflict",
         columns_query='SELECT name, type, "notnull", dflt_value, pk FROM pragma_table_info(?)',
         tables_query="SELECT name FROM sqlite_master WHERE type IN ('table', 'view')",
-        passing_errors=r"^OperationalError: database .*(locked|busy)",
         values_per_statement=999,
         begin="BEGIN IMMEDIATE",
         types={"bigint": "INTEGER"},
@@ -207,14 +277,13 @@ DUCKDB = register_dialect(
         upsert_style="on_conflict",
         columns_query=_STANDARD_COLUMNS.format(key_flag=_KEY_FLAG, schema="current_schema()", mark="?"),
         tables_query=_STANDARD_TABLES.format(schema="current_schema()"),
-        passing_errors=r"Could not set lock",
         values_per_statement=10_000,
         argument_names={"database": "database"},
         file_reader_arguments={"read_only": True},
         use_schema="USE {schema}",
         bulk_load=(
             "COPY {table} ({columns}) FROM {file} (FORMAT csv, AUTO_DETECT false, HEADER false, QUOTE '\"',"
-            " ESCAPE '\"', NEW_LINE '\\n', NULLSTR '\\N', ALLOW_QUOTED_NULLS false)"
+            " ESCAPE '\"', NEW_LINE '\\n', NULLSTR '\\N', ALLOW_QUOTED_NULLS false)",
         ),
     )
 )
@@ -226,13 +295,12 @@ POSTGRES = register_dialect(
         upsert_style="on_conflict",
         columns_query=_STANDARD_COLUMNS.format(key_flag=_KEY_FLAG, schema="current_schema()", mark="%s"),
         tables_query=_STANDARD_TABLES.format(schema="current_schema()"),
-        passing_errors=r"^(OperationalError|InterfaceError|AdminShutdown|CannotConnectNow|LockNotAvailable):",
         values_per_statement=1000,
         begin=None,
         types={"binary": "BYTEA", "timestamp": "TIMESTAMPTZ"},
         argument_names={**_SERVER_ARGUMENTS, "database": "dbname"},
         use_schema="SET search_path TO {schema}",
-        bulk_load="COPY {table} ({columns}) FROM {file} WITH (FORMAT csv, NULL '\\N')",
+        bulk_load=("COPY {table} ({columns}) FROM STDIN WITH (FORMAT csv, NULL '\\N')",),
         buffers_results=True,
     )
 )
@@ -244,15 +312,15 @@ MYSQL = register_dialect(
         upsert_style="on_duplicate_key",
         columns_query=_STANDARD_COLUMNS.format(key_flag=_KEY_FLAG, schema="database()", mark="%s"),
         tables_query=_STANDARD_TABLES.format(schema="database()"),
-        passing_errors=r"^\w+: (1040|1205|1213|2006|2013)\b",
         quote_mark="`",
         types={"string": "LONGTEXT", "timestamp_ntz": "DATETIME(6)", "binary": "LONGBLOB"},
         argument_names=_SERVER_ARGUMENTS,
         use_schema="USE {schema}",
         bulk_load=(
-            "LOAD DATA INFILE {file} INTO TABLE {table} CHARACTER SET utf8mb4"
-            " FIELDS TERMINATED BY ',' ENCLOSED BY '\"' ESCAPED BY '' ({columns})"
+            "LOAD DATA LOCAL INFILE {file} INTO TABLE {table} CHARACTER SET utf8mb4"
+            " FIELDS TERMINATED BY ',' ENCLOSED BY '\"' ESCAPED BY '' ({columns})",
         ),
+        bulk_folder_argument="allow_local_infile_in_path",
         bulk_null_marker="NULL",
     )
 )
@@ -264,10 +332,8 @@ ORACLE = register_dialect(
         upsert_style="merge",
         columns_query=_ORACLE_COLUMNS,
         tables_query="SELECT table_name FROM user_tables",
-        passing_errors=r"^\w+: ORA-(00060|03113|03114|12170|12541)\b",
         begin=None,
         one_row_source=" FROM dual",
-        one_row_after="OFFSET {skipped} ROWS FETCH NEXT 1 ROW ONLY",
         types={"bigint": "NUMBER(19)", "string": "VARCHAR2(4000)", "double": "BINARY_DOUBLE"},
         argument_names={**_SERVER_ARGUMENTS, "database": "service_name"},
         use_schema="ALTER SESSION SET CURRENT_SCHEMA = {schema}",
@@ -281,13 +347,13 @@ SNOWFLAKE = register_dialect(
         upsert_style="merge",
         columns_query=_STANDARD_COLUMNS.format(key_flag="0", schema="current_schema()", mark="%s"),
         tables_query=_STANDARD_TABLES.format(schema="current_schema()"),
-        passing_errors=r"^\w+: (250001|250003|390114)\b",
         types={"timestamp_ntz": "TIMESTAMP_NTZ", "timestamp": "TIMESTAMP_TZ", "binary": "BINARY"},
         argument_names=_SERVER_ARGUMENTS,
         use_schema="USE SCHEMA {schema}",
         bulk_load=(
-            "COPY INTO {table} ({columns}) FROM {file} FILE_FORMAT = (TYPE = CSV NULL_IF = ()"
-            " EMPTY_FIELD_AS_NULL = TRUE ESCAPE_UNENCLOSED_FIELD = NONE FIELD_OPTIONALLY_ENCLOSED_BY = '\"')"
+            "PUT {uri} @%{table} AUTO_COMPRESS = TRUE OVERWRITE = TRUE",
+            "COPY INTO {table} ({columns}) FROM @%{table} FILES = ({name}) FILE_FORMAT = (TYPE = CSV NULL_IF = ()"
+            " EMPTY_FIELD_AS_NULL = TRUE ESCAPE_UNENCLOSED_FIELD = NONE FIELD_OPTIONALLY_ENCLOSED_BY = '\"')",
         ),
         bulk_null_marker="",
     )

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegralType, NumericType,
 from rowferry.functions.collections import first_name_where
 from rowferry.functions.csv_text import decode_text
 from rowferry.operators.sizing import explode_evenly
+from rowferry.sources.record_files import records_before
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
@@ -20,7 +21,9 @@ def read_lines(objects: DataFrame, schema: StructType) -> DataFrame:
     """
     line, parsed = F.col("line"), F.col("_parsed")
     text = decode_text(F.col("content"), F.col("encoding") if "encoding" in objects.columns else F.lit("utf-8"))
-    lines = explode_evenly(objects, F.split(text, "\n"), "path", ["path", "last_modified"])
+    kept = ["path", "last_modified", records_before(objects)]
+    lines = explode_evenly(objects, F.split(text, "\n"), ["path", "records_before"], kept)
+    line_no = (F.col("records_before") + F.col("item_no")).alias("line_no")
 
     # Spark's parser ignores whatever follows the first value. Parsing the line as the first of two array elements,
     # the second sealed with the line's own hash, proves that the line ended where its object did.
@@ -41,7 +44,7 @@ def read_lines(objects: DataFrame, schema: StructType) -> DataFrame:
         problems[f"bad {field.name}"] = F.col("row")[field.name].isNull() & (~absent if field.nullable else F.lit(True))
 
     return (
-        lines.withColumnsRenamed({"item": "line", "item_no": "line_no"})
+        lines.select("path", "last_modified", F.col("item").alias("line"), line_no)
         .where(~line.eqNullSafe(""))
         .withColumn("_parsed", F.from_json(sealed, ArrayType(members), _STRICT))
         .withColumn("row", F.struct(*values))
@@ -50,6 +53,16 @@ def read_lines(objects: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def typed_lines(objects: DataFrame, schema: StructType) -> DataFrame:
+    """`read_lines` in the form of `csv_objects.typed_records`. A line states its whole row, absent members as null."""
+    return read_lines(objects, schema).select(
+        *("path", "last_modified", F.col("line_no").alias("record_no"), "row"),
+        F.struct(F.lit(True).alias("_all")).alias("given"),
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("record"),
+    )
+
+
 def _has_json_type(member: Column, field: StructField) -> Column:
     found = F.schema_of_variant(member)
     if isinstance(field.dataType, IntegralType):

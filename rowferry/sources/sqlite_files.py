@@ -1,13 +1,14 @@
 """A table that is spread over many SQLite files, as devices and branch offices deliver it.
 
-The folder must be mounted on every executor, since SQLite opens its files itself.
+Files travel as bytes and are opened in memory, so the folder may lie in any store, and each file must fit one task.
 """
 
-import os
+import sqlite3
 from collections.abc import Iterator
-from pathlib import Path
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,9 @@ from pyspark.sql.types import StructType
 from rowferry.arrow import to_tuples
 from rowferry.errors import LoadError, UsageError, require_positive
 from rowferry.operators.columns import define
-from rowferry.sources.database import bindable, to_record_batch, wire_schema
 from rowferry.sources.dialects import SQLITE, catalog_field
-from rowferry.sources.endpoint import Endpoint
-from rowferry.storage import mounted_path
+from rowferry.sources.wire import bindable, to_record_batch, wire_schema
+from rowferry.storage import Folder, open_store
 
 _FETCH_SIZE = 10_000
 
@@ -35,19 +35,21 @@ class SqliteFiles(DataSource):
     def schema(self) -> StructType:
         if not (files := self._files()):
             raise UsageError(f"{self.options['path']} holds no database to take the schema from")
-        with _endpoint(files[0]).cursor() as cursor:
-            described = cursor.execute(SQLITE.columns_query, [self.options["table"]]).fetchall()
+        with _opened(files[0]) as connection:
+            described = connection.execute(SQLITE.columns_query, [self.options["table"]]).fetchall()
         return wire_schema(StructType([catalog_field(*column) for column in described]))
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return _Reader(self._files(), self.options["table"], schema)
 
-    def _files(self) -> list[Path]:
-        return sorted(Path(mounted_path(self.options["path"])).glob("*.db"))
+    def _files(self) -> list[str]:
+        system, base = open_store(self.options["path"])
+        names = (entry.base_name for entry in system.get_file_info(fs.FileSelector(base, allow_not_found=True)))
+        return sorted(f"{self.options['path']}/{name}" for name in names if name.endswith(".db"))
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, files: list[Path], table: str, schema: StructType):
+    def __init__(self, files: list[str], table: str, schema: StructType):
         self._files, self._schema = files, schema
         self._query = f"SELECT {SQLITE.names(schema.names, 'stored.')} FROM {SQLITE.quote(table)} stored"
 
@@ -56,8 +58,8 @@ class _Reader(DataSourceReader):
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
         if partition is not None:
-            with _endpoint(partition.value).cursor() as cursor:
-                for fetched in SQLITE.fetch(cursor, self._query, (), _FETCH_SIZE):
+            with _opened(partition.value) as connection:
+                for fetched in SQLITE.fetch(connection.cursor(), self._query, (), _FETCH_SIZE):
                     yield to_record_batch(fetched, self._schema)
 
 
@@ -67,25 +69,35 @@ def write_sqlite_files(rows: DataFrame, folder: str, table: str, key: str, files
     A file gets its final name only when it is complete, so a retried task leaves each row in exactly one.
     """
     require_positive("the number of files", files)
-    target = Path(mounted_path(folder))
+    target = Folder(rows.sparkSession, folder)
     if target.exists():
         raise LoadError(f"{folder} already exists")
-    target.mkdir(parents=True)
+    target.make()
     create, insert = SQLITE.create_table(table, define(rows.schema.toNullable())), SQLITE.insert(table, rows.columns)
+    uri = target.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        draft = target / f"attempt-{task.taskAttemptId()}.draft"
-        endpoint = _endpoint(draft)
-        with endpoint.cursor() as cursor, endpoint.transaction(cursor):
-            cursor.execute(create)
-            written = cursor.executemany(insert, to_tuples(batches)).rowcount
-        os.replace(draft, target / f"part-{task.partitionId():05d}.db")
+        task, (system, base) = TaskContext.get(), open_store(uri)
+        draft = f"{base}/attempt-{task.taskAttemptId()}.draft"
+        with closing(sqlite3.connect(":memory:")) as connection, system.open_output_stream(draft) as stream:
+            connection.execute(create)
+            written = connection.executemany(insert, to_tuples(batches)).rowcount
+            connection.commit()
+            stream.write(connection.serialize())
+        system.move(draft, f"{base}/part-{task.partitionId():05d}.db")
         yield pa.record_batch({"written": [max(written, 0)]})
 
     counts = bindable(rows, SQLITE).repartition(files, key).mapInArrow(write, "written bigint")
     return counts.agg(F.sum("written")).first()[0] or 0
 
 
-def _endpoint(file: Path) -> Endpoint:
-    return Endpoint(SQLITE, {"database": str(file)})
+@contextmanager
+def _opened(uri: str) -> Iterator[sqlite3.Connection]:
+    system, path = open_store(uri)
+    with closing(sqlite3.connect(":memory:")) as connection:
+        with system.open_input_stream(path, compression=None) as stream:
+            content = bytearray(stream.read())
+        # These two header bytes name the journal mode; memory cannot hold a write-ahead log.
+        content[18:20] = b"\x01\x01"
+        connection.deserialize(content)
+        yield connection

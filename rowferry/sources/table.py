@@ -7,29 +7,31 @@ table. Publishing is the rename of that one file:
     <root>/data/<unique name>/part-*.parquet
     <root>/versions/0000000007.json
 
-Readers see whole versions only. A table takes one writer at a time. Nothing is ever deleted; files that the latest
-version does not list are left to the storage's retention rules.
+Readers see whole versions only, and no version repeats the primary key. A table takes one writer at a time. Nothing
+is ever deleted; files that the latest version does not list are left to the storage's retention rules.
 """
 
 import json
+import re
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from rowferry.errors import LoadError, UsageError
 from rowferry.functions.sql_text import DEFAULT_GUARD_MODE
-from rowferry.operators.columns import all_present, define, enforce, primary_key
-from rowferry.operators.sizing import is_small
-from rowferry.operators.upsert import Order, plan_columns, upsert
-from rowferry.session import run_together
+from rowferry.operators.columns import all_present, column, define, enforce, primary_key, require_among, with_types_of
+from rowferry.operators.upsert import ONE_PER_KEY, Order, plan_columns, upsert
 from rowferry.storage import NO_SUCCESS_MARKER, Folder, decoded_path, literal_path, unique_name
 from rowferry.workspace import measured_write
 
+type Change = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -37,8 +39,8 @@ class Version:
     schema: StructType | None = None
     paths: tuple[str, ...] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
-    # Whether some columns are only in folder names, as a plain dataset's may be.
-    partitioned: bool = False
+    # The columns that are kept in folder names.
+    partition_by: tuple[str, ...] = ()
 
 
 class Table:
@@ -70,21 +72,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing this version after later changes."""
-        version = self._existing_version()
-        return self._scan(version.schema, version.paths, version.partitioned)
+        return self._scan(self._existing_version().paths)
 
-    def snapshot(self) -> DataFrame:
+    def snapshot(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The rows for a job that uses them more than once; every version is a snapshot already."""
-        return self.read()
+        return self.read() if columns is None else self.read().select(*map(column, columns))
 
-    def verify_key(self) -> None:
-        """Fail if the primary key repeats. Inside a transaction, that keeps the offending rows from being published."""
-        if keys := primary_key(self.schema):
-            repeated = self.read().groupBy(*keys).agg(
-                F.count("*").alias("_rows")
-            ).where(F.col("_rows") > 1).drop("_rows")
-            if example := repeated.first():
-                raise LoadError(f"the primary key of {self.name} would repeat: {example.asDict()}")
+    def row_count(self) -> int:
+        return self.read().count()
 
     @contextmanager
     def transaction(self) -> Iterator[Self]:
@@ -103,50 +98,50 @@ class Table:
         finally:
             self._pending = None
 
-    def create(self, schema: StructType, paths: Sequence[str] = ()) -> Self:
+    def create(self, schema: StructType, paths: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Self:
         """Start the table afresh: empty, or as a copy that only ever reads the Parquet files at `paths`."""
+        require_among("partition columns", partition_by, schema.names)
         qualified = tuple(Folder(self.spark, path).uri for path in paths)
-        self._change(schema=schema, paths=qualified, properties={}, partitioned=False)
+        self._change(schema=schema, paths=qualified, properties={}, partition_by=tuple(partition_by))
         return self
 
     def record(self, **properties: Any) -> None:
         with self.transaction():
             self._change(properties={**self.properties, **properties})
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows by column name and return their number. A new table takes its definition from them."""
+    def append(self, rows: DataFrame, unique_on: Sequence[str] = ()) -> int:
+        """Add rows by column name and return their number. A new table takes its definition from them.
+
+        Here and in the other changes, the new rows' primary keys are checked unless the caller has itself made the
+        result `unique_on` columns of that key.
+        """
         with self.transaction():
-            if self._pending.partitioned:
-                self.replace(self.read())
-            return self._write(rows, keep=self.paths)
+            return self._write(rows, self.paths, unique_on)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, unique_on: Sequence[str] = ()) -> int:
         """Make `rows`, which may be derived from the table itself, its whole content. Returns their number."""
         with self.transaction():
-            return self._write(rows, keep=())
+            return self._write(rows, (), unique_on)
 
-    def rewrite(self, select: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> int:
+    def rewrite(self, select: Change, change: Change, unique_on: Sequence[str] = ()) -> int:
         """Pass through `change` the files that hold a row that `select` keeps, and return how many rows it kept."""
         with self.transaction():
-            current = self.read()
-            if self._is_rewritten_whole(current):
-                return run_together(self.spark, select(current).count, lambda: self.replace(change(current)))[0]
-            located = select(current.withColumn("_file", F.col("_metadata.file_path")))
             # One row per file: no more than the listing that Spark already holds to plan the scan.
-            hits = {decoded_path(uri): rows for uri, rows in located.groupBy("_file").count().collect()}
-            self._write(change(self._scan(self.schema, list(hits))), keep=self._paths_without(hits))
+            located = select(self._scan(self.paths, with_file=True)).groupBy("_file").count()
+            hits = {decoded_path(uri): rows for uri, rows in located.collect()}
+            self._write(change(self._scan(list(hits))), self._paths_without(hits), unique_on)
             return sum(hits.values())
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """`rewrite` the files that hold a key of `changes`."""
+    def merge(self, changes: DataFrame, keys: Sequence[str], change: Change, unique_on: Sequence[str] = ()) -> None:
+        """`rewrite` the files that hold a key of `changes`. With one file or none, there is nothing to choose from."""
         keyed = all_present(keys)
         with self.transaction():
             current = self.read()
-            if self._is_rewritten_whole(current):
-                self.replace(change(current))
+            if len(self.paths) <= 1 and len(current.inputFiles()) <= 1:
+                self.replace(change(current), unique_on)
             else:
                 wanted = changes.select(*keys).where(keyed).distinct()
-                self.rewrite(lambda rows: rows.where(keyed).join(wanted, list(keys), "left_semi"), change)
+                self.rewrite(lambda rows: rows.where(keyed).join(wanted, list(keys), "left_semi"), change, unique_on)
 
     def upsert(
         self,
@@ -156,37 +151,67 @@ class Table:
         update_columns: Sequence[str] | None = None,
         version: str | None = None,
     ) -> None:
-        """Apply `rowferry.operators.upsert.upsert` in one step."""
+        """Apply `rowferry.operators.upsert.upsert` in one step. Keys are compared in the table's types."""
         plan_columns(self.schema.names, changes.columns, keys, order_by, update_columns)
-        self.merge(changes, keys, lambda rows: upsert(rows, changes, keys, order_by, update_columns, version))
-
-    def _is_rewritten_whole(self, rows: DataFrame) -> bool:
-        """Whether the files cannot be told apart, or are so few that searching takes as long as rewriting them."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return self._version().partitioned or is_small(rows) or len(rows.inputFiles()) <= cores
+        typed = with_types_of(self.schema, changes)
+        unique_on = () if order_by is ONE_PER_KEY else keys
+        self.merge(typed, keys, lambda rows: upsert(rows, typed, keys, order_by, update_columns, version), unique_on)
 
     def _paths_without(self, files: Collection[str]) -> list[str]:
         """The table's paths less some files. Only a folder that holds one of them is spelled out file by file."""
         holders = {file[:end] for file in files for end, mark in enumerate(f"{file}/") if mark == "/"}
-        neighbours = self._scan(self.schema, [path for path in self.paths if path in holders]).inputFiles()
+        neighbours = self._scan([path for path in self.paths if path in holders]).inputFiles()
         return [path for path in (*self.paths, *map(decoded_path, neighbours)) if path not in holders]
 
-    def _scan(self, schema: StructType, paths: Sequence[str], partitioned: bool = False) -> DataFrame:
+    def _scan(self, paths: Sequence[str], with_file: bool = False) -> DataFrame:
+        version = self._existing_version()
         if not paths:
-            nulls = (F.lit(None).cast(one.dataType).alias(one.name, metadata=one.metadata) for one in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", not partitioned)
-        return reader.parquet(*map(literal_path, paths))
-
-    def _write(self, rows: DataFrame, keep: Sequence[str]) -> int:
+            nulls = (F.lit(None).cast(one.dataType).alias(one.name, metadata=one.metadata) for one in version.schema)
+            return self.spark.range(0).select(*nulls, *[F.lit("").alias("_file")] * with_file).limit(0)
+
+        def read(group: Sequence[str], **options: Any) -> DataFrame:
+            rows = self.spark.read.schema(version.schema).options(**options).parquet(*map(literal_path, group))
+            return rows.withColumn("_file", F.col("_metadata.file_path")) if with_file else rows
+
+        if not version.partition_by:
+            return read(paths, recursiveFileLookup=True)
+        # Spark reads folder names below one base at a time: the table's own folder, or a dataset that it started from.
+        own, groups = self.folder.path("data"), {}
+        for path in paths:
+            base = own if path.startswith(own) else path.partition(f"/{version.partition_by[0]}=")[0]
+            groups.setdefault(base, []).append(path)
+        columns = [*map(column, version.schema.names), *["_file"] * with_file]
+        return reduce(DataFrame.union, (read(group, basePath=base).select(*columns) for base, group in groups.items()))
+
+    def _write(self, rows: DataFrame, keep: Sequence[str], unique_on: Sequence[str]) -> int:
         schema = self.schema if self.exists() else define(rows.schema.toNullable())
-        path = self.folder.path(f"data/{unique_name('rows')}")
+        partition_by, keys = self._version().partition_by, primary_key(schema)
+        must_check = bool(keys) and not (unique_on and set(unique_on) <= set(keys))
+        has_range = must_check and isinstance(schema[keys[0]].dataType, IntegralType | StringType)
+        path = self.folder.path(f"data/{'_write=' if partition_by else ''}{unique_name('rows')}")
         figures = measured_write(
-            enforce(rows, schema), lambda frame: frame.write.options(**NO_SUCCESS_MARKER).parquet(path)
+            enforce(rows, schema),
+            lambda frame: frame.write.options(**NO_SUCCESS_MARKER).parquet(
+                path, partitionBy=list(partition_by) or None
+            ),
+            **({"lowest": F.min(column(keys[0])), "highest": F.max(column(keys[0]))} if has_range else {}),
         )
-        self._change(schema=schema, paths=(*keep, path) if figures["rows"] else tuple(keep), partitioned=False)
+        self._change(schema=schema)
+        if must_check and figures["rows"]:
+            in_range = column(keys[0]).between(figures["lowest"], figures["highest"]) if has_range else F.lit(True)
+            self._verify_keys(self._scan([path]), self._scan(keep).where(in_range) if keep else None, keys)
+        self._change(paths=(*keep, path) if figures["rows"] else tuple(keep))
         return figures["rows"]
 
+    def _verify_keys(self, new: DataFrame, old: DataFrame | None, keys: list[str]) -> None:
+        """Fail if a new key repeats, or is among the old ones in its range. Only new keys are ever grouped."""
+        claimed = new.select(*map(column, keys))
+        if old is not None:
+            claimed = claimed.union(old.select(*map(column, keys)).join(claimed, keys, "left_semi"))
+        counted = claimed.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
+        if example := counted.where(F.col("_rows") > 1).drop("_rows").first():
+            raise LoadError(f"the primary key of {self.name} would repeat: {example.asDict()}")
+
     def _change(self, **fields: Any) -> None:
         with self.transaction():
             self._pending = replace(self._pending, **fields)
@@ -210,13 +235,17 @@ class Table:
         dataset = Folder(self.spark, f"{self.folder.uri}.parquet")
         if not dataset.exists():
             return Version()
-        schema = self.spark.read.parquet(literal_path(dataset.uri)).schema
-        return Version(0, schema, (dataset.uri,), partitioned=dataset.has_entry_like("*=*"))
+        rows = self.spark.read.parquet(literal_path(dataset.uri))
+        example = decoded_path(rows.inputFiles()[0]).removeprefix(dataset.uri) if dataset.has_entry_like("*=*") else ""
+        return Version(0, rows.schema, (dataset.uri,), partition_by=tuple(re.findall("/([^/=]+)=", example)))
 
     def _load(self, number: int) -> Version:
         stored = json.loads(self.folder.read_text(_version_file(number)))
         schema = stored["schema"] and StructType.fromJson(stored["schema"])
-        return Version(number, schema, tuple(stored["paths"]), stored["properties"], stored["partitioned"])
+        partition_by = self._plain_dataset().partition_by if stored.get("partitioned") else stored.get(
+            "partition_by", ()
+        )
+        return Version(number, schema, tuple(stored["paths"]), stored["properties"], tuple(partition_by))
 
     def _publish(self, version: Version) -> None:
         schema = None if version.schema is None else version.schema.jsonValue()

@@ -1,17 +1,23 @@
 """Tables as text files: ordered exports, and the CSV that bulk loaders take."""
 
-from collections.abc import Mapping, Sequence
+import codecs
+import posixpath
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rowferry.errors import UsageError, require_positive
+from rowferry.errors import LoadError, UsageError, require_positive
 from rowferry.functions.csv_text import NULL_MARKER, csv_line, marker_collisions, split_fields
 from rowferry.operators.batches import with_batch_no
 from rowferry.operators.columns import column, require_distinct
 from rowferry.operators.ordering import number_as_read
-from rowferry.storage import literal_path
+from rowferry.session import numbered_tasks
+from rowferry.sources.record_files import SLICE_BYTES, Layout
+from rowferry.storage import Folder, literal_path, open_store, unique_name
 from rowferry.workspace import measured_write
 
 BULK_CHUNK_SIZE = 50_000
@@ -84,6 +90,46 @@ def export_rows(rows: DataFrame, folder: str, file_format: str, limit: int | Non
     return measured_write(rows, lambda frame: frame.write.options(**options).format(file_format).save(folder))["rows"]
 
 
+def export_file(rows: DataFrame, path: str, file_format: str, encoding: str = "utf-8", errors: str = "strict") -> int:
+    """Write rows, in the frame's order, to one new CSV or JSON-lines file, and return their number.
+
+    All tasks sort and format; a file takes one writer, so one task then streams their parts into it. A character
+    that the encoding lacks fails the export, or becomes '?' if `errors` is 'replace'.
+    """
+    spark, options, encoding = rows.sparkSession, _export_options(file_format), Layout(encoding).encoding
+    require_distinct(rows.columns)
+    if file_format == "csv":
+        line = csv_line([column(name) for name in rows.columns], null_marker="")
+        header = spark.sql("VALUES (1)").select(csv_line(list(map(F.lit, rows.columns)))).first()[0] + "\n"
+        lines = rows.select(F.when(line == "", '""').otherwise(line) if len(rows.columns) == 1 else line)
+    else:
+        header, lines = "", rows.select(F.to_json(F.struct("*"), dict(options)))
+    parent, name = posixpath.split(Folder(spark, path).uri)
+    folder = Folder(spark, parent)
+    if folder.exists(name):
+        raise LoadError(f"{path} already exists")
+
+    with folder.temporary("_export") as stage:
+        written = measured_write(lines, lambda frame: frame.write.text(f"{stage}/parts", lineSep="\n"))["rows"]
+        parts = sorted((part for part in Folder(spark, stage).names("parts") if part.startswith("part-")), key=len)
+
+        def join_parts(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (system, base), draft = open_store(stage), unique_name("draft")
+            encoder = codecs.getincrementalencoder(encoding)(errors)
+            with system.open_output_stream(f"{base}/{draft}", compression=None) as whole:
+                whole.write(encoder.encode(header))
+                for part in parts:
+                    with system.open_input_stream(f"{base}/parts/{part}", compression=None) as stream:
+                        for text in codecs.iterdecode(iter(partial(stream.read, SLICE_BYTES), b""), "utf-8"):
+                            whole.write(encoder.encode(text))
+                whole.write(encoder.encode("", final=True))
+            yield pa.record_batch({"draft": [draft]})
+
+        ((draft,),) = numbered_tasks(spark, 1).mapInArrow(join_parts, "draft string").collect()
+        folder.rename(f"{posixpath.basename(stage)}/{draft}", name)
+    return written
+
+
 def read_export(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
     """The rows of an export, each after its `position` from 1."""
     reader = spark.read.schema(schema).options(**_export_options(file_format), mode="FAILFAST")

@@ -1,31 +1,60 @@
 """Loading CSV files as they land."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.jobs.file_loads import refused_records, valid_records
 from rowferry.session import run_together
 from rowferry.sources.csv_objects import CsvOptions, typed_records
+from rowferry.sources.record_files import find_files, read_slices
 from rowferry.sources.table import Table
-from rowferry.storage import literal_path
+from rowferry.storage import Folder, literal_path
 from rowferry.streaming.runner import Batch, Follower, cached
 
 LEDGER_COLUMNS = "path string, readable boolean, rows_loaded bigint, rows_rejected bigint, total double"
 
 
-def watch_csv_files(spark: SparkSession, folder: str, options: CsvOptions = CsvOptions()) -> DataFrame:
-    """The non-empty `*.csv` files that arrive at any depth under `folder`, as a stream of objects."""
-    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+def load_landing_folder(
+    folder: str,
+    follower: Follower,
+    staging: Table,
+    quarantine: Table,
+    ledger: Table,
+    amount: str,
+    options: CsvOptions = CsvOptions(),
+) -> StreamingQuery:
+    """`load_landed_files` for the CSV files, of any size and gzipped or not, that arrive under `folder`."""
+    spark, root = ledger.spark, Folder(ledger.spark, folder).uri
+    names = {"recursiveFileLookup": True, "pathGlobFilter": "*.{[cC][sS][vV],[cC][sS][vV].[gG][zZ]}"}
     columns = "path string, modificationTime timestamp, length bigint, content binary"
-    files = reader.schema(columns).load(literal_path(folder))
-    return options.fill(files.select("path", F.col("modificationTime").alias("last_modified"), "content"))
+    arriving = spark.readStream.format("binaryFile").options(**names).schema(columns).load(literal_path(root))
+    listed = arriving.select(
+        F.substr("path", F.lit(len(root) + 2)).alias("path"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+    )
+
+    def open_files(news: DataFrame) -> DataFrame:
+        # Spark's file stream starts a batch for an empty file, but gives no row for it.
+        empty = find_files(spark, root, [".csv"])[0].where("wanted AND size = 0").drop("wanted")
+        files = news.unionByName(empty.join(ledger.read(), "path", "left_anti"))
+        return options.fill(read_slices(files, root, options.layout))
+
+    return load_landed_files(listed, follower, staging, quarantine, ledger, amount, open_files)
 
 
 def load_landed_files(
-    objects: DataFrame, follower: Follower, staging: Table, quarantine: Table, ledger: Table, amount: str
+    objects: DataFrame,
+    follower: Follower,
+    staging: Table,
+    quarantine: Table,
+    ledger: Table,
+    amount: str,
+    open_files: Callable[[DataFrame], DataFrame] = lambda objects: objects,
 ) -> StreamingQuery:
     """Append each arriving file's valid records to `staging`, once, and keep one `ledger` row per file.
 
@@ -34,7 +63,7 @@ def load_landed_files(
     """
 
     def handle(batch: Batch) -> None:
-        with cached(typed_records(batch.rows, staging.schema)) as records, ledger.transaction():
+        with cached(typed_records(open_files(batch.rows), staging.schema)) as records, ledger.transaction():
             additions = (
                 (staging, valid_records(records).select("row.*")),
                 (quarantine, refused_records(records)),

@@ -487,6 +487,24 @@ def _deployments(rng):
     return rows
 
 
+def _pool_leases(rng: random.Random) -> list[dict]:
+    def moment() -> datetime:
+        return datetime(2026, 3, 8, 2) + timedelta(seconds=rng.choice([0, 0, 0.000001, 1.5, 90]))
+
+    rows = [
+        {
+            "lease_id": lease_id,
+            "connection_id": rng.choice([None, 1, 1, 1, 2, lease_id]),
+            "requested_at": moment(),
+            "borrowed_at": rng.choice([None, moment(), moment()]),
+            "returned_at": rng.choice([None, moment(), moment()]),
+            "discarded": rng.choice([None, True, False]),
+        }
+        for lease_id in range(120)
+    ]
+    return rows + rows[::5]
+
+
 _SHARED = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events")
 _BUILDERS = {
     "source_orders": _source_orders,
@@ -501,4 +519,5 @@ _BUILDERS = {
     "error_rules": _error_rules,
     "connection_records": _connection_records,
     "deployments": _deployments,
+    "pool_leases": _pool_leases,
 }

@@ -97,7 +97,21 @@ def test_a_query_can_be_left_to_the_database(cli, capsys):
     assert "001-ada" in shown and "002" not in shown
 
 
-@pytest.mark.parametrize("method", [["--bulk"], ["--resume-by", "id"]])
+def test_a_database_binds_by_name_and_keeps_its_order(cli, capsys):
+    sql = "SELECT printf('%03d-%s', id, name) FROM people WHERE id >= :least ORDER BY id DESC"
+    assert cli("query", "shop", "--sql", sql, "-n", "least=int:1") == 0
+    shown = capsys.readouterr().out
+    assert shown.index("002-bo") < shown.index("001-ada")
+
+
+def test_a_database_is_kept_in_line_with_a_lake(spark, cli, lake, tmp_path):
+    lake.table("people").append(spark.sql("VALUES (2L, 'bo', 'blue'), (3L, 'cy', NULL) AS t(id, name, team)"))
+    assert cli("copy", "lake", "shop", "people", "--append") == 1
+    assert cli("sync", "lake", "shop", "people", "--key", "id", "--changed-at", "id") == 0
+    assert people_in(tmp_path) == [(2, "bo", "blue"), (3, "cy", None)]
+
+
+@pytest.mark.parametrize("method", [["--bulk"], ["--resume-by", "id"], ["--append"]])
 def test_every_way_of_copying_creates_its_target(cli, lake, method):
     assert cli("copy", "shop", "lake", "people", "--into", "staff", *method) == 0
     assert_same_rows(lake.table("staff").read().select("id", "name"), [(1, "ada"), (2, "bo")])

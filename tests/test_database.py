@@ -10,13 +10,13 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from rowferry.errors import LoadError, UsageError
+from rowferry.errors import LoadError, PartialLoadError, UsageError
 from rowferry.jobs.bulk_copy import copy_into_database
 from rowferry.operators.columns import define
 from rowferry.sources import database as database_module
 from rowferry.sources import jdbc
 from rowferry.sources.database import Database
-from rowferry.sources.dialects import DUCKDB, MYSQL, ORACLE, POSTGRES, SNOWFLAKE, SQLITE, dialect_named
+from rowferry.sources.dialects import DUCKDB, MYSQL, ORACLE, POSTGRES, SNOWFLAKE, SQLITE, catalog_field, dialect_named
 from rowferry.sources.endpoint import Endpoint, look_up_secret
 from rowferry.sources.registry import SourceRegistry
 from rowferry.sources.sqlite_files import SqliteFiles, write_sqlite_files
@@ -60,6 +60,24 @@ def test_other_types_survive_the_trip(spark, tmp_path, dialect):
     assert_same_rows(table.read(), rows)
 
 
+@pytest.mark.parametrize(
+    "declared, stored",
+    [("NUMERIC", 1.5e-20), ("DECIMAL(9,2)", 1.505), ("DATE", "2026-01-02 10:11:12"), ("INTEGER", 1.5)],
+)
+def test_a_value_that_its_declared_type_would_cut_fails_the_read(spark, tmp_path, declared, stored):
+    database = open_database(spark, tmp_path)
+    database.execute(f"CREATE TABLE t (value {declared})")
+    database.execute("INSERT INTO t VALUES (?)", params=[stored])
+    with pytest.raises(PythonException, match="cannot; read it as text|truncated"):
+        database.table("t").read().collect()
+    assert_same_rows(database.scan("SELECT value FROM t", [], define("value string")), [(str(stored),)])
+
+
+def test_catalogs_give_the_true_precision():
+    fields = [catalog_field("n", "numeric", 0, None, 0, *digits) for digits in ((30, 25), (None, 0), (60, 2))]
+    assert [field.dataType.simpleString() for field in fields] == ["decimal(30,25)", "decimal(38,0)", "string"]
+
+
 def test_a_table_name_may_carry_a_schema(spark, tmp_path):
     database = open_database(spark, tmp_path, DUCKDB)
     database.execute("CREATE SCHEMA reporting")
@@ -114,7 +132,7 @@ def test_a_failed_replacement_keeps_the_old_rows(spark, tmp_path):
     table.replace(spark.range(3))
     with pytest.raises(sqlite3.IntegrityError):
         table.replace(spark.range(5).union(spark.range(1)))
-    with pytest.raises(PythonException, match="IntegrityError"):
+    with pytest.raises(PartialLoadError, match="IntegrityError"):
         table.append(spark.range(1))
     assert (table.read().count(), database.table_names()) == (3, ["t"])
 

@@ -60,7 +60,7 @@ def split_csv(text, delimiter):
 def read_csv(item):
     """Why the file is unreadable, its column names, and each record's width and values by name."""
     text, delimiter = text_of(item), "," if item["delimiter"] is None else item["delimiter"]
-    if text is None or len(delimiter) != 1:
+    if text is None or len(delimiter) != 1 or delimiter in '"\r\n':
         return "undecodable" if text is None else "bad_delimiter", [], []
     lines = split_csv(text, delimiter)
     if not (names := item["column_names"] or next(lines, None)):

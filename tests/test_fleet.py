@@ -10,10 +10,12 @@ from functools import reduce
 
 import pytest
 
-from rowferry.operators.fleet import DEPLOYMENT_COLUMNS, PLAIN_PATHS, unloadable
+from rowferry.errors import UsageError
+from rowferry.operators.fleet import DEPLOYMENT_COLUMNS, PLAIN_PATHS, effective_settings, expand_files, unloadable
 from rowferry.operators.validation import rollout_gate
 from rowferry.plans import configuration
 from rowferry.plans.run import read_input
+from rowferry.sources.connections import Connections
 from tests.support import assert_same_rows, table_rows
 
 PLACEHOLDER = re.compile(r"\$\{(env|file|vault|keyvault):([^}]*)\}")
@@ -201,6 +203,7 @@ GATE_CASES = [
     ({"pool": {"size": 1, "timeout": None}}, "invalid_connections", "main: pool.size, pool.timeout"),
     ({"pool": {"min_size": 9, "pre_ping": "maybe"}}, "invalid_connections", "main: pool.min_size, pool.pre_ping"),
     ({"backend": "db2", "secret": "ssm:x"}, "invalid_connections", "main: backend, secret"),
+    ({"backend": "adls", "host": None}, "invalid_connections", "main: account"),
     ({"host": None}, "invalid_connections", "main: host"),
     ({"user": "${vault:absent}"}, "unresolved_placeholders", ""),
 ]
@@ -228,3 +231,28 @@ def test_the_gate_names_every_broken_setting(gate_cases):
 def test_a_lenient_gate_lets_unresolved_text_pass(gate_cases):
     gate = sorted(rollout_gate(gate_cases, strict=False).collect())[len(GATE_CASES) - 1]
     assert (gate.verdict, gate.unresolved_placeholders) == ("ok", 1)
+
+
+def test_malformed_options_in_the_environment_fail_the_gate(spark):
+    config = {"connections": {"main": {"backend": "sqlite", "database": "d"}}}
+    gate = Connections(spark, config, environment={"DB_MAIN_OPTIONS": "{sslmode: require"}).validate()
+    assert (gate.exit_code, gate.problems) == (2, "main: options")
+
+
+def test_a_file_nested_1200_deep_is_read_to_its_bottom(spark):
+    objects, arrays = '{"a":' * 1200 + '"${env:A}"' + "}" * 1200, "[" * 1200 + "1.0" + "]" * 1200
+    file = f'{{"connections": {{"main": {{"options": {objects}, "list": {arrays}}}}}}}'
+    deployments = spark.createDataFrame([(1, None, file, None, [("A", "x")], None)], DEPLOYMENT_COLUMNS)
+    expected = [("/options" + "/a" * 1200, "${env:A}"), ("/list", arrays)]
+    assert_same_rows(effective_settings(deployments).select("setting", "value"), expected)
+    assert_same_rows(expand_files(deployments).select("expanded"), [("x",)])
+
+
+def test_a_lake_needs_an_account_and_signs_in_by_the_form_of_its_secret(spark):
+    connections = Connections(spark, {"connections": {"lake": {"backend": "adls", "database": "raw"}}}, environment={})
+    with pytest.raises(UsageError, match="account"):
+        connections.open("lake")
+    options = {"account": "https://acct.blob.example.invalid"}
+    lake = connections.open("lake", options=options, secret="literal:AccountName=acct;AccountKey=made-up==")
+    assert lake.root == "abfss://raw@acct.dfs.example.invalid"
+    assert spark._jsc.hadoopConfiguration().get("fs.azure.account.key.acct.dfs.example.invalid") == "made-up=="

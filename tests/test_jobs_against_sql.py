@@ -14,6 +14,7 @@ PLANNED_BY_SIZE = [
     "copy_resume_after_stop",
     "delete_many_by_key",
     "events_chunked_scan",
+    "lake_connection_endpoints",
     "lake_delivery_check",
     "lake_manifest",
     "lake_overwrite_days",

@@ -3,8 +3,9 @@
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from rowferry.errors import LoadError, UsageError
@@ -12,10 +13,9 @@ from rowferry.jobs.file_loads import load_csv, load_staged_files
 from rowferry.jobs.lake_copies import copy_objects
 from rowferry.operators.columns import define
 from rowferry.sources.csv_objects import CsvOptions
-from rowferry.sources.day_folders import overwrite_days, publish_days, read_days
+from rowferry.sources.day_folders import DayExport
 from rowferry.sources.lake import delivery_states, list_objects, manifest, read_folder
 from rowferry.sources.text_files import encode_for_copy, read_csv, write_chunk_files
-from rowferry.storage import mounted_path
 from tests.support import assert_same_rows
 
 FILES = {"a/_SUCCESS": b"", "a/one (copy).gz": b"not gzip", "a/b/c/d/.deep": b"\x00\xff", "ab/x": b"x", "top": b"t"}
@@ -62,23 +62,35 @@ def test_an_object_cannot_escape_its_folder(spark, tmp_path):
 
 
 def test_days_are_published_marked_and_overwritten_one_by_one(spark, store):
-    export, day = store.table("events"), F.col("day")
+    root = Path(store.root, "events")
+    export, day = DayExport(spark, str(root)), F.col("day")
     rows = spark.sql("VALUES (1, DATE '2026-01-05'), (2, DATE '2026-01-06'), (3, NULL) AS t(id, day)")
-    publish_days(export, rows, day)
-    states = delivery_states(list_objects(spark, export.folder.uri, "publication"))
+
+    def on_disk():
+        """What a consumer finds that takes every marked folder."""
+        marked = [marker.parent for marker in root.rglob("_SUCCESS") if marker.read_bytes() == b""]
+        return {str(folder.relative_to(root)): pq.read_table(folder)["id"].to_pylist() for folder in marked}
+
+    for _ in range(2):
+        export.publish(rows, day)
+    assert on_disk() == {"2026/01/05": [1], "2026/01/06": [2], "unknown": [3]}
+    states = delivery_states(list_objects(spark, str(root))).where("folder <> ''")
     assert [row.state for row in states.collect()] == ["complete"] * 3
     with pytest.raises(LoadError):
-        publish_days(export, rows, day, overwrite=False)
+        export.publish(rows, day, overwrite=False)
 
-    before = set(export.paths)
-    overwrite_days(export, spark.sql("VALUES (20, DATE '2026-01-06'), (4, DATE '2026-01-07') AS t(id, day)"), day)
-    assert len(before & set(export.paths)) == 2
-    assert all((Path(mounted_path(path)) / "_SUCCESS").read_bytes() == b"" for path in export.paths)
+    before = {path: path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+    export.overwrite_days(spark.sql("VALUES (20, DATE '2026-01-06'), (4, DATE '2026-01-07') AS t(id, day)"), day)
+    assert on_disk() == {"2026/01/05": [1], "2026/01/06": [20], "2026/01/07": [4], "unknown": [3]}
+    assert sum(path.exists() and path.stat().st_mtime_ns == time for path, time in before.items()) == 2
     expected = [(1, "events/2026/01/05"), (20, "events/2026/01/06"), (4, "events/2026/01/07"), (3, "events/unknown")]
-    assert_same_rows(read_days(export).select("id", "folder"), expected)
+    assert_same_rows(export.read().select("id", "folder"), expected)
 
-    publish_days(export, rows.where("id = 1"), day)
-    assert export.read().count() == 1
+    with pytest.raises(PySparkException, match="stopped"):
+        export.publish(rows.withColumn("id", F.when(day.isNull(), F.raise_error("stopped")).otherwise(0)), day)
+    assert export.read().count() == 4
+    export.publish(rows.where("id = 1"), day)
+    assert on_disk() == {"2026/01/05": [1]}
 
 
 def test_each_chunk_is_one_file_in_key_order(spark, tmp_path):

@@ -5,6 +5,7 @@ import statistics
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowferry.jobs.training import train_and_score
 from rowferry.operators.error_families import error_families
@@ -73,12 +74,29 @@ def test_a_saved_model_predicts_as_it_did(spark, tmp_path):
     chunks = spark.range(1, 200).selectExpr(
         "'t' AS target_table", "'copy' AS load_method", "int(id * 10) AS chunk_rows", "int(id * 30) AS elapsed_ms"
     )
-    scored = train_and_score(DurationModel, chunks, chunks, str(tmp_path))
-    assert_same_rows(DurationModel.load(spark, str(tmp_path)).predict(chunks), scored)
+    scored = train_and_score(DurationModel, chunks, chunks, str(tmp_path), ["elapsed_ms"])
+    assert_same_rows(
+        DurationModel.load(spark, str(tmp_path)).predict(chunks).select("elapsed_ms", "predicted_ms"), scored
+    )
     assert all(row.predicted_ms == pytest.approx(row.elapsed_ms, rel=0.15) for row in scored.collect())
     assert "model_error" in (tmp_path / "quality.json").read_text()
 
 
+@pytest.mark.parametrize(
+    "job, table, time, label",
+    [
+        (failures.learn_error_recovery, "driver_errors", "occurred_at", "recovered"),
+        (load_history.learn_chunk_duration, "load_chunks", "logged_at", "elapsed_ms"),
+    ],
+)
+def test_later_labels_change_no_prediction(spark, data_dirs, tmp_path, job, table, time, label):
+    rows = spark.read.parquet(f"{data_dirs['given']}/{table}.parquet")
+    is_past = F.col(time) < F.lit(str(CUTOFF)).cast("timestamp_ntz")
+    changed = F.when(is_past, F.col(label)).otherwise(F.lit(1).cast(rows.schema[label].dataType))
+    rows.withColumn(label, changed).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, data_dirs["given"]))
+
+
 def test_like_messages_form_one_family(spark):
     # The messages, and the password in one of them, are made up.
     kinds = [

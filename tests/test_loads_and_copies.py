@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rowferry.errors import LoadError, UsageError
+from rowferry.errors import LoadError, PartialLoadError, UsageError
 from rowferry.functions.numbers import money_total
 from rowferry.jobs.bulk_copy import copy_through_stage
 from rowferry.jobs.copying import Cleaning, copy_changes, copy_resumably, copy_table, copy_tables, repair
@@ -30,15 +30,27 @@ def strict(store):
 def test_fifty_thousand_orders_total_to_the_cent(spark, store):
     table, progress = store.table("orders"), []
     orders = spark.range(1, 50_001).selectExpr("id", REGION, "id * 37 % 9973 / 100 AS amount")
-    report = load(orders, table, chunk_size=5000, on_progress=lambda done, total: progress.append((done, total)))
+    report = load(orders, table, chunk_size=5000, on_progress=lambda *heard: progress.append(heard))
     assert (report.rows_written, report.chunks) == (50_000, 10)
-    assert progress[-1][0] == progress[-1][1] > 0
+    assert progress == [(rows, 5000) for rows in range(5000, 50_001, 5000)]
     assert_same_rows(
         table.read().where("amount > 10").groupBy("region").agg(F.count("*"), money_total("amount")),
         [("AMER", 14_989, 821_496.88), ("APAC", 14_989, 821_480.41), ("EMEA", 14_990, 821_523.35)],
     )
 
 
+def test_progress_counts_rows_and_a_failing_callback_changes_nothing(spark, store, caplog):
+    heard = []
+
+    def listen(*figures):
+        heard.append(figures)
+        raise OSError("no display")
+
+    load(spark.range(25), store.table("t"), chunk_size=10, on_progress=listen)
+    assert (heard, store.table("t").row_count()) == ([(10, 10), (20, 10), (25, 5)], 25)
+    assert "no display" in caplog.text
+
+
 def test_a_report_reads_as_one_line():
     report = LoadReport("t", "copy", 50_000, 10, 2.0)
     assert str(report) == "50,000 row(s) into t in 10 chunk(s), 2.00s, 25,000 rows/s [copy]"
@@ -58,6 +70,26 @@ def test_a_load_that_repeats_the_primary_key_is_not_published(spark, strict):
     assert strict.read().count() == 1
 
 
+def test_no_other_way_of_writing_repeats_the_primary_key(spark, strict):
+    rows = spark.sql("SELECT 1L AS id, 'a' AS name")
+    copy_through_stage(rows, strict)
+    with pytest.raises(LoadError, match="primary key"):
+        copy_through_stage(rows, strict)
+    with pytest.raises(LoadError, match="primary key"):
+        upsert_feed(spark.sql("SELECT 1L AS id, 'b' AS name"), strict, ["name"], ["id"])
+    upsert_feed(spark.sql("VALUES ('7', 'x', 1), ('007', 'y', 2) AS t(id, name, turn)"), strict, ["id"], ["turn"])
+    assert_same_rows(strict.read(), [(1, "a"), (7, "y")])
+
+
+def test_a_small_update_by_sets_rewrites_only_its_file(spark, strict):
+    strict.append(spark.range(30, numPartitions=3).withColumn("name", F.lit("old")))
+    before = set(strict.read().inputFiles())
+    assert update_by_sets(
+        spark.sql("SELECT 5L AS id, 'new' AS name, 1 AS turn"), strict, ["id"], ["turn"], "times"
+    ) == 1
+    assert (len(before - set(strict.read().inputFiles())), strict.row_count()) == (1, 30)
+
+
 def test_missing_values_of_a_pandas_frame_arrive_as_null(spark, store):
     frame = pd.DataFrame(
         {"text": ["NaN", None], "value": [float("nan"), 1.5], "at": [pd.NaT, pd.Timestamp("2026-01-01")]}
@@ -103,7 +135,7 @@ def test_a_copy_that_loses_rows_is_not_published(spark, store):
 def test_a_copy_that_dies_resumes_after_its_last_commit(spark, store):
     source = spark.range(0, 75, 3).withColumn("value", F.col("id"))
     poisoned = source.withColumn("value", F.when(F.col("id") == 39, F.raise_error("disk full")).otherwise(F.col("id")))
-    with pytest.raises(PySparkException, match="disk full"):
+    with pytest.raises(PartialLoadError, match="disk full"):
         copy_resumably(poisoned, store.table("t"), "id", chunk_size=5, chunks_per_commit=2)
     committed = set(store.table("t").paths)
 
@@ -114,6 +146,21 @@ def test_a_copy_that_dies_resumes_after_its_last_commit(spark, store):
     assert_same_rows(store.table("t").read(), [(3 * n, 3 * n, n // 5 + 1, 1 if n < 10 else 2) for n in range(25)])
 
 
+def test_by_default_a_copy_that_dies_keeps_every_chunk_before_the_fault(spark, store):
+    poison = F.when(F.col("id") == 49_990, F.raise_error("disk full")).otherwise(0)
+    with pytest.raises(PartialLoadError) as failure:
+        copy_resumably(spark.range(50_000).withColumn("value", poison), store.table("t"), "id")
+    assert (failure.value.rows_written, failure.value.chunks, store.table("t").row_count()) == (49_000, 49, 49_000)
+
+
+def test_a_resumable_copy_refuses_or_quarantines_null_keys(spark, store):
+    source = spark.sql("VALUES (1L), (NULL), (2L) AS t(id)")
+    with pytest.raises(LoadError, match="null id"):
+        copy_resumably(source, store.table("t"), "id")
+    report = copy_resumably(source, store.table("t"), "id", quarantine=store.table("refused"))
+    assert (report.rows_written, report.counts["rejected"], store.table("refused").row_count()) == (2, 1, 1)
+
+
 def test_an_incremental_copy_takes_only_rows_from_the_mark_on(spark, store):
     source = spark.sql("VALUES (1, 10), (2, 20), (3, 20), (4, 30), (5, NULL) AS t(id, changed)")
     target = store.table("t")
@@ -145,6 +192,19 @@ def test_tables_are_compared_as_multisets(spark):
     assert compare_tables(table(row, row), table(row)) == TableComparison(3, 2, 1)
 
 
+@pytest.mark.parametrize(
+    "left, right, differing",
+    [
+        ("struct('x', string(NULL))", "struct(string(NULL), 'x')", 2),
+        ("array('p', NULL)", "array('p')", 2),
+        ("array(map(1, 'a', 2, NULL))", "array(map(2, NULL, 1, 'a'))", 0),
+        ("struct(map(1, map(2, 3)))", "struct(map(1, map(2, 4)))", 2),
+    ],
+)
+def test_nested_values_are_compared_exactly(spark, left, right, differing):
+    assert compare_tables(*(spark.sql(f"SELECT {value} AS v") for value in (left, right))).differing_rows == differing
+
+
 def test_a_second_repair_changes_nothing(spark, store, strict):
     strict.append(spark.sql("VALUES (1L, 'a'), (2L, 'drifted'), (3L, 'gone'), (4L, 'd') AS t(id, name)"))
     source = spark.sql("VALUES (1L, 'a'), (2L, 'b'), (4L, NULL), (5L, 'e') AS t(id, name)")

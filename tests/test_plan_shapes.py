@@ -64,7 +64,7 @@ def test_rows_that_tasks_fetch_are_never_taken_to_be_small(spark, data_dirs):
 
 def test_the_items_of_one_huge_row_are_shared_between_tasks(spark):
     rows = spark.sql("SELECT 1 AS id, sequence(1, 200000) AS items")
-    exploded = explode_evenly(rows, rows["items"], "id", ["id"]).selectExpr(
+    exploded = explode_evenly(rows, rows["items"], ["id"], ["id"]).selectExpr(
         "item = item_no AS in_place", "spark_partition_id() AS task"
     )
     shares = exploded.groupBy("in_place", "task").count().collect()

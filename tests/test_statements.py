@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 
 from rowferry.errors import LoadError, UsageError
-from rowferry.jobs.statements import export_query, first_row, query, run_statement, scalar, typed_params
+from rowferry.jobs.statements import Statement, export_query, first_row, query, run_statement, scalar, typed_params
 from rowferry.operators.columns import define
 from rowferry.plans import reads
 from tests.support import as_tuples, assert_same_rows, run_sql
@@ -124,7 +124,21 @@ def test_a_script_gives_rows_counts_and_exit_codes(spark, data_dir):
     def count(sql):
         return as_tuples(run_sql(data_dir, f"SELECT count(*) FROM {sql}"))[0][0]
 
-    results = reads.run_user_statement(spark, data_dir).collect()
+    script = [
+        ("SELECT kind, count(*) AS events FROM app_events WHERE value > ? GROUP BY kind", ["float:50"]),
+        ("UPDATE warehouse_orders SET status = ? WHERE status = ?", ["open", "new"]),
+        ("DELETE FROM warehouse_orders WHERE region = 'EMEA'", []),
+        ("DELETE FROM warehouse_orders WHERE amount <= ?", ["int:0"]),
+        (
+            """INSERT INTO warehouse_orders (order_id, order_ref, customer, region, amount)
+            SELECT order_id, order_id, coalesce(customer, ?), coalesce(region, ?), amount_cents / 100
+            FROM source_orders ANTI JOIN warehouse_orders USING (order_id) WHERE amount_cents > ?""",
+            ["unknown", "unknown", "int:0"],
+        ),
+        ("SELECT status, count(*) AS orders FROM warehouse_orders GROUP BY status", []),
+    ]
+    statements = [Statement(number, *step, guard="error") for number, step in enumerate(script, 1)]
+    results = reads.run_user_statement(spark, data_dir, statements).collect()
     kept = "(FROM warehouse_orders WHERE amount > 0)"
     inserted = count(f"source_orders ANTI JOIN {kept} USING (order_id) WHERE amount_cents > 0")
     assert {row.statement_no: (row.exit_code, row.affected_rows) for row in results} == {
@@ -137,3 +151,22 @@ def test_a_script_gives_rows_counts_and_exit_codes(spark, data_dir):
     }
     by_status = [json.loads(row.row) for row in results if row.statement_no == 6 and row.row]
     assert sum(group["orders"] for group in by_status) == count(kept) + inserted
+
+
+def test_the_stored_script_keeps_order_limits_and_constraints(spark, data_dirs):
+    results = reads.run_user_statement(spark, data_dirs["given"]).orderBy("row_no").collect()
+    outcomes = {row.statement_no: row for row in results}
+
+    def rows_of(number):
+        found = [row for row in results if row.statement_no == number]
+        assert [row.row_no for row in found] == list(range(1, len(found) + 1))
+        return [tuple(json.loads(row.row).values()) for row in found]
+
+    codes = {code: sorted(number for number, row in outcomes.items() if row.exit_code == code) for code in (1, 2)}
+    assert codes == {1: [150, 160, 180, 200, 220, 230], 2: [50, 100, 190, 210, 240, 250, 260]}
+    assert "primary key" in outcomes[150].error and "customer may not be null" in outcomes[160].error
+    assert not any("'" in row.error for row in results if row.error)
+    ordered = "SELECT order_id, customer, amount_cents FROM source_orders WHERE region = 'LATAM' ORDER BY 3 DESC, 1"
+    assert rows_of(20) == as_tuples(run_sql(data_dirs["given"], ordered))
+    assert len(rows_of(30)) == 25
+    assert rows_of(270) == [(-7, "00420", "null", 62.5, "new")]

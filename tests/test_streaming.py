@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rowferry.operators.columns import define
-from rowferry.streaming.landing import LEDGER_COLUMNS, load_landed_files, watch_csv_files
+from rowferry.streaming.landing import LEDGER_COLUMNS, load_landing_folder
 from rowferry.streaming.monitor import STATUS_COLUMNS, monitor_loads
 from rowferry.streaming.runner import Batch, Follower, watch_folder
 from rowferry.streaming.tables import copy_once, keep_totals, upsert_latest
@@ -101,11 +101,11 @@ def test_ledger_and_staging_agree_on_files_from_a_real_folder(spark, store, tmp_
     staging = store.table("staging").create(define("id bigint not null, amount double"))
     ledger = store.table("ledger").create(define(LEDGER_COLUMNS))
     (tmp_path / "landing").mkdir()
-    for name in ("first.csv", "same again.csv"):
+    (tmp_path / "landing" / "empty.csv").touch()
+    folder, refused = str(tmp_path / "landing"), store.table("refused")
+    for name in ("first.csv", "same again.CSV"):
         (tmp_path / "landing" / name).write_text("id,amount\n1,2.5\n1,2.5\nx,1\n")
-        stream = watch_csv_files(spark, str(tmp_path / "landing"))
-        run_with_a_crash(
-            lambda follower: load_landed_files(stream, follower, staging, store.table("refused"), ledger, "amount")
-        )
-    assert_same_rows(ledger.read().drop("path"), [(True, 2, 1, 5.0)] * 2)
-    assert (staging.read().count(), store.table("refused").read().count()) == (4, 2)
+        run_with_a_crash(lambda follower: load_landing_folder(folder, follower, staging, refused, ledger, "amount"))
+    loaded = [(name, True, 2, 1, 5.0) for name in ("first.csv", "same again.CSV")]
+    assert_same_rows(ledger.read(), [*loaded, ("empty.csv", False, 0, 0, 0.0)])
+    assert (staging.read().count(), refused.read().count()) == (4, 3)

@@ -11,7 +11,7 @@ from rowferry.errors import LoadError, UsageError
 from rowferry.operators.columns import define
 from rowferry.sources.table import Table
 from rowferry.storage import mounted_path
-from rowferry.workspace import materialise, shared_folder, staging_folder
+from rowferry.workspace import materialise, shared_folder, staging_folder, temporary_steps
 from tests.support import assert_same_rows
 
 
@@ -96,8 +96,17 @@ def test_a_plain_dataset_is_read_and_never_changed(spark, store):
 def test_a_partitioned_dataset_keeps_the_columns_in_its_folder_names(spark, store, change):
     rows = spark.range(40).selectExpr("id", "int(id % 20) AS day")
     rows.where("id > 0").write.partitionBy("day").parquet(f"{store.root}/numbers.parquet")
-    change(store.table("numbers"), rows.where("id = 0"))
+    table = store.table("numbers")
+    before = set(table.read().inputFiles())
+    change(table, rows.where("id = 0"))
     assert_same_rows(store.table("numbers").read(), rows)
+    (added,) = set(table.read().inputFiles()) ^ before
+    assert "/day=0/" in added
+
+    table.upsert(spark.sql("VALUES (0L, 7), (1L, 7) AS t(id, day)"), ["id"], ["id"])
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert_same_rows(table.read().where("day = 7").select("id"), [(0,), (1,), (7,), (27,)])
+    assert table.row_count() == 40
 
 
 @pytest.mark.parametrize("name", ["absent", "../outside", ""])
@@ -123,3 +132,11 @@ def test_a_staging_folder_is_purged_after_a_failure(spark):
         spark.range(1).write.csv(f"{stage}/files")
         raise LoadError("stopped")
     assert not Path(mounted_path(stage)).exists()
+
+
+def test_only_what_is_kept_outlives_a_block_of_temporary_steps(spark):
+    with temporary_steps(spark) as keep:
+        step = materialise(spark.range(3))
+        result = keep(step)
+    assert not any(Path(mounted_path(file)).exists() for file in step.inputFiles())
+    assert result.count() == 3

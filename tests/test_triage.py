@@ -2,10 +2,12 @@
 
 import pytest
 
+from rowferry.functions.retry_rules import is_retryable
 from rowferry.operators.retries import schedules
 from rowferry.operators.triage import classify
+from rowferry.plans.failures import classify_errors_default_rules
 from rowferry.plans.run import read_inputs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table_rows
 
 CONNECTION_COLUMNS = """connection_id bigint, retry struct<max_attempts: int, initial_backoff: double,
     max_backoff: double, multiplier: double, max_elapsed: double, jitter: string>"""
@@ -34,3 +36,45 @@ def test_a_rule_book_of_several_passes_gives_the_same_verdicts(spark, data_dirs)
     errors, rules = read_inputs(spark, data_dirs["awkward"], "driver_errors", "error_rules")
     assert_same_rows(classify(errors, rules, rules_per_pass=5), classify(errors, rules))
     assert {row.stage for row in classify(errors, rules.limit(0)).collect()} == {"unknown"}
+
+
+BUILT_IN_CASES = [
+    ("postgres", "ValueError", None, "08003", "connection reset", False),
+    ("postgres", "DatabaseError", None, "40p01", "", True),
+    ("postgres", "OperationalError", None, "28P01", "timeout", False),
+    ("postgres", "InterfaceError", None, None, "", True),
+    ("mysql", "DatabaseError", "1290", None, "", True),
+    ("mysql", "DatabaseError", "2077", None, "", True),
+    ("mysql", "DatabaseError", "1364", "HY000", "", False),
+    ("mysql", "DatabaseError", "3981", "HY000", "", True),
+    ("oracle", "DatabaseError", "25408", None, "", True),
+    ("oracle", "DatabaseError", "1017", None, "ORA-03113", False),
+    ("oracle", "DatabaseError", None, None, "ORA-00054: resource busy", True),
+    ("oracle", "DatabaseError", "1213", None, "", False),
+    ("snowflake", "ProgrammingError", "000604", None, "", True),
+    ("snowflake", "OperationalError", "2003", None, "", False),
+    ("snowflake", "DatabaseError", None, None, "Expired\nsession token", True),
+    ("snowflake", "DatabaseError", None, "08001", "timeout", False),
+    ("sqlite", "OperationalError", None, None, "database table is locked", True),
+    ("sqlite", "OperationalError", None, None, "timeout", False),
+    ("adls", "HttpResponseError", "429", None, "", True),
+    ("adls", "HttpResponseError", "403", None, "try again", False),
+    (None, "RuntimeError", None, None, "syntax error near TIMEOUT", False),
+    (None, "OSError", None, None, "Permission denied", False),
+    (None, "BrokenPipeError", None, None, "", True),
+    (None, "FileNotFoundError", None, None, "", False),
+    (None, "RuntimeError", None, None, "Server is THROTTLING", True),
+]
+
+
+def test_the_built_in_rules_judge_logged_and_raised_errors_alike(spark):
+    columns = "backend string, error_type string, error_code string, sql_state string, message string, expected boolean"
+    assert classify(spark.createDataFrame(BUILT_IN_CASES, columns)).where("retryable <> expected").collect() == []
+    for backend, error_type, code, state, message, expected in BUILT_IN_CASES:
+        error = type(error_type, (Exception,), {"errno": code, "sqlstate": state})(message)
+        assert is_retryable(backend, error) == expected
+
+
+def test_the_built_in_rules_give_each_error_one_verdict(spark, data_dir):
+    ids = {(row["error_id"],) for row in table_rows(data_dir, "driver_errors")}
+    assert_same_rows(classify_errors_default_rules(spark, data_dir).dropna(subset="retryable").select("error_id"), ids)
