@@ -307,7 +307,7 @@ def repair(
     refusal = _refusal(target, source)
     accepted, reject = set_aside(source, refusal, quarantine)
     counts = {name: F.count_if(action == name) for name in ("inserted", "updated", "deleted")}
-    compared = [name for name in source.columns if name not in ignored]
+    compared = [name for name in source.columns if name in keys or name not in ignored]
     with as_one_unit(target):
         verdicts = compare_rows(source, target.snapshot(compared), keys, tolerances, ignored)
         decide = partial(materialise_measured, _repair_plan(verdicts, refusal, keys), **counts)

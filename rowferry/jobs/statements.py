@@ -13,10 +13,10 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.errors import EXIT_OK, LoadError, UsageError, exit_code
+from rowferry.errors import EXIT_OK, UsageError, exit_code
 from rowferry.functions.masking import MASK
 from rowferry.functions.sql_text import guard_action, guard_reason, typed_literal
-from rowferry.jobs.table_changes import apply_change, changed_table, count_marks, first_word, returns_rows
+from rowferry.jobs.table_changes import apply_change, changed_table, first_word, returns_rows, with_named_params
 from rowferry.operators.columns import column, define
 from rowferry.operators.ordering import number_as_read
 from rowferry.reporting import log
@@ -149,8 +149,7 @@ def _run(store: Store, sql: str, params: Params, limit: int | None, position: st
         if returns_rows(sql):
             return Outcome(rows=answer(store, sql, params, limit, position))
         return Outcome(affected=store.execute(sql, params=params))
-    if isinstance(params, list) and len(params) != count_marks(sql):
-        raise LoadError(f"the statement takes {count_marks(sql)} parameter(s), not {len(params)}")
+    sql, params = with_named_params(sql, params) if isinstance(params, list) else (sql, params)
 
     names = {name.lower(): name for name in store.table_names()}
     mentioned = names if first_word(sql) == "show" else set(re.findall(r"\w+", sql.lower()))

@@ -1,16 +1,17 @@
 """INSERT, UPDATE and DELETE for Parquet tables, on which Spark itself refuses them.
 
-A statement is only cut at its top-level keywords. Every expression in it is handed to Spark SQL as written, in the
-same order, so that parameters bind as they would in the whole statement.
+A statement is only cut at its top-level keywords. Every expression in it is handed to Spark SQL as written.
 """
 
 import re
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.errors import UsageError
+from rowferry.errors import LoadError, UsageError
 from rowferry.operators.columns import column, primary_key, require_among
 from rowferry.reporting import log
 from rowferry.sources.table import Table
@@ -41,9 +42,15 @@ def returns_rows(sql: str) -> bool:
     return word in _QUERY_WORDS and not (word in ("with", "from") and _WRITING.search(_outline(sql)))
 
 
-def count_marks(sql: str) -> int:
-    """How many positional parameters a statement asks for."""
-    return _COMMENT_OR_STRING.sub(" ", sql).count("?")
+def with_named_params(sql: str, params: Sequence[Any]) -> tuple[str, dict[str, Any]]:
+    """The statement with a name for each `?`, and the values by name. Spark 4.1 mixes up five or more positions."""
+    masked = _COMMENT_OR_STRING.sub(lambda found: " " * len(found[0]), sql)
+    marks = [-1, *(found.start() for found in re.finditer(r"\?", masked))]
+    if len(marks) - 1 != len(params):
+        raise LoadError(f"the statement takes {len(marks) - 1} parameter(s), not {len(params)}")
+    named = {f"param{number}": value for number, value in enumerate(params, 1)}
+    pieces = (f"{sql[start + 1 : end]} :{name} " for (start, end), name in zip(pairwise(marks), named))
+    return "".join(pieces) + sql[marks[-1] + 1 :], named
 
 
 def changed_table(sql: str) -> str:
@@ -55,6 +62,7 @@ def apply_change(table: Table, sql: str, params: list[Any] | dict[str, Any]) ->
 
     A row for which the condition is unknown is left alone. A change that breaks NOT NULL or the primary key fails.
     """
+    sql, params = with_named_params(sql, params) if isinstance(params, list) else (sql, params)
     clauses = _clauses(sql)
     with table.transaction():
         affected = _insert(table, clauses, params) if "query" in clauses else _update_or_delete(table, clauses, params)
@@ -62,7 +70,7 @@ def apply_change(table: Table, sql: str, params: list[Any] | dict[str, Any]) ->
     return affected
 
 
-def _insert(table: Table, clauses: dict[str, str], params: list[Any] | dict[str, Any]) -> int:
+def _insert(table: Table, clauses: dict[str, str], params: dict[str, Any]) -> int:
     names = [_name(item) for item in _items(clauses["columns"][1:-1])] if "columns" in clauses else table.schema.names
     rows = table.spark.sql(clauses["query"], params)
     if len(rows.columns) != len(names):
@@ -70,7 +78,7 @@ def _insert(table: Table, clauses: dict[str, str], params: list[Any] | dict[str,
     return table.append(rows.toDF(*names))
 
 
-def _update_or_delete(table: Table, clauses: dict[str, str], params: list[Any] | dict[str, Any]) -> int:
+def _update_or_delete(table: Table, clauses: dict[str, str], params: dict[str, Any]) -> int:
     pairs = (item.partition("=") for item in _items(clauses.get("assignments", "")))
     assignments = {_name(name): value for name, _, value in pairs}
     require_among("updated columns", assignments, table.schema.names)

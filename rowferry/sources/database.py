@@ -44,7 +44,8 @@ _RECEIPT = ("task_no", "batch_no")
 _RECEIPT_COLUMNS = "task_no bigint, batch_no bigint, batch_rows bigint"
 
 # Turns a chunk of rows into the step that writes it on a cursor, so that little is left to do while locks are held.
-type ChunkWriter = Callable[[Sequence[tuple]], Callable[[Any], None]]
+# Unlike a `type` statement, a plain alias can travel to executors that lack this package.
+ChunkWriter = Callable[[Sequence[tuple]], Callable[[Any], None]]
 
 
 class Sent(NamedTuple):

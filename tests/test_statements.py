@@ -93,6 +93,10 @@ def test_queries_bind_by_position_and_by_name(spark, store, items):
     assert not spark.catalog.tableExists("items")
 
 
+def test_many_positional_parameters_keep_their_order(store):
+    assert tuple(first_row(store, f"SELECT '?', {', '.join('?' * 11)} -- ?", range(11))) == ("?", *range(11))
+
+
 def test_both_ways_of_binding_give_the_same_totals(spark, data_dirs):
     named = reads.bound_query_totals(spark, data_dirs["given"], {"kind": "purchase", "above": 50.0})
     assert_same_rows(named, reads.bound_query_totals(spark, data_dirs["given"]))
