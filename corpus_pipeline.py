@@ -5,6 +5,8 @@ with. Null ids, null texts and repeated rows pass through like any others, until
 each text; an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rowferry.llm.near_duplicates import drop_near_duplicates
 from rowferry.llm.queries import read_table, toxicity_model
 from rowferry.llm.tokens import default_tokenizer, token_counts
 from rowferry.llm.toxicity import drop_toxic
+from rowferry.session import start_session
 from rowferry.workspace import materialise, temporary_steps
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = materialise(stage(spark, docs, sf_dir))
         return keep(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the batches")
+    args = parser.parse_args()
+    run(start_session(), args.data_dir).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
