@@ -33,9 +33,9 @@ _KINDS = {dict: "object", list: "array", str: "string", bytes: "number", bool: "
 _ESCAPE = re.compile(r"(\\\\|\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w)|\\u[dD][89a-fA-F][0-9a-fA-F]{2}")
 
 
-def parse_settings(text: Column, layer: str, under: str) -> Column:
-    """The settings array of a JSON object that stands at the path `under`; null for any other text."""
-    return _from_object(text, _SETTINGS, lambda root: _leaves(root, under, layer))
+def parse_settings(texts: Column, layer: str, under: str) -> Column:
+    """For each JSON object in an array, the settings that it has at the path `under`; null for any other text."""
+    return _from_object(texts, pa.list_(_SETTINGS), lambda root: _leaves(root, under, layer))
 
 
 def parse_named_settings(text: Column, layer: str) -> Column:
@@ -105,14 +105,16 @@ def _from_object(text: Column, result: pa.DataType, convert: Callable[[dict], An
     def parse_json(documents: pa.Array) -> pa.Array:
         decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
 
-        def parse(document: str) -> Any:
+        def parse(document: str | list[str] | None) -> Any:
+            if isinstance(document, list):
+                return list(map(parse, document))
             try:
-                root = decoder.decode(_ESCAPE.sub(lambda found: found[1] or "?", document))
+                root = decoder.decode(_ESCAPE.sub(lambda found: found[1] or "?", document or ""))
             except ValueError:
                 return None
             return convert(root) if isinstance(root, dict) else None
 
-        return pa.array([parse(document) if document else None for document in documents.to_pylist()], result)
+        return pa.array(map(parse, documents.to_pylist()), result)
 
     # Marked as nondeterministic only so that the optimiser does not repeat the parse inside later filters.
     return F.arrow_udf(parse_json, from_arrow_type(result)).asNondeterministic()(text)

@@ -42,8 +42,11 @@ TARGET_COLUMNS = {
 }
 
 
-def open_files(deployments: DataFrame) -> DataFrame:
-    """Add the parsed `file`, replace `profile` by the active one, and add the `problem` that stops it loading."""
+def open_files(deployments: DataFrame, **also_parsed: Column) -> DataFrame:
+    """Add the parsed `file`, replace `profile` by the active one, and add the `problem` that stops it loading.
+
+    Columns that are `also_parsed` share the file's one trip to Python.
+    """
     profile, profiles = F.col("profile"), F.col("file.profiles")
     active = F.coalesce(F.nullif(profile, F.lit("")), F.nullif(F.col("file.default_profile"), F.lit("")))
     problem = first_name_where(
@@ -52,7 +55,7 @@ def open_files(deployments: DataFrame) -> DataFrame:
             "undefined_profile": (F.size(profiles) > 0) & ~F.array_contains(F.map_keys(profiles), profile),
         }
     )
-    opened = deployments.withColumn("file", parse_config_file(F.col("config_json")))
+    opened = deployments.withColumns({"file": parse_config_file(F.col("config_json")), **also_parsed})
     return opened.withColumn("profile", active).withColumn("problem", problem)
 
 
@@ -74,16 +77,20 @@ def resolve_connections(deployments: DataFrame, with_code: bool = True) -> DataF
         F.coalesce(active["connections"], F.create_map()),
         lambda _, shared, own: merge_settings(shared, own),
     )
-    opened = open_files(deployments).withColumns(
+    option_texts = F.map_filter("variables", lambda name, _: name.endswith("_OPTIONS"))
+    parsed = {"_options": parse_settings(F.map_values(option_texts), "environment", under="/options/")}
+    if with_code:
+        parsed["_overrides"] = parse_named_settings(F.col("overrides_json"), "code")
+    opened = open_files(deployments.withColumn("variables", pairs_to_map(F.col("env_vars"))), **parsed).withColumns(
         {
             "_defaults": merge_settings(file["defaults"], active["defaults"]),
-            "variables": pairs_to_map(F.col("env_vars")),
+            "_entries": F.when(F.col("problem").isNull(), entries),
+            "_options": F.map_from_arrays(F.map_keys(option_texts), "_options"),
         }
     )
     settings = merge_settings(merge_settings(F.col("_defaults"), F.col("_entry")), _environment_layer())
-    loadable_entries = F.explode_outer(F.when(F.col("problem").isNull(), entries)).alias("connection_name", "_entry")
+    loadable_entries = F.explode_outer("_entries").alias("connection_name", "_entry")
     if with_code:
-        opened = opened.withColumn("_overrides", parse_named_settings(F.col("overrides_json"), "code"))
         connections = opened.select("*", loadable_entries).withColumn("_code", _code_layer())
         settings = merge_settings(settings, F.col("_code"))
     else:
@@ -169,7 +176,7 @@ def _with_own_variables(connections: DataFrame) -> DataFrame:
     return (
         connections.withColumn("_prefix", F.concat(F.lit(VARIABLE_PREFIX), token, F.lit("_")))
         .withColumn("_fields", F.transform_keys(own, lambda name, _: F.substr(name, F.length(prefix) + 1)))
-        .withColumn("_options", parse_settings(F.col("_fields")["OPTIONS"], "environment", under="/options/"))
+        .withColumn("_options", F.col("_options")[F.concat(prefix, F.lit("OPTIONS"))])
     )
 
 

@@ -16,7 +16,7 @@ import re
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,7 @@ from rowferry.errors import LoadError, UsageError
 from rowferry.functions.sql_text import DEFAULT_GUARD_MODE
 from rowferry.operators.columns import all_present, column, define, enforce, primary_key, require_among, with_types_of
 from rowferry.operators.upsert import ONE_PER_KEY, Order, plan_columns, upsert
+from rowferry.session import run_together
 from rowferry.storage import NO_SUCCESS_MARKER, Folder, decoded_path, literal_path, unique_name
 from rowferry.workspace import measured_write
 
@@ -154,8 +155,21 @@ class Table:
         """Apply `rowferry.operators.upsert.upsert` in one step. Keys are compared in the table's types."""
         plan_columns(self.schema.names, changes.columns, keys, order_by, update_columns)
         typed = with_types_of(self.schema, changes)
-        unique_on = () if order_by is ONE_PER_KEY else keys
-        self.merge(typed, keys, lambda rows: upsert(rows, typed, keys, order_by, update_columns, version), unique_on)
+        change = partial(
+            upsert, changes=typed, keys=keys, order_by=order_by, update_columns=update_columns, version=version
+        )
+        steps = [partial(self.merge, typed, keys, change, unique_on=keys)]
+        if order_by is ONE_PER_KEY and set(keys) <= set(primary_key(self.schema)):
+            # The merge takes the feed's word that no key repeats in it, so that is checked alongside.
+            steps.append(partial(self._verify_keys, typed.where(all_present(keys)), None, list(keys)))
+        with self.transaction():
+            run_together(self.spark, *steps)
+
+    def compact(self) -> None:
+        """Rewrite the table as files of neighbouring keys, so that later changes and key checks touch few of them."""
+        keys, rows = primary_key(self.schema), self.read()
+        order = list(map(column, [*self._version().partition_by, *keys]))
+        self.replace(rows.orderBy(*order) if order else rows.hint("rebalance"), unique_on=keys)
 
     def _paths_without(self, files: Collection[str]) -> list[str]:
         """The table's paths less some files. Only a folder that holds one of them is spelled out file by file."""

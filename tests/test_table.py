@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import LoadError, UsageError
 from rowferry.operators.columns import define
+from rowferry.operators.upsert import ONE_PER_KEY
 from rowferry.sources.table import Table
 from rowferry.storage import mounted_path
 from rowferry.workspace import materialise, shared_folder, staging_folder, temporary_steps
@@ -82,6 +83,20 @@ def test_an_upsert_rewrites_only_the_files_it_touches(spark, store):
     assert_same_rows(table.read(), [(key, "new" if key in (-1, 5) else "old") for key in range(-1, files * 10)])
 
 
+def test_compaction_puts_neighbouring_keys_into_the_same_files(spark, people, nothing_is_small):
+    for remainder in range(2):
+        people.append(spark.range(remainder, 400, 2).withColumn("name", F.lit("x")).repartition(4))
+    people.compact()
+    files = people.read().groupBy("_metadata.file_path").agg(F.max("id") - F.min("id") + 1, F.count("*")).collect()
+    assert all(span == rows for _, span, rows in files) and people.row_count() == 400
+
+
+def test_a_feed_that_wrongly_claims_one_row_per_key_is_refused(spark, people):
+    with pytest.raises(LoadError, match="primary key"):
+        people.upsert(spark.sql("VALUES ('7', 'a'), ('007', 'b') AS t(id, name)"), ["id"], ONE_PER_KEY)
+    assert people.row_count() == 0
+
+
 def test_a_plain_dataset_is_read_and_never_changed(spark, store):
     spark.range(4).write.parquet(f"{store.root}/numbers.parquet")
     stored = sorted(Path(f"{store.root}/numbers.parquet").iterdir())
