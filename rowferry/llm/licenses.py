@@ -3,7 +3,7 @@
 Shingles are pairs of neighbouring words, without case or punctuation. A notice may be three words in a book, so the
 text is not sketched whole: overlapping windows of a few shingles are, and their bands are looked up among those of
 the templates' windows. A collision tells where a template would begin; the share of its shingles that really stands
-there decides. The scan shuffles nothing but its collisions.
+there decides. The scan shuffles nothing but the few words around its collisions.
 """
 
 import math
@@ -12,12 +12,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowferry.errors import UsageError, require_positive
 from rowferry.functions.collections import computed_once
-from rowferry.llm.corpus import doc_id, row_key, texts, whole_text
+from rowferry.llm.corpus import doc_id, row_key, texts
 from rowferry.llm.license_notices import LICENSE_NOTICES
 from rowferry.llm.phrase_index import ascii_lower
 from rowferry.operators.sizing import measured_side
@@ -27,6 +27,8 @@ _WORD = r"[a-z0-9\p{L}\p{N}]+"
 _HASH_MASK = (1 << 31) - 1
 # One pass over the corpus looks for at most so many template bands, which bounds what it broadcasts.
 _BANDS_PER_PASS = 1_000_000
+# A longer template is verified in sections of so many shingles, which bounds the words that a collision carries along.
+_SECTION_SHINGLES = 64
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Banding:
         return math.ceil(math.log(1 - self.recall) / math.log(1 - (2 / self.window) ** self.rows))
 
     def keys(self, split: DataFrame, width: int, stride: int) -> DataFrame:
-        """Replace each row's `words` by the `position` and `band_key` of every band of its windows."""
+        """A row for every band of every window over `words`: its `position`, hashed shingles and `band_key`."""
         position, last_shingle = F.col("position"), F.array_size("words") - 2
         windows = split.where(last_shingle >= 0).withColumn(
             "position", F.explode(F.sequence(F.lit(0), F.greatest(last_shingle - 1, F.lit(0)), F.lit(stride)))
@@ -65,12 +67,12 @@ class Banding:
 
         draws = random.Random(0)
         factors = [[draws.getrandbits(31) | 1 for _ in range(self.rows)] for _ in range(self.bands)]
-        banded = windows.withColumns(shingles).drop("words").withColumn("factors", F.explode(F.lit(factors)))
+        banded = windows.withColumns(shingles).withColumn("factors", F.explode(F.lit(factors)))
         minima = (
             F.least(*((F.col(name) * F.get("factors", row)).bitwiseAND(_HASH_MASK) for name in shingles))
             for row in range(self.rows)
         )
-        return banded.withColumn("band_key", F.xxhash64(*minima)).drop("factors", *shingles)
+        return banded.withColumn("band_key", F.xxhash64(*minima)).drop("factors")
 
 
 def scan_licenses(
@@ -89,9 +91,9 @@ def scan_licenses(
     if not 0.8 <= min_containment <= 1:
         raise UsageError("the bands guarantee retrieval only for a min_containment from 0.8 to 1")
     with temporary_steps(docs.sparkSession) as keep:
-        passes = [materialise(templates) for templates in _template_passes(docs.sparkSession, notices, banding)]
-        candidates = reduce(DataFrame.unionByName, (_candidates(docs, templates, banding) for templates in passes))
-        best = _verified(docs, candidates, reduce(DataFrame.unionByName, passes), min_containment)
+        passes = [materialise(_sections(group)) for group in _template_passes(docs.sparkSession, notices, banding)]
+        regions = reduce(DataFrame.unionByName, (_regions(docs, sections, banding) for sections in passes))
+        best = _verified(regions, reduce(DataFrame.unionByName, passes), min_containment)
         found = best.groupBy("row_key").agg(F.sort_array(F.collect_list("match")).alias("matches"))
         report = docs.select(doc_id(), row_key()).join(materialise(found), "row_key", "left")
         matches = report.select("doc_id", _unrivalled(F.coalesce("matches", F.array())).alias("matches"))
@@ -126,51 +128,56 @@ def _template_passes(spark: SparkSession, notices: Mapping[str, Sequence[str]],
     return [table.select("template_no", "license", _words(F.col("text"))) for table in tables]
 
 
-def _candidates(docs: DataFrame, templates: DataFrame, banding: Banding) -> DataFrame:
-    """The `row_key`, `template_no` and likely `start` of every collision."""
-    sized = templates.select("template_no", "words", _slack(F.array_size("words")).alias("slack"))
-    known = materialise(banding.keys(sized, width=2, stride=1).withColumnRenamed("position", "offset"))
-    windows = banding.keys(texts(docs).select(row_key(), _words(F.col("text"))), banding.window, banding.stride)
-    start = F.col("position") - F.col("offset")
-    collisions = windows.join(F.broadcast(known), "band_key")
-    return collisions.select("row_key", "template_no", (start - F.pmod(start, "slack")).alias("start")).distinct()
-
+def _sections(templates: DataFrame) -> DataFrame:
+    """Each section's `words` and the distinct shingles that it `wants`, beside the `total` of its template."""
+    starts = F.sequence(F.lit(1), F.array_size("words") - 1, F.lit(_SECTION_SHINGLES))
+    cut = templates.where(F.array_size("words") > 1).withColumn("section", F.explode(starts))
+    cut = cut.withColumn("words", F.slice("words", "section", _SECTION_SHINGLES + 1))
+    wanting = cut.withColumn("wants", F.array_distinct(_shingles(F.col("words"))))
+    return wanting.withColumn("total", F.sum(F.array_size("wants")).over(Window.partitionBy("template_no")))
 
-def _slack(template_words: Column) -> Column:
-    """How far inserted and missing words may shift one part of a notice against another."""
-    return F.ceil(template_words / 4).cast("int") + 2
 
-
-def _verified(docs: DataFrame, candidates: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
-    """The best `match` of each template in each row, by the exact share of its shingles around the candidate starts."""
-    places = candidates.groupBy("row_key").agg(F.collect_list(F.struct("template_no", "start")).alias("places"))
-    suspects = docs.select(row_key(), whole_text()).join(measured_side(places, 32 * F.array_size("places")), "row_key")
-    wanted = templates.select(
-        "template_no",
-        "license",
+def _regions(docs: DataFrame, sections: DataFrame, banding: Banding) -> DataFrame:
+    """For each collision, the `region` of words, from number `first` on, in which its section would have to stand."""
+    known = banding.keys(sections, width=2, stride=1).select(
+        *("band_key", "template_no", "section"),
+        F.col("position").alias("offset"),
         F.array_size("words").alias("size"),
-        F.array_distinct(_shingles(F.col("words"))).alias("wanted"),
+        F.col("shingle_0").alias("one"),
+        F.col("shingle_1").alias("other"),
     )
-    split = suspects.select("row_key", "places", _words(F.col("text"))).select("row_key", "words", F.inline("places"))
-    tried = split.join(measured_side(wanted, F.octet_length(F.array_join("wanted", " " * 16))), "template_no")
-
-    slack = _slack(F.col("size"))
-    first = F.greatest(F.col("start") - slack, F.lit(0))
-    region = F.slice("words", first + 1, F.greatest(F.col("start") + F.col("size") + 3 * slack - first, F.lit(0)))
-    regions = tried.withColumns({"first": first, "words": region})
-    held = regions.withColumn("present", computed_once(_shingles(F.col("words"))))
-    held = held.withColumn("held", computed_once(F.array_intersect("wanted", "present")))
-    containment = F.array_size("held") / F.array_size("wanted")
+    windows = banding.keys(texts(docs).select(row_key(), _words(F.col("text"))), banding.window, banding.stride)
+    held = [F.col(f"shingle_{step}") for step in range(banding.window)]
+    # All minima of a band may be one commonplace shingle. The guarantee rests on windows that hold both of a pair.
+    collisions = windows.join(F.broadcast(materialise(known)), "band_key")
+    collisions = collisions.where(F.col("one").isin(*held) & F.col("other").isin(*held))
+
+    # Inserted and missing words may shift one part of a notice against another by this much.
+    slack, start = F.ceil(F.col("size") / 4).cast("int") + 2, F.col("position") - F.col("offset")
+    first = F.greatest(start - F.pmod(start, slack) - slack, F.lit(0))
+    region = F.array_join(F.slice("words", first + 1, F.col("size") + 4 * slack), " ").alias("region")
+    return collisions.select("row_key", "template_no", "section", first.alias("first"), region).distinct()
+
+
+def _verified(regions: DataFrame, sections: DataFrame, min_containment: float) -> DataFrame:
+    """The `match` of each template whose sections' best regions in a row hold enough of its shingles, exactly."""
+    wanted = measured_side(sections.drop("words"), F.octet_length(F.array_join("wants", " " * 16)))
+    tried = regions.join(wanted, ["template_no", "section"])
+    tried = tried.withColumn("present", computed_once(_shingles(F.split("region", " "))))
+    tried = tried.withColumn("held", computed_once(F.array_intersect("wants", "present")))
     ends = [F.array_position("present", F.try_element_at("held", F.lit(at))) + F.col("first") for at in (1, -1)]
-    match = F.struct(
+    found = F.struct(
+        (F.array_size("wants") - F.array_size("held")).alias("missing"),
         (F.least(*ends) - 1).alias("start_word"),
         (F.greatest(*ends) + 1).alias("end_word"),
-        "license",
-        containment.alias("containment"),
+        F.array_size("held").alias("held"),
     )
-    rank = F.struct(containment, -F.least(*ends), -F.greatest(*ends))
-    matching = held.where(containment >= min_containment)
-    return matching.groupBy("row_key", "template_no").agg(F.max_by(match, rank).alias("match"))
+    template = ["row_key", "template_no", "license", "total"]
+    best = tried.groupBy(*template, "section").agg(F.min(found).alias("best"))
+    containment = (F.sum("best.held") / F.col("total")).alias("containment")
+    span = F.min("best.start_word").alias("start_word"), F.max("best.end_word").alias("end_word")
+    matches = best.groupBy(*template).agg(F.struct(*span, "license", containment).alias("match"))
+    return matches.where(F.col("match.containment") >= min_containment)
 
 
 def _unrivalled(matches: Column) -> Column:

@@ -44,6 +44,14 @@ def test_edited_notices_match_exactly_when_their_containment_suffices(spark, not
     assert_same_rows(found.select("doc_id", "license", "containment"), [row for row in shares if row[2] >= 0.8])
 
 
+def test_a_long_template_matches_as_a_whole_and_not_by_one_section(spark):
+    terms = prose(400, "terms")
+    rows = [(1, f"{prose(9, 1)} {terms}"), (2, edited(terms, 20, 2)), (3, " ".join(terms.split()[:250]))]
+    found = dict(scan_licenses(corpus(spark, rows), {"made-up": [terms]}).select("doc_id", "matches").collect())
+    assert (found[1], found[3]) == ([(9, 409, "made-up", 1.0)], [])
+    assert found[2][0].containment == pytest.approx(containment(terms, rows[1][1]))
+
+
 def test_shingles_scattered_over_a_text_are_no_notice(spark):
     scattered = f"released under the {prose(40, 1)} under the MIT {prose(40, 2)} the MIT license"
     assert scan_licenses(corpus(spark, [(1, scattered)])).first().licenses == []
