@@ -26,7 +26,7 @@ from rowferry.jobs.copying import (
     repair,
     synchronise,
 )
-from rowferry.jobs.database_changes import append_atomically, load_in_order, merge_staged
+from rowferry.jobs.database_changes import append_atomically, load_in_order, merge_staged, stored_position
 from rowferry.jobs.file_loads import FILE_SUFFIXES, load_files
 from rowferry.jobs.loading import load, upsert_feed
 from rowferry.jobs.statements import run_statement, typed_params
@@ -108,7 +108,8 @@ class Commands:
             how = {"chunks_per_commit": args.chunks_per_commit, "quarantine": self._quarantine(), **self._chunks()}
             print(copy_resumably(rows, target, args.resume_by, **how))
         elif args.resume_by:
-            print(load_in_order(rows, target, [args.resume_by], target.row_count(), log_progress))
+            position = stored_position(rows, target, args.resume_by)
+            print(load_in_order(rows, target, [args.resume_by], position, log_progress))
         elif args.bulk:
             print((copy_through_stage if into_folder else copy_into_database)(rows, target))
         elif args.append:

@@ -11,9 +11,9 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.errors import LoadError, PartialLoadError
+from rowferry.errors import LoadError, PartialLoadError, verify_equal
 from rowferry.jobs.bulk_copy import copy_into_database
-from rowferry.operators.columns import all_present, define, require_among, require_keys, with_types_of
+from rowferry.operators.columns import all_present, column, define, require_among, require_keys, with_types_of
 from rowferry.operators.ordering import number_rows
 from rowferry.operators.upsert import ONE_PER_KEY, Order, last_per_key, net_changes, plan_columns
 from rowferry.reporting import LoadReport, LoadTimer, ProgressCallback, RowProgress
@@ -112,6 +112,16 @@ def merge_staged(
     return timer.finish(unit.counts["merged"], staged=staged)
 
 
+def stored_position(rows: DataFrame, target: DatabaseTable, key: str) -> int:
+    """How many rows earlier runs of `load_in_order` by `key` have left in a table, which must hold no others."""
+    stored, highest = target.measure("count(*)", f"max({target.dialect.quote(key)})")
+    if stored:
+        verify_equal(
+            f"rows of {target.name} up to its highest {key}", rows.where(column(key) <= highest).count(), stored
+        )
+    return stored
+
+
 def load_in_order(
     rows: DataFrame,
     target: DatabaseTable,

@@ -39,7 +39,7 @@ _WITH_SHIFT_STATES = ("iso2022", "utf-7", "hz")
 # The encodings that may start with a byte order mark, and what they stand for; the first holds without a mark.
 _MARKED = {"utf-8-sig": ["utf-8"], "utf-16": ["utf-16-le", "utf-16-be"], "utf-32": ["utf-32-le", "utf-32-be"]}
 _CASE = pa.struct([("first_record", pa.int64()), ("records", pa.int64()), ("ends_quoted", pa.bool_())])
-_SURVEY = pa.schema([("path", pa.string()), ("range_no", pa.int64()), ("cases", pa.list_(_CASE))])
+_EXAMINED = pa.schema([("path", pa.string()), ("range_no", pa.int64()), ("cases", pa.list_(_CASE))])
 _STRETCH = pa.schema([("path", pa.string()), *((name, pa.int64()) for name in ("start", "end", "records_before"))])
 
 
@@ -116,15 +116,15 @@ def read_slices(listing: DataFrame, root: str, layout: Layout, range_bytes: int
     last_range = F.when(is_stream, 0).otherwise(F.floor(F.col("size") / range_bytes))
     ranges = explode_range(listing.select("path", last_range.alias("last")), "range_no", F.lit(0), F.col("last"))
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_store(uri)
         for batch in batches:
             rows = batch.to_pylist()
             for row in rows:
                 with system.open_input_file(f"{base}/{row['path']}") as file, suppress(*_UNREADABLE):
                     opened, start = _RecordFile(file, row["path"], layout), row["range_no"] * range_bytes
-                    row["cases"] = opened.survey(start, start + range_bytes) if row["last"] else opened.survey_whole()
-            yield pa.RecordBatch.from_pylist(rows, _SURVEY)
+                    row["cases"] = opened.cases(start, start + range_bytes) if row["last"] else opened.cases_of_whole()
+            yield pa.RecordBatch.from_pylist(rows, _EXAMINED)
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,8 +142,8 @@ def read_slices(listing: DataFrame, root: str, layout: Layout, range_bytes: int
                     slices = [(None, 0)] if row["start"] is None else _RecordFile(file, path, layout).slices(**row)
                     yield from (_slice_row(kept, *found) for found in slices)
 
-    surveyed = ranges.repartition(width).mapInArrow(survey, from_arrow_schema(_SURVEY))
-    files = surveyed.groupBy("path").agg(
+    examined = ranges.repartition(width).mapInArrow(examine, from_arrow_schema(_EXAMINED))
+    files = examined.groupBy("path").agg(
         F.sort_array(F.collect_list(F.struct("range_no", "cases")))["cases"].alias("ranges")
     )
     stretches = files.mapInArrow(chain, from_arrow_schema(_STRETCH)).join(
@@ -193,10 +193,10 @@ class _RecordFile:
             found = ((codec, len(mark)) for codec, mark in marks.items() if head.startswith(mark))
             self._codec, self._origin = next(found, (meanings[0], 0))
 
-    def survey_whole(self) -> list[dict]:
+    def cases_of_whole(self) -> list[dict]:
         return [{"first_record": self._origin, "records": sum(map(len, self._blocks(self._origin, None)))}]
 
-    def survey(self, low: int, high: int) -> list[dict]:
+    def cases(self, low: int, high: int) -> list[dict]:
         """For the lines of a byte range, if they start outside and inside quotes: the records that begin in them."""
         start, end = self._line_start(low), self._line_start(high)
         text = self._file.read_at(end - start, start).decode(self._codec)

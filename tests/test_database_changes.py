@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry.errors import LoadError, PartialLoadError
-from rowferry.jobs.database_changes import append_atomically, load_in_order, merge_staged, one_commit
+from rowferry.jobs.database_changes import append_atomically, load_in_order, merge_staged, one_commit, stored_position
 from rowferry.jobs.loading import load
 from rowferry.jobs.statements import first_row, query, run_statement
 from rowferry.operators.columns import define
@@ -110,6 +110,12 @@ def test_failed_loads_say_how_many_rows_are_in_and_an_ordered_one_resumes(spark,
     assert 0 < failure.value.rows_written == people.row_count() - 53
 
 
+def test_a_table_tells_where_to_resume_only_if_it_holds_a_prefix_of_the_source(spark, people):
+    assert stored_position(spark.range(1, 9), people, "id") == 3
+    with pytest.raises(LoadError, match="up to its highest id"):
+        stored_position(spark.range(9), people, "id")
+
+
 def test_progress_is_heard_while_a_load_runs_and_never_before_its_rows_are_in(spark, people):
     slow = "WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 1000000) SELECT max(i) FROM n"
     people.database.execute(
