@@ -95,6 +95,8 @@ class Commands:
         args, (source, target) = self.args, self._source_and_target()
         cleaning, into_folder = self._cleaning(), isinstance(target, Table)
         if args.changed_at:
+            if args.select and args.changed_at not in args.select:
+                source, cleaning = cleaning.apply(source.snapshot()), Cleaning()
             copy_changes(source, target, args.key, args.changed_at, cleaning=cleaning)
             return
         if isinstance(source, DatabaseTable):

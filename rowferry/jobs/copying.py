@@ -217,7 +217,7 @@ def copy_changes(
 
     The source is unique on `keys`. Rows of the mark's own instant are copied again, as some may not have arrived.
     The mark is the target's latest `changed_at`, and all rows arrive in one commit, so it never passes a missing
-    one. `set_once` columns are written on insert only.
+    one. `set_once` columns are written on insert only. The `cleaning` must leave `changed_at` as it is.
     """
     with as_one_unit(target):
         mark = high_water_mark(target, changed_at)

@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rowferry.session import session_setting
 from rowferry.sources.table import Table
 from rowferry.storage import literal_path
 
@@ -103,15 +104,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _lent(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so its own need only be in force for that long."""
-    with _STARTING:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    with _STARTING, ExitStack() as changes:
+        for name, value in settings.items():
+            changes.enter_context(session_setting(spark, name, value))
+        yield

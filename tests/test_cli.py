@@ -126,6 +126,13 @@ def test_an_incremental_copy_leaves_rows_before_the_mark_alone(cli, lake, tmp_pa
     assert_same_rows(lake.table("people").read().select("id", "name"), [(1, "ada"), (2, "seen"), (10, "new")])
 
 
+def test_an_incremental_copy_can_go_by_a_computed_column(cli, lake):
+    for _ in range(2):
+        select = ["--select", "id", "--select", "-id AS age"]
+        assert cli("copy", "shop", "lake", "people", *select, "--changed-at", "age", "--key", "id") == 0
+    assert_same_rows(lake.table("people").read(), [(1, -1), (2, -2)])
+
+
 def test_a_folder_without_files_does_not_empty_the_table(cli, tmp_path):
     assert cli("load", "shop", "people", tmp_path, "--truncate") == 2
     assert len(people_in(tmp_path)) == 2
