@@ -1,6 +1,8 @@
 """NumPy views of Arrow batches, so that tasks work on many texts at once and in bounded memory."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import ctypes
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +16,19 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def releasing_memory(task: Callable) -> Callable:
+    """Make a task's function give its freed memory back when it ends, as its worker idles on beside later stages."""
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim_heap(0)
+
+    return run
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut rows into even (start, end) stretches that weigh at most `limit` plus one row."""
     if len(weights):

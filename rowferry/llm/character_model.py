@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.arrays import text_slices
+from rowferry.llm.arrays import releasing_memory, text_slices
 from rowferry.llm.corpus import texts
 
 ORDER = 4
@@ -65,6 +65,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     return -np.log(probabilities).astype(np.float32).ravel()
 
 
+@releasing_memory
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(CELLS, np.int64)
     for part in text_slices(batches):

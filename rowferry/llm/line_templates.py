@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import UsageError, require_positive
 from rowferry.functions.collections import bind
-from rowferry.llm.arrays import as_lists, bounds_of, hash_ranges, range_sums, tagged, text_slices, unroll
+from rowferry.llm.arrays import (
+    as_lists,
+    bounds_of,
+    hash_ranges,
+    range_sums,
+    releasing_memory,
+    tagged,
+    text_slices,
+    unroll,
+)
 from rowferry.llm.corpus import rewritten, row_key, texts, with_findings
 from rowferry.llm.words import split_words
 from rowferry.operators.sizing import measured_side
@@ -97,6 +106,7 @@ def drop_template_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, tree: Templ
 def recurring_templates(docs: DataFrame, min_texts: int = MIN_TEXTS, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring `template`, with `<*>` for the tokens in which its lines differ, and its `n_texts`."""
 
+    @releasing_memory
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             tokens = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(part["text"]))
@@ -117,6 +127,7 @@ def recurring_templates(docs: DataFrame, min_texts: int = MIN_TEXTS, tree: Templ
 def _parsed(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each row's `row_key` and, as `lines`, the template ids of each of its lines."""
 
+    @releasing_memory
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             lines = pc.split_pattern(part["text"], "\n")

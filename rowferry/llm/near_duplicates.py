@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import UsageError, require_positive
 from rowferry.llm.alignment import edit_similarity, occurrence_labelled, order_min_hash
-from rowferry.llm.arrays import tagged, text_slices
+from rowferry.llm.arrays import releasing_memory, tagged, text_slices
 from rowferry.llm.corpus import row_key, texts, with_findings
 from rowferry.llm.words import SHINGLE_WORDS, SIMILARITY, shingle_hashes, word_hashes
 from rowferry.operators.components import connected_components
@@ -116,6 +116,7 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 def _sketches(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     seeds = tagged(np.uint64(0), np.arange(method.signatures))
 
+    @releasing_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             digests, signatures = [], []
@@ -148,6 +149,7 @@ def _central_pairs(members: DataFrame) -> DataFrame:
 def _aligned(pairs: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs whose texts reach the threshold."""
 
+    @releasing_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, columns=("left_text", "right_text")):
             sides = zip(method.kmers(part["left_text"]), method.kmers(part["right_text"]))
@@ -178,6 +180,7 @@ def _rare_kmer_pairs(bodies: DataFrame, method: OrderMinHash) -> DataFrame:
     r to spare, a partner must have one of the r + 1 rarest of the rest.
     """
 
+    @releasing_memory
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             labelled = [occurrence_labelled(kmers).view(np.int64) for kmers in method.kmers(part["text"])]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.errors import UsageError, require_positive
-from rowferry.llm.arrays import bounds_of, slices_by_weight, text_slices
+from rowferry.llm.arrays import bounds_of, releasing_memory, slices_by_weight, text_slices
 from rowferry.llm.corpus import doc_id, whole_text
 from rowferry.llm.frame_blocks import BLOCK, decode_blocks, encode_blocks
 from rowferry.llm.tokens import ENCODING_BYTES, Encoder, share_tokenizer
@@ -67,6 +67,7 @@ def write_token_files(
                 )
                 yield part["doc_id"][first:end], sizes[first:end], closed
 
+    @releasing_memory
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_store(uri)
         steps = encoded(batches)
@@ -100,6 +101,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each document of a stream: `doc_id`, `start`, `n_tokens` and `ids`, as little-endian unsigned 32-bit integers."""
     uri = Folder(spark, path).uri
 
+    @releasing_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_store(uri)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):

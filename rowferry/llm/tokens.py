@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from rowferry.errors import UsageError
-from rowferry.llm.arrays import as_lists, bounds_of, text_slices, utf8_buffer
+from rowferry.llm.arrays import as_lists, bounds_of, releasing_memory, text_slices, utf8_buffer
 from rowferry.llm.corpus import texts
 from rowferry.storage import open_store
 
@@ -40,6 +40,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each row's `doc_id` and `n_tokens`, counting one end id; a null or empty text has only that."""
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for part in text_slices(batches, ENCODING_BYTES):

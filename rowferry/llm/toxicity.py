@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import require_positive
-from rowferry.llm.arrays import GOLDEN, as_lists, bounds_of, hash_ranges, text_slices, unroll
+from rowferry.llm.arrays import GOLDEN, as_lists, bounds_of, hash_ranges, releasing_memory, text_slices, unroll
 from rowferry.llm.character_model import GAP, code_points, fit_character_model, symbols_of
 from rowferry.llm.corpus import doc_id, row_key, texts, whole_text, without_rows
 from rowferry.llm.deobfuscation import Decoder
@@ -55,6 +55,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_
     costs = fit_character_model(docs)
     shared_costs = spark.sparkContext.broadcast(costs)
 
+    @releasing_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(shared_costs.value)
         for part in text_slices(batches):
@@ -92,6 +93,7 @@ def restore_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's `doc_id` and the lower-case `restored` text that its score is based on."""
     shared_costs = docs.sparkSession.sparkContext.broadcast(model.character_costs)
 
+    @releasing_memory
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(shared_costs.value)
         for part in text_slices(batches):
@@ -103,6 +105,7 @@ def restore_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((model.character_costs, model.cues, model.weights, model.leak))
 
+    @releasing_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         costs, known, weights, leak = shared.value
         decoder, sieve = Decoder(costs), np.zeros(1 << _SIEVE_BITS, bool)
