@@ -1,9 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rowferry.llm.queries import read_table
 from rowferry.workspace import materialise
-from tests.llm.support import edited, prose
+from tests.llm.support import CLASHING_COLUMNS, edited, prose
 from tests.support import data_folder, table_rows
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -37,11 +38,14 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark):
     assert {row.doc_id for row in packed.collect()} == {row.doc_id for row in docs.collect()}
 
 
-@pytest.mark.parametrize(
-    ("rows", "packed"), [([], []), ([(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice")], [1, 3, None])]
-)
+ODD_ROWS = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, prose(50_000, 4))]
+
+
+@pytest.mark.parametrize(("rows", "packed"), [([], []), (ODD_ROWS, [1, 3, 4, None])], ids=["empty", "odd"])
 def test_a_whole_run_over_empty_and_odd_tables(spark, tmp_path, rows, packed):
-    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = documents(spark, rows).select("*", *(F.lit("mine").alias(name) for name in CLASHING_COLUMNS))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     for name in ("labels", "benchmark"):
         read_table(spark, data_folder("sf0.001"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert sorted((row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()), key=str) == packed
+    first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").collect()
+    assert sorted((row.doc_id for row in first_pieces), key=str) == packed

@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from rowferry.errors import UsageError
+from rowferry.llm import token_files
 from rowferry.llm.arrays import bounds_of
 from rowferry.llm.frame_blocks import BLOCK, HEADER, decode_blocks, encode_blocks
 from rowferry.llm.queries import token_stream_digests
@@ -88,6 +90,20 @@ def test_odd_rows_round_trip_in_id_order_over_many_files(spark, tokenizer, tmp_p
     assert manifest.count() > 10
 
 
+def test_tasks_that_die_inside_a_file_leave_the_stream_whole(spark, tokenizer, tmp_path, monkeypatch):
+    def failing_at_first(values, percentile):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+        return encode_blocks(values, percentile)
+
+    monkeypatch.setattr(token_files, "encode_blocks", failing_at_first)
+    rows = [(key, prose(300, key)) for key in range(3)]
+    manifest = write_token_files(corpus(spark, rows), str(tmp_path), default_tokenizer())
+    assert len(list(tmp_path.glob("*.pfor"))) == 2 * manifest.count()
+    found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == [ids_of(tokenizer, text) for _, text in rows]
+
+
 def test_an_empty_table_gives_an_empty_stream_and_a_used_folder_is_refused(spark, tmp_path):
     write_token_files(corpus(spark, []), str(tmp_path), default_tokenizer())
     assert read_token_files(spark, str(tmp_path)).count() == 0
