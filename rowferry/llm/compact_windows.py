@@ -27,6 +27,19 @@ def compact_windows(hashes: np.ndarray, is_start: np.ndarray, length: int) -> tu
     return anchors[edges[:-1]][real], edges[:-1][real], edges[1:][real] - 1
 
 
+def without_echoes(
+    tokens: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray, longest: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join neighbouring windows whose anchors are the same token, as in a text that goes round in circles.
+
+    A joined window keeps its first anchor, and is the only kind whose `last` start lies beyond that. Windows are
+    joined within stretches of `longest` starts.
+    """
+    echoes = (np.diff(tokens[anchor]) == 0) & (first[1:] == last[:-1] + 1) & (np.diff(first // longest) == 0)
+    repeats = np.flatnonzero(echoes)
+    return np.delete(anchor, repeats + 1), np.delete(first, repeats + 1), np.delete(last, repeats)
+
+
 def overlapped(groups: np.ndarray, first: np.ndarray, last: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Shrink closed intervals to the points that `depth` intervals of their group cover; first > last if none is."""
     base = groups.astype(np.int64) << 32

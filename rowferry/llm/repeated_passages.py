@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import UsageError
 from rowferry.functions.collections import bind
-from rowferry.llm.arrays import as_lists, bounds_of, slices_by_weight, tagged, text_slices, unroll
-from rowferry.llm.compact_windows import compact_windows, merged, overlapped, similar_starts
+from rowferry.llm.arrays import as_lists, bounds_of, releasing_memory, slices_by_weight, tagged, text_slices, unroll
+from rowferry.llm.compact_windows import compact_windows, merged, overlapped, similar_starts, without_echoes
 from rowferry.llm.corpus import rewritten, row_key, texts, with_findings
 from rowferry.llm.words import SHINGLE_WORDS, SIMILARITY, WHITE_SPACE, shingle_hashes, word_hashes
 from rowferry.operators.sizing import measured_side
@@ -32,6 +32,8 @@ _WINDOW = ("doc_id", "anchor", "first", "last")
 _SPAN = "row_key struct<id: bigint, text: bigint>, doc_id bigint, source_id bigint, start_word bigint, end_word bigint"
 _NO_SPANS = "CAST(array() AS array<struct<start_word: bigint, end_word: bigint, source_id: bigint>>)"
 _VALUES_PER_SLICE = 1 << 18
+# A window travels as one number: its first start, and 16 bits each for the distance to its anchor and its last start.
+_LONGEST_STRETCH = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class PassageSearch:
     agreeing: int = 3
 
     def __post_init__(self):
-        if not (0 < self.shingle_words <= self.min_words < 1 << 15 and 0 < self.agreeing <= self.hashes):
+        if not (0 < self.shingle_words <= self.min_words < _LONGEST_STRETCH and 0 < self.agreeing <= self.hashes):
             raise UsageError("need 0 < shingle_words <= min_words < 32768 and 0 < agreeing <= hashes")
         if not 0 < self.similarity <= 1:
             raise UsageError("similarity must be above 0 and at most 1")
@@ -65,8 +67,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
     A span runs from `start_word` up to `end_word`, counted from 0, and names the lowest `source_id` that any part of
     it was matched with. The first occurrence of a passage stays, and so do repeats inside one document. Null, empty
-    and short texts come back unchanged. Rows with a null id take no part. Rows that share an id are each cleaned on
-    their own text, but are not compared with each other.
+    and short texts come back unchanged. Rows with a null id take no part. The few rows that may share an id are each
+    cleaned on their own text, but are not compared with each other.
     """
     spans = F.coalesce("spans", F.expr(_NO_SPANS))
     words = F.aggregate(
@@ -89,7 +91,8 @@ def _with_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     corpus = texts(docs.where(F.col("doc_id").isNotNull()))
     with temporary_steps(docs.sparkSession) as keep:
         windows = materialise(_shared_windows(corpus, search))
-        regions = materialise(_interval_join(_with_source(windows, "signature", _WINDOW), search))
+        anchors = F.count("*") + F.count_if(F.col("last") > F.col("anchor"))
+        regions = materialise(_interval_join(_with_source(windows, "signature", _WINDOW, uses=anchors), search))
         candidates, everywhere = (regions.where(F.col("signature").isNull() == flag) for flag in (True, False))
         verified = materialise(_verified(candidates, corpus, search))
         rest = _word_for_word(_rival_windows(windows, everywhere, verified, search), corpus, search)
@@ -100,10 +103,11 @@ def _with_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _shared_windows(corpus: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows whose `signature` occurs more than once. Its remainder by `hashes` is its hash function.
+    """The windows whose `signature` occurs in several documents. Its remainder by `hashes` is its hash function.
 
-    Within a batch, only the first window of a signature has to meet those of other batches. The others are known to
-    be shared and are salted by their document, so no signature is a hot key.
+    Within a batch, only a signature's first document has to meet those of other batches. The others are known to
+    share it and are salted by their id, so no signature is a hot key. Rows are sorted first, so that a retried task
+    forms the same batches and sends each window where it went before.
     """
 
     def windows_of(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
@@ -112,39 +116,42 @@ def _shared_windows(corpus: DataFrame, search: PassageSearch) -> DataFrame:
         owner, place = unroll(np.diff(bounds))
         is_start, short = place + search.min_words <= np.diff(bounds)[owner], tokens.astype(np.uint32)
         for number, factor in enumerate(tagged(np.uint64(0), np.arange(search.hashes)).astype(np.uint32) | 1):
-            anchor, first, last = compact_windows(short * factor, is_start, search.length)
+            nodes = compact_windows(short * factor, is_start, search.length)
+            anchor, first, last = without_echoes(tokens, *nodes, _LONGEST_STRETCH)
             signature = tokens[anchor].view(np.int64) // (2 * search.hashes) * search.hashes + number
-            yield signature, ids[owner[anchor]], place[anchor] << 32 | (anchor - first) << 16 | anchor - last
+            yield signature, ids[owner[anchor]], place[first] << 32 | (anchor - first) << 16 | last - first
 
+    @releasing_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             found = (columns for part in text_slices([batch]) for columns in windows_of(part))
             signature, doc_id, extent = map(np.concatenate, zip(*found))
-            _, firsts, counts = np.unique(signature, return_index=True, return_counts=True)
-            copies = np.zeros(len(signature), np.int64)
-            copies[firsts] = counts
-            table = pa.table({"signature": signature, "doc_id": doc_id, "extent": extent, "copies": copies})
-            yield from table.to_batches(_VALUES_PER_SLICE)
-
-    windows = corpus.mapInArrow(sketch, "signature bigint, doc_id bigint, extent bigint, copies bigint")
-    is_later = F.col("copies") == 0
-    meeting_point = F.when(is_later, F.xxhash64("signature", "doc_id")).otherwise(F.col("signature"))
-    counted = windows.withColumn("total", F.sum("copies").over(Window.partitionBy(meeting_point)))
-    anchor, before, after = (F.shiftright("extent", bits) for bits in (32, 16, 0))
-    return counted.where(is_later | (F.col("total") > 1)).select(
+            _, firsts, group = np.unique(signature, return_index=True, return_inverse=True)
+            is_salted, documents = doc_id != doc_id[firsts][group], np.zeros(len(signature), np.int64)
+            # A signature's first window tells whether one or several documents of the batch have it.
+            documents[firsts], documents[firsts[group[is_salted]]] = 1, 2
+            columns = [signature, doc_id, extent, pa.array(documents, mask=is_salted)]
+            yield from pa.table(columns, ["signature", "doc_id", "extent", "documents"]).to_batches(_VALUES_PER_SLICE)
+
+    ordered = corpus.sortWithinPartitions("doc_id", "text")
+    windows = ordered.mapInArrow(sketch, "signature bigint, doc_id bigint, extent bigint, documents bigint")
+    is_salted = F.col("documents").isNull()
+    meeting = Window.partitionBy("signature", F.when(is_salted, F.col("doc_id")))
+    counted = windows.withColumn("total", F.sum("documents").over(meeting))
+    first, to_anchor, to_last = (F.shiftright("extent", bits) for bits in (32, 16, 0))
+    return counted.where(is_salted | (F.col("total") > 1)).select(
         "signature",
         "doc_id",
-        anchor.alias("anchor"),
-        (anchor - before.bitwiseAND(0xFFFF)).alias("first"),
-        (anchor - after.bitwiseAND(0xFFFF)).alias("last"),
+        (first + to_anchor.bitwiseAND(0xFFFF)).alias("anchor"),
+        first.alias("first"),
+        (first + to_last.bitwiseAND(0xFFFF)).alias("last"),
     )
 
 
-def _with_source(rows: DataFrame, key: str, fields: tuple[str, ...]) -> DataFrame:
-    """The rows whose `key` an earlier document has, with the fields of its first row as `source`, and its `uses`."""
-    firsts = rows.groupBy(key).agg(
-        F.min(F.struct(*fields)).alias("source"), F.max("doc_id").alias("latest"), F.count("*").alias("uses")
-    )
+def _with_source(rows: DataFrame, key: str, fields: tuple[str, ...], **figures: Column) -> DataFrame:
+    """The rows whose `key` an earlier document has, with the fields of its first row as `source`, and its figures."""
+    named = (figure.alias(name) for name, figure in {"latest": F.max("doc_id"), **figures}.items())
+    firsts = rows.groupBy(key).agg(F.min(F.struct(*fields)).alias("source"), *named)
     sources = materialise(firsts.where(F.col("latest") > F.col("source.doc_id")).drop("latest"))
     return rows.join(sources, key).where(F.col("doc_id") > F.col("source.doc_id"))
 
@@ -152,6 +159,7 @@ def _with_source(rows: DataFrame, key: str, fields: tuple[str, ...]) -> DataFram
 def _interval_join(matches: DataFrame, search: PassageSearch) -> DataFrame:
     """Ranges of starts to verify against a `source_id` at a `shift`; with a `signature`, those found everywhere."""
 
+    @releasing_memory
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _list_slices(batches, "matches"):
             row, _ = unroll(part["matches"].value_lengths().to_numpy())
@@ -165,7 +173,7 @@ def _interval_join(matches: DataFrame, search: PassageSearch) -> DataFrame:
 
             chosen = np.flatnonzero(here & there | everywhere)
             member, starts, ends = merged(_group_numbers(pair[chosen], shift[chosen]), first[chosen], last[chosen])
-            # A signature with just two windows has no third one that verification could overlook.
+            # A signature with just two anchors has no third one that verification could overlook.
             contested = np.flatnonzero(everywhere & (uses > 2))
             shown = np.append(chosen[member], contested)
             yield pa.record_batch(
@@ -203,6 +211,7 @@ def _verified(candidates: DataFrame, corpus: DataFrame, search: PassageSearch) -
         region, place = unroll(sizes)
         return shingle_hashes(padded, search.shingle_words)[bounds[region] + place]
 
+    @releasing_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _list_slices(batches, "words"):
             sizes = part["words"].value_lengths().to_numpy() - trailing
@@ -251,6 +260,7 @@ def _word_for_word(windows: DataFrame, corpus: DataFrame, search: PassageSearch)
 def _words_of(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `doc_id`, `row_key` and hashed `words` of the documents that `wanted` names."""
 
+    @releasing_memory
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             words, bounds = word_hashes(part["text"])

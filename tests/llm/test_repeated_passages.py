@@ -80,6 +80,15 @@ def test_earlier_texts_with_parts_of_a_passage_do_not_hide_its_repeat(spark, not
     assert_between_exact_and_similar(repeated_passages(corpus(spark, rows)), rows)
 
 
+def test_texts_that_go_round_in_circles_are_matched_at_any_length_and_phase(spark):
+    rows = []
+    for period in (1, 2, 7, 30, 60):
+        loop = words(period, period) * 2000
+        parts = (loop[:130], loop[3:900], [*loop[1:70], "break", *loop[:400]])
+        rows += [(100 * at + period, " ".join(part)) for at, part in enumerate(parts[: 2 + period % 2])]
+    assert_between_exact_and_similar(repeated_passages(corpus(spark, rows)), rows)
+
+
 def test_odd_rows(spark):
     shared, long, loop = prose(60, "shared"), prose(100_000, "long"), "over and over " * 3000
     same = [
