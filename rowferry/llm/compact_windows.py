@@ -30,7 +30,7 @@ def compact_windows(hashes: np.ndarray, is_start: np.ndarray, length: int) -> tu
 def without_echoes(
     tokens: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray, longest: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join neighbouring windows whose anchors are the same token, as in a text that goes round in circles.
+    """Join neighbouring windows whose anchors are the same token, as in a text that loops.
 
     A joined window keeps its first anchor, and is the only kind whose `last` start lies beyond that. Windows are
     joined within stretches of `longest` starts.

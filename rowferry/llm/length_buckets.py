@@ -17,7 +17,7 @@ from rowferry.workspace import materialise, temporary_steps
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The upper lengths of at most `buckets` buckets that need the least padding for so many sequences per length.
 
-    The cost of a bucket obeys the quadrangle inequality, so each round of the dynamic programme is solved by halving.
+    The cost of a bucket obeys the quadrangle inequality, so each layer of the dynamic programme is solved by halving.
     """
     lengths = np.array(sorted(histogram), np.int64)
     below = np.array([0, *accumulate(histogram[length] for length in lengths.tolist())], np.int64)

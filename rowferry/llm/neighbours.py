@@ -27,7 +27,7 @@ _VALUES_PER_PIECE = 1 << 17
 _VALUES_PER_QUERY_BLOCK = 1 << 15
 _SAMPLE_PER_LIST = 16
 _CALIBRATION_QUERIES = 200
-_KMEANS_ROUNDS = 10
+_KMEANS_ITERATIONS = 10
 _ROWS_PER_PRODUCT = 1024
 
 
@@ -172,7 +172,7 @@ def _rotated(table: pa.Table, rotation: np.ndarray) -> Vectors:
 def _spherical_kmeans(sample: np.ndarray, lists: int) -> np.ndarray:
     directions, _ = normalised(sample)
     centroids = directions[:lists].copy()
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_ITERATIONS):
         sums = np.zeros_like(centroids)
         for part in np.array_split(directions, -(-len(directions) // _ROWS_PER_PRODUCT)):
             np.add.at(sums, (part @ centroids.T).argmax(axis=1), part)

@@ -27,7 +27,7 @@ _FEWEST_WORDS, _USUAL_WORDS, _SECTION_WORDS = 50, 250, 1000
 # A cue is tried if so many toxic examples have it, and that is so many standard errors above chance.
 _LEAST_EXAMPLES, _LEAST_SURPRISE = 2, 3.0
 _PENALTY = 1.0
-_ROUNDS = 200
+_ITERATIONS = 200
 _LEAST_WEIGHT = 1e-4
 _SIEVE_BITS = 20
 
@@ -192,7 +192,7 @@ def _fit_noisy_or(
     _, example = np.unique(seen["example"].to_numpy()[is_toxic], return_inverse=True)
     cue, strength = cue[is_toxic], strength[is_toxic]
     weights, leak = np.full(len(cues), 0.05), 0.01
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         blame = 1 / -np.expm1(-leak - np.bincount(example, weights[cue] * strength, toxic))
         weights = np.maximum(weights * np.bincount(cue, strength * blame[example], len(cues)) / exposure, 1e-30)
         leak = (leak * blame.sum() + 0.1) / (toxic + clean + 1)

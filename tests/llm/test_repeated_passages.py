@@ -80,7 +80,7 @@ def test_earlier_texts_with_parts_of_a_passage_do_not_hide_its_repeat(spark, not
     assert_between_exact_and_similar(repeated_passages(corpus(spark, rows)), rows)
 
 
-def test_texts_that_go_round_in_circles_are_matched_at_any_length_and_phase(spark):
+def test_texts_that_loop_are_matched_at_any_length_and_phase(spark):
     rows = []
     for period in (1, 2, 7, 30, 60):
         loop = words(period, period) * 2000
