@@ -1,8 +1,9 @@
 """A positional inverted index, and phrase and proximity search in it, in DataFrame functions alone.
 
-The index is partitioned by document: each input split becomes a segment with its postings grouped by term, so it is
-built without a shuffle and a frequent term is never gathered. A search starts from each phrase's rarest term, narrows
-by the second rarest, and reads the long lists of the other terms only for the documents that are still in question.
+The index is partitioned by document: each input split streams its (term, document, position) postings into a
+segment, so it is built without a shuffle or a sort, and a frequent term is never gathered. A search starts from each
+phrase's rarest term, narrows by the second rarest, and intersects the long lists of the other terms only for the
+documents that are still in question.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -55,7 +56,7 @@ class PhraseIndex:
         )
         position = (F.col("entry") - 1).alias("position")
         segments = entries.select("term", "doc_no", position, F.when(position < 0, F.col("document")).alias("document"))
-        segments.sortWithinPartitions(F.hash("term")).write.option("compression", "zstd").parquet(path)
+        segments.write.option("compression", "zstd").parquet(path)
         return cls(docs.sparkSession, path)
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
