@@ -12,6 +12,7 @@ from rowferry.operators.ordering import COUNTER, MICROSECONDS, with_running_tota
 
 # The one-line summary of a load: rows, table, chunks, seconds, rate and method.
 _SUMMARY = "%,d row(s) into %s in %d chunk(s), %ss, %,d rows/s [%s]"
+_PERIOD_BITS = 32
 
 
 def distinct_chunks(log: DataFrame, *columns: str) -> DataFrame:
@@ -79,41 +80,55 @@ def throughput_quantiles(log: DataFrame) -> DataFrame:
     )
 
 
-def run_status(chunks: DataFrame, stall_seconds: float) -> DataFrame:
-    """Per run of distinct lines: its progress, its longest silence, and its `stalls`, the silences over the limit.
+def period_of(logged_at: Column) -> Column:
+    """The number of the period, of about 72 minutes, that holds a time. Lines without a time go with period 0."""
+    return F.coalesce(F.shiftright(epoch_micros(logged_at), _PERIOD_BITS), F.lit(0))
 
-    Gaps are measured within blocks of a few seconds and then between the blocks, so a long run is never sorted
+
+def period_status(chunks: DataFrame, stall_seconds: float) -> DataFrame:
+    """Per run of distinct lines and `period`: its progress, when it `opens` and `closes`, and the silences inside.
+
+    Gaps are measured within blocks of a few seconds and then between the blocks, so a busy run is never sorted
     line by line in one task.
     """
-    stall, gap = stall_seconds * 1_000_000, F.col("gap")
-    in_block = Window.partitionBy("run_id", "block").orderBy("at")
-    in_run = Window.partitionBy("run_id").orderBy("block")
-    blocks = (
-        chunks.withColumn("at", epoch_micros(F.col("logged_at")))
-        .withColumn("block", F.shiftright("at", MICROSECONDS[0]))
-        .withColumn("gap", F.col("at") - F.lag("at").over(in_block))
-        .groupBy("run_id", "block")
-        .agg(
-            F.count("*").alias("chunks"),
-            F.sum("chunk_rows").alias("rows"),
-            F.max("chunk_no").alias("chunk_no"),
-            F.max("logged_at").alias("logged_at"),
-            F.min("at").alias("opens"),
-            F.max("at").alias("closes"),
-            F.max(gap).alias("longest"),
-            F.count_if(gap > stall).alias("stalls"),
-        )
+    at = epoch_micros(F.col("logged_at"))
+    lines = chunks.select(
+        "run_id",
+        period_of(F.col("logged_at")).alias("period"),
+        F.shiftright(at, MICROSECONDS[0]).alias("block"),
+        F.lit(1).alias("chunks"),
+        F.col("chunk_rows").alias("rows_written"),
+        F.col("chunk_no").alias("last_chunk_no"),
+        F.col("logged_at").alias("last_logged_at"),
+        F.lit(0.0).alias("longest_silence_seconds"),
+        F.lit(0).alias("stalls"),
+        at.alias("opens"),
+        at.alias("closes"),
     )
+    blocks = _joined_stretches(lines, ["run_id", "period", "block"], stall_seconds)
+    return _joined_stretches(blocks, ["run_id", "period"], stall_seconds)
+
+
+def run_status(periods: DataFrame, stall_seconds: float) -> DataFrame:
+    """Per run, from its `period_status`: its progress, its longest silence, and its `stalls`, those over the limit."""
+    return _joined_stretches(periods, ["run_id"], stall_seconds).drop("opens", "closes")
+
+
+def _joined_stretches(stretches: DataFrame, scope: list[str], stall_seconds: float) -> DataFrame:
+    """One summary per `scope` from those of stretches of time that do not overlap, counting the gaps between them."""
+    previous, gap = F.lag("closes").over(Window.partitionBy(*scope).orderBy("opens")), F.col("gap")
     return (
-        blocks.withColumn("gap", F.col("opens") - F.lag("closes").over(in_run))
-        .groupBy("run_id")
+        stretches.withColumn("gap", F.col("opens") - previous)
+        .groupBy(*scope)
         .agg(
             F.sum("chunks").alias("chunks"),
-            F.sum("rows").alias("rows_written"),
-            F.max("chunk_no").alias("last_chunk_no"),
-            F.max("logged_at").alias("last_logged_at"),
-            (F.max(F.greatest(gap, F.col("longest"), F.lit(0))) / 1_000_000).alias("longest_silence_seconds"),
-            (F.sum("stalls") + F.count_if(gap > stall)).alias("stalls"),
+            F.sum("rows_written").alias("rows_written"),
+            F.max("last_chunk_no").alias("last_chunk_no"),
+            F.max("last_logged_at").alias("last_logged_at"),
+            F.max(F.greatest(gap / 1_000_000, "longest_silence_seconds")).alias("longest_silence_seconds"),
+            (F.sum("stalls") + F.count_if(gap > stall_seconds * 1_000_000)).alias("stalls"),
+            F.min("opens").alias("opens"),
+            F.max("closes").alias("closes"),
         )
     )
 

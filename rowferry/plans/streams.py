@@ -12,7 +12,7 @@ from rowferry.plans.failures import CLASSIFIED_ERRORS_SQL
 from rowferry.plans.files import landed_files, landed_order_definition
 from rowferry.plans.run import ORDER_COLUMNS, ORDER_KEY, ORDER_VALUES, Run
 from rowferry.streaming.landing import LEDGER_COLUMNS, load_landed_files
-from rowferry.streaming.monitor import STATUS_COLUMNS, monitor_loads
+from rowferry.streaming.monitor import PERIOD_COLUMNS, STATUS_COLUMNS, monitor_loads
 from rowferry.streaming.replay import replay
 from rowferry.streaming.tables import copy_once, keep_totals, upsert_latest
 
@@ -126,9 +126,9 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow loads through their progress lines, and tell a slow load from one that hung."""
     run = Run(spark, data_dir)
     status = run.table("status", define(STATUS_COLUMNS, ["run_id"]))
-    replay(
-        run.read("load_chunks"), run.path("stream"), partial(monitor_loads, history=run.table("history"), status=status)
-    )
+    periods = run.table("periods", define(PERIOD_COLUMNS, ["run_id", "period"]))
+    monitor = partial(monitor_loads, history=run.table("history"), periods=periods, status=status)
+    replay(run.read("load_chunks"), run.path("stream"), monitor)
     return status.read()
 
 

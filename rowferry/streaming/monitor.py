@@ -1,12 +1,13 @@
 """Following running loads through their progress lines."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowferry.operators.progress import run_status
+from rowferry.operators.progress import period_of, period_status, run_status
 from rowferry.operators.skew import lookup
 from rowferry.sources.table import Table
 from rowferry.streaming.runner import Batch, Follower, cached, without_repeats
@@ -16,28 +17,50 @@ STATUS_COLUMNS = (
     "run_id bigint, chunks bigint, rows_written bigint, last_chunk_no int, last_logged_at timestamp_ntz,"
     " longest_silence_seconds double, stalls bigint"
 )
+PERIOD_COLUMNS = f"period bigint, {STATUS_COLUMNS}, opens bigint, closes bigint"
 
 
 def monitor_loads(
-    log: DataFrame, follower: Follower, history: Table, status: Table, stall_seconds: float = STALL_SECONDS
+    log: DataFrame,
+    follower: Follower,
+    history: Table,
+    periods: Table,
+    status: Table,
+    stall_seconds: float = STALL_SECONDS,
 ) -> StreamingQuery:
     """Keep the `run_status` of every run up to date.
 
-    A late line splits the silence it falls into, so no summary of a run is enough to update it. The distinct lines
-    are kept in `history` instead, and each batch works out again just the runs it has news of.
+    A late line splits the silence it falls into, so the distinct lines are kept in `history`. A batch works out again
+    just the `periods` it has news of, and then adds up the periods of their runs. However long a run has gone on, the
+    lines of its other periods are not gone through again.
     """
 
-    def refresh(news: DataFrame) -> None:
-        runs = news.select("run_id").distinct()
-        # As run ids grow with time, this range lets the scan skip the files of runs that are long over.
-        lines = history.read().where(F.col("run_id").between(*news.agg(F.min("run_id"), F.max("run_id")).first()))
-        current = run_status(lookup(lines, runs, ["run_id"], "chunk_no", "left_semi"), stall_seconds)
-        status.merge(runs, ["run_id"], lambda rows: rows.join(runs, "run_id", "left_anti").unionByName(current))
+    def update_periods(news: DataFrame) -> None:
+        touched = news.select("run_id", "period").distinct()
+        _replace(periods, touched, period_status(_rows_of(history, touched, "chunk_no"), stall_seconds))
+
+    def update_status(news: DataFrame) -> None:
+        touched = news.select("run_id").distinct()
+        _replace(status, touched, run_status(_rows_of(periods, touched, "period"), stall_seconds))
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows) as news:
+        with cached(batch.rows) as rows:
+            news = rows.withColumn("period", period_of(F.col("logged_at")))
             batch.apply_once(history, partial(history.append, news))
-            batch.apply_once(status, partial(refresh, news))
+            batch.apply_once(periods, partial(update_periods, news))
+            batch.apply_once(status, partial(update_status, news))
 
     lines = log.select("run_id", "chunk_no", "chunk_rows", "logged_at")
     return follower.start(without_repeats(lines, ["run_id", "chunk_no"]), handle)
+
+
+def _rows_of(table: Table, keys: DataFrame, spread_by: str) -> DataFrame:
+    """The rows with one of the `keys`. Those grow with time, so their ranges let the scan skip older files."""
+    ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+    in_range = reduce(and_, (F.col(name).between(*ends) for name, ends in zip(keys.columns, ranges)))
+    return lookup(table.read().where(in_range), keys, keys.columns, spread_by, "left_semi")
+
+
+def _replace(table: Table, keys: DataFrame, current: DataFrame) -> None:
+    names = keys.columns
+    table.merge(keys, names, lambda rows: rows.join(keys, names, "left_anti").unionByName(current), unique_on=names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.columns import define
 from rowferry.streaming.landing import LEDGER_COLUMNS, load_landing_folder
-from rowferry.streaming.monitor import STATUS_COLUMNS, monitor_loads
+from rowferry.streaming.monitor import PERIOD_COLUMNS, STATUS_COLUMNS, monitor_loads
 from rowferry.streaming.runner import Batch, Follower, watch_folder
 from rowferry.streaming.tables import copy_once, keep_totals, upsert_latest
 from tests.support import assert_same_rows
@@ -88,13 +88,31 @@ def test_a_replayed_batch_is_not_added_to_the_totals_again(store, deliver, run_w
     assert_same_rows(totals.read(), [("a", 1), (None, 2)])
 
 
-def test_a_late_line_splits_a_stall(store, deliver, run_with_a_crash):
+@pytest.fixture
+def monitor(store, deliver, run_with_a_crash):
+    """Log one run's (chunk_no, seconds) lines, and return its chunks, longest silence and stalls."""
+    periods = store.table("periods").create(define(PERIOD_COLUMNS))
     status = store.table("status").create(define(STATUS_COLUMNS))
-    for lines, expected in (([(1, 0), (3, 500.5)], (2, 500.5, 1)), ([(2, 300), (1, 0)], (3, 300.0, 0))):
+
+    def log(lines):
         rows = [(7, chunk_no, 10, datetime(2026, 1, 1) + timedelta(seconds=seconds)) for chunk_no, seconds in lines]
         stream = deliver(rows, "run_id bigint, chunk_no int, chunk_rows int, logged_at timestamp_ntz")
-        run_with_a_crash(lambda follower: monitor_loads(stream, follower, store.table("history"), status))
-        assert_same_rows(status.read().select("chunks", "longest_silence_seconds", "stalls"), [expected])
+        run_with_a_crash(lambda follower: monitor_loads(stream, follower, store.table("history"), periods, status))
+        return status.read().select("chunks", "longest_silence_seconds", "stalls")
+
+    return log
+
+
+def test_a_late_line_splits_a_stall(monitor):
+    assert_same_rows(monitor([(1, 0), (3, 500.5)]), [(2, 500.5, 1)])
+    assert_same_rows(monitor([(2, 300), (1, 0)]), [(3, 300.0, 0)])
+
+
+def test_news_of_a_long_run_needs_no_line_of_its_other_periods(store, monitor):
+    day, history = 86_400, store.table("history")
+    assert_same_rows(monitor([(1, 0), (2, 400), (4, 3 * day)]), [(3, 3.0 * day - 400, 2)])
+    history.replace(history.read().limit(0))
+    assert_same_rows(monitor([(3, day)]), [(4, 2.0 * day, 3)])
 
 
 def test_ledger_and_staging_agree_on_files_from_a_real_folder(spark, store, tmp_path, run_with_a_crash):
