@@ -29,10 +29,11 @@ from rowferry.llm.arrays import releasing_memory, tagged, text_slices
 from rowferry.llm.corpus import row_key, texts, with_findings
 from rowferry.llm.words import SHINGLE_WORDS, SIMILARITY, shingle_hashes, word_hashes
 from rowferry.operators.components import connected_components
-from rowferry.operators.sizing import full_width, measured_side
+from rowferry.operators.sizing import explode_range, measured_side
 from rowferry.workspace import materialise, temporary_steps
 
 _ROW_KEY = "row_key struct<id: bigint, text: bigint>"
+_PAIRS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,25 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     return untouched.unionByName(repeated).select("doc.*")
 
 
+def with_both_texts(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Add `left_text` and `right_text` to stored (`left`, `right`) pairs, from the one `text` of each `node`.
+
+    The original of a large group is in a pair with every copy. Pairs are so small that adaptive execution sees no
+    skew in them, yet each leaves the join with a whole text. So a node's pairs are dealt into blocks of about 256,
+    and its text is sent once to each block.
+    """
+    degrees = pairs.select(F.explode(F.array("left", "right")).alias("node")).groupBy("node").count()
+    needed = degrees.select("node", F.ceil(F.col("count") / _PAIRS_PER_BLOCK).alias("blocks"))
+    hubs, blocks = measured_side(needed.where(F.col("blocks") > 1)), F.coalesce("blocks", F.lit(1))
+    repeated = explode_range(bodies.join(hubs, "node"), "block", F.lit(0), blocks - 1, identity="node").drop("blocks")
+    dealt = bodies.join(hubs, "node", "left_anti").withColumn("block", F.lit(0)).unionByName(repeated)
+    for side in ("left", "right"):
+        placed = pairs.join(hubs.withColumnRenamed("node", side), side, "left")
+        placed = placed.withColumn("block", F.pmod(F.xxhash64("left", "right"), blocks)).drop("blocks")
+        pairs = placed.join(dealt.toDF(side, f"{side}_text", "block").hint("merge"), [side, "block"]).drop("block")
+    return pairs
+
+
 def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     """Each row's `doc_id`, `row_key` and `class_size`, and the same keys of the `first` row of its class."""
     rows = materialise(_sketches(docs, method))
@@ -156,9 +176,7 @@ def _aligned(pairs: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataF
             similar = [edit_similarity(left, right, method.threshold) is not None for left, right in sides]
             yield part.select(["left", "right"]).filter(similar)
 
-    for side in ("left", "right"):
-        pairs = pairs.join(bodies.toDF(side, f"{side}_text"), side)
-    return pairs.repartition(full_width(pairs), "left", "right").mapInArrow(verify, "left bigint, right bigint")
+    return with_both_texts(pairs, bodies).mapInArrow(verify, "left bigint, right bigint")
 
 
 def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowferry.llm import alignment
 from rowferry.llm.alignment import banded_distance, occurrence_labelled, order_min_hash
 from rowferry.llm.arrays import tagged
-from rowferry.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from rowferry.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, with_both_texts
 from rowferry.llm.queries import near_duplicate_groups
 from tests.llm.support import corpus, edited, kept_rows, prose
 from tests.support import assert_same_rows, data_folder, table_rows
@@ -90,3 +91,15 @@ def test_the_given_documents(spark):
     folder = data_folder("sf0.001")
     expected = brute_force([(row["doc_id"], row["text"]) for row in table_rows(folder, "documents")])
     assert_same_rows(near_duplicate_groups(spark, folder), [(*row, row[0] != row[1]) for row in expected])
+
+
+@pytest.mark.parametrize("ends", [("left", "right"), ("right", "left")])
+def test_the_pairs_of_one_original_get_their_texts_in_many_tasks(spark, configure, ends):
+    configure("spark.sql.adaptive.enabled", "false")
+    copies = 30_000
+    pairs = spark.range(1, copies + 1).select(F.lit(0).cast("bigint"), "id").toDF(*ends)
+    bodies = spark.range(copies + 1).selectExpr("id AS node", "concat('text ', id) AS text")
+    joined = with_both_texts(pairs, bodies).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(joined[ends[1]]) == list(range(1, copies + 1))
+    assert all((joined[f"{end}_text"] == "text " + joined[end].astype(str)).all() for end in ends)
+    assert joined["task"].value_counts().max() < copies / 4
