@@ -7,7 +7,7 @@ window, an `anchor` with a range of starts from `first` to `last`, stands for al
 
 import numpy as np
 
-from rowferry.llm.arrays import bounds_of, range_sums, unroll
+from rowferry.llm.arrays import GOLDEN, bounds_of, range_sums, tagged, unroll
 
 
 def compact_windows(hashes: np.ndarray, is_start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,6 +62,38 @@ def merged(groups: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.
     return order[opens], first[order[opens]], np.maximum.reduceat(last[order], opens)
 
 
+def copies(tokens: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How often the token `at` each place occurs from `low` up to `high`."""
+    base = np.unique(tokens, return_inverse=True)[1] << 32
+    keys = np.sort(base + np.arange(len(tokens)))
+    return np.searchsorted(keys, base[at] + high) - np.searchsorted(keys, base[at] + low)
+
+
+def surroundings(tokens: np.ndarray, sizes: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of regions that lie back to back, a hash of those within `reach`, and its copies among them."""
+    region, place = unroll(sizes)
+    at = np.arange(len(tokens))
+    low, high = at - np.minimum(place, reach), at + np.minimum(sizes[region] - place, reach + 1)
+    powers, inverses = (np.cumprod(np.full(len(at), pow(int(GOLDEN), sign, 1 << 64), np.uint64)) for sign in (1, -1))
+    return tagged(range_sums(tokens * powers, low, high) * inverses, at - low), copies(tokens, at, low, high)
+
+
+def telling_tokens(uses: np.ndarray, first: np.ndarray, last: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of each range, beside its `first`, such that a text with its ends and `needed` of its tokens has one.
+
+    Either end will do, and so will all but `needed - 1` of the tokens. The choice with the fewest `uses` is taken.
+    """
+    sizes = last - first + 1
+    steps = np.arange(sizes.max())
+    costs = np.where(steps < sizes[:, None], uses[np.minimum(first[:, None] + steps, last[:, None])], np.inf)
+    rarest = first[:, None] + np.argsort(costs, kind="stable")[:, : len(steps) - needed + 1]
+    taken = steps[: rarest.shape[1]] <= (sizes - needed)[:, None]
+    end = np.where(uses[first] <= uses[last], first, last)
+    by_end = uses[end] <= (uses[np.minimum(rarest, last[:, None])] * taken).sum(axis=1)
+    rarest[by_end, 0], taken[by_end, 1:] = end[by_end], False
+    return first[np.nonzero(taken)[0]], rarest[taken]
+
+
 def similar_starts(
     own: np.ndarray, other: np.ndarray, sizes: np.ndarray, length: int, needed: int
 ) -> tuple[np.ndarray, np.ndarray]:

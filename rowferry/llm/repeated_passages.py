@@ -8,6 +8,10 @@ the same place in the same document, and only those regions are fetched and veri
 The earliest window may belong to a third text that shares just part of a passage. Starts that every hash function
 found elsewhere, yet that failed verification, are therefore settled exactly, among all windows with their min-hash.
 So a word-for-word repeat is never missed.
+
+Third texts can hide a near repeat in the same way. Starts that enough hash functions found elsewhere, and that are
+still unsettled, are verified against every distinct earlier region with their min-hashes. Only regions that lack
+shingles without which verification must fail are passed over, which keeps a common line from pairing all its texts.
 """
 
 import math
@@ -22,18 +26,30 @@ from pyspark.sql import functions as F
 from rowferry.errors import UsageError
 from rowferry.functions.collections import bind
 from rowferry.llm.arrays import as_lists, bounds_of, releasing_memory, slices_by_weight, tagged, text_slices, unroll
-from rowferry.llm.compact_windows import compact_windows, merged, overlapped, similar_starts, without_echoes
+from rowferry.llm.compact_windows import (
+    compact_windows,
+    copies,
+    merged,
+    overlapped,
+    similar_starts,
+    surroundings,
+    telling_tokens,
+    without_echoes,
+)
 from rowferry.llm.corpus import rewritten, row_key, texts, with_findings
 from rowferry.llm.words import SHINGLE_WORDS, SIMILARITY, WHITE_SPACE, shingle_hashes, word_hashes
 from rowferry.operators.sizing import measured_side
 from rowferry.workspace import materialise, temporary_steps
 
 _WINDOW = ("doc_id", "anchor", "first", "last")
+_PROBE = ("doc_id", "token", "place", "first", "last", "opening", "closing", "least_copies")
 _SPAN = "row_key struct<id: bigint, text: bigint>, doc_id bigint, source_id bigint, start_word bigint, end_word bigint"
 _NO_SPANS = "CAST(array() AS array<struct<start_word: bigint, end_word: bigint, source_id: bigint>>)"
 _VALUES_PER_SLICE = 1 << 18
 # A window travels as one number: its first start, and 16 bits each for the distance to its anchor and its last start.
 _LONGEST_STRETCH = 1 << 15
+# Starts that enough hash functions found in one source, that all found in any sources, and that enough found in any.
+_IN_ONE_SOURCE, _EVERYWHERE, _SCATTERED = _KINDS = range(3)
 
 
 @dataclass(frozen=True)
@@ -93,10 +109,14 @@ def _with_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
         windows = materialise(_shared_windows(corpus, search))
         anchors = F.count("*") + F.count_if(F.col("last") > F.col("anchor"))
         regions = materialise(_interval_join(_with_source(windows, "signature", _WINDOW, uses=anchors), search))
-        candidates, everywhere = (regions.where(F.col("signature").isNull() == flag) for flag in (True, False))
+        candidates, everywhere, scattered = (regions.where(F.col("kind") == kind) for kind in _KINDS)
         verified = materialise(_verified(candidates, corpus, search))
         rest = _word_for_word(_rival_windows(windows, everywhere, verified, search), corpus, search)
-        spans = _united(verified.unionByName(rest), "row_key")
+        settled = materialise(_united(verified.unionByName(rest), "row_key", "doc_id").drop("span_no"))
+        # Windows name only an id, so the spans of one row settle nothing for another row with that id.
+        shared_ids = corpus.groupBy("doc_id").count().where(F.col("count") > 1)
+        rivals = _rival_windows(windows, scattered, settled.join(shared_ids, "doc_id", "left_anti"), search)
+        spans = _united(settled.unionByName(_near_repeats(rivals, settled, corpus, search)), "row_key")
         listed = F.sort_array(F.collect_list(F.struct("start_word", "end_word", "source_id"))).alias("spans")
         found = keep(spans.groupBy("row_key").agg(listed))
     return with_findings(docs, found, 40 * F.array_size("spans"))
@@ -157,7 +177,7 @@ def _with_source(rows: DataFrame, key: str, fields: tuple[str, ...], **figures:
 
 
 def _interval_join(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """Ranges of starts to verify against a `source_id` at a `shift`; with a `signature`, those found everywhere."""
+    """Ranges of starts to verify against a `source_id` at a `shift`, or, by their `kind`, to seek by `signature`."""
 
     @releasing_memory
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,15 +195,18 @@ def _interval_join(matches: DataFrame, search: PassageSearch) -> DataFrame:
             member, starts, ends = merged(_group_numbers(pair[chosen], shift[chosen]), first[chosen], last[chosen])
             # A signature with just two anchors has no third one that verification could overlook.
             contested = np.flatnonzero(everywhere & (uses > 2))
-            shown = np.append(chosen[member], contested)
+            since, until = overlapped(row, first, last, search.agreeing)
+            scattered = np.flatnonzero((since <= until) & (uses > 2))
+            shown = np.concatenate([chosen[member], contested, scattered])
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"].take(row[shown]),
                     "source_id": source[shown],
                     "shift": shift[shown],
-                    "first": np.append(starts, low[contested]),
-                    "last": np.append(ends, high[contested]),
+                    "first": np.concatenate([starts, low[contested], since[scattered]]),
+                    "last": np.concatenate([ends, high[contested], until[scattered]]),
                     "signature": pa.array(signature[shown], mask=np.arange(len(shown)) < len(member)),
+                    "kind": np.repeat(_KINDS, [len(member), len(contested), len(scattered)]),
                 }
             )
 
@@ -194,7 +217,7 @@ def _interval_join(matches: DataFrame, search: PassageSearch) -> DataFrame:
         *(F.col(f"source.{end}").alias(f"source_{end}") for end in ("first", "last")),
     )
     by_document = matches.groupBy("doc_id").agg(F.collect_set(match).alias("matches"))
-    columns = ("doc_id", "source_id", "shift", "first", "last", "signature")
+    columns = ("doc_id", "source_id", "shift", "first", "last", "signature", "kind")
     return by_document.mapInArrow(join, ", ".join(f"{name} bigint" for name in columns))
 
 
@@ -236,11 +259,11 @@ def _verified(candidates: DataFrame, corpus: DataFrame, search: PassageSearch) -
     return pairs.mapInArrow(verify, _SPAN)
 
 
-def _rival_windows(windows: DataFrame, everywhere: DataFrame, verified: DataFrame, search: PassageSearch) -> DataFrame:
-    """All windows of the signatures under which a passage was found everywhere, but is not inside a verified span."""
+def _rival_windows(windows: DataFrame, elsewhere: DataFrame, verified: DataFrame, search: PassageSearch) -> DataFrame:
+    """All windows of the signatures under which a passage was found elsewhere, but is not inside a verified span."""
     covered = _united(verified, "doc_id").select(F.col("doc_id").alias("covered_id"), "start_word", "end_word")
     inside = (F.col("start_word") <= F.col("first")) & (F.col("last") + search.min_words <= F.col("end_word"))
-    unsettled = everywhere.join(covered, (F.col("doc_id") == F.col("covered_id")) & inside, "left_anti")
+    unsettled = elsewhere.join(covered, (F.col("doc_id") == F.col("covered_id")) & inside, "left_anti")
     return materialise(windows.join(measured_side(unsettled.select("signature").distinct()), "signature").distinct())
 
 
@@ -257,6 +280,106 @@ def _word_for_word(windows: DataFrame, corpus: DataFrame, search: PassageSearch)
     return repeats.select("row_key", "doc_id", F.col("source.doc_id").alias("source_id"), "start_word", end)
 
 
+def _near_repeats(windows: DataFrame, settled: DataFrame, corpus: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages of the windows that are not inside a `settled` span and are similar to an earlier one, as spans."""
+    shingles = _shingles_of(windows, corpus, search)
+    probes = measured_side(_probes(shingles, settled, search))
+    sought = probes.select(F.explode(F.array("token", "opening", "closing")).alias("token")).distinct()
+    probed = materialise(shingles.join(measured_side(sought), "token", "left_semi").drop("text_hash"))
+    # Verification sees only a token's surroundings, so the earliest of equal ones stands for them all.
+    sources = probed.groupBy("token", "surroundings").agg(F.min(F.struct("doc_id", "place", "copies")).alias("source"))
+    by_source = sources.groupBy("token", F.col("source.doc_id").alias("source_id"))
+    pairs = by_source.agg(F.collect_list("source").alias("sources")).join(probes, "token")
+    ample = F.filter("sources", lambda source: source["copies"] >= F.col("least_copies"))
+    pairs = pairs.where(F.col("doc_id") > F.col("source_id")).withColumn("sources", ample["place"])
+    pairs = pairs.where(F.array_size("sources") > 0)
+    held = measured_side(probed.select("token", "doc_id").distinct())
+    for end in ("opening", "closing"):
+        pairs = pairs.join(held.toDF(end, "source_id"), [end, "source_id"], "left_semi")
+    shift = F.explode(F.transform("sources", lambda place: place - F.col("place"))).alias("shift")
+    candidates = pairs.select("doc_id", "source_id", shift, "first", "last")
+    return _verified(materialise(candidates.distinct()), corpus, search)
+
+
+def _shingles_of(windows: DataFrame, corpus: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each `token` that the windows' passages cover, once, with its `place`, `surroundings` and `copies` in them."""
+
+    @releasing_memory
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _list_slices(batches, "words"):
+            counts = part["words"].value_lengths().to_numpy()
+            sizes = counts - search.shingle_words + 1
+            region, place = unroll(sizes)
+            words = part["words"].flatten().to_numpy().view(np.uint32)
+            tokens = shingle_hashes(words, search.shingle_words)[bounds_of(counts)[region] + place]
+            around, repeats = surroundings(tokens, sizes, 2 * search.length - search.needed)
+            yield pa.record_batch(
+                {
+                    "doc_id": part["doc_id"].take(region),
+                    "text_hash": part["text_hash"].take(region),
+                    "place": part["first"].to_numpy()[region] + place,
+                    "token": tokens.view(np.int64),
+                    "surroundings": around.view(np.int64),
+                    "copies": repeats,
+                }
+            )
+
+    end = (F.col("last") + search.min_words).alias("end_word")
+    covered = windows.select("doc_id", F.col("doc_id").alias("source_id"), F.col("first").alias("start_word"), end)
+    last = (F.col("end_word") - search.min_words).alias("last")
+    ranges = _united(covered, "doc_id").select("doc_id", F.col("start_word").alias("first"), last)
+    regions = _with_region(ranges, _words_of(corpus, windows), search)
+    stored = materialise(regions.select("doc_id", F.col("row_key.text").alias("text_hash"), "first", "words"))
+    columns = ("doc_id", "text_hash", "place", "token", "surroundings", "copies")
+    return stored.mapInArrow(split, ", ".join(f"{name} bigint" for name in columns))
+
+
+def _probes(shingles: DataFrame, settled: DataFrame, search: PassageSearch) -> DataFrame:
+    """Tokens to look up for the unsettled starts from `first` to `last`. Any source of a start has one of its tokens.
+
+    A start needs none if all earlier documents together have too few of its tokens, or lack its first or last one.
+    A source also has `least_copies` of the token, and the `opening` and `closing` tokens, which tell loops apart.
+    """
+
+    @releasing_memory
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _list_slices(batches, "known"):
+            row, _ = unroll(part["known"].value_lengths().to_numpy())
+            place, token, uses = (values.to_numpy() for values in part["known"].flatten().flatten())
+            span_row, _ = unroll(part["spans"].value_lengths().fill_null(0).to_numpy())
+            opens, closes = (span_row << 32 | values.to_numpy() for values in part["spans"].flatten().flatten())
+            at = row << 32 | place
+            is_settled = np.append(-1, closes)[np.searchsorted(opens, at, "right")] >= at + search.min_words
+            end = np.searchsorted(at, at + search.length) - 1
+            is_possible = (at[end] == at + search.length - 1) & (end - np.arange(len(at)) + 1 >= search.needed)
+            starts = np.flatnonzero(is_possible & ~is_settled)
+            run = bounds_of(token[1:] != token[:-1])
+            for low, high in slices_by_weight(np.full(len(starts), search.length), _VALUES_PER_SLICE):
+                start, telling = telling_tokens(uses, starts[low:high], end[starts[low:high]], search.needed)
+                member, first, last = merged(telling, start, start)
+                shown = telling[member]
+                # Where the passages differ in an end, the token itself stands in for that end.
+                ends = ((first, last), (end[first], end[last]))
+                opening, closing = (token[np.where(run[one] == run[other], one, shown)] for one, other in ends)
+                least = copies(token, shown, last, end[first] + 1) - (search.length - search.needed)
+                columns = [token[shown], place[shown], place[first], place[last], opening, closing, least]
+                yield pa.record_batch([part["doc_id"].take(row[shown]), *columns], list(_PROBE))
+
+    owners = shingles.groupBy("token").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("uses")
+    )
+    shared = measured_side(owners.where(F.col("latest") > F.col("earliest")).drop("latest"))
+    known = shingles.join(shared, "token").where(F.col("doc_id") > F.col("earliest"))
+    by_text = known.groupBy("doc_id", "text_hash").agg(
+        F.sort_array(F.collect_list(F.struct("place", "token", "uses"))).alias("known")
+    )
+    spans = settled.groupBy("doc_id", F.col("row_key.text").alias("text_hash")).agg(
+        F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("spans")
+    )
+    joined = by_text.where(F.array_size("known") >= search.needed).join(spans, ["doc_id", "text_hash"], "left")
+    return joined.mapInArrow(choose, ", ".join(f"{name} bigint" for name in _PROBE))
+
+
 def _words_of(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `doc_id`, `row_key` and hashed `words` of the documents that `wanted` names."""
 
@@ -278,13 +401,13 @@ def _with_region(ranges: DataFrame, words: DataFrame, search: PassageSearch) ->
     return ranges.join(words, "doc_id").where(long_enough).withColumn("words", region)
 
 
-def _united(spans: DataFrame, key: str) -> DataFrame:
+def _united(spans: DataFrame, *key: str) -> DataFrame:
     """Merge the spans of each `key` that overlap or touch."""
-    in_order = Window.partitionBy(key).orderBy("start_word", "end_word", "source_id")
+    in_order = Window.partitionBy(*key).orderBy("start_word", "end_word", "source_id")
     reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("opens", F.coalesce(F.col("start_word") > reach, F.lit(True)))
     numbered = marked.withColumn("span_no", F.sum(F.col("opens").cast("int")).over(in_order))
-    return numbered.groupBy(key, "span_no").agg(
+    return numbered.groupBy(*key, "span_no").agg(
         F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("source_id").alias(
             "source_id"
         )

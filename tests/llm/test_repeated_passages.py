@@ -34,6 +34,23 @@ def assert_between_exact_and_similar(found, rows):
     assert any(removed.values())
 
 
+def similar_by_brute_force(rows):
+    """The words of each passage of which one earlier text has the first, the last and 41 of all 46 shingles."""
+    similar, earlier = {}, []
+    for key, text in sorted(rows):
+        split = text.split()
+        own = [tuple(split[at : at + 5]) for at in range(len(split) - 4)]
+        similar[key] = {
+            at + step
+            for known in ([shingle in other for shingle in own] for other in earlier)
+            for at in range(len(own) - 45)
+            if known[at] and known[at + 45] and sum(known[at : at + 46]) >= 41
+            for step in range(50)
+        }
+        earlier.append(set(own))
+    return similar
+
+
 @settings(max_examples=300)
 @given(st.lists(st.integers(0, 6), max_size=40), st.integers(1, 9))
 def test_windows_are_the_wide_nodes_of_the_cartesian_tree(hashes, length):
@@ -80,6 +97,24 @@ def test_earlier_texts_with_parts_of_a_passage_do_not_hide_its_repeat(spark, not
     assert_between_exact_and_similar(repeated_passages(corpus(spark, rows)), rows)
 
 
+def test_earlier_texts_with_parts_of_a_passage_do_not_hide_its_near_repeat(spark, nothing_is_small):
+    rows = []
+    for key in range(30):
+        passage = words(60, key)
+        changed = passage[:30] + [["new"], ["new", passage[30]], []][key % 3] + passage[31:]
+        parts = (passage[:30], passage[15:45], passage[30:], passage[:45], passage[15:], passage, changed)
+        rows += [
+            (100 * at + key, f"{prose(40, (at, key))} {' '.join(part)} {prose(40, [at, key])}")
+            for at, part in enumerate(parts)
+        ]
+    found = repeated_passages(corpus(spark, rows)).collect()
+    sources = {row.doc_id: [span.source_id for span in row.spans] for row in found if row.spans}
+    assert len(sources) == 30
+    assert sources == {600 + key: [500 + key] for key in range(30)}
+    removed = {row.doc_id: {at for span in row.spans for at in range(*span[:2])} for row in found}
+    assert removed == similar_by_brute_force(rows)
+
+
 def test_texts_that_loop_are_matched_at_any_length_and_phase(spark):
     rows = []
     for period in (1, 2, 7, 30, 60):
