@@ -19,6 +19,7 @@ from rowferry.llm.arrays import bounds_of
 from rowferry.llm.character_model import (
     BITS,
     CELLS,
+    DIGIT,
     FIRST_LETTER,
     FIRST_OTHER,
     GAP,
@@ -45,6 +46,9 @@ _REPEAT = 6.0
 # The model knows digits, marks and foreign letters only as classes; this picks one member.
 _MEMBER_OF_CLASS = math.log(10)
 
+# Many neighbouring words would also read well as one, so a blank is doubted only if dropping it saves this much.
+_SPLIT = 6.0
+
 _BEAM = 12.0
 _CONTEXTS = CELLS >> BITS
 _MARGIN = "\n" * (ORDER + 1)
@@ -109,7 +113,14 @@ class Decoder:
         return "".join(reversed(backwards))
 
     def _doubtful_places(self, codes: np.ndarray) -> np.ndarray:
-        """Stand-ins beside a letter, padding inside a word or a spelt-out one, and letters that repeat oddly."""
+        """The places that `_is_doubtful` marks when a run of padding counts as one character: a blank if it has one."""
+        is_padding = self._is_padding[codes]
+        firsts = np.flatnonzero(~(is_padding & np.roll(is_padding, 1)))
+        doubtful = self._is_doubtful(np.minimum.reduceat(codes, firsts))
+        return np.flatnonzero(np.repeat(doubtful, np.diff(firsts, append=len(codes))))
+
+    def _is_doubtful(self, codes: np.ndarray) -> np.ndarray:
+        """Stand-ins outside numbers, padding inside a word or a spelt-out or split one, and odd repeats of letters."""
         symbols = symbols_of(codes)
         is_letter, is_stand_in, is_padding = symbols >= FIRST_LETTER, self._is_stand_in[codes], self._is_padding[codes]
         is_latin, is_glyph = is_letter & (symbols < FIRST_OTHER), is_letter | is_stand_in
@@ -117,19 +128,22 @@ class Decoder:
         joins_singles = is_inner_padding & ~np.roll(is_glyph, 2) & ~np.roll(is_glyph, -2)
         beside_letter = np.roll(is_letter, 1) | np.roll(is_letter, -1)
         repeats = is_letter & (codes == np.roll(codes, 1))
+        is_number = (symbols == DIGIT) & np.roll(symbols == DIGIT, 1)
         doubtful = (
-            is_stand_in & (np.roll(is_latin, 1) | np.roll(is_latin, -1))
+            is_stand_in & (np.roll(is_latin, 1) | np.roll(is_latin, -1) | np.roll(is_stand_in, 1) & ~is_number)
             | is_inner_padding & beside_letter & (codes != ord(" "))
             | joins_singles & (beside_letter | np.roll(beside_letter, 2) | np.roll(beside_letter, -2))
             & (np.roll(joins_singles, 2) | np.roll(joins_singles, -2))
             | repeats & np.roll(repeats, 1)
         )
-        # Doubled letters are everywhere, so their two paths are compared for all of them at once.
-        doubles = np.flatnonzero(repeats)
-        around = symbols[doubles[:, None] + np.arange(1 - ORDER, ORDER)]
-        kept, dropped = (self._costs[cells_of(path)].sum(axis=1) for path in (around, np.delete(around, ORDER - 1, 1)))
-        doubtful[doubles[dropped + _REPEAT < kept]] = True
-        return np.flatnonzero(doubtful)
+        # Doubled letters and blanks are everywhere, so their two paths are compared for all of them at once.
+        for suspects, least_saving in ((repeats, _REPEAT), (is_inner_padding & beside_letter, _SPLIT)):
+            places = np.flatnonzero(suspects)
+            around = symbols[places[:, None] + np.arange(1 - ORDER, ORDER)]
+            paths = around, np.delete(around, ORDER - 1, 1)
+            kept, dropped = (self._costs[cells_of(path)].sum(axis=1) for path in paths)
+            doubtful[places[dropped + least_saving < kept]] = True
+        return doubtful
 
 
 def _membership(characters: str | dict) -> np.ndarray:

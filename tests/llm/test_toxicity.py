@@ -47,6 +47,20 @@ def test_a_disguised_word_is_restored(model, written, meant):
     assert restored == [f"the {meant} of it", meant]
 
 
+# These disguises are made up for the tests.
+@pytest.mark.parametrize("written", ["i  d  i  o  t", "i. d. i. o. t", "m--o--r--o--n", "mo - ron", "id iot"])
+def test_a_word_with_runs_of_padding_or_a_blank_inside_is_restored(model, written):
+    meant = "".join(filter(str.isalpha, written))
+    restored = Decoder(model.character_costs).restore(pa.array([f"The {written} of it", written]))
+    assert restored == [f"the {meant} of it", meant]
+
+
+def test_a_word_of_stand_ins_alone_is_restored(spark):
+    # The text and its disguises, the first in Cyrillic letters, are made up for the test.
+    decoder = Decoder(fit_character_model(corpus(spark, [(1, "the ass of it " * 50)])))
+    assert decoder.restore(pa.array(["the аѕѕ", "the @55", "the 4$$"])) == ["the ass"] * 3
+
+
 def test_plain_text_and_numbers_are_left_alone(model, folder):
     decoder = Decoder(model.character_costs)
     assert decoder.restore(pa.array(["in 2024, 15 of 300 (5%)", "", " \n"])) == ["in 2024, 15 of 300 (5%)", "", " \n"]
