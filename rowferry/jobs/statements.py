@@ -72,6 +72,7 @@ def run_statement(
 
     A query's rows, or the first `limit` of them, come in its own order, and are numbered in it if a `position`
     column is named. Given the columns that it `returns`, a database's rows are instead fetched side by side, unordered.
+    So are those of a plain selection from its tables that asks for no order, limit or position.
     """
     if returns is None:
         return _run(store if isinstance(store, Database) else _in_own_session(store), sql, params, limit, position)

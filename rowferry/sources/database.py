@@ -97,7 +97,7 @@ class Database:
         source = f"FROM ({sql}) scanned"
         queries = [
             (f"SELECT {endpoint.dialect.names(schema.names, 'scanned.')} {source} WHERE {test}", [*params, *ends])
-            for test, ends in self._ranges(source, params, f"scanned.{endpoint.dialect.quote(key)}")
+            for test, ends in self.key_ranges(source, params, f"scanned.{endpoint.dialect.quote(key)}")
         ]
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,10 +134,12 @@ class Database:
         finally:
             self.execute(f"DROP TABLE {table.quoted_name}")
 
-    def _ranges(self, source: str, params: Sequence[Any], key: str) -> list[tuple[str, Sequence[Any]]]:
-        """Conditions, with the values they bind, of which every row meets exactly one."""
+    def key_ranges(
+        self, source: str, params: Sequence[Any] | Mapping[str, Any], key: str, marks: Sequence[str] = ()
+    ) -> list[tuple[str, Sequence[Any]]]:
+        """Conditions, with the values they bind to two `marks`, of which every row meets exactly one."""
         dialect, count = self.endpoint.dialect, self.endpoint.max_connections
-        first, second = dialect.marks(2, after=len(params))
+        first, second = marks or dialect.marks(2, after=len(params))
         tile = f"ntile({count:d}) OVER (ORDER BY {key})"
         tiled = f"SELECT {key} AS tiled_key, {tile} AS tile {source} WHERE {key} IS NOT NULL"
         highest = self.ask(f"SELECT max(tiled_key) FROM ({tiled}) tiled GROUP BY tile ORDER BY tile", params)

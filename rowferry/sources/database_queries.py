@@ -1,6 +1,7 @@
 """A caller's query, answered by the database itself, with the result's own columns and order."""
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowferry.operators.columns import require_distinct
+from rowferry.arrow import to_tuples
+from rowferry.operators.columns import primary_key, require_distinct
+from rowferry.reporting import log
 from rowferry.session import numbered_tasks
 from rowferry.sources.database import Database
 from rowferry.sources.wire import common_type, describe
@@ -19,6 +22,19 @@ _KIND = pa.struct([("kind", pa.string()), ("whole", pa.int32()), ("scale", pa.in
 _COLUMN = pa.struct([("name", pa.string()), ("kinds", pa.list_(_KIND))])
 _FETCHED = pa.schema([("position", pa.int64()), ("cells", pa.list_(pa.binary())), ("columns", pa.list_(_COLUMN))])
 
+_COMMENT_OR_TEXT = re.compile(r"""--[^\n]*|/\*.*?\*/|('[^']*')|["`](\w+)["`]|("[^"]*"|`[^`]*`)""", re.DOTALL)
+_SELECTION = re.compile(r"\s*select\b(?:\s+distinct\b)?(.+?)\bfrom\b(.+?)(?:\b(?:where|group)\b.+)?", re.DOTALL)
+# Words that ask for an order, or with which a second run of the statement may find other rows.
+_ORDER_OR_CHANCE = re.compile(
+    r"\b(order|limit|offset|fetch|top|rownum|over|(table)?sample|distinct\s+on|nextval|now|current_\w+|localtime\w*"
+    r"|sysdate|systimestamp)\b"
+)
+_STEADY_BEFORE_BRACKET = frozenset(
+    "select where having by on using and or not in between like case when then else as count sum min max avg abs round "
+    "cast decimal varchar coalesce nullif length lower upper trim substr substring replace concat".split()
+)
+_END_NAMES = ("rowferry_first_end", "rowferry_second_end")
+
 
 def answer(
     database: Database,
@@ -29,21 +45,24 @@ def answer(
 ) -> DataFrame:
     """The result of a query in the database's own SQL, sorted as it was delivered, or else numbered as `position`.
 
-    Only one cursor can know the order, so one task streams it, a chunk at a time, into the shared folder; to read a
-    large table side by side, use `Database.scan`. Names come from the cursor, and each column gets the type that
-    holds all of its values, which is text if it has none. With a `limit`, no further chunk is fetched.
+    Only one cursor can know the order, so if one is asked for, one task streams the rows, a chunk at a time, into the
+    shared folder. Otherwise, a task fetches each range of a key, where `_by_key_ranges` finds that safe. Names come
+    from the cursor, and each column gets the type that holds all of its values, which is text if it has none. With a
+    `limit`, no further chunk is fetched.
     """
     endpoint, size = database.endpoint, database.chunk_size
     statement = sql.strip().removesuffix(";")
+    queries = (not (limit or position) and _by_key_ranges(database, statement, params)) or [(statement, params)]
 
     def cell(value: object) -> bytes | None:
         return value if value is None or isinstance(value, bytes) else str(value).encode()
 
-    def fetch(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ((task_no,),) = to_tuples(batches)
         kinds: dict[int, set] = {}
         with endpoint.cursor(reading=True) as cursor:
             done = 0
-            for chunk in endpoint.dialect.fetch(cursor, statement, params, size):
+            for chunk in endpoint.dialect.fetch(cursor, *queries[task_no], size):
                 rows = chunk[: limit - done] if limit else chunk
                 for number, values in enumerate(zip(*rows)):
                     kinds.setdefault(number, set()).update(describe(values))
@@ -55,10 +74,11 @@ def answer(
         columns = [(name, sorted(kinds.get(number, ()))) for number, name in enumerate(names)]
         yield pa.record_batch([[None], [None], [columns]], _FETCHED)
 
-    fetched = numbered_tasks(database.spark, 1).mapInArrow(fetch, from_arrow_schema(_FETCHED))
-    stored, figures = materialise_measured(fetched, columns=F.to_json(F.first("columns", ignorenulls=True)))
+    fetched = numbered_tasks(database.spark, len(queries)).mapInArrow(fetch, from_arrow_schema(_FETCHED))
+    stored, figures = materialise_measured(fetched, columns=F.to_json(F.collect_list("columns")))
     columns = [
-        (entry["name"], [tuple(kind.values()) for kind in entry["kinds"]]) for entry in json.loads(figures["columns"])
+        (entries[0]["name"], [tuple(kind.values()) for entry in entries for kind in entry["kinds"]])
+        for entries in zip(*json.loads(figures["columns"]))
     ]
     require_distinct([*filter(None, [position]), *(name for name, _ in columns)])
     values = [
@@ -68,4 +88,53 @@ def answer(
     rows = stored.where(F.col("position").isNotNull())
     if position:
         return rows.select(F.col("position").alias(position), *values)
-    return rows.orderBy("position").select(*values)
+    return (rows.orderBy("position") if len(queries) == 1 else rows).select(*values)
+
+
+def _by_key_ranges(database: Database, statement: str, params: Sequence[Any] | Mapping[str, Any]) -> list[tuple]:
+    """A query with its parameters for each range of a key; none if the statement has to run just once."""
+    marks: Sequence[str] = ()
+    if params and isinstance(params, Mapping):
+        name = next(iter(params))
+        if not (style := re.search(rf"([:$@]){re.escape(name)}\b|%\({re.escape(name)}\)s", statement)):
+            return []
+        marks = [style[1] + end if style[1] else f"%({end})s" for end in _END_NAMES]
+    source = f"FROM ({statement}\n) scanned"
+    try:
+        if not (key := _range_key(database, statement)):
+            return []
+        ranges = database.key_ranges(source, params, f"scanned.{database.endpoint.dialect.quote(key)}", marks)
+    except Exception as error:
+        # Not every type can be ordered. A fault in the statement itself shows again when it is run whole.
+        log.info("fetching over one connection, as finding key ranges failed with %s", type(error).__name__)
+        return []
+    return [
+        (f"SELECT * {source} WHERE {test}", {**params, **dict(zip(_END_NAMES, ends))} if marks else [*params, *ends])
+        for test, ends in ranges
+        if len(ranges) > 1
+    ]
+
+
+def _range_key(database: Database, statement: str) -> str | None:
+    """A stored column that the statement returns, if it asks for no order and is sure to find the same rows again.
+
+    Each range runs it anew, so views, subqueries and functions that are not known to be steady rule that out.
+    """
+    text = _COMMENT_OR_TEXT.sub(lambda found: found[2] or ("''" if found[1] or found[3] else " "), statement).lower()
+    shape, calls = _SELECTION.fullmatch(text), set(re.findall(r"(\w+|')\s*\(", text))
+    is_flat = len(re.findall(r"\b(select|from|table)\b", text)) == 2
+    if not (shape and is_flat and calls <= _STEADY_BEFORE_BRACKET) or _ORDER_OR_CHANCE.search(text):
+        return None
+    dialect = database.endpoint.dialect
+    stored = {name.lower(): name for (name,) in database.ask(dialect.tables_query + dialect.without_views)}
+    tables = re.findall(r"(?:^|,|\bjoin\b)\s*([^\s,]+)", shape[2])
+    if not set(tables) <= stored.keys():
+        return None
+    schemas = [database.table(stored[table]).schema for table in tables]
+    every = [name for schema in schemas for name in schema.names]
+    items = [re.sub(r"^\w+\.", "", item.strip()) for item in shape[1].split(",")]
+    items = [name.lower() for item in items for name in (every if item == "*" else [item])]
+    # A subquery would rename columns that share a name.
+    if len({item.split()[-1] for item in items}) < len(items):
+        return None
+    return next((name for name in (*primary_key(schemas[0]), *every) if name.lower() in items), None)

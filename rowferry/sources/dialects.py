@@ -64,6 +64,8 @@ class Dialect:
     upsert_style: str
     columns_query: str
     tables_query: str
+    # Added to `tables_query`, this leaves out the views.
+    without_views: str = " AND table_type = 'BASE TABLE'"
     values_per_statement: int = 1
     quote_mark: str = '"'
     begin: str | None = "BEGIN"
@@ -262,6 +264,7 @@ SQLITE = register_dialect(
         upsert_style="on_conflict",
         columns_query='SELECT name, type, "notnull", dflt_value, pk FROM pragma_table_info(?)',
         tables_query="SELECT name FROM sqlite_master WHERE type IN ('table', 'view')",
+        without_views=" AND type = 'table'",
         values_per_statement=999,
         begin="BEGIN IMMEDIATE",
         types={"bigint": "INTEGER"},
@@ -332,6 +335,7 @@ ORACLE = register_dialect(
         upsert_style="merge",
         columns_query=_ORACLE_COLUMNS,
         tables_query="SELECT table_name FROM user_tables",
+        without_views="",
         begin=None,
         one_row_source=" FROM dual",
         types={"bigint": "NUMBER(19)", "string": "VARCHAR2(4000)", "double": "BINARY_DOUBLE"},

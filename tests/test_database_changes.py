@@ -46,6 +46,23 @@ def test_a_query_keeps_its_order_whatever_the_binding_and_fetch_size(people):
     assert query(one_by_one, "SELECT id, name FROM people WHERE id < ?", [0]).columns == ["id", "name"]
 
 
+@pytest.mark.parametrize(
+    "dialect, mark, params", [(SQLITE, "?", [0]), (SQLITE, ":low", {"low": 0}), (DUCKDB, "$low", {"low": 0})]
+)
+def test_a_query_without_an_order_is_fetched_by_several_tasks(spark, tmp_path, dialect, mark, params):
+    database = people_in(open_database(spark, tmp_path, dialect)).database
+    rows = query(database, f"SELECT *, nullif(id, 1) AS other FROM people WHERE id > {mark}", params)
+    assert_same_rows(rows, [(1, "ada", 0, None), (2, "bo", 0, 2), (3, "it's", 0, 3)])
+    assert len(rows.inputFiles()) > 1
+
+
+def test_a_query_that_may_find_other_rows_next_time_runs_once(people):
+    people.database.execute("CREATE VIEW drawn AS SELECT random() AS id FROM people")
+    for sql in ("SELECT id FROM drawn", "SELECT id FROM people WHERE random() <> 0", "SELECT id FROM people LIMIT 3"):
+        rows = query(people.database, sql)
+        assert (rows.count(), len(rows.inputFiles())) == (3, 1)
+
+
 def test_a_result_gets_the_types_that_hold_its_values(spark, tmp_path):
     sql = """SELECT 1.25::DECIMAL(5, 2) AS a, 2::HUGEINT << 70 AS b, true AS c, DATE '2026-03-08' AS d,
         TIMESTAMP '2026-03-08 02:30:00.000001' AS e, '\\xFF'::BLOB AS f, NULL AS g, -1e-320::DOUBLE AS h"""
