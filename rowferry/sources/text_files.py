@@ -2,8 +2,8 @@
 
 import codecs
 import posixpath
+import shutil
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -93,8 +93,8 @@ def export_rows(rows: DataFrame, folder: str, file_format: str, limit: int | Non
 def export_file(rows: DataFrame, path: str, file_format: str, encoding: str = "utf-8", errors: str = "strict") -> int:
     """Write rows, in the frame's order, to one new CSV or JSON-lines file, and return their number.
 
-    All tasks sort and format; a file takes one writer, so one task then streams their parts into it. A character
-    that the encoding lacks fails the export, or becomes '?' if `errors` is 'replace'.
+    All tasks sort, format and encode; a file takes one writer, so one task then copies their parts' bytes into it. A
+    character that the encoding lacks fails the export, or becomes '?' if `errors` is 'replace'.
     """
     spark, options, encoding = rows.sparkSession, _export_options(file_format), Layout(encoding).encoding
     require_distinct(rows.columns)
@@ -110,24 +110,33 @@ def export_file(rows: DataFrame, path: str, file_format: str, encoding: str = "u
         raise LoadError(f"{path} already exists")
 
     with folder.temporary("_export") as stage:
-        written = measured_write(lines, lambda frame: frame.write.text(f"{stage}/parts", lineSep="\n"))["rows"]
-        parts = sorted((part for part in Folder(spark, stage).names("parts") if part.startswith("part-")), key=len)
+
+        def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (system, base), part, count = open_store(stage), unique_name("part"), 0
+            encoder = codecs.getincrementalencoder(encoding)(errors)
+            # An encoder's first output is the byte order mark, which belongs only before the header.
+            encoder.encode("")
+            with system.open_output_stream(f"{base}/{part}", compression=None) as stream:
+                for batch in batches:
+                    stream.write(encoder.encode("\n".join([*batch["line"].to_pylist(), ""])))
+                    count += batch.num_rows
+                stream.write(encoder.encode("", final=True))
+            yield pa.record_batch({"part": [part], "rows": [count]})
+
+        parts = dict(lines.toDF("line").mapInArrow(write_part, "part string, rows bigint").collect())
 
         def join_parts(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (system, base), draft = open_store(stage), unique_name("draft")
-            encoder = codecs.getincrementalencoder(encoding)(errors)
             with system.open_output_stream(f"{base}/{draft}", compression=None) as whole:
-                whole.write(encoder.encode(header))
+                whole.write(header.encode(encoding, errors))
                 for part in parts:
-                    with system.open_input_stream(f"{base}/parts/{part}", compression=None) as stream:
-                        for text in codecs.iterdecode(iter(partial(stream.read, SLICE_BYTES), b""), "utf-8"):
-                            whole.write(encoder.encode(text))
-                whole.write(encoder.encode("", final=True))
+                    with system.open_input_stream(f"{base}/{part}", compression=None) as stream:
+                        shutil.copyfileobj(stream, whole, SLICE_BYTES)
             yield pa.record_batch({"draft": [draft]})
 
         ((draft,),) = numbered_tasks(spark, 1).mapInArrow(join_parts, "draft string").collect()
         folder.rename(f"{posixpath.basename(stage)}/{draft}", name)
-    return written
+    return sum(parts.values())
 
 
 def read_export(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:

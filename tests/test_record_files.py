@@ -100,6 +100,19 @@ def test_a_single_file_is_in_order_and_is_neither_overwritten_nor_silently_alter
         export_file(rows, str(tmp_path / "a.csv"), "csv")
 
 
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "utf-16", "iso2022_jp"])
+def test_parts_that_are_encoded_apart_give_the_bytes_of_the_whole_text(spark, tmp_path, encoding):
+    rows = spark.range(0, 3, 1, 4).selectExpr("id", "'中' AS note")
+    assert export_file(rows, str(tmp_path / "new" / "a.csv"), "csv", encoding) == 3
+    assert (tmp_path / "new" / "a.csv").read_bytes() == "id,note\n0,中\n1,中\n2,中\n".encode(encoding)
+
+
+def test_text_is_encoded_by_the_tasks_that_write_the_parts(spark, tmp_path):
+    with pytest.raises(PythonException, match="UnicodeEncodeError") as failure:
+        export_file(spark.range(0, 2, 1, 2).selectExpr("'中' AS note"), str(tmp_path / "a.csv"), "csv", "latin-1")
+    assert "join_parts" not in str(failure.value)
+
+
 def test_an_unknown_encoding_is_refused():
     with pytest.raises(UsageError, match="not a text encoding"):
         CsvOptions("base64")
