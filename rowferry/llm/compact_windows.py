@@ -69,13 +69,15 @@ def copies(tokens: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray
     return np.searchsorted(keys, base[at] + high) - np.searchsorted(keys, base[at] + low)
 
 
-def surroundings(tokens: np.ndarray, sizes: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of regions that lie back to back, a hash of those within `reach`, and its copies among them."""
-    region, place = unroll(sizes)
+def surroundings(tokens: np.ndarray, places: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For tokens at rising `places`, a hash of those within `reach` and their gaps, their number, and the copies."""
     at = np.arange(len(tokens))
-    low, high = at - np.minimum(place, reach), at + np.minimum(sizes[region] - place, reach + 1)
+    low, high = np.searchsorted(places, places - reach), np.searchsorted(places, places + reach, "right")
     powers, inverses = (np.cumprod(np.full(len(at), pow(int(GOLDEN), sign, 1 << 64), np.uint64)) for sign in (1, -1))
-    return tagged(range_sums(tokens * powers, low, high) * inverses, at - low), copies(tokens, at, low, high)
+    spaced = tagged(tokens, np.diff(places, prepend=0))
+    # The gap before the first token lies out of reach, so it counts as 0.
+    hashes = (tagged(tokens[low], 0) * powers[low] + range_sums(spaced * powers, low + 1, high)) * inverses
+    return hashes, high - low, copies(tokens, at, low, high)
 
 
 def telling_tokens(uses: np.ndarray, first: np.ndarray, last: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,9 +17,10 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
-def row_key() -> Column:
+def row_key(text_hash: Column | None = None) -> Column:
     """128 bits that tell rows apart by id and text, so that a null or repeated id never mixes two texts up."""
-    return F.struct(F.xxhash64(doc_id()).alias("id"), F.xxhash64(whole_text()).alias("text")).alias("row_key")
+    text_hash = F.xxhash64(whole_text()) if text_hash is None else text_hash
+    return F.struct(F.xxhash64(doc_id()).alias("id"), text_hash.alias("text")).alias("row_key")
 
 
 def texts(docs: DataFrame) -> DataFrame:

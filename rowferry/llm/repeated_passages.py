@@ -12,6 +12,8 @@ So a word-for-word repeat is never missed.
 Third texts can hide a near repeat in the same way. Starts that enough hash functions found elsewhere, and that are
 still unsettled, are verified against every distinct earlier region with their min-hashes. Only regions that lack
 shingles without which verification must fail are passed over, which keeps a common line from pairing all its texts.
+Regions count as distinct only by the shingles that a later unsettled passage has, as verification sees no others. So
+a common passage is one source, however many different texts stand around it.
 """
 
 import math
@@ -39,10 +41,12 @@ from rowferry.llm.compact_windows import (
 from rowferry.llm.corpus import rewritten, row_key, texts, with_findings
 from rowferry.llm.words import SHINGLE_WORDS, SIMILARITY, WHITE_SPACE, shingle_hashes, word_hashes
 from rowferry.operators.sizing import measured_side
-from rowferry.workspace import materialise, temporary_steps
+from rowferry.workspace import materialise, materialise_measured, temporary_steps
 
 _WINDOW = ("doc_id", "anchor", "first", "last")
 _PROBE = ("doc_id", "token", "place", "first", "last", "opening", "closing", "least_copies")
+_SHINGLE = ("doc_id", "text_hash", "place", "token")
+_SOURCE = ("doc_id", "place", "token", "surroundings", "copies")
 _SPAN = "row_key struct<id: bigint, text: bigint>, doc_id bigint, source_id bigint, start_word bigint, end_word bigint"
 _NO_SPANS = "CAST(array() AS array<struct<start_word: bigint, end_word: bigint, source_id: bigint>>)"
 _VALUES_PER_SLICE = 1 << 18
@@ -77,6 +81,11 @@ class PassageSearch:
         """The shingles that two passages must share for their Jaccard similarity to reach `similarity`."""
         return math.ceil(2 * self.length * self.similarity / (1 + self.similarity) - 1e-9)
 
+    @property
+    def reach(self) -> int:
+        """How far from a shingle the passages that hold it can find partners for their other shingles."""
+        return 2 * self.length - self.needed
+
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Each row's `doc_id`, `repeated_words`, `spans` and the `text` that is left without them.
@@ -110,12 +119,11 @@ def _with_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
         anchors = F.count("*") + F.count_if(F.col("last") > F.col("anchor"))
         regions = materialise(_interval_join(_with_source(windows, "signature", _WINDOW, uses=anchors), search))
         candidates, everywhere, scattered = (regions.where(F.col("kind") == kind) for kind in _KINDS)
-        verified = materialise(_verified(candidates, corpus, search))
+        verified = _verified(candidates, corpus, search)
         rest = _word_for_word(_rival_windows(windows, everywhere, verified, search), corpus, search)
         settled = materialise(_united(verified.unionByName(rest), "row_key", "doc_id").drop("span_no"))
         # Windows name only an id, so the spans of one row settle nothing for another row with that id.
-        shared_ids = corpus.groupBy("doc_id").count().where(F.col("count") > 1)
-        rivals = _rival_windows(windows, scattered, settled.join(shared_ids, "doc_id", "left_anti"), search)
+        rivals = _rival_windows(windows, scattered, settled.join(_shared_ids(corpus), "doc_id", "left_anti"), search)
         spans = _united(settled.unionByName(_near_repeats(rivals, settled, corpus, search)), "row_key")
         listed = F.sort_array(F.collect_list(F.struct("start_word", "end_word", "source_id"))).alias("spans")
         found = keep(spans.groupBy("row_key").agg(listed))
@@ -218,7 +226,7 @@ def _interval_join(matches: DataFrame, search: PassageSearch) -> DataFrame:
     )
     by_document = matches.groupBy("doc_id").agg(F.collect_set(match).alias("matches"))
     columns = ("doc_id", "source_id", "shift", "first", "last", "signature", "kind")
-    return by_document.mapInArrow(join, ", ".join(f"{name} bigint" for name in columns))
+    return by_document.mapInArrow(join, _integers(columns))
 
 
 def _verified(candidates: DataFrame, corpus: DataFrame, search: PassageSearch) -> DataFrame:
@@ -247,16 +255,18 @@ def _verified(candidates: DataFrame, corpus: DataFrame, search: PassageSearch) -
             spans = spans.append_column("start_word", pa.array(origin + starts))
             yield spans.append_column("end_word", pa.array(origin + ends + 1))
 
-    words = _words_of(corpus, candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")))
-    regions = _with_region(candidates, words, search).join(
-        words.drop("row_key").toDF("source_id", "source"), "source_id"
-    )
     opposite = F.col("first") + F.col("shift") - slack
     lead = F.greatest(-opposite, F.lit(0))
     size = F.greatest(F.array_size("words") + 2 * slack - lead, F.lit(0))
     counterpart = F.slice("source", opposite + lead + 1, size).alias("source_words")
-    pairs = regions.select("row_key", "doc_id", "source_id", "first", "words", counterpart, lead.alias("lead"))
-    return pairs.mapInArrow(verify, _SPAN)
+    with temporary_steps(corpus.sparkSession) as keep:
+        named = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+        words = _without_repeated_rows(materialise(_words_of(corpus, named)))
+        sources = _among(words, candidates.select(F.col("source_id").alias("doc_id"))).select("doc_id", "words")
+        regions = _with_region(candidates, _among(words, candidates), search)
+        pairs = regions.join(sources.toDF("source_id", "source"), "source_id")
+        pairs = pairs.select("row_key", "doc_id", "source_id", "first", "words", counterpart, lead.alias("lead"))
+        return keep(pairs.mapInArrow(verify, _SPAN))
 
 
 def _rival_windows(windows: DataFrame, elsewhere: DataFrame, verified: DataFrame, search: PassageSearch) -> DataFrame:
@@ -264,77 +274,129 @@ def _rival_windows(windows: DataFrame, elsewhere: DataFrame, verified: DataFrame
     covered = _united(verified, "doc_id").select(F.col("doc_id").alias("covered_id"), "start_word", "end_word")
     inside = (F.col("start_word") <= F.col("first")) & (F.col("last") + search.min_words <= F.col("end_word"))
     unsettled = elsewhere.join(covered, (F.col("doc_id") == F.col("covered_id")) & inside, "left_anti")
-    return materialise(windows.join(measured_side(unsettled.select("signature").distinct()), "signature").distinct())
+    return windows.join(measured_side(unsettled.select("signature").distinct()), "signature")
 
 
 def _word_for_word(windows: DataFrame, corpus: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages of the windows that an earlier document has exactly, as spans."""
-    regions = _with_region(windows, _words_of(corpus, windows), search)
-    starts = regions.withColumn("at", F.explode(F.sequence(F.lit(0), F.array_size("words") - search.min_words)))
-    passage = F.xxhash64(F.slice("words", F.col("at") + 1, search.min_words)).alias("passage")
-    passages = materialise(
-        starts.select("row_key", "doc_id", passage, (F.col("first") + F.col("at")).alias("start_word"))
-    )
-    end = (F.col("start_word") + search.min_words).alias("end_word")
-    repeats = _with_source(passages, "passage", ("doc_id",))
-    return repeats.select("row_key", "doc_id", F.col("source.doc_id").alias("source_id"), "start_word", end)
+    with temporary_steps(corpus.sparkSession) as keep:
+        regions = _regions(windows.select("doc_id", "first", "last").distinct(), corpus, search)
+        repeats = _with_source(materialise(_shingles(regions, search.min_words)), "token", ("doc_id",))
+        # Passages that start in one block overlap, so they make one span.
+        blocks = repeats.groupBy("doc_id", "text_hash", F.floor(F.col("place") / search.min_words)).agg(
+            F.min("source.doc_id").alias("source_id"),
+            F.min("place").alias("start_word"),
+            (F.max("place") + search.min_words).alias("end_word"),
+        )
+        return keep(blocks.select(row_key(F.col("text_hash")), "doc_id", "source_id", "start_word", "end_word"))
 
 
 def _near_repeats(windows: DataFrame, settled: DataFrame, corpus: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages of the windows that are not inside a `settled` span and are similar to an earlier one, as spans."""
-    shingles = _shingles_of(windows, corpus, search)
-    probes = measured_side(_probes(shingles, settled, search))
-    sought = probes.select(F.explode(F.array("token", "opening", "closing")).alias("token")).distinct()
-    probed = materialise(shingles.join(measured_side(sought), "token", "left_semi").drop("text_hash"))
-    # Verification sees only a token's surroundings, so the earliest of equal ones stands for them all.
-    sources = probed.groupBy("token", "surroundings").agg(F.min(F.struct("doc_id", "place", "copies")).alias("source"))
-    by_source = sources.groupBy("token", F.col("source.doc_id").alias("source_id"))
-    pairs = by_source.agg(F.collect_list("source").alias("sources")).join(probes, "token")
+    listed = F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("spans")
+    with temporary_steps(corpus.sparkSession) as keep:
+        covered = _regions(_joined_ranges(windows, search), corpus, search)
+        regions = materialise(covered.join(settled.groupBy("row_key").agg(listed), "row_key", "left").distinct())
+        shingles = _shingles(regions, search.shingle_words)
+        unsettled = _shingles(_unsettled_parts(regions, search), search.shingle_words)
+        probes = materialise(_probes(shingles, unsettled, settled, search))
+        candidates = keep(_candidates(probes, materialise(_sought_later(shingles, probes)), corpus, search))
+    return _verified(candidates, corpus, search)
+
+
+def _unsettled_parts(regions: DataFrame, search: PassageSearch) -> DataFrame:
+    """Cut regions down to the passages outside their text's `spans`. The parts around a short span overlap."""
+    first, spans = F.col("first"), F.coalesce("spans", F.array())
+    last = first + F.array_size("words") - search.min_words
+    gaps = F.zip_with(
+        F.array_prepend(F.transform(spans, lambda span: span["end_word"] - search.min_words + 1), first),
+        F.array_append(F.transform(spans, lambda span: span["start_word"] - 1), last),
+        lambda low, high: F.struct(F.greatest(low, first).alias("low"), F.least(high, last).alias("high")),
+    )
+    parts = regions.select("*", F.inline(F.filter(gaps, lambda gap: gap["low"] <= gap["high"])))
+    words = F.slice("words", F.col("low") - first + 1, F.col("high") - F.col("low") + search.min_words)
+    return parts.select("doc_id", "row_key", F.col("low").alias("first"), words.alias("words"))
+
+
+def _candidates(probes: DataFrame, hits: DataFrame, corpus: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each probe's starts with the `source_id` and `shift` of the distinct earlier `hits` of its token that may fit."""
+    around = hits.groupBy("doc_id").agg(
+        F.greatest(F.min("place") - search.reach, F.lit(0)).alias("first"),
+        (F.max("place") + search.reach - search.length + 1).alias("last"),
+    )
+    ranges = around.withColumn("asks", F.lit(False)).unionByName(
+        _joined_ranges(probes, search).withColumn("asks", F.lit(True))
+    )
+    regions = materialise(_regions(ranges, corpus, search))
+    offered, asked = (_shingles(regions.where(F.col("asks") == asks), search.shingle_words) for asks in (False, True))
+    visible = materialise(_sought_later(offered, asked))
+
+    # Verification sees only a token's visible surroundings, so the earliest of equal ones stands for them all.
+    places = _with_surroundings(visible, search).join(hits, ["doc_id", "place", "token"], "left_semi")
+    firsts = places.groupBy("token", "surroundings").agg(F.min(F.struct("doc_id", "place", "copies")).alias("source"))
+    by_source = firsts.groupBy("token", F.col("source.doc_id").alias("source_id"))
+    sources = materialise(by_source.agg(F.collect_list("source").alias("sources")))
+
+    # A loop has a probe for each of its starts, so equal probes look for their sources together.
+    sought = ["token", "opening", "closing"]
+    needs = probes.groupBy(*sought).agg(F.max("doc_id").alias("latest"), F.min("least_copies").alias("fewest"))
+    offers = sources.select("token", "source_id", F.array_max("sources.copies").alias("most")).join(needs, "token")
+    offers = offers.where((F.col("source_id") < F.col("latest")) & (F.col("most") >= F.col("fewest")))
+    extent = F.struct(F.min("place").alias("low"), F.max("place").alias("high")).alias("extent")
+    held = materialise(visible.groupBy("token", "doc_id").agg(extent))
+    slack, shift, fits = search.length - search.needed, F.col("shift"), F.lit(True)
+    for end, offset in (("opening", 0), ("closing", search.length - 1)):
+        offers = offers.join(held.toDF(end, "source_id", f"{end}s"), [end, "source_id"])
+        low, high = F.col(f"{end}s.low") - offset - slack, F.col(f"{end}s.high") - offset + slack
+        fits &= (F.col(end) == F.col("token")) | shift.between(low - F.col("last"), high - F.col("first"))
+    pairs = offers.join(sources, ["token", "source_id"]).join(probes, sought)
     ample = F.filter("sources", lambda source: source["copies"] >= F.col("least_copies"))
-    pairs = pairs.where(F.col("doc_id") > F.col("source_id")).withColumn("sources", ample["place"])
-    pairs = pairs.where(F.array_size("sources") > 0)
-    held = measured_side(probed.select("token", "doc_id").distinct())
-    for end in ("opening", "closing"):
-        pairs = pairs.join(held.toDF(end, "source_id"), [end, "source_id"], "left_semi")
-    shift = F.explode(F.transform("sources", lambda place: place - F.col("place"))).alias("shift")
-    candidates = pairs.select("doc_id", "source_id", shift, "first", "last")
-    return _verified(materialise(candidates.distinct()), corpus, search)
+    shifts = F.explode(F.transform(ample, lambda source: source["place"] - F.col("place")))
+    shifted = pairs.where(F.col("doc_id") > F.col("source_id")).withColumn("shift", shifts)
+    return shifted.where(fits).select("doc_id", "source_id", "shift", "first", "last").distinct()
 
 
-def _shingles_of(windows: DataFrame, corpus: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each `token` that the windows' passages cover, once, with its `place`, `surroundings` and `copies` in them."""
+def _sought_later(shingles: DataFrame, sought: DataFrame) -> DataFrame:
+    """The shingles whose `token` is `sought` by a document with a higher id."""
+    latest = measured_side(sought.groupBy("token").agg(F.max("doc_id").alias("latest")))
+    return shingles.join(latest, "token").where(F.col("doc_id") < F.col("latest")).drop("latest")
+
+
+def _with_surroundings(shingles: DataFrame, search: PassageSearch) -> DataFrame:
+    """The shingles with enough others nearby to match a passage, with those `surroundings` and their `copies` there."""
+
+    @releasing_memory
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _list_slices(batches, "shingles"):
+            row, _ = unroll(part["shingles"].value_lengths().to_numpy())
+            place, token = (values.to_numpy() for values in part["shingles"].flatten().flatten())
+            around, sizes, repeats = surroundings(token.view(np.uint64), row << 32 | place, search.reach)
+            columns = [part["doc_id"].take(row), place, token, around.view(np.int64), repeats]
+            yield pa.record_batch(columns, list(_SOURCE)).filter(sizes >= search.needed)
+
+    listed = F.sort_array(F.collect_set(F.struct("place", "token"))).alias("shingles")
+    by_text = shingles.groupBy("doc_id", "text_hash").agg(listed).where(F.array_size("shingles") >= search.needed)
+    return by_text.mapInArrow(describe, _integers(_SOURCE))
+
+
+def _shingles(regions: DataFrame, size: int) -> DataFrame:
+    """The `token` and `place` of every run of `size` words in the regions."""
 
     @releasing_memory
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _list_slices(batches, "words"):
             counts = part["words"].value_lengths().to_numpy()
-            sizes = counts - search.shingle_words + 1
-            region, place = unroll(sizes)
+            region, place = unroll(counts - size + 1)
             words = part["words"].flatten().to_numpy().view(np.uint32)
-            tokens = shingle_hashes(words, search.shingle_words)[bounds_of(counts)[region] + place]
-            around, repeats = surroundings(tokens, sizes, 2 * search.length - search.needed)
-            yield pa.record_batch(
-                {
-                    "doc_id": part["doc_id"].take(region),
-                    "text_hash": part["text_hash"].take(region),
-                    "place": part["first"].to_numpy()[region] + place,
-                    "token": tokens.view(np.int64),
-                    "surroundings": around.view(np.int64),
-                    "copies": repeats,
-                }
-            )
+            tokens = shingle_hashes(words, size)[bounds_of(counts)[region] + place]
+            doc_id, text_hash, first = (part[name].to_numpy()[region] for name in ("doc_id", "text_hash", "first"))
+            yield pa.record_batch([doc_id, text_hash, first + place, tokens.view(np.int64)], list(_SHINGLE))
 
-    end = (F.col("last") + search.min_words).alias("end_word")
-    covered = windows.select("doc_id", F.col("doc_id").alias("source_id"), F.col("first").alias("start_word"), end)
-    last = (F.col("end_word") - search.min_words).alias("last")
-    ranges = _united(covered, "doc_id").select("doc_id", F.col("start_word").alias("first"), last)
-    regions = _with_region(ranges, _words_of(corpus, windows), search)
-    stored = materialise(regions.select("doc_id", F.col("row_key.text").alias("text_hash"), "first", "words"))
-    columns = ("doc_id", "text_hash", "place", "token", "surroundings", "copies")
-    return stored.mapInArrow(split, ", ".join(f"{name} bigint" for name in columns))
+    keyed = regions.select("doc_id", F.col("row_key.text").alias("text_hash"), "first", "words")
+    return keyed.mapInArrow(split, _integers(_SHINGLE))
 
 
-def _probes(shingles: DataFrame, settled: DataFrame, search: PassageSearch) -> DataFrame:
+def _probes(shingles: DataFrame, unsettled: DataFrame, settled: DataFrame, search: PassageSearch) -> DataFrame:
     """Tokens to look up for the unsettled starts from `first` to `last`. Any source of a start has one of its tokens.
 
     A start needs none if all earlier documents together have too few of its tokens, or lack its first or last one.
@@ -346,6 +408,8 @@ def _probes(shingles: DataFrame, settled: DataFrame, search: PassageSearch) -> D
         for part in _list_slices(batches, "known"):
             row, _ = unroll(part["known"].value_lengths().to_numpy())
             place, token, uses = (values.to_numpy() for values in part["known"].flatten().flatten())
+            is_new = np.diff(row << 32 | place, prepend=-1) > 0
+            row, place, token, uses = (values[is_new] for values in (row, place, token, uses))
             span_row, _ = unroll(part["spans"].value_lengths().fill_null(0).to_numpy())
             opens, closes = (span_row << 32 | values.to_numpy() for values in part["spans"].flatten().flatten())
             at = row << 32 | place
@@ -368,8 +432,8 @@ def _probes(shingles: DataFrame, settled: DataFrame, search: PassageSearch) -> D
     owners = shingles.groupBy("token").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("uses")
     )
-    shared = measured_side(owners.where(F.col("latest") > F.col("earliest")).drop("latest"))
-    known = shingles.join(shared, "token").where(F.col("doc_id") > F.col("earliest"))
+    shared = materialise(owners.where(F.col("latest") > F.col("earliest")).drop("latest"))
+    known = unsettled.join(shared, "token").where(F.col("doc_id") > F.col("earliest"))
     by_text = known.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list(F.struct("place", "token", "uses"))).alias("known")
     )
@@ -377,7 +441,7 @@ def _probes(shingles: DataFrame, settled: DataFrame, search: PassageSearch) -> D
         F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("spans")
     )
     joined = by_text.where(F.array_size("known") >= search.needed).join(spans, ["doc_id", "text_hash"], "left")
-    return joined.mapInArrow(choose, ", ".join(f"{name} bigint" for name in _PROBE))
+    return joined.mapInArrow(choose, _integers(_PROBE))
 
 
 def _words_of(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -389,9 +453,39 @@ def _words_of(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
             words, bounds = word_hashes(part["text"])
             yield part.drop_columns("text").append_column("words", as_lists(words.astype(np.int32), bounds))
 
-    chosen = corpus.join(measured_side(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
     schema = "doc_id bigint, row_key struct<id: bigint, text: bigint>, words array<int>"
-    return materialise(chosen.select("doc_id", row_key(), "text").mapInArrow(split, schema).distinct())
+    return _among(corpus, wanted).select("doc_id", row_key(), "text").mapInArrow(split, schema)
+
+
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return rows.join(measured_side(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
+def _without_repeated_rows(words: DataFrame) -> DataFrame:
+    """The distinct rows. Only those that share their id are shuffled."""
+    shared_ids, size = materialise_measured(_shared_ids(words))
+    if not size["rows"]:
+        return words
+    shared = materialise(words.join(shared_ids, "doc_id", "left_semi").distinct())
+    return words.join(shared_ids, "doc_id", "left_anti").unionByName(shared)
+
+
+def _shared_ids(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+
+
+def _regions(ranges: DataFrame, corpus: DataFrame, search: PassageSearch) -> DataFrame:
+    """What `_with_region` gives, cut from the texts as they are read, so that no whole text's words are stored."""
+    stored = measured_side(ranges)
+    return _with_region(stored, _words_of(corpus, stored), search)
+
+
+def _joined_ranges(ranges: DataFrame, search: PassageSearch) -> DataFrame:
+    """Merge each document's ranges of starts, `first` to `last`, whose passages overlap or touch."""
+    end = (F.col("last") + search.min_words).alias("end_word")
+    covered = ranges.select("doc_id", F.col("doc_id").alias("source_id"), F.col("first").alias("start_word"), end)
+    last = (F.col("end_word") - search.min_words).alias("last")
+    return _united(covered, "doc_id").select("doc_id", F.col("start_word").alias("first"), last)
 
 
 def _with_region(ranges: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
@@ -433,6 +527,10 @@ def _list_slices(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.Re
             yield batch.slice(start, end - start)
 
 
+def _integers(names: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} bigint" for name in names)
+
+
 def _group_numbers(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Number the distinct combinations of a small group number and any value."""
     return np.unique(groups << 32 | np.unique(values, return_inverse=True)[1], return_inverse=True)[1]

@@ -2,7 +2,9 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowferry.llm.compact_windows import compact_windows, overlapped
+from rowferry.llm import repeated_passages as passages_module
+from rowferry.llm.arrays import mix
+from rowferry.llm.compact_windows import compact_windows, overlapped, surroundings
 from rowferry.llm.queries import copied_passages
 from rowferry.llm.repeated_passages import remove_repeated_passages, repeated_passages
 from tests.llm.support import corpus, kept_rows, prose, words
@@ -67,6 +69,17 @@ def test_intervals_shrink_to_their_deeply_covered_points(drawn, depth):
         assert (low, high) == (deep[0], deep[-1]) if deep else low > high
 
 
+@settings(max_examples=300)
+@given(st.dictionaries(st.integers(0, 40), st.integers(1, 2), min_size=1), st.integers(0, 5))
+def test_surroundings_are_equal_just_where_the_tokens_within_reach_are(text, reach):
+    places = sorted(text)
+    tokens = mix(np.array([text[place] for place in places], np.uint64))
+    hashes, sizes, copies = surroundings(tokens, np.array(places), reach)
+    seen = [tuple(map(text.get, range(place - reach, place + reach + 1))) for place in places]
+    assert len(set(hashes)) == len(set(seen)) == len(set(zip(hashes, seen)))
+    assert list(zip(sizes, copies)) == [(len(near) - near.count(None), near.count(near[reach])) for near in seen]
+
+
 def test_later_occurrences_go_from_fifty_words_on(spark):
     rows = [(key, f"{prose(key % 7, key)}\n{prose(49 + key % 2, key % 2)}\n{prose(30, -key)}") for key in range(2, 60)]
     expected = [(key, [(key % 7, key % 7 + 50, 3)] if key % 2 and key > 3 else []) for key, _ in rows]
@@ -115,6 +128,24 @@ def test_earlier_texts_with_parts_of_a_passage_do_not_hide_its_near_repeat(spark
     assert removed == similar_by_brute_force(rows)
 
 
+def test_a_common_passage_is_one_source_whatever_stands_around_it(spark, monkeypatch):
+    verified, sources = passages_module._verified, []
+
+    def counting(candidates, *rest):
+        sources.append(candidates.select("source_id").distinct().count())
+        return verified(candidates, *rest)
+
+    monkeypatch.setattr(passages_module, "_verified", counting)
+    passage = words(60, "common")
+    changed = [[*passage[:at], "new", *passage[at + 1 :]] for at in range(20, 40)]
+    parts = [passage[:30], passage[15:45], passage[30:], passage[:45], passage[15:], *[passage] * 150, *changed]
+    rows = [(key, f"{prose(20, (key,))} {' '.join(part)} {prose(20, [key])}") for key, part in enumerate(parts)]
+    found = repeated_passages(corpus(spark, rows)).collect()
+    removed = {row.doc_id: {at for span in row.spans for at in range(*span[:2])} for row in found}
+    assert removed == similar_by_brute_force(rows)
+    assert 0 < sources[-1] < 40
+
+
 def test_texts_that_loop_are_matched_at_any_length_and_phase(spark):
     rows = []
     for period in (1, 2, 7, 30, 60):
