@@ -8,12 +8,21 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from rowferry.errors import UsageError
-from rowferry.llm.arrays import as_lists, bounds_of, releasing_memory, text_slices, utf8_buffer
+from rowferry.llm.arrays import (
+    as_lists,
+    bounds_of,
+    range_sums,
+    releasing_memory,
+    slices_by_weight,
+    text_slices,
+    utf8_buffer,
+)
 from rowferry.llm.corpus import texts
 from rowferry.storage import open_store
 
@@ -21,6 +30,8 @@ from rowferry.storage import open_store
 ENCODING_BYTES = 18 << 20
 _LARGEST_TOKENIZER_BYTES = 64 << 20
 _PIECES_PER_CALL = 256
+# Cutting and encoding take many times the memory of their text, so counting works through a slice in portions.
+_PORTION_BYTES = 1 << 18
 
 
 def default_tokenizer() -> str:
@@ -45,7 +56,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = None
         for part in text_slices(batches, ENCODING_BYTES):
             encoder = encoder or Encoder(definition.value)
-            yield pa.record_batch({"doc_id": part["doc_id"], "n_tokens": np.diff(encoder.encode(part["text"])[1]) + 1})
+            yield pa.record_batch({"doc_id": part["doc_id"], "n_tokens": encoder.count(part["text"]) + 1})
 
     return texts(docs).mapInArrow(count, "doc_id bigint, n_tokens bigint")
 
@@ -72,15 +83,41 @@ class Encoder:
             encoded = [np.array(self._ids(text.as_py()), np.uint32) for text in whole_texts]
             return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
 
+        pieces, bounds = self._cut(whole_texts)
+        distinct = pieces.dictionary_encode()
+        encoded = self._encode_pieces(distinct.dictionary).take(distinct.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds].astype(np.int64)
+
+    def count(self, whole_texts: pa.Array) -> np.ndarray:
+        """How many ids `encode` gives for each text, without ever holding them all."""
+        if self._token_bytes is None:
+            return np.array([len(self._ids(text.as_py())) for text in whole_texts], np.int64)
+
+        cut = [(pieces.cast(pa.string()), bounds) for pieces, bounds in map(self._cut, _portions(whole_texts))]
+        # The system's allocator hands back each outgrown hash table at once, whereas Arrow's own keeps it for a while.
+        distinct = pc.dictionary_encode(
+            pa.chunked_array([pieces for pieces, _ in cut]), memory_pool=pa.system_memory_pool()
+        )
+        if not len(distinct):
+            return np.zeros(len(whole_texts), np.int64)
+        encoded = map(self._encode_pieces, _portions(distinct.chunks[-1].dictionary))
+        sizes = np.concatenate([ids.value_lengths().to_numpy() for ids in encoded])
+        numbers = pa.chunked_array([chunk.indices for chunk in distinct.chunks])
+        counts = [
+            range_sums(sizes[numbers.slice(start, len(pieces)).to_numpy()], bounds[:-1], bounds[1:])
+            for start, (pieces, bounds) in zip(bounds_of([len(pieces) for pieces, _ in cut]), cut)
+        ]
+        return np.concatenate(counts)
+
+    def _cut(self, whole_texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts back to back, and the offsets between the texts."""
         data, bounds = utf8_buffer(whole_texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._edges[data[:-1], data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        distinct = pieces.dictionary_encode()
-        encoded = self._encode_pieces(distinct.dictionary).take(distinct.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
+        return pieces, np.searchsorted(cuts, bounds)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Words with their leading space are joined into long calls; token lengths tell where each one ends."""
@@ -98,6 +135,11 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _portions(strings: pa.Array) -> Iterator[pa.Array]:
+    for start, end in slices_by_weight(pc.binary_length(strings).to_numpy(), _PORTION_BYTES):
+        yield strings.slice(start, end - start)
+
+
 def _starts_visibly(first_bytes: np.ndarray) -> np.ndarray:
     """Whether a character with this first byte is surely no white space, which starts with C2 or E1 to E3 at most."""
     return (first_bytes > 0x20) & ~np.isin(first_bytes, [0xC2, 0xE1, 0xE2, 0xE3])

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import zlib
 from itertools import accumulate, pairwise
 
@@ -41,6 +42,7 @@ def ids_of(tokenizer, text):
 def assert_encodes_like(tokenizer, encoder, texts):
     ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
     assert [[*ids[start:end], 0] for start, end in pairwise(bounds)] == [ids_of(tokenizer, text) for text in texts]
+    assert encoder.count(pa.array(["skipped", *texts])[1:]).tolist() == np.diff(bounds).tolist()
 
 
 @settings(max_examples=500)
@@ -49,6 +51,18 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(tokenizer, encoder, tex
     assert_encodes_like(tokenizer, encoder, texts)
 
 
+def test_counting_holds_less_than_its_texts_in_arrays_and_objects(encoder):
+    texts = pa.array(["", *[prose(300, key) for key in range(50)] * 100, prose(50_000, "long"), "", ""])
+    tracemalloc.start()
+    try:
+        counts = encoder.count(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts.tolist() == np.diff(encoder.encode(texts)[1]).tolist()
+    assert peak < texts.nbytes
+
+
 def test_a_tokenizer_that_normalises_gets_whole_texts():
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert_encodes_like(other, Encoder(other.to_str()), ["Two  Words.\n", "", prose(50, 1)])
