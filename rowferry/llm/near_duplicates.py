@@ -10,6 +10,8 @@ No bucket is expanded into its pairs, and none is capped:
 2. Each text is aligned with the most central text in its buckets, which settles groups of copies of any size.
 3. Only where a bucket still holds several classes are its texts examined further. Two that can reach the threshold
    must share one of their rarest k-mers, so boilerplate that fills a bucket yields no pairs, and no link is lost.
+4. Where those k-mers would still make many pairs, each text first tries one member of the largest class under each.
+   So copies that missed the central text join their group without meeting all of it, and only the rest is paired.
 """
 
 import math
@@ -30,7 +32,7 @@ from rowferry.llm.corpus import row_key, texts, with_findings
 from rowferry.llm.words import SHINGLE_WORDS, SIMILARITY, shingle_hashes, word_hashes
 from rowferry.operators.components import connected_components
 from rowferry.operators.sizing import explode_range, measured_side
-from rowferry.workspace import materialise, temporary_steps
+from rowferry.workspace import materialise, materialise_measured, temporary_steps
 
 _ROW_KEY = "row_key struct<id: bigint, text: bigint>"
 _PAIRS_PER_BLOCK = 256
@@ -57,6 +59,10 @@ class OrderMinHash:
         agreement = (self.threshold / (2 - self.threshold)) ** self.samples
         return math.ceil(math.log(self.miss_rate) / math.log(1 - agreement))
 
+    def needed(self, length: Column) -> Column:
+        """The k-mers that a text of this length must share with another to reach the threshold."""
+        return F.ceil(F.lit(self.threshold) * length - 1e-9)
+
     def kmers(self, whole_texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's k-mers. A text that is too short for one, even an empty one, is a single k-mer."""
         words, bounds = word_hashes(whole_texts)
@@ -123,9 +129,8 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     tried = materialise(_central_pairs(members))
     links = materialise(_aligned(tried, bodies, method))
     unsettled = _unsettled(members, materialise(connected_components(links)))
-    rest = _rare_kmer_pairs(bodies.join(measured_side(unsettled), "node"), method)
-    rest = rest.join(tried, tried.columns, "left_anti")
-    links = links.unionByName(_aligned(materialise(_sharing_a_signature(rest, nodes)), bodies, method))
+    prefixes = _rare_kmers(bodies.join(measured_side(unsettled), "node"), method)
+    links = links.unionByName(_links_across_classes(prefixes, tried, nodes, bodies, method))
 
     classed = materialise(_with_class(nodes.drop("signatures"), materialise(connected_components(links))))
     classes = classed.groupBy("class").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
@@ -191,8 +196,8 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return classed.join(mixed, "signature", "left_semi").select("node", "class").distinct()
 
 
-def _rare_kmer_pairs(bodies: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Every pair across classes that shares enough k-mers to reach the threshold, by a prefix filter, and few others.
+def _rare_kmers(bodies: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each text's prefix of rare k-mers. A k-mer's `reach` counts it and the commoner ones that other classes have.
 
     A text may lose 1 - threshold of its k-mers. Those that no other class has are lost for certain; if that leaves
     r to spare, a partner must have one of the r + 1 rarest of the rest.
@@ -204,27 +209,70 @@ def _rare_kmer_pairs(bodies: DataFrame, method: OrderMinHash) -> DataFrame:
             labelled = [occurrence_labelled(kmers).view(np.int64) for kmers in method.kmers(part["text"])]
             yield pa.record_batch({"node": part["node"], "class": part["class"], "kmers": labelled})
 
-    def needed(length: Column | str) -> Column:
-        return F.ceil(F.lit(method.threshold) * length - 1e-9)
-
     labelled = bodies.mapInArrow(label, "node bigint, class bigint, kmers array<bigint>")
     kmers = labelled.select("node", "class", F.array_size("kmers").alias("length"), F.explode("kmers").alias("kmer"))
     counts = kmers.groupBy("kmer").agg(F.count("*").alias("texts"), (F.min("class") != F.max("class")).alias("crosses"))
     crossing = kmers.join(measured_side(counts.where("crosses").drop("crosses")), "kmer")
     by_rarity = F.sort_array(F.collect_list(F.struct("texts", "kmer")))["kmer"].alias("kmers")
     ordered = crossing.groupBy("node", "class", "length").agg(by_rarity).withColumn("shared", F.array_size("kmers"))
-    prefix = F.slice("kmers", 1, F.greatest(F.col("shared") - needed(F.col("length")) + 1, F.lit(0)))
+    prefix = F.slice("kmers", 1, F.greatest(F.col("shared") - method.needed(F.col("length")) + 1, F.lit(0)))
     prefixes = ordered.select("node", "class", "length", "shared", F.posexplode(prefix).alias("rank", "kmer"))
-    prefixes = materialise(prefixes.withColumn("reach", F.col("shared") - F.col("rank")))
+    reach = (F.col("shared") - F.col("rank")).alias("reach")
+    return materialise(prefixes.select("kmer", "node", "class", "length", reach))
+
+
+def _links_across_classes(
+    prefixes: DataFrame, tried: DataFrame, nodes: DataFrame, bodies: DataFrame, method: OrderMinHash
+) -> DataFrame:
+    """Links that join all classes with a pair of similar texts between them.
+
+    A pass against the leaders makes at most one pair per prefix row. Passes go on while the pairs that are left
+    outnumber those rows and keep halving. All pairs that are then still apart are tried.
+    """
+    links, before = tried.limit(0), math.inf
+    while True:
+        leaders, size = materialise_measured(_leaders(prefixes), pairs=F.sum("pairs"), texts=F.sum("texts"))
+        asking = prefixes.join(leaders, ["kmer", "class"], "left_anti")
+        is_last = not size["rows"] or not size["texts"] < size["pairs"] <= before / 2
+        pairs = _possible_pairs(asking, prefixes if is_last else leaders, method)
+        pairs = materialise(_sharing_a_signature(pairs.join(tried, tried.columns, "left_anti"), nodes))
+        found = materialise(_aligned(pairs, bodies, method))
+        links, tried, before = links.unionByName(found), tried.unionByName(pairs), size["pairs"]
+        if is_last:
+            return links
+        prefixes = materialise(_with_merged_classes(prefixes, found))
+
+
+def _leaders(prefixes: DataFrame) -> DataFrame:
+    """For each k-mer, the member of its largest class with the most to spare, and its numbers of `texts` and `pairs`.
+
+    The largest class under a k-mer only answers, so a group of copies is never matched against itself.
+    """
+    member = F.struct((F.col("reach") / F.col("length")).alias("spare"), "node", "length", "reach")
+    classes = prefixes.groupBy("kmer", "class").agg(F.count("*").alias("size"), F.max(member).alias("member"))
+    kmers = classes.groupBy("kmer").agg(
+        F.max(F.struct("size", "class", "member")).alias("largest"), F.sum("size").alias("texts")
+    )
+    pairs = ((F.col("texts") - F.col("largest.size")).cast("double") * F.col("texts")).alias("pairs")
+    return kmers.select("kmer", "largest.class", "largest.member.*", "texts", pairs).drop("spare")
+
 
-    # The largest class under a k-mer only answers, so a group of copies is never matched against itself.
-    sizes = prefixes.groupBy("kmer", "class").count().groupBy("kmer")
-    largest = materialise(sizes.agg(F.max(F.struct("count", "class"))["class"].alias("class")))
-    asking, answering = prefixes.join(largest, ["kmer", "class"], "left_anti").alias("one"), prefixes.alias("other")
+def _possible_pairs(asking: DataFrame, answering: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The pairs across classes that share a prefix k-mer with enough reach on both sides."""
     can_link = (F.col("one.class") != F.col("other.class")) & (
-        F.least("one.reach", "other.reach") >= needed(F.greatest("one.length", "other.length"))
+        F.least("one.reach", "other.reach") >= method.needed(F.greatest("one.length", "other.length"))
     )
-    return asking.join(answering, "kmer").where(can_link).select(*_pair("one.node", "other.node")).distinct()
+    joined = asking.alias("one").join(answering.alias("other"), "kmer")
+    return joined.where(can_link).select(*_pair("one.node", "other.node")).distinct()
+
+
+def _with_merged_classes(prefixes: DataFrame, links: DataFrame) -> DataFrame:
+    classes = prefixes.select("node", "class").distinct()
+    for side in ("left", "right"):
+        links = links.join(classes.toDF(side, f"{side}_class"), side)
+    merges = measured_side(connected_components(links.select("left_class", "right_class").toDF("left", "right")))
+    merged = prefixes.join(merges.toDF("class", "merged"), "class", "left")
+    return merged.withColumn("class", F.coalesce("merged", "class")).drop("merged")
 
 
 def _sharing_a_signature(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rowferry.llm import alignment
+from rowferry.llm import alignment, near_duplicates
 from rowferry.llm.alignment import banded_distance, occurrence_labelled, order_min_hash
 from rowferry.llm.arrays import tagged
 from rowferry.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, with_both_texts
@@ -67,6 +67,20 @@ def test_no_link_is_lost_among_chains_crowds_and_boilerplate(spark, nothing_is_s
     assert_same_rows(near_duplicate_classes(corpus(spark, rows)), expected)
 
 
+def test_copies_that_miss_the_central_text_join_their_group_without_meeting_all_of_it(spark, monkeypatch):
+    central_pairs, aligned, counts = near_duplicates._central_pairs, near_duplicates._aligned, []
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return aligned(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_aligned", counting)
+    monkeypatch.setattr(near_duplicates, "_central_pairs", lambda members: central_pairs(members).limit(150))
+    rows = [(key, f"{prose(100, 'original')} {prose(3, key)}") for key in range(300)]
+    assert_same_rows(near_duplicate_classes(corpus(spark, rows)), [(key, 0, len(rows)) for key, _ in rows])
+    assert sum(counts) < 5 * len(rows)
+
+
 def test_the_same_passages_in_another_order_are_no_copy(spark):
     passages = [prose(150, number) for number in range(4)]
     rows = [(1, " ".join(passages)), (2, " ".join(reversed(passages))), (3, "\n".join(passages).upper())]
