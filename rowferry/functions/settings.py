@@ -31,6 +31,8 @@ _FILE = pa.struct(
 _KINDS = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean", type(None): "null"}
 # JSON can spell half of a surrogate pair, which UTF-8 cannot hold. The group matches the escapes that are sound.
 _ESCAPE = re.compile(r"(\\\\|\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w)|\\u[dD][89a-fA-F][0-9a-fA-F]{2}")
+# Parsed text is many times larger as Python objects than in Arrow, so only this much is held in that form at once.
+_PORTION_CHARACTERS = 1 << 17
 
 
 def parse_settings(texts: Column, layer: str, under: str) -> Column:
@@ -114,12 +116,25 @@ def _from_object(text: Column, result: pa.DataType, convert: Callable[[dict], An
                 return None
             return convert(root) if isinstance(root, dict) else None
 
-        return pa.array(map(parse, documents.to_pylist()), result)
+        return pa.concat_arrays([pa.array(map(parse, portion), result) for portion in _portions(documents)])
 
     # Marked as nondeterministic only so that the optimiser does not repeat the parse inside later filters.
     return F.arrow_udf(parse_json, from_arrow_type(result)).asNondeterministic()(text)
 
 
+def _portions(documents: pa.Array) -> Iterator[list]:
+    """Texts, or lists of texts, in order and in portions of bounded size. There is always one, if only an empty one."""
+    portion, size = [], 0
+    for cell in documents:
+        document = cell.as_py()
+        portion.append(document)
+        size += sum(len(text or "") for text in (document if isinstance(document, list) else [document]))
+        if size >= _PORTION_CHARACTERS:
+            yield portion
+            portion, size = [], 0
+    yield portion
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
