@@ -119,12 +119,13 @@ def database_staged_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.read()
 
 
+# NaN is told by its text, as DuckDB folds isnan to false from Parquet statistics, which leave NaN out.
 DATABASE_STAGED_MERGE_SQL = """
 SELECT s.order_id, order_ref, s.customer, s.region, amount_cents / 100 AS amount, s.status,
     if(w.order_id IS NULL, s.created_at, w.created_at) AS created_at
 FROM source_orders s LEFT JOIN warehouse_orders w ON w.order_id = s.order_id
 UNION ALL
-SELECT order_id, order_ref, customer, region, CASE WHEN NOT isnan(amount) THEN amount END, status, created_at
+SELECT order_id, order_ref, customer, region, if(amount::VARCHAR LIKE '%nan', NULL, amount), status, created_at
 FROM warehouse_orders ANTI JOIN source_orders USING (order_id)"""
 
 
