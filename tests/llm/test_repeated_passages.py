@@ -1,3 +1,6 @@
+import os
+from urllib.parse import unquote, urlparse
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -155,6 +158,27 @@ def test_texts_that_loop_are_matched_at_any_length_and_phase(spark):
     assert_between_exact_and_similar(repeated_passages(corpus(spark, rows)), rows)
 
 
+def test_stored_words_do_not_pile_up_from_one_pass_to_the_next(spark, monkeypatch):
+    materialise, rival_windows = passages_module.materialise, passages_module._rival_windows
+    files, left_over = [], []
+
+    def storing(rows):
+        stored = materialise(rows)
+        if "words" in rows.columns:
+            files.extend(unquote(urlparse(file).path) for file in stored.inputFiles())
+        return stored
+
+    def between_passes(*arguments):
+        left_over.append(sum(map(os.path.exists, files)))
+        return rival_windows(*arguments)
+
+    monkeypatch.setattr(passages_module, "materialise", storing)
+    monkeypatch.setattr(passages_module, "_rival_windows", between_passes)
+    found = repeated_passages(corpus(spark, [(key, prose(60, "shared")) for key in range(3)]))
+    assert_same_rows(found.select("doc_id", "repeated_words"), [(0, 0), (1, 60), (2, 60)])
+    assert files and left_over == [0, 0]
+
+
 def test_odd_rows(spark):
     shared, long, loop = prose(60, "shared"), prose(100_000, "long"), "over and over " * 3000
     same = [
